@@ -1,0 +1,69 @@
+"""Reports on the equal-weighted indices of the hand-kept themes and on their members."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from basketworks.operators import constituents, equal_weight, layouts, performance, prices
+from basketworks.plans.inputs import Inputs
+
+
+def equal_weighted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every theme's daily and cumulative equal-weighted return over the whole price history."""
+    return Inputs(spark, data_dir).index
+
+
+def stock_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and cumulative returns of every security in the feed, listed or not."""
+    data = Inputs(spark, data_dir)
+    named = prices.daily_returns(data.closes).join(data.listing, "code", "left")
+    return named.select("code", "trade_date", "name", "close", "prev_date", "ret", "cum_ret")
+
+
+def aligned_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each theme's members on common dates, with the last close carried across gaps."""
+    data = Inputs(spark, data_dir)
+    return constituents.aligned_panel(data.listed_members, data.closes).drop("cum_ret")
+
+
+def first_complete_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each theme's first date on which all members have a return: the earliest start free of filled-in zeros."""
+    data = Inputs(spark, data_dir)
+    return equal_weight.first_complete_dates(data.listed_members, data.closes)
+
+
+def theme_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each theme's daily move was broad: advancers, decliners, new highs and the median member."""
+    data = Inputs(spark, data_dir)
+    return constituents.breadth(data.listed_members, data.closes)
+
+
+def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated tails and median of the daily returns of each theme's members."""
+    data = Inputs(spark, data_dir)
+    return constituents.return_quantiles(data.listed_members, data.closes)
+
+
+def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative indices as date by theme panels, twenty themes wide."""
+    return layouts.theme_panels(Inputs(spark, data_dir).index)
+
+
+def theme_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every theme's return, risk and sensitivity to the benchmark in one row."""
+    data = Inputs(spark, data_dir)
+    return performance.scorecard(data.index, data.benchmark_closes)
+
+
+def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All themes ranked by their return over the last 1, 3, 6 and 12 months."""
+    return performance.trailing_performance(Inputs(spark, data_dir).index)
+
+
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each theme's falls from a peak, with depth, trough and recovery date."""
+    return performance.drawdowns(Inputs(spark, data_dir).index)
+
+
+def rolling_theme_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each theme's 60-day volatility, beta and tracking error against the benchmark."""
+    data = Inputs(spark, data_dir)
+    return performance.rolling_risk(data.index, data.benchmark_closes)
