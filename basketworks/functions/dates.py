@@ -1,5 +1,6 @@
 """Date expressions. None depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -35,6 +36,14 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(WRITTEN_DATE), F.regexp_replace(text, WRITTEN_DATE, "$1-$3-$4").try_cast("date"))
 
 
+def is_among(day: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of `days`, in a form that prunes partitions and Parquet row groups."""
+    if not days:
+        return F.lit(False)
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in days)
+    return in_range(day, min(days), max(days)) & F.expr(f"{day} IN ({listed})")
+
+
 def in_range(day: str, start: date | None, end: date | None) -> Column:
     """Whether a date column lies from `start` through `end`. A missing bound is open."""
     inside = F.lit(True)

@@ -30,6 +30,11 @@ def is_usable(close: Column) -> Column:
     return close.isNotNull() & (close > 0) & (close < math.inf)
 
 
+def finite(value: Column) -> Column:
+    """The value, or null in place of NaN and the infinities."""
+    return F.when(F.abs(value) < math.inf, value)
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is missing."""
     return F.coalesce(value, F.lit(0))

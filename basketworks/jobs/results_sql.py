@@ -9,6 +9,7 @@ from basketworks.plans.inputs_sql import (
     PANEL,
     SERIES,
     STOCK_RETURNS,
+    STUDY_CLOSES,
     closes_of,
 )
 from basketworks.plans.leaders_sql import MEMBER_RANKS
@@ -16,7 +17,6 @@ from basketworks.plans.rotation_sql import ONE_STRATEGY, ROTATION
 
 LISTED_ON_PAGES = f"""{PAGE_MEMBERS},
     listed AS (SELECT DISTINCT theme, code FROM page_members WHERE code IN (SELECT code FROM listing))"""
-STUDY_CLOSES = closes_of("(FROM prices WHERE trade_date BETWEEN '2020-11-14' AND '2021-11-29')")
 BACKTEST_CLOSES = closes_of("(FROM prices WHERE trade_date BETWEEN '2020-11-14' AND '2021-11-14')")
 FIRST_LOAD = closes_of("(FROM prices WHERE fetched_at < TIMESTAMPTZ '2021-11-24 00:00:00+00')", "first_load")
 

@@ -3,9 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketworks.functions.returns import round_for_display
 from basketworks.jobs.defaults import BACKTEST_END, STUDY_END, STUDY_START
 from basketworks.operators import constituents, documents, equal_weight, layouts, membership, momentum, picks, prices
 from basketworks.sinks.folders import publish
@@ -72,9 +70,7 @@ def monthly_top_picks_job(
     data = MarketData(spark, data_dir)
     members = extract_members(data, output_dir, theme)
     monthly = picks.monthly_returns(members, prices.month_closes(_member_prices(data, members, start, end, theme)))
-    named = membership.with_listing(materialize(picks.top_picks(monthly, n_picks)), data.listing, "name")
-    report = named.select("theme", "month_end", "position", "code", "name", round_for_display(F.col("ret")).alias("ret"))
-    return publish(report, f"{output_dir}/top_picks")
+    return publish(picks.named_picks(monthly, data.listing, n_picks), f"{output_dir}/top_picks")
 
 
 def rank_month_matrix(

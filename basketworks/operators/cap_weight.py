@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from basketworks.functions.dates import month_start
 from basketworks.functions.returns import by_date, cumulative, or_zero, simple_return
 from basketworks.operators.holdings import in_force
-from basketworks.operators.skew import member_rows
+from basketworks.operators.skew import member_rows, salted_join, scattered_member_rows
+from basketworks.operators.timelines import pack_timelines, value_on
 from basketworks.operators.trading_calendar import describe_days, on_days
+from basketworks.workspace import materialize
 
 STOCK_DAY = ["code", "trade_date"]
 THEME_DAY = ["theme", "trade_date"]
@@ -53,21 +55,23 @@ def total(amount: str) -> Column:
     return F.sum(F.col(amount).cast("double"))
 
 
-def with_weights(members: DataFrame) -> DataFrame:
-    """Add `weight`, the share of the theme's market cap that day, to `member_days`.
+def weighted_members(spells: DataFrame, stock_days: DataFrame, theme_caps: DataFrame) -> DataFrame:
+    """The members in force with their `stock_days` row and `weight`, on the theme days that have a `theme_cap`.
 
-    Totals are taken slice by slice and joined back to each slice, so no task sees the whole of a wide theme.
+    Each member carries its theme's totals as a timeline, so the large result is not joined, sorted or shuffled.
     """
-    slices = members.groupBy(*THEME_DAY, "slice").agg(total("market_cap").alias("slice_cap"))
-    totals = slices.withColumn("theme_cap", F.sum("slice_cap").over(Window.partitionBy(*THEME_DAY)))
-    weighted = members.join(totals.hint("shuffle_hash"), [*THEME_DAY, "slice"])
-    return weighted.withColumn("weight", F.col("market_cap") / F.col("theme_cap")).drop("slice_cap", "theme_cap")
+    timelines = materialize(pack_timelines(theme_caps, "theme", "theme_cap"))
+    members = salted_join(spells, timelines, ["theme"], spread_by="code")
+    days = scattered_member_rows(members, stock_days).where(in_force())
+    weighted = days.select("theme", *stock_days.columns, (F.col("market_cap") / value_on("trade_date")).alias("weight"))
+    return weighted.where(F.col("weight").isNotNull())
 
 
 def weights(spells: DataFrame, snapshots: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """Every member's closing report and weight on every trading day."""
-    members = member_days(spells, usable_reports(snapshots, trading_days), *REPORT_VALUES)
-    return with_weights(members).select(*THEME_DAY, "code", *REPORT_VALUES, "weight")
+    """Every member's closing report and its share of the theme's market cap on every trading day."""
+    reports = materialize(usable_reports(snapshots, trading_days))
+    caps = member_days(spells, reports, "market_cap").groupBy(*THEME_DAY).agg(total("market_cap").alias("theme_cap"))
+    return weighted_members(spells, reports, caps).select(*THEME_DAY, "code", *REPORT_VALUES, "weight")
 
 
 def stock_moves(snapshots: DataFrame, closes: DataFrame, trading_days: DataFrame) -> DataFrame:
@@ -130,17 +134,19 @@ def compare_weightings(spells: DataFrame, moves: DataFrame) -> DataFrame:
     return compared.where(F.col("status") == "ok").drop("status")
 
 
+def weighted_moves(spells: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each member's `weight` and `ret` on its theme's computable days."""
+    moves = materialize(moves.drop("base_cap"))
+    days = member_days(spells, moves, "market_cap", "has_close", "ret").groupBy(*THEME_DAY)
+    caps = days.agg(F.when(_status() == "ok", total("market_cap")).alias("theme_cap"))
+    return weighted_members(spells, moves.drop("has_close"), caps).select(*THEME_DAY, "code", "weight", "ret")
+
+
 def monthly_contributions(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """Each member's mean weight and summed weight x return over its theme's computable days of each month."""
-    members = member_days(spells, moves, "market_cap", "has_close", "ret")
-    days = members.groupBy(*THEME_DAY, "n_slices").agg(_status().alias("status"), total("market_cap").alias("theme_cap"))
-    totals = days.where(F.col("status") == "ok").select(
-        *THEME_DAY, "theme_cap", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
-    )
-    weight = F.col("market_cap") / F.col("theme_cap")
-    counted = members.join(totals.hint("shuffle_hash"), [*THEME_DAY, "slice"])
-    return counted.groupBy("theme", month_start("trade_date").alias("month_start"), "code").agg(
+    members = weighted_moves(spells, moves)
+    return members.groupBy("theme", month_start("trade_date").alias("month_start"), "code").agg(
         F.count("*").alias("n_days"),
-        F.avg(weight).alias("avg_weight"),
-        F.sum(weight * F.col("ret")).alias("contribution"),
+        F.avg("weight").alias("avg_weight"),
+        F.sum(F.col("weight") * F.col("ret")).alias("contribution"),
     )

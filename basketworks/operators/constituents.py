@@ -1,14 +1,21 @@
 """How the members of each theme performed, day by day."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import before, by_date, or_zero, simple_return
 from basketworks.operators.prices import daily_returns, observed_returns
 from basketworks.operators.ranking import with_position
-from basketworks.operators.skew import member_rows, salted_join
+from basketworks.operators.skew import member_histories, member_rows, salted_join
+from basketworks.operators.timelines import date_at, pack_timelines, slot_on, value_at
 from basketworks.workspace import materialize
 
+BREADTH_COUNTS = ("n_active", "n_up", "n_down", "n_new_high")
+SLICE_DAY = """theme string, slice int, n_slices int, trade_date date, n_active long, n_up long, n_down long,
+               n_new_high long, lower double, upper double, rets array<double>"""
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # An estimated quantile is off by at most this share of the values.
 QUANTILE_RANK_ERROR = 0.001
@@ -28,66 +35,78 @@ def aligned_panel(members: DataFrame, closes: DataFrame) -> DataFrame:
     each member receives its theme's dates and its own history, and looks up every date in constant time.
     """
     closes = materialize(closes.select("code", "trade_date", "close"))
-    dated = salted_join(members, theme_dates(members, closes), ["theme"], spread_by="code")
-    packed = salted_join(dated, _close_lookups(closes), ["code"], spread_by="theme", how="left")
-    days = packed.withColumn("trade_date", F.explode("dates"))
-
-    age = F.datediff("trade_date", F.get("close_dates", 0))
-    days = days.withColumn("slot", F.get("slot_by_age", F.least(age, F.size("slot_by_age") - 1)))
-    filled_close, filled_from = F.get("closes", "slot"), F.get("close_dates", "slot")
-    close = F.when(filled_from == F.col("trade_date"), filled_close)
+    dated = salted_join(members, materialize(theme_dates(members, closes)), ["theme"], spread_by="code")
+    packed = salted_join(dated, pack_timelines(closes, "code", "close"), ["code"], spread_by="theme", how="left")
+    days = packed.withColumn("trade_date", F.explode("dates")).withColumn("slot", slot_on("trade_date"))
+
+    slot = F.col("slot")
+    close = F.when(date_at(slot) == F.col("trade_date"), value_at(slot))
     return days.select(
         *members.columns,
         "trade_date",
         close.alias("close"),
-        filled_close.alias("filled_close"),
-        filled_from.alias("filled_from"),
-        or_zero(simple_return(close, F.get("closes", F.col("slot") - 1))).alias("ret"),
-        or_zero(simple_return(filled_close, F.get("closes", 0))).alias("cum_ret"),
+        value_at(slot).alias("filled_close"),
+        date_at(slot).alias("filled_from"),
+        or_zero(simple_return(close, value_at(slot - 1))).alias("ret"),
+        or_zero(simple_return(value_at(slot), value_at(0))).alias("cum_ret"),
     )
 
 
-def _close_lookups(closes: DataFrame) -> DataFrame:
-    """Per stock, its `close_dates` and `closes` in order, and which of them holds on each day since the first."""
-    history = F.sort_array(F.collect_list(F.struct("trade_date", "close")))
-    stocks = closes.groupBy("code").agg(history.alias("history"))
-    stocks = stocks.select("code", F.col("history.trade_date").alias("close_dates"), F.col("history.close").alias("closes"))
-
-    def days_in_force(day: Column, slot: Column) -> Column:
-        return F.array_repeat(slot, F.coalesce(F.datediff(F.get("close_dates", slot + 1), day), F.lit(1)))
-
-    return stocks.withColumn("slot_by_age", F.flatten(F.transform("close_dates", days_in_force)))
-
-
 def breadth(members: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per theme and date, how many members moved, rose, fell and made a new high, and their exact median return."""
-    close = F.col("close")
+    """Per theme and date, how many members moved, rose, fell and made a new high, and their exact median return.
+
+    A theme that fits one slice is finished in its task. For a wider one, the median lies between the middle values
+    of its slices, and only the few returns in that bracket are ranked across tasks.
+    """
+    close, day = F.col("close"), ["theme", "trade_date"]
     moves = daily_returns(closes).withColumn("new_high", close > F.max(close).over(before(by_date("code"))))
     moves = moves.where(F.col("prev_close").isNotNull()).select("code", "trade_date", "ret", "new_high")
-    counts = {
-        "n_active": F.count("*"),
-        "n_up": F.count_if(F.col("ret") > 0),
-        "n_down": F.count_if(F.col("ret") < 0),
-        "n_new_high": F.count_if("new_high"),
-    }
-    day = ["theme", "trade_date"]
-    slices = materialize(
-        member_rows(members, moves)
-        .groupBy(*day, "slice", "n_slices")
-        .agg(*[count.alias(name) for name, count in counts.items()], F.sort_array(F.collect_list("ret")).alias("rets"))
+    slices = materialize(member_histories(members, moves).groupBy("theme", "slice").applyInArrow(_slice_days, SLICE_DAY))
+    median = (F.col("lower") + F.col("upper")) / 2
+    whole = slices.where("n_slices = 1").select(*day, *BREADTH_COUNTS, median.alias("median_ret"))
+    parts = slices.where("n_slices > 1")
+    if parts.isEmpty():
+        return whole
+
+    totals = parts.groupBy(*day).agg(
+        *[F.sum(name).alias(name) for name in BREADTH_COUNTS], F.min("lower").alias("low"), F.max("upper").alias("high")
+    )
+    bracketed = salted_join(parts.select(*day, "slice", "rets"), totals, day, spread_by="slice").select(
+        *day,
+        *BREADTH_COUNTS,
+        "slice",
+        F.size(F.filter("rets", lambda ret: ret < F.col("low"))).alias("n_below"),
+        F.filter("rets", lambda ret: ret.between(F.col("low"), F.col("high"))).alias("rets"),
     )
-    lower, upper = _middle_positions(F.size("rets"))
-    median = (F.element_at("rets", lower.cast("int")) + F.element_at("rets", upper.cast("int"))) / 2
-    whole = slices.where(F.col("n_slices") == 1).select(*day, *counts, median.alias("median_ret"))
-
-    sliced = slices.where(F.col("n_slices") > 1)
-    values = sliced.select(*day, "slice", F.posexplode("rets").alias("offset", "ret"))
-    middle = with_position(values, day, ["ret", "slice", "offset"]).where(
-        F.col("position").between(*_middle_positions(F.col("group_size")))
+    bracketed = materialize(bracketed)
+    below = bracketed.groupBy(*day, *BREADTH_COUNTS).agg(F.sum("n_below").alias("n_below"))
+    values = bracketed.select(*day, "slice", F.posexplode("rets").alias("offset", "ret"))
+    ranked = salted_join(with_position(values, day, ["ret", "slice", "offset"]), below, day, spread_by="position")
+    middle = ranked.where((F.col("n_below") + F.col("position")).between(*_middle_positions(F.col("n_active"))))
+    return whole.unionByName(middle.groupBy(*day, *BREADTH_COUNTS).agg(F.avg("ret").alias("median_ret")))
+
+
+def _slice_days(histories: pa.Table) -> pa.Table:
+    """Regroup one slice's member histories by date. The returns themselves are kept only if other slices exist."""
+    dates, rets, new_highs = (pc.list_flatten(histories[name]).to_numpy() for name in ("trade_date", "ret", "new_high"))
+    order = np.lexsort((rets, dates.view(np.int64)))
+    dates, rets, new_highs = dates[order], rets[order], new_highs[order]
+    bounds = np.flatnonzero(np.r_[True, dates[1:] != dates[:-1], True])
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    labels = {name: pa.repeat(histories[name][0], len(starts)) for name in ("theme", "slice", "n_slices")}
+    flags = {"n_up": rets > 0, "n_down": rets < 0, "n_new_high": new_highs}
+    is_part = histories["n_slices"][0].as_py() > 1
+    return pa.table(
+        {
+            **labels,
+            "trade_date": dates[starts],
+            "n_active": sizes,
+            **{name: np.add.reduceat(flag, starts, dtype=np.int64) for name, flag in flags.items()},
+            "lower": rets[starts + (sizes - 1) // 2],
+            "upper": rets[starts + sizes // 2],
+            "rets": pa.ListArray.from_arrays(bounds, rets) if is_part else pa.nulls(len(starts), pa.list_(pa.float64())),
+        }
     )
-    medians = middle.groupBy(*day).agg(F.avg("ret").alias("median_ret"))
-    totals = sliced.groupBy(*day).agg(*[F.sum(name).alias(name) for name in counts])
-    return whole.unionByName(totals.join(medians, day))
 
 
 def _middle_positions(n: Column) -> tuple[Column, Column]:

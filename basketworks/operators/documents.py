@@ -110,9 +110,13 @@ def member_changes(fetches: DataFrame) -> DataFrame:
 
 
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Replace `content` by the `rows` of the constituent sheet and the file's `error`."""
+    """Replace `content` by the `rows` of the constituent sheet and the file's `error`.
+
+    A zipped file costs far more to parse than to move, so the files are spread over all tasks first.
+    """
     others = [name for name in workbooks.columns if name != "content"]
-    return workbooks.withColumn("sheet", constituent_sheet("content")).select(*others, "sheet.rows", "sheet.error")
+    parsed = workbooks.repartition("path").withColumn("sheet", constituent_sheet("content"))
+    return parsed.select(*others, "sheet.rows", "sheet.error")
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -131,8 +135,7 @@ def member_sheets(workbooks: DataFrame) -> DataFrame:
 def current_workbooks(themes: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Every workbook theme with the member `rows` of its file, or the `reason` it has none."""
     expected = catalog_themes(themes, "workbook").withColumn("path", codes.workbook_path("theme"))
-    # A shuffled join sizes the parsing tasks by the files' bytes instead of by the catalog's.
-    files = workbooks.withColumn("landed", F.lit(True)).hint("shuffle_merge")
+    files = workbooks.withColumn("landed", F.lit(True))
     reason = F.when(F.col("landed").isNull(), "missing").otherwise(F.col("reason"))
     return member_sheets(expected.join(files, "path", "left")).select("theme", "rows", reason.alias("reason"))
 

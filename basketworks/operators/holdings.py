@@ -21,15 +21,11 @@ def in_force(day: str = "trade_date") -> Column:
 
 
 def reviews(holdings: DataFrame) -> DataFrame:
-    """One row per theme and `last_update`, with its `review_no`, `prev_update` and `next_update`."""
+    """One row per theme and `last_update`, with its `prev_update` and `next_update`."""
     theme = by_date("theme", day="last_update")
     dates = holdings.select("theme", "last_update").distinct()
     return dates.withColumns(
-        {
-            "review_no": F.row_number().over(theme),
-            "prev_update": F.lag("last_update").over(theme),
-            "next_update": F.lead("last_update").over(theme),
-        }
+        {"prev_update": F.lag("last_update").over(theme), "next_update": F.lead("last_update").over(theme)}
     )
 
 
@@ -41,19 +37,28 @@ def reviewed_holdings(holdings: DataFrame) -> DataFrame:
 
 def latest_members(holdings: DataFrame) -> DataFrame:
     """The distinct (theme, code) pairs of each theme's last list."""
-    return reviewed_holdings(holdings).where(F.col("next_update").isNull()).select("theme", "code").distinct()
+    last_reviews = holdings.groupBy("theme").agg(F.max("last_update").alias("last_update"))
+    return holdings.join(last_reviews, ["theme", "last_update"], "left_semi").select("theme", "code").dropna().distinct()
 
 
 def spells(holdings: DataFrame) -> DataFrame:
     """One row per unbroken run of reviews that list a stock: theme, code, valid_from, valid_to and n_reviews."""
-    listed = reviewed_holdings(holdings.select("theme", "last_update", "code").distinct())
-    reviews_missed = F.col("review_no") - F.row_number().over(by_date("theme", "code", day="last_update"))
-    runs = listed.withColumn("reviews_missed", reviews_missed).groupBy("theme", "code", "reviews_missed")
-    return runs.agg(
-        F.min("last_update").alias("valid_from"),
-        F.max_by("next_update", "last_update").alias("valid_to"),
-        F.count("*").alias("n_reviews"),
-    ).drop("reviews_missed")
+    dates = F.sort_array(F.collect_set("last_update"))
+    themes = holdings.select("theme", "last_update").distinct().groupBy("theme").agg(dates.alias("reviews"))
+    members = materialize(holdings.where(F.col("code").isNotNull()).groupBy("theme", "code").agg(dates.alias("listed")))
+    numbered = salted_join(members, themes, ["theme"], spread_by="code").withColumn(
+        "listed", F.transform("listed", lambda review: F.array_position("reviews", review).cast("int"))
+    )
+    firsts = F.array_except("listed", F.transform("listed", lambda number: number + 1))
+    lasts = F.array_except("listed", F.transform("listed", lambda number: number - 1))
+    runs = numbered.select("*", F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+    return runs.select(
+        "theme",
+        "code",
+        F.get("reviews", F.col("first") - 1).alias("valid_from"),
+        F.get("reviews", "last").alias("valid_to"),
+        (F.col("last") - F.col("first") + 1).cast("long").alias("n_reviews"),
+    )
 
 
 def spell_changes(member_spells: DataFrame, key: str) -> DataFrame:

@@ -58,6 +58,7 @@ class IndexHistory:
 
     @property
     def themes(self) -> DataFrame:
+        """The themes that have any row."""
         return self.index.select("theme").distinct()
 
     @property
@@ -66,6 +67,11 @@ class IndexHistory:
         levels = self.index.select("theme", F.col("trade_date").alias("month_end"), "cum_ret")
         return levels.join(F.broadcast(self.months), "month_end")
 
+    def aligned(self) -> DataFrame:
+        """Every theme on every date, with null returns where it has no row."""
+        grid = for_each_day(self.themes, self.days.select("trade_date"))
+        return grid.join(self.index, ["theme", "trade_date"], "left")
+
 
 def level_at(months_ahead: int) -> Column:
     """On `month_end_levels`, the theme's `cum_ret` exactly that many month ends later (or earlier), else null."""

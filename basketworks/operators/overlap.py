@@ -6,6 +6,7 @@ Similarity Joins for Near Duplicate Detection", 2008). A stock that is in very m
 so proposes no pairs, but it still counts when a proposed pair is measured.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from basketworks.operators.components import connected_components
 from basketworks.operators.ranking import with_position
-from basketworks.operators.skew import salted_join
+from basketworks.operators.skew import salted_join, slice_rows
 from basketworks.workspace import materialize
 
 OVERLAP_THRESHOLD = Fraction(1, 2)
 MATCH_THRESHOLD = Fraction(2, 5)
 # Bits that tell in which of two catalogs a set occurs.
 LEFT, RIGHT = 1, 2
+PAIR = ["set_id_a", "size_a", "set_id_b", "size_b"]
 
 
 def _reaches(n_shared: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
@@ -77,6 +79,28 @@ class MemberSets:
         measured = self.measure(reduce(DataFrame.union, proposed).distinct(), threshold)
         return measured.where(F.col("n_shared") >= min_shared)
 
+    def family_links(self, threshold: Fraction) -> DataFrame:
+        """Enough of `similar_pairs` to connect the same families.
+
+        Near copies all meet at the same few members, and listing their pairs would be quadratic. The sets in such a
+        crowd are first measured against one leader; after that, only sets that are still apart are paired.
+        """
+        prefixes = _prefix_as_larger(self.rarest_first(), threshold)
+        leader = F.min(F.struct("size", "set_id"))
+        crowds = prefixes.groupBy("code").agg(leader.alias("leader"), F.count("*").alias("n_sets"))
+        crowds = materialize(crowds.where(F.col("n_sets") ** 2 > slice_rows(prefixes.sparkSession)))
+        if crowds.isEmpty():
+            return self.measure(_propose(prefixes, prefixes, threshold).distinct(), threshold)
+
+        led = salted_join(prefixes, crowds, ["code"], spread_by="set_id").where("set_id != leader.set_id")
+        led = led.select("leader.set_id", "leader.size", "set_id", "size").toDF(*PAIR)
+        first_links = materialize(self.measure(led.distinct(), threshold))
+        rooted = _with_roots(prefixes, first_links, spread_by="code")
+        present = rooted.select("code", F.col("root").alias("other")).distinct()
+        outward = salted_join(rooted, present, ["code"], spread_by="set_id").where("root != other")
+        apart = _propose(outward, rooted.withColumnRenamed("root", "other"), threshold, on=["code", "other"])
+        return first_links.unionByName(self.measure(apart.distinct(), threshold))
+
     def measure(self, pairs: DataFrame, threshold: Fraction) -> DataFrame:
         """Count the shared members of distinct `pairs`, walking the smaller set a, and keep the similar ones."""
         codes = self.elements.select("set_id", "code")
@@ -99,23 +123,36 @@ class MemberSets:
         return paired
 
 
-def _propose(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefix_as_smaller(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members among which a set must share one with any similar set that is at least as large."""
+    return ordered.where(_reaches(F.col("rest"), F.col("size"), F.col("size"), threshold))
+
+
+def _prefix_as_larger(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members among which a set must share one with any similar set at all."""
+    return ordered.where(_reaches(F.col("rest"), F.col("rest"), F.col("size"), threshold))
+
+
+def _propose(smaller: DataFrame, larger: DataFrame, threshold: Fraction, on: Sequence[str] = ("code",)) -> DataFrame:
     """Pairs that share a member early enough to be similar if all members after it were shared too."""
-    rest, size = F.col("rest"), F.col("size")
-    a = _suffixed(smaller.where(_reaches(rest, size, size, threshold)), "a", "set_id", "size", "rest")
-    b = _suffixed(larger.where(_reaches(rest, rest, size, threshold)), "b", "set_id", "size", "rest")
+    a = _suffixed(_prefix_as_smaller(smaller, threshold), "a", "set_id", "size", "rest")
+    b = _suffixed(_prefix_as_larger(larger, threshold), "b", "set_id", "size", "rest")
     in_order = F.expr("size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)")
     possible = _reaches(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b"), threshold)
-    return a.join(b, "code").where(in_order & possible).select("set_id_a", "size_a", "set_id_b", "size_b")
+    return a.join(b, list(on)).where(in_order & possible).select(*PAIR)
+
+
+def _with_roots(rows: DataFrame, links: DataFrame, spread_by: str) -> DataFrame:
+    """Add `root`, which is the same for all sets that `links` connect."""
+    roots = connected_components(links.select("set_id_a", "set_id_b")).toDF("set_id", "root")
+    rooted = salted_join(rows, roots, ["set_id"], spread_by, how="left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "set_id")))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each of `similar_pairs` as (a, b) and as (b, a)."""
-    orders = [
-        F.struct(*[F.col(f"{name}_{old}").alias(f"{name}_{new}") for old, new in renames for name in ("set_id", "size")])
-        for renames in (("aa", "bb"), ("ba", "ab"))
-    ]
-    return pairs.select(F.inline(F.array(*orders)), "n_shared")
+    swapped = [F.col(name).alias(other) for name, other in zip(PAIR[2:] + PAIR[:2], PAIR, strict=True)]
+    return pairs.select(F.inline(F.array(F.struct(*PAIR), F.struct(*swapped))), "n_shared")
 
 
 def overlapping_themes(members: DataFrame, threshold: Fraction = OVERLAP_THRESHOLD) -> DataFrame:
@@ -144,9 +181,6 @@ def matching_themes(members: DataFrame, provider_members: DataFrame, threshold:
 def families(members: DataFrame, threshold: Fraction = OVERLAP_THRESHOLD) -> DataFrame:
     """Each theme's `family`, the least name among all themes that chains of overlaps connect it to, and its size."""
     sets = MemberSets(members)
-    links = sets.similar_pairs(threshold).select("set_id_a", "set_id_b")
-    roots = connected_components(links).toDF("set_id", "root")
-    rooted = salted_join(sets.themes, roots, ["set_id"], spread_by="theme", how="left")
-    rooted = materialize(rooted.select("theme", F.coalesce("root", "set_id").alias("root")))
+    rooted = _with_roots(sets.themes, sets.family_links(threshold), spread_by="theme").select("theme", "root")
     named = rooted.groupBy("root").agg(F.min("theme").alias("family"), F.count("*").alias("family_size"))
     return salted_join(rooted, named, ["root"], spread_by="theme").drop("root")

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import (
     TRADING_DAYS_PER_YEAR,
     annualized,
+    before,
     by_date,
     comparable,
     drawdown,
+    or_zero,
     period_return,
     simple_return,
     so_far,
@@ -21,6 +23,8 @@ from basketworks.workspace import materialize
 
 TRAILING_MONTHS = (1, 3, 6, 12)
 RISK_WINDOW_DAYS = 60
+# A sum of squared deviations below this share of the sum of squares is rounding error: the series is constant.
+ROUNDING_SHARE = 1e-13
 
 
 def _with_benchmark(index: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
@@ -48,17 +52,47 @@ def scorecard(index: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
 def rolling_risk(index: DataFrame, benchmark_closes: DataFrame, n_days: int = RISK_WINDOW_DAYS) -> DataFrame:
     """Volatility, tracking error and beta over the latest `n_days` dates on which theme and benchmark both moved."""
     pairs = _with_benchmark(index, benchmark_closes).where(F.col("benchmark_ret").isNotNull())
-    theme = by_date("theme")
-    window = theme.rowsBetween(1 - n_days, 0)
-    risk = pairs.select(
+    ret, market = F.col("ret"), F.col("benchmark_ret")
+    series = {"r": ret, "m": market, "e": ret - market}
+    products = {pair: series[pair[0]] * series[pair[1]] for pair in ("rr", "mm", "ee", "rm")}
+    sums = _sliding_sums(pairs, series | products, n_days)
+
+    def covariance(pair: str) -> Column:
+        return (F.col(pair) - F.col(pair[0]) * F.col(pair[1]) / n_days) / (n_days - 1)
+
+    def deviation(pair: str) -> Column:
+        return annualized(F.sqrt(F.greatest(covariance(pair), F.lit(0.0))))
+
+    market_moves = covariance("mm") * (n_days - 1) > ROUNDING_SHARE * F.col("mm")
+    return sums.select(
+        "theme",
+        "trade_date",
+        deviation("rr").alias("volatility"),
+        deviation("ee").alias("tracking_error"),
+        F.when(market_moves, covariance("rm") / covariance("mm")).alias("beta"),
+    )
+
+
+def _sliding_sums(days: DataFrame, terms: dict[str, Column], n: int) -> DataFrame:
+    """Each term summed over a theme's latest `n` rows, on the dates that have that many.
+
+    A sliding frame would add up all `n` rows again for every date. Here the rows are cut into blocks of `n`, and a
+    window is the tail of one block plus the head of the next, so nothing outside it can disturb its precision.
+    """
+    theme, block = by_date("theme"), Window.partitionBy("theme", "block")
+    heads, tails = so_far(block.orderBy("trade_date")), before(block.orderBy(F.desc("trade_date")))
+    numbered = days.withColumn("row_no", F.row_number().over(theme)).withColumn("block", F.ceil(F.col("row_no") / n))
+    parts = numbered.select(
         "theme",
         "trade_date",
-        F.row_number().over(theme).alias("n_pairs"),
-        annualized(F.stddev_samp("ret").over(window)).alias("volatility"),
-        annualized(F.stddev_samp(F.col("ret") - F.col("benchmark_ret")).over(window)).alias("tracking_error"),
-        F.regr_slope("ret", "benchmark_ret").over(window).alias("beta"),
+        "row_no",
+        *[F.sum(term).over(heads).alias(f"head_{name}") for name, term in terms.items()],
+        F.struct(*[F.sum(term).over(tails).alias(name) for name, term in terms.items()]).alias("tail"),
+    )
+    windows = parts.withColumn("tail", F.lag("tail", n).over(theme)).where(F.col("row_no") >= n)
+    return windows.select(
+        "theme", "trade_date", *[(F.col(f"head_{name}") + or_zero(f"tail.{name}")).alias(name) for name in terms]
     )
-    return risk.where(F.col("n_pairs") >= n_days).drop("n_pairs")
 
 
 def drawdowns(index: DataFrame) -> DataFrame:

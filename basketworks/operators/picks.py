@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.functions.returns import by_date, cumulative, or_zero, simple_return
+from basketworks.functions.returns import by_date, cumulative, or_zero, round_for_display, simple_return
+from basketworks.operators.membership import with_listing
 from basketworks.operators.ranking import contenders, first_rows, selection_flag, top_ranked, with_average_rank
 from basketworks.operators.skew import member_rows, salted_join
 from basketworks.workspace import materialize
@@ -27,7 +28,7 @@ def month_end_closes(members: DataFrame, month_closes: DataFrame) -> DataFrame:
     close_on = F.map_from_entries(F.collect_list(F.struct("trade_date", "close")))
     lookups = stock_months.groupBy("code").agg(close_on.alias("close_on"))
 
-    dated = salted_join(members, calendars, ["theme"], spread_by="code")
+    dated = salted_join(members, materialize(calendars), ["theme"], spread_by="code")
     packed = salted_join(dated, lookups, ["code"], spread_by="theme", how="left")
     months = packed.select("*", F.posexplode("month_ends").alias("offset", "month_end"))
     prev_month_end = F.get("month_ends", F.col("offset") - 1)
@@ -59,6 +60,12 @@ def top_picks(monthly: DataFrame, n_picks: int = N_PICKS) -> DataFrame:
     return picks.select(*THEME_MONTH, "position", "code", "ret")
 
 
+def named_picks(monthly: DataFrame, listing: DataFrame, n_picks: int = N_PICKS) -> DataFrame:
+    """`top_picks` as a report, with company names and with returns rounded after the ranking."""
+    named = with_listing(materialize(top_picks(monthly, n_picks)), listing, "name")
+    return named.select(*THEME_MONTH, "position", "code", "name", round_for_display(F.col("ret")).alias("ret"))
+
+
 def leader_boards(monthly: DataFrame, n_picks: int = N_PICKS) -> DataFrame:
     """`top_picks` as one array of `leaders` for every theme and month; it is empty where a wide tie leaves none."""
     leader = F.when(F.col("avg_rank") <= n_picks, F.struct("position", "code", "ret"))

@@ -4,9 +4,12 @@ A table with one row per date stays small however large the market is: a century
 the only ones that this library broadcasts whole or orders in a single window.
 """
 
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketworks.functions.dates import month_start
@@ -63,14 +66,20 @@ def with_trading_days(rows: DataFrame, trading_days: DataFrame, day: str) -> Dat
     return located.withColumn("is_trading_day", F.col("asof_day").eqNullSafe(F.col(day)))
 
 
-def is_open(trading_days: DataFrame, day: date) -> bool:
-    """Whether the exchange traded on `day`."""
-    return not trading_days.where(F.col("trade_date") == day).isEmpty()
+def with_base_days(days: Collection[date], open_days: Sequence[date]) -> list[date]:
+    """`days` together with the latest of the sorted `open_days` before each, however long ago that was."""
+    places = {bisect_left(open_days, day) for day in days}
+    return sorted({*days, *(open_days[place - 1] for place in places if place > 0)})
 
 
-def day_before(trading_days: DataFrame, day: date) -> date | None:
-    """The latest trading day earlier than `day`, however long ago."""
-    return trading_days.where(F.col("trade_date") < day).agg(F.max("trade_date")).first()[0]
+def day_table(spark: SparkSession, days: Sequence[date]) -> DataFrame:
+    """A calendar table with the given dates as `trade_date`."""
+    return spark.createDataFrame(pa.table({"trade_date": pa.array(days, pa.date32())}))
+
+
+def distinct_days(rows: DataFrame) -> list[date]:
+    """The dates that occur as `trade_date`, in order, for pruning the scans that follow."""
+    return sorted(day for (day,) in rows.select("trade_date").distinct().collect())
 
 
 def date_span(rows: DataFrame, day: str) -> tuple[date | None, date | None]:

@@ -1,9 +1,14 @@
 """Reports on the equal-weighted indices of the hand-kept themes and on their members."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from basketworks.operators import constituents, equal_weight, layouts, performance, prices
+from basketworks.functions.dates import in_range
+from basketworks.jobs.defaults import STUDY_END, STUDY_START
+from basketworks.operators import constituents, equal_weight, layouts, membership, performance, prices
 from basketworks.plans.inputs import Inputs
+from basketworks.workspace import materialize
 
 
 def equal_weighted_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +16,22 @@ def equal_weighted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).index
 
 
+def equal_weighted_index(spark: SparkSession, data_dir: str, start: date = STUDY_START, end: date = STUDY_END) -> DataFrame:
+    """The equal-weighted index over a date range, starting from 0 on each theme's first date in it."""
+    data = Inputs(spark, data_dir)
+    return equal_weight.theme_index(data.listed_members, data.closes.where(in_range("trade_date", start, end)))
+
+
+def constituent_performance(
+    spark: SparkSession, data_dir: str, start: date = STUDY_START, end: date = STUDY_END, theme: str | None = None
+) -> DataFrame:
+    """Every member's name and cumulative return over a date range, for all themes or for one."""
+    data = Inputs(spark, data_dir)
+    members = membership.with_listing(membership.only_theme(data.listed_members, theme), data.listing, "name")
+    panel = constituents.aligned_panel(materialize(members), data.closes.where(in_range("trade_date", start, end)))
+    return panel.select("theme", "code", "trade_date", "name", "cum_ret")
+
+
 def stock_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and cumulative returns of every security in the feed, listed or not."""
     data = Inputs(spark, data_dir)

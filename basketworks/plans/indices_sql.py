@@ -1,6 +1,15 @@
 """The index reports in DuckDB SQL, computed on dense forward-filled panels."""
 
-from basketworks.plans.inputs_sql import CLOSES, HAND_KEPT_SERIES, LISTED, PANEL, STOCK_RETURNS, mean_rank
+from basketworks.plans.inputs_sql import (
+    CLOSES,
+    HAND_KEPT_SERIES,
+    LISTED,
+    PANEL,
+    SERIES,
+    STOCK_RETURNS,
+    STUDY_CLOSES,
+    mean_rank,
+)
 
 PAIRED_WITH_BENCHMARK = f"""{HAND_KEPT_SERIES}, {STOCK_RETURNS},
     paired AS (
@@ -10,6 +19,12 @@ PAIRED_WITH_BENCHMARK = f"""{HAND_KEPT_SERIES}, {STOCK_RETURNS},
 
 EQUAL_WEIGHTED_SERIES = f"WITH {HAND_KEPT_SERIES} SELECT * FROM series"
 
+EQUAL_WEIGHTED_INDEX = f"WITH {STUDY_CLOSES}, {LISTED}, {PANEL}, {SERIES} SELECT * FROM series"
+
+CONSTITUENT_PERFORMANCE = f"""
+    WITH {STUDY_CLOSES}, {LISTED}, {PANEL}
+    SELECT theme, code, trade_date, name, cum_ret FROM panel JOIN listing USING (code)"""
+
 STOCK_DAILY_RETURNS = f"""
     WITH {CLOSES}, {STOCK_RETURNS}
     SELECT code, trade_date, name, close, prev_date, ret, cum_ret FROM stock_returns LEFT JOIN listing USING (code)"""

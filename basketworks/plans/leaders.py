@@ -6,6 +6,12 @@ from basketworks.operators import picks
 from basketworks.plans.inputs import Inputs
 
 
+def monthly_top_picks(spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS) -> DataFrame:
+    """Each theme's best members of every month, with their names and rounded returns."""
+    data = Inputs(spark, data_dir)
+    return picks.named_picks(data.member_months, data.listing, n_picks)
+
+
 def member_monthly_ranks(spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS) -> DataFrame:
     """Every member's month-end close, monthly return and rank within its theme."""
     return picks.rank_members(Inputs(spark, data_dir).member_months, n_picks)

@@ -20,6 +20,19 @@ def momentum_signal(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK
     return Rotation(Inputs(spark, data_dir).index_history, Strategy(lookback, top_n)).signal()
 
 
+def momentum_return(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
+    """The rotation's return on every date, with the number of themes it held."""
+    days = Rotation(Inputs(spark, data_dir).index_history, Strategy(lookback, top_n)).daily_returns()
+    return days.select("trade_date", "n_held", "ret")
+
+
+def strategy_vs_benchmark(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
+    """The compounded returns of the rotation and of the benchmark fund, as data for a line chart."""
+    data = Inputs(spark, data_dir)
+    compared = Rotation(data.index_history, Strategy(lookback, top_n)).against_benchmark(data.benchmark_closes)
+    return compared.select("trade_date", "cum_ret", "benchmark_cum_ret")
+
+
 def allocation_history(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
     """The signal expanded to days, as data for a stacked allocation chart, with each theme's contribution."""
     return Rotation(Inputs(spark, data_dir).index_history, Strategy(lookback, top_n)).allocation()

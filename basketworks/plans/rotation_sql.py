@@ -1,6 +1,6 @@
 """The momentum reports in DuckDB SQL, computed on the full grid of strategies, months and themes."""
 
-from basketworks.plans.inputs_sql import HAND_KEPT_SERIES, mean_rank
+from basketworks.plans.inputs_sql import HAND_KEPT_SERIES, STOCK_RETURNS, mean_rank
 
 ONE_STRATEGY = "strategies AS (SELECT 1 AS lookback, 2 AS top_n)"
 STRATEGY_GRID = "strategies AS (FROM unnest([1, 2, 3, 6]) l(lookback), unnest([1, 2, 3, 5, 10]) t(top_n))"
@@ -38,6 +38,13 @@ HAND_KEPT_ROTATION = f"{HAND_KEPT_SERIES}, {ONE_STRATEGY}, {ROTATION}"
 
 MOMENTUM_SIGNAL = f"WITH {HAND_KEPT_ROTATION} SELECT month_end, theme, score, avg_rank, held FROM signal"
 
+MOMENTUM_RETURN = f"WITH {HAND_KEPT_ROTATION} SELECT trade_date, n_held, ret FROM strategy_days"
+
+STRATEGY_VS_BENCHMARK = f"""
+    WITH {HAND_KEPT_ROTATION}, {STOCK_RETURNS}
+    SELECT trade_date, s.cum_ret, b.cum_ret AS benchmark_cum_ret
+    FROM strategy_days s FULL JOIN (FROM stock_returns WHERE code = '000000') b USING (trade_date)"""
+
 ALLOCATION_HISTORY = f"""
     WITH {HAND_KEPT_ROTATION}
     SELECT trade_date, theme, held, CAST(sum(held) OVER (PARTITION BY trade_date ORDER BY theme) AS BIGINT) AS stack_top,

@@ -115,8 +115,8 @@ class UpsertTable(_Table):
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         key = self.spec.key
-        values = F.struct(*[name for name in self.spec.schema.names if name not in key])
-        return rows.groupBy(*key).agg(F.max_by(values, VERSION).alias("_values")).select(*key, "_values.*")
+        values = [name for name in self.spec.schema.names if name not in key]
+        return rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
 
     def is_empty(self) -> bool:
         """Whether no write has finished yet."""

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each checked against its declared schema when first used."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,11 @@ class MarketData:
         """The days on which the exchange was open, once each."""
         return self._read("trading_days", schemas.TRADING_DAYS)
 
+    @cached_property
+    def open_days(self) -> list[date]:
+        """The same days as a sorted list, for deciding which dates a job has to read."""
+        return sorted(day for (day,) in self.trading_days.collect())
+
     @cached_property
     def themes(self) -> DataFrame:
         """The catalog; `origin` tells whether members come from a page, a workbook or a manual list."""

@@ -92,19 +92,21 @@ def _sheet_values(archive: ZipFile) -> dict[int, dict[int, str]] | None:
     if entry is None:
         return None
     links = {link.get("Id"): link for link in fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
-    string_parts = [part(link) for link in links.values() if link.get("Type").endswith("/sharedStrings")]
-    shared = [_text(item) for strings in string_parts for item in strings.iterfind("{*}si")]
     (link_id,) = [value for name, value in entry.items() if name.endswith("}id")]
+    sheet = part(links[link_id])
+    ns = sheet.tag[: sheet.tag.find("}") + 1]
+    string_parts = [part(link) for link in links.values() if link.get("Type").endswith("/sharedStrings")]
+    shared = [_text(item, ns) for strings in string_parts for item in strings.findall(f"{ns}si")]
 
     values: dict[int, dict[int, str]] = {}
     row_no = 0
-    for row in part(links[link_id]).iterfind("{*}sheetData/{*}row"):
+    for row in sheet.iterfind(f"{ns}sheetData/{ns}row"):
         row_no, column = int(row.get("r", row_no + 1)), 0
         if not 0 < row_no < 2**31:
             raise ValueError(f"impossible row number {row_no}")
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(f"{ns}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            if value := _cell_value(cell, shared):
+            if value := _cell_value(cell, shared, ns):
                 values.setdefault(row_no, {})[column] = value
     return values
 
@@ -116,15 +118,15 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _text(item: Element) -> str:
+def _text(item: Element, ns: str) -> str:
     """Plain or rich text, without phonetic hints."""
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
+    return "".join(run.findtext(f"{ns}t", "") for run in (item, *item.findall(f"{ns}r")))
 
 
-def _cell_value(cell: Element, shared: list[str]) -> str | None:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+def _cell_value(cell: Element, shared: list[str], ns: str) -> str | None:
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{ns}v")
     if kind == "inlineStr":
-        return "".join(map(_text, cell.iterfind("{*}is")))
+        return "".join(_text(item, ns) for item in cell.findall(f"{ns}is"))
     if stored and kind == "s":
         return shared[int(stored)]
     if stored and kind == "n" and float(stored).is_integer():

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketworks.functions.dates import month_start
+from basketworks.functions.dates import is_among, month_start
 from basketworks.functions.returns import by_date, simple_return
 from basketworks.operators import equal_weight, picks
 from basketworks.operators.membership import listed_members
 from basketworks.operators.prices import clean_closes, daily_returns, month_closes, winning_delivery
-from basketworks.operators.trading_calendar import on_days
+from basketworks.operators.trading_calendar import distinct_days
 from basketworks.sinks.tables import TableSpec, UpsertTable
 from basketworks.sources.schemas import DATE, DOUBLE, INT, LONG, PRICES, STRING, TIMESTAMP, columns
 from basketworks.sources.tables import MarketData
@@ -64,7 +64,7 @@ class LatestCloseStream(TableStream):
         stored = self.table.read().join(arrived.select("code").distinct(), "code", "left_semi")
         known = stored.selectExpr("code", "stack(2, trade_date, close, fetched_at, prev_date, prev_close, prev_fetched_at)")
         stock = by_date("code")
-        days = daily_returns(clean_closes(arrived.union(known))).withColumns(
+        days = daily_returns(clean_closes(arrived.union(known).repartition("code"))).withColumns(
             {
                 "prev_fetched_at": F.lag("fetched_at").over(stock),
                 "ret": simple_return(F.col("close"), F.col("prev_close")),
@@ -92,10 +92,8 @@ class ThemeReturnStream(TableStream):
     def apply(self, batch: DataFrame) -> None:
         touched = materialize(self._touched_returns(materialize(clean_closes(batch))))
         self.stocks.upsert(touched)
-        dates = touched.select("trade_date").distinct()
-        start, end = dates.agg(F.min("trade_date"), F.max("trade_date")).first()
-        if start is not None:
-            returns = on_days(self.stocks.read(start, end), dates)
+        if days := distinct_days(touched):
+            returns = self.stocks.read(days[0], days[-1]).where(is_among("trade_date", days))
             self.themes.upsert(equal_weight.theme_returns(_themes_holding(self.members, touched), returns))
 
     def _touched_returns(self, arrived: DataFrame) -> DataFrame:

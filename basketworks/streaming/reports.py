@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from basketworks.jobs.daily_returns import RETURN_STORE, accepted_returns, returns_between
+from basketworks.jobs.daily_returns import RETURN_STORE, accepted_returns, returns_on
 from basketworks.operators import holdings
-from basketworks.operators.trading_calendar import date_span
+from basketworks.operators.trading_calendar import distinct_days
 from basketworks.sinks.tables import AppendTable
 from basketworks.sources.schemas import MARKET_SNAPSHOTS
 from basketworks.sources.tables import MarketData
@@ -16,7 +16,7 @@ class DailyReturnStream(TableStream):
     """Appends the cap-weighted returns of each arriving date to `daily_returns`, and logs the rejected themes.
 
     Weights need a whole day, so a batch must hold whole dates and come after their prices. Dates may come out of
-    order or twice.
+    order or twice. The holdings are read once; restart the stream after a review.
     """
 
     name = "daily_returns"
@@ -24,16 +24,14 @@ class DailyReturnStream(TableStream):
 
     def __init__(self, data: MarketData, output_dir: str):
         super().__init__(data, output_dir)
+        self.spells = materialize(holdings.spells(data.holdings))
         self.store = AppendTable(self.spark, output_dir, RETURN_STORE)
 
     def apply(self, batch: DataFrame) -> None:
-        start, end = date_span(batch, "trade_date")
-        if start is None:
-            return
-        # Opened anew, because prices, holdings and the calendar grow while the stream runs.
+        # Opened anew, because the prices and the calendar grow while the stream runs.
         data = MarketData(self.spark, self.data.folder)
-        theme_days = returns_between(data, materialize(holdings.spells(data.holdings)), batch, start, end)
-        self.store.append_missing(accepted_returns(theme_days, self.output_dir))
+        if days := set(distinct_days(batch)).intersection(data.open_days):
+            self.store.append_missing(accepted_returns(returns_on(data, self.spells, batch, days), self.output_dir))
 
     def result(self) -> DataFrame:
         return self.store.read()
