@@ -119,12 +119,13 @@ def coverage(holdings: DataFrame) -> DataFrame:
 
     The running count merges the monthly sketches, so the archive is read once.
     """
+
+    def sketch(text: str) -> Column:
+        # Sketches skip the empty string, which is a value like any other here.
+        return F.theta_sketch_agg(F.concat(F.lit("="), text), SKETCH_BITS)
+
     months = holdings.fillna({"sector": UNKNOWN}).groupBy("sector", month_start("last_update").alias("month_start"))
-    sketched = months.agg(
-        F.count("*").alias("n_rows"),
-        F.theta_sketch_agg("code", SKETCH_BITS).alias("codes"),
-        F.theta_sketch_agg("theme", SKETCH_BITS).alias("themes"),
-    )
+    sketched = months.agg(F.count("*").alias("n_rows"), sketch("code").alias("codes"), sketch("theme").alias("themes"))
     codes_to_date = F.theta_union_agg("codes", SKETCH_BITS).over(so_far(by_date("sector", day="month_start")))
     return sketched.select(
         "sector",

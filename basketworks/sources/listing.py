@@ -1,10 +1,12 @@
-"""The security master as a CSV export."""
+"""The security master as a CSV export that preserves every value exactly."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketworks.sources import schemas
+from basketworks.sources.schemas import LISTING
 
-# UTF-8 with a header; quotes are doubled inside quoted fields, which may span lines; \N stands for null.
+# UTF-8 with a header; quotes are doubled inside quoted fields, which may span lines. \N stands for null, so a text
+# that is itself backslashes and an N is written with one more backslash.
 CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -17,7 +19,16 @@ CSV_FORMAT = {
 }
 
 
+def _replace_everywhere(listing: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return listing.select(*[F.regexp_replace(name, pattern, replacement).alias(name) for name in LISTING.names])
+
+
+def write_listing_export(listing: DataFrame, path: str) -> None:
+    """Write the listing as CSV files into a new folder."""
+    _replace_everywhere(listing, r"\A\\+N\z", r"\\$0").write.options(**CSV_FORMAT, quoteAll="true").csv(path)
+
+
 def read_listing_export(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of the listing as text, so leading zeros survive. A wrong header or row stops the read."""
-    reader = spark.read.schema(schemas.LISTING).options(**CSV_FORMAT, enforceSchema="false", mode="FAILFAST")
-    return reader.csv(path)
+    reader = spark.read.schema(LISTING).options(**CSV_FORMAT, enforceSchema="false", mode="FAILFAST")
+    return _replace_everywhere(reader.csv(path), r"\A\\(\\+N)\z", "$1")
