@@ -23,7 +23,8 @@ def slice_rows(spark: SparkSession) -> int:
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """The keys that need more than one slice, with `_parts`, the number they need."""
     parts = F.ceil(F.count("*") / (size or slice_rows(rows.sparkSession))).cast("int")
-    hot = rows.groupBy(*keys).agg(parts.alias("_parts")).where("_parts > 1")
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    hot = keyed.groupBy(*keys).agg(parts.alias("_parts")).where("_parts > 1")
     return F.broadcast(hot.orderBy(F.desc("_parts"), *keys).limit(MAX_HOT_KEYS))
 
 
