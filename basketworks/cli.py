@@ -73,7 +73,7 @@ STREAMS = {
     "workbook_ingest_stream": WorkbookIngestStream,
     "workbook_folder_stream": WorkbookFolderStream,
 }
-REPORT_MODULES = (documents, indices, leaders, rotation, weights, quality, similarity, learning, load_steps, study_steps)
+REPORTS = (documents, indices, leaders, rotation, weights, quality, similarity, learning, load_steps, study_steps)
 
 
 def _stream_command(stream_type: type[TableStream]) -> Callable:
@@ -97,7 +97,7 @@ def commands() -> dict[str, Callable]:
     """Every command by name. Each is a function whose first parameter is the Spark session."""
     reports = [
         function
-        for module in REPORT_MODULES
+        for module in REPORTS
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     ]
@@ -111,7 +111,8 @@ def _instant(text: str) -> datetime:
 
 
 def _database(url: str) -> Database:
-    return Database(url, {name: os.environ[source] for name, source in DATABASE_VARIABLES.items() if source in os.environ})
+    login = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
+    return Database(url, login)
 
 
 PARSERS = {date: date.fromisoformat, datetime: _instant, Database: _database}

@@ -16,7 +16,9 @@ from basketworks.workspace import materialize, new_folder
 
 MARKET_REPORTS = TableSpec(
     "market_reports",
-    columns(code=STRING, trade_date=DATE, price_adj=DOUBLE, marketcap=LONG, tqty=LONG, tamt=LONG, qty=LONG, usable=BOOLEAN),
+    columns(
+        code=STRING, trade_date=DATE, price_adj=DOUBLE, marketcap=LONG, tqty=LONG, tamt=LONG, qty=LONG, usable=BOOLEAN
+    ),
     key=("code", "trade_date"),
     day="trade_date",
     daily=True,
@@ -39,7 +41,11 @@ def price_scan(
 
 
 def snapshot_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Land the exchange's reports in `market_reports`, one folder per date. Landing a date again adds nothing."""
     table = AppendTable(spark, output_dir or new_folder(spark, "snapshots"), MARKET_REPORTS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketworks.functions.returns import by_date, cumulative, or_zero
 from basketworks.jobs.defaults import BACKTEST_END
 from basketworks.operators import equal_weight, layouts
+from basketworks.operators.histories import pack
 from basketworks.operators.membership import listed_members
 from basketworks.operators.prices import clean_closes, daily_returns, select_prices
 from basketworks.operators.trading_calendar import date_span
@@ -28,10 +29,6 @@ SERIES = TableSpec(
 STATE = columns(kind=STRING, name=STRING, trade_date=DATE, value=DOUBLE)
 
 
-def _as_state(rows: DataFrame, kind: str, name: str, value: str) -> DataFrame:
-    return rows.select(F.lit(kind), name, "trade_date", value).toDF(*STATE.names)
-
-
 def extend_series(spark: SparkSession, data_dir: str, output_dir: str, through: date | None = None) -> DataFrame:
     """Append the dates after the last run's to `equal_weighted_series`, up to `through` or the latest close.
 
@@ -47,23 +44,31 @@ def extend_series(spark: SparkSession, data_dir: str, output_dir: str, through:
 
     closes = materialize(clean_closes(select_prices(data.prices, start, through)).drop("fetched_at"))
     _, last_date = date_span(closes, "trade_date")
-    if last_date is None:
+    if saved and last_date is None:
         return series.read()
 
+    members = materialize(listed_members(data.members, data.listing))
+    added = materialize(_continued_index(members, closes, state, start).withColumn("run_no", F.lit(run_no)))
+    series.append_missing(added)
+    run = spark.range(1).select(F.lit("run"), F.lit(""), F.lit(last_date).cast("date"), F.lit(float(run_no)))
+    publish(_next_state(state.union(run), closes, added), state_dir)
+    return series.read()
+
+
+def _continued_index(members: DataFrame, closes: DataFrame, state: DataFrame, start: date | None) -> DataFrame:
     last_closes = state.where("kind = 'stock'").selectExpr("name AS code", "trade_date", "value AS close")
     last_levels = state.where("kind = 'theme'").selectExpr("name AS theme", "value AS earlier_ret")
     returns = select_prices(daily_returns(closes.unionByName(last_closes)), start)
-    days = equal_weight.theme_returns(listed_members(data.members, data.listing), returns)
+    days = equal_weight.theme_returns(members, pack(returns, "ret")).join(last_levels, "theme", "left")
     cum_ret = (1 + or_zero("earlier_ret")) * (1 + cumulative(F.col("ret"), by_date("theme"))) - 1
-    added = days.join(last_levels, "theme", "left").withColumns({"cum_ret": cum_ret, "run_no": F.lit(run_no)})
-    added = materialize(added.select(*SERIES.schema.names))
-    series.append_missing(added)
+    return days.select("theme", "trade_date", "ret", cum_ret.alias("cum_ret"))
 
-    run = spark.range(1).select(F.lit("run"), F.lit(""), F.lit(last_date), F.lit(float(run_no)))
-    history = state.union(_as_state(closes, "stock", "code", "close")).union(_as_state(added, "theme", "theme", "cum_ret"))
-    latest = history.union(run).groupBy("kind", "name").agg(F.max("trade_date"), F.max_by("value", "trade_date"))
-    publish(latest.toDF(*STATE.names), state_dir)
-    return series.read()
+
+def _next_state(state: DataFrame, closes: DataFrame, added: DataFrame) -> DataFrame:
+    stocks = closes.select(F.lit("stock"), "code", "trade_date", "close")
+    themes = added.select(F.lit("theme"), "theme", "trade_date", "cum_ret")
+    entries = state.union(stocks).union(themes).groupBy("kind", "name")
+    return entries.agg(F.max("trade_date").alias("trade_date"), F.max_by("value", "trade_date").alias("value"))
 
 
 def series_extend_job(

@@ -17,7 +17,8 @@ def extract_members(data: MarketData, output_dir: str, theme: str | None = None)
     current = materialize(documents.current_pages(themes, pages))
     found = documents.page_members(current)
     unlisted = membership.unlisted_members(found, data.listing)
-    publish(documents.failures(current).unionByName(unlisted, allowMissingColumns=True), f"{output_dir}/page_quarantine")
+    quarantined = documents.failures(current).unionByName(unlisted, allowMissingColumns=True)
+    publish(quarantined, f"{output_dir}/page_quarantine")
     return materialize(membership.listed_members(found, data.listing))
 
 

@@ -1,16 +1,16 @@
 """Forecasts of next month's theme returns and of tomorrow's stock volatility."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import before, by_date, period_return
-from basketworks.models.vectors import as_arrays, as_matrix
+from basketworks.models.vectors import as_arrays, as_matrix, as_padded
 from basketworks.operators.momentum import IndexHistory, level_at
-from basketworks.operators.prices import observed_returns
+from basketworks.operators.prices import return_histories
 from basketworks.workspace import materialize
 
 N_LAGS = 3
@@ -21,7 +21,9 @@ WARM_UP_RETURNS = 20
 MIN_RETURNS = 40
 
 
-def monthly_return_forecasts(history: IndexHistory, n_lags: int = N_LAGS, min_cases: int = MIN_TRAINING_CASES) -> DataFrame:
+def monthly_return_forecasts(
+    history: IndexHistory, n_lags: int = N_LAGS, min_cases: int = MIN_TRAINING_CASES
+) -> DataFrame:
     """Regress a theme's next monthly return on its last `n_lags`, refitting each month on all earlier cases.
 
     The normal equations are summed per month and accumulated, so every month's fit comes from one pass.
@@ -64,28 +66,36 @@ def volatility_forecasts(closes: DataFrame, decays: Sequence[float] = DECAYS) ->
     The loss is the Gaussian negative log-likelihood after a warm-up, and ties go to the slowest decay. Stocks with
     too few returns or a motionless warm-up are left out.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("trade_date", (F.col("ret") * F.col("ret")).alias("square"))))
-    stocks = observed_returns(closes).groupBy("code").agg(F.count("*").alias("n_returns"), in_order["square"].alias("squares"))
-    warm_up = F.aggregate(F.slice("squares", 1, WARM_UP_RETURNS), F.lit(0.0), lambda total, square: total + square)
-    stocks = stocks.withColumn("first_variance", warm_up / WARM_UP_RETURNS)
-    stocks = stocks.where((F.col("n_returns") >= MIN_RETURNS) & (F.col("first_variance") > 0))
-
-    def fit(decay: Column) -> Column:
-        def step(state: Column, square: Column) -> Column:
-            loss, variance = state["loss"], state["variance"]
-            return F.struct(
-                (loss + (F.ln(variance) + square / variance)).alias("loss"),
-                (decay * variance + (1 - decay) * square).alias("variance"),
-            )
-
-        return F.aggregate(
-            F.slice("squares", WARM_UP_RETURNS + 1, F.size("squares")),
-            F.struct(F.lit(0.0).alias("loss"), F.col("first_variance").alias("variance")),
-            step,
-            lambda end: F.struct(end["loss"].alias("loss"), (-decay).alias("speed"), end["variance"].alias("variance")),
-        )
-
-    fitted = stocks.withColumn("best", F.array_min(F.transform(F.lit(list(decays)), fit)))
-    return fitted.select(
-        "code", "n_returns", (-F.col("best.speed")).alias("decay"), "best.loss", F.sqrt("best.variance").alias("next_volatility")
-    )
+    slowest_first = np.array(sorted(decays, reverse=True))[:, None]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            squares = as_padded(batch["ret"])[1:] ** 2
+            n_returns = np.count_nonzero(~np.isnan(squares), axis=0)
+            fits = (n_returns >= MIN_RETURNS) & squares[:WARM_UP_RETURNS].any(axis=0)
+            if fits.any():
+                loss, variance = _track_variance(squares[:, fits], slowest_first)
+                best, stocks = loss.argmin(axis=0), np.arange(fits.sum())
+                yield pa.record_batch(
+                    {
+                        "code": batch["code"].filter(fits),
+                        "n_returns": n_returns[fits],
+                        "decay": slowest_first[best, 0],
+                        "loss": loss[best, stocks],
+                        "next_volatility": np.sqrt(variance[best, stocks]),
+                    }
+                )
+
+    schema = "code string, n_returns long, decay double, loss double, next_volatility double"
+    return return_histories(closes).drop("trade_date").mapInArrow(fit, schema)
+
+
+def _track_variance(squares: np.ndarray, decays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss and final variance (decay, stock), given squared returns (day, stock) that end in NaN."""
+    variance = np.tile(squares[:WARM_UP_RETURNS].mean(axis=0), (len(decays), 1))
+    loss = np.zeros_like(variance)
+    for square in squares[WARM_UP_RETURNS:]:
+        seen = ~np.isnan(square)
+        loss += np.where(seen, np.log(variance) + square / variance, 0)
+        variance = np.where(seen, decays * variance + (1 - decays) * square, variance)
+    return loss, variance

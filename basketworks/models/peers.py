@@ -40,7 +40,9 @@ def correlated_peers(vectors: DataFrame, n_peers: int = N_PEERS, recall: float =
     candidates = first_rows(series, ["series"], ["theme"], n_peers + 1).select("theme", "vector")
     candidates = materialize(candidates.withColumn("cell", nearest_centers(spark, centers)[0]))
 
-    n_cells = max(_cells_for_recall(vectors, candidates, centers, n_peers, recall), _cells_for_count(candidates, centers, n_peers))
+    n_cells = max(
+        _cells_for_recall(vectors, candidates, centers, n_peers, recall), _cells_for_count(candidates, centers, n_peers)
+    )
     searching = materialize(vectors.withColumn("cells", nearest_centers(spark, centers, n_cells)))
     probes = searching.select("theme", "vector", F.explode("cells").alias("cell"))
     return _best(_search_cells(probes, candidates, n_peers), n_peers).select("theme", "position", "peer", "correlation")
@@ -70,7 +72,9 @@ def _best_matches(probes: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Ta
     return pa.table([*values, correlations[probe, peer]], names=["theme", "peer", "cell", "correlation"])
 
 
-def _cells_for_recall(vectors: DataFrame, candidates: DataFrame, centers: np.ndarray, n_peers: int, recall: float) -> int:
+def _cells_for_recall(
+    vectors: DataFrame, candidates: DataFrame, centers: np.ndarray, n_peers: int, recall: float
+) -> int:
     """How many cells a theme must search so that the sample finds `recall` of its true peers."""
     sample = vectors.orderBy(F.xxhash64("theme")).limit(CALIBRATION_THEMES).toArrow()
 

@@ -1,7 +1,7 @@
 """Calm, rallying and crashing phases of each theme: a three-state hidden Markov model of its daily returns.
 
-Each theme gets its own model, refitted every few weeks by expectation maximization on its past returns only. The
-themes of an Arrow batch are fitted together, one array operation per day.
+Each theme gets its own model, refitted every few weeks by expectation maximization on its past returns only. Several
+hundred themes are fitted together, one array operation per day.
 """
 
 from collections.abc import Iterator
@@ -10,12 +10,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from basketworks.models.vectors import as_padded
+from basketworks.operators.histories import pack
 
 REGIMES = ("calm", "rally", "crash")
 REFIT_DAYS = 20
 FIT_DAYS = 500
 EM_STEPS = 3
+THEMES_AT_ONCE = 500
 STAND_ASIDE_ABOVE = 0.5
 
 # What each regime is expected to look like, in units of the theme's typical daily move. The prior counts as
@@ -77,33 +80,41 @@ def _fit(returns: np.ndarray, model: Model | None) -> Model:
     return model
 
 
-def _label_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = batch["rets"].value_lengths().to_numpy()
-        present = np.arange(lengths.max()) < lengths[:, None]
-        returns = np.full(present.shape[::-1], np.nan)
-        returns.T[present] = batch["rets"].flatten().to_numpy()
-        returns[0] = np.nan  # An index's first return is a convention, not an observation.
-
-        live, model = np.full((*returns.shape, len(REGIMES)), np.nan), None
-        for refit in range(REFIT_DAYS, len(returns), REFIT_DAYS):
-            first, last = max(refit - FIT_DAYS, 0), refit + REFIT_DAYS
-            model = _fit(returns[first:refit], model)
-            live[refit:last] = filter_regimes(returns[first:last], model)[refit - first :]
-        hindsight, _ = smooth_regimes(returns, _fit(returns, _fit(returns, None)))
-        stand_aside = np.zeros(returns.shape, bool)
-        stand_aside[1:] = live[:-1, :, REGIMES.index("crash")] > STAND_ASIDE_ABOVE
-
-        yield pa.record_batch(
-            {
-                "theme": batch["theme"].take(batch["rets"].value_parent_indices()),
-                "trade_date": batch["dates"].flatten(),
-                "ret": batch["rets"].flatten(),
-                "regime": pa.array(REGIMES).take(hindsight.argmax(axis=2).T[present]),
-                **{f"p_{name}": pa.array(live[:, :, i].T[present], from_pandas=True) for i, name in enumerate(REGIMES)},
-                "stand_aside": stand_aside.T[present],
-            }
-        )
+        for first in range(0, len(batch), THEMES_AT_ONCE):
+            yield _label_histories(batch.slice(first, THEMES_AT_ONCE))
+
+
+def _live_beliefs(returns: np.ndarray) -> np.ndarray:
+    """Each day's regime probabilities under the model as it was last fitted before that day."""
+    beliefs, model = np.full((*returns.shape, len(REGIMES)), np.nan), None
+    for refit in range(REFIT_DAYS, len(returns), REFIT_DAYS):
+        first, last = max(refit - FIT_DAYS, 0), refit + REFIT_DAYS
+        model = _fit(returns[first:refit], model)
+        beliefs[refit:last] = filter_regimes(returns[first:last], model)[refit - first :]
+    return beliefs
+
+
+def _label_histories(themes: pa.RecordBatch) -> pa.RecordBatch:
+    returns = as_padded(themes["ret"])
+    theme_no, day_no = np.nonzero(np.arange(len(returns)) < themes["ret"].value_lengths().to_numpy()[:, None])
+    returns[0] = np.nan  # An index's first return is a convention, not an observation.
+
+    hindsight, _ = smooth_regimes(returns, _fit(returns, _fit(returns, None)))
+    live = _live_beliefs(returns)
+    stand_aside = np.zeros(returns.shape, bool)
+    stand_aside[1:] = live[:-1, :, REGIMES.index("crash")] > STAND_ASIDE_ABOVE
+    return pa.record_batch(
+        {
+            "theme": themes["theme"].take(theme_no),
+            "trade_date": themes["trade_date"].flatten(),
+            "ret": themes["ret"].flatten(),
+            "regime": pa.array(REGIMES).take(hindsight[day_no, theme_no].argmax(axis=1)),
+            **{f"p_{name}": pa.array(live[day_no, theme_no, i], from_pandas=True) for i, name in enumerate(REGIMES)},
+            "stand_aside": stand_aside[day_no, theme_no],
+        }
+    )
 
 
 def label_regimes(index: DataFrame) -> DataFrame:
@@ -113,10 +124,8 @@ def label_regimes(index: DataFrame) -> DataFrame:
     what was known at that day's close; they are null until the first fit. `stand_aside` is true if a crash was more
     likely than not at the previous close, so a backtest can act on it without look-ahead.
     """
-    history = F.sort_array(F.collect_list(F.struct("trade_date", "ret")))
-    themes = index.groupBy("theme").agg(history.alias("history"))
-    return themes.selectExpr("theme", "history.trade_date AS dates", "history.ret AS rets").mapInArrow(
-        _label_histories,
+    return pack(index, "ret", key="theme").mapInArrow(
+        _label_batches,
         "theme string, trade_date date, ret double, regime string, "
         "p_calm double, p_rally double, p_crash double, stand_aside boolean",
     )

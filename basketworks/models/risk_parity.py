@@ -80,11 +80,12 @@ def _solve_theme(members: pa.Table) -> pa.Table:
 
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        themes, vectors, trials = batch["theme"].dictionary_encode(), as_matrix(batch["vector"]), as_matrix(batch["trial"])
-        for number in range(len(themes.dictionary)):
+        themes = batch["theme"].dictionary_encode()
+        vectors, trials = as_matrix(batch["vector"]), as_matrix(batch["trial"])
+        for number, theme in enumerate(themes.dictionary.to_pylist()):
             rows = np.flatnonzero(themes.indices.to_numpy() == number)
             sums = _newton_sums(vectors[rows], trials[rows[0]])
-            yield pa.record_batch([themes.dictionary[number : number + 1], as_arrays(sums[None])], names=["theme", "sums"])
+            yield pa.record_batch({"theme": [theme], "sums": as_arrays(sums[None])})
 
 
 def _solve_wide_themes(members: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Return series as vectors over the trading calendar, and the vector operations that the models share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,8 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.operators.prices import daily_returns
-from basketworks.operators.trading_calendar import describe_days
+from basketworks.operators.prices import return_histories
 from basketworks.workspace import materialize
 
 # The most numbers that a model's centers may hold: 512 MB, or 240,000 centers over a year of trading days.
@@ -34,34 +35,42 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def return_vectors(returns: DataFrame, key: str, trading_days: DataFrame) -> DataFrame:
-    """One materialized row per `key` with its `volatility` and `vector`, leaving out constant series.
+def as_padded(arrays: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of arrays as a matrix with one column each, filled up with NaN."""
+    lengths = arrays.value_lengths().to_numpy()
+    padded = np.full((lengths.max(), len(arrays)), np.nan)
+    padded.T[np.arange(len(padded)) < lengths[:, None]] = arrays.flatten().to_numpy()
+    return padded
+
+
+def return_vectors(histories: DataFrame, key: str, open_days: Sequence[date]) -> DataFrame:
+    """One materialized row per return history with its `volatility` and `vector`, leaving out constant series.
 
     The vector holds `ret` on every trading day, 0 without a row, centered and scaled to length 1. The dot product of
     two vectors is then their correlation.
     """
-    n_days = trading_days.count()
+    calendar, n_days = pa.array(open_days, pa.date32()), len(open_days)
 
     def standardize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = batch["cells"]
-            day_no, ret = cells.flatten().flatten()
-            series = np.zeros((len(batch), n_days))
-            series[cells.value_parent_indices().to_numpy(), day_no.to_numpy() - 1] = ret.to_numpy()
-            moving = np.ptp(series, axis=1) > 0
-            centered = series[moving] - series[moving].mean(axis=1, keepdims=True)
-            length = np.linalg.norm(centered, axis=1)
-            values = [batch[key].filter(moving), length / np.sqrt(n_days - 1), as_arrays(centered / length[:, None])]
-            yield pa.record_batch(values, names=[key, "volatility", "vector"])
-
-    numbered = returns.join(F.broadcast(describe_days(trading_days).select("trade_date", "day_no")), "trade_date")
-    sparse = numbered.groupBy(key).agg(F.collect_list(F.struct("day_no", "ret")).alias("cells"))
-    return materialize(sparse.mapInArrow(standardize, f"{key} string, volatility double, vector array<double>"))
-
-
-def stock_vectors(closes: DataFrame, listing: DataFrame, trading_days: DataFrame) -> DataFrame:
+            # Returns dated on closed days land in one more column, which is then cut off.
+            day_no = pc.index_in(batch["trade_date"].flatten(), calendar).fill_null(n_days).to_numpy()
+            series = np.zeros((len(batch), n_days + 1))
+            series[batch["ret"].value_parent_indices().to_numpy(), day_no] = batch["ret"].flatten().to_numpy()
+            series = series[:, :n_days]
+            moving = (series != series[:, :1]).any(axis=1)
+            if moving.any():
+                centered = series[moving] - series[moving].mean(axis=1, keepdims=True)
+                length = np.linalg.norm(centered, axis=1)
+                volatility, vectors = length / np.sqrt(n_days - 1), as_arrays(centered / length[:, None])
+                yield pa.record_batch({key: batch[key].filter(moving), "volatility": volatility, "vector": vectors})
+
+    return materialize(histories.mapInArrow(standardize, f"{key} string, volatility double, vector array<double>"))
+
+
+def stock_vectors(closes: DataFrame, listing: DataFrame, open_days: Sequence[date]) -> DataFrame:
     """The `return_vectors` of the listed stocks."""
-    return return_vectors(daily_returns(closes).join(listing.select("code"), "code"), "code", trading_days)
+    return return_vectors(return_histories(closes).join(listing.select("code"), "code"), "code", open_days)
 
 
 def vector_sum(vector: str) -> Column:
@@ -111,8 +120,9 @@ def center_order(matrix: np.ndarray, centers: np.ndarray, n: int) -> np.ndarray:
     orders = []
     for rows in np.array_split(matrix, 1 + len(matrix) * len(centers) // 2**22):
         farness = half_squares - rows @ centers.T
-        orders.append(farness.argmin(axis=1)[:, None] if n == 1 else farness.argsort(axis=1, kind="stable")[:, :n].copy())
-    return np.concatenate(orders).astype(np.int32)
+        order = farness.argmin(axis=1, keepdims=True) if n == 1 else farness.argsort(axis=1, kind="stable")
+        orders.append(order[:, :n].astype(np.int32))
+    return np.concatenate(orders)
 
 
 def nearest_centers(spark: SparkSession, centers: np.ndarray, n: int = 1) -> Column:

@@ -5,13 +5,14 @@ the day before the weights are taken. Weights use the same day's closing caps, w
 `compare_weightings` shows by how much. Caps are summed as doubles because a wide theme can overflow a bigint.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.dates import month_start
 from basketworks.functions.returns import by_date, cumulative, or_zero, simple_return
+from basketworks.operators.histories import member_rows, pack, scattered_member_rows
 from basketworks.operators.holdings import in_force
-from basketworks.operators.skew import member_rows, salted_join, scattered_member_rows
+from basketworks.operators.skew import salted_join
 from basketworks.operators.timelines import pack_timelines, value_on
 from basketworks.operators.trading_calendar import describe_days, on_days
 from basketworks.workspace import materialize
@@ -19,6 +20,7 @@ from basketworks.workspace import materialize
 STOCK_DAY = ["code", "trade_date"]
 THEME_DAY = ["theme", "trade_date"]
 REPORT_VALUES = ["close", "market_cap", "volume", "traded_value", "shares"]
+MOVE_VALUES = ["market_cap", "has_close", "ret"]
 # The index team's names for the columns of the exchange's report.
 TEAM_NAMES = {
     "close": "price_adj",
@@ -45,9 +47,9 @@ def usable_reports(snapshots: DataFrame, days: DataFrame) -> DataFrame:
     return distinct_reports(on_days(snapshots.where(F.col("market_cap") > 0), days))
 
 
-def member_days(spells: DataFrame, stock_days: DataFrame, *values: str) -> DataFrame:
-    """One row per theme, date and member in force that has a row in `stock_days`, with the named values."""
-    return member_rows(spells, stock_days.select(*STOCK_DAY, *values)).where(in_force()).drop("valid_from", "valid_to")
+def member_days(spells: DataFrame, histories: DataFrame) -> DataFrame:
+    """One row per theme, date and member in force whose history has that date."""
+    return member_rows(spells, histories).where(in_force()).drop("valid_from", "valid_to")
 
 
 def total(amount: str) -> Column:
@@ -55,22 +57,23 @@ def total(amount: str) -> Column:
     return F.sum(F.col(amount).cast("double"))
 
 
-def weighted_members(spells: DataFrame, stock_days: DataFrame, theme_caps: DataFrame) -> DataFrame:
-    """The members in force with their `stock_days` row and `weight`, on the theme days that have a `theme_cap`.
+def weighted_members(spells: DataFrame, histories: DataFrame, theme_caps: DataFrame) -> DataFrame:
+    """`member_days` with each member's `weight`, on the theme days that have a `theme_cap`.
 
     Each member carries its theme's totals as a timeline, so the large result is not joined, sorted or shuffled.
     """
     timelines = materialize(pack_timelines(theme_caps, "theme", "theme_cap"))
     members = salted_join(spells, timelines, ["theme"], spread_by="code")
-    days = scattered_member_rows(members, stock_days).where(in_force())
-    weighted = days.select("theme", *stock_days.columns, (F.col("market_cap") / value_on("trade_date")).alias("weight"))
+    days = scattered_member_rows(members, histories).where(in_force())
+    weighted = days.select("theme", *histories.columns, (F.col("market_cap") / value_on("trade_date")).alias("weight"))
     return weighted.where(F.col("weight").isNotNull())
 
 
 def weights(spells: DataFrame, snapshots: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Every member's closing report and its share of the theme's market cap on every trading day."""
-    reports = materialize(usable_reports(snapshots, trading_days))
-    caps = member_days(spells, reports, "market_cap").groupBy(*THEME_DAY).agg(total("market_cap").alias("theme_cap"))
+    reports = materialize(pack(usable_reports(snapshots, trading_days), *REPORT_VALUES))
+    days = member_days(spells, reports.select(*STOCK_DAY, "market_cap")).groupBy(*THEME_DAY)
+    caps = days.agg(total("market_cap").alias("theme_cap"))
     return weighted_members(spells, reports, caps).select(*THEME_DAY, "code", *REPORT_VALUES, "weight")
 
 
@@ -109,7 +112,7 @@ def _status() -> Column:
 
 def theme_returns(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """Per theme and date, `n_members`, a `status` and, where that is ok, the cap-weighted one-day return `rtn`."""
-    days = member_days(spells, moves, "market_cap", "has_close", "ret").groupBy(*THEME_DAY)
+    days = member_days(spells, pack(moves, *MOVE_VALUES)).groupBy(*THEME_DAY)
     return days.agg(
         F.count("*").alias("n_members"),
         _status().alias("status"),
@@ -124,7 +127,7 @@ def theme_index(spells: DataFrame, moves: DataFrame) -> DataFrame:
 
 def compare_weightings(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """Each computable theme day's return under same-day caps, previous-day caps and equal weights."""
-    days = member_days(spells, moves, "market_cap", "base_cap", "has_close", "ret").groupBy(*THEME_DAY)
+    days = member_days(spells, pack(moves, *MOVE_VALUES, "base_cap")).groupBy(*THEME_DAY)
     compared = days.agg(
         _status().alias("status"),
         _weighted_return("market_cap").alias("same_day_ret"),
@@ -136,10 +139,10 @@ def compare_weightings(spells: DataFrame, moves: DataFrame) -> DataFrame:
 
 def weighted_moves(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """Each member's `weight` and `ret` on its theme's computable days."""
-    moves = materialize(moves.drop("base_cap"))
-    days = member_days(spells, moves, "market_cap", "has_close", "ret").groupBy(*THEME_DAY)
+    histories = materialize(pack(moves, *MOVE_VALUES))
+    days = member_days(spells, histories).groupBy(*THEME_DAY)
     caps = days.agg(F.when(_status() == "ok", total("market_cap")).alias("theme_cap"))
-    return weighted_members(spells, moves.drop("has_close"), caps).select(*THEME_DAY, "code", "weight", "ret")
+    return weighted_members(spells, histories.drop("has_close"), caps).select(*THEME_DAY, "code", "weight", "ret")
 
 
 def monthly_contributions(spells: DataFrame, moves: DataFrame) -> DataFrame:

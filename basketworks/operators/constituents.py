@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import before, by_date, or_zero, simple_return
-from basketworks.operators.prices import daily_returns, observed_returns
+from basketworks.operators.histories import member_histories, member_rows, pack
+from basketworks.operators.prices import daily_returns, return_histories
 from basketworks.operators.ranking import with_position
-from basketworks.operators.skew import member_histories, member_rows, salted_join
+from basketworks.operators.skew import salted_join
 from basketworks.operators.timelines import date_at, pack_timelines, slot_on, value_at
 from basketworks.workspace import materialize
 
@@ -21,10 +22,11 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 QUANTILE_RANK_ERROR = 0.001
 
 
-def theme_dates(members: DataFrame, closes: DataFrame) -> DataFrame:
+def _theme_dates(members: DataFrame, timelines: DataFrame) -> DataFrame:
     """Each theme's `dates`: the array of dates on which any member has a close."""
-    days = member_rows(members.select("theme", "code"), closes.select("code", "trade_date"))
-    return days.select("theme", "trade_date").distinct().groupBy("theme").agg(F.collect_list("trade_date").alias("dates"))
+    days = member_rows(members.select("theme", "code"), timelines.selectExpr("code", "timeline.dates AS trade_date"))
+    themes = days.select("theme", "trade_date").distinct().groupBy("theme")
+    return themes.agg(F.collect_list("trade_date").alias("dates"))
 
 
 def aligned_panel(members: DataFrame, closes: DataFrame) -> DataFrame:
@@ -34,9 +36,9 @@ def aligned_panel(members: DataFrame, closes: DataFrame) -> DataFrame:
     are 0 until the member's first close. The panel is the largest table here, so it is neither shuffled nor sorted:
     each member receives its theme's dates and its own history, and looks up every date in constant time.
     """
-    closes = materialize(closes.select("code", "trade_date", "close"))
-    dated = salted_join(members, materialize(theme_dates(members, closes)), ["theme"], spread_by="code")
-    packed = salted_join(dated, pack_timelines(closes, "code", "close"), ["code"], spread_by="theme", how="left")
+    timelines = materialize(pack_timelines(closes, "code", "close"))
+    dated = salted_join(members, materialize(_theme_dates(members, timelines)), ["theme"], spread_by="code")
+    packed = salted_join(dated, timelines, ["code"], spread_by="theme", how="left")
     days = packed.withColumn("trade_date", F.explode("dates")).withColumn("slot", slot_on("trade_date"))
 
     slot = F.col("slot")
@@ -60,8 +62,8 @@ def breadth(members: DataFrame, closes: DataFrame) -> DataFrame:
     """
     close, day = F.col("close"), ["theme", "trade_date"]
     moves = daily_returns(closes).withColumn("new_high", close > F.max(close).over(before(by_date("code"))))
-    moves = moves.where(F.col("prev_close").isNotNull()).select("code", "trade_date", "ret", "new_high")
-    slices = materialize(member_histories(members, moves).groupBy("theme", "slice").applyInArrow(_slice_days, SLICE_DAY))
+    histories = member_histories(members, pack(moves.where(F.col("prev_close").isNotNull()), "ret", "new_high"))
+    slices = materialize(histories.groupBy("theme", "slice").applyInArrow(_slice_days, SLICE_DAY))
     median = (F.col("lower") + F.col("upper")) / 2
     whole = slices.where("n_slices = 1").select(*day, *BREADTH_COUNTS, median.alias("median_ret"))
     parts = slices.where("n_slices > 1")
@@ -95,7 +97,7 @@ def _slice_days(histories: pa.Table) -> pa.Table:
     starts, sizes = bounds[:-1], np.diff(bounds)
     labels = {name: pa.repeat(histories[name][0], len(starts)) for name in ("theme", "slice", "n_slices")}
     flags = {"n_up": rets > 0, "n_down": rets < 0, "n_new_high": new_highs}
-    is_part = histories["n_slices"][0].as_py() > 1
+    by_day, is_part = pa.ListArray.from_arrays(bounds, rets), histories["n_slices"][0].as_py() > 1
     return pa.table(
         {
             **labels,
@@ -104,7 +106,7 @@ def _slice_days(histories: pa.Table) -> pa.Table:
             **{name: np.add.reduceat(flag, starts, dtype=np.int64) for name, flag in flags.items()},
             "lower": rets[starts + (sizes - 1) // 2],
             "upper": rets[starts + sizes // 2],
-            "rets": pa.ListArray.from_arrays(bounds, rets) if is_part else pa.nulls(len(starts), pa.list_(pa.float64())),
+            "rets": by_day if is_part else pa.nulls(len(by_day), by_day.type),
         }
     )
 
@@ -116,7 +118,8 @@ def _middle_positions(n: Column) -> tuple[Column, Column]:
 
 def return_quantiles(members: DataFrame, closes: DataFrame) -> DataFrame:
     """Per theme, the count and estimated quantiles of all its members' daily returns, from mergeable sketches."""
-    values = member_rows(members, observed_returns(closes).select("code", "ret"))
+    observed = return_histories(closes).select("code", F.slice("ret", 2, F.size("ret")).alias("ret"))
+    values = member_rows(members, observed)
     sketch = F.percentile_approx("ret", list(QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
     themes = values.groupBy("theme").agg(F.count("*").alias("n_returns"), sketch.alias("quantiles"))
     return themes.select("theme", "n_returns", *[F.get("quantiles", i).alias(name) for i, name in enumerate(QUANTILES)])

@@ -10,38 +10,40 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.dates import utc_date
 from basketworks.functions.returns import before, by_date, cumulative, or_zero, simple_return
+from basketworks.operators.histories import member_rows, pack
 from basketworks.operators.membership import theme_sizes
-from basketworks.operators.prices import daily_returns, usable_prices, winning_delivery
-from basketworks.operators.skew import member_rows
+from basketworks.operators.prices import daily_returns, return_histories, usable_prices, winning_delivery
 
 RESTATEMENT_TOLERANCE = 1e-9
 
 
-def _theme_days(members: DataFrame, stock_days: DataFrame, *totals: Column) -> DataFrame:
+def _theme_days(members: DataFrame, histories: DataFrame, *totals: Column) -> DataFrame:
     """Aggregate the members' rows by theme and date, and add the theme's `n_members`."""
-    days = member_rows(members, stock_days).groupBy("theme", "trade_date").agg(*totals)
+    days = member_rows(members, histories).groupBy("theme", "trade_date").agg(*totals)
     return days.join(theme_sizes(members), "theme")
 
 
-def theme_returns(members: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each theme's mean member return on the dates when any member has a close, with `n_members` and `n_priced`."""
-    days = _theme_days(
-        members, returns.select("code", "trade_date", "ret"), F.count("*").alias("n_priced"), F.sum("ret").alias("ret")
-    )
+def theme_returns(members: DataFrame, histories: DataFrame, *flags: str) -> DataFrame:
+    """Each theme's mean member return on the dates when any member has a close, with `n_members` and `n_priced`.
+
+    `histories` hold `ret` and any boolean `flags`; a flag is true for a theme day if it is for any member.
+    """
+    totals = [F.count("*").alias("n_priced"), F.sum("ret").alias("ret"), *[F.bool_or(f).alias(f) for f in flags]]
+    days = _theme_days(members, histories, *totals)
     mean = F.col("ret") / F.col("n_members")
-    return days.select("theme", "trade_date", "n_members", "n_priced", mean.alias("ret"))
+    return days.select("theme", "trade_date", "n_members", "n_priced", mean.alias("ret"), *flags)
 
 
 def theme_index(members: DataFrame, closes: DataFrame) -> DataFrame:
     """The index of distinct members over clean closes: theme, trade_date, n_members, ret and cum_ret."""
-    days = theme_returns(members, daily_returns(closes)).drop("n_priced")
+    days = theme_returns(members, return_histories(closes)).drop("n_priced")
     return days.withColumn("cum_ret", cumulative(F.col("ret"), by_date("theme")))
 
 
 def index_completeness(members: DataFrame, closes: DataFrame) -> DataFrame:
     """The index's daily `ret` with `complete`: whether every member already had a close before that date."""
-    stock_days = daily_returns(closes).select("code", "trade_date", "ret", F.col("prev_close").isNull().alias("debut"))
-    days = _theme_days(members, stock_days, F.sum("ret").alias("ret"), F.count_if("debut").alias("n_debuts"))
+    histories = pack(daily_returns(closes).withColumn("debut", F.col("prev_close").isNull()), "ret", "debut")
+    days = _theme_days(members, histories, F.sum("ret").alias("ret"), F.count_if("debut").alias("n_debuts"))
     n_started = or_zero(F.sum("n_debuts").over(before(by_date("theme"))))
     return days.select(
         "theme",
@@ -80,10 +82,9 @@ def restatements(members: DataFrame, prices: DataFrame, tolerance: float = RESTA
     )
     close = F.col("on_time_close")
     base = F.last(close, ignorenulls=True).over(before(by_date("code")))
-    stock_days = daily_returns(closes).select(
-        "code", "trade_date", "ret", F.when(close.isNotNull(), or_zero(simple_return(close, base))).alias("on_time")
-    )
-    days = _theme_days(members, stock_days, F.sum("ret").alias("ret"), F.sum("on_time").alias("on_time")).select(
+    on_time_ret = F.when(close.isNotNull(), or_zero(simple_return(close, base)))
+    histories = pack(daily_returns(closes).withColumn("on_time", on_time_ret), "ret", "on_time")
+    days = _theme_days(members, histories, F.sum("ret").alias("ret"), F.sum("on_time").alias("on_time")).select(
         "theme",
         "trade_date",
         (F.col("on_time") / F.col("n_members")).alias("on_time_ret"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketworks.functions.returns import by_date
 from basketworks.operators.cap_weight import THEME_DAY, distinct_reports, member_days, total, usable_reports
 from basketworks.operators.documents import BLANK_CELL
+from basketworks.operators.histories import pack
 from basketworks.operators.holdings import UNKNOWN, reviewed_holdings
 from basketworks.operators.ranking import first_rows
 from basketworks.operators.skew import salted_join
@@ -27,7 +28,7 @@ def _largest(members: DataFrame, n: int) -> DataFrame:
 
 def concentration(spells: DataFrame, snapshots: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Per theme and date, the weight of its largest member and its five largest, and its effective member count."""
-    members = member_days(spells, usable_reports(snapshots, trading_days), "market_cap")
+    members = member_days(spells, pack(usable_reports(snapshots, trading_days), "market_cap"))
     cap = F.col("market_cap").cast("double")
     themes = members.groupBy(*THEME_DAY).agg(
         F.count("*").alias("n_members"), F.sum(cap).alias("theme_cap"), F.sum(cap * cap).alias("squares")
@@ -58,7 +59,7 @@ def capped_weights(
     """
     if not 0 < ceiling <= 1:
         raise ValueError("the ceiling must lie above 0 and at most at 1")
-    members = member_days(spells, usable_reports(snapshots, days), "market_cap")
+    members = member_days(spells, pack(usable_reports(snapshots, days), "market_cap"))
     members = materialize(members.select(*THEME_DAY, "code", "market_cap"))
     exact_cap = F.sum(F.col("market_cap").cast(EXACT_CAP))
     themes = members.groupBy(*THEME_DAY).agg(
@@ -88,7 +89,7 @@ def sector_weights(holdings: DataFrame, snapshots: DataFrame, days: DataFrame) -
     lists = reviewed_holdings(labelled).select(
         "theme", "code", "labels.*", F.col("last_update").alias("valid_from"), F.col("next_update").alias("valid_to")
     )
-    members = member_days(materialize(lists), usable_reports(snapshots, days), "market_cap")
+    members = member_days(materialize(lists), pack(usable_reports(snapshots, days), "market_cap"))
     sector = [*THEME_DAY, "sector"]
     levels = members.groupingSets([[*sector, "industry_group"], sector, THEME_DAY], *sector, "industry_group")
     levels = materialize(levels.agg(F.count("*").alias("n_members"), total("market_cap").alias("cap")))
@@ -112,8 +113,10 @@ def liquidity(
     )
     reports = materialize(reports)
     market = reports.groupBy("trade_date").agg(total("value").alias("market_value"))
-    members = member_days(spells, reports.where(F.col("market_cap") > 0), "market_cap", "value")
-    themes = members.groupBy(*THEME_DAY).agg(total("value").alias("theme_value"), total("market_cap").alias("theme_cap"))
+    members = member_days(spells, pack(reports.where(F.col("market_cap") > 0), "market_cap", "value"))
+    themes = members.groupBy(*THEME_DAY).agg(
+        total("value").alias("theme_value"), total("market_cap").alias("theme_cap")
+    )
     baseline = by_date("theme").rowsBetween(-baseline_days, -1)
     usual_value = F.when(F.count("*").over(baseline) == baseline_days, F.avg("theme_value").over(baseline))
     return themes.join(F.broadcast(market), "trade_date").select(

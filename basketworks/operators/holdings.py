@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.dates import month_start
 from basketworks.functions.returns import by_date, compounded, or_zero, so_far
-from basketworks.operators.prices import daily_returns
-from basketworks.operators.skew import member_rows, salted_join
-from basketworks.operators.trading_calendar import for_each_day, on_days
+from basketworks.operators.histories import member_rows
+from basketworks.operators.prices import return_histories
+from basketworks.operators.skew import salted_join
+from basketworks.operators.trading_calendar import for_each_day
 from basketworks.workspace import materialize
 
 UNKNOWN = "unknown"
@@ -38,7 +39,8 @@ def reviewed_holdings(holdings: DataFrame) -> DataFrame:
 def latest_members(holdings: DataFrame) -> DataFrame:
     """The distinct (theme, code) pairs of each theme's last list."""
     last_reviews = holdings.groupBy("theme").agg(F.max("last_update").alias("last_update"))
-    return holdings.join(last_reviews, ["theme", "last_update"], "left_semi").select("theme", "code").dropna().distinct()
+    last_lists = holdings.join(last_reviews, ["theme", "last_update"], "left_semi")
+    return last_lists.select("theme", "code").dropna().distinct()
 
 
 def spells(holdings: DataFrame) -> DataFrame:
@@ -93,8 +95,7 @@ def turnover(holdings: DataFrame) -> DataFrame:
 def compare_member_histories(holdings: DataFrame, closes: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Each theme's equal-weighted return with the members in force each day, and with its last list throughout."""
     member_spells = materialize(spells(holdings).drop("n_reviews"))
-    returns = on_days(daily_returns(closes), trading_days).select("code", "trade_date", "ret")
-    totals = member_rows(member_spells, returns).groupBy("theme", "trade_date")
+    totals = member_rows(member_spells, return_histories(closes)).groupBy("theme", "trade_date")
     totals = totals.agg(
         F.sum(F.when(in_force(), F.col("ret"))).alias("total_in_force"),
         F.sum(F.when(F.col("valid_to").isNull(), F.col("ret"))).alias("total_latest"),

@@ -159,12 +159,13 @@ def overlapping_themes(members: DataFrame, threshold: Fraction = OVERLAP_THRESHO
     """Every pair of themes whose shared members make up at least `threshold` of their combined members."""
     sets = MemberSets(members)
     pairs = sets.theme_pairs(sets.similar_pairs(threshold)).where("theme_a < theme_b")
-    return pairs.select(
-        "theme_a", "theme_b", F.col("size_a").alias("n_a"), F.col("size_b").alias("n_b"), "n_shared", jaccard().alias("jaccard")
-    )
+    measured = pairs.select("theme_a", "theme_b", "size_a", "size_b", "n_shared", jaccard().alias("jaccard"))
+    return measured.withColumnsRenamed({"size_a": "n_a", "size_b": "n_b"})
 
 
-def matching_themes(members: DataFrame, provider_members: DataFrame, threshold: Fraction = MATCH_THRESHOLD) -> DataFrame:
+def matching_themes(
+    members: DataFrame, provider_members: DataFrame, threshold: Fraction = MATCH_THRESHOLD
+) -> DataFrame:
     """The overlapping pairs with one theme from each of two catalogs, whose names may coincide."""
 
     def tagged(rows: DataFrame, catalog: int) -> DataFrame:

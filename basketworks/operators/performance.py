@@ -120,7 +120,8 @@ def trailing_performance(index: DataFrame, horizons: Sequence[int] = TRAILING_MO
     for n_months in horizons:
         candidate = F.when(F.col("trade_date") <= F.add_months("as_of", -n_months), F.col("trade_date"))
         ret = period_return(F.max_by("cum_ret", "trade_date"), F.max_by("cum_ret", candidate))
-        periods.append(F.struct(F.lit(n_months).alias("n_months"), F.max(candidate).alias("base_date"), ret.alias("ret")))
+        base_date = F.max(candidate).alias("base_date")
+        periods.append(F.struct(F.lit(n_months).alias("n_months"), base_date, ret.alias("ret")))
     themes = levels.groupBy("theme", "as_of").agg(F.array(*periods).alias("periods"))
     returns = themes.select("theme", "as_of", F.inline("periods"))
     ranked = with_average_rank(returns, ["n_months"], comparable("ret"), spread_by="theme")

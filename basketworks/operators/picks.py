@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.functions.dates import month_start
 from basketworks.functions.returns import by_date, cumulative, or_zero, round_for_display, simple_return
+from basketworks.operators.histories import member_rows, pack
 from basketworks.operators.membership import with_listing
 from basketworks.operators.ranking import contenders, first_rows, selection_flag, top_ranked, with_average_rank
-from basketworks.operators.skew import member_rows, salted_join
+from basketworks.operators.skew import salted_join
 from basketworks.workspace import materialize
 
 N_PICKS = 5
@@ -21,14 +23,13 @@ def month_end_closes(members: DataFrame, month_closes: DataFrame) -> DataFrame:
     A theme's month ends on the last date when any member has a close. Nothing is carried forward: a member without
     a close on exactly that date has none for the month.
     """
-    stock_months = materialize(month_closes.select("code", "month_start", "trade_date", "close"))
-    ends = member_rows(members, stock_months.drop("close")).groupBy("theme", "month_start")
-    ends = ends.agg(F.max("trade_date").alias("month_end"))
-    calendars = ends.groupBy("theme").agg(F.sort_array(F.collect_list("month_end")).alias("month_ends"))
-    close_on = F.map_from_entries(F.collect_list(F.struct("trade_date", "close")))
-    lookups = stock_months.groupBy("code").agg(close_on.alias("close_on"))
-
-    dated = salted_join(members, materialize(calendars), ["theme"], spread_by="code")
+    histories = materialize(pack(month_closes, "close"))
+    ends = member_rows(members, histories.drop("close")).groupBy("theme", month_start("trade_date"))
+    ends = ends.agg(F.max("trade_date").alias("trade_date"))
+    calendars = materialize(pack(ends, key="theme").withColumnRenamed("trade_date", "month_ends"))
+    lookups = histories.select("code", F.map_from_arrays("trade_date", "close").alias("close_on"))
+
+    dated = salted_join(members, calendars, ["theme"], spread_by="code")
     packed = salted_join(dated, lookups, ["code"], spread_by="theme", how="left")
     months = packed.select("*", F.posexplode("month_ends").alias("offset", "month_end"))
     prev_month_end = F.get("month_ends", F.col("offset") - 1)
@@ -114,6 +115,8 @@ def buffered_picks(monthly: DataFrame, n_picks: int = N_PICKS, keep_within: int
     leaders = first_rows(monthly, THEME_MONTH, [F.desc("ret"), "code"], keep_within)
     in_order = F.sort_array(F.collect_list(F.struct("position", "code", "ret", "month_end")))
     months = leaders.groupBy(*THEME_MONTH).agg(in_order.alias("in_reach"))
-    themes = months.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("month_end", "in_reach"))).alias("months"))
+    history = F.sort_array(F.collect_list(F.struct("month_end", "in_reach")))
+    themes = months.groupBy("theme").agg(history.alias("months"))
     lists = F.aggregate("months.in_reach", F.array().cast(PICK_LISTS), next_list)
-    return themes.select("theme", F.inline(F.flatten(lists))).select(*THEME_MONTH, "code", "position", "ret", "months_held")
+    held = themes.select("theme", F.inline(F.flatten(lists)))
+    return held.select(*THEME_MONTH, "code", "position", "ret", "months_held")

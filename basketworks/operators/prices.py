@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.dates import in_range, month_start
 from basketworks.functions.returns import by_date, is_usable, or_zero, simple_return, so_far
+from basketworks.operators.histories import pack
 
 BENCHMARK_CODE = "000000"
 
@@ -82,6 +83,12 @@ def daily_returns(closes: DataFrame) -> DataFrame:
     )
 
 
+def return_histories(closes: DataFrame) -> DataFrame:
+    """The `ret` of `daily_returns` as one history per stock, computed on the arrays without a window."""
+    previous = F.concat(F.slice("close", 1, 1), F.slice("close", 1, F.size("close") - 1))
+    return pack(closes, "close").select("code", "trade_date", F.zip_with("close", previous, simple_return).alias("ret"))
+
+
 def observed_returns(closes: DataFrame) -> DataFrame:
     """`daily_returns` without each stock's first date, whose 0 is a convention and not an observation."""
     return daily_returns(closes).where(F.col("prev_close").isNotNull())

@@ -47,43 +47,3 @@ def with_slices(rows: DataFrame, keys: Sequence[str], spread_by: str, size: int
     """Add `n_slices`, which is 1 unless the row's key is hot, and the row's `slice`, counted from 0."""
     sized = _with_parts(rows, _hot_keys(rows, keys, size), keys).withColumnRenamed("_parts", "n_slices")
     return sized.withColumn("slice", F.pmod(F.hash(spread_by), "n_slices"))
-
-
-def _stock_values(stock_rows: DataFrame) -> list[str]:
-    return [name for name in stock_rows.columns if name != "code"]
-
-
-def _with_histories(members: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    values = _stock_values(stock_rows)
-    histories = stock_rows.groupBy("code").agg(F.collect_list(F.struct(*values)).alias("history"))
-    packed = histories.select("code", *[f"history.{name}" for name in values])
-    return salted_join(members, packed, ["code"], spread_by="theme")
-
-
-def _unpacked(histories: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    values = _stock_values(stock_rows)
-    kept = [name for name in histories.columns if name not in values]
-    return histories.select(*kept, F.inline(F.arrays_zip(*values)))
-
-
-def member_histories(members: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    """Give each member its stock's rows as one array per column, and gather the members by (theme, slice).
-
-    `stock_rows` has at most one row per `code` and date, so no array is longer than the calendar. Members whose stock
-    has no rows drop out.
-    """
-    return _with_histories(with_slices(members, ["theme"], spread_by="code"), stock_rows).repartition("theme", "slice")
-
-
-def member_rows(members: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    """The inner join of members and stock rows on `code`, laid out for aggregating by theme.
-
-    The result is many times larger than both inputs, so it is never shuffled: only `member_histories` are. They are
-    unpacked where their theme's slice lies, and an aggregate by theme and date is all but finished in that task.
-    """
-    return _unpacked(member_histories(members, stock_rows), stock_rows)
-
-
-def scattered_member_rows(members: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    """`member_rows` without gathering the themes, for results that stay per member."""
-    return _unpacked(_with_histories(members, stock_rows), stock_rows)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.operators.histories import pack
+
 
 def pack_timelines(rows: DataFrame, key: str, value: str) -> DataFrame:
     """One `timeline` per key, from rows with at most one `value` per `trade_date`.
@@ -10,13 +12,11 @@ def pack_timelines(rows: DataFrame, key: str, value: str) -> DataFrame:
     A timeline holds its `dates` and `values` in order and, in `slots`, which of them is the latest on each calendar
     day since the first.
     """
-    entries = rows.groupBy(key).agg(F.collect_list(F.struct("trade_date", value)).alias("entries"))
-    ordered = entries.withColumn("entries", F.sort_array("entries"))
-    dates = F.col("entries.trade_date")
+    dates = F.col("trade_date")
     spans = F.zip_with(F.slice(dates, 2, F.size(dates)), dates, F.datediff)
     slots = F.flatten(F.transform(spans, lambda n_days, slot: F.array_repeat(slot, F.coalesce(n_days, F.lit(1)))))
-    timeline = F.struct(dates.alias("dates"), F.col("entries")[value].alias("values"), slots.alias("slots"))
-    return ordered.select(key, timeline.alias("timeline"))
+    timeline = F.struct(dates.alias("dates"), F.col(value).alias("values"), slots.alias("slots"))
+    return pack(rows, value, key=key).select(key, timeline.alias("timeline"))
 
 
 def slot_on(day: str) -> Column:

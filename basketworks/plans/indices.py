@@ -16,7 +16,9 @@ def equal_weighted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).index
 
 
-def equal_weighted_index(spark: SparkSession, data_dir: str, start: date = STUDY_START, end: date = STUDY_END) -> DataFrame:
+def equal_weighted_index(
+    spark: SparkSession, data_dir: str, start: date = STUDY_START, end: date = STUDY_END
+) -> DataFrame:
     """The equal-weighted index over a date range, starting from 0 on each theme's first date in it."""
     data = Inputs(spark, data_dir)
     return equal_weight.theme_index(data.listed_members, data.closes.where(in_range("trade_date", start, end)))

@@ -8,7 +8,7 @@ from basketworks.plans.inputs import Inputs
 
 
 def _vectors(data: Inputs) -> DataFrame:
-    return stock_vectors(data.closes, data.listing, data.trading_days)
+    return stock_vectors(data.closes, data.listing, data.open_days)
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:

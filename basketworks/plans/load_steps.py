@@ -9,6 +9,7 @@ from basketworks.functions import codes, dates
 from basketworks.jobs import archive, daily_returns
 from basketworks.jobs.defaults import WORKBOOK_DATE
 from basketworks.operators import cap_weight, documents, holdings, membership
+from basketworks.operators.histories import pack
 from basketworks.operators.trading_calendar import month_ends, with_trading_days
 from basketworks.plans.inputs import Inputs
 from basketworks.sinks.jdbc import MAX_THEME_LENGTH, Database, SqlReturnTable, embedded_database
@@ -106,7 +107,7 @@ def holdings_snapshot_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings in force on each trading day that have a usable closing report, with close and market cap."""
     data = Inputs(spark, data_dir)
     reports = cap_weight.usable_reports(data.market_snapshots, data.trading_days)
-    joined = cap_weight.member_days(data.spells, reports, "close", "market_cap")
+    joined = cap_weight.member_days(data.spells, pack(reports, "close", "market_cap"))
     return joined.select("theme", "trade_date", "code", "close", "market_cap")
 
 

@@ -45,7 +45,8 @@ SHARE_COUNT_EVENTS = f"""
 
 ON_TIME_CLOSES = closes_of(f"(FROM prices WHERE {FETCH_DATE} <= trade_date)")
 LATE_PRICE_RESTATEMENT = f"""
-    SELECT theme, trade_date, early.ret AS on_time_ret, late.ret AS final_ret, late.ret - coalesce(early.ret, 0) AS change
+    SELECT theme, trade_date, early.ret AS on_time_ret, late.ret AS final_ret,
+           late.ret - coalesce(early.ret, 0) AS change
     FROM (WITH {HAND_KEPT_SERIES} FROM series) late
     LEFT JOIN (WITH {ON_TIME_CLOSES}, {LISTED}, {PANEL}, {SERIES} FROM series) early USING (theme, trade_date)
     WHERE early.ret IS NULL OR abs(late.ret - early.ret) > 1e-9"""
@@ -62,7 +63,8 @@ PENDING_DATES = """
 TRADING_DAY_LOOKUP = f"""
     SELECT *, coalesce(asof_day = run_date, false) AS is_trading_day FROM (
         SELECT *, strftime(run_date, '%Y%m%d') AS day_label, strftime(run_date, '%Y-%m') AS month_label,
-               (SELECT max(trade_date) FROM trading_days WHERE trade_date BETWEEN run_date - 7 AND run_date) AS asof_day,
+               (SELECT max(trade_date) FROM trading_days WHERE trade_date BETWEEN run_date - 7 AND run_date)
+                   AS asof_day,
                (SELECT max(trade_date) FROM trading_days WHERE trade_date BETWEEN run_date - 8 AND run_date - 1)
                    AS previous_day
         FROM (SELECT {FETCH_DATE} AS run_date, count(*) AS n_rows FROM prices GROUP BY ALL))"""

@@ -26,7 +26,9 @@ def momentum_return(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK
     return days.select("trade_date", "n_held", "ret")
 
 
-def strategy_vs_benchmark(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
+def strategy_vs_benchmark(
+    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N
+) -> DataFrame:
     """The compounded returns of the rotation and of the benchmark fund, as data for a line chart."""
     data = Inputs(spark, data_dir)
     compared = Rotation(data.index_history, Strategy(lookback, top_n)).against_benchmark(data.benchmark_closes)

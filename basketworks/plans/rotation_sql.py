@@ -47,8 +47,8 @@ STRATEGY_VS_BENCHMARK = f"""
 
 ALLOCATION_HISTORY = f"""
     WITH {HAND_KEPT_ROTATION}
-    SELECT trade_date, theme, held, CAST(sum(held) OVER (PARTITION BY trade_date ORDER BY theme) AS BIGINT) AS stack_top,
-           contribution
+    SELECT trade_date, theme, held,
+           CAST(sum(held) OVER (PARTITION BY trade_date ORDER BY theme) AS BIGINT) AS stack_top, contribution
     FROM allocation"""
 
 MOMENTUM_NET_OF_COSTS = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketworks.models import peers, suggestions
 from basketworks.models.vectors import return_vectors
 from basketworks.operators import holdings, overlap
+from basketworks.operators.histories import pack
 from basketworks.plans.inputs import Inputs
 
 
@@ -28,7 +29,8 @@ def similar_themes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_peers_approx(spark: SparkSession, data_dir: str, n_peers: int = peers.N_PEERS) -> DataFrame:
     """For every theme, the others whose daily returns move most like its own; a few true peers may be missed."""
     data = Inputs(spark, data_dir)
-    return peers.correlated_peers(return_vectors(data.index, "theme", data.trading_days), n_peers)
+    vectors = return_vectors(pack(data.index, "ret", key="theme"), "theme", data.open_days)
+    return peers.correlated_peers(vectors, n_peers)
 
 
 def member_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_weight_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's mean member return per date, with how many of the members in the divisor had a close."""
     data = Inputs(spark, data_dir)
-    return equal_weight.theme_returns(data.listed_members, prices.daily_returns(data.closes))
+    return equal_weight.theme_returns(data.listed_members, prices.return_histories(data.closes))
 
 
 def complete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def round_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored return's rank among all themes of its date. Ties share their mean rank."""
-    ranked = ranking.with_average_rank(_stored_returns(spark, data_dir), ["last_update"], F.col("rtn"), spread_by="theme")
-    return ranked.drop("group_size")
+    stored = _stored_returns(spark, data_dir)
+    return ranking.with_average_rank(stored, ["last_update"], F.col("rtn"), spread_by="theme").drop("group_size")
 
 
 def selection_flag(spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS) -> DataFrame:

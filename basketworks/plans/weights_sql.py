@@ -87,7 +87,8 @@ SURVIVORSHIP_BIAS = f"""
     readings AS (
         SELECT theme, trade_date, last_update, false AS latest FROM in_force
         UNION ALL
-        SELECT theme, trade_date, (SELECT max(last_update) FROM reviews r WHERE r.theme = f.theme), true FROM in_force f),
+        SELECT theme, trade_date, (SELECT max(last_update) FROM reviews r WHERE r.theme = f.theme), true
+        FROM in_force f),
     means AS (
         SELECT theme, trade_date, latest, avg(coalesce(ret, 0)) AS ret
         FROM readings LEFT JOIN lists USING (theme, last_update) LEFT JOIN stock_returns USING (code, trade_date)

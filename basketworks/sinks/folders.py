@@ -1,6 +1,6 @@
 """Folders on any file system that Spark can reach, and results published into them as numbered versions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +38,9 @@ class VersionedFolder(Folder):
     def _numbers(self) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in self.names() if name.startswith(f"{VERSION}="))
 
-    def versions(self, marker: str = COMPLETE) -> list[int]:
-        """The versions that carry `marker`, oldest first."""
-        return [number for number in self._numbers() if self.has(f"{VERSION}={number}/{marker}")]
+    def versions(self) -> Iterator[int]:
+        """The complete versions, newest first."""
+        return (number for number in reversed(self._numbers()) if self.is_marked(number))
 
     def next_version(self) -> int:
         """A number that no write has used, finished or not."""
@@ -52,6 +52,9 @@ class VersionedFolder(Folder):
     def mark_version(self, number: int, marker: str = COMPLETE) -> None:
         self.mark(f"{VERSION}={number}/{marker}")
 
+    def is_marked(self, number: int, marker: str = COMPLETE) -> bool:
+        return self.has(f"{VERSION}={number}/{marker}")
+
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the current content of the table at `path` and return them as stored.
@@ -69,8 +72,7 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 def published_path(spark: SparkSession, path: str) -> str | None:
     """The plain Parquet folder that holds a published table's current content; None if nothing is published."""
     folder = VersionedFolder(spark, path)
-    versions = folder.versions()
-    return folder.version_path(versions[-1]) if versions else None
+    return next(map(folder.version_path, folder.versions()), None)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

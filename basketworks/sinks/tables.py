@@ -1,10 +1,10 @@
 """Keyed Parquet tables that grow run by run. A write costs as much as its own rows, not as much as the table."""
 
-import random
+import secrets
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,8 @@ from basketworks.sources.tables import no_rows
 
 MONTH = "month"
 COMPACTED = "_COMPACTED"
+# An upsert table is compacted when a read would have to merge more versions than this.
+MAX_LIVE_VERSIONS = 50
 
 
 class RepeatedKey(ValueError):
@@ -36,15 +38,20 @@ class TableSpec:
         return MONTH if self.day and not self.daily else self.day
 
 
-def require_unique(rows: DataFrame, key: tuple[str, ...], day: str | None = None) -> tuple[int, date | None, date | None]:
-    """Stop if a key is null or repeated. The same pass yields the row count and the first and last `day`."""
+def require_unique(rows: DataFrame, key: tuple[str, ...], day: str | None = None) -> Row:
+    """Stop if a key is null or repeated. The same pass yields `n_rows` and the `first` and `last` value of `day`."""
     dated = F.col(day) if day else F.lit(None).cast("date")
     keys = rows.groupBy(*key).agg(F.count("*").alias("_rows"), F.max(dated).alias("_day"))
     is_bad = F.expr(" OR ".join(["_rows > 1", *[f"{name} IS NULL" for name in key]]))
-    example, *summary = keys.agg(F.min(F.when(is_bad, F.struct(*key))), F.count("*"), F.min("_day"), F.max("_day")).first()
-    if example is not None:
-        raise RepeatedKey(f"null or repeated key: {example.asDict()}")
-    return tuple(summary)
+    summary = keys.agg(
+        F.min(F.when(is_bad, F.struct(*key))).alias("bad_key"),
+        F.count("*").alias("n_rows"),
+        F.min("_day").alias("first"),
+        F.max("_day").alias("last"),
+    ).first()
+    if summary["bad_key"] is not None:
+        raise RepeatedKey(f"null or repeated key: {summary['bad_key'].asDict()}")
+    return summary
 
 
 class _Table:
@@ -91,12 +98,12 @@ class AppendTable(_Table):
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` are read twice, so materialize them if costly."""
-        n_rows, start, end = require_unique(rows, self.spec.key, self.spec.day)
-        if n_rows == 0:
+        summary = require_unique(rows, self.spec.key, self.spec.day)
+        if summary["n_rows"] == 0:
             return
-        missing = rows.join(self.read(start, end), list(self.spec.key), "left_anti")
+        missing = rows.join(self.read(summary["first"], summary["last"]), list(self.spec.key), "left_anti")
         # With the default attempt number, this write would also commit the task files that a killed one left behind.
-        writer = self._writer(missing).option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(30))
+        writer = self._writer(missing).option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.mode("append").parquet(self.folder.path)
 
 
@@ -105,9 +112,7 @@ class UpsertTable(_Table):
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The current rows. The result is a snapshot: later writes do not change it."""
-        versions = self.folder.versions()
-        oldest_needed = max(set(self.folder.versions(COMPACTED)) & set(versions), default=0)
-        paths = [self.folder.version_path(number) for number in versions if number >= oldest_needed]
+        paths = self._live_paths()
         if not paths:
             return no_rows(self.spark, self.spec.schema)
         rows = self._scan(paths, start, end, **{VERSION: INT})
@@ -118,23 +123,35 @@ class UpsertTable(_Table):
         values = [name for name in self.spec.schema.names if name not in key]
         return rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
 
+    def _live_paths(self) -> list[str]:
+        """The versions from the latest compaction on."""
+        paths = []
+        for number in self.folder.versions():
+            paths.append(self.folder.version_path(number))
+            if self.folder.is_marked(number, COMPACTED):
+                break
+        return paths
+
     def is_empty(self) -> bool:
         """Whether no write has finished yet."""
-        return not self.folder.versions()
+        return not self._live_paths()
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace `rows`, all or nothing."""
+        self._write_version(rows)
+        if len(self._live_paths()) > MAX_LIVE_VERSIONS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one version. Earlier versions are no longer read and may be expired."""
+        self.folder.mark_version(self._write_version(self.read()), COMPACTED)
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace `rows`, all or nothing, and return the new version's number."""
+    def _write_version(self, rows: DataFrame) -> int:
         number = self.folder.next_version()
         self._writer(rows).parquet(self.folder.version_path(number))
         self.folder.mark_version(number)
         return number
 
-    def compact(self) -> int:
-        """Rewrite the current rows as one version. Earlier versions are no longer read and may be expired."""
-        number = self.upsert(self.read())
-        self.folder.mark_version(number, COMPACTED)
-        return number
-
 
 class GroupUpsertTable(UpsertTable):
     """An `UpsertTable` in which a key has any number of rows, all replaced together."""

@@ -62,8 +62,8 @@ class MembershipChangeStream(TableStream):
         history = fresh.withColumn("is_new", F.lit(True)).unionByName(known)
         self.changes.append_missing(materialize(documents.member_changes(history).where("is_new")))
 
-        latest = fresh.groupBy("theme").agg(F.max_by(F.struct("fetched_at", "fetch_id", "codes"), moment).alias("fetch"))
-        self.last_fetches.upsert(latest.select("theme", "fetch.*"))
+        latest = F.max_by(F.struct("fetched_at", "fetch_id", "codes"), moment)
+        self.last_fetches.upsert(fresh.groupBy("theme").agg(latest.alias("fetch")).select("theme", "fetch.*"))
 
     def result(self) -> DataFrame:
         return self.changes.read()

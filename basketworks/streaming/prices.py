@@ -3,6 +3,8 @@
 Each batch is reduced to its winning closes first, so a stock that is polled all day weighs no more than any other.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -10,9 +12,11 @@ from pyspark.sql.types import ArrayType
 from basketworks.functions.dates import is_among, month_start
 from basketworks.functions.returns import by_date, simple_return
 from basketworks.operators import equal_weight, picks
+from basketworks.operators.histories import pack
 from basketworks.operators.membership import listed_members
-from basketworks.operators.prices import clean_closes, daily_returns, month_closes, winning_delivery
-from basketworks.operators.trading_calendar import distinct_days
+from basketworks.operators.prices import clean_closes, daily_returns, month_closes, usable_prices, winning_delivery
+from basketworks.operators.skew import salted_join
+from basketworks.operators.trading_calendar import date_span, distinct_days
 from basketworks.sinks.tables import TableSpec, UpsertTable
 from basketworks.sources.schemas import DATE, DOUBLE, INT, LONG, PRICES, STRING, TIMESTAMP, columns
 from basketworks.sources.tables import MarketData
@@ -26,8 +30,12 @@ LATEST_CLOSES = TableSpec(
     key=("code",),
 )
 STOCK_RETURNS = TableSpec(
-    "stock_returns", columns(**CLOSE_FIELDS, ret=DOUBLE), key=("code", "trade_date"), day="trade_date"
+    "stock_returns",
+    columns(**CLOSE_FIELDS, prev_date=DATE, prev_close=DOUBLE, ret=DOUBLE),
+    key=("code", "trade_date"),
+    day="trade_date",
 )
+LAST_CLOSES = TableSpec("last_closes", columns(code=STRING, trade_date=DATE, close=DOUBLE), key=("code",))
 THEME_RETURNS = TableSpec(
     "theme_returns",
     columns(theme=STRING, trade_date=DATE, n_priced=LONG, ret=DOUBLE),
@@ -43,12 +51,6 @@ MONTHLY_LEADERS = TableSpec(
 )
 
 
-def _themes_holding(members: DataFrame, stocks: DataFrame) -> DataFrame:
-    """All members of the themes that hold any of `stocks`."""
-    themes = members.join(stocks.select("code").distinct(), "code", "left_semi").select("theme").distinct()
-    return materialize(members.join(themes, "theme", "left_semi"))
-
-
 class LatestCloseStream(TableStream):
     """Keeps `latest_closes`: one row per security with its two latest closes, which is all the state it needs."""
 
@@ -62,7 +64,8 @@ class LatestCloseStream(TableStream):
     def apply(self, batch: DataFrame) -> None:
         arrived = materialize(clean_closes(batch))
         stored = self.table.read().join(arrived.select("code").distinct(), "code", "left_semi")
-        known = stored.selectExpr("code", "stack(2, trade_date, close, fetched_at, prev_date, prev_close, prev_fetched_at)")
+        both_days = F.expr("stack(2, trade_date, close, fetched_at, prev_date, prev_close, prev_fetched_at)")
+        known = stored.select("code", both_days)
         stock = by_date("code")
         days = daily_returns(clean_closes(arrived.union(known).repartition("code"))).withColumns(
             {
@@ -78,7 +81,11 @@ class LatestCloseStream(TableStream):
 
 
 class ThemeReturnStream(TableStream):
-    """Keeps `theme_returns`, the daily equal-weighted returns, and restates the days that a late close changes."""
+    """Keeps `theme_returns`, the daily equal-weighted returns, and restates the days that a late close changes.
+
+    A batch reads the stored closes only from its own earliest date on. The close before that, however old, is known
+    from the next stored row or else from `last_closes`.
+    """
 
     name = "theme_returns"
     input_schema = PRICES
@@ -86,31 +93,46 @@ class ThemeReturnStream(TableStream):
     def __init__(self, data: MarketData, output_dir: str):
         super().__init__(data, output_dir)
         self.members = materialize(listed_members(data.members, data.listing))
-        self.stocks = UpsertTable(self.spark, output_dir, STOCK_RETURNS)
-        self.themes = UpsertTable(self.spark, output_dir, THEME_RETURNS)
+        self.stock_days = UpsertTable(self.spark, output_dir, STOCK_RETURNS)
+        self.last_closes = UpsertTable(self.spark, output_dir, LAST_CLOSES)
+        self.theme_days = UpsertTable(self.spark, output_dir, THEME_RETURNS)
 
     def apply(self, batch: DataFrame) -> None:
-        touched = materialize(self._touched_returns(materialize(clean_closes(batch))))
-        self.stocks.upsert(touched)
-        if days := distinct_days(touched):
-            returns = self.stocks.read(days[0], days[-1]).where(is_among("trade_date", days))
-            self.themes.upsert(equal_weight.theme_returns(_themes_holding(self.members, touched), returns))
-
-    def _touched_returns(self, arrived: DataFrame) -> DataFrame:
-        """The returns on the arriving stock days and on the next date of each, whether or not they changed."""
-        stored = self.stocks.read().drop("ret").join(arrived.select("code").distinct(), "code", "left_semi")
-        merged = stored.withColumn("arrived", F.lit(False)).unionByName(arrived.withColumn("arrived", F.lit(True)))
+        start, _ = date_span(usable_prices(batch), "trade_date")
+        if start is None:
+            return
+        recent = materialize(self._returns_since(start, clean_closes(batch)))
+        touched = recent.where("touched")
+        self.stock_days.upsert(touched)
+        self.last_closes.upsert(touched.where("is_last"))
+        histories = pack(recent.where(is_among("trade_date", distinct_days(touched))), "ret", "touched")
+        self.theme_days.upsert(equal_weight.theme_returns(self.members, histories, "touched").where("touched"))
+
+    def _returns_since(self, start: date, arrived: DataFrame) -> DataFrame:
+        """All stock returns from `start` on, with the arrivals merged in.
+
+        `touched` marks each arrival and the stock's next date even if nothing changed, so a replay touches the same.
+        """
+        stored = self.stock_days.read(start)
+        bases = self.last_closes.read().union(stored.select("code", "prev_date", "prev_close"))
+        known = stored.unionByName(bases.where(F.col("trade_date") < start), allowMissingColumns=True)
         closes = (
-            merged.repartition("code")
+            known.unionByName(arrived.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
+            .repartition("code")
             .groupBy("code", "trade_date")
-            .agg(winning_delivery().alias("winner"), F.max("arrived").alias("arrived"))
+            .agg(winning_delivery().alias("winner"), F.bool_or("arrived").alias("arrived"))
             .select("code", "trade_date", "winner.*", "arrived")
         )
-        touched = F.col("arrived") | F.lag("arrived").over(by_date("code"))
-        return daily_returns(closes).withColumn("touched", touched).where("touched").select(*STOCK_RETURNS.schema.names)
+        stock = by_date("code")
+        flags = {
+            "touched": F.coalesce("arrived", F.lag("arrived").over(stock), F.lit(False)),
+            "is_last": F.lead("trade_date").over(stock).isNull(),
+        }
+        returns = daily_returns(closes).withColumns(flags).where(F.col("trade_date") >= start)
+        return returns.select(*STOCK_RETURNS.schema.names, *flags)
 
     def result(self) -> DataFrame:
-        return self.themes.read()
+        return self.theme_days.read()
 
 
 class MonthlyLeaderStream(TableStream):
@@ -135,10 +157,15 @@ class MonthlyLeaderStream(TableStream):
         first_month = arrived.agg(F.min("month_start")).first()[0]
         if first_month is None:
             return
-        monthly = picks.monthly_returns(_themes_holding(self.members, arrived), self.closes.read())
+        monthly = picks.monthly_returns(self._affected_members(arrived), self.closes.read())
         boards = picks.leader_boards(monthly.where(F.col("month_end") >= first_month), self.n_picks)
         self.leaders.upsert(boards.withColumn("month_start", month_start("month_end")))
 
+    def _affected_members(self, arrived: DataFrame) -> DataFrame:
+        """All members of the themes that hold an arriving stock."""
+        holders = salted_join(self.members, arrived.select("code").distinct(), ["code"], spread_by="theme")
+        return materialize(salted_join(self.members, holders.select("theme").distinct(), ["theme"], spread_by="code"))
+
     def result(self) -> DataFrame:
         leaders = self.leaders.read().select("theme", "month_start", "month_end", F.inline("leaders"))
         return leaders.select("theme", "month_start", "position", "month_end", "code", "ret")

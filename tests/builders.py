@@ -164,12 +164,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     return {
         "trading_days": [(on,) for on in days],
         "themes": [(f"id{i}", *entry) for i, entry in enumerate(catalog)],
-        "listing": [listed(code, rng.choice(["same", "same ", None, code]), rng.choice(["a", "b", None])) for code in codes],
+        "listing": [
+            listed(code, rng.choice(["same", "same ", None, code]), rng.choice(["a", "b", None])) for code in codes
+        ],
         "prices": rng.sample(prices, len(prices)),
         "market_snapshots": [*snapshots, report(codes[0], day("2021-04-04"), 7)],
         "members": [(theme, code) for theme, basket in baskets.items() for code in [*basket, basket[0]]],
         "holdings": [*holdings, (day("2022-03-01"), "future", codes[0], None, None, None)],
-        "theme_pages": [(fetch_id, *fetch) for fetch_id, fetch in zip(rng.sample(range(99), 99), fetches, strict=False)],
+        "theme_pages": [(i, *fetch) for i, fetch in zip(rng.sample(range(99), 99), fetches, strict=False)],
         "workbooks": [
             (f"landing/{theme}.xlsx", b"" if theme == "gone" else member_workbook(*filter(None, basket * 2)))
             for theme, basket in baskets.items()

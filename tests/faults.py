@@ -24,7 +24,7 @@ def stop_midway(table_name: str) -> Iterator[None]:
         append_missing(table, rows.orderBy(*table.spec.key, ascending=False).limit(1))
         raise Stopped
 
-    def stopping_upsert(table: UpsertTable, rows: DataFrame) -> int:
+    def stopping_upsert(table: UpsertTable, rows: DataFrame) -> None:
         if table.spec.name != table_name:
             return upsert(table, rows)
         raise Stopped

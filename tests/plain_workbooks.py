@@ -19,7 +19,8 @@ PARSED_HOLDINGS = """
 def sheet_cells(data_dir: str) -> pa.Table:
     files = pq.read_table(f"{data_dir}/workbooks.parquet").to_pylist()
     blank = {"row_no": 0} | dict.fromkeys(["col_a", "col_b", "col_c", "col_d", "error"])
-    return pa.Table.from_pylist([{"path": file["path"]} | blank | row for file in files for row in _rows(file["content"])])
+    rows = [{"path": file["path"]} | blank | row for file in files for row in _rows(file["content"])]
+    return pa.Table.from_pylist(rows)
 
 
 def _rows(content: bytes) -> list[dict]:
@@ -33,8 +34,8 @@ def _rows(content: bytes) -> list[dict]:
         return [{"error": "no_sheet"}]
     file_name = re.search(rf'Id="{sheet[1]}"[^>]*/(sheet\d+\.xml)', parts["xl/_rels/workbook.xml.rels"])[1]
     shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
-    rows = {}
-    for column, row_no, kind, body in re.findall(r'(?s)<c r="(\D+)(\d+)"(.*?)>(.*?)</c>', parts[f"xl/worksheets/{file_name}"]):
+    markup, rows = parts[f"xl/worksheets/{file_name}"], {}
+    for column, row_no, kind, body in re.findall(r'(?s)<c r="(\D+)(\d+)"(.*?)>(.*?)</c>', markup):
         if text := _plain(shared[int(_plain(body))] if 't="s"' in kind else body):
             rows.setdefault(int(row_no), {})[f"col_{column.lower()}"] = text
     if max((column for cells in rows.values() for column in cells), default="") != "col_d":

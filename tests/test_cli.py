@@ -24,7 +24,8 @@ def test_every_command_explains_itself(capsys):
 def test_options_take_the_types_of_the_parameters():
     runs = parse("daily_update_job --data-dir d --run-dates 2021-11-24 20211125")
     assert runs.run_dates == [day("2021-11-24"), day("2021-11-25")]
-    assert parse("price_upsert_job --data-dir d --since 2021-11-24T09:00").since == datetime(2021, 11, 24, 9, tzinfo=UTC)
+    upsert = parse("price_upsert_job --data-dir d --since 2021-11-24T09:00")
+    assert upsert.since == datetime(2021, 11, 24, 9, tzinfo=UTC)
     assert parse("ceiling_weights --data-dir d --ceiling 0.1").ceiling == 0.1
 
 

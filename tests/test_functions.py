@@ -15,7 +15,7 @@ CASES = {
     ),
     codes.download_file_name: (
         "string",
-        {"x://h/1/index%20a b/p/u": "a b.xlsx", "x://h/1/index%20a/b/p/u": None, "x://h/i%20a%20b/p/u": "a.xlsx", "": None},
+        {"x://h/i%20a b/p/u": "a b.xlsx", "x://h/i%20a/b/p/u": None, "x://h/i%20a%20b/p/u": "a.xlsx", "": None},
     ),
     codes.workbook_theme: ("string", {"landing/a/b.xlsx": "b", "c.xlsx.xlsx": "c.xlsx", "d/e.XLSX": "e.XLSX"}),
     dates.parse_date: (

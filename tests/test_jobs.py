@@ -72,7 +72,8 @@ def test_the_backtest_takes_its_parameters_and_writes_signal_and_holdings(spark,
     backtest = studies.momentum_backtest_job(spark, market, output, lookback=2, top_n=1, benchmark="3")
     assert_rows(backtest, [(JANUARY, 0, 0.0, 0.0, 0.0), (FEBRUARY, 0, 0.0, 0.0, -0.1), (MARCH, 1, 0.1, 0.1, -0.55)])
     for table, dated in (("monthly_signal", "month_end"), ("daily_holdings", "trade_date")):
-        assert_rows(read_published(spark, f"{output}/{table}").where("held = 1").select(dated, "theme"), [(MARCH, "up")])
+        held = read_published(spark, f"{output}/{table}").where("held = 1")
+        assert_rows(held.select(dated, "theme"), [(MARCH, "up")])
 
 
 def test_the_price_scan_narrows_to_dates_and_codes_and_quarantines(spark, market, output):

@@ -16,7 +16,9 @@ from basketworks.sources import schemas
 from tests.builders import day, frame, listed
 from tests.compare import assert_rows, assert_same_table, run_sql
 
-STOCK_SERIES = f"WITH {CLOSES}, {STOCK_RETURNS} SELECT code AS name, trade_date, ret FROM stock_returns SEMI JOIN listing USING (code)"
+STOCK_SERIES = f"""
+    WITH {CLOSES}, {STOCK_RETURNS}
+    SELECT code AS name, trade_date, ret FROM stock_returns SEMI JOIN listing USING (code)"""
 THEME_SERIES = f"WITH {HAND_KEPT_SERIES} SELECT theme AS name, trade_date, ret, cum_ret FROM series"
 
 
@@ -72,7 +74,8 @@ def test_nearly_every_stock_lies_nearest_to_its_own_cluster(spark, data_dir):
     assert set(means.index) <= set(range(k))
     assert len(means) >= k / 2
     assert (found["cluster_size"] == found.groupby("cluster")["code"].transform("size")).all()
-    np.testing.assert_allclose(found["distance"], np.linalg.norm(vectors - means.loc[found["cluster"]], axis=1), atol=1e-12)
+    own_distance = np.linalg.norm(vectors - means.loc[found["cluster"]], axis=1)
+    np.testing.assert_allclose(found["distance"], own_distance, atol=1e-12)
     assert np.mean(found["distance"] <= least_distance + 1e-9) >= 0.97
 
 
@@ -129,7 +132,8 @@ def test_members_contribute_equally_to_risk(spark, data_dir):
 @pytest.mark.usefixtures("tiny_slices")
 def test_wide_themes_with_hedges_and_copies_are_solved_across_tasks(spark):
     rng = np.random.default_rng(3)
-    series = (rng.normal(size=(150, 12)) + rng.uniform(-1, 3, (150, 1)) * rng.normal(size=12)) * rng.lognormal(size=(150, 1))
+    noise, betas, market = rng.normal(size=(150, 12)), rng.uniform(-1, 3, (150, 1)), rng.normal(size=12)
+    series = (noise + betas * market) * rng.lognormal(size=(150, 1))
     series[100:] = series[0]
     sizes = {"widest": 150, "wide": 40, "narrow": 20}
     members = frame(spark, schemas.MEMBERS, [(theme, f"{i:03d}") for theme, n in sizes.items() for i in range(n)])
@@ -168,9 +172,11 @@ def test_quantile_estimates_are_values_near_the_right_position(spark, data_dir):
 def test_coverage_estimates_are_exact_for_small_counts(spark, data_dir):
     exact = """
         WITH months AS (
-            SELECT coalesce(sector, 'unknown') AS sector, date_trunc('month', last_update)::DATE AS month_start, code, theme
+            SELECT coalesce(sector, 'unknown') AS sector, date_trunc('month', last_update)::DATE AS month_start,
+                   code, theme
             FROM holdings)
-        SELECT sector, month_start, count(*) AS n_rows, count(DISTINCT code) AS n_codes, count(DISTINCT theme) AS n_themes,
+        SELECT sector, month_start, count(*) AS n_rows, count(DISTINCT code) AS n_codes,
+               count(DISTINCT theme) AS n_themes,
                (SELECT count(DISTINCT code) FROM months WHERE sector = m.sector AND month_start <= m.month_start)
                    AS n_codes_to_date
         FROM months m GROUP BY sector, month_start"""

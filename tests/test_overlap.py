@@ -54,7 +54,8 @@ def test_families_follow_chains_of_overlaps(spark):
     for a, b in combinations(baskets, 2):
         if similarity(baskets[a], baskets[b]) >= overlap.OVERLAP_THRESHOLD:
             family |= dict.fromkeys(family[a] | family[b], family[a] | family[b])
-    assert_rows(overlap.families(as_members(spark, baskets)), [(name, min(kin), len(kin)) for name, kin in family.items()])
+    expected = [(name, min(kin), len(kin)) for name, kin in family.items()]
+    assert_rows(overlap.families(as_members(spark, baskets)), expected)
 
 
 def test_a_crowd_of_near_copies_needs_only_one_link_each(spark):
@@ -79,8 +80,8 @@ def test_suggestions_are_the_best_of_all_candidates(spark):
     for theme, own in baskets.items():
         neighbors = [other for other in distinct if similarity(own, other) >= Fraction(1, 5) and len(own & other) > 1]
         votes = {code: sum(similarity(own, other) ** 2 for other in neighbors if code in other) for code in n_lists}
-        scores = {code: round(float(votes[code] or 0.01 * n / (n + 1)), 10) for code, n in n_lists.items() if code not in own}
-        best = sorted((-score, code) for code, score in scores.items())[:10]
+        scores = {code: round(float(votes[code] or 0.01 * n / (n + 1)), 10) for code, n in n_lists.items()}
+        best = sorted((-score, code) for code, score in scores.items() if code not in own)[:10]
         expected += [(theme, position, code) for position, (_, code) in enumerate(best, 1)]
     assert_rows(suggestions.suggest_members(as_members(spark, baskets)).drop("score"), expected)
 

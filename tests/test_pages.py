@@ -12,6 +12,7 @@ from basketworks.sources.pages import first_column
 from tests.builders import day, frame, instant, page
 from tests.compare import assert_rows
 
+FRAGMENTS = "<table> </table> <tr> </tr> <td> </td> <td <tbody> <caption> <!-- <script> > ' = a".split()
 MARKUP_CASES = {
     "no table": ("<p>a</p><tr><td>b", []),
     "later tables": ("<table><tr><td>a</table><table><tr><td>b</table>", ["a"]),
@@ -49,7 +50,7 @@ def test_any_text_survives_a_round_trip(cells):
     assert first_column(html) == [" ".join(cell.split()) for cell in cells]
 
 
-@given(st.lists(st.sampled_from("<table> </table> <tr> </tr> <td> </td> <td <tbody> <caption> <!-- <script> > ' = a".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_raises(pieces):
     assert all(isinstance(cell, str) for cell in first_column("".join(pieces)))
 

@@ -62,7 +62,7 @@ def test_appending_refuses_repeated_keys_and_wrong_types(spark, tmp_path, return
     assert table.read().isEmpty()
 
 
-def test_upserts_replace_by_key_and_survive_a_stop_and_a_compaction(spark, tmp_path, returns):
+def test_upserts_replace_by_key_and_survive_a_stop_and_a_compaction(spark, tmp_path, returns, monkeypatch):
     table = UpsertTable(spark, str(tmp_path), SPEC)
     assert table.read().isEmpty()
     table.upsert(returns((OCTOBER, "a", 1.0), (NOVEMBER, "a", 2.0)))
@@ -74,9 +74,10 @@ def test_upserts_replace_by_key_and_survive_a_stop_and_a_compaction(spark, tmp_p
 
     assert_rows(table.read(), current)
     assert_rows(snapshot, [(OCTOBER, "a", 1.0), (NOVEMBER, "a", 2.0)])
-    compacted = table.compact()
+    monkeypatch.setattr("basketworks.sinks.tables.MAX_LIVE_VERSIONS", 3)
+    table.upsert(returns())
     assert_rows(table.read(), current)
-    assert all(f"version={compacted}/" in file for file in table.read().inputFiles())
+    assert all("version=6/" in file for file in table.read().inputFiles())
 
 
 def test_group_upserts_replace_whole_groups_and_keep_repeats(spark, tmp_path, returns):

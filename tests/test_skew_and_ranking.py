@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketworks.operators import ranking, skew, timelines
+from basketworks.operators import histories, ranking, skew, timelines
 from tests.builders import day, frame
 from tests.compare import assert_rows, assert_same_table
 
@@ -34,10 +34,11 @@ def test_a_salted_join_equals_a_plain_one(spark, scores, monkeypatch, how, max_h
 def test_a_wide_theme_is_spread_over_tasks_and_a_narrow_one_is_not(spark):
     pairs = [("wide", str(i)) for i in range(60)] + [("narrow", str(i)) for i in range(3)]
     members = frame(spark, "theme string, code string", pairs)
-    stocks = frame(spark, "code string, n int, x double", [(str(i), n, n or None) for i in range(50) for n in range(3)])
-    rows = skew.member_rows(members, stocks)
+    days = [(str(i), day(f"2021-01-1{n}"), n or None) for i in range(50) for n in range(3)]
+    stocks = frame(spark, "code string, trade_date date, x double", days)
+    rows = histories.member_rows(members, histories.pack(stocks, "x"))
 
-    assert_same_table(rows.select("code", "theme", "n", "x"), members.join(stocks, "code"))
+    assert_same_table(rows.select("code", "theme", "trade_date", "x"), members.join(stocks, "code"))
     tasks = dict(rows.select("theme", F.spark_partition_id()).distinct().groupBy("theme").count().collect())
     assert tasks["narrow"] == 1
     assert tasks["wide"] > 4

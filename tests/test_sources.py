@@ -31,7 +31,8 @@ def test_further_listing_columns_pass_through(spark, tmp_path):
 
 
 def test_the_listing_survives_its_csv_export(spark, tmp_path):
-    texts = [None, "", " padded ", 'a "quoted", text', '"', '""', "a\nb", "a\r\nb\r", "\n\n", "\\", '\\"', "\\N", "#1", "\ufeff가", "\0"]
+    texts = [None, "", " padded ", 'a "quoted", text', '"', '""', "a\nb", "a\r\nb\r", "\n\n"]
+    texts += ["\\", '\\"', "\\N", "#1", "\ufeff가", "\0"]
     rows = [(f"{i:06d}", text, text, "s", "g", "20211124", text) for i, text in enumerate([*texts, " padded ", None])]
     rows += [(code, None, None, None, None, "20211124", None) for code in texts[1:]]
     write_listing_export(frame(spark, schemas.LISTING, rows), f"{tmp_path}/export")

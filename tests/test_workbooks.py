@@ -25,6 +25,8 @@ FAILING_FILES = {
     "three columns": (workbook({1: ["a", "b", "c", ""]}), "bad_layout"),
     "no cells": (workbook({}), "bad_layout"),
 }
+FLAGGED_UNION = f"SELECT *, false AS is_new FROM holdings UNION ALL SELECT *, true FROM ({PARSED_HOLDINGS})"
+CODE_CELLS = "SELECT DISTINCT col_c AS cell, split(cell, 'A')[2] AS code FROM sheet_cells WHERE row_no >= 8"
 CELL = st.none() | st.integers(0, 10**12) | st.text(st.characters(exclude_categories=["Cc", "Cs", "Cn"]))
 
 
@@ -76,8 +78,8 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
         (workbook_scan, "FROM sheet_cells"),
         (archive.theme_holdings, PARSED_HOLDINGS),
         (archive.holdings_archive_job, f"FROM holdings UNION ALL {PARSED_HOLDINGS}"),
-        (load_steps.union_holdings, f"SELECT *, false AS is_new FROM holdings UNION ALL SELECT *, true FROM ({PARSED_HOLDINGS})"),
-        (load_steps.strip_code_prefix, "SELECT DISTINCT col_c AS cell, split(cell, 'A')[2] AS code FROM sheet_cells WHERE row_no > 7"),
+        (load_steps.union_holdings, FLAGGED_UNION),
+        (load_steps.strip_code_prefix, CODE_CELLS),
     ],
     ids=["rows", "holdings", "archive", "union", "codes"],
 )
