@@ -203,6 +203,26 @@ class Rotation(Backtest):
         strategy = self.daily_returns().select("trade_date", "n_held", "ret", "cum_ret")
         return strategy.join(benchmark, "trade_date", "full")
 
+    def held_series(self) -> DataFrame:
+        """The whole index history of the themes that are ever held."""
+        return self.history.index.join(F.broadcast(self.held), "theme", "left_semi")
+
+    def standing_aside(self, pauses: DataFrame) -> DataFrame:
+        """The strategy beside a variant that keeps a held theme's share in cash on the (theme, trade_date) `pauses`."""
+        paused = self.contributions().join(pauses, ["theme", "trade_date"], "left_semi").groupBy("trade_date")
+        forgone = paused.agg(F.count("*").alias("n_aside"), F.sum("contribution").alias("forgone"))
+        guarded_ret = F.col("ret") - or_zero("forgone")
+        days = self.daily_returns().join(F.broadcast(forgone), "trade_date", "left")
+        return days.select(
+            "trade_date",
+            "n_held",
+            or_zero("n_aside").alias("n_aside"),
+            "ret",
+            guarded_ret.alias("guarded_ret"),
+            "cum_ret",
+            cumulative(guarded_ret, by_date(*STRATEGY)).alias("guarded_cum_ret"),
+        )
+
     def net_of_costs(self, cost_rate: float = COST_RATE) -> DataFrame:
         """Per month, the themes bought and sold and the return after paying `cost_rate` on the money moved."""
         in_order = by_date(*STRATEGY, day="month_end")

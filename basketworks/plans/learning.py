@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketworks.models import clusters, forecasts, market_factor, regimes, risk_parity
 from basketworks.models.vectors import stock_vectors
+from basketworks.operators.momentum import Rotation
 from basketworks.plans.inputs import Inputs
 
 
@@ -46,3 +47,9 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's calm, rallying and crashing phases, and the days on which a rotation should stand aside."""
     return regimes.label_regimes(Inputs(spark, data_dir).index)
+
+
+def regime_filtered_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether standing aside pays: the rotation with and without its held themes' likely crash days."""
+    rotation = Rotation(Inputs(spark, data_dir).index_history)
+    return rotation.standing_aside(regimes.label_regimes(rotation.held_series()).where("stand_aside"))

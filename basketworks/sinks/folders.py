@@ -26,17 +26,19 @@ class Folder:
         """Leave an empty marker file."""
         self._files.createNewFile(self._to_path(self.path, name))
 
-    def names(self) -> list[str]:
-        """The entries directly inside the folder; none if it does not exist."""
-        root = self._to_path(self.path)
-        return [entry.getPath().getName() for entry in self._files.listStatus(root)] if self._files.exists(root) else []
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the subfolders named `column=value`; none if the folder does not exist."""
+        root, prefix = self._to_path(self.path), f"{column}="
+        entries = self._files.listStatus(root) if self._files.exists(root) else []
+        names = [entry.getPath().getName() for entry in entries]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 class VersionedFolder(Folder):
     """Holds `version=1`, `version=2`, ... A version counts only once it is marked, after its last file is written."""
 
     def _numbers(self) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self.names() if name.startswith(f"{VERSION}="))
+        return sorted(map(int, self.partition_values(VERSION)))
 
     def versions(self) -> Iterator[int]:
         """The complete versions, newest first."""

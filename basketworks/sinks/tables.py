@@ -93,8 +93,12 @@ class AppendTable(_Table):
         return self._scan([self.folder.path], start, end)
 
     def high_water_mark(self) -> date | None:
-        """The latest stored date, None while the table is empty."""
-        return self.read().agg(F.max(self.spec.day)).first()[0]
+        """The latest stored date, None while the table is empty. Only the last folder with rows is read."""
+        for folder_date in sorted(self.folder.partition_values(self.spec.partition), reverse=True):
+            (latest,) = self.read(date.fromisoformat(folder_date)).agg(F.max(self.spec.day)).first()
+            if latest is not None:
+                return latest
+        return None
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` are read twice, so materialize them if costly."""

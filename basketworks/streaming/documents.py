@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.codes import without_prefix, workbook_theme
+from basketworks.functions.dates import utc_date
 from basketworks.operators import documents
 from basketworks.operators.skew import salted_join
 from basketworks.sinks.tables import AppendTable, TableSpec, UpsertTable
-from basketworks.sources.schemas import INT, LONG, STRING, STRINGS, THEME_PAGES, TIMESTAMP, WORKBOOKS, columns
+from basketworks.sources.schemas import DATE, INT, LONG, STRING, STRINGS, THEME_PAGES, TIMESTAMP, WORKBOOKS, columns
 from basketworks.sources.tables import MarketData
 from basketworks.sources.workbooks import empty_workbooks, stream_workbook_folder
 from basketworks.streaming.base import TableStream
@@ -15,8 +16,9 @@ from basketworks.workspace import materialize
 
 MEMBERSHIP_CHANGES = TableSpec(
     "membership_changes",
-    columns(fetch_id=LONG, code=STRING, theme=STRING, fetched_at=TIMESTAMP, change=STRING),
+    columns(fetch_id=LONG, code=STRING, theme=STRING, fetched_at=TIMESTAMP, change=STRING, fetch_date=DATE),
     key=("fetch_id", "code"),
+    day="fetch_date",
 )
 LAST_GOOD_FETCHES = TableSpec(
     "last_good_fetches", columns(theme=STRING, fetched_at=TIMESTAMP, fetch_id=LONG, codes=STRINGS), key=("theme",)
@@ -60,13 +62,14 @@ class MembershipChangeStream(TableStream):
 
         known = last.join(fresh.select("theme").distinct(), "theme", "left_semi").withColumn("is_new", F.lit(False))
         history = fresh.withColumn("is_new", F.lit(True)).unionByName(known)
-        self.changes.append_missing(materialize(documents.member_changes(history).where("is_new")))
+        changes = documents.member_changes(history).where("is_new").withColumn("fetch_date", utc_date("fetched_at"))
+        self.changes.append_missing(materialize(changes))
 
         latest = F.max_by(F.struct("fetched_at", "fetch_id", "codes"), moment)
         self.last_fetches.upsert(fresh.groupBy("theme").agg(latest.alias("fetch")).select("theme", "fetch.*"))
 
     def result(self) -> DataFrame:
-        return self.changes.read()
+        return self.changes.read().drop("fetch_date")
 
 
 class WorkbookIngestStream(TableStream):
@@ -81,7 +84,8 @@ class WorkbookIngestStream(TableStream):
         self.log = AppendTable(self.spark, output_dir, WORKBOOK_LOG)
 
     def apply(self, batch: DataFrame) -> None:
-        sheets = materialize(documents.member_sheets(batch).withColumn("theme", workbook_theme("path")))
+        files = batch.groupBy("path").agg(F.max("content").alias("content"))
+        sheets = materialize(documents.member_sheets(files).withColumn("theme", workbook_theme("path")))
         rows = sheets.select("path", "theme", F.inline("rows"))
         self.holdings.append_missing(rows.select("path", "row_no", "theme", *documents.holding_columns()))
         codes = F.array_distinct(F.array_compact(F.transform("rows.col_c", without_prefix)))

@@ -18,6 +18,8 @@ TEST_SETTINGS = {
     # No result may depend on the session's time zone, so the tests run in one that is not even a whole hour off.
     "spark.sql.session.timeZone": "America/St_Johns",
 }
+# Treats every key with more than three rows as hot, and keeps small partitions apart.
+TINY_SLICES = {SLICE_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
@@ -43,10 +45,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Treat every key with more than three rows as hot, and keep small partitions apart."""
-    settings = {SLICE_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
+    for name, value in TINY_SLICES.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in TINY_SLICES:
         spark.conf.unset(name)

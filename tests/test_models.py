@@ -12,6 +12,7 @@ import pytest
 from basketworks.models import clusters, peers, regimes, risk_parity
 from basketworks.plans import indices, learning, similarity, weights
 from basketworks.plans.inputs_sql import CLOSES, HAND_KEPT_SERIES, LISTED, STOCK_RETURNS
+from basketworks.plans.rotation_sql import HAND_KEPT_ROTATION
 from basketworks.sources import schemas
 from tests.builders import day, frame, listed
 from tests.compare import assert_rows, assert_same_table, run_sql
@@ -231,3 +232,18 @@ def test_every_index_row_gets_a_regime(spark, awkward_dir):
     labelled = learning.theme_regimes(spark, awkward_dir).where("regime IN ('calm', 'rally', 'crash')")
     expected = run_sql(f"WITH {HAND_KEPT_SERIES} SELECT theme, trade_date, ret FROM series", awkward_dir)
     assert_same_table(labelled.select("theme", "trade_date", "ret"), expected)
+
+
+def test_the_guarded_rotation_forgoes_exactly_the_flagged_days(spark, sample_dir):
+    sql = f"""
+        WITH {HAND_KEPT_ROTATION},
+        guarded AS (
+            SELECT trade_date, count(*) FILTER (held = 1 AND stand_aside) AS n_aside,
+                   sum(if(stand_aside, 0, contribution)) AS guarded_ret
+            FROM allocation LEFT JOIN flags USING (theme, trade_date) GROUP BY ALL)
+        SELECT trade_date, n_held, n_aside, ret, guarded_ret, cum_ret,
+               product(1 + guarded_ret) OVER (ORDER BY trade_date) - 1 AS guarded_cum_ret
+        FROM strategy_days JOIN guarded USING (trade_date)"""
+    expected = run_sql(sql, sample_dir, flags=learning.theme_regimes(spark, sample_dir).toArrow())
+    assert any(expected["n_aside"].to_pylist())
+    assert_same_table(learning.regime_filtered_momentum(spark, sample_dir), expected)

@@ -97,4 +97,5 @@ def test_the_sql_table_stores_each_key_once_and_keeps_names_intact(spark, return
     assert_rows(table.read(), [*rows, (OCTOBER, "b", 0.0)])
     assert_rows(table.read(NOVEMBER), rows[:2])
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        returns(rows[0]).write.jdbc(database.url, table.name, "append")
+        table.append_missing(returns((OCTOBER, "c", 1.0), (OCTOBER, "d", 1.0), (OCTOBER, "d ", 1.0)))
+    assert table.read().count() == 4

@@ -1,13 +1,20 @@
-"""Every report and job against its restatement in SQL, on the sample tables and on an awkward made-up market."""
+"""Every report and job against its restatement in SQL.
 
+Each runs on the sample tables, and on an awkward made-up market with every group split over several tasks.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from basketworks import cli
 from basketworks.jobs import results_sql
 from basketworks.plans import similarity_sql
+from basketworks.workspace import shared_folder
 from tests.compare import assert_same_table, run_sql
+from tests.conftest import TINY_SLICES
 
 COMMANDS = cli.commands()
 JOB_SQL = {
@@ -34,16 +41,30 @@ REPORT_SQL = {
 SQL = JOB_SQL | REPORT_SQL | {"similar_themes_approx": similarity_sql.SIMILAR_THEMES}
 # The step reports are parts of the others, so one data set is enough for them.
 WHOLE_RESULTS = [name for name in SQL if not COMMANDS[name].__module__.endswith("_steps")]
+CASES = [("sample", name) for name in SQL] + [("awkward", name) for name in WHOLE_RESULTS]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    """The selected cases, computed a few at a time: on such small inputs a query mostly waits for its planning."""
+    slicing = spark.newSession()
+    for setting, value in TINY_SLICES.items():
+        slicing.conf.set(setting, value)
+    inputs = {"sample": (spark, sample_dir), "awkward": (slicing, awkward_dir)}
 
+    def compute(data: str, name: str) -> tuple[pa.Table, pa.Table]:
+        session, data_dir = inputs[data]
+        return COMMANDS[name](session, data_dir).toArrow(), run_sql(SQL[name], data_dir)
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_table(COMMANDS[name](spark, sample_dir), run_sql(SQL[name], sample_dir))
+    shared_folder(spark)
+    cases = [test.callspec.params["case"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("name", WHOLE_RESULTS)
-def test_on_awkward_rows_with_every_group_split(spark, awkward_dir, name):
-    expected = run_sql(SQL[name], awkward_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_result_equals_its_sql(results, case):
+    actual, expected = results[case].result()
     assert expected.num_rows > 0
-    assert_same_table(COMMANDS[name](spark, awkward_dir), expected)
+    assert_same_table(actual, expected)
