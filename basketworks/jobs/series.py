@@ -51,7 +51,7 @@ def extend_series(spark: SparkSession, data_dir: str, output_dir: str, through:
     added = materialize(_continued_index(members, closes, state, start).withColumn("run_no", F.lit(run_no)))
     series.append_missing(added)
     run = spark.range(1).select(F.lit("run"), F.lit(""), F.lit(last_date).cast("date"), F.lit(float(run_no)))
-    publish(_next_state(state.union(run), closes, added), state_dir)
+    publish(_latest_values(state, closes, added).union(run), state_dir)
     return series.read()
 
 
@@ -64,10 +64,10 @@ def _continued_index(members: DataFrame, closes: DataFrame, state: DataFrame, st
     return days.select("theme", "trade_date", "ret", cum_ret.alias("cum_ret"))
 
 
-def _next_state(state: DataFrame, closes: DataFrame, added: DataFrame) -> DataFrame:
+def _latest_values(state: DataFrame, closes: DataFrame, added: DataFrame) -> DataFrame:
     stocks = closes.select(F.lit("stock"), "code", "trade_date", "close")
     themes = added.select(F.lit("theme"), "theme", "trade_date", "cum_ret")
-    entries = state.union(stocks).union(themes).groupBy("kind", "name")
+    entries = state.where("kind != 'run'").union(stocks).union(themes).groupBy("kind", "name")
     return entries.agg(F.max("trade_date").alias("trade_date"), F.max_by("value", "trade_date").alias("value"))
 
 

@@ -41,8 +41,8 @@ def monthly_return_forecasts(
 
     @F.arrow_udf("array<double>")
     def solve(sums: pa.Array) -> pa.Array:
-        equations = as_matrix(sums).reshape(len(sums), len(features), -1)
-        return as_arrays((np.linalg.pinv(equations[:, :, :-1], hermitian=True) @ equations[:, :, -1:])[:, :, 0])
+        monthly_equations = as_matrix(sums).reshape(len(sums), len(features), -1)
+        return as_arrays(np.array([_least_squares(equations) for equations in monthly_equations]))
 
     months = cases.groupBy("month_end").agg(
         F.count("actual").alias("n_cases"),
@@ -60,6 +60,13 @@ def monthly_return_forecasts(
     return fitted.select("month_end", "theme", "n_train", forecast.alias("forecast"), "actual")
 
 
+def _least_squares(equations: np.ndarray) -> np.ndarray:
+    """Solve the normal equations [X'X | X'y], with the features scaled alike so that a large one costs no precision."""
+    moments, targets = equations[:, :-1], equations[:, -1]
+    scale = np.sqrt(np.where(moments.diagonal() > 0, moments.diagonal(), 1))
+    return np.linalg.lstsq(moments / np.outer(scale, scale), targets / scale, rcond=None)[0] / scale
+
+
 def volatility_forecasts(closes: DataFrame, decays: Sequence[float] = DECAYS) -> DataFrame:
     """Per stock, the decay under which an exponentially weighted variance best explains its returns.
 

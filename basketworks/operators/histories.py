@@ -27,9 +27,13 @@ def _unpack(joined: DataFrame, histories: DataFrame) -> DataFrame:
 
 
 def member_histories(members: DataFrame, histories: DataFrame) -> DataFrame:
-    """Give each member its stock's history, if there is one, and gather the members by (theme, slice)."""
+    """Give each member its stock's history, if there is one, and gather the members by (theme, slice).
+
+    Members come in code order, so sums do not depend on the order of arrival and equal baskets get equal results.
+    """
     sliced = with_slices(members, ["theme"], spread_by="code")
-    return salted_join(sliced, histories, ["code"], spread_by="theme").repartition("theme", "slice")
+    joined = salted_join(sliced, histories, ["code"], spread_by="theme")
+    return joined.repartition("theme", "slice").sortWithinPartitions("theme", "slice", "code")
 
 
 def member_rows(members: DataFrame, histories: DataFrame) -> DataFrame:

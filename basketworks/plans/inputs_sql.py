@@ -42,10 +42,12 @@ PANEL = """
                coalesce(raw_ret, 0) AS ret, coalesce(filled_close / first_close - 1, 0) AS cum_ret
         FROM filled)"""
 
+# Lists fix the order of the terms, so that equal baskets tie to the last bit.
 SERIES = """
     series AS (
-        SELECT *, product(1 + ret) OVER (PARTITION BY theme ORDER BY trade_date) - 1 AS cum_ret
-        FROM (SELECT theme, trade_date, count(*) AS n_members, avg(ret) AS ret FROM panel GROUP BY ALL))"""
+        SELECT *, list_product(list(1 + ret) OVER (PARTITION BY theme ORDER BY trade_date)) - 1 AS cum_ret
+        FROM (SELECT theme, trade_date, count(*) AS n_members, list_avg(list(ret ORDER BY code)) AS ret
+              FROM panel GROUP BY ALL))"""
 
 HAND_KEPT_SERIES = f"{CLOSES}, {LISTED}, {PANEL}, {SERIES}"
 

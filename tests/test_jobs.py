@@ -138,3 +138,8 @@ def test_extending_needs_no_earlier_prices_and_survives_stops_and_repeats(spark,
         SELECT * EXCLUDE n_members, 1 + (trade_date > '{first_cut}')::INT + (trade_date > '{second_cut}')::INT AS run_no
         FROM ({EQUAL_WEIGHTED_SERIES})"""
     assert_same_table(extended, run_sql(expected, awkward_dir))
+
+
+def test_a_first_run_before_any_close_still_counts(spark, market, output):
+    extended = series.series_extend_job(spark, market, output, first_through=day("2020-12-31"), through=FEBRUARY)
+    assert_rows(extended.select("trade_date", "cum_ret", "run_no"), [(JANUARY, 0.0, 2), (FEBRUARY, 0.15, 2)])

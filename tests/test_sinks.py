@@ -92,10 +92,10 @@ def test_the_sql_table_stores_each_key_once_and_keeps_names_intact(spark, return
     rows = [(NOVEMBER, "게임 'A' \"B\"; --", 0.1 + 0.2), (NOVEMBER, "\U0001f600" * 100, -0.01), (OCTOBER, "a", None)]
     SqlReturnTable(spark, database).append_missing(returns(*rows))
     table = SqlReturnTable(spark, database)
-    table.append_missing(returns((OCTOBER, "a", 9.0), (OCTOBER, "b", 0.0), (OCTOBER, "b", 0.0)))
+    lookalikes = [(OCTOBER, name, 0.0) for name in ("A", "a ", "a  ", "a \u200b")]
+    table.append_missing(returns((OCTOBER, "a", 9.0), *lookalikes, *lookalikes))
 
-    assert_rows(table.read(), [*rows, (OCTOBER, "b", 0.0)])
+    assert_rows(table.read(), rows + lookalikes)
     assert_rows(table.read(NOVEMBER), rows[:2])
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        table.append_missing(returns((OCTOBER, "c", 1.0), (OCTOBER, "d", 1.0), (OCTOBER, "d ", 1.0)))
-    assert table.read().count() == 4
+        returns(rows[0]).write.jdbc(database.url, table.name, "append")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketworks.operators import histories, ranking, skew, timelines
+from basketworks.operators.equal_weight import theme_index
 from tests.builders import day, frame
 from tests.compare import assert_rows, assert_same_table
 
@@ -78,3 +79,12 @@ def test_timeline_lookups_before_between_and_after_its_dates(spark):
         F.day("asked"), timelines.value_at(timelines.slot_on("asked")), timelines.value_on("asked")
     )
     assert_rows(found, [(1, None, None), (2, 1, 1), (4, 1, None), (5, 2, 2), (9, 2, None)])
+
+
+def test_equal_baskets_get_identical_series_however_wild_the_prices(spark):
+    rng = random.Random(8)
+    pairs = [(str(theme), code) for theme in range(30) for code in "abc"]
+    members = frame(spark, "theme string, code string", rng.sample(pairs, len(pairs)))
+    days = [(code, day(f"2021-01-{n}"), rng.lognormvariate(0, 3)) for code in "abc" for n in range(10, 30)]
+    index = theme_index(members, frame(spark, "code string, trade_date date, close double", days))
+    assert index.drop("theme").distinct().count() == 20
