@@ -36,7 +36,7 @@ def price_scan(
     """Turn the raw feed into one clean close per stock and date; unusable rows go to `unusable_prices`."""
     output_dir = output_dir or new_folder(spark, "prices")
     feed = prices.select_prices(MarketData(spark, data_dir).prices, start, end, codes)
-    publish(prices.unusable_prices(feed), f"{output_dir}/unusable_prices")
+    publish(prices.unusable_prices(feed).hint("rebalance"), f"{output_dir}/unusable_prices")
     return prices.audited_closes(feed)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import comparable
-from basketworks.operators.overlap import MemberSets, both_ways, jaccard
+from basketworks.operators.overlap import OVERLAP_THRESHOLD, MemberSets, both_ways, jaccard
 from basketworks.operators.ranking import first_rows, with_position
 from basketworks.operators.skew import salted_join, slice_rows
 from basketworks.workspace import materialize
@@ -31,12 +31,16 @@ def hide_middle_members(members: DataFrame) -> DataFrame:
 def suggest_members(members: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
     """Each theme's `n` best candidates among the members of other themes: theme, position, code and score.
 
-    Every distinct neighboring list votes for its stocks with its squared overlap. A stock without a vote scores by
-    the number of lists that hold it.
+    Every neighboring list votes for its stocks with its squared overlap. Copies of a list vote once, and a crowd of
+    near copies votes through its leader. A stock without a vote scores by the number of distinct lists that hold it.
     """
     sets = MemberSets(members)
-    neighbors = both_ways(sets.similar_pairs(NEIGHBOR_THRESHOLD, NEIGHBOR_MIN_SHARED))
-    ballots = sets.elements.select(F.col("set_id").alias("set_id_b"), "code")
+    followers = sets.crowd_links(OVERLAP_THRESHOLD).select(F.col("set_id_b").alias("set_id"))
+    voters = materialize(sets.themes.select("set_id").distinct().join(followers, "set_id", "left_anti"))
+    pairs = sets.similar_pairs(NEIGHBOR_THRESHOLD, NEIGHBOR_MIN_SHARED, between=(sets.themes, voters))
+    neighbors = both_ways(materialize(pairs))
+    ballots = salted_join(sets.elements, voters, ["set_id"], spread_by="code")
+    ballots = materialize(ballots.select(F.col("set_id").alias("set_id_b"), "code"))
     votes = salted_join(ballots, neighbors, ["set_id_b"], spread_by="code")
     votes = votes.select(F.col("set_id_a").alias("set_id"), "code", (jaccard() ** 2).alias("vote"))
 

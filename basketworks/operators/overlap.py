@@ -8,20 +8,19 @@ so proposes no pairs, but it still counts when a proposed pair is measured.
 
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.operators.components import connected_components
 from basketworks.operators.ranking import with_position
-from basketworks.operators.skew import salted_join, slice_rows
+from basketworks.operators.skew import salted_join
 from basketworks.workspace import materialize
 
 OVERLAP_THRESHOLD = Fraction(1, 2)
 MATCH_THRESHOLD = Fraction(2, 5)
-# Bits that tell in which of two catalogs a set occurs.
-LEFT, RIGHT = 1, 2
+CROWD_SIZE = 100
 PAIR = ["set_id_a", "size_a", "set_id_b", "size_b"]
 
 
@@ -42,21 +41,18 @@ def jaccard() -> Column:
 class MemberSets:
     """The distinct member sets behind distinct (theme, code) pairs.
 
-    `themes` maps each theme to its `set_id` and `size`; `elements` lists the codes of each set once. An optional
-    column `catalog` tells whether a theme belongs to the LEFT or the RIGHT catalog.
+    `themes` maps each theme to its `size` and `set_id`, a 128-bit hash of its members. `elements` lists the codes of
+    each set once. `members` are read several times, so materialize them if they are costly.
     """
 
     def __init__(self, members: DataFrame):
-        members = materialize(members if "catalog" in members.columns else members.withColumn("catalog", F.lit(LEFT)))
-        hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "code")) for seed in (1, 2)]
-        fingerprint = F.concat_ws("-", *map(F.hex, hashes))
-        themes = members.groupBy("theme", "catalog").agg(fingerprint.alias("set_id"), F.count("*").alias("size"))
+        hashes = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "code"))) for seed in (1, 2)]
+        themes = members.groupBy("theme").agg(F.concat_ws("-", *hashes).alias("set_id"), F.count("*").alias("size"))
         self.themes = materialize(themes)
-        examples = self.themes.groupBy("set_id", "size")
-        examples = examples.agg(F.min("theme").alias("theme"), F.bit_or("catalog").alias("catalogs"))
-        elements = salted_join(members, examples, ["theme"], spread_by="code")
-        self.elements = materialize(elements.select("set_id", "size", "catalogs", "code"))
+        examples = self.themes.groupBy("set_id", "size").agg(F.min("theme").alias("theme"))
+        self.elements = materialize(salted_join(members, examples, ["theme"], spread_by="code").drop("theme"))
 
+    @cached_property
     def rarest_first(self) -> DataFrame:
         """`elements` with `rest`: how many of the set's members are left from this one on, rarest first."""
         frequencies = self.elements.groupBy("code").agg(F.count("*").alias("n_sets"))
@@ -65,63 +61,55 @@ class MemberSets:
         rest = F.col("size") - F.col("position") + 1
         return materialize(ordered.select(*self.elements.columns, rest.alias("rest")))
 
-    def similar_pairs(self, threshold: Fraction, min_shared: int = 1, across_catalogs: bool = False) -> DataFrame:
-        """Each pair of different sets at or above `threshold`, once: set_id and size of a and b, and `n_shared`."""
-        if not 0 < threshold <= 1:
-            raise ValueError("the threshold must lie above 0 and at most at 1")
-        ordered = self.rarest_first().where(F.col("rest") >= min_shared)
-
-        def of_catalog(bit: int) -> DataFrame:
-            return ordered.where(F.col("catalogs").bitwiseAND(bit) > 0)
-
-        sides = [(LEFT, RIGHT), (RIGHT, LEFT)] if across_catalogs else [(LEFT, LEFT)]
-        proposed = [_propose(of_catalog(a), of_catalog(b), threshold) for a, b in sides]
-        measured = self.measure(reduce(DataFrame.union, proposed).distinct(), threshold)
-        return measured.where(F.col("n_shared") >= min_shared)
+    def similar_pairs(
+        self, threshold: Fraction, min_shared: int = 1, between: tuple[DataFrame, DataFrame] | None = None
+    ) -> DataFrame:
+        """Each pair of different sets at or above `threshold`, once: set_id and size of a and b, and `n_shared`.
 
-    def family_links(self, threshold: Fraction) -> DataFrame:
-        """Enough of `similar_pairs` to connect the same families.
-
-        Near copies all meet at the same few members, and listing their pairs would be quadratic. The sets in such a
-        crowd are first measured against one leader; after that, only sets that are still apart are paired.
+        With `between`, two tables with a `set_id`, a pair must have one set from each.
+        """
+        ordered = self.rarest_first.where(F.col("rest") >= min_shared)
+        if between is None:
+            proposed = _propose(ordered, ordered, threshold)
+        else:
+            left, right = (salted_join(ordered, ids.select("set_id").distinct(), ["set_id"], "code") for ids in between)
+            proposed = _propose(left, right, threshold).union(_propose(right, left, threshold))
+        return self._measure(proposed, threshold).where(F.col("n_shared") >= min_shared)
+
+    def crowd_links(self, threshold: Fraction) -> DataFrame:
+        """The `similar_pairs` between the leader (a) of a crowd and the other sets (b) in it.
+
+        Near copies all meet at the same few members, and listing their pairs would be quadratic. The sets that meet
+        at one member are a crowd if there are many, and the smallest of them leads it.
         """
-        prefixes = _prefix_as_larger(self.rarest_first(), threshold)
+        prefixes = _prefix_as_larger(self.rarest_first, threshold)
         leader = F.min(F.struct("size", "set_id"))
         crowds = prefixes.groupBy("code").agg(leader.alias("leader"), F.count("*").alias("n_sets"))
-        crowds = materialize(crowds.where(F.col("n_sets") ** 2 > slice_rows(prefixes.sparkSession)))
-        if crowds.isEmpty():
-            return self.measure(_propose(prefixes, prefixes, threshold).distinct(), threshold)
+        led = salted_join(prefixes, crowds.where(F.col("n_sets") > CROWD_SIZE), ["code"], spread_by="set_id")
+        proposed = led.where("set_id != leader.set_id").select("leader.set_id", "leader.size", "set_id", "size")
+        return materialize(self._measure(proposed.toDF(*PAIR), threshold))
 
-        led = salted_join(prefixes, crowds, ["code"], spread_by="set_id").where("set_id != leader.set_id")
-        led = led.select("leader.set_id", "leader.size", "set_id", "size").toDF(*PAIR)
-        first_links = materialize(self.measure(led.distinct(), threshold))
+    def family_links(self, threshold: Fraction) -> DataFrame:
+        """Enough of `similar_pairs` to connect the same families: sets that `crowd_links` connect are not paired."""
+        prefixes, first_links = _prefix_as_larger(self.rarest_first, threshold), self.crowd_links(threshold)
+        if first_links.isEmpty():
+            return self.similar_pairs(threshold)
         rooted = _with_roots(prefixes, first_links, spread_by="code")
         present = rooted.select("code", F.col("root").alias("other")).distinct()
         outward = salted_join(rooted, present, ["code"], spread_by="set_id").where("root != other")
         apart = _propose(outward, rooted.withColumnRenamed("root", "other"), threshold, on=["code", "other"])
-        return first_links.unionByName(self.measure(apart.distinct(), threshold))
+        return first_links.unionByName(self._measure(apart, threshold))
 
-    def measure(self, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-        """Count the shared members of distinct `pairs`, walking the smaller set a, and keep the similar ones."""
+    def _measure(self, proposed: DataFrame, threshold: Fraction) -> DataFrame:
+        """Count the shared members of the proposed pairs, walking the smaller set a, and keep the similar ones."""
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must lie above 0 and at most at 1")
         codes = self.elements.select("set_id", "code")
-        asked = salted_join(_suffixed(codes, "a", "set_id"), pairs, ["set_id_a"], spread_by="code")
+        asked = salted_join(_suffixed(codes, "a", "set_id"), proposed.distinct(), ["set_id_a"], spread_by="code")
         shared = asked.join(_suffixed(codes, "b", "set_id"), ["set_id_b", "code"], "left_semi")
-        counted = shared.groupBy(*pairs.columns).agg(F.count("*").alias("n_shared"))
+        counted = shared.groupBy(*PAIR).agg(F.count("*").alias("n_shared"))
         return counted.where(_reaches(F.col("n_shared"), F.col("size_a"), F.col("size_b"), threshold))
 
-    def theme_pairs(self, pairs: DataFrame, catalog_a: int = LEFT, catalog_b: int = LEFT) -> DataFrame:
-        """Turn pairs of sets, and every set paired with itself, into `theme_a` and `theme_b` in both orders."""
-        sets = self.themes.select("set_id", "size").distinct()
-        identical = sets.selectExpr(
-            "set_id AS set_id_a", "size AS size_a", "set_id AS set_id_b", "size AS size_b", "size AS n_shared"
-        )
-        paired = both_ways(pairs).unionByName(identical)
-        for side, catalog in (("a", catalog_a), ("b", catalog_b)):
-            themes = self.themes.where(F.col("catalog") == catalog).select("theme", "set_id")
-            themes = _suffixed(themes, side, "theme", "set_id")
-            paired = salted_join(themes, paired, [f"set_id_{side}"], spread_by=f"theme_{side}")
-        return paired
-
 
 def _prefix_as_smaller(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """The members among which a set must share one with any similar set that is at least as large."""
@@ -155,10 +143,20 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*PAIR), F.struct(*swapped))), "n_shared")
 
 
+def _theme_pairs(set_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each `theme_a` of `left` with each `theme_b` of `right` whose set is the same or is paired with its own."""
+    identical = left.select("set_id", "size", "set_id", "size", "size").toDF(*PAIR, "n_shared").distinct()
+    paired = both_ways(set_pairs).unionByName(identical)
+    for side, themes in (("a", left), ("b", right)):
+        named = _suffixed(themes.select("theme", "set_id"), side, "theme", "set_id")
+        paired = salted_join(named, paired, [f"set_id_{side}"], spread_by=f"theme_{side}")
+    return paired
+
+
 def overlapping_themes(members: DataFrame, threshold: Fraction = OVERLAP_THRESHOLD) -> DataFrame:
     """Every pair of themes whose shared members make up at least `threshold` of their combined members."""
     sets = MemberSets(members)
-    pairs = sets.theme_pairs(sets.similar_pairs(threshold)).where("theme_a < theme_b")
+    pairs = _theme_pairs(sets.similar_pairs(threshold), sets.themes, sets.themes).where("theme_a < theme_b")
     measured = pairs.select("theme_a", "theme_b", "size_a", "size_b", "n_shared", jaccard().alias("jaccard"))
     return measured.withColumnsRenamed({"size_a": "n_a", "size_b": "n_b"})
 
@@ -168,12 +166,12 @@ def matching_themes(
 ) -> DataFrame:
     """The overlapping pairs with one theme from each of two catalogs, whose names may coincide."""
 
-    def tagged(rows: DataFrame, catalog: int) -> DataFrame:
-        rows = rows.withColumn("catalog", F.lit(catalog))
-        return rows.select(F.struct("catalog", "theme").alias("theme"), "catalog", "code")
+    def tagged(rows: DataFrame, provided: bool) -> DataFrame:
+        return rows.select(F.struct(F.lit(provided).alias("provided"), "theme").alias("theme"), "code")
 
-    sets = MemberSets(tagged(members, LEFT).union(tagged(provider_members, RIGHT)))
-    pairs = sets.theme_pairs(sets.similar_pairs(threshold, across_catalogs=True), LEFT, RIGHT)
+    sets = MemberSets(materialize(tagged(members, False).union(tagged(provider_members, True))))
+    catalogs = sets.themes.where("NOT theme.provided"), sets.themes.where("theme.provided")
+    pairs = _theme_pairs(sets.similar_pairs(threshold, between=catalogs), *catalogs)
     return pairs.select(
         "theme_a.theme", F.col("theme_b.theme").alias("provider_theme"), "n_shared", jaccard().alias("jaccard")
     )

@@ -48,7 +48,8 @@ def test_no_overlapping_pair_is_missed(spark, threshold):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_families_follow_chains_of_overlaps(spark):
+def test_families_follow_chains_of_overlaps(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "CROWD_SIZE", 4)
     baskets = random_baskets()
     family = {name: {name} for name in baskets}
     for a, b in combinations(baskets, 2):
@@ -58,10 +59,18 @@ def test_families_follow_chains_of_overlaps(spark):
     assert_rows(overlap.families(as_members(spark, baskets)), expected)
 
 
+NEAR_COPIES = {f"t{i}": {*"abcdefgh", f"own{i}"} for i in range(300)}
+
+
 def test_a_crowd_of_near_copies_needs_only_one_link_each(spark):
-    baskets = {f"t{i}": {*"abcdefgh", f"own{i}"} for i in range(300)}
-    links = overlap.MemberSets(as_members(spark, baskets)).family_links(overlap.OVERLAP_THRESHOLD)
-    assert links.count() == len(baskets) - 1
+    links = overlap.MemberSets(as_members(spark, NEAR_COPIES)).family_links(overlap.OVERLAP_THRESHOLD)
+    assert links.count() == len(NEAR_COPIES) - 1
+
+
+def test_a_crowd_of_near_copies_votes_once(spark):
+    members = as_members(spark, NEAR_COPIES | {"outsider": set("efghuvwxyz")})
+    best = suggestions.suggest_members(members, n=4).where("theme = 'outsider'").select("code", "score")
+    assert_rows(best, [(code, round((4 / 15) ** 2, 10)) for code in "abcd"])
 
 
 def test_a_long_chain_is_one_component(spark):
