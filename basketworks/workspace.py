@@ -39,3 +39,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def save_iteration(rows: DataFrame) -> DataFrame:
+    """`materialize` for the state of a loop, through a Parquet table.
+
+    A checkpoint keeps its plan's size estimate. Each join multiplies estimates, so within a few passes they have
+    millions of digits and planning stalls. A table starts again from its real size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "iteration")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -74,9 +74,9 @@ def test_a_crowd_of_near_copies_votes_once(spark):
 
 
 def test_a_long_chain_is_one_component(spark):
-    chain = random.Random(1).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:], strict=False), (300, 301), (301, 300), (400, 400)]
-    expected = [(node, 0) for node in range(1, 200)] + [(301, 300)]
+    chain = [*range(20_000), *random.Random(1).sample(range(20_000, 20_200), 200)]
+    edges = [*pairwise(chain), (30_000, 30_001), (30_001, 30_000), (40_000, 40_000)]
+    expected = [(node, 0) for node in chain[1:]] + [(30_001, 30_000)]
     assert_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
