@@ -40,6 +40,36 @@ from basketworks.streaming.reports import DailyReturnStream
 # JDBC connection properties, and the environment variables that supply them.
 DATABASE_VARIABLES = {"user": "BASKETWORKS_DB_USER", "password": "BASKETWORKS_DB_PASSWORD"}
 
+OPTION_HELP = {
+    "data_dir": "folder with the input tables",
+    "output_dir": "folder in which the command keeps its tables",
+    "landing_dir": "folder in which deliveries arrive",
+    "workbook_dir": "folder of XLSX files to read instead of the workbooks table",
+    "export_dir": "folder with the listing as CSV files",
+    "database": "JDBC address; without one, a trial run against a database in memory",
+    "start": "first date, as yyyy-MM-dd",
+    "end": "last date, included",
+    "run_date": "the date to load",
+    "run_dates": "the dates to load, in order",
+    "through": "the date to extend to; without one, the latest close",
+    "first_through": "the last date of the first run",
+    "since": "merge the rows fetched from this instant on, in UTC unless it has an offset",
+    "interval": "time between batches, such as '5 minutes'; without one, catch up and stop",
+    "max_files": "most files per batch",
+    "theme": "only this theme",
+    "codes": "only these stocks",
+    "benchmark": "code of the benchmark fund",
+    "lookback": "months over which momentum is measured",
+    "top_n": "number of themes held",
+    "cost_rate": "trading cost as a share of the money moved",
+    "n_picks": "length of each top list",
+    "keep_within": "worst position at which a pick stays",
+    "n_peers": "peers per theme",
+    "ceiling": "greatest weight of one member",
+    "page_url": "address template of theme pages",
+    "workbook_url": "address template of workbooks",
+}
+
 JOBS = (
     studies.theme_series_job,
     studies.constituent_performance_job,
@@ -127,13 +157,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         kind = get_args(kind)[0]
     required = parameter.default is parameter.empty
     default = " ".join(map(str, parameter.default)) if repeated and parameter.default else parameter.default
+    default_note = "" if required or default is None else f" (default: {default})"
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=PARSERS.get(kind, kind),
         nargs="+" if repeated else None,
         required=required,
         default=argparse.SUPPRESS,
-        help=None if required or default is None else f"default: {default}".replace("%", "%%"),
+        help=(OPTION_HELP[parameter.name] + default_note).replace("%", "%%"),
     )
 
 

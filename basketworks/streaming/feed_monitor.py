@@ -1,5 +1,8 @@
 """Hourly health figures of the price feed."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,12 @@ FEED_HOURS = TableSpec(
 )
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle, which streaming deduplication does not do by itself."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 class FeedLatenessStream(TableStream):
     """Keeps `feed_hours`: per UTC hour of arrival, how many rows were repeated, unusable or late.
 
@@ -34,22 +43,27 @@ class FeedLatenessStream(TableStream):
         self.table = UpsertTable(self.spark, output_dir, FEED_HOURS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        feed = source.withWatermark("fetched_at", self.disorder)
-        every_row = feed.select(
+        every_row = source.withWatermark("fetched_at", self.disorder).select(
             "fetched_at",
             (~is_usable(F.col("close"))).alias("unusable"),
             F.datediff(utc_date("fetched_at"), "trade_date").alias("delay"),
         )
-        delivery = ["code", "trade_date", "fetched_at"]
-        first_sights = feed.select(*delivery).dropDuplicates().select("fetched_at", F.lit(True).alias("first_sight"))
+        deliveries = source.select("code", "trade_date", "fetched_at")
+        first_sights = (
+            deliveries.mapInArrow(_without_copies, deliveries.schema)
+            .withWatermark("fetched_at", self.disorder)
+            .dropDuplicates()
+            .select("fetched_at", F.lit(True).alias("first_sight"))
+        )
         hours = every_row.unionByName(first_sights, allowMissingColumns=True).groupBy(F.window("fetched_at", "1 hour"))
-        return hours.agg(
+        counted = hours.agg(
             F.count_if(F.col("first_sight").isNull()).alias("n_rows"),
             F.count("first_sight").alias("n_distinct"),
             F.count_if("unusable").alias("n_unusable"),
             F.count_if(F.col("delay") > 0).alias("n_late"),
             F.max("delay").alias("max_delay_days"),
-        ).withColumn("hour_start", F.col("window.start"))
+        )
+        return counted.withColumn("hour_start", F.col("window.start"))
 
     def apply(self, batch: DataFrame) -> None:
         self.table.upsert(batch)

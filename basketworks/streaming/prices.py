@@ -15,6 +15,7 @@ from basketworks.operators import equal_weight, picks
 from basketworks.operators.histories import pack
 from basketworks.operators.membership import listed_members
 from basketworks.operators.prices import clean_closes, daily_returns, month_closes, usable_prices, winning_delivery
+from basketworks.operators.ranking import first_rows
 from basketworks.operators.skew import salted_join
 from basketworks.operators.trading_calendar import date_span, distinct_days
 from basketworks.sinks.tables import TableSpec, UpsertTable
@@ -62,8 +63,8 @@ class LatestCloseStream(TableStream):
         self.table = UpsertTable(self.spark, output_dir, LATEST_CLOSES)
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = materialize(clean_closes(batch))
-        stored = self.table.read().join(arrived.select("code").distinct(), "code", "left_semi")
+        arrived = materialize(first_rows(clean_closes(batch), ["code"], [F.desc("trade_date")], 2))
+        stored = self.table.read().join(arrived, "code", "left_semi")
         both_days = F.expr("stack(2, trade_date, close, fetched_at, prev_date, prev_close, prev_fetched_at)")
         known = stored.select("code", both_days)
         stock = by_date("code")
