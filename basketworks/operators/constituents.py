@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import before, by_date, or_zero, simple_return
-from basketworks.operators.histories import member_histories, member_rows, pack
+from basketworks.operators.histories import member_histories, pack
 from basketworks.operators.prices import daily_returns, return_histories
 from basketworks.operators.ranking import with_position
 from basketworks.operators.skew import salted_join
@@ -24,9 +24,10 @@ QUANTILE_RANK_ERROR = 0.001
 
 def _theme_dates(members: DataFrame, timelines: DataFrame) -> DataFrame:
     """Each theme's `dates`: the array of dates on which any member has a close."""
-    days = member_rows(members.select("theme", "code"), timelines.selectExpr("code", "timeline.dates AS trade_date"))
-    themes = days.select("theme", "trade_date").distinct().groupBy("theme")
-    return themes.agg(F.collect_list("trade_date").alias("dates"))
+    histories = member_histories(members.select("theme", "code"), timelines.select("code", "timeline.dates"))
+    slices = histories.groupBy("theme", "slice").agg(F.flatten(F.collect_list("dates")).alias("dates"))
+    days = slices.select("theme", F.explode(F.array_distinct("dates")).alias("trade_date"))
+    return days.groupBy("theme").agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
 
 
 def aligned_panel(members: DataFrame, closes: DataFrame) -> DataFrame:
@@ -117,9 +118,25 @@ def _middle_positions(n: Column) -> tuple[Column, Column]:
 
 
 def return_quantiles(members: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per theme, the count and estimated quantiles of all its members' daily returns, from mergeable sketches."""
+    """Per theme, the count and quantiles of all its members' daily returns.
+
+    They are exact for a theme that fits one slice, and estimated from mergeable sketches for a wider one.
+    """
     observed = return_histories(closes).select("code", F.slice("ret", 2, F.size("ret")).alias("ret"))
-    values = member_rows(members, observed)
-    sketch = F.percentile_approx("ret", list(QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
-    themes = values.groupBy("theme").agg(F.count("*").alias("n_returns"), sketch.alias("quantiles"))
-    return themes.select("theme", "n_returns", *[F.get("quantiles", i).alias(name) for i, name in enumerate(QUANTILES)])
+    slices = member_histories(members, observed).groupBy("theme", "slice", "n_slices")
+    slices = slices.agg(F.sort_array(F.flatten(F.collect_list("ret"))).alias("rets"))
+    exact = F.array(*[F.get("rets", F.ceil(q * F.size("rets")).cast("int") - 1) for q in QUANTILES.values()])
+    summaries = slices.select(
+        "theme",
+        F.size("rets").alias("n_values"),
+        F.when(F.col("n_slices") == 1, exact).alias("exact"),
+        F.when(F.col("n_slices") > 1, F.col("rets")).alias("rets"),
+    )
+    values = summaries.select("theme", "n_values", "exact", F.posexplode_outer("rets").alias("offset", "ret"))
+    sketched = F.percentile_approx("ret", list(QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
+    themes = values.groupBy("theme").agg(
+        F.sum(F.when(or_zero("offset") == 0, F.col("n_values"))).alias("n_returns"),
+        F.coalesce(F.max("exact"), sketched).alias("quantiles"),
+    )
+    quantiles = [F.get("quantiles", i).alias(name) for i, name in enumerate(QUANTILES)]
+    return themes.where("n_returns > 0").select("theme", "n_returns", *quantiles)

@@ -63,7 +63,7 @@ class LatestCloseStream(TableStream):
         self.table = UpsertTable(self.spark, output_dir, LATEST_CLOSES)
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = materialize(first_rows(clean_closes(batch), ["code"], [F.desc("trade_date")], 2))
+        arrived = materialize(first_rows(clean_closes(batch), ["code"], [F.desc("trade_date")], 2).drop("position"))
         stored = self.table.read().join(arrived, "code", "left_semi")
         both_days = F.expr("stack(2, trade_date, close, fetched_at, prev_date, prev_close, prev_fetched_at)")
         known = stored.select("code", both_days)
