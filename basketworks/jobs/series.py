@@ -1,6 +1,7 @@
 """The published equal-weighted series of the hand-kept themes, and its chart data."""
 
 from datetime import date, timedelta
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ from basketworks.operators import equal_weight, layouts
 from basketworks.operators.histories import pack
 from basketworks.operators.membership import listed_members
 from basketworks.operators.prices import clean_closes, daily_returns, select_prices
-from basketworks.operators.trading_calendar import date_span
-from basketworks.sinks.folders import publish, published_path
+from basketworks.sinks.folders import publish, read_published
 from basketworks.sinks.tables import AppendTable, TableSpec
 from basketworks.sources.schemas import DATE, DOUBLE, INT, STRING, columns
 from basketworks.sources.tables import MarketData, no_rows
@@ -24,53 +24,70 @@ SERIES = TableSpec(
     key=("theme", "trade_date"),
     day="trade_date",
 )
-# All that a run hands to the next, in one table so that it is saved in one step. By `kind`, a row holds a stock's
-# last close, a theme's last cumulative return, or the run's number and the date it reached.
-STATE = columns(kind=STRING, name=STRING, trade_date=DATE, value=DOUBLE)
+# One row per finished run, with the last date it published.
+SERIES_RUNS = TableSpec("series_runs", columns(run_no=INT, reached=DATE), key=("run_no",))
+
+
+class SeriesState(NamedTuple):
+    """All that a run hands to the next: each stock's last close and each theme's last cumulative return."""
+
+    closes: DataFrame
+    levels: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str, run_no: int) -> Self:
+        if run_no == 0:
+            return cls(
+                no_rows(spark, columns(code=STRING, trade_date=DATE, close=DOUBLE)),
+                no_rows(spark, columns(theme=STRING, trade_date=DATE, cum_ret=DOUBLE)),
+            )
+        return cls(*(read_published(spark, f"{output_dir}/series_state/{run_no}/{name}") for name in cls._fields))
+
+    def save(self, output_dir: str, run_no: int) -> None:
+        for name, rows in self._asdict().items():
+            publish(rows, f"{output_dir}/series_state/{run_no}/{name}")
+
+    def continued_index(self, members: DataFrame, closes: DataFrame) -> DataFrame:
+        """The index on the dates of `closes`, which all lie after the state's."""
+        joined = closes.withColumn("is_new", F.lit(True)).unionByName(self.closes, allowMissingColumns=True)
+        days = equal_weight.theme_returns(members, pack(daily_returns(joined).where("is_new"), "ret"))
+        days = days.join(self.levels.selectExpr("theme", "cum_ret AS earlier_ret"), "theme", "left")
+        cum_ret = (1 + or_zero("earlier_ret")) * (1 + cumulative(F.col("ret"), by_date("theme"))) - 1
+        return days.select("theme", "trade_date", "ret", cum_ret.alias("cum_ret"))
+
+    def after(self, closes: DataFrame, index: DataFrame) -> Self:
+        return type(self)(_latest(self.closes, closes), _latest(self.levels, index))
+
+
+def _latest(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    key, day, value = earlier.columns
+    series = earlier.union(later.select(key, day, value)).groupBy(key)
+    return series.agg(F.max(day).alias(day), F.max_by(value, day).alias(value))
 
 
 def extend_series(spark: SparkSession, data_dir: str, output_dir: str, through: date | None = None) -> DataFrame:
     """Append the dates after the last run's to `equal_weighted_series`, up to `through` or the latest close.
 
-    Earlier prices are not read again, so corrections to them are not applied. The state is saved last: a run that
-    stops before that starts from the same state again and appends only the rows still missing.
+    Earlier prices are not read again, so corrections to them are not applied. A run is entered in `series_runs` last:
+    one that stops before that starts from the same state again and appends only the rows still missing.
     """
-    data, series = MarketData(spark, data_dir), AppendTable(spark, output_dir, SERIES)
-    state_dir = f"{output_dir}/series_state"
-    saved = published_path(spark, state_dir)
-    state = spark.read.schema(STATE).parquet(saved) if saved else no_rows(spark, STATE)
-    reached, last_run = state.where("kind = 'run'").select("trade_date", "value").first() if saved else (None, 0)
-    start, run_no = reached and reached + timedelta(days=1), int(last_run) + 1
-
+    data = MarketData(spark, data_dir)
+    series, runs = AppendTable(spark, output_dir, SERIES), AppendTable(spark, output_dir, SERIES_RUNS)
+    n_runs, reached = runs.read().agg(F.count("*"), F.max("reached")).first()
+    start = reached and reached + timedelta(days=1)
     closes = materialize(clean_closes(select_prices(data.prices, start, through)).drop("fetched_at"))
-    _, last_date = date_span(closes, "trade_date")
-    if saved and last_date is None:
+    if n_runs and closes.isEmpty():
         return series.read()
 
-    members = materialize(listed_members(data.members, data.listing))
-    added = materialize(_continued_index(members, closes, state, start).withColumn("run_no", F.lit(run_no)))
-    series.append_missing(added)
-    run = spark.range(1).select(F.lit("run"), F.lit(""), F.lit(last_date).cast("date"), F.lit(float(run_no)))
-    publish(_latest_values(state, closes, added).union(run), state_dir)
+    state, run_no = SeriesState.load(spark, output_dir, n_runs), n_runs + 1
+    added = materialize(state.continued_index(materialize(listed_members(data.members, data.listing)), closes))
+    series.append_missing(added.withColumn("run_no", F.lit(run_no)))
+    state.after(closes, added).save(output_dir, run_no)
+    saved = SeriesState.load(spark, output_dir, run_no)
+    runs.append_missing(saved.closes.agg(F.lit(run_no).alias("run_no"), F.max("trade_date").alias("reached")))
     return series.read()
 
 
-def _continued_index(members: DataFrame, closes: DataFrame, state: DataFrame, start: date | None) -> DataFrame:
-    last_closes = state.where("kind = 'stock'").selectExpr("name AS code", "trade_date", "value AS close")
-    last_levels = state.where("kind = 'theme'").selectExpr("name AS theme", "value AS earlier_ret")
-    returns = select_prices(daily_returns(closes.unionByName(last_closes)), start)
-    days = equal_weight.theme_returns(members, pack(returns, "ret")).join(last_levels, "theme", "left")
-    cum_ret = (1 + or_zero("earlier_ret")) * (1 + cumulative(F.col("ret"), by_date("theme"))) - 1
-    return days.select("theme", "trade_date", "ret", cum_ret.alias("cum_ret"))
-
-
-def _latest_values(state: DataFrame, closes: DataFrame, added: DataFrame) -> DataFrame:
-    stocks = closes.select(F.lit("stock"), "code", "trade_date", "close")
-    themes = added.select(F.lit("theme"), "theme", "trade_date", "cum_ret")
-    entries = state.where("kind != 'run'").union(stocks).union(themes).groupBy("kind", "name")
-    return entries.agg(F.max("trade_date").alias("trade_date"), F.max_by("value", "trade_date").alias("value"))
-
-
 def series_extend_job(
     spark: SparkSession,
     data_dir: str,

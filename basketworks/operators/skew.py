@@ -1,12 +1,12 @@
 """Joins that stay balanced when one theme is very wide or one stock belongs to very many themes.
 
 A key with more rows than `spark.basketworks.sliceRows` is cut into slices of about that size. Slicing moves rows
-between tasks and never changes a result.
+between tasks and changes no exact result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.basketworks.sliceRows"
@@ -20,11 +20,14 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def _has_key(keys: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """The keys that need more than one slice, with `_parts`, the number they need."""
     parts = F.ceil(F.count("*") / (size or slice_rows(rows.sparkSession))).cast("int")
-    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    hot = keyed.groupBy(*keys).agg(parts.alias("_parts")).where("_parts > 1")
+    hot = rows.where(_has_key(keys)).groupBy(*keys).agg(parts.alias("_parts")).where("_parts > 1")
     return F.broadcast(hot.orderBy(F.desc("_parts"), *keys).limit(MAX_HOT_KEYS))
 
 
@@ -35,10 +38,12 @@ def _with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Inner or left join in which `many` may repeat a key without bound and `one` has few rows per key.
 
-    The rows of a hot key are scattered by the hash of `spread_by`, and its partners are copied to every slice.
+    The rows of a hot key are scattered by the hash of `spread_by`, and its partners are copied to every slice. Rows
+    without a key match nothing and are scattered freely.
     """
     hot = _hot_keys(many, keys)
-    scattered = _with_parts(many, hot, keys).withColumn("_salt", F.pmod(F.hash(spread_by), "_parts"))
+    salt = F.when(_has_key(keys), F.pmod(F.hash(spread_by), "_parts")).otherwise(F.hash(spread_by))
+    scattered = _with_parts(many, hot, keys).withColumn("_salt", salt)
     copied = _with_parts(one, hot, keys).withColumn("_salt", F.expr("explode(sequence(0, _parts - 1))"))
     return scattered.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 

@@ -1,6 +1,7 @@
 """The skew-proof building blocks against plain Spark and pandas."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -88,3 +89,17 @@ def test_equal_baskets_get_identical_series_however_wild_the_prices(spark):
     days = [(code, day(f"2021-01-{n}"), rng.lognormvariate(0, 3)) for code in "abc" for n in range(10, 30)]
     index = theme_index(members, frame(spark, "code string, trade_date date, close double", days))
     assert index.drop("theme").distinct().count() == 20
+
+
+@pytest.mark.parametrize("key", ["hot", None])
+def test_a_shuffled_join_spreads_a_hot_or_missing_key(spark, key):
+    many = frame(spark, "grp string, id int", [(key, i) for i in range(400)])
+    one = frame(spark, "grp string, label int", [("hot", 1)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = skew.salted_join(many, one, ["grp"], "id", "left")
+        tasks = Counter(task for _, task in joined.select("label", F.spark_partition_id()).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tasks.total() == 400
+    assert max(tasks.values()) < 100
