@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.functions.dates import utc_date
 from basketworks.functions.returns import is_usable
@@ -13,6 +14,7 @@ from basketworks.sources.schemas import INT, LONG, PRICES, TIMESTAMP, columns
 from basketworks.sources.tables import MarketData
 from basketworks.streaming.base import TableStream
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 FEED_HOURS = TableSpec(
     "feed_hours",
     columns(hour_start=TIMESTAMP, n_rows=LONG, n_distinct=LONG, n_unusable=LONG, n_late=LONG, max_delay_days=INT),
@@ -31,17 +33,30 @@ class FeedLatenessStream(TableStream):
 
     Rows are expected in order of `fetched_at`, give or take `disorder`; older state is released. Hours are published
     in update mode, so the current one shows without waiting for the watermark.
+
+    Spark fixes the number of state partitions on the first start and commits each of them in every batch. Set
+    `state_partitions` to about the number of cores if the session's shuffle partitions are sized for batch jobs.
     """
 
     name = "feed_hours"
     input_schema = PRICES
     output_mode = "update"
 
-    def __init__(self, data: MarketData, output_dir: str, disorder: str = "1 day"):
+    def __init__(self, data: MarketData, output_dir: str, disorder: str = "1 day", state_partitions: int | None = None):
         super().__init__(data, output_dir)
         self.disorder = disorder
+        self.state_partitions = state_partitions
         self.table = UpsertTable(self.spark, output_dir, FEED_HOURS)
 
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        settings = source.sparkSession.conf
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return super().start(source, interval)
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)
+
     def prepare(self, source: DataFrame) -> DataFrame:
         every_row = source.withWatermark("fetched_at", self.disorder).select(
             "fetched_at",
