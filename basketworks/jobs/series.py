@@ -83,8 +83,7 @@ def extend_series(spark: SparkSession, data_dir: str, output_dir: str, through:
     added = materialize(state.continued_index(materialize(listed_members(data.members, data.listing)), closes))
     series.append_missing(added.withColumn("run_no", F.lit(run_no)))
     state.after(closes, added).save(output_dir, run_no)
-    saved = SeriesState.load(spark, output_dir, run_no)
-    runs.append_missing(saved.closes.agg(F.lit(run_no).alias("run_no"), F.max("trade_date").alias("reached")))
+    runs.append_missing(materialize(closes.agg(F.lit(run_no).alias("run_no"), F.max("trade_date").alias("reached"))))
     return series.read()
 
 
