@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketworks.models.vectors import as_arrays, as_matrix, vector_sum
 from basketworks.operators.skew import salted_join, slice_rows, with_slices
-from basketworks.workspace import materialize, save_iteration
+from basketworks.workspace import materialize, save_table
 
 # One task solves a whole theme of up to this many slices: 20,000 members, or about 45 MB, by default.
 SLICES_PER_TASK = 10
@@ -115,7 +115,7 @@ def _solve_wide_themes(members: DataFrame) -> DataFrame:
             break
         partial = with_trial(unfinished).mapInArrow(_partial_sums, "theme string, sums array<double>")
         sums = partial.groupBy("theme").agg(vector_sum("sums").alias("sums")).join(F.broadcast(unfinished), "theme")
-        state = save_iteration(state.where("search.done").union(sums.select("theme", advance("search", "sums"))))
+        state = save_table(state.where("search.done").union(sums.select("theme", advance("search", "sums"))))
     else:
         raise ArithmeticError("the weights of a wide theme did not converge")
 

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one theme is very wide or one stock belongs to very many themes.
 
-A key with more rows than `spark.basketworks.sliceRows` is cut into slices of about that size. Slicing moves rows
+A hot key has more rows than `spark.basketworks.sliceRows` and is cut into slices of about that size. Slicing moves rows
 between tasks and changes no exact result.
 """
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.basketworks.sliceRows"
 DEFAULT_SLICE_ROWS = 2_000
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 20_000
+# A hot key holds more than this share of all rows, so there are fewer than 1 / HOT_SHARE of them to broadcast.
+HOT_SHARE = 1 / 20_000
+BROADCAST_BYTES_SETTING = "spark.basketworks.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 << 20
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -26,9 +28,11 @@ def _has_key(keys: Sequence[str]) -> Column:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """The keys that need more than one slice, with `_parts`, the number they need."""
-    parts = F.ceil(F.count("*") / (size or slice_rows(rows.sparkSession))).cast("int")
-    hot = rows.where(_has_key(keys)).groupBy(*keys).agg(parts.alias("_parts")).where("_parts > 1")
-    return F.broadcast(hot.orderBy(F.desc("_parts"), *keys).limit(MAX_HOT_KEYS))
+    size = size or slice_rows(rows.sparkSession)
+    counts = rows.where(_has_key(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    threshold = F.greatest(F.lit(size), counts.agg(F.sum("_rows")).scalar() * HOT_SHARE)
+    hot = counts.where(F.col("_rows") > threshold)
+    return F.broadcast(hot.select(*keys, F.ceil(F.col("_rows") / size).cast("int").alias("_parts")))
 
 
 def _with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,6 +52,18 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by:
     return scattered.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """`salted_join` for rows that are costly to move: `one` is measured, and broadcast instead if it is small.
+
+    Small means at most `spark.basketworks.broadcastBytes` when written as JSON. `one` is read twice, so save it first.
+    """
+    limit = int(one.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    [(size,)] = one.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
+    if (size or 0) <= limit:
+        return many.join(F.broadcast(one), list(keys), how)
+    return salted_join(many, one, keys, spread_by, how)
+
+
 def with_slices(rows: DataFrame, keys: Sequence[str], spread_by: str, size: int | None = None) -> DataFrame:
     """Add `n_slices`, which is 1 unless the row's key is hot, and the row's `slice`, counted from 0."""
     sized = _with_parts(rows, _hot_keys(rows, keys, size), keys).withColumnRenamed("_parts", "n_slices")

@@ -41,13 +41,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_iteration(rows: DataFrame) -> DataFrame:
-    """`materialize` for the state of a loop, through a Parquet table.
+def save_table(rows: DataFrame) -> DataFrame:
+    """`materialize` through a Parquet table, for large results and for the state of a loop.
 
-    A checkpoint keeps its plan's size estimate. Each join multiplies estimates, so within a few passes they have
-    millions of digits and planning stalls. A table starts again from its real size.
+    A table is compressed, and its readers skip the columns they do not need. It also starts again from its real size,
+    whereas a checkpoint keeps its plan's estimate, which every join in a loop multiplies until planning stalls.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "iteration")
-    rows.write.parquet(path)
+    path = new_folder(spark, "table")
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def save_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """`save_table` in buckets, so that a later join on `key` moves only its other side.
+
+    Spark writes buckets only through the catalog. The entry is dropped at once; the files stay in the shared folder.
+    """
+    spark = rows.sparkSession
+    name = f"basketworks_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "buckets"), compression="zstd")
+    saved = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return saved
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which its user has sized for the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,9 +25,9 @@ def scores(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_hot_keys", [1, 100])
-def test_a_salted_join_equals_a_plain_one(spark, scores, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("hot_share", [0.5, 0.01])
+def test_a_salted_join_equals_a_plain_one(spark, scores, monkeypatch, how, hot_share):
+    monkeypatch.setattr(skew, "HOT_SHARE", hot_share)
     many = scores.replace("d", None, "grp")
     one = frame(spark, "grp string, label int", [("a", 1), ("a", 2), ("b", 3), ("unused", 4), (None, 5)])
     assert_same_table(skew.salted_join(many, one, ["grp"], "id", how), many.join(one, "grp", how))
