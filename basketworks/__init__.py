@@ -1,4 +1,4 @@
-"""Thematic stock baskets on Spark: membership, indices, leaders, momentum backtests and daily loads."""
+"""Thematic stock baskets on Spark: membership, series, leaders, momentum backtests and daily loads."""
 
 import sys
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketworks.jobs import archive, closes, daily_returns, landing, series, studies
 from basketworks.plans import (
+    baskets,
     documents,
-    indices,
     leaders,
     learning,
     load_steps,
@@ -103,7 +103,7 @@ STREAMS = {
     "workbook_ingest_stream": WorkbookIngestStream,
     "workbook_folder_stream": WorkbookFolderStream,
 }
-REPORTS = (documents, indices, leaders, rotation, weights, quality, similarity, learning, load_steps, study_steps)
+REPORTS = (documents, baskets, leaders, rotation, weights, quality, similarity, learning, load_steps, study_steps)
 
 
 def _stream_command(stream_type: type[TableStream]) -> Callable:

@@ -47,16 +47,16 @@ class SeriesState(NamedTuple):
         for name, rows in self._asdict().items():
             publish(rows, f"{output_dir}/series_state/{run_no}/{name}")
 
-    def continued_index(self, members: DataFrame, closes: DataFrame) -> DataFrame:
-        """The index on the dates of `closes`, which all lie after the state's."""
+    def continued_series(self, members: DataFrame, closes: DataFrame) -> DataFrame:
+        """The series on the dates of `closes`, which all lie after the state's."""
         joined = closes.withColumn("is_new", F.lit(True)).unionByName(self.closes, allowMissingColumns=True)
         days = equal_weight.theme_returns(members, pack(daily_returns(joined).where("is_new"), "ret"))
         days = days.join(self.levels.selectExpr("theme", "cum_ret AS earlier_ret"), "theme", "left")
         cum_ret = (1 + or_zero("earlier_ret")) * (1 + cumulative(F.col("ret"), by_date("theme"))) - 1
         return days.select("theme", "trade_date", "ret", cum_ret.alias("cum_ret"))
 
-    def after(self, closes: DataFrame, index: DataFrame) -> Self:
-        return type(self)(_latest(self.closes, closes), _latest(self.levels, index))
+    def after(self, closes: DataFrame, series: DataFrame) -> Self:
+        return type(self)(_latest(self.closes, closes), _latest(self.levels, series))
 
 
 def _latest(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def extend_series(spark: SparkSession, data_dir: str, output_dir: str, through:
         return series.read()
 
     state, run_no = SeriesState.load(spark, output_dir, n_runs), n_runs + 1
-    added = materialize(state.continued_index(materialize(listed_members(data.members, data.listing)), closes))
+    added = materialize(state.continued_series(materialize(listed_members(data.members, data.listing)), closes))
     series.append_missing(added.withColumn("run_no", F.lit(run_no)))
     state.after(closes, added).save(output_dir, run_no)
     runs.append_missing(materialize(closes.agg(F.lit(run_no).alias("run_no"), F.max("trade_date").alias("reached"))))
@@ -107,5 +107,5 @@ def percent_series(spark: SparkSession, data_dir: str, output_dir: str | None =
     members = materialize(listed_members(data.members, data.listing))
     closes = materialize(clean_closes(data.prices).drop("fetched_at"))
     names = data.listing.select("code", "name").join(members.select("code").distinct(), "code")
-    lines = layouts.percent_lines(equal_weight.theme_index(members, closes), daily_returns(closes).join(names, "code"))
+    lines = layouts.percent_lines(equal_weight.theme_series(members, closes), daily_returns(closes).join(names, "code"))
     return publish(lines, f"{output_dir}/percent_series", partition_by=["kind"])

@@ -35,7 +35,7 @@ def theme_series_job(
     output_dir = output_dir or new_folder(spark, "series")
     data = MarketData(spark, data_dir)
     closes = prices.clean_closes(prices.select_prices(data.prices, start, end))
-    return publish(equal_weight.theme_index(extract_members(data, output_dir), closes), f"{output_dir}/theme_series")
+    return publish(equal_weight.theme_series(extract_members(data, output_dir), closes), f"{output_dir}/theme_series")
 
 
 def constituent_performance_job(
@@ -102,8 +102,8 @@ def momentum_backtest_job(
     output_dir = output_dir or new_folder(spark, "backtest")
     data = MarketData(spark, data_dir)
     feed = prices.select_prices(data.prices, start, end)
-    index = equal_weight.theme_index(extract_members(data, output_dir), prices.clean_closes(feed))
-    rotation = momentum.Rotation(momentum.IndexHistory(index), momentum.Strategy(lookback, top_n))
+    series = equal_weight.theme_series(extract_members(data, output_dir), prices.clean_closes(feed))
+    rotation = momentum.Rotation(momentum.SeriesHistory(series), momentum.Strategy(lookback, top_n))
     publish(rotation.signal(), f"{output_dir}/monthly_signal")
     publish(rotation.allocation(), f"{output_dir}/daily_holdings")
     return publish(rotation.against_benchmark(prices.benchmark_closes(feed, benchmark)), f"{output_dir}/backtest")

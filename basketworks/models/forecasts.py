@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.returns import before, by_date, period_return
 from basketworks.models.vectors import as_arrays, as_matrix, as_padded
-from basketworks.operators.momentum import IndexHistory, level_at
+from basketworks.operators.momentum import SeriesHistory, level_at
 from basketworks.operators.prices import return_histories
 from basketworks.workspace import materialize
 
@@ -22,7 +22,7 @@ MIN_RETURNS = 40
 
 
 def monthly_return_forecasts(
-    history: IndexHistory, n_lags: int = N_LAGS, min_cases: int = MIN_TRAINING_CASES
+    history: SeriesHistory, n_lags: int = N_LAGS, min_cases: int = MIN_TRAINING_CASES
 ) -> DataFrame:
     """Regress a theme's next monthly return on its last `n_lags`, refitting each month on all earlier cases.
 

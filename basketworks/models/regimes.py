@@ -99,7 +99,7 @@ def _live_beliefs(returns: np.ndarray) -> np.ndarray:
 def _label_histories(themes: pa.RecordBatch) -> pa.RecordBatch:
     returns = as_padded(themes["ret"])
     theme_no, day_no = np.nonzero(np.arange(len(returns)) < themes["ret"].value_lengths().to_numpy()[:, None])
-    returns[0] = np.nan  # An index's first return is a convention, not an observation.
+    returns[0] = np.nan  # A series' first return is a convention, not an observation.
 
     hindsight, _ = smooth_regimes(returns, _fit(returns, _fit(returns, None)))
     live = _live_beliefs(returns)
@@ -117,14 +117,14 @@ def _label_histories(themes: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def label_regimes(index: DataFrame) -> DataFrame:
+def label_regimes(series: DataFrame) -> DataFrame:
     """One row per theme and date with its `ret` and three readings of the model.
 
     `regime` is the most likely phase in hindsight, for describing history. `p_calm`, `p_rally` and `p_crash` are
     what was known at that day's close; they are null until the first fit. `stand_aside` is true if a crash was more
     likely than not at the previous close, so a backtest can act on it without look-ahead.
     """
-    return pack(index, "ret", key="theme").mapInArrow(
+    return pack(series, "ret", key="theme").mapInArrow(
         _label_batches,
         "theme string, trade_date date, ret double, regime string, "
         "p_calm double, p_rally double, p_crash double, stand_aside boolean",

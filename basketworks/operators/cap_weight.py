@@ -1,4 +1,4 @@
-"""Market-cap weights and the cap-weighted index.
+"""Market-cap weights and the cap-weighted series.
 
 Members are given as spells (theme, code, valid_from, valid_to). A member without a positive market cap drops out for
 the day before the weights are taken. Weights use the same day's closing caps, which favors that day's winners;
@@ -21,7 +21,7 @@ STOCK_DAY = ["code", "trade_date"]
 THEME_DAY = ["theme", "trade_date"]
 REPORT_VALUES = ["close", "market_cap", "volume", "traded_value", "shares"]
 MOVE_VALUES = ["market_cap", "has_close", "ret"]
-# The index team's names for the columns of the exchange's report.
+# The basket team's names for the columns of the exchange's report.
 TEAM_NAMES = {
     "close": "price_adj",
     "market_cap": "marketcap",
@@ -37,7 +37,7 @@ def distinct_reports(snapshots: DataFrame) -> DataFrame:
 
 
 def conformed_reports(snapshots: DataFrame) -> DataFrame:
-    """The distinct reports under the index team's names, with `usable`: whether the market cap is positive."""
+    """The distinct reports under the basket team's names, with `usable`: whether the market cap is positive."""
     usable = or_zero("market_cap") > 0
     return distinct_reports(snapshots).withColumn("usable", usable).withColumnsRenamed(TEAM_NAMES)
 
@@ -120,7 +120,7 @@ def theme_returns(spells: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def theme_index(spells: DataFrame, moves: DataFrame) -> DataFrame:
+def theme_series(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """`theme_returns` with `cum_ret`, which compounds the days that are ok and is null on the others."""
     return theme_returns(spells, moves).withColumn("cum_ret", cumulative(F.col("rtn"), by_date("theme")))
 

@@ -1,7 +1,7 @@
-"""Equal-weighted theme indices.
+"""Equal-weighted theme series.
 
 Weights reset every day and the divisor counts all members, also those without a price. A day without a close adds
-nothing to the sum, so the index needs no dense panel. The given members apply to all history, which flatters a theme
+nothing to the sum, so the series needs no dense panel. The given members apply to all history, which flatters a theme
 whose losers have left; `holdings.compare_member_histories` measures by how much.
 """
 
@@ -34,14 +34,14 @@ def theme_returns(members: DataFrame, histories: DataFrame, *flags: str) -> Data
     return days.select("theme", "trade_date", "n_members", "n_priced", mean.alias("ret"), *flags)
 
 
-def theme_index(members: DataFrame, closes: DataFrame) -> DataFrame:
-    """The index of distinct members over clean closes: theme, trade_date, n_members, ret and cum_ret."""
+def theme_series(members: DataFrame, closes: DataFrame) -> DataFrame:
+    """The series of distinct members over clean closes: theme, trade_date, n_members, ret and cum_ret."""
     days = theme_returns(members, return_histories(closes)).drop("n_priced")
     return days.withColumn("cum_ret", cumulative(F.col("ret"), by_date("theme")))
 
 
-def index_completeness(members: DataFrame, closes: DataFrame) -> DataFrame:
-    """The index's daily `ret` with `complete`: whether every member already had a close before that date."""
+def series_completeness(members: DataFrame, closes: DataFrame) -> DataFrame:
+    """The series' daily `ret` with `complete`: whether every member already had a close before that date."""
     histories = pack(daily_returns(closes).withColumn("debut", F.col("prev_close").isNull()), "ret", "debut")
     days = _theme_days(members, histories, F.sum("ret").alias("ret"), F.count_if("debut").alias("n_debuts"))
     n_started = or_zero(F.sum("n_debuts").over(before(by_date("theme"))))
@@ -54,10 +54,10 @@ def index_completeness(members: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def first_complete_dates(members: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per theme, the earliest date from which its index is free of members that do not trade yet."""
+    """Per theme, the earliest date from which its series is free of members that do not trade yet."""
     complete_date = F.when(F.col("complete"), F.col("trade_date"))
     firsts = (
-        index_completeness(members, closes)
+        series_completeness(members, closes)
         .groupBy("theme")
         .agg(
             F.count("*").alias("n_dates"),
@@ -72,7 +72,7 @@ def first_complete_dates(members: DataFrame, closes: DataFrame) -> DataFrame:
 def restatements(members: DataFrame, prices: DataFrame, tolerance: float = RESTATEMENT_TOLERANCE) -> DataFrame:
     """The theme days whose return from same-day deliveries alone differs from the final one.
 
-    Both versions of the index come from one pass over the feed.
+    Both versions of the series come from one pass over the feed.
     """
     on_time = utc_date("fetched_at") <= F.col("trade_date")
     closes = (

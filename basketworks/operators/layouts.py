@@ -11,12 +11,12 @@ from basketworks.workspace import materialize
 PANEL_WIDTH = 20
 
 
-def theme_panels(index: DataFrame, value: str = "cum_ret", width: int = PANEL_WIDTH) -> DataFrame:
+def theme_panels(series: DataFrame, value: str = "cum_ret", width: int = PANEL_WIDTH) -> DataFrame:
     """Date by theme panels of `width` themes each, in name order, with one column s01, s02, ... per theme.
 
     A fixed width keeps the schema independent of the catalog; `theme_names` tells which theme each column holds.
     """
-    cells = materialize(index.select("theme", "trade_date", value))
+    cells = materialize(series.select("theme", "trade_date", value))
     offset = F.col("position") - 1
     places = with_position(cells.select("theme").distinct(), [], ["theme"]).select(
         "theme", (F.floor(offset / width) + 1).cast("int").alias("panel"), (offset % width + 1).alias("slot")
@@ -42,7 +42,7 @@ def pick_matrix(picks: DataFrame, months: list[str]) -> DataFrame:
     return labelled.groupBy("theme", "position").agg(by_month.alias("pick")).selectExpr("theme", "position", *cells)
 
 
-def percent_lines(index: DataFrame, stock_returns: DataFrame) -> DataFrame:
+def percent_lines(themes: DataFrame, stock_returns: DataFrame) -> DataFrame:
     """Line-chart data: the cumulative return in percent of every theme and of every named stock."""
 
     def lines(series: DataFrame, kind: str, key: str, label: str) -> DataFrame:
@@ -54,4 +54,4 @@ def percent_lines(index: DataFrame, stock_returns: DataFrame) -> DataFrame:
             (F.col("cum_ret") * 100).alias("percent"),
         )
 
-    return lines(index, "theme", "theme", "theme").unionByName(lines(stock_returns, "stock", "code", "name"))
+    return lines(themes, "theme", "theme", "theme").unionByName(lines(stock_returns, "stock", "code", "name"))

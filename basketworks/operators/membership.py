@@ -14,7 +14,7 @@ def only_theme(rows: DataFrame, theme: str | None) -> DataFrame:
 
 
 def listed_members(members: DataFrame, listing: DataFrame) -> DataFrame:
-    """The distinct (theme, code) pairs whose code is listed: the members that indices are built from."""
+    """The distinct (theme, code) pairs whose code is listed: the members that series are built from."""
     return members.select("theme", "code").distinct().join(listing, "code", "left_semi").select("theme", "code")
 
 

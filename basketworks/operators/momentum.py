@@ -39,16 +39,16 @@ COST_RATE = 0.003
 WARM_UP_MONTHS = 3
 
 
-class IndexHistory:
-    """A theme index and its calendar, computed once for the several passes that a backtest makes."""
+class SeriesHistory:
+    """A theme series and its calendar, computed once for the several passes that a backtest makes."""
 
-    def __init__(self, index: DataFrame):
-        self.index = materialize(index.select("theme", "trade_date", "ret", "cum_ret"))
+    def __init__(self, series: DataFrame):
+        self.series = materialize(series.select("theme", "trade_date", "ret", "cum_ret"))
 
     @cached_property
     def days(self) -> DataFrame:
         """Every date on which any theme has a row, with its `month_no` and `month_end`."""
-        days = describe_days(self.index.select("trade_date").distinct())
+        days = describe_days(self.series.select("trade_date").distinct())
         return materialize(days.select("trade_date", "month_no", "month_end"))
 
     @property
@@ -59,18 +59,18 @@ class IndexHistory:
     @property
     def themes(self) -> DataFrame:
         """The themes that have any row."""
-        return self.index.select("theme").distinct()
+        return self.series.select("theme").distinct()
 
     @property
     def month_end_levels(self) -> DataFrame:
         """Each theme's `cum_ret` on the month ends when it has a row. Nothing is carried forward."""
-        levels = self.index.select("theme", F.col("trade_date").alias("month_end"), "cum_ret")
+        levels = self.series.select("theme", F.col("trade_date").alias("month_end"), "cum_ret")
         return levels.join(F.broadcast(self.months), "month_end")
 
     def aligned(self) -> DataFrame:
         """Every theme on every date, with null returns where it has no row."""
         grid = for_each_day(self.themes, self.days.select("trade_date"))
-        return grid.join(self.index, ["theme", "trade_date"], "left")
+        return grid.join(self.series, ["theme", "trade_date"], "left")
 
 
 def level_at(months_ahead: int) -> Column:
@@ -95,7 +95,7 @@ def _each_strategy(strategies: Sequence[Strategy]) -> Column:
     return F.expr(f"inline(array({rows}))")
 
 
-def held_themes(history: IndexHistory, strategies: Sequence[Strategy]) -> DataFrame:
+def held_themes(history: SeriesHistory, strategies: Sequence[Strategy]) -> DataFrame:
     """The themes that each strategy holds: lookback, top_n, month_no and theme.
 
     A month holds what ranked best at the end of the month before. Ties share their mean rank, which leaves fewer
@@ -111,9 +111,9 @@ def held_themes(history: IndexHistory, strategies: Sequence[Strategy]) -> DataFr
 
 
 class Backtest:
-    """One or more strategies run side by side over the same index."""
+    """One or more strategies run side by side over the same series."""
 
-    def __init__(self, history: IndexHistory, strategies: Sequence[Strategy] = STRATEGY_GRID):
+    def __init__(self, history: SeriesHistory, strategies: Sequence[Strategy] = STRATEGY_GRID):
         self.history = history
         self.strategies = strategies
         self.held = held_themes(history, strategies)
@@ -128,7 +128,7 @@ class Backtest:
     def contributions(self) -> DataFrame:
         """What each held theme adds to each strategy on each date. The divisor is `top_n` however many are held."""
         held_days = self.held.join(F.broadcast(self.history.days), "month_no")
-        earning = self.history.index.join(F.broadcast(held_days), ["theme", "trade_date"])
+        earning = self.history.series.join(F.broadcast(held_days), ["theme", "trade_date"])
         return earning.select(*STRATEGY, "trade_date", "theme", (F.col("ret") / F.col("top_n")).alias("contribution"))
 
     def daily_returns(self) -> DataFrame:
@@ -166,7 +166,7 @@ class Backtest:
 class Rotation(Backtest):
     """A single strategy, with the reports that explain it."""
 
-    def __init__(self, history: IndexHistory, strategy: Strategy = DEFAULT_STRATEGY):
+    def __init__(self, history: SeriesHistory, strategy: Strategy = DEFAULT_STRATEGY):
         super().__init__(history, [strategy])
         self.strategy = strategy
 
@@ -204,8 +204,8 @@ class Rotation(Backtest):
         return strategy.join(benchmark, "trade_date", "full")
 
     def held_series(self) -> DataFrame:
-        """The whole index history of the themes that are ever held."""
-        return self.history.index.join(F.broadcast(self.held), "theme", "left_semi")
+        """The whole series history of the themes that are ever held."""
+        return self.history.series.join(F.broadcast(self.held), "theme", "left_semi")
 
     def standing_aside(self, pauses: DataFrame) -> DataFrame:
         """The strategy beside a variant that keeps a held theme's share in cash on the (theme, trade_date) `pauses`."""
@@ -259,7 +259,7 @@ class Rotation(Backtest):
         return positions.join(F.broadcast(self.history.months), "month_no").drop("month_no")
 
 
-def score_quintiles(history: IndexHistory, lookback: int = DEFAULT_STRATEGY.lookback) -> DataFrame:
+def score_quintiles(history: SeriesHistory, lookback: int = DEFAULT_STRATEGY.lookback) -> DataFrame:
     """Next month's mean theme return by fifth of this month's score. Quintile 1 is best, and ties stay together."""
     cases = history.month_end_levels.select(
         "month_end",

@@ -1,4 +1,4 @@
-"""Return and risk figures of theme indices. Every window covers one theme's dates, so all themes cost the same."""
+"""Return and risk figures of theme series. Every window covers one theme's dates, so all themes cost the same."""
 
 from collections.abc import Sequence
 
@@ -27,17 +27,18 @@ RISK_WINDOW_DAYS = 60
 ROUNDING_SHARE = 1e-13
 
 
-def _with_benchmark(index: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
+def _with_benchmark(series: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
     """Add `benchmark_ret`, and blank both returns on a theme's first row, where 0 is only a convention."""
     benchmark = observed_returns(benchmark_closes).select("trade_date", F.col("ret").alias("benchmark_ret"))
     observed = F.row_number().over(by_date("theme")) > 1
-    paired = index.join(F.broadcast(benchmark), "trade_date", "left")
+    paired = series.join(F.broadcast(benchmark), "trade_date", "left")
     return paired.withColumns({name: F.when(observed, F.col(name)) for name in ("ret", "benchmark_ret")})
 
 
-def scorecard(index: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
+def scorecard(series: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
     """One row per theme: total return, annual volatility, Sharpe ratio, deepest drawdown and beta."""
-    days = _with_benchmark(index, benchmark_closes).withColumn("drawdown", drawdown(F.col("cum_ret"), by_date("theme")))
+    days = _with_benchmark(series, benchmark_closes)
+    days = days.withColumn("drawdown", drawdown(F.col("cum_ret"), by_date("theme")))
     volatility = annualized(F.stddev_samp("ret"))
     return days.groupBy("theme").agg(
         F.count("ret").alias("n_returns"),
@@ -49,13 +50,13 @@ def scorecard(index: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
     )
 
 
-def rolling_risk(index: DataFrame, benchmark_closes: DataFrame, n_days: int = RISK_WINDOW_DAYS) -> DataFrame:
+def rolling_risk(series: DataFrame, benchmark_closes: DataFrame, n_days: int = RISK_WINDOW_DAYS) -> DataFrame:
     """Volatility, tracking error and beta over the latest `n_days` dates on which theme and benchmark both moved."""
-    pairs = _with_benchmark(index, benchmark_closes).where(F.col("benchmark_ret").isNotNull())
+    pairs = _with_benchmark(series, benchmark_closes).where(F.col("benchmark_ret").isNotNull())
     ret, market = F.col("ret"), F.col("benchmark_ret")
-    series = {"r": ret, "m": market, "e": ret - market}
-    products = {pair: series[pair[0]] * series[pair[1]] for pair in ("rr", "mm", "ee", "rm")}
-    sums = _sliding_sums(pairs, series | products, n_days)
+    terms = {"r": ret, "m": market, "e": ret - market}
+    products = {pair: terms[pair[0]] * terms[pair[1]] for pair in ("rr", "mm", "ee", "rm")}
+    sums = _sliding_sums(pairs, terms | products, n_days)
 
     def covariance(pair: str) -> Column:
         return (F.col(pair) - F.col(pair[0]) * F.col(pair[1]) / n_days) / (n_days - 1)
@@ -95,10 +96,10 @@ def _sliding_sums(days: DataFrame, terms: dict[str, Column], n: int) -> DataFram
     )
 
 
-def drawdowns(index: DataFrame) -> DataFrame:
+def drawdowns(series: DataFrame) -> DataFrame:
     """One row per run of dates that a theme spent below an earlier peak, with its trough and recovery."""
     theme, level = by_date("theme"), F.col("level")
-    days = index.withColumn("level", comparable(1 + F.col("cum_ret"))).withColumns(
+    days = series.withColumn("level", comparable(1 + F.col("cum_ret"))).withColumns(
         {"peak": F.max(level).over(so_far(theme)), "next_date": F.lead("trade_date").over(theme)}
     )
     below_peak = level < F.col("peak")
@@ -112,9 +113,9 @@ def drawdowns(index: DataFrame) -> DataFrame:
     )
 
 
-def trailing_performance(index: DataFrame, horizons: Sequence[int] = TRAILING_MONTHS) -> DataFrame:
+def trailing_performance(series: DataFrame, horizons: Sequence[int] = TRAILING_MONTHS) -> DataFrame:
     """Each theme's return and rank over the last `horizons` calendar months; null where it is too young."""
-    levels = materialize(index.select("theme", "trade_date", "cum_ret"))
+    levels = materialize(series.select("theme", "trade_date", "cum_ret"))
     levels = levels.withColumn("as_of", levels.agg(F.max("trade_date")).scalar())
     periods = []
     for n_months in horizons:

@@ -1,4 +1,4 @@
-"""Checks on the feeds and the return store, for finding bad input before it reaches an index."""
+"""Checks on the feeds and the return store, for finding bad input before it reaches a series."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

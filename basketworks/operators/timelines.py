@@ -20,7 +20,7 @@ def pack_timelines(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def slot_on(day: str) -> Column:
-    """The index of the timeline's latest entry on or before `day`; null before the first."""
+    """The number of the timeline's latest entry on or before `day`; null before the first."""
     age = F.datediff(day, date_at(0))
     return F.get("timeline.slots", F.least(age, F.size("timeline.slots") - 1))
 

@@ -1,4 +1,4 @@
-"""Reports on the equal-weighted indices of the hand-kept themes and on their members."""
+"""Reports on the equal-weighted series of the hand-kept themes and on their members."""
 
 from datetime import date
 
@@ -13,15 +13,15 @@ from basketworks.workspace import materialize
 
 def equal_weighted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every theme's daily and cumulative equal-weighted return over the whole price history."""
-    return Inputs(spark, data_dir).index
+    return Inputs(spark, data_dir).series
 
 
 def equal_weighted_index(
     spark: SparkSession, data_dir: str, start: date = STUDY_START, end: date = STUDY_END
 ) -> DataFrame:
-    """The equal-weighted index over a date range, starting from 0 on each theme's first date in it."""
+    """The equal-weighted series over a date range, starting from 0 on each theme's first date in it."""
     data = Inputs(spark, data_dir)
-    return equal_weight.theme_index(data.listed_members, data.closes.where(in_range("trade_date", start, end)))
+    return equal_weight.theme_series(data.listed_members, data.closes.where(in_range("trade_date", start, end)))
 
 
 def constituent_performance(
@@ -66,27 +66,27 @@ def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative indices as date by theme panels, twenty themes wide."""
-    return layouts.theme_panels(Inputs(spark, data_dir).index)
+    """The cumulative series as date by theme panels, twenty themes wide."""
+    return layouts.theme_panels(Inputs(spark, data_dir).series)
 
 
 def theme_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every theme's return, risk and sensitivity to the benchmark in one row."""
     data = Inputs(spark, data_dir)
-    return performance.scorecard(data.index, data.benchmark_closes)
+    return performance.scorecard(data.series, data.benchmark_closes)
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All themes ranked by their return over the last 1, 3, 6 and 12 months."""
-    return performance.trailing_performance(Inputs(spark, data_dir).index)
+    return performance.trailing_performance(Inputs(spark, data_dir).series)
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's falls from a peak, with depth, trough and recovery date."""
-    return performance.drawdowns(Inputs(spark, data_dir).index)
+    return performance.drawdowns(Inputs(spark, data_dir).series)
 
 
 def rolling_theme_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's 60-day volatility, beta and tracking error against the benchmark."""
     data = Inputs(spark, data_dir)
-    return performance.rolling_risk(data.index, data.benchmark_closes)
+    return performance.rolling_risk(data.series, data.benchmark_closes)

@@ -1,4 +1,4 @@
-"""The index reports in DuckDB SQL, computed on dense forward-filled panels."""
+"""The series reports in DuckDB SQL, computed on dense forward-filled panels."""
 
 from basketworks.plans.inputs_sql import (
     CLOSES,

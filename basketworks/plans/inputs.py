@@ -28,14 +28,14 @@ class Inputs(MarketData):
         return materialize(membership.listed_members(self.members, self.listing))
 
     @cached_property
-    def index(self) -> DataFrame:
-        """The equal-weighted index of the hand-kept themes over all dates."""
-        return equal_weight.theme_index(self.listed_members, self.closes)
+    def series(self) -> DataFrame:
+        """The equal-weighted series of the hand-kept themes over all dates."""
+        return equal_weight.theme_series(self.listed_members, self.closes)
 
     @cached_property
-    def index_history(self) -> momentum.IndexHistory:
-        """The same index, computed once and with its calendar."""
-        return momentum.IndexHistory(self.index)
+    def series_history(self) -> momentum.SeriesHistory:
+        """The same series, computed once and with its calendar."""
+        return momentum.SeriesHistory(self.series)
 
     @cached_property
     def member_months(self) -> DataFrame:

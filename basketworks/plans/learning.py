@@ -36,7 +36,7 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's return of every theme, predicted from its last three without look-ahead."""
-    return forecasts.monthly_return_forecasts(Inputs(spark, data_dir).index_history)
+    return forecasts.monthly_return_forecasts(Inputs(spark, data_dir).series_history)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,10 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's calm, rallying and crashing phases, and the days on which a rotation should stand aside."""
-    return regimes.label_regimes(Inputs(spark, data_dir).index)
+    return regimes.label_regimes(Inputs(spark, data_dir).series)
 
 
 def regime_filtered_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether standing aside pays: the rotation with and without its held themes' likely crash days."""
-    rotation = Rotation(Inputs(spark, data_dir).index_history)
+    rotation = Rotation(Inputs(spark, data_dir).series_history)
     return rotation.standing_aside(regimes.label_regimes(rotation.held_series()).where("stand_aside"))

@@ -74,7 +74,7 @@ def union_holdings(spark: SparkSession, data_dir: str, run_date: date = WORKBOOK
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exchange's reports as delivered, repeats included, under the index team's column names."""
+    """The exchange's reports as delivered, repeats included, under the basket team's column names."""
     return Inputs(spark, data_dir).market_snapshots.withColumnsRenamed(cap_weight.TEAM_NAMES)
 
 

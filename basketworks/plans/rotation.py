@@ -17,12 +17,12 @@ LOOKBACK, TOP_N = DEFAULT_STRATEGY
 
 def momentum_signal(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
     """Every theme's score and rank at each month end, and whether the rotation holds it in that month."""
-    return Rotation(Inputs(spark, data_dir).index_history, Strategy(lookback, top_n)).signal()
+    return Rotation(Inputs(spark, data_dir).series_history, Strategy(lookback, top_n)).signal()
 
 
 def momentum_return(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
     """The rotation's return on every date, with the number of themes it held."""
-    days = Rotation(Inputs(spark, data_dir).index_history, Strategy(lookback, top_n)).daily_returns()
+    days = Rotation(Inputs(spark, data_dir).series_history, Strategy(lookback, top_n)).daily_returns()
     return days.select("trade_date", "n_held", "ret")
 
 
@@ -31,20 +31,20 @@ def strategy_vs_benchmark(
 ) -> DataFrame:
     """The compounded returns of the rotation and of the benchmark fund, as data for a line chart."""
     data = Inputs(spark, data_dir)
-    compared = Rotation(data.index_history, Strategy(lookback, top_n)).against_benchmark(data.benchmark_closes)
+    compared = Rotation(data.series_history, Strategy(lookback, top_n)).against_benchmark(data.benchmark_closes)
     return compared.select("trade_date", "cum_ret", "benchmark_cum_ret")
 
 
 def allocation_history(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
     """The signal expanded to days, as data for a stacked allocation chart, with each theme's contribution."""
-    return Rotation(Inputs(spark, data_dir).index_history, Strategy(lookback, top_n)).allocation()
+    return Rotation(Inputs(spark, data_dir).series_history, Strategy(lookback, top_n)).allocation()
 
 
 def momentum_net_of_costs(
     spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N, cost_rate: float = COST_RATE
 ) -> DataFrame:
     """The rotation's monthly trades and what remains of its return after trading costs."""
-    return Rotation(Inputs(spark, data_dir).index_history, Strategy(lookback, top_n)).net_of_costs(cost_rate)
+    return Rotation(Inputs(spark, data_dir).series_history, Strategy(lookback, top_n)).net_of_costs(cost_rate)
 
 
 def momentum_stock_positions(
@@ -52,20 +52,20 @@ def momentum_stock_positions(
 ) -> DataFrame:
     """The held themes translated into monthly target weights per stock."""
     data = Inputs(spark, data_dir)
-    positions = Rotation(data.index_history, Strategy(lookback, top_n)).stock_positions(data.listed_members)
+    positions = Rotation(data.series_history, Strategy(lookback, top_n)).stock_positions(data.listed_members)
     return positions.join(data.listing, "code").select("month_end", "code", "name", "n_themes", "weight", "prev_weight")
 
 
 def momentum_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rotation backtested for a grid of lookbacks and portfolio sizes, all in one pass."""
-    return Backtest(Inputs(spark, data_dir).index_history).summary()
+    return Backtest(Inputs(spark, data_dir).series_history).summary()
 
 
 def walk_forward_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-sample return of choosing the rotation's parameters each month from past results only."""
-    return Backtest(Inputs(spark, data_dir).index_history).walk_forward()
+    return Backtest(Inputs(spark, data_dir).series_history).walk_forward()
 
 
 def momentum_quintiles(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
     """Whether the momentum score predicts: next month's theme returns by score quintile."""
-    return score_quintiles(Inputs(spark, data_dir).index_history, lookback)
+    return score_quintiles(Inputs(spark, data_dir).series_history, lookback)

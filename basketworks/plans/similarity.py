@@ -29,7 +29,7 @@ def similar_themes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_peers_approx(spark: SparkSession, data_dir: str, n_peers: int = peers.N_PEERS) -> DataFrame:
     """For every theme, the others whose daily returns move most like its own; a few true peers may be missed."""
     data = Inputs(spark, data_dir)
-    vectors = return_vectors(pack(data.index, "ret", key="theme"), "theme", data.open_days)
+    vectors = return_vectors(pack(data.series, "ret", key="theme"), "theme", data.open_days)
     return peers.correlated_peers(vectors, n_peers)
 
 

@@ -1,4 +1,4 @@
-"""The intermediate tables of the index, top pick and momentum studies, for following a figure step by step."""
+"""The intermediate tables of the series, top pick and momentum studies, for following a figure step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def theme_filter(spark: SparkSession, data_dir: str, theme: str | None = None) -
 
 
 def listed_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members that the hand-kept indices are built from: distinct, and present in the listing."""
+    """The members that the hand-kept series are built from: distinct, and present in the listing."""
     return Inputs(spark, data_dir).listed_members
 
 
@@ -52,12 +52,12 @@ def equal_weight_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theme days on which every member has a return."""
     data = Inputs(spark, data_dir)
-    return equal_weight.index_completeness(data.listed_members, data.closes).where("complete").drop("complete")
+    return equal_weight.series_completeness(data.listed_members, data.closes).where("complete").drop("complete")
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every theme on every date of the whole index, with nulls where it has no row of its own."""
-    return Inputs(spark, data_dir).index_history.aligned()
+    """Every theme on every date of the whole series, with nulls where it has no row of its own."""
+    return Inputs(spark, data_dir).series_history.aligned()
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,27 +118,27 @@ def order_winners(spark: SparkSession, data_dir: str, n_picks: int = picks.N_PIC
 
 def momentum_score(spark: SparkSession, data_dir: str, lookback: int = momentum.DEFAULT_STRATEGY.lookback) -> DataFrame:
     """The rise of each theme's cumulative return up to every month end on which it has a row."""
-    levels = Inputs(spark, data_dir).index_history.month_end_levels
+    levels = Inputs(spark, data_dir).series_history.month_end_levels
     return levels.select("month_end", "theme", momentum.momentum_score(lookback).alias("score"))
 
 
 def lag_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes held in each month, which are the best of the month before."""
-    portfolios = momentum.Rotation(Inputs(spark, data_dir).index_history).portfolios()
+    portfolios = momentum.Rotation(Inputs(spark, data_dir).series_history).portfolios()
     return portfolios.select("month_end", F.explode("themes").alias("theme"))
 
 
 def daily_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every theme and date, 1 if the rotation holds the theme, else 0."""
-    return momentum.Rotation(Inputs(spark, data_dir).index_history).allocation().select("trade_date", "theme", "held")
+    return momentum.Rotation(Inputs(spark, data_dir).series_history).allocation().select("trade_date", "theme", "held")
 
 
 def signal_returns_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each held theme adds to the rotation on each date."""
-    return momentum.Rotation(Inputs(spark, data_dir).index_history).contributions().drop(*momentum.STRATEGY)
+    return momentum.Rotation(Inputs(spark, data_dir).series_history).contributions().drop(*momentum.STRATEGY)
 
 
 def portfolio_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily return of every strategy in the parameter sweep."""
-    days = momentum.Backtest(Inputs(spark, data_dir).index_history).daily_returns()
+    days = momentum.Backtest(Inputs(spark, data_dir).series_history).daily_returns()
     return days.select(*momentum.STRATEGY, "trade_date", "ret")

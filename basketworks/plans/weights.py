@@ -16,11 +16,11 @@ def cap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_weighted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's daily and cumulative cap-weighted return, with a status for days that cannot be computed."""
     data = Inputs(spark, data_dir)
-    return cap_weight.theme_index(data.spells, data.stock_moves)
+    return cap_weight.theme_series(data.spells, data.stock_moves)
 
 
 def weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Same-day caps, previous-day caps and equal weights on identical members, exposing the index's look-ahead."""
+    """Same-day caps, previous-day caps and equal weights on identical members, exposing the series' look-ahead."""
     data = Inputs(spark, data_dir)
     return cap_weight.compare_weightings(data.spells, data.stock_moves)
 

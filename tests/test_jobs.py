@@ -3,7 +3,7 @@
 import pytest
 
 from basketworks.jobs import archive, closes, landing, series, studies
-from basketworks.plans.indices_sql import EQUAL_WEIGHTED_SERIES
+from basketworks.plans.baskets_sql import EQUAL_WEIGHTED_SERIES
 from basketworks.sinks.folders import read_published
 from basketworks.sinks.tables import AppendTable
 from basketworks.sources import schemas

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from basketworks.models import clusters, peers, regimes, risk_parity
-from basketworks.plans import indices, learning, similarity, weights
+from basketworks.plans import baskets, learning, similarity, weights
 from basketworks.plans.inputs_sql import CLOSES, HAND_KEPT_SERIES, LISTED, STOCK_RETURNS
 from basketworks.plans.rotation_sql import HAND_KEPT_ROTATION
 from basketworks.sources import schemas
@@ -163,7 +163,7 @@ def test_return_forecasts_match_a_least_squares_fit_per_month(spark, data_dir):
 def test_quantile_estimates_are_values_near_the_right_position(spark, data_dir):
     sql = f"WITH {CLOSES}, {STOCK_RETURNS}, {LISTED} FROM listed JOIN stock_returns USING (code) WHERE prev_close > 0"
     values = run_sql(sql, data_dir).to_pandas().groupby("theme")["ret"].apply(np.sort)
-    found = indices.return_quantiles_approx(spark, data_dir).collect()
+    found = baskets.return_quantiles_approx(spark, data_dir).collect()
     assert {row["theme"]: row["n_returns"] for row in found} == values.map(len).to_dict()
     for row, (name, q) in itertools.product(found, {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items()):
         positions = np.flatnonzero(values[row["theme"]] == row[name]) + 1
@@ -228,7 +228,7 @@ def test_regime_probabilities_equal_a_sum_over_all_paths():
     np.testing.assert_allclose(beliefs[:, 0], expected / expected.sum(axis=1, keepdims=True))
 
 
-def test_every_index_row_gets_a_regime(spark, awkward_dir):
+def test_every_series_row_gets_a_regime(spark, awkward_dir):
     labelled = learning.theme_regimes(spark, awkward_dir).where("regime IN ('calm', 'rally', 'crash')")
     expected = run_sql(f"WITH {HAND_KEPT_SERIES} SELECT theme, trade_date, ret FROM series", awkward_dir)
     assert_same_table(labelled.select("theme", "trade_date", "ret"), expected)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from basketworks.operators import picks, prices
-from basketworks.plans import documents, indices, rotation, weights
+from basketworks.plans import baskets, documents, rotation, weights
 from basketworks.plans.inputs import Inputs
 from tests.builders import day
 
@@ -42,14 +42,14 @@ def test_top_picks_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"Exchange hashpartitioning\(theme.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-@pytest.mark.parametrize("report", [indices.aligned_close_panel, weights.cap_weights, rotation.allocation_history])
+@pytest.mark.parametrize("report", [baskets.aligned_close_panel, weights.cap_weights, rotation.allocation_history])
 def test_the_largest_results_are_unpacked_after_the_last_shuffle(spark, sample_dir, plan_of, report):
     plan = plan_of(report(spark, sample_dir))
-    assert not re.search("Exchange|Sort |Join", plan[: plan.index("Generate")])
+    assert not re.search("Exchange|Sort |Join", plan[: plan.series("Generate")])
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan)
 
 
-def test_the_index_is_summed_where_its_members_are_unpacked(spark, sample_dir, plan_of):
-    plan = plan_of(indices.equal_weighted_series(spark, sample_dir))
+def test_the_series_is_summed_where_its_members_are_unpacked(spark, sample_dir, plan_of):
+    plan = plan_of(baskets.equal_weighted_series(spark, sample_dir))
     assert re.search(r"partial_sum\(ret.*\n.*Generate inline", plan)
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|SinglePartition", plan)

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from basketworks.plans import indices, leaders, rotation, weights
+from basketworks.plans import baskets, leaders, rotation, weights
 from tests.builders import awkward_tables, day, write_market
 from tests.compare import assert_same_table
 
@@ -16,18 +16,18 @@ def with_closes(folder, scale) -> str:
     return write_market(folder, **tables | {"prices": prices})
 
 
-def test_row_order_and_repeats_change_no_index(spark, awkward_dir, tmp_path):
+def test_row_order_and_repeats_change_no_series(spark, awkward_dir, tmp_path):
     tables, rng = awkward_tables(), random.Random(2)
     for name in ("prices", "members", "holdings", "market_snapshots"):
         tables[name] = rng.sample(tables[name] * 2, 2 * len(tables[name]))
     shuffled_dir = write_market(tmp_path, **tables)
-    for report in (indices.equal_weighted_series, weights.cap_weighted_series):
+    for report in (baskets.equal_weighted_series, weights.cap_weighted_series):
         assert_same_table(report(spark, shuffled_dir), report(spark, awkward_dir))
 
 
-def test_rescaling_a_stock_changes_no_index(spark, awkward_dir, tmp_path):
+def test_rescaling_a_stock_changes_no_series(spark, awkward_dir, tmp_path):
     rescaled_dir = with_closes(tmp_path, lambda code, _: 1 + int(code) % 7)
-    assert_same_table(*(indices.equal_weighted_series(spark, folder) for folder in (rescaled_dir, awkward_dir)))
+    assert_same_table(*(baskets.equal_weighted_series(spark, folder) for folder in (rescaled_dir, awkward_dir)))
 
 
 def test_the_prices_of_a_month_never_affect_what_it_holds(spark, awkward_dir, tmp_path):

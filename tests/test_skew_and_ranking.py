@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketworks.operators import histories, ranking, skew, timelines
-from basketworks.operators.equal_weight import theme_index
+from basketworks.operators.equal_weight import theme_series
 from tests.builders import day, frame
 from tests.compare import assert_rows, assert_same_table
 
@@ -87,8 +87,8 @@ def test_equal_baskets_get_identical_series_however_wild_the_prices(spark):
     pairs = [(str(theme), code) for theme in range(30) for code in "abc"]
     members = frame(spark, "theme string, code string", rng.sample(pairs, len(pairs)))
     days = [(code, day(f"2021-01-{n}"), rng.lognormvariate(0, 3)) for code in "abc" for n in range(10, 30)]
-    index = theme_index(members, frame(spark, "code string, trade_date date, close double", days))
-    assert index.drop("theme").distinct().count() == 20
+    series = theme_series(members, frame(spark, "code string, trade_date date, close double", days))
+    assert series.drop("theme").distinct().count() == 20
 
 
 @pytest.mark.parametrize("key", ["hot", None])

@@ -23,7 +23,7 @@ def test_the_latest_usable_delivery_wins_and_ties_take_the_highest_close(spark):
     assert_rows(closes.select("code", "close", "n_rows", "n_unusable"), [("A", 5.0, 7, 3)])
 
 
-def test_a_gap_and_a_late_listing_in_an_equal_weighted_index(spark):
+def test_a_gap_and_a_late_listing_in_an_equal_weighted_series(spark):
     grid = {
         "2021-01-04": [100, 200, None],
         "2021-01-05": [130, None, None],
@@ -32,8 +32,8 @@ def test_a_gap_and_a_late_listing_in_an_equal_weighted_index(spark):
     }
     members, closes = basket(spark, "ABC"), prices.clean_closes(frame(spark, schemas.PRICES, price_grid("ABC", grid)))
 
-    index = equal_weight.theme_index(members, closes).selectExpr("day(trade_date)", "n_members", "ret", "cum_ret")
-    assert_rows(index, [(4, 3, 0.0, 0.0), (5, 3, 0.1, 0.1), (6, 3, 0.1, 0.21), (7, 3, -0.1, 0.089)])
+    series = equal_weight.theme_series(members, closes).selectExpr("day(trade_date)", "n_members", "ret", "cum_ret")
+    assert_rows(series, [(4, 3, 0.0, 0.0), (5, 3, 0.1, 0.1), (6, 3, 0.1, 0.21), (7, 3, -0.1, 0.089)])
     last_day = constituents.aligned_panel(members, closes).where("trade_date = '2021-01-07'")
     assert_rows(last_day.select("code", "cum_ret"), [("A", -0.35), ("B", 0.3), ("C", 0.2)])
 
@@ -107,8 +107,8 @@ def test_momentum_ranks_differences_of_cumulative_returns_and_holds_a_month_late
         for end, ret in zip(ends, rets, strict=True):
             level *= 1 + ret
             rows.append((theme, day(end), ret, level - 1))
-    index = frame(spark, "theme string, trade_date date, ret double, cum_ret double", rows)
-    rotation = momentum.Rotation(momentum.IndexHistory(index))
+    series = frame(spark, "theme string, trade_date date, ret double, cum_ret double", rows)
+    rotation = momentum.Rotation(momentum.SeriesHistory(series))
     fund = {"2021-01-28": [100], "2021-02-26": [110], "2021-03-31": [99], "2021-04-30": [99]}
     compared = rotation.against_benchmark(prices.clean_closes(frame(spark, schemas.PRICES, price_grid("F", fund))))
 
