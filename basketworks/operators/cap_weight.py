@@ -5,16 +5,19 @@ the day before the weights are taken. Weights use the same day's closing caps, w
 `compare_weightings` shows by how much. Caps are summed as doubles because a wide theme can overflow a bigint.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.dates import month_start
 from basketworks.functions.returns import by_date, cumulative, or_zero, simple_return
-from basketworks.operators.histories import member_rows, pack, scattered_member_rows
+from basketworks.operators.histories import member_rows, pack
 from basketworks.operators.holdings import in_force
-from basketworks.operators.skew import salted_join
+from basketworks.operators.skew import narrow_join, with_slices
 from basketworks.operators.timelines import pack_timelines, value_on
-from basketworks.operators.trading_calendar import describe_days, on_days
+from basketworks.operators.trading_calendar import day_table, on_days
 from basketworks.workspace import materialize
 
 STOCK_DAY = ["code", "trade_date"]
@@ -57,14 +60,16 @@ def total(amount: str) -> Column:
     return F.sum(F.col(amount).cast("double"))
 
 
-def weighted_members(spells: DataFrame, histories: DataFrame, theme_caps: DataFrame) -> DataFrame:
-    """`member_days` with each member's `weight`, on the theme days that have a `theme_cap`.
+def weighted_members(spells: DataFrame, histories: DataFrame, theme_cap: Column, *summed: str) -> DataFrame:
+    """`member_days` with each member's `weight`, on the theme days for which the aggregate `theme_cap` is not null.
 
-    Each member carries its theme's totals as a timeline, so the large result is not joined, sorted or shuffled.
+    The totals need only the `summed` values of the histories. They go back to the tasks that hold the theme as one
+    timeline each, so the large result is not joined, sorted or shuffled.
     """
-    timelines = materialize(pack_timelines(theme_caps, "theme", "theme_cap"))
-    members = salted_join(spells, timelines, ["theme"], spread_by="code")
-    days = scattered_member_rows(members, histories).where(in_force())
+    sliced = materialize(with_slices(spells, ["theme"], spread_by="code"))
+    caps = member_days(sliced, histories.select(*STOCK_DAY, *summed)).groupBy(*THEME_DAY).agg(theme_cap.alias("cap"))
+    timelines = sliced.select("theme", "slice").distinct().join(pack_timelines(caps, "theme", "cap"), "theme")
+    days = member_rows(sliced, histories, materialize(timelines)).where(in_force())
     weighted = days.select("theme", *histories.columns, (F.col("market_cap") / value_on("trade_date")).alias("weight"))
     return weighted.where(F.col("weight").isNotNull())
 
@@ -72,20 +77,21 @@ def weighted_members(spells: DataFrame, histories: DataFrame, theme_caps: DataFr
 def weights(spells: DataFrame, snapshots: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Every member's closing report and its share of the theme's market cap on every trading day."""
     reports = materialize(pack(usable_reports(snapshots, trading_days), *REPORT_VALUES))
-    days = member_days(spells, reports.select(*STOCK_DAY, "market_cap")).groupBy(*THEME_DAY)
-    caps = days.agg(total("market_cap").alias("theme_cap"))
-    return weighted_members(spells, reports, caps).select(*THEME_DAY, "code", *REPORT_VALUES, "weight")
+    weighted = weighted_members(spells, reports, total("market_cap"), "market_cap")
+    return weighted.select(*THEME_DAY, "code", *REPORT_VALUES, "weight")
 
 
-def stock_moves(snapshots: DataFrame, closes: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """Per stock and trading day with a positive `market_cap`, its move since the previous trading day.
+def stock_moves(snapshots: DataFrame, closes: DataFrame, open_days: Sequence[date]) -> DataFrame:
+    """Per stock and each of the sorted `open_days` with a positive `market_cap`, its move since the one before.
 
     `ret` is null without a close on that base day and 0 without one today; `has_close` tells the latter. `base_cap`
     is the positive market cap on the base day, if there is one.
     """
-    caps = usable_reports(snapshots, trading_days).select(*STOCK_DAY, "market_cap")
-    calendar = describe_days(trading_days).select("trade_date", "base_day")
-    days = caps.join(closes.select(*STOCK_DAY, "close"), STOCK_DAY, "full").join(F.broadcast(calendar), "trade_date")
+    caps = snapshots.where(F.col("market_cap") > 0).select(*STOCK_DAY, "market_cap").distinct()
+    known = caps.unionByName(closes.select(*STOCK_DAY, "close"), allowMissingColumns=True)
+    calendar = day_table(snapshots.sparkSession, open_days)
+    by_day = known.join(F.broadcast(calendar), "trade_date").repartition("code").groupBy(*STOCK_DAY, "base_day")
+    days = by_day.agg(F.max("market_cap").alias("market_cap"), F.max("close").alias("close"))
 
     def on_base_day(value: str) -> Column:
         stock = by_date("code")
@@ -105,19 +111,24 @@ def _weighted_return(cap: str) -> Column:
     return F.sum(F.col(cap) * F.col("ret")) / total(cap)
 
 
-def _status() -> Column:
+def day_status() -> Column:
     """Aggregate: whether a theme day can be computed. One member without a base close rejects it."""
     return F.when(F.bool_or(F.col("ret").isNull()), "no_base").when(F.bool_or("has_close"), "ok").otherwise("no_close")
 
 
+def _judged_return() -> list[Column]:
+    rtn = F.when(day_status() == "ok", _weighted_return("market_cap"))
+    return [F.count("*").alias("n_members"), day_status().alias("status"), rtn.alias("rtn")]
+
+
 def theme_returns(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """Per theme and date, `n_members`, a `status` and, where that is ok, the cap-weighted one-day return `rtn`."""
-    days = member_days(spells, pack(moves, *MOVE_VALUES)).groupBy(*THEME_DAY)
-    return days.agg(
-        F.count("*").alias("n_members"),
-        _status().alias("status"),
-        F.when(_status() == "ok", _weighted_return("market_cap")).alias("rtn"),
-    )
+    return member_days(spells, pack(moves, *MOVE_VALUES)).groupBy(*THEME_DAY).agg(*_judged_return())
+
+
+def one_day_returns(members: DataFrame, moves: DataFrame) -> DataFrame:
+    """`theme_returns` for distinct (theme, code) pairs and the moves of a single date, which need no histories."""
+    return narrow_join(members, moves, ["code"], spread_by="theme").groupBy("theme").agg(*_judged_return())
 
 
 def theme_series(spells: DataFrame, moves: DataFrame) -> DataFrame:
@@ -129,7 +140,7 @@ def compare_weightings(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """Each computable theme day's return under same-day caps, previous-day caps and equal weights."""
     days = member_days(spells, pack(moves, *MOVE_VALUES, "base_cap")).groupBy(*THEME_DAY)
     compared = days.agg(
-        _status().alias("status"),
+        day_status().alias("status"),
         _weighted_return("market_cap").alias("same_day_ret"),
         _weighted_return("base_cap").alias("prior_day_ret"),
         F.avg("ret").alias("equal_ret"),
@@ -140,9 +151,8 @@ def compare_weightings(spells: DataFrame, moves: DataFrame) -> DataFrame:
 def weighted_moves(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """Each member's `weight` and `ret` on its theme's computable days."""
     histories = materialize(pack(moves, *MOVE_VALUES))
-    days = member_days(spells, histories).groupBy(*THEME_DAY)
-    caps = days.agg(F.when(_status() == "ok", total("market_cap")).alias("theme_cap"))
-    return weighted_members(spells, histories.drop("has_close"), caps).select(*THEME_DAY, "code", "weight", "ret")
+    theme_cap = F.when(day_status() == "ok", total("market_cap"))
+    return weighted_members(spells, histories, theme_cap, *MOVE_VALUES).select(*THEME_DAY, "code", "weight", "ret")
 
 
 def monthly_contributions(spells: DataFrame, moves: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How the members of each theme performed, day by day."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +12,7 @@ from basketworks.functions.returns import before, by_date, or_zero, simple_retur
 from basketworks.operators.histories import member_histories, pack
 from basketworks.operators.prices import daily_returns, return_histories
 from basketworks.operators.ranking import with_position
-from basketworks.operators.skew import salted_join
+from basketworks.operators.skew import salted_join, spread
 from basketworks.operators.timelines import date_at, pack_timelines, slot_on, value_at
 from basketworks.workspace import materialize
 
@@ -30,16 +32,19 @@ def _theme_dates(members: DataFrame, timelines: DataFrame) -> DataFrame:
     return days.groupBy("theme").agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
 
 
-def aligned_panel(members: DataFrame, closes: DataFrame) -> DataFrame:
+def aligned_panel(members: DataFrame, closes: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
     """One row per member and date of its theme, with the last close carried across gaps.
 
     Adds `trade_date`, that day's `close`, `filled_close` and its date `filled_from`, and `ret` and `cum_ret`, which
     are 0 until the member's first close. The panel is the largest table here, so it is neither shuffled nor sorted:
-    each member receives its theme's dates and its own history, and looks up every date in constant time.
+    each member receives its theme's dates and its own history, and looks up every date in constant time. The rows
+    arise in all tasks, those of members that are equal in `gather_by` in the same one.
     """
     timelines = materialize(pack_timelines(closes, "code", "close"))
     dated = salted_join(members, materialize(_theme_dates(members, timelines)), ["theme"], spread_by="code")
-    packed = salted_join(dated, timelines, ["code"], spread_by="theme", how="left")
+    packed = salted_join(dated, timelines, ["code"], spread_by="theme", how="left", expands=not gather_by)
+    if gather_by:
+        packed = spread(packed, *gather_by)
     days = packed.withColumn("trade_date", F.explode("dates")).withColumn("slot", slot_on("trade_date"))
 
     slot = F.col("slot")
@@ -68,9 +73,6 @@ def breadth(members: DataFrame, closes: DataFrame) -> DataFrame:
     median = (F.col("lower") + F.col("upper")) / 2
     whole = slices.where("n_slices = 1").select(*day, *BREADTH_COUNTS, median.alias("median_ret"))
     parts = slices.where("n_slices > 1")
-    if parts.isEmpty():
-        return whole
-
     totals = parts.groupBy(*day).agg(
         *[F.sum(name).alias(name) for name in BREADTH_COUNTS], F.min("lower").alias("low"), F.max("upper").alias("high")
     )
@@ -118,25 +120,9 @@ def _middle_positions(n: Column) -> tuple[Column, Column]:
 
 
 def return_quantiles(members: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per theme, the count and quantiles of all its members' daily returns.
-
-    They are exact for a theme that fits one slice, and estimated from mergeable sketches for a wider one.
-    """
+    """Per theme, the exact count of all its members' daily returns, and their quantiles from a mergeable sketch."""
     observed = return_histories(closes).select("code", F.slice("ret", 2, F.size("ret")).alias("ret"))
-    slices = member_histories(members, observed).groupBy("theme", "slice", "n_slices")
-    slices = slices.agg(F.sort_array(F.flatten(F.collect_list("ret"))).alias("rets"))
-    exact = F.array(*[F.get("rets", F.ceil(q * F.size("rets")).cast("int") - 1) for q in QUANTILES.values()])
-    summaries = slices.select(
-        "theme",
-        F.size("rets").alias("n_values"),
-        F.when(F.col("n_slices") == 1, exact).alias("exact"),
-        F.when(F.col("n_slices") > 1, F.col("rets")).alias("rets"),
-    )
-    values = summaries.select("theme", "n_values", "exact", F.posexplode_outer("rets").alias("offset", "ret"))
+    values = member_histories(members, observed).select("theme", F.explode("ret").alias("ret"))
     sketched = F.percentile_approx("ret", list(QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
-    themes = values.groupBy("theme").agg(
-        F.sum(F.when(or_zero("offset") == 0, F.col("n_values"))).alias("n_returns"),
-        F.coalesce(F.max("exact"), sketched).alias("quantiles"),
-    )
-    quantiles = [F.get("quantiles", i).alias(name) for i, name in enumerate(QUANTILES)]
-    return themes.where("n_returns > 0").select("theme", "n_returns", *quantiles)
+    quantiles = [F.get(sketched, i).alias(name) for i, name in enumerate(QUANTILES)]
+    return values.groupBy("theme").agg(F.count("*").alias("n_returns"), *quantiles)

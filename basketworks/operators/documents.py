@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketworks.functions import codes
 from basketworks.operators.ranking import with_position
+from basketworks.operators.skew import spread
 from basketworks.sources.pages import first_column_cells
 from basketworks.sources.workbooks import constituent_sheet
 
@@ -115,7 +116,7 @@ def parse_workbooks(workbooks: DataFrame) -> DataFrame:
     A zipped file costs far more to parse than to move, so the files are spread over all tasks first.
     """
     others = [name for name in workbooks.columns if name != "content"]
-    parsed = workbooks.repartition("path").withColumn("sheet", constituent_sheet("content"))
+    parsed = spread(workbooks, *others).withColumn("sheet", constituent_sheet("content"))
     return parsed.select(*others, "sheet.rows", "sheet.error")
 
 
@@ -133,11 +134,15 @@ def member_sheets(workbooks: DataFrame) -> DataFrame:
 
 
 def current_workbooks(themes: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Every workbook theme with the member `rows` of its file, or the `reason` it has none."""
+    """Every workbook theme with the member `rows` of its file, or the `reason` it has none.
+
+    Further columns of the file, such as its `download_id`, are kept.
+    """
     expected = catalog_themes(themes, "workbook").withColumn("path", codes.workbook_path("theme"))
     files = workbooks.withColumn("landed", F.lit(True))
     reason = F.when(F.col("landed").isNull(), "missing").otherwise(F.col("reason"))
-    return member_sheets(expected.join(files, "path", "left")).select("theme", "rows", reason.alias("reason"))
+    sheets = member_sheets(expected.join(files, "path", "left"))
+    return sheets.select("theme", *workbooks.drop("path", "content").columns, "rows", reason.alias("reason"))
 
 
 def holding_columns() -> list[Column]:

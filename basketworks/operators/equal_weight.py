@@ -17,7 +17,7 @@ from basketworks.operators.prices import daily_returns, return_histories, usable
 RESTATEMENT_TOLERANCE = 1e-9
 
 
-def _theme_days(members: DataFrame, histories: DataFrame, *totals: Column) -> DataFrame:
+def theme_days(members: DataFrame, histories: DataFrame, *totals: Column) -> DataFrame:
     """Aggregate the members' rows by theme and date, and add the theme's `n_members`."""
     days = member_rows(members, histories).groupBy("theme", "trade_date").agg(*totals)
     return days.join(theme_sizes(members), "theme")
@@ -29,7 +29,7 @@ def theme_returns(members: DataFrame, histories: DataFrame, *flags: str) -> Data
     `histories` hold `ret` and any boolean `flags`; a flag is true for a theme day if it is for any member.
     """
     totals = [F.count("*").alias("n_priced"), F.sum("ret").alias("ret"), *[F.bool_or(f).alias(f) for f in flags]]
-    days = _theme_days(members, histories, *totals)
+    days = theme_days(members, histories, *totals)
     mean = F.col("ret") / F.col("n_members")
     return days.select("theme", "trade_date", "n_members", "n_priced", mean.alias("ret"), *flags)
 
@@ -43,7 +43,7 @@ def theme_series(members: DataFrame, closes: DataFrame) -> DataFrame:
 def series_completeness(members: DataFrame, closes: DataFrame) -> DataFrame:
     """The series' daily `ret` with `complete`: whether every member already had a close before that date."""
     histories = pack(daily_returns(closes).withColumn("debut", F.col("prev_close").isNull()), "ret", "debut")
-    days = _theme_days(members, histories, F.sum("ret").alias("ret"), F.count_if("debut").alias("n_debuts"))
+    days = theme_days(members, histories, F.sum("ret").alias("ret"), F.count_if("debut").alias("n_debuts"))
     n_started = or_zero(F.sum("n_debuts").over(before(by_date("theme"))))
     return days.select(
         "theme",
@@ -84,7 +84,7 @@ def restatements(members: DataFrame, prices: DataFrame, tolerance: float = RESTA
     base = F.last(close, ignorenulls=True).over(before(by_date("code")))
     on_time_ret = F.when(close.isNotNull(), or_zero(simple_return(close, base)))
     histories = pack(daily_returns(closes).withColumn("on_time", on_time_ret), "ret", "on_time")
-    days = _theme_days(members, histories, F.sum("ret").alias("ret"), F.sum("on_time").alias("on_time")).select(
+    days = theme_days(members, histories, F.sum("ret").alias("ret"), F.sum("on_time").alias("on_time")).select(
         "theme",
         "trade_date",
         (F.col("on_time") / F.col("n_members")).alias("on_time_ret"),

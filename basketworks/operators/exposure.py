@@ -5,13 +5,23 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.functions.returns import by_date
-from basketworks.operators.cap_weight import THEME_DAY, distinct_reports, member_days, total, usable_reports
+from basketworks.functions.dates import month_start
+from basketworks.functions.returns import by_date, or_zero
+from basketworks.operators.cap_weight import (
+    MOVE_VALUES,
+    STOCK_DAY,
+    THEME_DAY,
+    distinct_reports,
+    member_days,
+    total,
+    usable_reports,
+)
 from basketworks.operators.documents import BLANK_CELL
 from basketworks.operators.histories import pack
-from basketworks.operators.holdings import UNKNOWN, reviewed_holdings
+from basketworks.operators.holdings import UNKNOWN, on_days_in_force, reviewed_holdings
+from basketworks.operators.membership import with_listing
 from basketworks.operators.ranking import first_rows
-from basketworks.operators.skew import salted_join
+from basketworks.operators.skew import lookup_join, salted_join, spread
 from basketworks.operators.trading_calendar import on_days
 from basketworks.workspace import materialize
 
@@ -27,24 +37,26 @@ def _largest(members: DataFrame, n: int) -> DataFrame:
 
 
 def concentration(spells: DataFrame, snapshots: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """Per theme and date, the weight of its largest member and its five largest, and its effective member count."""
+    """Per theme and date, the weight of its largest member and its five largest, and its effective member count.
+
+    One pass sums each slice of a theme and keeps its five largest members; the slices are merged afterwards.
+    """
     members = member_days(spells, pack(usable_reports(snapshots, trading_days), "market_cap"))
-    cap = F.col("market_cap").cast("double")
-    themes = members.groupBy(*THEME_DAY).agg(
-        F.count("*").alias("n_members"), F.sum(cap).alias("theme_cap"), F.sum(cap * cap).alias("squares")
+    cap, largest_first = F.col("market_cap").cast("double"), F.struct((-F.col("market_cap")).alias("minus_cap"), "code")
+    slices = members.groupBy(*THEME_DAY, "slice").agg(
+        F.count("*").alias("n_members"),
+        F.sum(cap).alias("cap"),
+        F.sum(cap * cap).alias("squares"),
+        F.slice(F.sort_array(F.collect_list(largest_first)), 1, 5).alias("leaders"),
     )
-    leaders = _largest(members, 5).groupBy(*THEME_DAY)
-    leaders = leaders.agg(
-        F.min_by("code", "position").alias("top_code"), F.max(cap).alias("top_cap"), F.sum(cap).alias("top5_cap")
-    )
-    theme_cap = F.col("theme_cap")
-    return themes.join(leaders, THEME_DAY).select(
-        *THEME_DAY,
-        "n_members",
-        "top_code",
-        (F.col("top_cap") / theme_cap).alias("top_weight"),
-        (F.col("top5_cap") / theme_cap).alias("top5_weight"),
-        (theme_cap * theme_cap / F.col("squares")).alias("effective_members"),
+    theme_cap, leaders = F.sum("cap"), F.slice(F.sort_array(F.flatten(F.collect_list("leaders"))), 1, 5)
+    top5_cap = F.aggregate(leaders, F.lit(0.0), lambda so_far, leader: so_far - leader["minus_cap"])
+    return slices.groupBy(*THEME_DAY).agg(
+        F.sum("n_members").alias("n_members"),
+        leaders[0]["code"].alias("top_code"),
+        (-leaders[0]["minus_cap"] / theme_cap).alias("top_weight"),
+        (top5_cap / theme_cap).alias("top5_weight"),
+        (theme_cap * theme_cap / F.sum("squares")).alias("effective_members"),
     )
 
 
@@ -89,7 +101,8 @@ def sector_weights(holdings: DataFrame, snapshots: DataFrame, days: DataFrame) -
     lists = reviewed_holdings(labelled).select(
         "theme", "code", "labels.*", F.col("last_update").alias("valid_from"), F.col("next_update").alias("valid_to")
     )
-    members = member_days(materialize(lists), pack(usable_reports(snapshots, days), "market_cap"))
+    caps = usable_reports(snapshots, days).select(*STOCK_DAY, "market_cap")
+    members = salted_join(on_days_in_force(materialize(lists), days), caps, STOCK_DAY, spread_by="theme")
     sector = [*THEME_DAY, "sector"]
     levels = members.groupingSets([[*sector, "industry_group"], sector, THEME_DAY], *sector, "industry_group")
     levels = materialize(levels.agg(F.count("*").alias("n_members"), total("market_cap").alias("cap")))
@@ -104,6 +117,39 @@ def sector_weights(holdings: DataFrame, snapshots: DataFrame, days: DataFrame) -
     )
 
 
+def attribution(spells: DataFrame, moves: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each theme's monthly lead over the cap-weighted market, by sector (Brinson and Fachler).
+
+    `allocation` is what holding more or less of a sector than the market earned, and `selection` what its choice of
+    stocks in the sector did. Over a theme's computable days, the two add up to its returns minus the market's.
+    """
+    stocks = materialize(moves.join(listing.select("code", "sector"), "code", "left").fillna({"sector": UNKNOWN}))
+    sums = [total("market_cap").alias("cap"), F.sum(F.col("market_cap") * F.col("ret")).alias("gain")]
+    sectors = stocks.where("ret IS NOT NULL").groupBy("trade_date", "sector").agg(*sums)
+    market = sectors.groupBy("trade_date").agg(
+        F.sum("cap").alias("market_cap"),
+        (F.sum("gain") / F.sum("cap")).alias("market_ret"),
+        F.collect_list(F.struct("sector", "cap", "gain")).alias("sectors"),
+    )
+    labelled = materialize(with_listing(spells, listing, "sector").fillna({"sector": UNKNOWN}))
+    held = member_days(labelled, pack(stocks, *MOVE_VALUES)).groupBy(*THEME_DAY, "sector")
+    held = held.agg(*sums, F.bool_or("has_close").alias("has_close"), F.expr("bool_and(ret IS NOT NULL) AS has_base"))
+    days = held.groupBy(*THEME_DAY).agg(
+        (F.bool_or("has_close") & F.bool_and("has_base")).alias("ok"),
+        F.sum("cap").alias("theme_cap"),
+        F.map_from_entries(F.collect_list(F.struct("sector", F.struct("cap", "gain")))).alias("held"),
+    )
+    compared = lookup_join(spread(days.where("ok"), "theme"), materialize(market), ["trade_date"], spread_by="theme")
+    by_sector = compared.select("*", F.inline("sectors")).withColumn("held", F.try_element_at("held", "sector"))
+
+    held_cap, sector_ret = or_zero("held.cap"), F.col("gain") / F.col("cap")
+    overweight = held_cap / F.col("theme_cap") - F.col("cap") / F.col("market_cap")
+    return by_sector.groupBy("theme", month_start("trade_date").alias("month_start"), "sector").agg(
+        F.sum(overweight * (sector_ret - F.col("market_ret"))).alias("allocation"),
+        F.sum((or_zero("held.gain") - held_cap * sector_ret) / F.col("theme_cap")).alias("selection"),
+    )
+
+
 def liquidity(
     spells: DataFrame, snapshots: DataFrame, trading_days: DataFrame, baseline_days: int = SURGE_BASELINE_DAYS
 ) -> DataFrame:

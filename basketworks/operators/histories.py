@@ -1,4 +1,4 @@
-"""Joining theme members to daily stock data without shuffling the result.
+"""Joining theme members to daily stock data in packed form.
 
 Members x dates is by far the largest table in this library. So a stock's rows are first packed into a *history*: one
 row with an array per column, each no longer than the calendar. Histories are what is joined and shuffled, and they
@@ -8,7 +8,7 @@ are unpacked only in the task that aggregates or writes them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.operators.skew import salted_join, with_slices
+from basketworks.operators.skew import salted_join, spread, with_slices
 
 
 def pack(rows: DataFrame, *values: str, key: str = "code") -> DataFrame:
@@ -31,20 +31,21 @@ def member_histories(members: DataFrame, histories: DataFrame) -> DataFrame:
 
     Members come in code order, so sums do not depend on the order of arrival and equal baskets get equal results.
     """
-    sliced = with_slices(members, ["theme"], spread_by="code")
+    sliced = members if "slice" in members.columns else with_slices(members, ["theme"], spread_by="code")
     joined = salted_join(sliced, histories, ["code"], spread_by="theme")
-    return joined.repartition("theme", "slice").sortWithinPartitions("theme", "slice", "code")
+    return spread(joined, "theme", "slice").sortWithinPartitions("theme", "slice", "code")
 
 
-def member_rows(members: DataFrame, histories: DataFrame) -> DataFrame:
+def member_rows(members: DataFrame, histories: DataFrame, per_slice: DataFrame | None = None) -> DataFrame:
     """One row per member and date of its history, laid out for aggregating by theme.
 
     A theme's rows arise in one task, or in one per slice, so an aggregate by theme and date is all but finished
-    before its shuffle.
+    before its shuffle. `per_slice` has one row per (theme, slice), which is attached there and travels only once.
     """
-    return _unpack(member_histories(members, histories), histories)
+    gathered = member_histories(members, histories)
+    return _unpack(gathered if per_slice is None else gathered.join(per_slice, ["theme", "slice"], "left"), histories)
 
 
 def scattered_member_rows(members: DataFrame, histories: DataFrame) -> DataFrame:
     """`member_rows` without gathering the themes, for results that stay per member."""
-    return _unpack(salted_join(members, histories, ["code"], spread_by="theme"), histories)
+    return _unpack(salted_join(members, histories, ["code"], spread_by="theme", expands=True), histories)

@@ -7,8 +7,8 @@ from basketworks.functions.dates import month_start
 from basketworks.functions.returns import by_date, compounded, or_zero, so_far
 from basketworks.operators.histories import member_rows
 from basketworks.operators.prices import return_histories
-from basketworks.operators.skew import salted_join
-from basketworks.operators.trading_calendar import for_each_day
+from basketworks.operators.skew import filter_join, salted_join
+from basketworks.operators.trading_calendar import date_span
 from basketworks.workspace import materialize
 
 UNKNOWN = "unknown"
@@ -21,6 +21,17 @@ def in_force(day: str = "trade_date") -> Column:
     return (F.col(day) >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col(day) < F.col("valid_to")))
 
 
+def on_days_in_force(lists: DataFrame, days: DataFrame) -> DataFrame:
+    """Repeat each row for the `days` from its `valid_from` up to its `valid_to`, visiting only the months between."""
+    calendar = days.groupBy(month_start("trade_date").alias("_month")).agg(F.collect_list("trade_date").alias("_days"))
+    first, last = (F.lit(day).cast("date") for day in date_span(days, "trade_date"))
+    since, until = month_start(F.greatest("valid_from", first)), F.least("valid_to", last)
+    n_later = F.months_between(month_start(until), since).cast("int")
+    months = lists.where(since <= until).withColumn("_month", F.explode(F.sequence(F.lit(0), n_later)))
+    dated = months.withColumn("_month", F.add_months(since, "_month")).join(F.broadcast(calendar), "_month")
+    return dated.select(*lists.columns, F.explode("_days").alias("trade_date")).where(in_force())
+
+
 def reviews(holdings: DataFrame) -> DataFrame:
     """One row per theme and `last_update`, with its `prev_update` and `next_update`."""
     theme = by_date("theme", day="last_update")
@@ -39,7 +50,7 @@ def reviewed_holdings(holdings: DataFrame) -> DataFrame:
 def latest_members(holdings: DataFrame) -> DataFrame:
     """The distinct (theme, code) pairs of each theme's last list."""
     last_reviews = holdings.groupBy("theme").agg(F.max("last_update").alias("last_update"))
-    last_lists = holdings.join(last_reviews, ["theme", "last_update"], "left_semi")
+    last_lists = filter_join(holdings, last_reviews, ["theme", "last_update"], "code", "left_semi")
     return last_lists.select("theme", "code").dropna().distinct()
 
 
@@ -107,7 +118,7 @@ def compare_member_histories(holdings: DataFrame, closes: DataFrame, trading_day
         "n_members",
         F.max_by("n_members", "last_update").over(Window.partitionBy("theme")).alias("n_latest"),
     )
-    days = for_each_day(lists, trading_days).where(in_force()).join(totals, ["theme", "trade_date"], "left")
+    days = on_days_in_force(lists, trading_days).join(totals, ["theme", "trade_date"], "left")
     return days.groupBy("theme").agg(
         F.count("*").alias("n_days"),
         compounded(or_zero(F.try_divide("total_in_force", "n_members"))).alias("point_in_time_ret"),

@@ -1,31 +1,50 @@
 """Wide layouts and chart data. Everything is computed on long tables; pivoting is only ever the last step."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.operators.constituents import aligned_panel
 from basketworks.operators.ranking import with_position
 from basketworks.workspace import materialize
 
 PANEL_WIDTH = 20
 
 
+def with_places(series: DataFrame, sheet: Sequence[str], key: str, width: int = PANEL_WIDTH) -> DataFrame:
+    """Cut each sheet's series, in the order of `key`, into panels of `width`: adds `panel` and `column`, from 1."""
+    offset = F.col("position") - 1
+    places = [(F.floor(offset / width) + 1).cast("int").alias("panel"), (offset % width + 1).alias("column")]
+    return materialize(with_position(series, sheet, [key]).select(*series.columns, *places))
+
+
+def _pivot(cells: DataFrame, sheet: Sequence[str], value: str, width: int) -> DataFrame:
+    columns = [F.max(F.when(F.col("column") == n, F.col(value))).alias(f"s{n:02d}") for n in range(1, width + 1)]
+    return cells.groupBy(*sheet, "panel", "trade_date").agg(*columns)
+
+
 def theme_panels(series: DataFrame, value: str = "cum_ret", width: int = PANEL_WIDTH) -> DataFrame:
     """Date by theme panels of `width` themes each, in name order, with one column s01, s02, ... per theme.
 
     A fixed width keeps the schema independent of the catalog; `theme_names` tells which theme each column holds.
     """
     cells = materialize(series.select("theme", "trade_date", value))
-    offset = F.col("position") - 1
-    places = with_position(cells.select("theme").distinct(), [], ["theme"]).select(
-        "theme", (F.floor(offset / width) + 1).cast("int").alias("panel"), (offset % width + 1).alias("slot")
-    )
+    places = with_places(cells.select("theme").distinct(), [], "theme", width)
     headers = places.groupBy("panel").agg(F.sort_array(F.collect_list("theme")).alias("theme_names"))
-    slots = {f"s{slot:02d}": F.max(F.when(F.col("slot") == slot, F.col(value))) for slot in range(1, width + 1)}
-    rows = cells.join(places, "theme").repartition("panel").groupBy("panel", "trade_date")
-    panels = rows.agg(*[cell.alias(name) for name, cell in slots.items()])
-    return panels.join(headers, "panel").select("panel", "trade_date", "theme_names", *slots)
+    panels = _pivot(cells.join(places, "theme").repartition("panel"), [], value, width)
+    return panels.join(headers, "panel").select("panel", "trade_date", "theme_names", *panels.columns[2:])
+
+
+def member_panels(members: DataFrame, closes: DataFrame, width: int = PANEL_WIDTH) -> DataFrame:
+    """For each theme, date by member panels of cumulative returns, with the codes as `series` and names as `labels`."""
+    panel = ["theme", "panel"]
+    places = with_places(members, ["theme"], "code", width)
+    listed = F.sort_array(F.collect_list(F.struct("code", "name")))
+    headers = places.groupBy(*panel).agg(listed["code"].alias("series"), listed["name"].alias("labels"))
+    panels = _pivot(aligned_panel(places.drop("name"), closes, gather_by=panel), ["theme"], "cum_ret", width)
+    return panels.join(headers, panel).select(*panel, "trade_date", "series", "labels", *panels.columns[3:])
 
 
 def months_after(start: date, end: date) -> list[str]:

@@ -1,27 +1,30 @@
 """Member lists checked against the security master. Stocks are always matched by code, never by name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.dates import parse_date
 from basketworks.operators.prices import usable_prices
-from basketworks.operators.skew import salted_join
+from basketworks.operators.skew import filter_join, salted_join
 
 
-def only_theme(rows: DataFrame, theme: str | None) -> DataFrame:
-    """The rows of one theme, or all rows if `theme` is None."""
-    return rows if theme is None else rows.where(F.col("theme") == theme)
+def only_themes(rows: DataFrame, themes: Sequence[str] | None) -> DataFrame:
+    """The rows of the chosen themes, or all rows if `themes` is None."""
+    return rows if themes is None else rows.where(F.col("theme").isin(list(themes)))
 
 
 def listed_members(members: DataFrame, listing: DataFrame) -> DataFrame:
     """The distinct (theme, code) pairs whose code is listed: the members that series are built from."""
-    return members.select("theme", "code").distinct().join(listing, "code", "left_semi").select("theme", "code")
+    return filter_join(members.select("theme", "code").distinct(), listing, ["code"], "theme", "left_semi")
 
 
 def unlisted_members(members: DataFrame, listing: DataFrame) -> DataFrame:
     """The other distinct pairs, each with a `reason`: no_code or unlisted."""
     reason = F.when(F.col("code") != "", "unlisted").otherwise("no_code")
-    return members.select("theme", "code").distinct().join(listing, "code", "left_anti").withColumn("reason", reason)
+    unlisted = filter_join(members.select("theme", "code").distinct(), listing, ["code"], "theme", "left_anti")
+    return unlisted.withColumn("reason", reason)
 
 
 def theme_sizes(members: DataFrame) -> DataFrame:

@@ -131,12 +131,18 @@ class Backtest:
         earning = self.history.series.join(F.broadcast(held_days), ["theme", "trade_date"])
         return earning.select(*STRATEGY, "trade_date", "theme", (F.col("ret") / F.col("top_n")).alias("contribution"))
 
+    @cached_property
+    def _ledger(self) -> DataFrame:
+        """One row per strategy and date with its month, the held `themes` and what each of them `earned`."""
+        earnings = F.map_from_entries(F.sort_array(F.collect_list(F.struct("theme", "contribution"))))
+        earned = self.contributions().groupBy(*STRATEGY, "trade_date").agg(earnings.alias("earned"))
+        days = self.history.days.join(F.broadcast(self.portfolios().drop("month_end")), "month_no")
+        return materialize(days.join(F.broadcast(earned), [*STRATEGY, "trade_date"], "left"))
+
     def daily_returns(self) -> DataFrame:
         """One row per strategy and date with `month_no`, `month_end`, `n_held`, `ret` and `cum_ret`."""
-        earned = self.contributions().groupBy(*STRATEGY, "trade_date").agg(F.sum("contribution").alias("ret"))
-        sizes = self.portfolios().select(*STRATEGY, "month_no", F.size("themes").cast("long").alias("n_held"))
-        days = self.history.days.join(F.broadcast(sizes), "month_no")
-        days = days.join(F.broadcast(earned), [*STRATEGY, "trade_date"], "left").withColumn("ret", or_zero("ret"))
+        ret = or_zero(F.aggregate(F.map_values("earned"), F.lit(0.0), lambda total, part: total + part))
+        days = self._ledger.withColumns({"n_held": F.size("themes").cast("long"), "ret": ret}).drop("themes", "earned")
         return days.withColumn("cum_ret", cumulative(F.col("ret"), by_date(*STRATEGY)))
 
     def monthly_returns(self) -> DataFrame:
@@ -185,11 +191,7 @@ class Rotation(Backtest):
 
     def allocation(self) -> DataFrame:
         """Every theme on every date with `held`, the top of its band in a stacked chart, and its contribution."""
-        earnings = F.map_from_entries(F.collect_list(F.struct("theme", "contribution")))
-        earned = self.contributions().groupBy("trade_date").agg(earnings.alias("earned"))
-        days = self.history.days.join(F.broadcast(self.portfolios()), "month_no")
-        days = days.join(F.broadcast(earned), "trade_date", "left").select("trade_date", "themes", "earned")
-        return for_each_day(self.history.themes, days).select(
+        return for_each_day(self.history.themes, self._ledger.select("trade_date", "themes", "earned")).select(
             "trade_date",
             "theme",
             F.array_contains("themes", F.col("theme")).cast("int").alias("held"),

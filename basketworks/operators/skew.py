@@ -6,13 +6,18 @@ between tasks and changes no exact result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketworks.workspace import shuffle_partitions
+
 SLICE_ROWS_SETTING = "spark.basketworks.sliceRows"
 DEFAULT_SLICE_ROWS = 2_000
-# A hot key holds more than this share of all rows, so there are fewer than 1 / HOT_SHARE of them to broadcast.
+# Large keys are dealt over lanes, and a hot one holds more than this share of its lane's rows. So there are fewer than
+# HOT_LANES / HOT_SHARE to broadcast, and a key that stays whole holds less than this share of the table.
+HOT_LANES = 8
 HOT_SHARE = 1 / 20_000
+NARROW_SLICES = 16
 BROADCAST_BYTES_SETTING = "spark.basketworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
 
@@ -26,12 +31,17 @@ def _has_key(keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
+def _each_part() -> Column:
+    return F.expr("explode(sequence(0, _parts - 1))")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """The keys that need more than one slice, with `_parts`, the number they need."""
     size = size or slice_rows(rows.sparkSession)
     counts = rows.where(_has_key(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    threshold = F.greatest(F.lit(size), counts.agg(F.sum("_rows")).scalar() * HOT_SHARE)
-    hot = counts.where(F.col("_rows") > threshold)
+    lane_rows = F.sum("_rows").over(Window.partitionBy(F.pmod(F.hash(*keys), F.lit(HOT_LANES))))
+    large = counts.where(F.col("_rows") > size).withColumn("_share", F.col("_rows") / lane_rows)
+    hot = large.where(F.col("_share") > HOT_SHARE)
     return F.broadcast(hot.select(*keys, F.ceil(F.col("_rows") / size).cast("int").alias("_parts")))
 
 
@@ -39,17 +49,54 @@ def _with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(hot, list(keys), "left").fillna({"_parts": 1})
 
 
-def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", expands: bool = False
+) -> DataFrame:
     """Inner or left join in which `many` may repeat a key without bound and `one` has few rows per key.
 
     The rows of a hot key are scattered by the hash of `spread_by`, and its partners are copied to every slice. Rows
-    without a key match nothing and are scattered freely.
+    without a key match nothing and are scattered freely. Say `expands` if the result is about to be unpacked.
     """
     hot = _hot_keys(many, keys)
     salt = F.when(_has_key(keys), F.pmod(F.hash(spread_by), "_parts")).otherwise(F.hash(spread_by))
-    scattered = _with_parts(many, hot, keys).withColumn("_salt", salt)
-    copied = _with_parts(one, hot, keys).withColumn("_salt", F.expr("explode(sequence(0, _parts - 1))"))
-    return scattered.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+    scattered = _with_parts(many, hot, keys).withColumn("_salt", salt).drop("_parts")
+    copied = _with_parts(one, hot, keys).withColumn("_salt", _each_part()).drop("_parts")
+    if expands:
+        scattered, copied = spread(scattered, *keys, "_salt"), spread(copied, *keys, "_salt")
+    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Gather rows by `keys` over all shuffle partitions.
+
+    For rows that will grow many times over: left to itself, Spark would size the tasks by what they weigh now.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """Inner join in which both sides may repeat a key. A hot key's pairs are cut into tiles of one slice each way."""
+    hot = {"_row": _hot_keys(left, keys), "_column": _hot_keys(right, keys)}
+
+    def tiled(rows: DataFrame, own: str, other: str, spread_by: str) -> DataFrame:
+        placed = _with_parts(rows, hot[own], keys).withColumn(own, F.pmod(F.hash(spread_by), "_parts")).drop("_parts")
+        copied = _with_parts(placed, hot[other], keys).withColumn(other, _each_part()).drop("_parts")
+        return spread(copied, *keys, *hot)
+
+    rows, columns = tiled(left, "_row", "_column", left_id), tiled(right, "_column", "_row", right_id)
+    return rows.join(columns, [*keys, *hot]).drop(*hot)
+
+
+def narrow_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """`salted_join` without the counting pass, for a `one` so narrow that every row of it is simply copied."""
+    scattered = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(NARROW_SLICES)))
+    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(NARROW_SLICES - 1))))
+    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def filter_join(many: DataFrame, known: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """A semi or anti `narrow_join` with the `known` keys."""
+    return narrow_join(many, known.select(*keys), keys, spread_by, how).select(*many.columns)
 
 
 def lookup_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:

@@ -73,13 +73,14 @@ def with_base_days(days: Collection[date], open_days: Sequence[date]) -> list[da
 
 
 def day_table(spark: SparkSession, days: Sequence[date]) -> DataFrame:
-    """A calendar table with the given dates as `trade_date`."""
-    return spark.createDataFrame(pa.table({"trade_date": pa.array(days, pa.date32())}))
+    """A calendar table with the given sorted dates as `trade_date`, each with the one before as `base_day`."""
+    dates = pa.array([None, *days], pa.date32())
+    return spark.createDataFrame(pa.table({"trade_date": dates[1:], "base_day": dates[:-1]}))
 
 
-def distinct_days(rows: DataFrame) -> list[date]:
-    """The dates that occur as `trade_date`, in order, for pruning the scans that follow."""
-    return sorted(day for (day,) in rows.select("trade_date").distinct().collect())
+def distinct_days(rows: DataFrame, day: str = "trade_date") -> list[date]:
+    """The values of a date column, in order, for pruning the scans that follow."""
+    return sorted(value for (value,) in rows.select(day).distinct().collect())
 
 
 def date_span(rows: DataFrame, day: str) -> tuple[date | None, date | None]:

@@ -1,5 +1,8 @@
 """The prepared tables that several reports start from."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,23 +12,45 @@ from basketworks.sources.tables import MarketData
 from basketworks.workspace import materialize
 
 
+@dataclass(frozen=True)
+class Scope:
+    """What a study of the hand-kept themes covers: by default all dates and themes, against the benchmark fund."""
+
+    start: date | None = None
+    end: date | None = None
+    themes: Sequence[str] | None = None
+    benchmark: str = prices.BENCHMARK_CODE
+
+
+EVERYTHING = Scope()
+
+
+@dataclass(frozen=True)
 class Inputs(MarketData):
     """A data folder, with the cleaned and derived tables on top of the raw ones."""
 
+    scope: Scope = EVERYTHING
+
+    @cached_property
+    def feed(self) -> DataFrame:
+        """The price feed within the scope's dates."""
+        return prices.select_prices(self.prices, self.scope.start, self.scope.end)
+
     @cached_property
     def closes(self) -> DataFrame:
         """One clean close per stock and date."""
-        return prices.clean_closes(self.prices)
+        return prices.clean_closes(self.feed)
 
     @cached_property
     def benchmark_closes(self) -> DataFrame:
         """The benchmark fund's clean closes."""
-        return prices.benchmark_closes(self.prices)
+        return prices.benchmark_closes(self.feed, self.scope.benchmark)
 
     @cached_property
     def listed_members(self) -> DataFrame:
         """The distinct, listed members of the hand-kept themes."""
-        return materialize(membership.listed_members(self.members, self.listing))
+        chosen = membership.only_themes(self.members, self.scope.themes)
+        return materialize(membership.listed_members(chosen, self.listing))
 
     @cached_property
     def series(self) -> DataFrame:
@@ -40,7 +65,7 @@ class Inputs(MarketData):
     @cached_property
     def member_months(self) -> DataFrame:
         """The monthly returns of the hand-kept themes' members."""
-        return picks.monthly_returns(self.listed_members, prices.month_closes(self.prices))
+        return picks.monthly_returns(self.listed_members, prices.month_closes(self.feed))
 
     @cached_property
     def spells(self) -> DataFrame:
@@ -50,4 +75,4 @@ class Inputs(MarketData):
     @cached_property
     def stock_moves(self) -> DataFrame:
         """Each stock's market cap and its move since the previous trading day."""
-        return cap_weight.stock_moves(self.market_snapshots, self.closes, self.trading_days)
+        return cap_weight.stock_moves(self.market_snapshots, self.closes, self.open_days)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketworks.operators import picks, prices
 from basketworks.plans import baskets, documents, rotation, weights
@@ -45,10 +46,17 @@ def test_top_picks_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
 @pytest.mark.parametrize("report", [baskets.aligned_close_panel, weights.cap_weights, rotation.allocation_history])
 def test_the_largest_results_are_unpacked_after_the_last_shuffle(spark, sample_dir, plan_of, report):
     plan = plan_of(report(spark, sample_dir))
-    assert not re.search("Exchange|Sort |Join", plan[: plan.series("Generate")])
+    assert not re.search("Exchange|Sort |Join", plan[: plan.index("Generate")])
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan)
 
 
+@pytest.mark.parametrize("report", [baskets.aligned_close_panel, weights.cap_weights])
+def test_the_largest_results_arise_in_all_tasks(spark, large_sample_dir, report):
+    sizes = [n_rows for _, n_rows in report(spark, large_sample_dir).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_the_series_is_summed_where_its_members_are_unpacked(spark, sample_dir, plan_of):
     plan = plan_of(baskets.equal_weighted_series(spark, sample_dir))
     assert re.search(r"partial_sum\(ret.*\n.*Generate inline", plan)

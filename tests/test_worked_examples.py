@@ -51,8 +51,7 @@ def test_missing_closes_in_a_cap_weighted_return(spark, friday, monday, status,
     grid = {"2021-11-19": friday, "2021-11-21": [1, 1, 1], "2021-11-22": monday}
     closes = prices.clean_closes(frame(spark, schemas.PRICES, price_grid("ABC", grid)))
     caps = [report("A", MONDAY, 300), report("B", MONDAY, 100), report("B", MONDAY, 100), report("C", MONDAY, 0)]
-    calendar = day_table(spark, [FRIDAY, MONDAY])
-    moves = cap_weight.stock_moves(frame(spark, schemas.MARKET_SNAPSHOTS, caps), closes, calendar)
+    moves = cap_weight.stock_moves(frame(spark, schemas.MARKET_SNAPSHOTS, caps), closes, [FRIDAY, MONDAY])
     spells = frame(spark, SPELLS, [("T", code, FRIDAY, None) for code in "ABC"])
     assert_rows(cap_weight.theme_returns(spells, moves), [("T", MONDAY, 2, status, rtn)])
 
