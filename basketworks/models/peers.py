@@ -1,51 +1,88 @@
 """For every theme, the themes whose returns are most correlated with its own.
 
-Themes are grouped into about sqrt(n) cells of similar series, and each searches only its nearest cells. How many it
-needs is measured rather than assumed: a fixed-size sample is searched exhaustively, and the count is set so that the
-sample finds the wanted share of its true peers. Reported correlations are always exact.
+Themes are grouped into about sqrt(n) cells of similar series. Each searches its own cell first, which tells how far
+away its last peer can be. It then searches the cells whose border lies within a share of that distance, so a theme in a
+tight cluster stops at once and a lonely one goes on. Reported correlations are always exact.
 """
 
 import math
-from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import COMPARED_DECIMALS, comparable
-from basketworks.models.vectors import as_matrix, center_order, fit_centers, nearest_centers
+from basketworks.models.vectors import as_matrix, even_centers, nearest_centers
 from basketworks.operators.ranking import first_rows
 from basketworks.operators.skew import slice_rows
 from basketworks.workspace import materialize
 
 N_PEERS = 5
-TARGET_RECALL = 0.92
-CALIBRATION_THEMES = 500
+# A share of 1 would make the search exact. Over hundreds of days, the way to a peer is nearly parallel to any border.
+BORDER_SHARE = 0.25
 KMEANS_ITERATIONS = 5
-MATCH = "theme string, peer string, cell int, correlation double"
+MATCH = "theme string, peer string, correlation double"
 
 
-def correlated_peers(vectors: DataFrame, n_peers: int = N_PEERS, recall: float = TARGET_RECALL) -> DataFrame:
+def correlated_peers(vectors: DataFrame, n_peers: int = N_PEERS, border_share: float = BORDER_SHARE) -> DataFrame:
     """`n_peers` rows per theme, fewer only if fewer themes exist: theme, position, peer and correlation."""
-    spark, n_themes = vectors.sparkSession, vectors.count()
-    if n_themes < 2:
-        return vectors.selectExpr("theme", "0 AS position", "theme AS peer", "0D AS correlation").limit(0)
-    vectors = vectors.select("theme", "vector")
-    centers = fit_centers(vectors, math.isqrt(n_themes), KMEANS_ITERATIONS)
-
-    # Ties go to the least name, so of any number of identical series only the first few can be anyone's peer.
-    series = vectors.withColumn("series", F.xxhash64(F.col("vector").cast("array<float>")))
-    candidates = first_rows(series, ["series"], ["theme"], n_peers + 1).select("theme", "vector")
-    candidates = materialize(candidates.withColumn("cell", nearest_centers(spark, centers)[0]))
-
-    n_cells = max(
-        _cells_for_recall(vectors, candidates, centers, n_peers, recall), _cells_for_count(candidates, centers, n_peers)
-    )
-    searching = materialize(vectors.withColumn("cells", nearest_centers(spark, centers, n_cells)))
-    probes = searching.select("theme", "vector", F.explode("cells").alias("cell"))
-    return _best(_search_cells(probes, candidates, n_peers), n_peers).select("theme", "position", "peer", "correlation")
+    if vectors.isEmpty():
+        return vectors.selectExpr("theme", "0 AS position", "theme AS peer", "0D AS correlation")
+    return PeerSearch(vectors, n_peers, border_share).peers()
+
+
+class PeerSearch:
+    """The cells of a non-empty table of vectors, and the two steps of the search."""
+
+    def __init__(self, vectors: DataFrame, n_peers: int = N_PEERS, border_share: float = BORDER_SHARE):
+        self.spark, self.n_peers, self.border_share = vectors.sparkSession, n_peers, border_share
+        vectors = vectors.select("theme", "vector")
+        # Ties go to the least name, so of any number of identical series only the first few can be anyone's peer.
+        candidates = materialize(first_rows(vectors, ["vector"], ["theme"], n_peers + 1).drop("position"))
+        self.centers = even_centers(candidates, "theme", math.isqrt(candidates.count()), KMEANS_ITERATIONS)
+        cell = nearest_centers(self.spark, self.centers)[0]
+        self.themes, self.candidates = (materialize(rows.withColumn("cell", cell)) for rows in (vectors, candidates))
+        self.at_home = materialize(_best(_search_cells(self.themes, self.candidates, n_peers), n_peers))
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Each theme's vector with every further `cell` that it has to search."""
+        last = F.when(F.count("*") == self.n_peers, F.sqrt(2 - 2 * F.min("correlation")))
+        radii = self.at_home.groupBy("theme").agg((self.border_share * last).alias("radius"))
+        themes = self.themes.join(radii, "theme", "left").fillna({"radius": math.inf})
+        reaching = materialize(themes.withColumn("cells", self._cells_in_reach()))
+        return reaching.select("theme", "vector", F.explode("cells").alias("cell"))
+
+    def _cells_in_reach(self) -> Column:
+        shared = self.spark.sparkContext.broadcast(self.centers)
+
+        @F.arrow_udf("array<int>")
+        def in_reach(vectors: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
+            centers, found = shared.value, []
+            squares = (centers * centers).sum(axis=1)
+            for vector, cell, radius in zip(as_matrix(vectors), cells.to_numpy(), radii.to_numpy(), strict=True):
+                farness = squares / 2 - centers @ vector
+                apart = np.sqrt(np.maximum(squares + squares[cell] - 2 * centers @ centers[cell], 1e-18))
+                near = (farness - farness[cell]) / apart <= radius
+                near[cell] = False
+                found.append(np.flatnonzero(near).astype(np.int32))
+            return pa.array(found, pa.list_(pa.int32()))
+
+        return in_reach("vector", "cell", "radius")
+
+    def peers(self) -> DataFrame:
+        """The best matches of both steps."""
+        matches = self.at_home.drop("position").unionByName(_search_cells(self.visits, self.candidates, self.n_peers))
+        return _best(matches, self.n_peers).select("theme", "position", "peer", "correlation")
+
+    def compared_share(self) -> float:
+        """The share of all pairs of themes whose correlation is computed."""
+        searches = self.themes.unionByName(self.visits).groupBy("cell").agg(F.count("*").alias("n_searches"))
+        n_pairs = searches.join(self.candidates.groupBy("cell").count(), "cell").agg(F.expr("sum(n_searches * count)"))
+        return n_pairs.first()[0] / self.themes.count() ** 2
 
 
 def _best(matches: DataFrame, n_peers: int) -> DataFrame:
@@ -68,31 +105,8 @@ def _best_matches(probes: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Ta
         found.append(np.stack([rows, best])[:, np.isfinite(open_scores[rows, best])])
         open_scores[rows, best] = -np.inf
     probe, peer = np.concatenate(found, axis=1)
-    values = [probes["theme"].take(probe), candidates["theme"].take(peer), candidates["cell"].take(peer)]
-    return pa.table([*values, correlations[probe, peer]], names=["theme", "peer", "cell", "correlation"])
-
-
-def _cells_for_recall(
-    vectors: DataFrame, candidates: DataFrame, centers: np.ndarray, n_peers: int, recall: float
-) -> int:
-    """How many cells a theme must search so that the sample finds `recall` of its true peers."""
-    sample = vectors.orderBy(F.xxhash64("theme")).limit(CALIBRATION_THEMES).toArrow()
-
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_matches(sample, pa.table(batch), n_peers).to_batches()
-
-    true_peers = _best(candidates.mapInArrow(search_all, MATCH), n_peers).toArrow()
-    search_depth = center_order(as_matrix(sample["vector"]), centers, len(centers)).argsort(axis=1) + 1
-    searcher = pc.index_in(true_peers["theme"], sample["theme"].combine_chunks()).to_numpy()
-    return int(np.quantile(search_depth[searcher, true_peers["cell"].to_numpy()], recall, method="higher"))
-
-
-def _cells_for_count(candidates: DataFrame, centers: np.ndarray, n_peers: int) -> int:
-    """How many cells are sure to hold `n_peers` other themes, even if they are the smallest."""
-    sizes = np.sort(candidates.groupBy("cell").count().toArrow()["count"].to_numpy())
-    n_empty = len(centers) - len(sizes)
-    return n_empty + int(np.searchsorted(sizes.cumsum(), n_peers + 1)) + 1
+    values = [probes["theme"].take(probe), candidates["theme"].take(peer), correlations[probe, peer]]
+    return pa.table(values, names=["theme", "peer", "correlation"])
 
 
 def _search_cells(probes: DataFrame, candidates: DataFrame, n_peers: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Calm, rallying and crashing phases of each theme: a three-state hidden Markov model of its daily returns.
 
-Each theme gets its own model, refitted every few weeks by expectation maximization on its past returns only. Several
+Each theme gets its own model, refitted every few weeks by expectation maximization on all its past returns. Several
 hundred themes are fitted together, one array operation per day.
 """
 
@@ -16,8 +16,8 @@ from basketworks.operators.histories import pack
 
 REGIMES = ("calm", "rally", "crash")
 REFIT_DAYS = 20
-FIT_DAYS = 500
-EM_STEPS = 3
+# A fit ends when a step changes no probability by this much, and no mean or spread by this share of a typical move.
+TOLERANCE = 2e-3
 THEMES_AT_ONCE = 500
 STAND_ASIDE_ABOVE = 0.5
 
@@ -63,23 +63,35 @@ def smooth_regimes(returns: np.ndarray, model: Model) -> tuple[np.ndarray, np.nd
     return beliefs, model.moves * np.einsum("dti,dtj->tij", filtered[:-1], surprises)
 
 
-def _fit(returns: np.ndarray, model: Model | None) -> Model:
-    seen, values = ~np.isnan(returns)[:, :, None], np.nan_to_num(returns)[:, :, None]
-    scale = np.maximum(np.sqrt((values**2).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)), SMALLEST_MOVE)
+def fit_regimes(returns: np.ndarray, start: Model | None = None) -> Model:
+    """Fit each theme to the `TOLERANCE`, from `start` or the prior. A theme stops by itself, whatever the others do."""
+    n_seen = np.maximum((~np.isnan(returns)).sum(axis=0), 1)
+    scale = np.maximum(np.sqrt(np.nansum(returns**2, axis=0) / n_seen), SMALLEST_MOVE)[:, None]
     prior = Model(scale * PRIOR_MEANS, scale * PRIOR_SPREADS, np.tile(PRIOR_MOVES, (len(scale), 1, 1)))
-    model = model or prior
-    for _ in range(EM_STEPS):
-        beliefs, moves = smooth_regimes(returns, model)
-        beliefs *= seen
-        days = beliefs.sum(axis=0) + PRIOR_DAYS
-        means = ((beliefs * values).sum(axis=0) + PRIOR_DAYS * prior.means) / days
-        means = np.clip(means / scale, *MEAN_BOUNDS) * scale
-        squares = (beliefs * (values - means) ** 2).sum(axis=0) + PRIOR_DAYS * prior.spreads**2
-        moves += PRIOR_DAYS * prior.moves
-        model = Model(means, np.sqrt(squares / days), moves / moves.sum(axis=2, keepdims=True))
+    model, moving = Model(*map(np.copy, start or prior)), np.arange(len(scale))
+    while len(moving):
+        old = Model(*(part[moving] for part in model))
+        new = _improve(returns[:, moving], old, scale[moving])
+        for part, values in zip(model, new, strict=True):
+            part[moving] = values
+        shift = np.maximum(abs(new.means - old.means), abs(new.spreads - old.spreads)) / scale[moving]
+        moving = moving[np.maximum(shift, abs(new.moves - old.moves).max(axis=2)).max(axis=1) >= TOLERANCE]
     return model
 
 
+def _improve(returns: np.ndarray, model: Model, scale: np.ndarray) -> Model:
+    """One step of expectation maximization."""
+    values = np.nan_to_num(returns)[:, :, None]
+    beliefs, moves = smooth_regimes(returns, model)
+    beliefs *= ~np.isnan(returns)[:, :, None]
+    days = beliefs.sum(axis=0) + PRIOR_DAYS
+    means = ((beliefs * values).sum(axis=0) + PRIOR_DAYS * scale * PRIOR_MEANS) / days
+    means = np.clip(means / scale, *MEAN_BOUNDS) * scale
+    squares = (beliefs * (values - means) ** 2).sum(axis=0) + PRIOR_DAYS * (scale * PRIOR_SPREADS) ** 2
+    moves += PRIOR_DAYS * PRIOR_MOVES
+    return Model(means, np.sqrt(squares / days), moves / moves.sum(axis=2, keepdims=True))
+
+
 def _label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), THEMES_AT_ONCE):
@@ -90,9 +102,8 @@ def _live_beliefs(returns: np.ndarray) -> np.ndarray:
     """Each day's regime probabilities under the model as it was last fitted before that day."""
     beliefs, model = np.full((*returns.shape, len(REGIMES)), np.nan), None
     for refit in range(REFIT_DAYS, len(returns), REFIT_DAYS):
-        first, last = max(refit - FIT_DAYS, 0), refit + REFIT_DAYS
-        model = _fit(returns[first:refit], model)
-        beliefs[refit:last] = filter_regimes(returns[first:last], model)[refit - first :]
+        model = fit_regimes(returns[:refit], model)
+        beliefs[refit : refit + REFIT_DAYS] = filter_regimes(returns[: refit + REFIT_DAYS], model)[refit:]
     return beliefs
 
 
@@ -101,7 +112,7 @@ def _label_histories(themes: pa.RecordBatch) -> pa.RecordBatch:
     theme_no, day_no = np.nonzero(np.arange(len(returns)) < themes["ret"].value_lengths().to_numpy()[:, None])
     returns[0] = np.nan  # A series' first return is a convention, not an observation.
 
-    hindsight, _ = smooth_regimes(returns, _fit(returns, _fit(returns, None)))
+    hindsight, _ = smooth_regimes(returns, fit_regimes(returns))
     live = _live_beliefs(returns)
     stand_aside = np.zeros(returns.shape, bool)
     stand_aside[1:] = live[:-1, :, REGIMES.index("crash")] > STAND_ASIDE_ABOVE

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.models.vectors import as_arrays, as_matrix, vector_sum
-from basketworks.operators.skew import salted_join, slice_rows, with_slices
+from basketworks.operators.skew import lookup_join, salted_join, slice_rows, with_slices
 from basketworks.workspace import materialize, save_table
 
 # One task solves a whole theme of up to this many slices: 20,000 members, or about 45 MB, by default.
@@ -105,7 +105,7 @@ def _solve_wide_themes(members: DataFrame) -> DataFrame:
         return pa.array(_stakes((as_matrix(vectors) * as_matrix(trials)).sum(axis=1)))
 
     def with_trial(state: DataFrame) -> DataFrame:
-        return members.join(F.broadcast(state.select("theme", "search.trial")), "theme")
+        return lookup_join(members, state.select("theme", "search.trial"), ["theme"], spread_by="code")
 
     totals = members.groupBy("theme").agg(vector_sum("vector").alias("total"), F.count("*").alias("n_members"))
     state = materialize(totals.select("theme", start("total", "n_members").alias("search")))
@@ -114,14 +114,14 @@ def _solve_wide_themes(members: DataFrame) -> DataFrame:
         if unfinished.isEmpty():
             break
         partial = with_trial(unfinished).mapInArrow(_partial_sums, "theme string, sums array<double>")
-        sums = partial.groupBy("theme").agg(vector_sum("sums").alias("sums")).join(F.broadcast(unfinished), "theme")
+        sums = partial.groupBy("theme").agg(vector_sum("sums").alias("sums")).join(unfinished, "theme")
         state = save_table(state.where("search.done").union(sums.select("theme", advance("search", "sums"))))
     else:
         raise ArithmeticError("the weights of a wide theme did not converge")
 
     raw = with_trial(state).withColumn("raw", stake("vector", "trial") / F.col("volatility"))
     raw = materialize(raw.drop("vector", "trial"))
-    scaled = raw.join(F.broadcast(raw.groupBy("theme").agg(F.sum("raw").alias("total"))), "theme")
+    scaled = salted_join(raw, raw.groupBy("theme").agg(F.sum("raw").alias("total")), ["theme"], spread_by="code")
     return scaled.select("theme", "code", "volatility", (F.col("raw") / F.col("total")).alias("weight"))
 
 

@@ -1,23 +1,23 @@
-"""Which stocks a theme is probably missing, learned from the member lists that resemble its own."""
+"""Which stocks a theme is probably missing, learned from the member lists that resemble its own.
 
-from fractions import Fraction
+This is collaborative filtering by MinHash clustering (Das et al., "Google News Personalization", 2007). Under each of
+several hash functions, a list joins the group of its least member; two lists then meet with a probability equal to
+their overlap. A group is summed up once, as a chart of its stocks, so lists are never paired and the work is linear in
+the memberships however many lists share a popular stock.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import comparable
-from basketworks.operators.overlap import OVERLAP_THRESHOLD, MemberSets, both_ways, jaccard
+from basketworks.operators.overlap import MemberSets
 from basketworks.operators.ranking import first_rows, with_position
-from basketworks.operators.skew import salted_join, slice_rows
+from basketworks.operators.skew import salted_join, slice_rows, spread
 from basketworks.workspace import materialize
 
 N_SUGGESTIONS = 10
 MIN_MEMBERS_TO_HIDE = 5
-# Two lists are neighbors if they share a fifth of their combined members, and more than a single stock.
-NEIGHBOR_THRESHOLD = Fraction(1, 5)
-NEIGHBOR_MIN_SHARED = 2
-# Popularity scores below this, and so below any neighbor's vote.
-POPULARITY_SCALE = 0.01
+N_HASHES = 24
 
 
 def hide_middle_members(members: DataFrame) -> DataFrame:
@@ -31,37 +31,36 @@ def hide_middle_members(members: DataFrame) -> DataFrame:
 def suggest_members(members: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
     """Each theme's `n` best candidates among the members of other themes: theme, position, code and score.
 
-    Every neighboring list votes for its stocks with its squared overlap. Copies of a list vote once, and a crowd of
-    near copies votes through its leader. A stock without a vote scores by the number of distinct lists that hold it.
+    A stock's score is the sum of its `nominations`. Copies of a list count as one list.
     """
     sets = MemberSets(members)
-    followers = sets.crowd_links(OVERLAP_THRESHOLD).select(F.col("set_id_b").alias("set_id"))
-    voters = materialize(sets.themes.select("set_id").distinct().join(followers, "set_id", "left_anti"))
-    pairs = sets.similar_pairs(NEIGHBOR_THRESHOLD, NEIGHBOR_MIN_SHARED, between=(sets.themes, voters))
-    neighbors = both_ways(materialize(pairs))
-    ballots = salted_join(sets.elements, voters, ["set_id"], spread_by="code")
-    ballots = materialize(ballots.select(F.col("set_id").alias("set_id_b"), "code"))
-    votes = salted_join(ballots, neighbors, ["set_id_b"], spread_by="code")
-    votes = votes.select(F.col("set_id_a").alias("set_id"), "code", (jaccard() ** 2).alias("vote"))
-
-    proposals = votes.unionByName(_popular_stocks(sets, n), allowMissingColumns=True).groupBy("set_id", "code")
-    scored = proposals.agg(F.coalesce(comparable(F.sum("vote")), F.max("popularity")).alias("score"))
+    scored = nominations(sets, n).groupBy("set_id", "code").agg(comparable(F.sum("share")).alias("score"))
     candidates = scored.join(sets.elements, ["set_id", "code"], "left_anti")
     best = first_rows(candidates, ["set_id"], [F.desc("score"), "code"], n)
     return salted_join(sets.themes, best, ["set_id"], spread_by="theme").select("theme", "position", "code", "score")
 
 
-def _popular_stocks(sets: MemberSets, n: int) -> DataFrame:
-    """For each set, the most popular (its size + `n`) stocks, which are sure to include its `n` best non-members."""
-    popularity = comparable(POPULARITY_SCALE * F.count("*") / (F.count("*") + 1))
-    stocks = sets.elements.groupBy("code").agg(popularity.alias("popularity"))
-    chart = with_position(stocks, [], [F.desc("popularity"), "code"])
+def nominations(sets: MemberSets, n: int) -> DataFrame:
+    """What each of a set's groups would make of it: its commonest stocks, `n` more than the set has members.
+
+    `share` is the part of the group's lists that hold the stock, counting one more list that holds nothing. Besides its
+    hash groups, every set is in the group of all, so it gets `n` other stocks whenever that many exist.
+    """
+    least = [F.min(F.xxhash64(F.lit(seed), "code")) for seed in range(N_HASHES)]
+    signatures = sets.elements.groupBy("set_id", "size").agg(F.array(*least, F.lit(0)).alias("groups"))
+    seats = materialize(signatures.select("set_id", "size", F.explode("groups").alias("group_id")))
+    held = salted_join(sets.elements.drop("size"), seats, ["set_id"], spread_by="code", expands=True)
+    counts = materialize(held.groupBy("group_id", "code").agg(F.count("*").alias("n_holders")))
+    sizes = seats.groupBy("group_id").agg(F.count("*").alias("n_lists"))
+    ranked = with_position(counts, ["group_id"], [F.desc("n_holders"), "code"])
+    charts = salted_join(ranked, sizes, ["group_id"], spread_by="code")
 
-    step = slice_rows(stocks.sparkSession)
-    wanted = sets.themes.select("set_id", (F.col("size") + n).alias("last")).distinct()
-    blocks = wanted.withColumn("first", F.expr(f"explode(sequence(1L, last, {step}L))")).repartition("set_id", "first")
-    places = blocks.select("set_id", F.expr(f"explode(sequence(first, least(first + {step - 1}, last))) AS position"))
-    return salted_join(places, chart, ["position"], spread_by="set_id").select("set_id", "code", "popularity")
+    step = slice_rows(seats.sparkSession)
+    blocks = seats.withColumn("first", F.expr(f"explode(sequence(1L, size + {n:d}, {step}L))"))
+    position = F.expr(f"explode(sequence(first, least(first + {step - 1}, size + {n:d})))")
+    places = spread(blocks, "set_id", "group_id", "first").select("set_id", "group_id", position.alias("position"))
+    nominated = salted_join(places, charts, ["group_id", "position"], spread_by="set_id")
+    return nominated.select("set_id", "code", (F.col("n_holders") / (F.col("n_lists") + 1)).alias("share"))
 
 
 def held_out_suggestions(members: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:

@@ -109,6 +109,16 @@ def fit_centers(vectors: DataFrame, k: int, iterations: int) -> np.ndarray:
     return np.array(KMeans(k=k, maxIter=iterations, seed=SEED).fit(features).clusterCenters())
 
 
+def even_centers(vectors: DataFrame, key: str, k: int, iterations: int) -> np.ndarray:
+    """`fit_centers` from rows drawn by the hash of `key`. These follow the density, so the cells fill about evenly."""
+    _require_few_centers(k * len(vectors.select("vector").first()[0]))
+    centers = as_matrix(vectors.orderBy(F.xxhash64(key)).limit(k).toArrow()["vector"])
+    for _ in range(iterations):
+        assigned = vectors.withColumn("cell", nearest_centers(vectors.sparkSession, centers)[0])
+        centers = group_means(assigned, "cell").means
+    return centers
+
+
 def _require_few_centers(n_values: int) -> None:
     if n_values > MAX_CENTER_VALUES:
         raise ValueError(f"the model's centers would hold {n_values} numbers; at most {MAX_CENTER_VALUES} fit a task")

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from basketworks.operators.components import connected_components
 from basketworks.operators.ranking import with_position
-from basketworks.operators.skew import salted_join
+from basketworks.operators.skew import salted_join, tiled_join
 from basketworks.workspace import materialize
 
 OVERLAP_THRESHOLD = Fraction(1, 2)
 MATCH_THRESHOLD = Fraction(2, 5)
+# From this many sets on one member, families link them through a leader first. That saves pairs and changes no family.
 CROWD_SIZE = 100
 PAIR = ["set_id_a", "size_a", "set_id_b", "size_b"]
 
@@ -61,20 +62,18 @@ class MemberSets:
         rest = F.col("size") - F.col("position") + 1
         return materialize(ordered.select(*self.elements.columns, rest.alias("rest")))
 
-    def similar_pairs(
-        self, threshold: Fraction, min_shared: int = 1, between: tuple[DataFrame, DataFrame] | None = None
-    ) -> DataFrame:
+    def similar_pairs(self, threshold: Fraction, between: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
         """Each pair of different sets at or above `threshold`, once: set_id and size of a and b, and `n_shared`.
 
         With `between`, two tables with a `set_id`, a pair must have one set from each.
         """
-        ordered = self.rarest_first.where(F.col("rest") >= min_shared)
+        ordered = self.rarest_first
         if between is None:
             proposed = _propose(ordered, ordered, threshold)
         else:
             left, right = (salted_join(ordered, ids.select("set_id").distinct(), ["set_id"], "code") for ids in between)
             proposed = _propose(left, right, threshold).union(_propose(right, left, threshold))
-        return self._measure(proposed, threshold).where(F.col("n_shared") >= min_shared)
+        return self._measure(proposed, threshold)
 
     def crowd_links(self, threshold: Fraction) -> DataFrame:
         """The `similar_pairs` between the leader (a) of a crowd and the other sets (b) in it.
@@ -127,7 +126,7 @@ def _propose(smaller: DataFrame, larger: DataFrame, threshold: Fraction, on: Seq
     b = _suffixed(_prefix_as_larger(larger, threshold), "b", "set_id", "size", "rest")
     in_order = F.expr("size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)")
     possible = _reaches(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b"), threshold)
-    return a.join(b, list(on)).where(in_order & possible).select(*PAIR)
+    return tiled_join(a, b, on, "set_id_a", "set_id_b").where(in_order & possible).select(*PAIR)
 
 
 def _with_roots(rows: DataFrame, links: DataFrame, spread_by: str) -> DataFrame:
@@ -146,7 +145,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 def _theme_pairs(set_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Each `theme_a` of `left` with each `theme_b` of `right` whose set is the same or is paired with its own."""
     identical = left.select("set_id", "size", "set_id", "size", "size").toDF(*PAIR, "n_shared").distinct()
-    paired = both_ways(set_pairs).unionByName(identical)
+    paired = set_pairs.unionByName(identical)
     for side, themes in (("a", left), ("b", right)):
         named = _suffixed(themes.select("theme", "set_id"), side, "theme", "set_id")
         paired = salted_join(named, paired, [f"set_id_{side}"], spread_by=f"theme_{side}")
@@ -156,9 +155,16 @@ def _theme_pairs(set_pairs: DataFrame, left: DataFrame, right: DataFrame) -> Dat
 def overlapping_themes(members: DataFrame, threshold: Fraction = OVERLAP_THRESHOLD) -> DataFrame:
     """Every pair of themes whose shared members make up at least `threshold` of their combined members."""
     sets = MemberSets(members)
-    pairs = _theme_pairs(sets.similar_pairs(threshold), sets.themes, sets.themes).where("theme_a < theme_b")
-    measured = pairs.select("theme_a", "theme_b", "size_a", "size_b", "n_shared", jaccard().alias("jaccard"))
-    return measured.withColumnsRenamed({"size_a": "n_a", "size_b": "n_b"})
+    pairs = _theme_pairs(sets.similar_pairs(threshold), sets.themes, sets.themes)
+    in_order = F.col("theme_a") < F.col("theme_b")
+    return pairs.where(in_order | (F.col("set_id_a") != F.col("set_id_b"))).select(
+        F.least("theme_a", "theme_b").alias("theme_a"),
+        F.greatest("theme_a", "theme_b").alias("theme_b"),
+        F.when(in_order, F.col("size_a")).otherwise(F.col("size_b")).alias("n_a"),
+        F.when(in_order, F.col("size_b")).otherwise(F.col("size_a")).alias("n_b"),
+        "n_shared",
+        jaccard().alias("jaccard"),
+    )
 
 
 def matching_themes(
@@ -171,7 +177,7 @@ def matching_themes(
 
     sets = MemberSets(materialize(tagged(members, False).union(tagged(provider_members, True))))
     catalogs = sets.themes.where("NOT theme.provided"), sets.themes.where("theme.provided")
-    pairs = _theme_pairs(sets.similar_pairs(threshold, between=catalogs), *catalogs)
+    pairs = _theme_pairs(both_ways(sets.similar_pairs(threshold, between=catalogs)), *catalogs)
     return pairs.select(
         "theme_a.theme", F.col("theme_b.theme").alias("provider_theme"), "n_shared", jaccard().alias("jaccard")
     )

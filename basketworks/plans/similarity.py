@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketworks.models import peers, suggestions
 from basketworks.models.vectors import return_vectors
-from basketworks.operators import holdings, overlap
+from basketworks.operators import holdings, membership, overlap
 from basketworks.operators.histories import pack
 from basketworks.plans.inputs import Inputs
 
@@ -22,7 +22,7 @@ def theme_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_themes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-kept themes matched to provider themes with roughly the same members. No match is missed."""
     data = Inputs(spark, data_dir)
-    provider_members = holdings.latest_members(data.holdings).join(data.listing, "code", "left_semi")
+    provider_members = membership.listed_members(holdings.latest_members(data.holdings), data.listing)
     return overlap.matching_themes(data.listed_members, provider_members)
 
 

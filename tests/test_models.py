@@ -119,6 +119,16 @@ def test_copies_choose_the_first_names_among_themselves(spark):
     assert_rows(found, expected)
 
 
+def test_the_share_of_compared_pairs_falls_as_themes_are_added(spark):
+    def compared_share(n_themes: int) -> float:
+        rng = np.random.default_rng(5)
+        sectors = rng.normal(size=(n_themes // 20, 60)) + rng.normal(size=60)
+        series = sectors[np.arange(n_themes) % len(sectors)] + 0.5 * rng.normal(size=(n_themes, 60))
+        return peers.PeerSearch(vector_table(spark, "theme", series)).compared_share()
+
+    assert compared_share(3000) < 0.75 * compared_share(300) < 0.25
+
+
 def test_members_contribute_equally_to_risk(spark, data_dir):
     series = moving_series(STOCK_SERIES, data_dir)
     members = run_sql(f"WITH {LISTED} FROM listed", data_dir).to_pandas()
@@ -216,6 +226,24 @@ def test_later_returns_never_change_a_regime_signal(planted_phases):
     assert_same_table(regimes.label_regimes(planted_phases.where(earlier)).drop("regime"), from_all)
 
 
+def test_a_long_regime_fit_still_uses_its_first_days(spark):
+    returns = np.random.default_rng(6).normal(0, 0.01, 600)
+    rows = [
+        (theme, day("2020-01-01") + timedelta(days=n), shock if n == 1 else ret)
+        for theme, shock in (("quiet", 0.0), ("shocked", -0.3))
+        for n, ret in enumerate(returns)
+    ]
+    labelled = regimes.label_regimes(frame(spark, "theme string, trade_date date, ret double", rows))
+    quiet, shocked = labelled.orderBy("trade_date", "theme").tail(2)
+    assert abs(quiet["p_calm"] - shocked["p_calm"]) > 0.01
+
+
+def test_a_regime_fit_has_converged():
+    returns = np.random.default_rng(7).standard_t(3, (200, 4)) / 100
+    model = regimes.fit_regimes(returns)
+    np.testing.assert_allclose(regimes.fit_regimes(returns, model).moves, model.moves, atol=regimes.TOLERANCE)
+
+
 def test_regime_probabilities_equal_a_sum_over_all_paths():
     returns = np.array([0.3, -1.2, np.nan, 0.9])
     model = regimes.Model(regimes.PRIOR_MEANS[None], regimes.PRIOR_SPREADS[None], regimes.PRIOR_MOVES[None])

@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketworks.models import suggestions
 from basketworks.operators import overlap
@@ -67,10 +68,22 @@ def test_a_crowd_of_near_copies_needs_only_one_link_each(spark):
     assert links.count() == len(NEAR_COPIES) - 1
 
 
-def test_a_crowd_of_near_copies_votes_once(spark):
-    members = as_members(spark, NEAR_COPIES | {"outsider": set("efghuvwxyz")})
-    best = suggestions.suggest_members(members, n=4).where("theme = 'outsider'").select("code", "score")
-    assert_rows(best, [(code, round((4 / 15) ** 2, 10)) for code in "abcd"])
+def test_one_more_near_copy_barely_moves_the_scores(spark):
+    def outsider_scores(n_copies: int) -> dict[str, float]:
+        baskets = dict(islice(NEAR_COPIES.items(), n_copies)) | {"outsider": set("efghuvwxyz")}
+        best = suggestions.suggest_members(as_members(spark, baskets), n=4).where("theme = 'outsider'")
+        return dict(best.select("code", "score").collect())
+
+    with_100 = outsider_scores(100)
+    assert set(with_100) == set("abcd")
+    assert outsider_scores(101) == pytest.approx(with_100, rel=0.01)
+
+
+@pytest.mark.parametrize("n_themes", [100, 800])
+def test_themes_that_share_two_popular_stocks_cost_linear_work(spark, n_themes):
+    baskets = {f"t{i}": {"x", "y", f"a{i}", f"b{i}", f"c{i}"} for i in range(n_themes)}
+    n_rows = suggestions.nominations(overlap.MemberSets(as_members(spark, baskets)), 10).count()
+    assert n_rows <= n_themes * (suggestions.N_HASHES + 1) * (5 + 10)
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -83,14 +96,18 @@ def test_a_long_chain_is_one_component(spark):
 @pytest.mark.usefixtures("tiny_slices")
 def test_suggestions_are_the_best_of_all_candidates(spark):
     baskets = random_baskets()
-    distinct = set(baskets.values())
-    n_lists = Counter(code for codes in distinct for code in codes)
+    hashes = [F.xxhash64(F.lit(seed), "code") for seed in range(suggestions.N_HASHES)]
+    hashes_of = dict(as_members(spark, baskets).select("code", F.array(*hashes, F.lit(0))).collect())
+    groups = {codes: list(map(min, zip(*map(hashes_of.get, codes)))) for codes in baskets.values()}
     expected = []
     for theme, own in baskets.items():
-        neighbors = [other for other in distinct if similarity(own, other) >= Fraction(1, 5) and len(own & other) > 1]
-        votes = {code: sum(similarity(own, other) ** 2 for other in neighbors if code in other) for code in n_lists}
-        scores = {code: round(float(votes[code] or 0.01 * n / (n + 1)), 10) for code, n in n_lists.items()}
-        best = sorted((-score, code) for code, score in scores.items() if code not in own)[:10]
+        scores = Counter()
+        for group in groups[own]:
+            lists = [codes for codes in groups if group in groups[codes]]
+            chart = Counter(sorted(code for codes in lists for code in codes)).most_common(len(own) + 10)
+            scores.update({code: n / (len(lists) + 1) for code, n in chart})
+        best = sorted((-round(score, 10), code) for code, score in scores.items() if code not in own)[:10]
+        assert len(best) == min(10, len(hashes_of) - len(own))
         expected += [(theme, position, code) for position, (_, code) in enumerate(best, 1)]
     assert_rows(suggestions.suggest_members(as_members(spark, baskets)).drop("score"), expected)
 
