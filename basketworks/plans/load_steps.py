@@ -10,7 +10,7 @@ from basketworks.jobs import archive, daily_returns
 from basketworks.jobs.defaults import WORKBOOK_DATE
 from basketworks.operators import cap_weight, documents, holdings, membership
 from basketworks.operators.histories import pack
-from basketworks.operators.trading_calendar import month_ends, with_trading_days
+from basketworks.operators.trading_calendar import with_trading_days
 from basketworks.plans.inputs import Inputs
 from basketworks.sinks.jdbc import MAX_THEME_LENGTH, Database, SqlReturnTable, embedded_database
 from basketworks.sinks.tables import AppendTable
@@ -112,9 +112,9 @@ def holdings_snapshot_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's share of its theme's market cap at every month end."""
+    """Each member's share of its theme's market cap on every trading day."""
     data = Inputs(spark, data_dir)
-    weights = cap_weight.weights(data.spells, data.market_snapshots, month_ends(data.trading_days))
+    weights = cap_weight.weights(data.spells, data.market_snapshots, data.trading_days)
     return weights.select("theme", "trade_date", "code", "market_cap", "weight")
 
 
@@ -166,7 +166,9 @@ def daily_update(spark: SparkSession, data_dir: str, run_date: date = WORKBOOK_D
 
 
 def jdbc_append(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Copy the earlier system's returns whose theme name fits into the SQL table, and read that table back."""
-    table = SqlReturnTable(spark, database or embedded_database(spark))
-    table.append_missing(Inputs(spark, data_dir).stored_returns.where(F.length("theme") <= MAX_THEME_LENGTH))
+    """Copy all the earlier system's returns into a SQL table wide enough for their names, and read that table back."""
+    returns = Inputs(spark, data_dir).stored_returns
+    (name_length,) = returns.agg(F.greatest(F.max(F.length("theme")), F.lit(MAX_THEME_LENGTH))).first()
+    table = SqlReturnTable(spark, database or embedded_database(spark), name_length=name_length)
+    table.append_missing(returns)
     return table.read()

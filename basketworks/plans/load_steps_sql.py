@@ -1,7 +1,7 @@
 """The intermediate tables of the ingest and the daily load in DuckDB SQL."""
 
 from basketworks.plans.documents_sql import LOCATORS, PAGE_CELLS
-from basketworks.plans.inputs_sql import CAP_SERIES, LISTED, TRADING_MONTH_ENDS, WEIGHTS
+from basketworks.plans.inputs_sql import CAP_SERIES, LISTED, WEIGHTS
 
 LISTED_DATE = """
     CASE WHEN regexp_full_match(listed_on, '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}') AND listed_on >= '0001'
@@ -46,9 +46,7 @@ PREVIOUS_TRADING_DAY = """
 
 HOLDINGS_SNAPSHOT_JOIN = f"WITH {WEIGHTS} SELECT theme, trade_date, code, close, market_cap FROM weights"
 
-GROUP_SHARE = f"""
-    WITH {WEIGHTS}
-    SELECT theme, trade_date, code, market_cap, weight FROM weights WHERE trade_date IN {TRADING_MONTH_ENDS}"""
+GROUP_SHARE = f"WITH {WEIGHTS} SELECT theme, trade_date, code, market_cap, weight FROM weights"
 
 WEIGHTS_RETURNS_JOIN = f"""
     WITH {CAP_SERIES}
@@ -69,5 +67,4 @@ KEYED_APPEND = f"""
     FROM cap_series c ANTI JOIN stored_returns s ON s.last_update = c.trade_date AND s.theme = c.theme
     WHERE status = 'ok' AND trade_date >= coalesce(({HIGH_WATER_MARK}), trade_date)"""
 
-JDBC_APPEND = """
-    SELECT last_update, theme, if(isfinite(rtn), rtn, NULL) AS rtn FROM stored_returns WHERE length(theme) <= 100"""
+JDBC_APPEND = "SELECT last_update, theme, if(isfinite(rtn), rtn, NULL) AS rtn FROM stored_returns"

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and results published into them as numbered versions."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,14 @@ class Folder:
         """Leave an empty marker file."""
         self._files.createNewFile(self._to_path(self.path, name))
 
+    def write_lines(self, name: str, lines: Sequence[str]) -> None:
+        with closing(self._files.create(self._to_path(self.path, name), False)) as stream:
+            stream.write("\n".join(lines).encode())
+
+    def read_lines(self, name: str) -> list[str]:
+        with closing(self._files.open(self._to_path(self.path, name))) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the subfolders named `column=value`; none if the folder does not exist."""
         root, prefix = self._to_path(self.path), f"{column}="

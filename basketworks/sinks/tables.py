@@ -1,15 +1,18 @@
 """Keyed Parquet tables that grow run by run. A write costs as much as its own rows, not as much as the table."""
 
 import secrets
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
+from posixpath import basename
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketworks.functions.dates import in_range, month_start
-from basketworks.sinks.folders import VERSION, VersionedFolder
+from basketworks.operators.skew import filter_join
+from basketworks.sinks.folders import VERSION, Folder, VersionedFolder
 from basketworks.sources.schemas import DATE, INT, columns, require_schema
 from basketworks.sources.tables import no_rows
 
@@ -100,12 +103,18 @@ class AppendTable(_Table):
                 return latest
         return None
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. `rows` are read twice, so materialize them if costly."""
-        summary = require_unique(rows, self.spec.key, self.spec.day)
-        if summary["n_rows"] == 0:
-            return
-        missing = rows.join(self.read(summary["first"], summary["last"]), list(self.spec.key), "left_anti")
+    def append_missing(self, rows: DataFrame, grouped_on: date | None = None) -> None:
+        """Append the rows whose key is not stored yet.
+
+        A first pass checks their keys and finds their dates, so materialize them if they are costly. Rows that come
+        from grouping by the key on a single date need no such pass; give that date as `grouped_on`.
+        """
+        first = last = grouped_on
+        if grouped_on is None:
+            _, n_rows, first, last = require_unique(rows, self.spec.key, self.spec.day)
+            if n_rows == 0:
+                return
+        missing = rows.join(self.read(first, last), list(self.spec.key), "left_anti")
         # With the default attempt number, this write would also commit the task files that a killed one left behind.
         writer = self._writer(missing).option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.mode("append").parquet(self.folder.path)
@@ -114,12 +123,21 @@ class AppendTable(_Table):
 class UpsertTable(_Table):
     """A table with one row per key. Each write is a new version whose rows supersede earlier ones with their key."""
 
-    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The current rows. The result is a snapshot: later writes do not change it."""
-        paths = self._live_paths()
+    def read(self, start: date | None = None, end: date | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. The result is a snapshot: later writes do not change it.
+
+        `only` holds some of the key's columns; other rows are dropped before the versions are merged.
+        """
+        return self._merge(self._live_paths(), start, end, only)
+
+    def _merge(
+        self, paths: list[str], start: date | None, end: date | None, only: DataFrame | None = None
+    ) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.spec.schema)
         rows = self._scan(paths, start, end, **{VERSION: INT})
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
         return (self._latest(rows) if len(paths) > 1 else rows).select(*self.spec.schema.names)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -127,33 +145,53 @@ class UpsertTable(_Table):
         values = [name for name in self.spec.schema.names if name not in key]
         return rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
 
-    def _live_paths(self) -> list[str]:
-        """The versions from the latest compaction on."""
-        paths = []
+    def _live_versions(self) -> list[int]:
+        """The versions back to the latest compaction, newest first."""
+        numbers = []
         for number in self.folder.versions():
-            paths.append(self.folder.version_path(number))
+            numbers.append(number)
             if self.folder.is_marked(number, COMPACTED):
                 break
-        return paths
+        return numbers
+
+    def _live_paths(self) -> list[str]:
+        """The live versions, and the older partitions that the latest compaction left where they were."""
+        names = [f"{VERSION}={number}" for number in self._live_versions()]
+        if names and self.folder.has(f"{names[-1]}/{COMPACTED}"):
+            names += self.folder.read_lines(f"{names[-1]}/{COMPACTED}")
+        return [f"{self.folder.path}/{name}" for name in names]
 
     def is_empty(self) -> bool:
         """Whether no write has finished yet."""
-        return not self._live_paths()
+        return not self._live_versions()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, all or nothing."""
-        self._write_version(rows)
-        if len(self._live_paths()) > MAX_LIVE_VERSIONS:
+        self.folder.mark_version(self._write_version(rows))
+        if len(self._live_versions()) > MAX_LIVE_VERSIONS:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the current rows as one version. Earlier versions are no longer read and may be expired."""
-        self.folder.mark_version(self._write_version(self.read()), COMPACTED)
+        """Merge the partitions that several versions have written to into a new version.
+
+        The others stay where they are, and the new version lists them. Whatever else is older may be expired.
+        """
+        paths, untouched = self._live_paths(), []
+        if column := self.spec.partition:
+            copies = defaultdict(list)
+            for path in paths:
+                inside = [f"{path}/{column}={value}" for value in Folder(self.spark, path).partition_values(column)]
+                for part in [path] if basename(path).startswith(f"{column}=") else inside:
+                    copies[basename(part)].append(part)
+            paths = [part for parts in copies.values() if len(parts) > 1 for part in parts]
+            untouched = [parts[0].removeprefix(f"{self.folder.path}/") for parts in copies.values() if len(parts) == 1]
+        number = self._write_version(self._merge(paths, None, None))
+        self.folder.write_lines(f"{VERSION}={number}/{COMPACTED}", untouched)
+        self.folder.mark_version(number)
 
     def _write_version(self, rows: DataFrame) -> int:
         number = self.folder.next_version()
         self._writer(rows).parquet(self.folder.version_path(number))
-        self.folder.mark_version(number)
         return number
 
 
@@ -164,4 +202,5 @@ class GroupUpsertTable(UpsertTable):
         written = [*self.spec.key, VERSION]
         latest = F.max(VERSION).over(Window.partitionBy(*self.spec.key))
         superseded = rows.select(*written).distinct().withColumn("_latest", latest).where(f"{VERSION} < _latest")
-        return rows.join(superseded, written, "left_anti")
+        spreadable = rows.withColumn("_row", F.hash(*self.spec.schema.names))
+        return filter_join(spreadable, superseded, written, "_row", "left_anti")

@@ -18,9 +18,9 @@ def stop_midway(table_name: str) -> Iterator[None]:
     """Stop the next write to a table: an append after its first row, an upsert before it takes effect."""
     append_missing, upsert = AppendTable.append_missing, UpsertTable.upsert
 
-    def stopping_append(table: AppendTable, rows: DataFrame) -> None:
+    def stopping_append(table: AppendTable, rows: DataFrame, *details) -> None:
         if table.spec.name != table_name:
-            return append_missing(table, rows)
+            return append_missing(table, rows, *details)
         append_missing(table, rows.orderBy(*table.spec.key, ascending=False).limit(1))
         raise Stopped
 

@@ -77,7 +77,14 @@ def test_upserts_replace_by_key_and_survive_a_stop_and_a_compaction(spark, tmp_p
     monkeypatch.setattr("basketworks.sinks.tables.MAX_LIVE_VERSIONS", 3)
     table.upsert(returns())
     assert_rows(table.read(), current)
-    assert all("version=6/" in file for file in table.read().inputFiles())
+    live = {"version=1/month=2021-10-01", "version=6/month=2021-11-01"}
+    assert {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()} == live
+
+    table.upsert(returns((OCTOBER, "a", 4.0)))
+    table.compact()
+    assert_rows(table.read(), [(OCTOBER, "a", 4.0), *current[1:]])
+    live = {"version=8/month=2021-10-01", "version=6/month=2021-11-01"}
+    assert {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()} == live
 
 
 def test_group_upserts_replace_whole_groups_and_keep_repeats(spark, tmp_path, returns):
@@ -96,6 +103,13 @@ def test_the_sql_table_stores_each_key_once_and_keeps_names_intact(spark, return
     table.append_missing(returns((OCTOBER, "a", 9.0), *lookalikes, *lookalikes))
 
     assert_rows(table.read(), rows + lookalikes)
-    assert_rows(table.read(NOVEMBER), rows[:2])
+    assert_rows(table.read(NOVEMBER, NOVEMBER), rows[:2])
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         returns(rows[0]).write.jdbc(database.url, table.name, "append")
+
+
+def test_other_sql_clients_see_the_exact_names(spark, returns):
+    database, rows = embedded_database(spark), [(OCTOBER, "padded ", 1.0), (NOVEMBER, "padded", 2.0)]
+    table = SqlReturnTable(spark, database)
+    table.append_missing(returns(*rows))
+    assert_rows(spark.read.jdbc(database.url, table.name), rows)
