@@ -15,6 +15,8 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A decimal reference of eight digits is beyond Unicode, and Python refuses to read one of thousands.
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Elements whose content a browser does not show as markup.
 OPAQUE_TAGS = {"script", "style", "title", "textarea", "template", "iframe", "noembed", "noframes", "xmp"}
 GROUP_TAGS = {"thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption", "/caption", "colgroup"}
@@ -23,14 +25,24 @@ CELL_TAGS = ROW_TAGS | {"td", "/td", "th", "/th"}
 
 
 def first_column_cells(html: Column | str) -> Column:
-    """The text of the first cell in each row of a page's first table; an empty array without a table."""
+    """The text of the first cell in each row of a page's first table; an empty array without a table.
+
+    Bytes that are not UTF-8 become U+FFFD, which leaves the codes readable. A page that still fails has no table.
+    """
 
     @F.arrow_udf("array<string>")
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([first_column(page.as_py() or "") for page in pages], pa.list_(pa.string()))
+        return pa.array([_guarded(page.as_py() or "") for page in pages], pa.list_(pa.string()))
 
     # Keeps the optimizer from copying the call into every filter on its result.
-    return read_pages.asNondeterministic()(html)
+    return read_pages.asNondeterministic()(F.make_valid_utf8(html))
+
+
+def _guarded(html: str) -> list[str]:
+    try:
+        return first_column(html)
+    except (ValueError, LookupError, ArithmeticError, RecursionError):
+        return []
 
 
 def first_column(html: str) -> list[str]:
@@ -42,7 +54,7 @@ def first_column(html: str) -> list[str]:
     for tag, text in _tags_and_text(html):
         if tag in ("", "br", "/br"):
             if reading:
-                rows[-1].append(" " if tag else unescape(text))
+                rows[-1].append(" " if tag else unescape(LONG_REFERENCE.sub(r"&#\1", text)))
         elif tag in ("table", "/table"):
             # A table that starts outside any cell also ends the open one.
             if cell_open and (tag == "/table" or not cell_open[-1]):

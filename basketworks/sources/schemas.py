@@ -50,3 +50,15 @@ HOLDINGS = columns(last_update=DATE, theme=STRING, code=STRING, name=STRING, sec
 THEME_PAGES = columns(fetch_id=LONG, theme=STRING, fetched_at=TIMESTAMP, status=INT, html=STRING)
 WORKBOOKS = columns(path=STRING, content=BINARY)
 STORED_RETURNS = columns(last_update=DATE, theme=STRING, rtn=DOUBLE)
+CORPORATE_ACTIONS = columns(
+    notice_id=LONG,
+    code=STRING,
+    kind=STRING,
+    ex_date=DATE,
+    ratio=DOUBLE,
+    cash=DOUBLE,
+    cancelled=BOOLEAN,
+    announced_at=TIMESTAMP,
+)
+WORKBOOK_DOWNLOADS = columns(download_id=LONG, path=STRING, fetched_at=TIMESTAMP, content=BINARY)
+WATCHLISTS = columns(list_no=INT, theme=STRING, start=DATE, end=DATE, lookback=INT, top_n=INT, benchmark=STRING)

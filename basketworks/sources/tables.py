@@ -103,3 +103,13 @@ class MarketData:
     def stored_returns(self) -> DataFrame:
         """The daily return table as an earlier system left it."""
         return self._read("stored_returns", schemas.STORED_RETURNS)
+
+    @cached_property
+    def corporate_actions(self) -> DataFrame:
+        """Every notice of a split, dividend or other company event, with corrections and cancellations."""
+        return self._read("corporate_actions", schemas.CORPORATE_ACTIONS)
+
+    @cached_property
+    def workbook_downloads(self) -> DataFrame:
+        """Every download of the constituent files, which are saved under the same name each day."""
+        return self._read("workbook_downloads", schemas.WORKBOOK_DOWNLOADS)

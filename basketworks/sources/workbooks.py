@@ -13,44 +13,21 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from basketworks.functions.codes import LANDING_FOLDER
-from basketworks.sources.schemas import BINARY, INT, LONG, STRING, TIMESTAMP, columns
+from basketworks.sources.schemas import INT, STRING, WORKBOOKS, columns
 
 SHEET_NAME = "Constituents"
 SHEET_WIDTH = 4
 SHEET_ROW = columns(row_no=INT, col_a=STRING, col_b=STRING, col_c=STRING, col_d=STRING)
 SHEET = columns(rows=ArrayType(SHEET_ROW), error=STRING)
-BINARY_FILE = columns(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in `folder` as (path, content), with paths of the form `landing/<file name>`."""
-    files = spark.read.format("binaryFile").load(folder)
-    return _as_landed(files).unionByName(empty_workbooks(spark, folder))
+    """The files in `folder` as (path, content), with paths of the form `landing/<file name>`.
 
-
-def stream_workbook_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream the non-empty files that land in `folder` as (path, content)."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _as_landed(reader.load(folder))
-
-
-def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-length files in `folder`. Spark lists them but gives them no row, and each is a failed download."""
-    files = spark.read.format("binaryFile").load(folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    paths = listed.select(_landed_path(decoded).alias("path"))
-    return paths.join(_as_landed(files), "path", "left_anti").withColumn("content", F.lit(b""))
-
-
-def _as_landed(files: DataFrame) -> DataFrame:
-    return files.where(F.col("length") > 0).select(_landed_path(F.col("path")).alias("path"), "content")
-
-
-def _landed_path(location: Column) -> Column:
-    return F.concat(F.lit(LANDING_FOLDER), F.substring_index(location, "/", -1))
+    The `binaryFile` source gives an empty file no row, and each is a failed download; `binaryFiles` keeps them.
+    """
+    files = spark.createDataFrame(spark.sparkContext.binaryFiles(folder), WORKBOOKS)
+    return files.withColumn("path", F.concat(F.lit(LANDING_FOLDER), F.substring_index("path", "/", -1)))
 
 
 def constituent_sheet(content: Column | str) -> Column:

@@ -1,16 +1,17 @@
 """Streams over fetched theme pages and landed workbooks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.functions.codes import without_prefix, workbook_theme
+from basketworks.functions.codes import without_prefix, workbook_path, workbook_theme
 from basketworks.functions.dates import utc_date
 from basketworks.operators import documents
 from basketworks.operators.skew import salted_join
 from basketworks.sinks.tables import AppendTable, TableSpec, UpsertTable
-from basketworks.sources.schemas import DATE, INT, LONG, STRING, STRINGS, THEME_PAGES, TIMESTAMP, WORKBOOKS, columns
+from basketworks.sources import schemas
+from basketworks.sources.schemas import DATE, INT, LONG, STRING, STRINGS, TIMESTAMP, columns
 from basketworks.sources.tables import MarketData
-from basketworks.sources.workbooks import empty_workbooks, stream_workbook_folder
+from basketworks.sources.workbooks import SHEET, read_workbook_folder
 from basketworks.streaming.base import TableStream
 from basketworks.workspace import materialize
 
@@ -23,29 +24,55 @@ MEMBERSHIP_CHANGES = TableSpec(
 LAST_GOOD_FETCHES = TableSpec(
     "last_good_fetches", columns(theme=STRING, fetched_at=TIMESTAMP, fetch_id=LONG, codes=STRINGS), key=("theme",)
 )
+FETCH_LOG = TableSpec(
+    "fetch_log",
+    columns(fetch_id=LONG, theme=STRING, fetched_at=TIMESTAMP, codes=STRINGS, outcome=STRING, fetch_date=DATE),
+    key=("fetch_id",),
+    day="fetch_date",
+)
+HOLDING_FIELDS = {"code": STRING, "name": STRING, "sector": STRING, "industry_group": STRING}
 WORKBOOK_HOLDINGS = TableSpec(
     "workbook_holdings",
-    columns(path=STRING, row_no=INT, theme=STRING, code=STRING, name=STRING, sector=STRING, industry_group=STRING),
-    key=("path", "row_no"),
+    columns(path=STRING, digest=STRING, row_no=INT, theme=STRING, **HOLDING_FIELDS),
+    key=("path", "digest", "row_no"),
 )
 WORKBOOK_LOG = TableSpec(
-    "workbook_log", columns(path=STRING, theme=STRING, outcome=STRING, n_rows=LONG, n_codes=LONG), key=("path",)
+    "workbook_log",
+    columns(path=STRING, digest=STRING, loaded_at=TIMESTAMP, theme=STRING, outcome=STRING, n_rows=LONG, n_codes=LONG),
+    key=("path",),
+)
+DOWNLOAD = columns(fetched_at=TIMESTAMP, download_id=LONG)
+CURRENT_LISTS = TableSpec(
+    "current_lists", columns(theme=STRING, latest=DOWNLOAD, good=DOWNLOAD, rows=SHEET["rows"].dataType), key=("theme",)
+)
+DOWNLOAD_LOG = TableSpec(
+    "download_log",
+    columns(download_id=LONG, path=STRING, fetch_date=DATE, theme=STRING, outcome=STRING, n_rows=LONG),
+    key=("download_id",),
+    day="fetch_date",
 )
 
 
+def _load_figures() -> dict[str, Column]:
+    """What a log says about each of `documents.member_sheets`."""
+    return {"outcome": F.coalesce("reason", F.lit("ok")), "n_rows": F.size("rows").cast("long")}
+
+
 class MembershipChangeStream(TableStream):
     """Appends to `membership_changes` the codes that join or leave a theme from one good fetch to the next.
 
-    Fetches are expected in order of `fetched_at`, then `fetch_id`. A failed fetch changes nothing.
+    A failed fetch changes nothing. Every good one is entered in `fetch_log` with its codes: as `applied`, or as
+    `out_of_order` if it came after a later fetch of its theme, whose published changes it must not alter.
     """
 
     name = "membership_changes"
-    input_schema = THEME_PAGES
+    input_schema = schemas.THEME_PAGES
 
     def __init__(self, data: MarketData, output_dir: str):
         super().__init__(data, output_dir)
         self.changes = AppendTable(self.spark, output_dir, MEMBERSHIP_CHANGES)
         self.last_fetches = UpsertTable(self.spark, output_dir, LAST_GOOD_FETCHES)
+        self.log = AppendTable(self.spark, output_dir, FETCH_LOG)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         good = documents.parse_pages(documents.successful_fetches(source)).where(F.size("cells") > 0)
@@ -53,12 +80,15 @@ class MembershipChangeStream(TableStream):
         return good.select("theme", "fetched_at", "fetch_id", codes.alias("codes"))
 
     def apply(self, batch: DataFrame) -> None:
-        # The log is written before the state, so a fetch that the state has reached is already logged.
+        # The state is written last, so a replayed fetch is already logged as applied and stays so.
         moment = F.struct("fetched_at", "fetch_id")
         last = self.last_fetches.read()
         reached = last.select("theme", moment.alias("reached"))
-        arrived = salted_join(materialize(batch), reached, ["theme"], spread_by="fetch_id", how="left")
-        fresh = materialize(arrived.where(F.col("reached").isNull() | (moment > F.col("reached"))).drop("reached"))
+        arrived = salted_join(materialize(batch.distinct()), reached, ["theme"], spread_by="fetch_id", how="left")
+        outcome = F.when(moment <= F.col("reached"), "out_of_order").otherwise("applied")
+        judged = materialize(arrived.withColumns({"outcome": outcome, "fetch_date": utc_date("fetched_at")}))
+        self.log.append_missing(judged)
+        fresh = judged.where("outcome = 'applied'").select(*batch.columns)
 
         known = last.join(fresh.select("theme").distinct(), "theme", "left_semi").withColumn("is_new", F.lit(False))
         history = fresh.withColumn("is_new", F.lit(True)).unionByName(known)
@@ -73,45 +103,110 @@ class MembershipChangeStream(TableStream):
 
 
 class WorkbookIngestStream(TableStream):
-    """Parses each landed workbook once, appending its rows to `workbook_holdings` and its fate to `workbook_log`."""
+    """Parses each version of a workbook once, appending its rows to `workbook_holdings`.
+
+    `workbook_log` has one entry per path, for the version delivered last. Writing that entry is what replaces the
+    path's rows, so `current_holdings` and the log always agree and never mix two versions.
+    """
 
     name = "workbook_log"
-    input_schema = WORKBOOKS
+    input_schema = schemas.WORKBOOKS
 
     def __init__(self, data: MarketData, output_dir: str):
         super().__init__(data, output_dir)
         self.holdings = AppendTable(self.spark, output_dir, WORKBOOK_HOLDINGS)
-        self.log = AppendTable(self.spark, output_dir, WORKBOOK_LOG)
+        self.log = UpsertTable(self.spark, output_dir, WORKBOOK_LOG)
+
+    def deliveries(self, landing_dir: str, max_files: int | None = None) -> DataFrame:
+        """The landed rows with their `arrival`, which orders the versions of one path within a batch."""
+        arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+        return super().deliveries(landing_dir, max_files).withColumn("arrival", arrival)
 
     def apply(self, batch: DataFrame) -> None:
-        files = batch.groupBy("path").agg(F.max("content").alias("content"))
-        sheets = materialize(documents.member_sheets(files).withColumn("theme", workbook_theme("path")))
-        rows = sheets.select("path", "theme", F.inline("rows"))
-        self.holdings.append_missing(rows.select("path", "row_no", "theme", *documents.holding_columns()))
+        self._ingest(batch.groupBy("path").agg(F.max_by("content", "arrival").alias("content")))
+
+    def _ingest(self, files: DataFrame) -> None:
+        versions = files.withColumn("digest", F.sha2("content", 256))
+        changed = versions.join(self.log.read(), ["path", "digest"], "left_anti")
+        sheets = materialize(documents.member_sheets(changed).withColumn("theme", workbook_theme("path")))
+        if sheets.isEmpty():
+            return
+        rows = sheets.select("path", "digest", "theme", F.inline("rows"))
+        self.holdings.append_missing(rows.select("path", "digest", "row_no", "theme", *documents.holding_columns()))
         codes = F.array_distinct(F.array_compact(F.transform("rows.col_c", without_prefix)))
-        self.log.append_missing(
-            sheets.withColumns(
-                {
-                    "outcome": F.coalesce("reason", F.lit("ok")),
-                    "n_rows": F.size("rows").cast("long"),
-                    "n_codes": F.size(codes).cast("long"),
-                }
-            )
-        )
+        details = {"n_codes": F.size(codes).cast("long"), "loaded_at": F.current_timestamp()}
+        self.log.upsert(sheets.withColumns(_load_figures() | details))
+
+    def current_holdings(self) -> DataFrame:
+        """The rows of the version that the log names for each path."""
+        return self.holdings.read().join(self.log.read(), ["path", "digest"], "left_semi").drop("digest")
 
     def result(self) -> DataFrame:
-        return self.log.read()
+        return self.log.read().drop("digest", "loaded_at")
 
 
 class WorkbookFolderStream(WorkbookIngestStream):
-    """A `WorkbookIngestStream` whose deliveries are the XLSX files themselves."""
+    """A `WorkbookIngestStream` over a folder of XLSX files, which may be overwritten.
+
+    Spark's file source sees a path only once. So a clock drives the batches, and each parses the files that changed.
+    """
 
     name = "workbook_folder"
+    input_schema = columns(timestamp=TIMESTAMP)
     landing_dir: str
 
     def deliveries(self, landing_dir: str, max_files: int | None = None) -> DataFrame:
         self.landing_dir = landing_dir
-        return stream_workbook_folder(self.spark, landing_dir, max_files)
+        return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def apply(self, batch: DataFrame) -> None:
-        super().apply(batch.unionByName(empty_workbooks(self.spark, self.landing_dir)))
+        self._ingest(read_workbook_folder(self.spark, self.landing_dir))
+
+
+class CurrentHoldingsStream(TableStream):
+    """Keeps each theme's holdings as of its last good download, however late or often downloads arrive.
+
+    A theme's list is one row of `current_lists`, so it is replaced as a whole. `download_log` has the outcome of every
+    download; a file that belongs to no workbook theme is `stray` and is not opened.
+    """
+
+    name = "current_holdings"
+    input_schema = schemas.WORKBOOK_DOWNLOADS
+
+    def __init__(self, data: MarketData, output_dir: str):
+        super().__init__(data, output_dir)
+        owners = documents.catalog_themes(data.themes, "workbook")
+        self.owners = materialize(owners.withColumn("path", workbook_path("theme")))
+        self.lists = UpsertTable(self.spark, output_dir, CURRENT_LISTS)
+        self.log = AppendTable(self.spark, output_dir, DOWNLOAD_LOG)
+
+    def apply(self, batch: DataFrame) -> None:
+        is_owned = F.col("theme").isNotNull()
+        files = salted_join(batch, self.owners, ["path"], spread_by="download_id", how="left")
+        files = files.withColumn("content", F.when(is_owned, F.col("content"))).dropDuplicates(["download_id"])
+        sheets = documents.member_sheets(files)
+        sheets = materialize(sheets.withColumn("reason", F.when(is_owned, F.col("reason")).otherwise("stray")))
+        self.log.append_missing(sheets.withColumns(_load_figures() | {"fetch_date": utc_date("fetched_at")}))
+
+        download = F.struct(*DOWNLOAD.names)
+        good = F.when(F.col("reason").isNull(), download)
+        arrived = sheets.where(is_owned).select("theme", download.alias("latest"), good.alias("good"), "rows")
+        known = self.lists.read(only=arrived.select("theme").distinct())
+        merged = arrived.unionByName(known).groupBy("theme")
+        newest = [F.max("latest").alias("latest"), F.max("good").alias("good"), F.max_by("rows", "good").alias("rows")]
+        self.lists.upsert(merged.agg(*newest))
+
+    def result(self) -> DataFrame:
+        """One row per sheet row. `stale` means that the theme has a later download, which failed."""
+        return (
+            self.lists.read()
+            .select("theme", "latest", "good", F.inline("rows"))
+            .select(
+                "theme",
+                "row_no",
+                "good.download_id",
+                utc_date("good.fetched_at").alias("last_update"),
+                *documents.holding_columns(),
+                (F.col("latest") > F.col("good")).alias("stale"),
+            )
+        )

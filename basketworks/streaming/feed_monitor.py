@@ -1,20 +1,28 @@
 """Hourly health figures of the price feed."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from basketworks.functions.dates import utc_date
+from basketworks.functions.dates import is_among, utc_date
 from basketworks.functions.returns import is_usable
-from basketworks.sinks.tables import TableSpec, UpsertTable
-from basketworks.sources.schemas import INT, LONG, PRICES, TIMESTAMP, columns
+from basketworks.operators.trading_calendar import distinct_days
+from basketworks.sinks.tables import AppendTable, TableSpec, UpsertTable
+from basketworks.sources.schemas import DATE, INT, LONG, PRICES, STRING, TIMESTAMP, columns
 from basketworks.sources.tables import MarketData
 from basketworks.streaming.base import TableStream
-
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from basketworks.workspace import materialize
+
+SECONDS_PER_HOUR = 3600
+DELIVERY = ("code", "trade_date", "fetched_at")
+FEED_ARRIVALS = TableSpec(
+    "feed_arrivals",
+    columns(
+        batch_id=LONG, code=STRING, trade_date=DATE, fetched_at=TIMESTAMP, n_rows=LONG, n_unusable=LONG, fetch_date=DATE
+    ),
+    key=("batch_id", *DELIVERY),
+    day="fetch_date",
+    daily=True,
+)
 FEED_HOURS = TableSpec(
     "feed_hours",
     columns(hour_start=TIMESTAMP, n_rows=LONG, n_distinct=LONG, n_unusable=LONG, n_late=LONG, max_delay_days=INT),
@@ -22,66 +30,41 @@ FEED_HOURS = TableSpec(
 )
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which streaming deduplication does not do by itself."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
 class FeedLatenessStream(TableStream):
     """Keeps `feed_hours`: per UTC hour of arrival, how many rows were repeated, unusable or late.
 
-    Rows are expected in order of `fetched_at`, give or take `disorder`; older state is released. Hours are published
-    in update mode, so the current one shows without waiting for the watermark.
-
-    Spark fixes the number of state partitions on the first start and commits each of them in every batch. Set
-    `state_partitions` to about the number of cores if the session's shuffle partitions are sized for batch jobs.
+    Each batch's counts are kept in `feed_arrivals` by fetch date, and the dates it touches are summed up again. A file
+    is therefore counted however late it lands.
     """
 
     name = "feed_hours"
     input_schema = PRICES
-    output_mode = "update"
 
-    def __init__(self, data: MarketData, output_dir: str, disorder: str = "1 day", state_partitions: int | None = None):
+    def __init__(self, data: MarketData, output_dir: str):
         super().__init__(data, output_dir)
-        self.disorder = disorder
-        self.state_partitions = state_partitions
+        self.arrivals = AppendTable(self.spark, output_dir, FEED_ARRIVALS)
         self.table = UpsertTable(self.spark, output_dir, FEED_HOURS)
 
-    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        settings = source.sparkSession.conf
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return super().start(source, interval)
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        every_row = source.withWatermark("fetched_at", self.disorder).select(
-            "fetched_at",
-            (~is_usable(F.col("close"))).alias("unusable"),
-            F.datediff(utc_date("fetched_at"), "trade_date").alias("delay"),
-        )
-        deliveries = source.select("code", "trade_date", "fetched_at")
-        first_sights = (
-            deliveries.mapInArrow(_without_copies, deliveries.schema)
-            .withWatermark("fetched_at", self.disorder)
-            .dropDuplicates()
-            .select("fetched_at", F.lit(True).alias("first_sight"))
+    def apply(self, batch: DataFrame) -> None:
+        counts = batch.groupBy(*DELIVERY).agg(
+            F.count("*").alias("n_rows"), F.count_if(~is_usable(F.col("close"))).alias("n_unusable")
         )
-        hours = every_row.unionByName(first_sights, allowMissingColumns=True).groupBy(F.window("fetched_at", "1 hour"))
-        counted = hours.agg(
-            F.count_if(F.col("first_sight").isNull()).alias("n_rows"),
-            F.count("first_sight").alias("n_distinct"),
-            F.count_if("unusable").alias("n_unusable"),
-            F.count_if(F.col("delay") > 0).alias("n_late"),
-            F.max("delay").alias("max_delay_days"),
+        labels = {"batch_id": F.lit(self.batch_id).cast("long"), "fetch_date": utc_date("fetched_at")}
+        arrived = materialize(counts.withColumns(labels))
+        self.arrivals.append_missing(arrived)
+
+        touched = self.arrivals.read().where(is_among("fetch_date", distinct_days(arrived, "fetch_date")))
+        hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+        delay = F.datediff("fetch_date", "trade_date")
+        self.table.upsert(
+            touched.groupBy(hour_start.alias("hour_start")).agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.count_distinct(*DELIVERY).alias("n_distinct"),
+                F.sum("n_unusable").alias("n_unusable"),
+                F.sum(F.when(delay > 0, F.col("n_rows")).otherwise(0)).alias("n_late"),
+                F.max(delay).alias("max_delay_days"),
+            )
         )
-        return counted.withColumn("hour_start", F.col("window.start"))
-
-    def apply(self, batch: DataFrame) -> None:
-        self.table.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -3,7 +3,7 @@
 Each batch is reduced to its winning closes first, so a stock that is polled all day weighs no more than any other.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from basketworks.functions.returns import by_date, simple_return
 from basketworks.operators import equal_weight, picks
 from basketworks.operators.histories import pack
 from basketworks.operators.membership import listed_members
-from basketworks.operators.prices import clean_closes, daily_returns, month_closes, usable_prices, winning_delivery
+from basketworks.operators.prices import clean_closes, daily_returns, month_closes, winning_delivery
 from basketworks.operators.ranking import first_rows
-from basketworks.operators.skew import salted_join
+from basketworks.operators.skew import filter_join
 from basketworks.operators.trading_calendar import date_span, distinct_days
 from basketworks.sinks.tables import TableSpec, UpsertTable
 from basketworks.sources.schemas import DATE, DOUBLE, INT, LONG, PRICES, STRING, TIMESTAMP, columns
@@ -43,15 +43,28 @@ THEME_RETURNS = TableSpec(
     key=("theme", "trade_date"),
     day="trade_date",
 )
-MONTH_CLOSES = TableSpec("month_closes", columns(**CLOSE_FIELDS, month_start=DATE), key=("code", "month_start"))
+MONTH_CLOSES = TableSpec(
+    "month_closes", columns(**CLOSE_FIELDS, month_start=DATE), key=("code", "month_start"), day="month_start"
+)
 LEADER = columns(position=INT, code=STRING, ret=DOUBLE)
 MONTHLY_LEADERS = TableSpec(
     "monthly_leaders",
     columns(theme=STRING, month_start=DATE, month_end=DATE, leaders=ArrayType(LEADER)),
     key=("theme", "month_start"),
+    day="month_start",
 )
 
 
+def _affected_members(members: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All members of the themes that hold an arriving stock."""
+    return materialize(filter_join(members, _holders(members, arrived), ["theme"], "code", "left_semi"))
+
+
+def _holders(members: DataFrame, stocks: DataFrame) -> DataFrame:
+    held = filter_join(members, stocks.select("code").distinct(), ["code"], "theme", "left_semi")
+    return held.select("theme").distinct()
+
+
 class LatestCloseStream(TableStream):
     """Keeps `latest_closes`: one row per security with its two latest closes, which is all the state it needs."""
 
@@ -64,7 +77,7 @@ class LatestCloseStream(TableStream):
 
     def apply(self, batch: DataFrame) -> None:
         arrived = materialize(first_rows(clean_closes(batch), ["code"], [F.desc("trade_date")], 2).drop("position"))
-        stored = self.table.read().join(arrived, "code", "left_semi")
+        stored = self.table.read(only=arrived.select("code"))
         both_days = F.expr("stack(2, trade_date, close, fetched_at, prev_date, prev_close, prev_fetched_at)")
         known = stored.select("code", both_days)
         stock = by_date("code")
@@ -84,8 +97,8 @@ class LatestCloseStream(TableStream):
 class ThemeReturnStream(TableStream):
     """Keeps `theme_returns`, the daily equal-weighted returns, and restates the days that a late close changes.
 
-    A batch reads the stored closes only from its own earliest date on. The close before that, however old, is known
-    from the next stored row or else from `last_closes`.
+    A batch recomputes only its own stocks, from its earliest date on. The close before that, however old, is known
+    from the next stored row or else from `last_closes`. Other stocks are read only on the days that changed.
     """
 
     name = "theme_returns"
@@ -99,23 +112,30 @@ class ThemeReturnStream(TableStream):
         self.theme_days = UpsertTable(self.spark, output_dir, THEME_RETURNS)
 
     def apply(self, batch: DataFrame) -> None:
-        start, _ = date_span(usable_prices(batch), "trade_date")
+        arrived = materialize(clean_closes(batch))
+        start, _ = date_span(arrived, "trade_date")
         if start is None:
             return
-        recent = materialize(self._returns_since(start, clean_closes(batch)))
+        recent = materialize(self._returns_since(start, arrived))
         touched = recent.where("touched")
         self.stock_days.upsert(touched)
         self.last_closes.upsert(touched.where("is_last"))
-        histories = pack(recent.where(is_among("trade_date", distinct_days(touched))), "ret", "touched")
-        self.theme_days.upsert(equal_weight.theme_returns(self.members, histories, "touched").where("touched"))
+
+        members, days = _affected_members(self.members, arrived), distinct_days(touched)
+        stored = self.stock_days.read(days[0], days[-1], only=members.select("code").distinct())
+        flags = touched.select(*STOCK_RETURNS.key, "touched")
+        flagged = stored.where(is_among("trade_date", days)).join(flags, list(STOCK_RETURNS.key), "left")
+        histories = pack(flagged, "ret", "touched")
+        self.theme_days.upsert(equal_weight.theme_returns(members, histories, "touched").where("touched"))
 
     def _returns_since(self, start: date, arrived: DataFrame) -> DataFrame:
-        """All stock returns from `start` on, with the arrivals merged in.
+        """The arriving stocks' returns from `start` on, with the arrivals merged in.
 
         `touched` marks each arrival and the stock's next date even if nothing changed, so a replay touches the same.
         """
-        stored = self.stock_days.read(start)
-        bases = self.last_closes.read().union(stored.select("code", "prev_date", "prev_close"))
+        codes = arrived.select("code").distinct()
+        stored = self.stock_days.read(start, only=codes)
+        bases = self.last_closes.read(only=codes).union(stored.select("code", "prev_date", "prev_close"))
         known = stored.unionByName(bases.where(F.col("trade_date") < start), allowMissingColumns=True)
         closes = (
             known.unionByName(arrived.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
@@ -151,21 +171,24 @@ class MonthlyLeaderStream(TableStream):
 
     def apply(self, batch: DataFrame) -> None:
         arrived = materialize(month_closes(batch))
-        stored = self.closes.read().join(arrived, list(MONTH_CLOSES.key), "left_semi")
+        first_month, last_month = date_span(arrived, "month_start")
+        if first_month is None:
+            return
+        stored = self.closes.read(first_month, last_month, only=arrived.select(*MONTH_CLOSES.key))
         self.closes.upsert(month_closes(stored.unionByName(arrived)))
 
         # A close can change its own month and, as the base, the one after; never an earlier one.
-        first_month = arrived.agg(F.min("month_start")).first()[0]
-        if first_month is None:
-            return
-        monthly = picks.monthly_returns(self._affected_members(arrived), self.closes.read())
+        members = _affected_members(self.members, arrived)
+        monthly = picks.monthly_returns(members, self.closes_needed(members, first_month))
         boards = picks.leader_boards(monthly.where(F.col("month_end") >= first_month), self.n_picks)
         self.leaders.upsert(boards.withColumn("month_start", month_start("month_end")))
 
-    def _affected_members(self, arrived: DataFrame) -> DataFrame:
-        """All members of the themes that hold an arriving stock."""
-        holders = salted_join(self.members, arrived.select("code").distinct(), ["code"], spread_by="theme")
-        return materialize(salted_join(self.members, holders.select("theme").distinct(), ["theme"], spread_by="code"))
+    def closes_needed(self, members: DataFrame, first_month: date) -> DataFrame:
+        """The members' closes from the month before `first_month` on, or all if some theme has none in that month."""
+        codes, base_month = members.select("code").distinct(), (first_month - timedelta(days=1)).replace(day=1)
+        based = _holders(members, self.closes.read(base_month, base_month, only=codes))
+        all_based = members.select("theme").subtract(based).isEmpty()
+        return self.closes.read(base_month if all_based else None, only=codes)
 
     def result(self) -> DataFrame:
         leaders = self.leaders.read().select("theme", "month_start", "month_end", F.inline("leaders"))

@@ -16,9 +16,8 @@ from pyspark.sql.types import StructType
 
 from basketworks.sources import schemas
 
-TABLE_NAMES = (
-    "trading_days themes listing prices market_snapshots members holdings theme_pages workbooks stored_returns".split()
-)
+TABLE_NAMES = """trading_days themes listing prices market_snapshots members holdings theme_pages workbooks
+                 stored_returns corporate_actions workbook_downloads""".split()
 SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
@@ -182,9 +181,17 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for theme in [*baskets, "retired"]
             if rng.random() < 0.8
         ],
+        "corporate_actions": [_awkward_notice(rng, notice_id, codes, days) for notice_id in range(200)],
     }
 
 
+def _awkward_notice(rng: random.Random, notice_id: int, codes: list[str], days: list[date]) -> tuple:
+    ex_date = rng.choice([*days[::20], day("2020-01-01"), day("2021-04-04"), day("2021-04-05"), day("2022-01-01")])
+    ratio, cash = (rng.choice([0.5, 2.0, 2.0, 1.0, 4.0, None, math.nan, 0.0]) for _ in range(2))
+    kind, cancelled = rng.choice(["split", "dividend", "dividend", "merger"]), rng.choice([False, False, None, True])
+    return notice_id, rng.choice(codes[::2]), kind, ex_date, ratio, cash, cancelled, instant(days[0], rng.randrange(2))
+
+
 def _awkward_deliveries(rng: random.Random, code: str, on: date, close: float) -> list[tuple]:
     good = price(code, on, close)
     variants = [

@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from basketworks.operators import documents
 from basketworks.sources import schemas
 from basketworks.sources.pages import first_column
+from basketworks.sources.tables import MarketData
+from basketworks.streaming.documents import MembershipChangeStream
 from tests.builders import day, frame, instant, page
 from tests.compare import assert_rows
 
@@ -83,3 +85,24 @@ def test_only_the_latest_fetch_counts_and_failures_get_a_reason(spark):
             ("never", None, "missing"),
         ],
     )
+
+
+def test_malformed_pages_stop_no_other_page_and_no_stream(spark, tmp_path):
+    bodies = {
+        "good": page("a(000001)").encode(),
+        "other encoding": page("게임(000002)").encode("euc-kr"),
+        "long reference": page("REF(000003)").replace("REF", f"&#{'9' * 5000};").encode(),
+        "noise": bytes(range(128, 256)),
+    }
+    rows = [(n, theme, instant(day("2021-11-24")), 200, body) for n, (theme, body) in enumerate(bodies.items())]
+    raw = frame(spark, "fetch_id long, theme string, fetched_at timestamp, status int, html binary", rows)
+    raw.withColumn("html", raw["html"].cast("string")).write.parquet(f"{tmp_path}/landing")
+    themes = frame(spark, schemas.THEMES, [(theme, theme, "page") for theme in bodies])
+    expected = [("good", "000001"), ("other encoding", "000002"), ("long reference", "000003")]
+
+    current = documents.current_pages(themes, spark.read.parquet(f"{tmp_path}/landing"))
+    assert_rows(documents.page_members(current).drop("position"), expected)
+    assert_rows(documents.failures(current), [("noise", 200, "no_table")])
+    stream = MembershipChangeStream(MarketData(spark, "unused"), f"{tmp_path}/output")
+    stream.start(stream.deliveries(f"{tmp_path}/landing")).awaitTermination()
+    assert_rows(stream.result().select("theme", "code"), expected)
