@@ -14,7 +14,17 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketworks.jobs import archive, closes, daily_returns, landing, series, studies
+from basketworks.jobs import (
+    adjustments,
+    archive,
+    closes,
+    daily_returns,
+    landing,
+    series,
+    studies,
+    watchlists,
+    workbook_loads,
+)
 from basketworks.plans import (
     baskets,
     documents,
@@ -27,12 +37,18 @@ from basketworks.plans import (
     study_steps,
     weights,
 )
+from basketworks.plans.inputs import Scope
 from basketworks.session import build_session
 from basketworks.sinks.folders import publish
 from basketworks.sinks.jdbc import Database
 from basketworks.sources.tables import MarketData
 from basketworks.streaming.base import TableStream
-from basketworks.streaming.documents import MembershipChangeStream, WorkbookFolderStream, WorkbookIngestStream
+from basketworks.streaming.documents import (
+    CurrentHoldingsStream,
+    MembershipChangeStream,
+    WorkbookFolderStream,
+    WorkbookIngestStream,
+)
 from basketworks.streaming.feed_monitor import FeedLatenessStream
 from basketworks.streaming.prices import LatestCloseStream, MonthlyLeaderStream, ThemeReturnStream
 from basketworks.streaming.reports import DailyReturnStream
@@ -57,6 +73,8 @@ OPTION_HELP = {
     "interval": "time between batches, such as '5 minutes'; without one, catch up and stop",
     "max_files": "most files per batch",
     "theme": "only this theme",
+    "themes": "only these themes",
+    "watchlists": "Parquet table with one row per list and theme",
     "codes": "only these stocks",
     "benchmark": "code of the benchmark fund",
     "lookback": "months over which momentum is measured",
@@ -76,6 +94,12 @@ JOBS = (
     studies.monthly_top_picks_job,
     studies.rank_month_matrix,
     studies.momentum_backtest_job,
+    studies.panel_export_job,
+    watchlists.watchlist_backtest_job,
+    workbook_loads.consecutive_load_job,
+    workbook_loads.workbook_weights_job,
+    adjustments.total_return_job,
+    adjustments.split_adjustment_job,
     daily_returns.evening_load,
     daily_returns.daily_update_job,
     daily_returns.bulk_return_load_job,
@@ -102,6 +126,7 @@ STREAMS = {
     "membership_change_stream": MembershipChangeStream,
     "workbook_ingest_stream": WorkbookIngestStream,
     "workbook_folder_stream": WorkbookFolderStream,
+    "current_holdings_stream": CurrentHoldingsStream,
 }
 REPORTS = (documents, baskets, leaders, rotation, weights, quality, similarity, learning, load_steps, study_steps)
 
@@ -146,10 +171,15 @@ def _database(url: str) -> Database:
 
 
 PARSERS = {date: date.fromisoformat, datetime: _instant, Database: _database}
+SCOPE_OPTIONS = inspect.signature(Scope).parameters
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
+    if kind is Scope:
+        for field in SCOPE_OPTIONS.values():
+            _add_option(parser, field)
+        return
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     repeated = get_origin(kind) is Sequence
@@ -185,6 +215,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. If nothing says where to keep its result, the first rows are printed."""
     options = vars(build_parser().parse_args(argv))
     function, save_to = options.pop("function"), options.pop("save_to")
+    if "scope" in inspect.signature(function).parameters:
+        options["scope"] = Scope(**{name: options.pop(name) for name in SCOPE_OPTIONS if name in options})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("basketworks").setLevel(logging.INFO)
     result = function(build_session(), **options)

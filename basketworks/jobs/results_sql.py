@@ -96,3 +96,55 @@ PERCENT_SERIES = f"""
     UNION ALL
     SELECT 'stock', code, trade_date, coalesce(name, code), cum_ret * 100
     FROM stock_returns JOIN listing USING (code) WHERE code IN (SELECT code FROM listed)"""
+
+EVENTS = """
+    notices AS (
+        FROM corporate_actions
+        QUALIFY row_number() OVER (PARTITION BY code, kind, ex_date ORDER BY announced_at DESC, notice_id DESC) = 1),
+    splits AS (FROM notices WHERE cancelled IS NOT TRUE AND kind = 'split' AND isfinite(ratio) AND ratio > 0),
+    dividends AS (FROM notices WHERE cancelled IS NOT TRUE AND kind = 'dividend' AND isfinite(cash) AND cash > 0)"""
+
+TOTAL_RETURNS = f"""
+    WITH {HAND_KEPT_SERIES}, {STOCK_RETURNS}, {EVENTS},
+    credits AS (
+        SELECT code, (SELECT min(trade_date) FROM closes WHERE code = d.code AND trade_date >= d.ex_date) AS trade_date,
+               cash / coalesce((SELECT product(ratio) FROM splits WHERE code = d.code AND ex_date > d.ex_date), 1)
+                   AS amount
+        FROM dividends d),
+    yields AS (
+        SELECT theme, trade_date, sum(amount / prev_close) AS total
+        FROM credits JOIN stock_returns USING (code, trade_date) JOIN listed USING (code) GROUP BY ALL)
+    SELECT theme, trade_date, ret AS price_ret, ret + coalesce(total, 0) / n_members AS total_ret,
+           cum_ret AS price_cum_ret,
+           product(1 + total_ret) OVER (PARTITION BY theme ORDER BY trade_date) - 1 AS total_cum_ret
+    FROM series LEFT JOIN yields USING (theme, trade_date)"""
+
+ADJUSTED_CLOSES = f"""
+    WITH {CLOSES}, {EVENTS},
+    adjusted AS (
+        SELECT m.code, trade_date, close AS exchange_close, count(ratio) AS n_splits,
+               coalesce(product(ratio), 1) AS split_factor
+        FROM (SELECT DISTINCT code, trade_date, close FROM market_snapshots WHERE isfinite(close) AND close > 0) m
+        LEFT JOIN splits s ON s.code = m.code AND ex_date > trade_date GROUP BY ALL)
+    SELECT a.*, exchange_close / split_factor AS adjusted_close, close AS feed_close,
+           CASE WHEN close IS NULL THEN 'no_feed'
+                WHEN abs(exchange_close - close * split_factor) > 0.5 THEN 'unexplained'
+                WHEN n_splits > 0 THEN 'split' ELSE 'agrees' END AS verdict
+    FROM adjusted a LEFT JOIN closes USING (code, trade_date)"""
+
+SHEET_CELLS = ", ".join(f"max(value) FILTER (place % 20 = {n}) AS s{n + 1:02d}" for n in range(20))
+SHEETS = f"""
+    WITH cells AS (
+        SELECT 'themes' AS kind, '' AS sheet, theme AS id, theme AS label, trade_date, ret AS value
+        FROM ({THEME_SERIES})
+        UNION ALL
+        SELECT 'members', theme, code, name, trade_date, cum_ret FROM ({CONSTITUENT_PERFORMANCE})),
+    placed AS (
+        SELECT *, dense_rank() OVER (PARTITION BY kind, sheet ORDER BY id) - 1 AS place,
+               CAST(place // 20 + 1 AS INT) AS panel
+        FROM cells),
+    headers AS (
+        SELECT kind, sheet, panel, list(id ORDER BY id) AS series, list(label ORDER BY id) AS labels
+        FROM (SELECT DISTINCT kind, sheet, panel, id, label FROM placed) GROUP BY ALL)
+    SELECT kind, sheet AS theme, panel, trade_date, series, labels, {SHEET_CELLS}
+    FROM placed JOIN headers USING (kind, sheet, panel) GROUP BY ALL"""

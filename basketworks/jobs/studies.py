@@ -1,20 +1,23 @@
 """Studies of the page themes, from the raw pages and the price feed to published tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketworks.jobs.defaults import BACKTEST_END, STUDY_END, STUDY_START
 from basketworks.operators import constituents, documents, equal_weight, layouts, membership, momentum, picks, prices
+from basketworks.operators.skew import filter_join
 from basketworks.sinks.folders import publish
 from basketworks.sources.tables import MarketData
 from basketworks.workspace import materialize, new_folder
 
 
-def extract_members(data: MarketData, output_dir: str, theme: str | None = None) -> DataFrame:
+def extract_members(data: MarketData, output_dir: str, themes: Sequence[str] | None = None) -> DataFrame:
     """The listed members on each theme's latest page. Failed pages and other codes go to `page_quarantine`."""
-    themes, pages = membership.only_theme(data.themes, theme), membership.only_theme(data.theme_pages, theme)
-    current = materialize(documents.current_pages(themes, pages))
+    catalog, pages = membership.only_themes(data.themes, themes), membership.only_themes(data.theme_pages, themes)
+    current = materialize(documents.current_pages(catalog, pages))
     found = documents.page_members(current)
     unlisted = membership.unlisted_members(found, data.listing)
     quarantined = documents.failures(current).unionByName(unlisted, allowMissingColumns=True)
@@ -22,20 +25,52 @@ def extract_members(data: MarketData, output_dir: str, theme: str | None = None)
     return materialize(membership.listed_members(found, data.listing))
 
 
-def _member_prices(data: MarketData, members: DataFrame, start: date, end: date, theme: str | None) -> DataFrame:
-    """The feed within the study's dates. For a single theme, other stocks are dropped before they are cleaned."""
+def _member_prices(
+    data: MarketData, members: DataFrame, start: date, end: date, themes: Sequence[str] | None
+) -> DataFrame:
+    """The feed within the study's dates. For chosen themes, other stocks are dropped before they are cleaned."""
     feed = prices.select_prices(data.prices, start, end)
-    return feed if theme is None else feed.join(members, "code", "left_semi")
+    if themes is None:
+        return feed
+    return filter_join(feed, members.select("code").distinct(), ["code"], "trade_date", "left_semi")
 
 
 def theme_series_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = STUDY_START, end: date = STUDY_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = STUDY_START,
+    end: date = STUDY_END,
+    themes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Publish `theme_series`: every page theme's daily and cumulative equal-weighted return."""
+    """Publish `theme_series`: the page themes' daily and cumulative equal-weighted returns."""
     output_dir = output_dir or new_folder(spark, "series")
     data = MarketData(spark, data_dir)
-    closes = prices.clean_closes(prices.select_prices(data.prices, start, end))
-    return publish(equal_weight.theme_series(extract_members(data, output_dir), closes), f"{output_dir}/theme_series")
+    members = extract_members(data, output_dir, themes)
+    closes = prices.clean_closes(_member_prices(data, members, start, end, themes))
+    return publish(equal_weight.theme_series(members, closes), f"{output_dir}/theme_series")
+
+
+def panel_export_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = STUDY_START,
+    end: date = STUDY_END,
+    themes: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish `sheets`, split by kind: the themes' daily returns, and each theme's members' cumulative returns."""
+    output_dir = output_dir or new_folder(spark, "sheets")
+    data = MarketData(spark, data_dir)
+    members = extract_members(data, output_dir, themes)
+    closes = materialize(prices.clean_closes(_member_prices(data, members, start, end, themes)))
+    of_members = layouts.member_panels(membership.with_listing(members, data.listing, "name"), closes)
+    of_themes = layouts.theme_panels(equal_weight.theme_series(members, closes), "ret").withColumns(
+        {"theme": F.lit(""), "series": F.col("theme_names"), "labels": F.col("theme_names")}
+    )
+    kinds = {"themes": of_themes, "members": of_members}
+    sheets = [rows.select(F.lit(kind).alias("kind"), *of_members.columns) for kind, rows in kinds.items()]
+    return publish(sheets[0].unionByName(sheets[1]), f"{output_dir}/sheets", partition_by=["kind"])
 
 
 def constituent_performance_job(
@@ -44,15 +79,15 @@ def constituent_performance_job(
     output_dir: str | None = None,
     start: date = STUDY_START,
     end: date = STUDY_END,
-    theme: str | None = None,
+    themes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish `constituents`, the members with their listing rows, and `constituent_returns`, their paths."""
     output_dir = output_dir or new_folder(spark, "constituents")
     data = MarketData(spark, data_dir)
-    members = extract_members(data, output_dir, theme)
+    members = extract_members(data, output_dir, themes)
     described = membership.with_listing(members, data.listing, *data.listing.drop("code").columns)
     labelled = publish(described, f"{output_dir}/constituents").select("theme", "code", "name", "market", "sector")
-    panel = constituents.aligned_panel(labelled, prices.clean_closes(_member_prices(data, members, start, end, theme)))
+    panel = constituents.aligned_panel(labelled, prices.clean_closes(_member_prices(data, members, start, end, themes)))
     paths = panel.select("theme", "code", "trade_date", "name", "market", "sector", "cum_ret")
     return publish(paths, f"{output_dir}/constituent_returns")
 
@@ -64,13 +99,13 @@ def monthly_top_picks_job(
     start: date = STUDY_START,
     end: date = STUDY_END,
     n_picks: int = picks.N_PICKS,
-    theme: str | None = None,
+    themes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish `top_picks`: each page theme's best members of every month, with names and rounded returns."""
     output_dir = output_dir or new_folder(spark, "picks")
     data = MarketData(spark, data_dir)
-    members = extract_members(data, output_dir, theme)
-    monthly = picks.monthly_returns(members, prices.month_closes(_member_prices(data, members, start, end, theme)))
+    members = extract_members(data, output_dir, themes)
+    monthly = picks.monthly_returns(members, prices.month_closes(_member_prices(data, members, start, end, themes)))
     return publish(picks.named_picks(monthly, data.listing, n_picks), f"{output_dir}/top_picks")
 
 
@@ -81,10 +116,10 @@ def rank_month_matrix(
     start: date = STUDY_START,
     end: date = STUDY_END,
     n_picks: int = picks.N_PICKS,
-    theme: str | None = None,
+    themes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish `top_picks` and lay them out as position by month matrices of names and returns."""
-    top_picks = monthly_top_picks_job(spark, data_dir, output_dir, start, end, n_picks, theme)
+    top_picks = monthly_top_picks_job(spark, data_dir, output_dir, start, end, n_picks, themes)
     return layouts.pick_matrix(top_picks, layouts.months_after(start, end))
 
 
@@ -97,12 +132,13 @@ def momentum_backtest_job(
     lookback: int = momentum.DEFAULT_STRATEGY.lookback,
     top_n: int = momentum.DEFAULT_STRATEGY.top_n,
     benchmark: str = prices.BENCHMARK_CODE,
+    themes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Backtest the rotation over the page themes; publish `monthly_signal`, `daily_holdings` and `backtest`."""
     output_dir = output_dir or new_folder(spark, "backtest")
     data = MarketData(spark, data_dir)
     feed = prices.select_prices(data.prices, start, end)
-    series = equal_weight.theme_series(extract_members(data, output_dir), prices.clean_closes(feed))
+    series = equal_weight.theme_series(extract_members(data, output_dir, themes), prices.clean_closes(feed))
     rotation = momentum.Rotation(momentum.SeriesHistory(series), momentum.Strategy(lookback, top_n))
     publish(rotation.signal(), f"{output_dir}/monthly_signal")
     publish(rotation.allocation(), f"{output_dir}/daily_holdings")

@@ -1,92 +1,82 @@
 """Reports on the equal-weighted series of the hand-kept themes and on their members."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from basketworks.functions.dates import in_range
-from basketworks.jobs.defaults import STUDY_END, STUDY_START
 from basketworks.operators import constituents, equal_weight, layouts, membership, performance, prices
-from basketworks.plans.inputs import Inputs
+from basketworks.plans.inputs import EVERYTHING, Inputs, Scope
 from basketworks.workspace import materialize
 
 
-def equal_weighted_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every theme's daily and cumulative equal-weighted return over the whole price history."""
-    return Inputs(spark, data_dir).series
+def equal_weighted_series(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """Every theme's daily and cumulative equal-weighted return."""
+    return Inputs(spark, data_dir, scope=scope).series
 
 
-def equal_weighted_index(
-    spark: SparkSession, data_dir: str, start: date = STUDY_START, end: date = STUDY_END
-) -> DataFrame:
-    """The equal-weighted series over a date range, starting from 0 on each theme's first date in it."""
-    data = Inputs(spark, data_dir)
-    return equal_weight.theme_series(data.listed_members, data.closes.where(in_range("trade_date", start, end)))
+def equal_weighted_index(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The chosen themes' daily and cumulative returns, starting from 0 on each one's first date in the range."""
+    return Inputs(spark, data_dir, scope=scope).series.drop("n_members")
 
 
-def constituent_performance(
-    spark: SparkSession, data_dir: str, start: date = STUDY_START, end: date = STUDY_END, theme: str | None = None
-) -> DataFrame:
-    """Every member's name and cumulative return over a date range, for all themes or for one."""
-    data = Inputs(spark, data_dir)
-    members = membership.with_listing(membership.only_theme(data.listed_members, theme), data.listing, "name")
-    panel = constituents.aligned_panel(materialize(members), data.closes.where(in_range("trade_date", start, end)))
-    return panel.select("theme", "code", "trade_date", "name", "cum_ret")
+def constituent_performance(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """Every member's name and cumulative return."""
+    data = Inputs(spark, data_dir, scope=scope)
+    members = materialize(membership.with_listing(data.listed_members, data.listing, "name"))
+    return constituents.aligned_panel(members, data.closes).select("theme", "code", "trade_date", "name", "cum_ret")
 
 
-def stock_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_daily_returns(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Daily and cumulative returns of every security in the feed, listed or not."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     named = prices.daily_returns(data.closes).join(data.listing, "code", "left")
     return named.select("code", "trade_date", "name", "close", "prev_date", "ret", "cum_ret")
 
 
-def aligned_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_close_panel(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each theme's members on common dates, with the last close carried across gaps."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     return constituents.aligned_panel(data.listed_members, data.closes).drop("cum_ret")
 
 
-def first_complete_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_complete_row(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each theme's first date on which all members have a return: the earliest start free of filled-in zeros."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     return equal_weight.first_complete_dates(data.listed_members, data.closes)
 
 
-def theme_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_breadth(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Whether each theme's daily move was broad: advancers, decliners, new highs and the median member."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     return constituents.breadth(data.listed_members, data.closes)
 
 
-def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_quantiles_approx(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Estimated tails and median of the daily returns of each theme's members."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     return constituents.return_quantiles(data.listed_members, data.closes)
 
 
-def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_panel(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The cumulative series as date by theme panels, twenty themes wide."""
-    return layouts.theme_panels(Inputs(spark, data_dir).series)
+    return layouts.theme_panels(Inputs(spark, data_dir, scope=scope).series)
 
 
-def theme_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_scorecard(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every theme's return, risk and sensitivity to the benchmark in one row."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     return performance.scorecard(data.series, data.benchmark_closes)
 
 
-def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_returns(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """All themes ranked by their return over the last 1, 3, 6 and 12 months."""
-    return performance.trailing_performance(Inputs(spark, data_dir).series)
+    return performance.trailing_performance(Inputs(spark, data_dir, scope=scope).series)
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each theme's falls from a peak, with depth, trough and recovery date."""
-    return performance.drawdowns(Inputs(spark, data_dir).series)
+    return performance.drawdowns(Inputs(spark, data_dir, scope=scope).series)
 
 
-def rolling_theme_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_theme_risk(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each theme's 60-day volatility, beta and tracking error against the benchmark."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     return performance.rolling_risk(data.series, data.benchmark_closes)

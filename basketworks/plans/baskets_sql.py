@@ -1,15 +1,6 @@
 """The series reports in DuckDB SQL, computed on dense forward-filled panels."""
 
-from basketworks.plans.inputs_sql import (
-    CLOSES,
-    HAND_KEPT_SERIES,
-    LISTED,
-    PANEL,
-    SERIES,
-    STOCK_RETURNS,
-    STUDY_CLOSES,
-    mean_rank,
-)
+from basketworks.plans.inputs_sql import CLOSES, HAND_KEPT_SERIES, LISTED, PANEL, STOCK_RETURNS, mean_rank
 
 PAIRED_WITH_BENCHMARK = f"""{HAND_KEPT_SERIES}, {STOCK_RETURNS},
     paired AS (
@@ -19,10 +10,10 @@ PAIRED_WITH_BENCHMARK = f"""{HAND_KEPT_SERIES}, {STOCK_RETURNS},
 
 EQUAL_WEIGHTED_SERIES = f"WITH {HAND_KEPT_SERIES} SELECT * FROM series"
 
-EQUAL_WEIGHTED_INDEX = f"WITH {STUDY_CLOSES}, {LISTED}, {PANEL}, {SERIES} SELECT * FROM series"
+EQUAL_WEIGHTED_INDEX = f"WITH {HAND_KEPT_SERIES} SELECT theme, trade_date, ret, cum_ret FROM series"
 
 CONSTITUENT_PERFORMANCE = f"""
-    WITH {STUDY_CLOSES}, {LISTED}, {PANEL}
+    WITH {CLOSES}, {LISTED}, {PANEL}
     SELECT theme, code, trade_date, name, cum_ret FROM panel JOIN listing USING (code)"""
 
 STOCK_DAILY_RETURNS = f"""

@@ -3,27 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketworks.operators import picks
-from basketworks.plans.inputs import Inputs
+from basketworks.plans.inputs import EVERYTHING, Inputs, Scope
 
 
-def monthly_top_picks(spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS) -> DataFrame:
+def monthly_top_picks(
+    spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Each theme's best members of every month, with their names and rounded returns."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     return picks.named_picks(data.member_months, data.listing, n_picks)
 
 
-def member_monthly_ranks(spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS) -> DataFrame:
+def member_monthly_ranks(
+    spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Every member's month-end close, monthly return and rank within its theme."""
-    return picks.rank_members(Inputs(spark, data_dir).member_months, n_picks)
+    return picks.rank_members(Inputs(spark, data_dir, scope=scope).member_months, n_picks)
 
 
-def top_picks_follow_through(spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS) -> DataFrame:
+def top_picks_follow_through(
+    spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS, scope: Scope = EVERYTHING
+) -> DataFrame:
     """A backtest of holding each theme's top picks of last month against holding all its members."""
-    return picks.follow_through(Inputs(spark, data_dir).member_months, n_picks)
+    return picks.follow_through(Inputs(spark, data_dir, scope=scope).member_months, n_picks)
 
 
 def buffered_top_picks(
-    spark: SparkSession, data_dir: str, n_picks: int = picks.N_PICKS, keep_within: int = picks.KEEP_WITHIN
+    spark: SparkSession,
+    data_dir: str,
+    n_picks: int = picks.N_PICKS,
+    keep_within: int = picks.KEEP_WITHIN,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """A low-turnover top list per theme, on which last month's picks stay while they remain near the top."""
-    return picks.buffered_picks(Inputs(spark, data_dir).member_months, n_picks, keep_within)
+    return picks.buffered_picks(Inputs(spark, data_dir, scope=scope).member_months, n_picks, keep_within)

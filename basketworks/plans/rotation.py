@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketworks.models.luck import luck_test
 from basketworks.operators.momentum import (
     COST_RATE,
     DEFAULT_STRATEGY,
@@ -10,62 +11,81 @@ from basketworks.operators.momentum import (
     Strategy,
     score_quintiles,
 )
-from basketworks.plans.inputs import Inputs
+from basketworks.plans.inputs import EVERYTHING, Inputs, Scope
 
 LOOKBACK, TOP_N = DEFAULT_STRATEGY
 
 
-def momentum_signal(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
+def momentum_signal(
+    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Every theme's score and rank at each month end, and whether the rotation holds it in that month."""
-    return Rotation(Inputs(spark, data_dir).series_history, Strategy(lookback, top_n)).signal()
+    return Rotation(Inputs(spark, data_dir, scope=scope).series_history, Strategy(lookback, top_n)).signal()
 
 
-def momentum_return(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
+def momentum_return(
+    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The rotation's return on every date, with the number of themes it held."""
-    days = Rotation(Inputs(spark, data_dir).series_history, Strategy(lookback, top_n)).daily_returns()
+    days = Rotation(Inputs(spark, data_dir, scope=scope).series_history, Strategy(lookback, top_n)).daily_returns()
     return days.select("trade_date", "n_held", "ret")
 
 
 def strategy_vs_benchmark(
-    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N
+    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """The compounded returns of the rotation and of the benchmark fund, as data for a line chart."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     compared = Rotation(data.series_history, Strategy(lookback, top_n)).against_benchmark(data.benchmark_closes)
     return compared.select("trade_date", "cum_ret", "benchmark_cum_ret")
 
 
-def allocation_history(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N) -> DataFrame:
+def allocation_history(
+    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The signal expanded to days, as data for a stacked allocation chart, with each theme's contribution."""
-    return Rotation(Inputs(spark, data_dir).series_history, Strategy(lookback, top_n)).allocation()
+    return Rotation(Inputs(spark, data_dir, scope=scope).series_history, Strategy(lookback, top_n)).allocation()
 
 
 def momentum_net_of_costs(
-    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N, cost_rate: float = COST_RATE
+    spark: SparkSession,
+    data_dir: str,
+    lookback: int = LOOKBACK,
+    top_n: int = TOP_N,
+    cost_rate: float = COST_RATE,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """The rotation's monthly trades and what remains of its return after trading costs."""
-    return Rotation(Inputs(spark, data_dir).series_history, Strategy(lookback, top_n)).net_of_costs(cost_rate)
+    rotation = Rotation(Inputs(spark, data_dir, scope=scope).series_history, Strategy(lookback, top_n))
+    return rotation.net_of_costs(cost_rate)
 
 
 def momentum_stock_positions(
-    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N
+    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, top_n: int = TOP_N, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """The held themes translated into monthly target weights per stock."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, scope=scope)
     positions = Rotation(data.series_history, Strategy(lookback, top_n)).stock_positions(data.listed_members)
     return positions.join(data.listing, "code").select("month_end", "code", "name", "n_themes", "weight", "prev_weight")
 
 
-def momentum_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def momentum_parameter_sweep(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The rotation backtested for a grid of lookbacks and portfolio sizes, all in one pass."""
-    return Backtest(Inputs(spark, data_dir).series_history).summary()
+    return Backtest(Inputs(spark, data_dir, scope=scope).series_history).summary()
 
 
-def walk_forward_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_momentum(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The out-of-sample return of choosing the rotation's parameters each month from past results only."""
-    return Backtest(Inputs(spark, data_dir).series_history).walk_forward()
+    return Backtest(Inputs(spark, data_dir, scope=scope).series_history).walk_forward()
 
 
-def momentum_quintiles(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
+def momentum_quintiles(
+    spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Whether the momentum score predicts: next month's theme returns by score quintile."""
-    return score_quintiles(Inputs(spark, data_dir).series_history, lookback)
+    return score_quintiles(Inputs(spark, data_dir, scope=scope).series_history, lookback)
+
+
+def rotation_luck_test(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """Skill or luck: the rotation's return among those of rotations that pick their two themes at random."""
+    return luck_test(Inputs(spark, data_dir, scope=scope).series_history)

@@ -37,6 +37,12 @@ def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.sector_weights(data.holdings, data.market_snapshots, month_ends(data.trading_days))
 
 
+def sector_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each theme's monthly lead over the whole market, explained by its choice of sectors and of stocks within them."""
+    data = Inputs(spark, data_dir)
+    return exposure.attribution(data.spells, data.stock_moves, data.listing)
+
+
 def theme_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each theme depends on its largest members, day by day."""
     data = Inputs(spark, data_dir)

@@ -96,3 +96,28 @@ SURVIVORSHIP_BIAS = f"""
     SELECT theme, count(*) FILTER (latest) AS n_days, product(1 + ret) FILTER (NOT latest) - 1 AS point_in_time_ret,
            product(1 + ret) FILTER (latest) - 1 AS latest_members_ret
     FROM means GROUP BY ALL"""
+
+SECTOR_ATTRIBUTION = f"""
+    WITH {CAP_SERIES},
+    market_stocks AS (
+        SELECT r.trade_date, coalesce(l.sector, 'unknown') AS sector, coalesce(today.close / base.close - 1, 0) AS ret,
+               market_cap / sum(market_cap) OVER (PARTITION BY r.trade_date) AS weight
+        FROM reports r
+        JOIN (SELECT trade_date, lag(trade_date) OVER (ORDER BY trade_date) AS base_day FROM trading_days) d
+            ON d.trade_date = r.trade_date
+        JOIN closes base ON base.code = r.code AND base.trade_date = d.base_day
+        LEFT JOIN closes today ON today.code = r.code AND today.trade_date = r.trade_date
+        LEFT JOIN listing l ON l.code = r.code WHERE market_cap > 0),
+    market AS (
+        SELECT trade_date, sector, sum(weight) AS market_weight, sum(weight * ret) / sum(weight) AS sector_ret,
+               sum(sum(weight * ret)) OVER (PARTITION BY trade_date) AS market_ret
+        FROM market_stocks GROUP BY trade_date, sector),
+    held AS (
+        SELECT theme, trade_date, coalesce(sector, 'unknown') AS sector, sum(weight) AS held_weight,
+               sum(weight * ret) / sum(weight) AS held_ret
+        FROM weighted_moves LEFT JOIN listing USING (code) GROUP BY ALL)
+    SELECT theme, CAST(date_trunc('month', trade_date) AS DATE) AS month_start, sector,
+           sum((coalesce(held_weight, 0) - market_weight) * (sector_ret - market_ret)) AS allocation,
+           coalesce(sum(held_weight * (held_ret - sector_ret)), 0) AS selection
+    FROM cap_series JOIN market USING (trade_date) LEFT JOIN held USING (theme, trade_date, sector)
+    WHERE status = 'ok' GROUP BY ALL"""

@@ -4,7 +4,7 @@ import pytest
 
 from basketworks import cli
 from basketworks.sinks.folders import read_published
-from tests.builders import day, price, write_market
+from tests.builders import day, listed, price, price_grid, write_market
 from tests.compare import assert_rows
 
 
@@ -43,3 +43,13 @@ def test_a_command_runs_and_saves_its_result(spark, tmp_path, monkeypatch):
     data = write_market(tmp_path / "data", prices=[price(code, day("2021-11-24"), 5.0) for code in ("001", "002")])
     cli.main(["price_scan", "--data-dir", data, "--codes", "001", "--save-to", f"{tmp_path}/closes"])
     assert_rows(read_published(spark, f"{tmp_path}/closes").select("code", "close"), [("001", 5.0)])
+
+
+def test_a_study_takes_dates_themes_and_a_benchmark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    grid = {"2020-12-30": [1, 1, 1], "2021-01-29": [10, 10, 20], "2021-02-26": [12, 99, 30], "2021-03-31": [1, 1, 1]}
+    tables = {"members": [("T", "A"), ("U", "B")], "listing": [listed("A"), listed("B")]}
+    data = write_market(tmp_path / "data", prices=price_grid("ABC", grid), **tables)
+    scope = "--start 2021-01-01 --end 2021-02-28 --themes T --benchmark C"
+    cli.main(["strategy_vs_benchmark", "--data-dir", data, *scope.split(), "--save-to", f"{tmp_path}/lines"])
+    assert_rows(read_published(spark, f"{tmp_path}/lines").drop("trade_date"), [(0.0, 0.0), (0.1, 0.5)])

@@ -60,10 +60,10 @@ def test_the_series_job_quarantines_and_a_rerun_leaves_one_copy(spark, market, o
 
 
 def test_one_theme_can_be_studied_alone(spark, market, output):
-    paths = studies.constituent_performance_job(spark, market, output, end=FEBRUARY, theme="down")
+    paths = studies.constituent_performance_job(spark, market, output, end=FEBRUARY, themes=["down"])
     assert_rows(paths.select("code", "trade_date", "cum_ret"), [("3", JANUARY, 0.0), ("3", FEBRUARY, -0.1)])
     assert set(read_published(spark, f"{output}/constituents").columns) == {"theme", *schemas.LISTING.names}
-    matrix = studies.rank_month_matrix(spark, market, output, JANUARY, MARCH, n_picks=1, theme="up")
+    matrix = studies.rank_month_matrix(spark, market, output, JANUARY, MARCH, n_picks=1, themes=["up"])
     assert matrix.columns[2:] == ["name_202102", "name_202103", "ret_202102", "ret_202103"]
     assert_rows(matrix, [("up", 1, "name 1", "name 2", 0.3, 0.2)])
 

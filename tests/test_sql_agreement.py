@@ -31,6 +31,9 @@ JOB_SQL = {
     "price_scan": results_sql.PRICE_SCAN,
     "snapshot_scan": results_sql.SNAPSHOT_SCAN,
     "member_validation": results_sql.MEMBER_VALIDATION,
+    "panel_export_job": results_sql.SHEETS,
+    "total_return_job": results_sql.TOTAL_RETURNS,
+    "split_adjustment_job": results_sql.ADJUSTED_CLOSES,
 }
 REPORT_SQL = {
     name: statement
