@@ -51,9 +51,10 @@ def _members(data: MarketData, names: DataFrame, output_dir: str) -> DataFrame:
     pages = materialize(documents.current_pages(known, data.theme_pages))
     hand_kept = filter_join(data.members, known, ["theme"], "code", "left_semi")
     found = documents.page_members(pages).select("theme", "code").unionByName(hand_kept)
+    listed, unlisted = membership.split_members(found, data.listing)
 
     quarantined = names.join(known, "theme", "left_anti").withColumn("reason", F.lit("unknown_theme"))
-    for rejects in (documents.failures(pages), membership.unlisted_members(found, data.listing)):
+    for rejects in (documents.failures(pages), unlisted):
         quarantined = quarantined.unionByName(rejects, allowMissingColumns=True)
     publish(quarantined, f"{output_dir}/watchlist_quarantine")
-    return materialize(membership.listed_members(found, data.listing))
+    return listed

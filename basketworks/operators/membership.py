@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.dates import parse_date
 from basketworks.operators.prices import usable_prices
-from basketworks.operators.skew import filter_join, salted_join
+from basketworks.operators.skew import filter_join, narrow_join, salted_join
+from basketworks.workspace import materialize
 
 
 def only_themes(rows: DataFrame, themes: Sequence[str] | None) -> DataFrame:
@@ -20,11 +21,13 @@ def listed_members(members: DataFrame, listing: DataFrame) -> DataFrame:
     return filter_join(members.select("theme", "code").distinct(), listing, ["code"], "theme", "left_semi")
 
 
-def unlisted_members(members: DataFrame, listing: DataFrame) -> DataFrame:
-    """The other distinct pairs, each with a `reason`: no_code or unlisted."""
+def split_members(members: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`listed_members`, and the other distinct pairs with a `reason`, no_code or unlisted, from one stored pass."""
+    known = listing.select("code", F.lit(True).alias("is_listed"))
+    pairs = materialize(narrow_join(members.select("theme", "code").distinct(), known, ["code"], "theme", "left"))
     reason = F.when(F.col("code") != "", "unlisted").otherwise("no_code")
-    unlisted = filter_join(members.select("theme", "code").distinct(), listing, ["code"], "theme", "left_anti")
-    return unlisted.withColumn("reason", reason)
+    unlisted = pairs.where("is_listed IS NULL").select("theme", "code", reason.alias("reason"))
+    return pairs.where("is_listed").select("theme", "code"), unlisted
 
 
 def theme_sizes(members: DataFrame) -> DataFrame:

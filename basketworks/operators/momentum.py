@@ -1,12 +1,14 @@
 """A monthly rotation into the themes with the best recent momentum."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketworks.functions.dates import is_among
 from basketworks.functions.returns import (
     annualized,
     before,
@@ -21,7 +23,7 @@ from basketworks.functions.returns import (
 from basketworks.operators.membership import theme_sizes
 from basketworks.operators.prices import daily_returns
 from basketworks.operators.ranking import first_rows, top_ranked, with_average_rank
-from basketworks.operators.trading_calendar import describe_days, for_each_day
+from basketworks.operators.trading_calendar import day_table, distinct_days, for_each_day
 from basketworks.workspace import materialize
 
 
@@ -45,11 +47,26 @@ class SeriesHistory:
     def __init__(self, series: DataFrame):
         self.series = materialize(series.select("theme", "trade_date", "ret", "cum_ret"))
 
+    @cached_property
+    def dates(self) -> list[date]:
+        """Every date on which any theme has a row, in order."""
+        return distinct_days(self.series)
+
+    @cached_property
+    def month_ends(self) -> list[date]:
+        """The last of the `dates` in each month."""
+        return list({(day.year, day.month): day for day in self.dates}.values())
+
     @cached_property
     def days(self) -> DataFrame:
-        """Every date on which any theme has a row, with its `month_no` and `month_end`."""
-        days = describe_days(self.series.select("trade_date").distinct())
-        return materialize(days.select("trade_date", "month_no", "month_end"))
+        """The `dates` as `trade_date`, each with its `month_no`, from 1, and `month_end`."""
+        month_no = F.size(F.filter(self._month_end_array, lambda end: end < F.col("trade_date"))) + 1
+        days = day_table(self.series.sparkSession, self.dates).select("trade_date", month_no.alias("month_no"))
+        return days.withColumn("month_end", F.get(self._month_end_array, F.col("month_no") - 1))
+
+    @cached_property
+    def _month_end_array(self) -> Column:
+        return F.lit(self.month_ends).cast("array<date>")
 
     @property
     def months(self) -> DataFrame:
@@ -64,8 +81,16 @@ class SeriesHistory:
     @property
     def month_end_levels(self) -> DataFrame:
         """Each theme's `cum_ret` on the month ends when it has a row. Nothing is carried forward."""
-        levels = self.series.select("theme", F.col("trade_date").alias("month_end"), "cum_ret")
-        return levels.join(F.broadcast(self.months), "month_end")
+        month_no = F.array_position(self._month_end_array, F.col("trade_date")).cast("int").alias("month_no")
+        levels = self.series.where(is_among("trade_date", self.month_ends))
+        return levels.select(F.col("trade_date").alias("month_end"), "theme", "cum_ret", month_no)
+
+    def month_grid(self) -> DataFrame:
+        """`month_end_levels` for every theme at every month end, with null where it has no row."""
+        level = F.when(is_among("trade_date", self.month_ends), F.struct("trade_date", "cum_ret"))
+        themes = self.series.groupBy("theme").agg(F.map_from_entries(F.collect_list(level)).alias("levels"))
+        grid = themes.select("*", F.posexplode(self._month_end_array).alias("offset", "month_end"))
+        return grid.selectExpr("month_end", "theme", "levels[month_end] AS cum_ret", "offset + 1 AS month_no")
 
     def aligned(self) -> DataFrame:
         """Every theme on every date, with null returns where it has no row."""
@@ -120,10 +145,13 @@ class Backtest:
 
     def portfolios(self) -> DataFrame:
         """One row per strategy and month with the array of held `themes`, which is empty in the first month."""
-        held = self.held.groupBy(*STRATEGY, "month_no").agg(F.collect_list("theme").alias("themes"))
-        months = self.history.months.select("*", _each_strategy(self.strategies))
-        portfolios = months.join(F.broadcast(held), [*STRATEGY, "month_no"], "left")
-        return portfolios.withColumn("themes", F.coalesce("themes", F.array()))
+        months = self._positions(self.history.months).groupBy(*STRATEGY, "month_no", "month_end")
+        return months.agg(F.collect_list("theme").alias("themes"))
+
+    def _positions(self, calendar: DataFrame) -> DataFrame:
+        """Each row of a calendar table for each strategy and `theme` it holds; the theme is null if it holds none."""
+        rows = calendar.select("*", _each_strategy(self.strategies))
+        return rows.join(F.broadcast(self.held), [*STRATEGY, "month_no"], "left")
 
     def contributions(self) -> DataFrame:
         """What each held theme adds to each strategy on each date. The divisor is `top_n` however many are held."""
@@ -134,14 +162,18 @@ class Backtest:
     @cached_property
     def _ledger(self) -> DataFrame:
         """One row per strategy and date with its month, the held `themes` and what each of them `earned`."""
-        earnings = F.map_from_entries(F.sort_array(F.collect_list(F.struct("theme", "contribution"))))
-        earned = self.contributions().groupBy(*STRATEGY, "trade_date").agg(earnings.alias("earned"))
-        days = self.history.days.join(F.broadcast(self.portfolios().drop("month_end")), "month_no")
-        return materialize(days.join(F.broadcast(earned), [*STRATEGY, "trade_date"], "left"))
+        positions = self._positions(self.history.days)
+        earning = self.history.series.drop("cum_ret").join(F.broadcast(positions), ["theme", "trade_date"])
+        earned = F.when(F.col("ret").isNotNull(), F.struct("theme", F.col("ret") / F.col("top_n")))
+        entries = positions.unionByName(earning, allowMissingColumns=True).repartition(*STRATEGY)
+        return entries.groupBy(*STRATEGY, *self.history.days.columns).agg(
+            F.collect_set("theme").alias("themes"),
+            F.map_from_entries(F.sort_array(F.collect_list(earned))).alias("earned"),
+        )
 
     def daily_returns(self) -> DataFrame:
         """One row per strategy and date with `month_no`, `month_end`, `n_held`, `ret` and `cum_ret`."""
-        ret = or_zero(F.aggregate(F.map_values("earned"), F.lit(0.0), lambda total, part: total + part))
+        ret = F.aggregate(F.map_values("earned"), F.lit(0.0), lambda total, part: total + part)
         days = self._ledger.withColumns({"n_held": F.size("themes").cast("long"), "ret": ret}).drop("themes", "earned")
         return days.withColumn("cum_ret", cumulative(F.col("ret"), by_date(*STRATEGY)))
 
@@ -179,13 +211,9 @@ class Rotation(Backtest):
     def signal(self) -> DataFrame:
         """Every theme at every month end with its `score`, `avg_rank` and whether it is `held` in that month."""
         score = momentum_score(self.strategy.lookback)
-        scores = self.history.month_end_levels.select("month_no", "theme", score.alias("score"))
+        scores = self.history.month_grid().select("month_no", "month_end", "theme", score.alias("score"))
         held = self.held.select("month_no", "theme", F.lit(1).alias("held"))
-        grid = (
-            for_each_day(self.history.themes, self.history.months)
-            .join(scores, ["month_no", "theme"], "left")
-            .join(F.broadcast(held), ["month_no", "theme"], "left")
-        )
+        grid = scores.join(F.broadcast(held), ["month_no", "theme"], "left")
         ranked = with_average_rank(grid, ["month_no"], comparable("score"), spread_by="theme")
         return ranked.select("month_end", "theme", "score", "avg_rank", or_zero("held").alias("held"))
 
