@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import groupby
 
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.llm.columns import carried, per_document, whole_text, with_carried
@@ -23,7 +23,12 @@ from basketworks.workspace import save_table
 # Words in a class, id or role that suggest the article, and what they and the semantic elements multiply a score by.
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 CONTENT_WORD_BONUS = 1.5
-TAG_BONUS = {"article": 3.2, "main": 2.1, "dl": 0.4, "ol": 0.4, "table": 0.4, "ul": 0.4}
+TAG_BONUS = {"article": 3.2, "main": 2.1}
+# Text that stands directly beside the page's title counts this many times.
+TITLE_BONUS = 2
+# Containers that are normally part of the text around them.
+INSETS = frozenset({"dl", "figure", "ol", "table", "ul"})
+INSET_BONUS = 0.4
 # A container gets this share of the score of each container directly inside it.
 PARENT_SHARE = 0.5
 # A box of several links is a menu if they hold this share of its text.
@@ -99,6 +104,12 @@ def _step(element: Element) -> str:
     return ".".join([element.tag, *sorted({_SERIAL_NUMBER.sub("", name) for name in names})])
 
 
+def _bonus(element: Element) -> float:
+    if element.tag in INSETS:
+        return INSET_BONUS
+    return TAG_BONUS.get(element.tag, CONTENT_WORD_BONUS if element.words & CONTENT_WORDS else 1.0)
+
+
 class _Page:
     """One page, with its furniture set aside and its containers scored."""
 
@@ -111,6 +122,8 @@ class _Page:
             self.paths.append(xxhash.xxh64_intdigest(_step(element).encode(), above) >> 1 if is_container else above)
         self.dropped = self._furniture(runs, fixed)
         self.runs = [run for run in runs if not self.dropped[run.element]]
+        headings = [n for n, element in enumerate(self.elements) if element.tag == "h1" and not self.dropped[n]]
+        self.titles = {self._above(number): number for number in headings if self._above(number)}
         self.scores = self._scores()
 
     def _furniture(self, runs: list[Run], fixed: frozenset[int]) -> list[bool]:
@@ -128,33 +141,37 @@ class _Page:
         dropped, is_lead = [False], [False]
         for number, element in enumerate(elements[1:], 1):
             parent = element.parent
+            is_header = element.tag == "header" or "header" in element.words
             # Some sites put the whole page in a form, or in a wrapper named after its sidebar.
-            wraps_page = has_title[number] and 2 * prose[number] > prose[0] and element.tag != "header"
-            link_share = linked[number] / (linked[number] + prose[number] or 1)
+            wraps_page = has_title[number] and 2 * prose[number] > prose[0] and not is_header
             is_box = element.container == number and not has_title[number] and element.tag != "article"
-            is_menu = is_box and n_links[number] > 1 and link_share > MENU_LINK_SHARE
-            own = (element.furniture and not wraps_page) or is_menu or self.paths[number] in fixed
+            is_menu = n_links[number] > 1 and linked[number] > MENU_LINK_SHARE * (linked[number] + prose[number])
+            is_fixed = self.paths[number] in fixed and element.tag not in INSETS
+            own = (element.furniture and not wraps_page) or (is_box and (is_menu or is_fixed))
             # An article's own header is furniture except for the headings in it.
-            leads = element.tag == "header" and not dropped[parent] and elements[parent].tag in ("article", "section")
+            leads = is_header and not dropped[parent] and _bonus(elements[parent]) > 1
             is_lead.append(leads or (is_lead[parent] and not own))
             dropped.append(own or (dropped[parent] and not (is_lead[parent] and re.fullmatch(r"h\d", element.tag))))
         return dropped
 
     def _scores(self) -> dict[int, float]:
-        """By container, in page order: its text outside links, a share of that in its boxes, and a bonus."""
+        """By container, in page order: its text outside links and a share of that in its boxes, times its bonus."""
         points = {n: 0.0 for n, element in enumerate(self.elements) if element.container == n and not self.dropped[n]}
         for run in self.runs:
             if (container := self.elements[run.element].container) in points and not run.in_link:
-                points[container] += len(run.text.strip())
+                points[container] += len(run.text.strip()) * (TITLE_BONUS if container in self.titles else 1)
         for number in reversed(points):
             element = self.elements[number]
-            bonus = TAG_BONUS.get(element.tag, CONTENT_WORD_BONUS if element.words & CONTENT_WORDS else 1.0)
-            if number and (above := self.elements[element.parent].container) in points:
-                is_part = bonus < 1 or element.tag == "section" and not element.classes
+            if number and (above := self._above(number)) in points:
+                is_plain = element.tag in ("div", "section") and not element.words
+                is_part = element.tag in INSETS or (is_plain and _bonus(self.elements[above]) > 1)
                 points[above] += points[number] * (1.0 if is_part else PARENT_SHARE)
-            points[number] *= bonus
+            points[number] *= _bonus(element)
         return points
 
+    def _above(self, number: int) -> int:
+        return self.elements[self.elements[number].parent].container
+
     def _best(self, containers: Sequence[int]) -> int:
         return max(reversed(containers), key=self.scores.get)
 
@@ -181,17 +198,35 @@ class _Page:
             by_path[self.paths[number]] += hashes[number]
         return [(path, total % 2**63) for path, total in by_path.items()]
 
-    def main_text(self, winners: Sequence[int]) -> str:
-        """The text along the first of the `winners` that this page has, or else along its own best path."""
-        present = {self.paths[number] for number in self.scores}
-        path = next((path for path in winners if path in present), self.paths[self._best(list(self.scores))])
-        found = [number for number in self.scores if self.paths[number] == path]
-        best = self._best(found)
-        # An article may be split over several boxes of one class. Boxes without a class have nothing in common.
-        alike = {n for n in found if n == best or () != self.elements[n].classes == self.elements[best].classes}
+    def _elected(self, winners: Sequence[int]) -> int:
+        """The container on the first of the `winners` that this page has, or else the page's own best.
+
+        Templates share their outer wrappers, so a later winner inside the first takes over if it scores higher.
+        """
+        on_path = {self.paths[number]: number for number in sorted(self.scores, key=self.scores.get)}
+        own = self._best(list(self.scores))
+        elected, *others = [on_path[path] for path in winners if path in on_path] or [own]
+        for other in others:
+            if self.scores[other] > self.scores[elected] and self._within({elected})[other]:
+                elected = other
+        # A page that declares its article follows another template than the plain boxes that its host voted for.
+        is_declared = self.elements[own].tag in TAG_BONUS and _bonus(self.elements[elected]) == 1
+        return own if is_declared and elected not in self.titles else elected
+
+    def _within(self, chosen: set[int]) -> list[bool]:
         inside = []
         for number, element in enumerate(self.elements):
-            inside.append(number in alike or number > 0 and inside[element.parent])
+            inside.append(number in chosen or number > 0 and inside[element.parent])
+        return inside
+
+    def main_text(self, winners: Sequence[int]) -> str:
+        """The blocks of the elected container, of further boxes of its class, and of a title that stands beside it."""
+        elected = self._elected(winners)
+        look, chosen = (self.paths[elected], self.elements[elected].classes or None), {elected}
+        chosen.update(number for number in self.scores if (self.paths[number], self.elements[number].classes) == look)
+        if elected not in self.titles and self._above(elected) in self.titles:
+            chosen.add(self.titles[self._above(elected)])
+        inside = self._within(chosen)
         blocks = groupby((run for run in self.runs if inside[run.element]), key=lambda run: run.block)
         texts = (" ".join("".join(run.text for run in runs).split()) for _, runs in blocks)
         return "\n\n".join(filter(None, texts))

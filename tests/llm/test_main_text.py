@@ -23,6 +23,10 @@ SINGLE_PAGES = {
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
     "<article>" + "<p>again</p>" * 30_000: "\n\n".join(["again"] * 30_000),
     f"<form><div class='page has-sidebar'><h1>Title</h1><p>{BODY}</div></form>": f"Title\n\n{BODY}",
+    f"<div class=post><div>{BODY}</div><div>end</div></div><div>Imprint</div>": f"{BODY}\n\nend",
+    f"<div><h1>Title</h1><div class=text>{BODY}</div><p>Print</p><div class=text>end</div>": f"Title\n\n{BODY}\n\nend",
+    f"<div class=q><h1>Title</h1>{BODY}</div><div class=r>{prose(1, 60)}</div>": f"Title\n\n{BODY}",
+    "<div class=header><h1>Site</h1></div>": "",
     f"""<header><h1>Site</h1></header><div id=cookieNotice>We use cookies</div><main><article>
     <header><h1>Title</h1><p>By someone</p></header><section><h2 id=related-work>Part</h2><p>{BODY} <a href=x>see</a>.
     </section><div class="ad-slot">Buy</div><ul><li>one<li>two</ul><p hidden>unseen</p><ul><li>{MENU}</ul>
@@ -51,9 +55,10 @@ def test_the_host_overrules_a_page_whose_comments_outweigh_its_article(spark, ti
     sizes = [(80, 10)] * 6 + [(10, 200), (0, 50)]
     rows = [(n, f"http://{'WWW.' * (n % 2)}a.example.org:80/{n}", page(n, *size)) for n, size in enumerate(sizes)]
     rows += [(n, "http://a.example.org/other", f"<table><tr><td>{MENU}<td>{prose(n, 30)}</table>") for n in (20, 21)]
+    rows.append((22, "//a.example.org", f"<div class='qa item-22'>Offer</div><article>{prose(22, 30)}</article>"))
     with settings(spark, join_settings):
         found = extract_main_text(documents(spark, [*rows, rows[0]], COLUMNS)).collect()
-    expected = [(n, prose(n, words)) for n, (words, _) in enumerate(sizes)] + [(n, prose(n, 30)) for n in (20, 21)]
+    expected = [(n, prose(n, words)) for n, (words, _) in enumerate(sizes)] + [(n, prose(n, 30)) for n in (20, 21, 22)]
     assert sorted((row.page_id, row.text) for row in found) == sorted([*expected, expected[0]])
 
 
