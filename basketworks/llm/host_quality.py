@@ -62,7 +62,7 @@ def judge_by_host(
     measured = docs.select(
         carried(keep),
         F.col(host).cast("string").alias("host"),
-        F.hash(carried(keep), whole_text()).alias("spread"),
+        F.monotonically_increasing_id().alias("spread"),
         per_document(_measure, returns, whole_text()).alias("signals"),
     ).select("carried", "host", "spread", "signals.*")
     checked = save_table(measured.withColumns({"base_failed": rules.base_failed(), "rule_failed": rules.any_failed()}))

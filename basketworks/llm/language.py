@@ -158,6 +158,7 @@ def _leader(pull: np.ndarray, squares: np.ndarray, training: Training) -> np.nda
 def _fit_weights(sample: DataFrame, model: LanguageModel, n_shards: int) -> np.ndarray:
     context, training = sample.sparkSession.sparkContext, model.training
     shards = sample.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int")).repartitionById(n_shards, "shard")
+    shards = shards.sortWithinPartitions("place", "lang")
     state = np.zeros((2, *model.weights.shape), np.float32)
     for _ in range(training.epochs):
         shared = context.broadcast((model, state))
@@ -172,8 +173,7 @@ def _follow(batches: Iterator[pa.RecordBatch], model: LanguageModel, start: np.n
     training, state = model.training, start.copy()
     pull, squares = state
     truths = dict(zip(model.languages, np.eye(len(model.languages), dtype=np.float32)))
-    rows = [row for batch in batches for row in batch.to_pylist()]
-    for row in sorted(rows, key=lambda row: (row["place"], row["lang"])):
+    for row in (row for batch in batches for row in batch.to_pylist()):
         features, values = model.features(row["text"])
         before = squares[features]
         weights = _leader(pull[features], before, training)

@@ -123,7 +123,8 @@ def link_fingerprints(prints: DataFrame, ring: Ring = Ring()) -> DataFrame:
     buckets = filed.groupBy("way", "start", "key").agg(F.collect_list("node").alias("nodes")).where("size(nodes) > 1")
     links = save_table(buckets.select("start", "nodes").mapInArrow(lambda batches: _search(batches, ring), _LINKS))
     # Linked fingerprints mostly share their leading bits, so neighbors in this order contract most components whole.
-    return links.repartitionByRange("root", "node").sortWithinPartitions("root").mapInArrow(_contract, _LINKS)
+    # The order has no ties, so a task that is run again contracts them the same way.
+    return links.repartitionByRange("root", "node").sortWithinPartitions("root", "node").mapInArrow(_contract, _LINKS)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
