@@ -52,7 +52,7 @@ def _with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
 def salted_join(
     many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", expands: bool = False
 ) -> DataFrame:
-    """Inner or left join in which `many` may repeat a key without bound and `one` has few rows per key.
+    """Inner, left, semi or anti join in which `many` may repeat a key without bound and `one` has few rows per key.
 
     The rows of a hot key are scattered by the hash of `spread_by`, and its partners are copied to every slice. Rows
     without a key match nothing and are scattered freely. Say `expands` if the result is about to be unpacked.

@@ -53,8 +53,8 @@ def save_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def save_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
-    """`save_table` in buckets, so that a later join on `key` moves only its other side.
+def save_bucketed(rows: DataFrame, key: str | list[str], n_buckets: int) -> DataFrame:
+    """`save_table` in buckets, so that a later join on the `key` columns moves only its other side.
 
     Spark writes buckets only through the catalog. The entry is dropped at once; the files stay in the shared folder.
     """

@@ -16,10 +16,10 @@ PARSED_HOLDINGS = """
     JOIN sheet_cells ON path = 'landing/' || theme || '.xlsx' WHERE row_no >= 8"""
 
 
-def sheet_cells(data_dir: str) -> pa.Table:
-    files = pq.read_table(f"{data_dir}/workbooks.parquet").to_pylist()
+def sheet_cells(data_dir: str, table: str = "workbooks", key: str = "path") -> pa.Table:
+    files = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
     blank = {"row_no": 0} | dict.fromkeys(["col_a", "col_b", "col_c", "col_d", "error"])
-    rows = [{"path": file["path"]} | blank | row for file in files for row in _rows(file["content"])]
+    rows = [{key: file[key]} | blank | row for file in files for row in _rows(file["content"])]
     return pa.Table.from_pylist(rows)
 
 

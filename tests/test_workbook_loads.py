@@ -4,10 +4,12 @@ import pytest
 
 from basketworks.jobs import daily_returns, workbook_loads
 from basketworks.jobs.archive import HOLDINGS_ARCHIVE
+from basketworks.plans.inputs_sql import CAP_SERIES
 from basketworks.sinks.tables import AppendTable, GroupUpsertTable
 from tests.builders import day, instant, member_workbook, price_grid, report, workbook, write_market
-from tests.compare import assert_rows, assert_same_table
+from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.faults import Stopped, stop_midway
+from tests.plain_workbooks import sheet_cells
 
 THURSDAY, FRIDAY, SUNDAY, MONDAY = (day(f"2021-11-{n}") for n in (18, 19, 21, 22))
 DOWNLOADS = [
@@ -63,6 +65,26 @@ def test_consecutive_loads_use_each_day_s_last_download_and_survive_a_stop(spark
     assert_rows(archived, [(*key, code) for key, codes in lists.items() for code in codes])
 
 
+def test_consecutive_loads_of_the_sample_against_sql(spark, sample_dir):
+    sql = f"""
+        WITH downloads AS (SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) AS last_update FROM workbook_downloads),
+        runs AS (
+            SELECT DISTINCT last_update FROM downloads
+            WHERE last_update IN (FROM trading_days) AND last_update > (SELECT max(last_update) FROM stored_returns)),
+        files AS (
+            SELECT last_update, theme, first(download_id ORDER BY fetched_at DESC, download_id DESC) AS download_id
+            FROM (SELECT *, 'landing/' || theme || '.xlsx' AS path FROM runs, themes WHERE origin = 'workbook')
+            LEFT JOIN downloads USING (last_update, path) GROUP BY ALL),
+        sheets AS (SELECT *, string_split(col_c, 'A')[2] AS code FROM files LEFT JOIN cells USING (download_id)),
+        holdings AS (SELECT last_update, theme, if(row_no >= 8, code, NULL) AS code FROM sheets), {CAP_SERIES}
+        SELECT last_update, s.theme, download_id,
+               if(download_id IS NULL, 'missing', coalesce(error, status, 'no_members')) AS status,
+               count(*) FILTER (row_no >= 8) AS n_archived, coalesce(n_members, 0) AS n_members, rtn
+        FROM sheets s LEFT JOIN cap_series c ON c.theme = s.theme AND trade_date = last_update GROUP BY ALL"""
+    expected = run_sql(sql, sample_dir, cells=sheet_cells(sample_dir, "workbook_downloads", "download_id"))
+    assert_same_table(workbook_loads.consecutive_load_job(spark, sample_dir), expected)
+
+
 def test_weights_take_a_code_s_first_row_and_log_what_drops_out(spark, market, tmp_path):
     output = str(tmp_path / "output")
     assert workbook_loads.workbook_weights_job(spark, market, output, FRIDAY).count() == 3
