@@ -16,17 +16,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from basketworks.llm.arrays import binary_array, bounds_of, flat_bytes, flat_values, list_array, text_blocks
+from basketworks.llm.arrays import binary_array, bounds_of, flat_bytes, flat_values, list_array, slices, text_blocks
 from basketworks.llm.columns import carried, whole_text, with_carried
 from basketworks.llm.vocabulary import Vocabulary
 from basketworks.workspace import save_bucketed, shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
+_IDS_PER_JOIN = 1 << 19
 # No UTF-8 text holds this byte.
 _BETWEEN_WORDS = b"\xff"
 _BLOCKS = "doc_ids array<long>, text_bounds binary, slots binary, requests array<struct<shard: int, words: binary>>"
@@ -54,27 +56,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     return blocks.drop("requests").join(answers, "block", "left").mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
-def token_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    """Every token's `id` and `bytes`."""
+def token_table(vocabulary: Vocabulary) -> pa.RecordBatch:
+    """Every token's `id` and `bytes`. It is no larger than the vocabulary file."""
     tokens = vocabulary.ranks | vocabulary.specials
-    return spark.createDataFrame(pa.table({"id": pa.array(tokens.values(), pa.int32()), "bytes": list(tokens)}))
+    return pa.record_batch({"id": pa.array(tokens.values(), pa.int32()), "bytes": list(tokens)})
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For each row of `encoded` (ids): the bytes that they stand for, as `decoded`.
 
-    Null or empty lists give no bytes, and a null or unknown id gives U+FFFD. The token table is no larger than the
-    vocabulary file, so it is broadcast; each row's tokens then stay together and in order, and nothing is shuffled.
+    Null or empty lists give no bytes, and a null or unknown id gives U+FFFD. The `token_table` is broadcast and each
+    task hash-joins its ids to it as one Arrow column, so tokens stay in order and never become rows of their own.
     """
-    exploded = encoded.select(carried(keep), F.posexplode_outer("ids").alias("position", "id"))
-    tokens = exploded.join(F.broadcast(token_table(encoded.sparkSession, vocabulary)), "id", "left")
-    missing = F.when(F.col("position").isNull(), F.lit(b"")).otherwise(F.lit("\ufffd".encode()))
-    in_order = tokens.select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("carried")).alias("carried"),
-        F.coalesce("bytes", missing).alias("bytes"),
-    )
-    schema = StructType([in_order.schema["carried"]]).add("decoded", BinaryType())
-    return with_carried(in_order.mapInArrow(_concatenate, schema), "decoded")
+    shared = encoded.sparkSession.sparkContext.broadcast(token_table(vocabulary))
+    rows = encoded.select(carried(keep), F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids"))
+    schema = StructType([rows.schema["carried"]]).add("decoded", BinaryType())
+    return with_carried(rows.mapInArrow(lambda batches: _join_bytes(batches, shared.value), schema), "decoded")
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -132,24 +129,10 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": pa.array(block["doc_ids"], pa.int64()), "ids": by_document})
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of each run of tokens. A run starts where `carried` is not null, and may span batches."""
-    open_row, open_bytes = None, []
-
-    def closed() -> pa.RecordBatch:
-        return pa.record_batch({"carried": open_row, "decoded": [b"".join(open_bytes)]})
-
+def _join_bytes(batches: Iterator[pa.RecordBatch], tokens: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, bounds = flat_bytes(batch["bytes"])
-        firsts = np.flatnonzero(batch["carried"].is_valid().to_numpy(zero_copy_only=False))
-        if not len(firsts):
-            open_bytes.append(data.tobytes())
-            continue
-        rows, cuts = batch["carried"].take(firsts), bounds[firsts]
-        if open_row is not None:
-            open_bytes.append(data[: cuts[0]].tobytes())
-            yield closed()
-        yield pa.record_batch({"carried": rows[:-1], "decoded": binary_array(data, cuts).cast(pa.binary())})
-        open_row, open_bytes = rows[-1:], [data[cuts[-1] :].tobytes()]
-    if open_row is not None:
-        yield closed()
+        for rows in slices(batch, pc.list_value_length(batch["ids"]).to_numpy(), _IDS_PER_JOIN):
+            matches = pc.index_in(rows["ids"].flatten(), tokens["id"])
+            data, bounds = flat_bytes(tokens["bytes"].take(matches).fill_null("\ufffd".encode()))
+            decoded = binary_array(data, bounds[bounds_of(pc.list_value_length(rows["ids"]).to_numpy())])
+            yield pa.record_batch({"carried": rows["carried"], "decoded": decoded.cast(pa.binary())})
