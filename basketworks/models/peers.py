@@ -22,7 +22,9 @@ from basketworks.workspace import materialize
 
 N_PEERS = 5
 # A share of 1 would make the search exact. Over hundreds of days, the way to a peer is nearly parallel to any border.
-BORDER_SHARE = 0.25
+BORDER_SHARE = 0.125
+# A cell holds on average at least this many themes for each peer that is wanted.
+THEMES_PER_PEER = 8
 KMEANS_ITERATIONS = 5
 MATCH = "theme string, peer string, correlation double"
 
@@ -42,7 +44,9 @@ class PeerSearch:
         vectors = vectors.select("theme", "vector")
         # Ties go to the least name, so of any number of identical series only the first few can be anyone's peer.
         candidates = materialize(first_rows(vectors, ["vector"], ["theme"], n_peers + 1).drop("position"))
-        self.centers = even_centers(candidates, "theme", math.isqrt(candidates.count()), KMEANS_ITERATIONS)
+        n_candidates = candidates.count()
+        n_cells = max(1, min(math.isqrt(n_candidates), n_candidates // (THEMES_PER_PEER * n_peers)))
+        self.centers = even_centers(candidates, "theme", n_cells, KMEANS_ITERATIONS)
         cell = nearest_centers(self.spark, self.centers)[0]
         self.themes, self.candidates = (materialize(rows.withColumn("cell", cell)) for rows in (vectors, candidates))
         self.at_home = materialize(_best(_search_cells(self.themes, self.candidates, n_peers), n_peers))

@@ -110,12 +110,21 @@ def fit_centers(vectors: DataFrame, k: int, iterations: int) -> np.ndarray:
 
 
 def even_centers(vectors: DataFrame, key: str, k: int, iterations: int) -> np.ndarray:
-    """`fit_centers` from rows drawn by the hash of `key`. These follow the density, so the cells fill about evenly."""
-    _require_few_centers(k * len(vectors.select("vector").first()[0]))
-    centers = as_matrix(vectors.orderBy(F.xxhash64(key)).limit(k).toArrow()["vector"])
-    for _ in range(iterations):
+    """Up to `k` centers whose cells fill about evenly, starting from rows drawn by the hash of `key`.
+
+    In plain k-means, one center drifts to the middle and takes everything that fits nowhere else. These all stay at
+    distance 1 from the mean vector, so the cells are cones around it.
+    """
+    [middle] = group_means(vectors.withColumn("cell", F.lit(0)), "cell").means
+    _require_few_centers(k * len(middle))
+
+    def on_sphere(points: np.ndarray) -> np.ndarray:
+        return middle + (points - middle) / np.linalg.norm(points - middle, axis=1, keepdims=True).clip(1e-12)
+
+    centers = on_sphere(as_matrix(vectors.orderBy(F.xxhash64(key)).limit(k).toArrow()["vector"]))
+    for _ in range(iterations if k > 1 else 0):
         assigned = vectors.withColumn("cell", nearest_centers(vectors.sparkSession, centers)[0])
-        centers = group_means(assigned, "cell").means
+        centers = on_sphere(group_means(assigned, "cell").means)
     return centers
 
 

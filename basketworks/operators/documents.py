@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from basketworks.functions import codes
 from basketworks.operators.ranking import with_position
-from basketworks.operators.skew import spread
 from basketworks.sources.pages import first_column_cells
 from basketworks.sources.workbooks import constituent_sheet
 
@@ -116,7 +115,7 @@ def parse_workbooks(workbooks: DataFrame) -> DataFrame:
     A zipped file costs far more to parse than to move, so the files are spread over all tasks first.
     """
     others = [name for name in workbooks.columns if name != "content"]
-    parsed = spread(workbooks, *others).withColumn("sheet", constituent_sheet("content"))
+    parsed = workbooks.repartition(*others).withColumn("sheet", constituent_sheet("content"))
     return parsed.select(*others, "sheet.rows", "sheet.error")
 
 
