@@ -5,7 +5,7 @@ A word is cut if it lies in a window of `min_words` words that also occurs earli
 
 1. **Select.** A suffix's *head* is its first `head_words` words. Each window picks its minimiser, the position whose
    head has the least hash. Equal windows pick the same place, so only those suffixes are kept: about one in 16.
-2. **Prune.** A suffix whose head occurs once matches no neighbor, and is left out before any text moves.
+2. **Prune.** A suffix whose head occurs once matches no neighbor, and is never built.
 3. **Sort** the rest by head and text. Ranges are even, so a passage that is everywhere spreads over many tasks.
 4. **Compare and extend.** The common prefix of neighbors extends a match to the right. The words before the suffixes
    extend it to the left, one at a time. Where the two make `min_words`, all but the earliest occurrence repeat.
@@ -29,8 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.llm.columns import DOCUMENT_KEY, carried, document_key, per_document, whole_text, with_carried
-from basketworks.workspace import save_table
+from basketworks.operators.skew import spread
+from basketworks.workspace import save_bucketed, save_table, shuffle_partitions
 
+_SUFFIXES = """suffixes array<struct<head: long, position: int, suffix: binary, before: binary>>,
+               settled array<struct<start: long, stop: long>>"""
 # Word ranges that repeat, or, with a digest, that may yet turn out to.
 _MATCHES = "doc_order long, text_hash long, start long, stop long, digest binary"
 _POSITION = np.uint64(0xFFFFFFFF)
@@ -49,13 +52,15 @@ def remove_repeated_passages(
     sampling = _Sampling(min_words, head_words or max(1, min_words * 2 // 5))
     if not 1 <= sampling.head_words <= min_words:
         raise ValueError("head_words must lie between 1 and min_words")
-    texts = docs.select(*document_key(), whole_text().alias("text"))
-    suffixes = save_table(_suffixes_with_shared_heads(texts, sampling))
+    texts = docs.select(carried(keep), *document_key(), F.make_valid_utf8("text").alias("text"))
+    # The texts move once. They then wait in buckets, beside their suffixes, for the ranges to cut.
+    rows = save_bucketed(_with_suffixes(texts, sampling), list(DOCUMENT_KEY), shuffle_partitions(docs.sparkSession))
+    suffixes, settled = (rows.select(*DOCUMENT_KEY, F.inline(name)) for name in ("suffixes", "settled"))
     in_order = suffixes.repartitionByRange("head", *DOCUMENT_KEY, "position").sortWithinPartitions("head", "suffix")
     matches = save_table(in_order.mapInArrow(lambda blocks: _matches(blocks, sampling), _MATCHES))
-    ranges = _close_seams(matches).groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("start", "stop")).alias("ranges"))
+    repeats = _close_seams(matches).drop("digest").unionByName(settled)
+    ranges = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("start", "stop")).alias("ranges"))
 
-    rows = docs.select(carried(keep), *document_key(), F.make_valid_utf8("text").alias("text"))
     rows = rows.join(ranges.hint("shuffle_hash"), list(DOCUMENT_KEY), "left")
     returns = "text string, n_words long, spans array<struct<start: int, stop: int>>"
     cut = per_document(_cut, returns, F.when(F.col("ranges").isNotNull(), F.col("text")), F.col("ranges"))
@@ -93,32 +98,41 @@ class _Sampling:
     def heads(self, text: str) -> list[tuple[int, int]]:
         return [(head, position) for head, position, _, _ in self._minimisers(text.encode().split())]
 
-    def suffixes(self, text: str, skipped: list[int] | None) -> list[tuple[int, int, bytes, bytes]]:
-        """Each suffix as far as its windows reach, and the words before it, nearest first. Words end in a space."""
-        words, skip, found = text.encode().split(), set(skipped or ()), []
-        for head, position, first, n_windows in self._minimisers(words):
-            if position not in skip:
-                after, before = words[position : first + n_windows - 1 + self.min_words], words[first:position]
-                found.append((head, position, b" ".join([*after, b""]), b" ".join([*reversed(before), b""])))
-        return found
+    def suffixes(self, text: str, skipped: list[int] | None) -> tuple[list[tuple], list[tuple[int, int]]]:
+        """Each suffix as far as its windows reach, and the words before it, nearest first. Words end in a space.
 
+        One that equals an earlier one of the same text, as most do in a periodic text, is settled here: the word
+        ranges of those are returned second.
+        """
+        words, skip, found, settled = text.encode().split(), set(skipped or ()), {}, []
+        for head, position, start, n_windows in self._minimisers(words):
+            if position in skip:
+                continue
+            stop = start + n_windows - 1 + self.min_words
+            context = b" ".join([*words[position:stop], b""]), b" ".join([*reversed(words[start:position]), b""])
+            if context not in found:
+                found[context] = (head, position, *context)
+            else:
+                settled.append((settled.pop()[0] if settled and settled[-1][1] >= start else start, stop))
+        return list(found.values()), settled
 
-def _suffixes_with_shared_heads(texts: DataFrame, sampling: _Sampling) -> DataFrame:
-    """The sparse suffixes whose head occurs more than once.
+
+def _with_suffixes(texts: DataFrame, sampling: _Sampling) -> DataFrame:
+    """Add each document's sparse `suffixes` whose head occurs more than once, and the ranges already `settled`.
 
     Each document is told which of its heads are unique. That takes only an aggregate, never a join on a frequent head.
     """
-    heads = per_document(sampling.heads, "array<struct<head: long, position: int>>", F.col("text"))
+    heads = per_document(sampling.heads, "array<struct<head: long, position: int>>", whole_text())
     picked = texts.withColumn("heads", heads).select(*DOCUMENT_KEY, F.size("heads").alias("n_heads"), F.inline("heads"))
     place = [F.max(name).alias(name) for name in (*DOCUMENT_KEY, "n_heads", "position")]
     unique = picked.groupBy("head").agg(F.count("*").alias("n"), *place).where("n = 1")
     by_document = unique.groupBy(*DOCUMENT_KEY).agg(
         F.collect_list("position").alias("unique"), (F.count("*") == F.max("n_heads")).alias("all_unique")
     )
-    suspects = texts.join(by_document.hint("shuffle_hash"), list(DOCUMENT_KEY), "left").where("all_unique IS NOT TRUE")
-    returns = "array<struct<head: long, position: int, suffix: binary, before: binary>>"
-    found = suspects.withColumn("found", per_document(sampling.suffixes, returns, F.col("text"), F.col("unique")))
-    return found.select(*DOCUMENT_KEY, F.inline("found"))
+    told = spread(texts, *DOCUMENT_KEY).join(by_document.hint("shuffle_hash"), list(DOCUMENT_KEY), "left")
+    suspect_text = F.when(F.expr("all_unique IS NOT TRUE"), whole_text()).otherwise("")
+    found = per_document(sampling.suffixes, _SUFFIXES, suspect_text, F.when(~F.col("all_unique"), F.col("unique")))
+    return told.withColumn("found", found).select(*texts.columns, "found.*")
 
 
 def _word_matrix(joined: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
