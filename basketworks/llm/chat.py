@@ -12,8 +12,9 @@ is escaped. Most turns, code and formulas included, therefore reach the model un
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketworks.llm.columns import whole_text
+from basketworks.llm.columns import per_document, whole_text
+from basketworks.operators.skew import lookup_join
+from basketworks.workspace import save_table
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 TURNS_PER_SECTION = 1024
@@ -34,8 +37,9 @@ _ATTEMPTS = (r"(?!)", _CONTROL, rf"\\|{_CONTROL}")
 _ESCAPED = re.compile(r"\\([\\#<:])")
 _SPECIAL = rf"\\[\\#<:]?|(?!{_CONTROL})[#<]"
 _TURN = re.compile(rf"{TURN_START}((?:[^\\#<:]++|{_SPECIAL})*+){ROLE_END}((?:[^\\#<]++|{_SPECIAL})*+){TURN_END}")
-_PARTS = "conv_id long, section long, part int, formatted string, loss_spans array<struct<start: int, stop: int>>"
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PARTS = """conv_id long, section long, part int, is_whole boolean, formatted string,
+            loss_spans array<struct<start: int, stop: int>>"""
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 class Turn(NamedTuple):
@@ -73,11 +77,11 @@ def render_turn(role: str, text: str) -> str:
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", section_turns: int = TURNS_PER_SECTION, part_chars: int = PART_CHARS
 ) -> DataFrame:
-    """Format rows (conv_id, turn, role, text) as (conv_id, section, part, formatted, loss_spans).
+    """Format rows (conv_id, turn, role, text) as (conv_id, section, part, is_whole, formatted, loss_spans).
 
     `loss_spans` are the code point ranges of `formatted` that hold the texts of `loss_role`. A conversation is normally
-    one row. A very long one is spread over tasks in sections of `section_turns` turn numbers, and cut between turns
-    after `part_chars` characters; its rows in the order of (section, part) are the whole.
+    one row, marked `is_whole`. A very long one is spread over tasks in sections of `section_turns` turn numbers, and
+    cut between turns after `part_chars` characters; its rows follow each other in the order of (section, part).
 
     Null roles and texts are empty. Null turns come last, equal turns sort by role and text, and repeated rows are all
     kept. Rows with a null `conv_id` form one conversation.
@@ -89,8 +93,10 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
+    split = rows.where("section IS DISTINCT FROM 0").selectExpr("conv_id", "true AS is_split").distinct()
+    marked = lookup_join(rows, save_table(split), ["conv_id"], spread_by="turn", how="left")
     order = ("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-    in_order = rows.repartition("conv_id", "section").sortWithinPartitions(*order).drop("turn")
+    in_order = marked.repartition("conv_id", "section").sortWithinPartitions(*order).drop("turn")
     return _map_rows(in_order, lambda source: _render(source, loss_role, part_chars), _PARTS)
 
 
@@ -98,13 +104,19 @@ def read_back(formatted: DataFrame) -> DataFrame:
     r"""Audit the output of `format_conversations` without its source: one row of counts and SHA-256 per conversation.
 
     `turns_sha256` covers role, \n, text, \n of each parsed turn. `loss_chars` and `loss_sha256` cover the unescaped
-    text under the loss spans. A digest is sequential, so each conversation streams through one task, a part at a time.
+    text under the loss spans. A whole conversation is digested where it lies. A digest is sequential, so the parts of
+    any other stream through one task, one at a time.
     """
-    parts = formatted.select("conv_id", "section", "part", "formatted", "loss_spans").repartition("conv_id")
-    return _map_rows(parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part"), _digest, _DIGESTS)
+    content, is_whole = F.struct("formatted", "loss_spans"), F.col("is_whole")
+    digests = per_document(lambda whole: whole and _digest([whole]), _DIGESTS, F.when(is_whole, content))
+    rows = formatted.select(
+        "conv_id", "section", "part", digests.alias("digests"), F.when(~is_whole, content).alias("content")
+    )
+    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return _map_rows(in_order, _finish_digests, f"conv_id long, {_DIGESTS}")
 
 
-def _map_rows(rows: DataFrame, function, returns: str) -> DataFrame:
+def _map_rows(rows: DataFrame, function: Callable, returns: str) -> DataFrame:
     """Stream each partition through `function`, passing on what it has made whenever an input batch is used up."""
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
@@ -123,13 +135,15 @@ def _map_rows(rows: DataFrame, function, returns: str) -> DataFrame:
 
 
 def _render(rows: Iterator[dict], loss_role: str, part_chars: int) -> Iterator[tuple]:
-    for key, section in groupby(rows, key=lambda row: (row["conv_id"], row["section"])):
-        for part, source in enumerate(_parts(section, part_chars)):
+    for (conv_id, section, is_split), turns in groupby(rows, key=itemgetter("conv_id", "section", "is_split")):
+        for part, source in enumerate(_parts(turns, part_chars)):
             formatted = "".join(render_turn(role, text) for role, text in source)
             recovered = parse(formatted) or []
             if [turn[:2] for turn in recovered] != source:
                 raise AssertionError("turns that parse back alone must parse back together")
-            yield *key, part, formatted, [turn.span for turn in recovered if turn.role == loss_role]
+            is_whole = conv_id is not None and not is_split and part == 0 and len(formatted) < part_chars
+            loss_spans = [turn.span for turn in recovered if turn.role == loss_role]
+            yield conv_id, section, part, is_whole, formatted, loss_spans
 
 
 def _parts(rows: Iterator[dict], part_chars: int) -> Iterator[list[tuple[str, str]]]:
@@ -143,17 +157,21 @@ def _parts(rows: Iterator[dict], part_chars: int) -> Iterator[list[tuple[str, st
     yield turns
 
 
-def _digest(rows: Iterator[dict]) -> Iterator[tuple]:
-    for conv_id, parts in groupby(rows, key=lambda row: row["conv_id"]):
-        turns_digest, loss_digest, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-        for part in parts:
-            formatted, turns = part["formatted"], parse(part["formatted"])
-            if turns is None:
-                raise ValueError(f"conversation {conv_id} is not in the chat grammar")
-            loss_text = "".join(unescape(formatted[span["start"] : span["stop"]]) for span in part["loss_spans"])
-            turns_digest.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
-            loss_digest.update(loss_text.encode())
-            n_turns += len(turns)
-            loss_chars += len(loss_text)
-            formatted_chars += len(formatted)
-        yield conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
+def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+    turns_digest, loss_digest, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for part in parts:
+        formatted, turns = part["formatted"], parse(part["formatted"])
+        if turns is None:
+            raise ValueError("a formatted conversation is not in the chat grammar")
+        loss_text = "".join(unescape(formatted[span["start"] : span["stop"]]) for span in part["loss_spans"])
+        turns_digest.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
+        loss_digest.update(loss_text.encode())
+        n_turns += len(turns)
+        loss_chars += len(loss_text)
+        formatted_chars += len(formatted)
+    return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
+
+
+def _finish_digests(rows: Iterator[dict]) -> Iterator[tuple]:
+    for (conv_id, digests), parts in groupby(rows, key=itemgetter("conv_id", "digests")):
+        yield conv_id, *(digests.values() if digests else _digest(part["content"] for part in parts))

@@ -47,11 +47,15 @@ def test_odd_rows_and_a_conversation_in_many_parts(spark):
     long = [(("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts)]
     odd = [(0, None, "a"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (None, "assistant", None)]
     rows = [(1, turn - 3, *said) for turn, said in enumerate(long)] + [(None, *row) for row in odd]
+    short = [("user", "Hi"), ("assistant", "Hello")]
+    rows += [(2, 0, *short[0]), (2, 1, *short[1]), (3, 0, *short[0]), (3, 50, *short[1])]
     with settings(spark, TINY_BATCHES):
         formatted = chat.format_conversations(documents(spark, rows[::-1], COLUMNS), section_turns=10, part_chars=100)
         assert formatted.where("conv_id = 1 AND section = 1 AND part = 1").count() == 1
+        assert [row.conv_id for row in formatted.where("is_whole").collect()] == [2]
         found = by_id(chat.read_back(formatted))
     assert found[1][1:5] == digests(long)
+    assert found[2][1:5] == found[3][1:5] == digests(short)
     assert found[None][1:5] == digests([row[1:] for row in odd])
 
 
