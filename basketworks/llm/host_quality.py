@@ -58,18 +58,29 @@ def judge_by_host(
     A document is kept unless it fails a base rule or `rate_hosts` rejects its host. Null and empty texts have no words
     and fail. A null host has no rate and is never rejected. Repeated rows each count.
     """
+    checked = save_table(_check(docs, host, rules, keep))
+    hosts = rate_hosts(checked, rules).select("host", "host_rate", "host_rejected")
+    judged = lookup_join(checked, hosts, ["host"], spread_by="spread", how="left")
+    verdicts = judged.withColumn("kept", F.expr("NOT base_failed AND host_rejected IS NOT TRUE"))
+    return with_carried(verdicts, *SIGNALS, "base_failed", "kept", "rule_failed", "host_rate")
+
+
+def drop_low_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that `judge_by_host` keeps, with all their columns. The texts are measured twice but never stored."""
+    checked = _check(docs, host, rules, docs.columns)
+    rejected = rate_hosts(checked, rules).where("host_rejected").select("host")
+    return with_carried(lookup_join(checked.where("NOT base_failed"), rejected, ["host"], "spread", "left_anti"))
+
+
+def _check(docs: DataFrame, host: str, rules: QualityRules, keep: Sequence[str]) -> DataFrame:
     returns = ", ".join(f"{name} long" for name in (*SIGNALS, "n_lines"))
     measured = docs.select(
         carried(keep),
         F.col(host).cast("string").alias("host"),
-        F.monotonically_increasing_id().alias("spread"),
+        F.hash(carried(keep).cast("string"), whole_text()).alias("spread"),
         per_document(_measure, returns, whole_text()).alias("signals"),
     ).select("carried", "host", "spread", "signals.*")
-    checked = save_table(measured.withColumns({"base_failed": rules.base_failed(), "rule_failed": rules.any_failed()}))
-    hosts = rate_hosts(checked, rules).select("host", "host_rate", "host_rejected")
-    judged = lookup_join(checked, hosts, ["host"], spread_by="spread", how="left")
-    verdicts = judged.withColumn("kept", F.expr("NOT base_failed AND host_rejected IS NOT TRUE"))
-    return with_carried(verdicts, *SIGNALS, "base_failed", "kept", "rule_failed", "host_rate")
+    return measured.withColumns({"base_failed": rules.base_failed(), "rule_failed": rules.any_failed()})
 
 
 def rate_hosts(checked: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from basketworks.llm import queries, queries_sql
-from basketworks.llm.host_quality import SIGNALS, fit_prior, judge_by_host
+from basketworks.llm.host_quality import SIGNALS, drop_low_quality, fit_prior, judge_by_host
 from tests.compare import assert_same_table, run_sql
 from tests.llm.samples import NO_BROADCAST, ODD_TEXTS, by_id, documents, prose, settings
 
@@ -34,6 +34,7 @@ def test_a_large_bad_host_loses_its_good_pages_but_a_small_one_does_not(spark, t
     rows = [(None, text, host) for host, (bad, fine) in plan.items() for text in [junk] * bad + [good] * fine]
     with settings(spark, join_settings):
         result = judge_by_host(documents(spark, rows, COLUMNS), keep=["source", "kept", "a.b"]).collect()
+        assert drop_low_quality(documents(spark, rows, COLUMNS)).count() == sum(row.kept for row in result)
     assert len(result) == len(rows)
     assert {(row.source, row.kept) for row in result} == {(host, host != "spam") for host in plan}
     rates = {row.source: row.host_rate for row in result}
