@@ -14,10 +14,6 @@ from basketworks.workspace import save_table
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def _with_row(docs: DataFrame, *names: str) -> DataFrame:
-    return docs.select(*names, F.struct("*").alias("document"))
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or no language that is more likely than not.
 
@@ -26,14 +22,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_language_model(docs.where(~queries.is_held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = language.identify_language(_with_row(docs, "text"), model, keep=["document"])
+    rows = docs.select("text", F.struct("*").alias("document"))
+    predicted = language.identify_language(rows, model, keep=["document"])
     return predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, and all documents of sources that mostly break the rules."""
-    judged = host_quality.judge_by_host(_with_row(docs, "text", "source"), keep=["document"])
-    return judged.where("kept").select("document.*")
+    return host_quality.drop_low_quality(docs, host="source")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
