@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from basketworks.jobs import series, watchlists
+from basketworks.jobs import archive, series, watchlists
 from basketworks.operators import performance
 from basketworks.plans import baskets, quality, rotation, study_steps, weights
 from basketworks.plans.inputs import Inputs, Scope
@@ -173,6 +173,12 @@ WEEKLY_CASES = [
         "*",
         [("T", MON, 40.0, 0.2, 0.4, None), ("T", TUE, 20.0, 0.05, 0.25, None), ("T", WED, 60.0, 0.3, 1.0, None)],
     ),
+    (
+        archive.membership_spells,
+        "true",
+        "*",
+        [("T", "A", MON, None, 2), ("T", "B", MON, WED, 1), ("T", "C", WED, None, 1), ("U", "A", MON, TUE, 1)],
+    ),
     (weights.holdings_turnover, "true", "*", [("T", WED, MON, 1, 1, 1, 0.5), ("U", TUE, MON, 0, 1, 0, 1.0)]),
 ]
 FAULTY_CASES = [
