@@ -29,6 +29,7 @@ from basketworks.workspace import save_bucketed, shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
 _IDS_PER_JOIN = 1 << 19
+_STEM_BYTES, _N_BANDS = 7, 64
 # No UTF-8 text holds this byte.
 _BETWEEN_WORDS = b"\xff"
 _BLOCKS = "doc_ids array<long>, text_bounds binary, slots binary, requests array<struct<shard: int, words: binary>>"
@@ -82,6 +83,13 @@ def _unpacked(packed: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.decompress, packed)), "<i4")
 
 
+def _shards(words: np.ndarray, n_shards: int) -> np.ndarray:
+    """Words with one stem compress well together, so their own hash deals them over just one band of the shards."""
+    stems = (word[: max(_STEM_BYTES, len(word) - _STEM_BYTES)] for word in words)
+    by_stem, by_word = (np.fromiter(map(zlib.crc32, keys), np.int64, len(words)) for keys in (stems, words))
+    return (by_stem + by_word % -(-n_shards // _N_BANDS)) % n_shards
+
+
 def _explode(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, n_shards: int, size: int
 ) -> Iterator[pa.RecordBatch]:
@@ -89,7 +97,7 @@ def _explode(
     for block in text_blocks(batches, size):
         pretokens = vocabulary.splitter.split(block["text"])
         words = pretokens.words.to_numpy(zero_copy_only=False)
-        shards = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % n_shards
+        shards = _shards(words, n_shards)
         order = np.argsort(shards, kind="stable")
         asked, firsts = np.unique(shards[order], return_index=True)
         lists = (zstandard.compress(_BETWEEN_WORDS.join(part)) for part in np.split(words[order], firsts[1:]))
