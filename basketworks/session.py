@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and streams repeat the same plan fragments far more often than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Every sort and aggregate starts by clearing one page, and most of those here need far less than the usual 64 MB.
-    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
