@@ -21,6 +21,7 @@ from basketworks.workspace import save_table
 UNDETERMINED = "und"
 # The weights are gathered and broadcast as one dense matrix of features by languages.
 MAX_WEIGHTS = 1 << 24
+MAX_LANGUAGES = 512
 CALIBRATION_EVERY = 5
 TEMPERATURES = np.geomspace(0.05, 20, 121)
 
@@ -92,19 +93,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to rows (text, lang). Rows without a label or a letter are ignored; copies of a text are fitted once.
 
-    The model does not depend on the order or partitioning of the rows.
+    The model does not depend on the order or partitioning of the rows. With many languages, n-grams are hashed into as
+    many features as `MAX_WEIGHTS` leaves room for. More than `MAX_LANGUAGES` distinct labels are an error.
     """
     rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string")).where("lang IS NOT NULL")
     rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    n_features = 1 << training.feature_bits
     in_order = Window.partitionBy("lang").orderBy("draw")
     drawn = rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(in_order))
     drawn = save_table(drawn.where(F.col("place") <= training.texts_per_language))
-    sizes = dict(drawn.groupBy("lang").count().take(MAX_WEIGHTS // n_features + 1))
-    if len(sizes) * n_features > MAX_WEIGHTS:
-        raise ValueError(f"too many languages for {n_features} features; lower feature_bits")
+    sizes = dict(drawn.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} distinct labels")
+    affordable_bits = (MAX_WEIGHTS // max(len(sizes), 1)).bit_length() - 1
+    training = replace(training, feature_bits=min(training.feature_bits, affordable_bits))
 
-    weights = np.zeros((n_features, len(sizes)), np.float32)
+    weights = np.zeros((1 << training.feature_bits, len(sizes)), np.float32)
     model = LanguageModel(training, sorted(sizes), _inverse_document_frequency(rows, training), weights)
     if not sizes:
         return model

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from basketworks.llm import queries
-from basketworks.llm.language import Training, fit_language_model, identify_language
+from basketworks.llm.language import MAX_WEIGHTS, Training, fit_language_model, identify_language
 from tests.llm.samples import by_id, documents, prose
 
 COLUMNS = "doc_id long, text string, lang string"
@@ -50,6 +50,16 @@ def test_the_l1_penalty_makes_weights_exactly_zero(labelled):
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(dense.weights) / 2
 
 
+def test_a_hundred_languages_share_the_bounded_weight_matrix(spark):
+    # Made-up languages, each with six characters of its own.
+    alphabets = {f"l{n}": " ".join(chr(0x4E00 + 6 * n + step) for step in range(6)) for n in range(100)}
+    rows = [(n, prose(n, 20, letters), lang) for lang, letters in alphabets.items() for n in range(5)]
+    model = fit_language_model(documents(spark, rows, COLUMNS), Training(epochs=1))
+    unseen = documents(spark, [(0, prose(9, 20, letters), lang) for lang, letters in alphabets.items()], COLUMNS)
+    assert model.weights.size <= MAX_WEIGHTS
+    assert identify_language(unseen, model, keep=["lang"]).where("lang = lang_pred").count() == 100
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     empty = documents(spark, [], COLUMNS)
     model = fit_language_model(empty, SMALL)
