@@ -7,12 +7,17 @@ then visits only the bands, and within them only the vectors, that are long enou
 Inside a band, an SVD rotates most of the vectors' energy into the leading coordinates. The partial sum over those, plus
 the product of the two residual norms, bounds the score from above. Only pairs whose bound reaches the query's k-th best
 are multiplied out, in integers. Nothing is broadcast unchecked, and bands are even however many vectors are equal.
+
+Every band travels once per block, so vectors move in the narrowest type that holds them exactly, and a block is as
+large as that type allows.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ SLACK = 1e-9
 _FIRST_STEP, _LARGEST_STEP, _QUERIES_PER_PASS, _VALUES_PER_PASS = 64, 2048, 512, 1 << 20
 _LONG = np.iinfo(np.int64)
 _HITS = "query_id long, vec_id long, score long"
+# The types that components travel in, by their size in bytes.
+_COMPONENT_TYPES = {1: "tinyint", 2: "smallint", 4: "int", 8: "double"}
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -41,16 +48,17 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, ti
     Both tables hold (vec_id, vector), with whole numbers as components. A query is not compared with its own id. Rows
     without an id, without a vector, or with a null or non-finite component take no part. Shorter vectors are padded
     with zeros, and a score beyond a long is clamped. Repeated candidates each count; of queries under one id, the
-    greatest vector is used. A task holds about `tile_values` components of either table.
+    greatest vector is used. A task holds about `tile_values` candidate components as doubles, and as many bytes of
+    queries.
     """
-    queries = save_table(_with_norm(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))))
-    candidates = _with_norm(_usable(candidates))
-    ranges = candidates.repartitionByRange(_n_parts(candidates, tile_values), F.desc("norm"), "vec_id")
+    queries = save_table(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    asked, offered = _Vectors.measure(queries), _Vectors.measure(_usable(candidates))
+    ranges = offered.rows.repartitionByRange(offered.n_parts(tile_values), F.desc("norm"), "vec_id")
     banded = save_table(ranges.withColumn("band", F.spark_partition_id()))
     reach = save_table(banded.groupBy("band").agg(F.max("norm").alias("longest")))
     [(last_band,)] = reach.agg(F.max("band")).collect()
-    n_blocks = _n_parts(queries, tile_values)
-    blocked = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks)))
+    n_blocks = asked.n_parts(tile_values * max(_COMPONENT_TYPES) // asked.component_bytes)
+    blocked = asked.rows.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks)))
 
     def search(visits: DataFrame, bands: DataFrame) -> DataFrame:
         copies = bands.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
@@ -76,18 +84,30 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
 
 
-def _with_norm(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
+class _Vectors(NamedTuple):
+    """Rows (vec_id, vector, norm) in their narrowest exact type, and how many components they have when padded."""
+
+    rows: DataFrame
+    n_values: int
+    component_bytes: int
 
+    @classmethod
+    def measure(cls, rows: DataFrame) -> "_Vectors":
+        magnitude = F.greatest(F.array_max("vector"), -1 - F.array_min("vector"))
+        [(n_rows, width, largest)] = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(magnitude)).collect()
+        size = next((n for n in _COMPONENT_TYPES if (largest or 0) < 2 ** (8 * n - 1)), max(_COMPONENT_TYPES))
+        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+        narrow = rows.select("vec_id", F.col("vector").cast(f"array<{_COMPONENT_TYPES[size]}>"), norm.alias("norm"))
+        return cls(narrow, n_rows * (width or 1), size)
 
-def _n_parts(rows: DataFrame, tile_values: int) -> int:
-    """Enough parts for each to fit a tile, and for the grid of tiles to occupy the cluster."""
-    [(n_rows, width)] = rows.agg(F.count("*"), F.max(F.size("vector"))).collect()
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(n_rows * (width or 1) / tile_values), math.isqrt(n_cores) + 1)
+    def n_parts(self, part_values: int) -> int:
+        """Enough parts for each to fit a tile, and for the grid of tiles to occupy the cluster."""
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(self.n_values / part_values), math.isqrt(n_cores) + 1)
 
 
-def _matrix(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+    values, bounds = flat_values(rows["vector"].combine_chunks())
     matrix = np.zeros((len(bounds) - 1, width))
     matrix[np.arange(width) < np.diff(bounds)[:, None]] = values
     return matrix
@@ -97,15 +117,13 @@ def _search_tile(block: pa.Table, band: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(block) and len(band):
         band = band.sort_by([("norm", "descending"), ("vec_id", "ascending")])
-        lists = [flat_values(side["vector"].combine_chunks()) for side in (block, band)]
-        width = max(1, *(np.diff(bounds).max() for _, bounds in lists))
-        queries, vectors = (_matrix(values, bounds, width) for values, bounds in lists)
-        ids, to_beat = block["vec_id"].to_numpy(), block["to_beat"].to_numpy()
+        width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, band)))
         with np.errstate(over="ignore", invalid="ignore"):
-            searched = _Band(band["vec_id"].to_numpy(), vectors)
-            for start in range(0, len(ids), _QUERIES_PER_PASS):
-                part = slice(start, start + _QUERIES_PER_PASS)
-                found.append(searched.best(ids[part], queries[part], to_beat[part].copy(), k))
+            searched = _Band(band["vec_id"].to_numpy(), _matrix(band, width))
+            for start in range(0, len(block), _QUERIES_PER_PASS):
+                part = block.slice(start, _QUERIES_PER_PASS)
+                ids, to_beat = part["vec_id"].to_numpy(), part["to_beat"].to_numpy().copy()
+                found.append(searched.best(ids, _matrix(part, width), to_beat, k))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
 

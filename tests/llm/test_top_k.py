@@ -60,6 +60,12 @@ def test_odd_vectors(spark):
     assert search(spark, usable + unusable, 2, k=1) == brute_force(usable, 2, 1)
 
 
+@pytest.mark.parametrize("edge", [127, 128, 32_768, 2**31])
+def test_components_at_the_edge_of_a_narrow_type_stay_exact(spark, edge):
+    rows = list(enumerate([[1.0, -2.0], [float(edge), 3.0], [-1.0 - edge, float(edge)], [2.0, 2.0]]))
+    assert search(spark, rows, 3) == brute_force(rows, 3, 5)
+
+
 def test_quantizing_rounds_down(spark):
     vectors = spark.createDataFrame([([0.5, -0.001, 0.999, 2.0**100, None],)], "x array<float>")
     assert vectors.select(top_k.quantize(F.col("x"))).first()[0] == [128, -1, 255, 2.0**108, None]
