@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.llm import bpe, host_quality, language, main_text, packing, simhash, suffix_dedup, token_counts, top_k
+from basketworks.llm import (
+    bpe,
+    chat,
+    host_quality,
+    language,
+    main_text,
+    packing,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    top_k,
+)
 from basketworks.llm.vocabulary import read_vocabulary, tokenizer_file
 
 ENGLISH_VOCABULARY = "byte_bpe_50k.json"
@@ -84,13 +95,27 @@ def document_token_counts(
     )
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of the assistant's words."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    vocabulary = read_vocabulary(tokenizer_file(ENGLISH_VOCABULARY, tokenizer_dir))
+    return packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of `docs` goes in sequences of 1,024 tokens, with a CRC-32 in place of its ids."""
-    vocabulary = read_vocabulary(tokenizer_file(ENGLISH_VOCABULARY, tokenizer_dir))
-    pieces = packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The `packing_manifest` of all documents."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 token ids, each with the pieces it is made of."""
+    pieces = _pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.assemble_sequences(packing.pack(pieces))
