@@ -18,7 +18,7 @@ def extract_members(data: MarketData, output_dir: str, themes: Sequence[str] | N
     """The listed members on each theme's latest page. Failed pages and other codes go to `page_quarantine`."""
     catalog, pages = membership.only_themes(data.themes, themes), membership.only_themes(data.theme_pages, themes)
     current = materialize(documents.current_pages(catalog, pages))
-    listed, unlisted = membership.split_members(documents.page_members(current), data.listing)
+    listed, unlisted = membership.split_members(documents.distinct_page_members(current), data.listing)
     quarantined = documents.failures(current).unionByName(unlisted, allowMissingColumns=True)
     publish(quarantined, f"{output_dir}/page_quarantine")
     return listed

@@ -50,7 +50,7 @@ def _members(data: MarketData, names: DataFrame, output_dir: str) -> DataFrame:
     known = data.themes.where(F.col("origin").isin("page", "manual")).join(names, "theme", "left_semi")
     pages = materialize(documents.current_pages(known, data.theme_pages))
     hand_kept = filter_join(data.members, known, ["theme"], "code", "left_semi")
-    found = documents.page_members(pages).select("theme", "code").unionByName(hand_kept)
+    found = documents.distinct_page_members(pages).unionByName(hand_kept).distinct()
     listed, unlisted = membership.split_members(found, data.listing)
 
     quarantined = names.join(known, "theme", "left_anti").withColumn("reason", F.lit("unknown_theme"))

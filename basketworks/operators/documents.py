@@ -75,8 +75,10 @@ def current_pages(themes: DataFrame, pages: DataFrame) -> DataFrame:
     Earlier fetches are dropped before the shuffle wherever they meet a later one, and are never parsed.
     """
     fetch = F.max_by(F.struct("fetch_id", "status", "html"), F.struct("fetched_at", "fetch_id"))
-    latest = pages.groupBy("theme").agg(fetch.alias("fetch")).select("theme", "fetch.*")
-    parsed = parse_pages(catalog_themes(themes, "page").join(latest, "theme", "left"))
+    wanted = themes.where(F.col("origin") == "page").select("theme", F.lit(True).alias("wanted"))
+    both = pages.where(F.col("theme").isNotNull()).unionByName(wanted, allowMissingColumns=True)
+    latest = both.groupBy("theme").agg(fetch.alias("fetch"), F.bool_or("wanted").alias("wanted"))
+    parsed = parse_pages(latest.where("wanted").select("theme", "fetch.*"))
     reason = (
         F.when(F.col("fetch_id").isNull(), "missing")
         .when(~F.col("status").eqNullSafe(HTTP_OK), "bad_status")
@@ -92,6 +94,11 @@ def page_members(current: DataFrame) -> DataFrame:
     return listed.select("theme", (F.col("offset") + 1).alias("position"), "code")
 
 
+def distinct_page_members(current: DataFrame) -> DataFrame:
+    """The distinct (theme, code) pairs of `page_members`. A theme has one page, so they need no shuffle."""
+    return current.select("theme", F.explode(F.array_distinct("codes")).alias("code"))
+
+
 def member_changes(fetches: DataFrame) -> DataFrame:
     """Replace each fetch's distinct `codes` by one row per `code` and `change` since the theme's previous fetch.
 
@@ -109,13 +116,14 @@ def member_changes(fetches: DataFrame) -> DataFrame:
     return changes.select(*kept, F.explode("changed").alias("code"), "change")
 
 
-def parse_workbooks(workbooks: DataFrame) -> DataFrame:
+def parse_workbooks(workbooks: DataFrame, *spread_by: str) -> DataFrame:
     """Replace `content` by the `rows` of the constituent sheet and the file's `error`.
 
-    A zipped file costs far more to parse than to move, so the files are spread over all tasks first.
+    A zipped file costs far more to parse than to move, so the files are spread over all tasks first: by the columns
+    `spread_by`, or else by all but their content.
     """
     others = [name for name in workbooks.columns if name != "content"]
-    parsed = workbooks.repartition(*others).withColumn("sheet", constituent_sheet("content"))
+    parsed = workbooks.repartition(*(spread_by or others)).withColumn("sheet", constituent_sheet("content"))
     return parsed.select(*others, "sheet.rows", "sheet.error")
 
 
@@ -125,22 +133,25 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     return rows.fillna({"row_no": 0})
 
 
-def member_sheets(workbooks: DataFrame) -> DataFrame:
+def member_sheets(workbooks: DataFrame, *spread_by: str) -> DataFrame:
     """Replace `content` by the sheet's `rows` below the preamble, and the `reason` if there are none."""
     data_rows = F.filter("rows", lambda row: row["row_no"] >= FIRST_SHEET_DATA_ROW)
     reason = F.coalesce("error", F.when(F.size("rows") == 0, "no_members"))
-    return parse_workbooks(workbooks).withColumn("rows", data_rows).withColumn("reason", reason).drop("error")
+    sheets = parse_workbooks(workbooks, *spread_by)
+    return sheets.withColumn("rows", data_rows).withColumn("reason", reason).drop("error")
 
 
 def current_workbooks(themes: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Every workbook theme with the member `rows` of its file, or the `reason` it has none.
 
-    Further columns of the file, such as its `download_id`, are kept.
+    Further columns of the file, such as its `download_id`, are kept. The files move once, by path, and are parsed
+    where they meet their theme.
     """
-    expected = catalog_themes(themes, "workbook").withColumn("path", codes.workbook_path("theme"))
+    paths = themes.where(F.col("origin") == "workbook").select("theme", codes.workbook_path("theme").alias("path"))
+    expected = paths.repartition("path").distinct().hint("shuffle_hash")
     files = workbooks.withColumn("landed", F.lit(True))
     reason = F.when(F.col("landed").isNull(), "missing").otherwise(F.col("reason"))
-    sheets = member_sheets(expected.join(files, "path", "left"))
+    sheets = member_sheets(expected.join(files, "path", "left"), "path")
     return sheets.select("theme", *workbooks.drop("path", "content").columns, "rows", reason.alias("reason"))
 
 

@@ -22,9 +22,9 @@ def listed_members(members: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def split_members(members: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`listed_members`, and the other distinct pairs with a `reason`, no_code or unlisted, from one stored pass."""
+    """Split distinct (theme, code) pairs into the listed ones and the rest, with a `reason`: no_code or unlisted."""
     known = listing.select("code", F.lit(True).alias("is_listed"))
-    pairs = materialize(narrow_join(members.select("theme", "code").distinct(), known, ["code"], "theme", "left"))
+    pairs = materialize(narrow_join(members, known, ["code"], "theme", "left"))
     reason = F.when(F.col("code") != "", "unlisted").otherwise("no_code")
     unlisted = pairs.where("is_listed IS NULL").select("theme", "code", reason.alias("reason"))
     return pairs.where("is_listed").select("theme", "code"), unlisted
