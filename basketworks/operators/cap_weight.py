@@ -11,13 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.functions.dates import month_start
+from basketworks.functions.dates import is_among, month_start
 from basketworks.functions.returns import by_date, cumulative, or_zero, simple_return
 from basketworks.operators.histories import member_rows, pack
 from basketworks.operators.holdings import in_force
 from basketworks.operators.skew import narrow_join, with_slices
 from basketworks.operators.timelines import pack_timelines, value_on
-from basketworks.operators.trading_calendar import day_table, on_days
+from basketworks.operators.trading_calendar import day_number, on_days
 from basketworks.workspace import materialize
 
 STOCK_DAY = ["code", "trade_date"]
@@ -67,8 +67,10 @@ def weighted_members(spells: DataFrame, histories: DataFrame, theme_cap: Column,
     timeline each, so the large result is not joined, sorted or shuffled.
     """
     sliced = materialize(with_slices(spells, ["theme"], spread_by="code"))
-    caps = member_days(sliced, histories.select(*STOCK_DAY, *summed)).groupBy(*THEME_DAY).agg(theme_cap.alias("cap"))
-    timelines = sliced.select("theme", "slice").distinct().join(pack_timelines(caps, "theme", "cap"), "theme")
+    basket = F.struct("theme", "n_slices").alias("basket")
+    basket_days = member_days(sliced, histories.select(*STOCK_DAY, *summed)).groupBy(basket, "trade_date")
+    caps = pack_timelines(basket_days.agg(theme_cap.alias("cap")), "basket", "cap")
+    timelines = caps.selectExpr("basket.theme", "explode(sequence(0, basket.n_slices - 1)) AS slice", "timeline")
     days = member_rows(sliced, histories, materialize(timelines)).where(in_force())
     weighted = days.select("theme", *histories.columns, (F.col("market_cap") / value_on("trade_date")).alias("weight"))
     return weighted.where(F.col("weight").isNotNull())
@@ -89,13 +91,13 @@ def stock_moves(snapshots: DataFrame, closes: DataFrame, open_days: Sequence[dat
     """
     caps = snapshots.where(F.col("market_cap") > 0).select(*STOCK_DAY, "market_cap").distinct()
     known = caps.unionByName(closes.select(*STOCK_DAY, "close"), allowMissingColumns=True)
-    calendar = day_table(snapshots.sparkSession, open_days)
-    by_day = known.join(F.broadcast(calendar), "trade_date").repartition("code").groupBy(*STOCK_DAY, "base_day")
+    numbered = known.where(is_among("trade_date", open_days)).withColumn("day_no", day_number("trade_date", open_days))
+    by_day = numbered.repartition("code").groupBy(*STOCK_DAY, "day_no")
     days = by_day.agg(F.max("market_cap").alias("market_cap"), F.max("close").alias("close"))
 
     def on_base_day(value: str) -> Column:
         stock = by_date("code")
-        return F.when(F.lag("trade_date").over(stock) == F.col("base_day"), F.lag(value).over(stock))
+        return F.when(F.lag("day_no").over(stock) == F.col("day_no") - 1, F.lag(value).over(stock))
 
     days = days.withColumns({"base_close": on_base_day("close"), "base_cap": on_base_day("market_cap")})
     return days.where(F.col("market_cap").isNotNull()).select(

@@ -72,10 +72,18 @@ def with_base_days(days: Collection[date], open_days: Sequence[date]) -> list[da
     return sorted({*days, *(open_days[place - 1] for place in places if place > 0)})
 
 
+def day_number(day: str, days: Sequence[date]) -> Column:
+    """A date's place among the sorted `days`, from 0, or null for any other date. It is a lookup and needs no join."""
+    if not days:
+        return F.lit(None).cast("int")
+    places = {(each - days[0]).days: place for place, each in enumerate(days)}
+    by_age = ", ".join(str(places.get(age, "NULL")) for age in range(max(places) + 1))
+    return F.get(F.expr(f"array({by_age})"), F.datediff(day, F.lit(days[0])))
+
+
 def day_table(spark: SparkSession, days: Sequence[date]) -> DataFrame:
-    """A calendar table with the given sorted dates as `trade_date`, each with the one before as `base_day`."""
-    dates = pa.array([None, *days], pa.date32())
-    return spark.createDataFrame(pa.table({"trade_date": dates[1:], "base_day": dates[:-1]}))
+    """A calendar table with the given sorted dates as `trade_date`."""
+    return spark.createDataFrame(pa.table({"trade_date": pa.array(days, pa.date32())}))
 
 
 def distinct_days(rows: DataFrame, day: str = "trade_date") -> list[date]:

@@ -133,7 +133,8 @@ def weighted_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_weighted_index(spark: SparkSession, data_dir: str, run_date: date = WORKBOOK_DATE) -> DataFrame:
     """What a load would compute from the landed workbooks for one date, rejected themes included."""
-    return daily_returns.returns_from_workbooks(Inputs(spark, data_dir), new_folder(spark, "returns"), run_date)
+    themes = daily_returns.returns_from_workbooks(Inputs(spark, data_dir), run_date)
+    return themes.where(F.col("n_members").isNotNull()).drop("n_members")
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,14 +93,16 @@ class AppendTable(_Table):
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored rows. A date range reads only the folders it touches."""
+        if self.spec.partition and not self.folder.partition_values(self.spec.partition):
+            return no_rows(self.spark, self.spec.schema)
         return self._scan([self.folder.path], start, end)
 
     def high_water_mark(self) -> date | None:
         """The latest stored date, None while the table is empty. Only the last folder with rows is read."""
         for folder_date in sorted(self.folder.partition_values(self.spec.partition), reverse=True):
-            (latest,) = self.read(date.fromisoformat(folder_date)).agg(F.max(self.spec.day)).first()
-            if latest is not None:
-                return latest
+            days = self.read(date.fromisoformat(folder_date)).select(self.spec.day)
+            if latest := days.orderBy(F.desc(self.spec.day)).first():
+                return latest[0]
         return None
 
     def append_missing(self, rows: DataFrame, grouped_on: date | None = None) -> None:
