@@ -8,7 +8,7 @@ are unpacked only in the task that aggregates or writes them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.operators.skew import salted_join, spread, with_slices
+from basketworks.operators.skew import salted_join, sliced_join, spread
 
 
 def pack(rows: DataFrame, *values: str, key: str = "code") -> DataFrame:
@@ -31,8 +31,10 @@ def member_histories(members: DataFrame, histories: DataFrame) -> DataFrame:
 
     Members come in code order, so sums do not depend on the order of arrival and equal baskets get equal results.
     """
-    sliced = members if "slice" in members.columns else with_slices(members, ["theme"], spread_by="code")
-    joined = salted_join(sliced, histories, ["code"], spread_by="theme")
+    if "slice" in members.columns:
+        joined = salted_join(members, histories, ["code"], spread_by="theme")
+    else:
+        joined = sliced_join(members, histories, key="code", group="theme")
     return spread(joined, "theme", "slice").sortWithinPartitions("theme", "slice", "code")
 
 

@@ -24,7 +24,7 @@ from basketworks.operators.membership import theme_sizes
 from basketworks.operators.prices import daily_returns
 from basketworks.operators.ranking import first_rows, top_ranked, with_average_rank
 from basketworks.operators.trading_calendar import day_table, distinct_days, for_each_day
-from basketworks.workspace import materialize
+from basketworks.workspace import materialize, save_table
 
 
 class Strategy(NamedTuple):
@@ -161,15 +161,19 @@ class Backtest:
 
     @cached_property
     def _ledger(self) -> DataFrame:
-        """One row per strategy and date with its month, the held `themes` and what each of them `earned`."""
+        """One row per strategy and date with its month, the held `themes` and what each of them `earned`.
+
+        It is as small as the calendar, so it is stored once and then read by one task, without any further shuffle.
+        """
         positions = self._positions(self.history.days)
         earning = self.history.series.drop("cum_ret").join(F.broadcast(positions), ["theme", "trade_date"])
         earned = F.when(F.col("ret").isNotNull(), F.struct("theme", F.col("ret") / F.col("top_n")))
         entries = positions.unionByName(earning, allowMissingColumns=True).repartition(*STRATEGY)
-        return entries.groupBy(*STRATEGY, *self.history.days.columns).agg(
+        days = entries.groupBy(*STRATEGY, *self.history.days.columns).agg(
             F.collect_set("theme").alias("themes"),
             F.map_from_entries(F.sort_array(F.collect_list(earned))).alias("earned"),
         )
+        return save_table(days).coalesce(1)
 
     def daily_returns(self) -> DataFrame:
         """One row per strategy and date with `month_no`, `month_end`, `n_held`, `ret` and `cum_ret`."""
@@ -229,7 +233,7 @@ class Rotation(Backtest):
 
     def against_benchmark(self, benchmark_closes: DataFrame) -> DataFrame:
         """The strategy's and the benchmark's series side by side, each null on dates that only the other has."""
-        benchmark = daily_returns(benchmark_closes).select("trade_date", F.col("cum_ret").alias("benchmark_cum_ret"))
+        benchmark = daily_returns(benchmark_closes.coalesce(1)).selectExpr("trade_date", "cum_ret AS benchmark_cum_ret")
         strategy = self.daily_returns().select("trade_date", "n_held", "ret", "cum_ret")
         return strategy.join(benchmark, "trade_date", "full")
 

@@ -43,7 +43,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     """Add every row's `position` in its group, counted from 1, and `group_size`. `order` must leave no ties."""
     ranged = _in_ranges(rows, [*group, *order])
     local = Window.partitionBy(*group, "_range")
-    return _with_rows_elsewhere(ranged, ranged, group, "_group").select(
+    return _with_rows_elsewhere(ranged, {"_group": F.struct(*group)}).select(
         *rows.columns,
         (F.col("_group_before") + F.row_number().over(local.orderBy(*order))).alias("position"),
         (F.col("_group_elsewhere") + F.count("*").over(local)).alias("group_size"),
@@ -57,8 +57,10 @@ def with_average_rank(rows: DataFrame, group: Sequence[str], value: Column, spre
     """
     descending = F.desc_nulls_last("_value")
     ranged = _in_ranges(rows.withColumn("_value", value), [*group, descending, spread_by])
-    counted = _with_rows_elsewhere(ranged, ranged, group, "_group")
-    counted = _with_rows_elsewhere(counted, ranged, [*group, "_value"], "_tie")
+    tie = F.struct(*group, F.lit(True).alias("_is_tie"), "_value")
+    no_value = F.lit(None).cast(ranged.schema["_value"].dataType)
+    whole_group = F.struct(*group, F.lit(False).alias("_is_tie"), no_value.alias("_value"))
+    counted = _with_rows_elsewhere(ranged, {"_group": whole_group, "_tie": tie})
     local = Window.partitionBy(*group, "_range").orderBy(descending)
     whole_range = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     best_rank = F.col("_group_before") - F.col("_tie_before") + F.rank().over(local)
@@ -75,18 +77,20 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
-def _with_rows_elsewhere(rows: DataFrame, ranged: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """Add how many rows with the same keys lie in earlier ranges (`_before`) and in all others (`_elsewhere`).
+def _with_rows_elsewhere(ranged: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Add, for each named key, how many rows share it in earlier ranges (`_before`) and in all others (`_elsewhere`).
 
-    Only the first and last keys of a range can reach beyond it, so the broadcast has at most two rows per range.
+    The keys have one type and no value in common, so one pass counts them all. Only the first and last values in a
+    range can reach beyond it, so the broadcast has at most two rows per key and range.
     """
-    same_keys = Window.partitionBy(*keys)
-    counts = ranged.groupBy(*keys, "_range").count()
-    straddling = counts.select(
-        *keys,
-        "_range",
-        F.sum("count").over(before(same_keys.orderBy("_range"))).alias(f"{prefix}_before"),
-        (F.sum("count").over(same_keys) - F.col("count")).alias(f"{prefix}_elsewhere"),
-    ).where(F.col(f"{prefix}_elsewhere") > 0)
-    joined = rows.join(F.broadcast(straddling), [*keys, "_range"], "left")
-    return joined.withColumns({name: or_zero(name) for name in (f"{prefix}_before", f"{prefix}_elsewhere")})
+    counts = ranged.select(F.explode(F.array(*keys.values())).alias("_key"), "_range").groupBy("_key", "_range").count()
+    same_key = Window.partitionBy("_key")
+    totals = {
+        "_before": F.sum("count").over(before(same_key.orderBy("_range"))),
+        "_elsewhere": F.sum("count").over(same_key) - F.col("count"),
+    }
+    straddling = F.broadcast(counts.withColumns(totals).drop("count").where("_elsewhere > 0"))
+    for prefix, key in keys.items():
+        joined = ranged.withColumn("_key", key).join(straddling, ["_key", "_range"], "left")
+        ranged = joined.withColumns({prefix + name: or_zero(name) for name in totals}).drop("_key", *totals)
+    return ranged

@@ -58,9 +58,29 @@ def salted_join(
     without a key match nothing and are scattered freely. Say `expands` if the result is about to be unpacked.
     """
     hot = _hot_keys(many, keys)
+    return _join_in_parts(_with_parts(many, hot, keys), _with_parts(one, hot, keys), keys, spread_by, how, expands)
+
+
+def sliced_join(pairs: DataFrame, one: DataFrame, key: str, group: str) -> DataFrame:
+    """`salted_join` on the text `key`, `with_slices` of the text `group`. One pass finds the hot values of both."""
+
+    def tagged(name: str) -> Column:
+        return F.concat(F.lit(f"{name}="), name)
+
+    def with_parts(rows: DataFrame, name: str) -> DataFrame:
+        return _with_parts(rows.withColumn("_tagged", tagged(name)), hot, ["_tagged"]).drop("_tagged")
+
+    hot = _hot_keys(pairs.select(F.explode(F.array(tagged(key), tagged(group))).alias("_tagged")), ["_tagged"])
+    sliced = _in_slices(with_parts(pairs, group), key)
+    return _join_in_parts(with_parts(sliced, key), with_parts(one, key), [key], group)
+
+
+def _join_in_parts(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", expands: bool = False
+) -> DataFrame:
     salt = F.when(_has_key(keys), F.pmod(F.hash(spread_by), "_parts")).otherwise(F.hash(spread_by))
-    scattered = _with_parts(many, hot, keys).withColumn("_salt", salt).drop("_parts")
-    copied = _with_parts(one, hot, keys).withColumn("_salt", _each_part()).drop("_parts")
+    scattered = many.withColumn("_salt", salt).drop("_parts")
+    copied = one.withColumn("_salt", _each_part()).drop("_parts")
     if expands:
         scattered, copied = spread(scattered, *keys, "_salt"), spread(copied, *keys, "_salt")
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -113,5 +133,8 @@ def lookup_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by:
 
 def with_slices(rows: DataFrame, keys: Sequence[str], spread_by: str, size: int | None = None) -> DataFrame:
     """Add `n_slices`, which is 1 unless the row's key is hot, and the row's `slice`, counted from 0."""
-    sized = _with_parts(rows, _hot_keys(rows, keys, size), keys).withColumnRenamed("_parts", "n_slices")
-    return sized.withColumn("slice", F.pmod(F.hash(spread_by), "n_slices"))
+    return _in_slices(_with_parts(rows, _hot_keys(rows, keys, size), keys), spread_by)
+
+
+def _in_slices(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumnRenamed("_parts", "n_slices").withColumn("slice", F.pmod(F.hash(spread_by), "n_slices"))
