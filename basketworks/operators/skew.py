@@ -62,10 +62,10 @@ def salted_join(
 
 
 def sliced_join(pairs: DataFrame, one: DataFrame, key: str, group: str) -> DataFrame:
-    """`salted_join` on the text `key`, `with_slices` of the text `group`. One pass finds the hot values of both."""
+    """`salted_join` on `key`, and `with_slices` of `group`. One pass finds the hot values of both."""
 
     def tagged(name: str) -> Column:
-        return F.concat(F.lit(f"{name}="), name)
+        return F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
 
     def with_parts(rows: DataFrame, name: str) -> DataFrame:
         return _with_parts(rows.withColumn("_tagged", tagged(name)), hot, ["_tagged"]).drop("_tagged")
