@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketworks.operators import picks, prices
+from basketworks.operators.documents import current_pages, current_workbooks
 from basketworks.plans import baskets, documents, rotation, weights
 from basketworks.plans.inputs import Inputs
 from tests.builders import day
@@ -38,6 +39,13 @@ def test_a_page_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(documents.theme_members(spark, sample_dir)).count("EvalPython") == 1
 
 
+def test_pages_and_workbooks_are_shuffled_once(spark, sample_dir, plan_of):
+    data = Inputs(spark, sample_dir)
+    shuffle_key = re.compile(r"Exchange hashpartitioning\((\w+)")
+    assert shuffle_key.findall(plan_of(current_pages(data.themes, data.theme_pages))) == ["theme"]
+    assert shuffle_key.findall(plan_of(current_workbooks(data.themes, data.workbooks))) == ["path", "path"]
+
+
 def test_top_picks_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(picks.top_picks(Inputs(spark, sample_dir).member_months))
     assert re.search(r"Exchange hashpartitioning\(theme.*\n.*WindowGroupLimit .*Partial", plan)
