@@ -12,11 +12,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.llm.columns import carried, per_document, whole_text, with_carried
-from basketworks.workspace import save_table
+from basketworks.operators.ranking import first_rows
+from basketworks.workspace import save_table, shuffle_partitions
 
 UNDETERMINED = "und"
 # The weights are gathered and broadcast as one dense matrix of features by languages.
@@ -98,9 +99,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     """
     rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string")).where("lang IS NOT NULL")
     rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    in_order = Window.partitionBy("lang").orderBy("draw")
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(in_order))
-    drawn = save_table(drawn.where(F.col("place") <= training.texts_per_language))
+    drawn = save_table(_lowest_draws(rows, training.texts_per_language))
     sizes = dict(drawn.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} distinct labels")
@@ -118,6 +117,17 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     return replace(model, temperature=_fit_temperature(sample.where(for_calibration), model))
 
 
+def _lowest_draws(rows: DataFrame, n: int) -> DataFrame:
+    """Each language's `n` lowest distinct draws with their `place`.
+
+    One language may be most of the corpus, so its draws are first cut to `n` in each of many lanes.
+    """
+    lane = F.pmod("draw", F.lit(shuffle_partitions(rows.sparkSession)))
+    draws = rows.select("lang", "draw").distinct().withColumn("lane", lane)
+    finalists = first_rows(draws, ["lang", "lane"], ["draw"], n).select("lang", "draw")
+    return first_rows(finalists, ["lang"], ["draw"], n).withColumnRenamed("position", "place")
+
+
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=-1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
@@ -189,11 +199,17 @@ def _follow(batches: Iterator[pa.RecordBatch], model: LanguageModel, start: np.n
 def _fit_temperature(unseen: DataFrame, model: LanguageModel) -> float:
     """The temperature with the least log loss. Labels are softened as in Platt scaling, so it stays finite."""
     shared = unseen.sparkSession.sparkContext.broadcast(model)
-    logits = per_document(lambda text: shared.value.logits(text), "array<double>", F.col("text"))
-    rows = sorted(unseen.select("lang", "place", logits.alias("logits")).collect())
-    if not rows:
-        return 1.0
-    scores = np.array([row.logits for row in rows])
-    is_truth = np.array([row.lang for row in rows])[:, None] == np.array(model.languages)
-    targets = (len(rows) * is_truth + 1) / (len(rows) + len(model.languages))
-    return float(min(TEMPERATURES, key=lambda temperature: -(targets * _log_softmax(scores / temperature)).sum()))
+    shape = (3, len(TEMPERATURES))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """By temperature: the number of texts, and the log chances of their own languages and of all languages."""
+        totals, fitted = np.zeros(shape), shared.value
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            log_chances = _log_softmax(fitted.logits(row["text"]) / TEMPERATURES[:, None])
+            totals[0] += 1
+            totals[1] += log_chances[:, fitted.languages.index(row["lang"])]
+            totals[2] += log_chances.sum(axis=1)
+        yield _cells(totals)
+
+    n_texts, of_truth, of_all = _sum_cells(unseen.mapInArrow(add_up, "cell long, value double"), shape)
+    return float(TEMPERATURES[np.argmax(n_texts * of_truth + of_all)]) if n_texts.any() else 1.0
