@@ -23,6 +23,14 @@ def document_key() -> list[Column]:
     return [order.alias("doc_order"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
+def origin() -> Column:
+    """The input partition of a row, as `origin`: a salt that also tells apart rows which are equal in every column.
+
+    Unlike a random number or a row counter, it stays the same when a task is run again on rows in another order.
+    """
+    return F.spark_partition_id().alias("origin")
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.llm.columns import carried, per_document, whole_text, with_carried
+from basketworks.llm.columns import carried, origin, per_document, whole_text, with_carried
 from basketworks.operators.skew import lookup_join
 from basketworks.workspace import save_table
 
@@ -60,7 +60,7 @@ def judge_by_host(
     """
     checked = save_table(_check(docs, host, rules, keep))
     hosts = rate_hosts(checked, rules).select("host", "host_rate", "host_rejected")
-    judged = lookup_join(checked, hosts, ["host"], spread_by="spread", how="left")
+    judged = lookup_join(checked, hosts, ["host"], spread_by="origin", how="left")
     verdicts = judged.withColumn("kept", F.expr("NOT base_failed AND host_rejected IS NOT TRUE"))
     return with_carried(verdicts, *SIGNALS, "base_failed", "kept", "rule_failed", "host_rate")
 
@@ -69,7 +69,7 @@ def drop_low_quality(docs: DataFrame, host: str = "source", rules: QualityRules
     """The rows that `judge_by_host` keeps, with all their columns. The texts are measured twice but never stored."""
     checked = _check(docs, host, rules, docs.columns)
     rejected = rate_hosts(checked, rules).where("host_rejected").select("host")
-    return with_carried(lookup_join(checked.where("NOT base_failed"), rejected, ["host"], "spread", "left_anti"))
+    return with_carried(lookup_join(checked.where("NOT base_failed"), rejected, ["host"], "origin", "left_anti"))
 
 
 def _check(docs: DataFrame, host: str, rules: QualityRules, keep: Sequence[str]) -> DataFrame:
@@ -77,9 +77,9 @@ def _check(docs: DataFrame, host: str, rules: QualityRules, keep: Sequence[str])
     measured = docs.select(
         carried(keep),
         F.col(host).cast("string").alias("host"),
-        F.hash(carried(keep).cast("string"), whole_text()).alias("spread"),
+        origin(),
         per_document(_measure, returns, whole_text()).alias("signals"),
-    ).select("carried", "host", "spread", "signals.*")
+    ).select("carried", "host", "origin", "signals.*")
     return measured.withColumns({"base_failed": rules.base_failed(), "rule_failed": rules.any_failed()})
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.llm.arrays import binary_array, bounds_of, text_blocks
-from basketworks.llm.columns import carried, whole_text, with_carried
+from basketworks.llm.columns import carried, origin, whole_text, with_carried
 from basketworks.llm.vocabulary import Vocabulary
 from basketworks.operators.skew import lookup_join
 from basketworks.workspace import save_table, shuffle_partitions
@@ -48,7 +48,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     the result does not depend on the order of the rows. A length that is null or outside 1 to `capacity` is an error.
     """
     spark = pieces.sparkSession
-    rows = pieces.select(carried(pieces.columns), F.col("length").cast("long"))
+    rows = pieces.select(carried(pieces.columns), F.col("length").cast("long"), origin())
     rows = save_table(rows.withColumn("draw", F.xxhash64(F.col("carried").cast("string"))))
     allowed_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(allowed_length).count().collect())
@@ -147,13 +147,23 @@ def _seats(layouts: list[Layout]) -> pa.Table:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Number the rows of each length from 0 in the order of `draw`, in shards, since one length may be most of them."""
+    """Number the rows of each length from 0 in the order of `draw`.
+
+    One length may be most of the rows, so they are counted in shards. So may one repeated row, whose copies are
+    interchangeable: they take their numbers in lots, one for each `origin`.
+    """
+
+    def starts(counts: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+        before = F.sum("count").over(Window.partitionBy(*group).orderBy(*order)) - F.col("count")
+        return counts.withColumn(name, before).drop("count")
+
     bits = max(1, shuffle_partitions(rows.sparkSession).bit_length())
-    sharded = rows.withColumn("shard", F.shiftright("draw", 64 - bits))
-    base = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    starts = sharded.groupBy("length", "shard").count().select("length", "shard", base.alias("base"))
-    within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("draw"))
-    return sharded.join(starts, ["length", "shard"]).withColumn("number", F.col("base") + within - 1)
+    shard, lot = F.shiftright("draw", 64 - bits).alias("shard"), ["length", "draw", "origin"]
+    shards = starts(rows.groupBy("length", shard).count(), ["length"], ["shard"], "shard_start")
+    lots = starts(rows.groupBy(*lot).count().select("*", shard), ["length", "shard"], ["draw", "origin"], "lot_start")
+    bases = lots.join(shards, ["length", "shard"]).selectExpr(*lot, "shard_start + lot_start AS base")
+    within = F.row_number().over(Window.partitionBy(*lot).orderBy("draw"))
+    return rows.join(bases, lot).withColumn("number", F.col("base") + within - 1)
 
 
 def _cut(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.llm.arrays import flat_values, slices
-from basketworks.llm.columns import DOCUMENT_KEY, carried, document_key, per_document, whole_text, with_carried
+from basketworks.llm.columns import DOCUMENT_KEY, carried, document_key, origin, per_document, whole_text, with_carried
 from basketworks.operators.components import connected_components
 from basketworks.operators.skew import salted_join
 from basketworks.workspace import save_table
@@ -98,7 +98,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, ring: Ring =
     members = _components(prints, F.col("doc_id"), ring)
     names = save_table(members.groupBy("root").agg(F.min("least").alias("component_id")))
     named = salted_join(members, names, ["root"], spread_by="node").select("node", "component_id")
-    rows = salted_join(prints, named, ["node"], spread_by="doc_id")
+    rows = salted_join(prints, named, ["node"], spread_by="origin")
     return rows.select("doc_id", F.format_string("%016x", "node").alias("fingerprint"), "component_id")
 
 
@@ -106,9 +106,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, ring: Ring = R
     """Keep one row, with all its columns, of each of the `near_duplicate_groups`: the one with the least `doc_id`."""
     members = _components(_fingerprints(docs, shingle_words), F.struct(*DOCUMENT_KEY), ring)
     chosen = members.groupBy("root").agg(F.min("least").alias("least")).select("least.*")
-    rows = docs.select(carried(docs.columns), *document_key()).join(chosen, list(DOCUMENT_KEY), "left_semi")
     copies = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.col("carried").cast("string")))
-    return with_carried(rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
+    # Repeated rows go first, because Spark thins those out before the shuffle that the join then reuses.
+    rows = docs.select(carried(docs.columns), *document_key()).withColumn("copy", F.row_number().over(copies))
+    return with_carried(rows.where("copy = 1").join(chosen, list(DOCUMENT_KEY)))
 
 
 def link_fingerprints(prints: DataFrame, ring: Ring = Ring()) -> DataFrame:
@@ -129,7 +130,7 @@ def link_fingerprints(prints: DataFrame, ring: Ring = Ring()) -> DataFrame:
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     node = simhash(whole_text(), shingle_words).alias("node")
-    return save_table(docs.select(F.col("doc_id").cast("long"), *document_key(), node))
+    return save_table(docs.select(F.col("doc_id").cast("long"), *document_key(), origin(), node))
 
 
 def _components(prints: DataFrame, order: Column, ring: Ring) -> DataFrame:

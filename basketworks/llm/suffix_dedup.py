@@ -12,7 +12,8 @@ A word is cut if it lies in a window of `min_words` words that also occurs earli
 5. **Close the seams.** Where the edge of a block cuts a run of equal heads, the earliest occurrences of each block
    meet once more, under a 128-bit digest of their words.
 
-No pairs are listed, and no step holds more than one block of suffixes or one document.
+No pairs are listed, and no step holds more than one block of suffixes or one document. A row that is repeated very
+often, id and all, lies in several slices; its suffixes are sorted once and its ranges go to each slice.
 """
 
 import re
@@ -28,14 +29,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketworks.llm.columns import DOCUMENT_KEY, carried, document_key, per_document, whole_text, with_carried
-from basketworks.operators.skew import spread
+from basketworks.llm.columns import DOCUMENT_KEY, carried, document_key, origin, per_document, whole_text, with_carried
+from basketworks.operators.skew import spread, with_slices
 from basketworks.workspace import save_bucketed, save_table, shuffle_partitions
 
 _SUFFIXES = """suffixes array<struct<head: long, position: int, suffix: binary, before: binary>>,
                settled array<struct<start: long, stop: long>>"""
 # Word ranges that repeat, or, with a digest, that may yet turn out to.
 _MATCHES = "doc_order long, text_hash long, start long, stop long, digest binary"
+_SLICE_KEY = [*DOCUMENT_KEY, "slice"]
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
@@ -52,16 +54,16 @@ def remove_repeated_passages(
     sampling = _Sampling(min_words, head_words or max(1, min_words * 2 // 5))
     if not 1 <= sampling.head_words <= min_words:
         raise ValueError("head_words must lie between 1 and min_words")
-    texts = docs.select(carried(keep), *document_key(), F.make_valid_utf8("text").alias("text"))
+    texts = docs.select(carried(keep), *document_key(), origin(), F.make_valid_utf8("text").alias("text"))
     # The texts move once. They then wait in buckets, beside their suffixes, for the ranges to cut.
-    rows = save_bucketed(_with_suffixes(texts, sampling), list(DOCUMENT_KEY), shuffle_partitions(docs.sparkSession))
-    suffixes, settled = (rows.select(*DOCUMENT_KEY, F.inline(name)) for name in ("suffixes", "settled"))
+    rows = save_bucketed(_with_suffixes(texts, sampling), _SLICE_KEY, shuffle_partitions(docs.sparkSession))
+    suffixes, settled = _entries(rows, "suffixes"), _entries(rows, "settled")
     in_order = suffixes.repartitionByRange("head", *DOCUMENT_KEY, "position").sortWithinPartitions("head", "suffix")
     matches = save_table(in_order.mapInArrow(lambda blocks: _matches(blocks, sampling), _MATCHES))
-    repeats = _close_seams(matches).drop("digest").unionByName(settled)
-    ranges = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("start", "stop")).alias("ranges"))
+    repeats = _for_each_slice(_close_seams(matches).drop("digest").unionByName(settled), rows)
+    ranges = repeats.groupBy(*_SLICE_KEY).agg(F.collect_set(F.array("start", "stop")).alias("ranges"))
 
-    rows = rows.join(ranges.hint("shuffle_hash"), list(DOCUMENT_KEY), "left")
+    rows = rows.join(ranges.hint("shuffle_hash"), _SLICE_KEY, "left")
     returns = "text string, n_words long, spans array<struct<start: int, stop: int>>"
     cut = per_document(_cut, returns, F.when(F.col("ranges").isNotNull(), F.col("text")), F.col("ranges"))
     results = rows.withColumn("cut", cut).selectExpr(
@@ -129,10 +131,27 @@ def _with_suffixes(texts: DataFrame, sampling: _Sampling) -> DataFrame:
     by_document = unique.groupBy(*DOCUMENT_KEY).agg(
         F.collect_list("position").alias("unique"), (F.count("*") == F.max("n_heads")).alias("all_unique")
     )
-    told = spread(texts, *DOCUMENT_KEY).join(by_document.hint("shuffle_hash"), list(DOCUMENT_KEY), "left")
+    sliced = with_slices(texts, DOCUMENT_KEY, spread_by="origin").drop("origin")
+    # A document with a unique head is not repeated, so it lies in slice 0. A plain 0 would be folded out of the join
+    # keys, and the texts would move a second time.
+    verdicts = by_document.withColumn("slice", F.expr("explode(array(0))")).hint("shuffle_hash")
+    told = spread(sliced, *_SLICE_KEY).join(verdicts, _SLICE_KEY, "left")
     suspect_text = F.when(F.expr("all_unique IS NOT TRUE"), whole_text()).otherwise("")
     found = per_document(sampling.suffixes, _SUFFIXES, suspect_text, F.when(~F.col("all_unique"), F.col("unique")))
-    return told.withColumn("found", found).select(*texts.columns, "found.*")
+    return told.withColumn("found", found).select(*sliced.columns, "found.*")
+
+
+def _entries(rows: DataFrame, name: str) -> DataFrame:
+    """The elements of an array column under their document's key. Those of a sliced document come only once."""
+    whole, sliced = (rows.where(f"n_slices {test} 1").select(*DOCUMENT_KEY, F.inline(name)) for test in "=>")
+    return whole.union(sliced.distinct())
+
+
+def _for_each_slice(repeats: DataFrame, rows: DataFrame) -> DataFrame:
+    """Copy ranges to every `slice` of their document. `with_slices` bounds the number of sliced documents."""
+    sliced = rows.where("n_slices > 1").select(*DOCUMENT_KEY, "n_slices").distinct()
+    told = repeats.join(F.broadcast(sliced), list(DOCUMENT_KEY), "left")
+    return told.withColumn("slice", F.expr("explode(sequence(0, coalesce(n_slices, 1) - 1))"))
 
 
 def _word_matrix(joined: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
