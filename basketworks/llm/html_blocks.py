@@ -1,7 +1,7 @@
 """Reading one page as a tree of containers and a list of text blocks, in one forgiving pass."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -10,6 +10,7 @@ CONTAINERS = frozenset("article aside center details div dl fieldset figure foot
                        "section table td ul".split())
 PARAGRAPHS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary th "
                        "tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes script style textarea title".split())
 # Start tags that end an open element whose end tag may be left out.
@@ -34,6 +35,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NEXT_LINK_TAG = re.compile(r"<(/?)a[\s>]", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 # A decimal reference of eight digits is beyond Unicode, and Python refuses to read one of thousands.
@@ -51,6 +53,7 @@ class Element:
     identifier: str = ""
     words: frozenset[str] = frozenset()  # of its classes, id, role and itemprop
     furniture: bool = False
+    hidden: bool = False
 
 
 @dataclass(slots=True)
@@ -63,22 +66,44 @@ class Run:
     in_link: bool
 
 
+class _OpenElements:
+    """The elements that have not ended yet, by their numbers. Wrongly nested end tags act as they do in a browser."""
+
+    def __init__(self, elements: list[Element]) -> None:
+        self.elements, self.stack = elements, [0]
+        self.by_tag: dict[str, list[int]] = defaultdict(list)
+        self.ended: set[int] = set()
+
+    def open(self, element: Element) -> None:
+        self.stack.append(len(self.elements))
+        self.by_tag[element.tag].append(len(self.elements))
+        self.elements.append(element)
+
+    def close(self, tag: str) -> None:
+        """End the innermost `tag` and all in it. No end tag reaches out of a table, and no inline one ends a box."""
+        same, tables = self.by_tag[tag], self.by_tag["table"]
+        if not same or (tables and tables[-1] > same[-1]):
+            return
+        self.ended.add(number := same.pop())
+        is_inline = tag not in CONTAINERS and tag not in PARAGRAPHS and tag not in FURNITURE_TAGS
+        if is_inline and self.elements[self.stack[-1]].container > number:
+            return
+        while self.stack[-1] >= number or self.stack[-1] in self.ended:
+            if (inner := self.stack.pop()) not in self.ended:
+                self.by_tag[self.elements[inner].tag].pop()
+
+
 def read_page(html: str) -> tuple[list[Element], list[Run]]:
     """The elements, of which the first stands for the body, and the decoded text. Broken markup never raises."""
     elements, runs = [Element("body", 0, 0)], []
-    stack, n_open, block, at, after_break = [0], Counter(), 0, 0, False
-
-    def close(tag: str) -> None:
-        while n_open[tag]:
-            n_open[closed := elements[stack.pop()].tag] -= 1
-            if closed == tag:
-                return
-
+    tree = _OpenElements(elements)
+    stack, inside = tree.stack, tree.by_tag
+    block, at, after_break, link_has_end = 0, 0, False, True
     while at < len(html):
         markup = _MARKUP.search(html, at)
         if text := html[at : markup.start() if markup else None]:
             decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            runs.append(Run(decoded, stack[-1], block, n_open["a"] > 0))
+            runs.append(Run(decoded, stack[-1], block, bool(inside["a"])))
             after_break = after_break and text.isspace()
         if not markup:
             break
@@ -92,32 +117,43 @@ def read_page(html: str) -> tuple[list[Element], list[Run]]:
         if after_break:
             runs.append(Run(" ", stack[-1], block, False))
         elif is_end:
-            close(tag)
+            tree.close(tag)
         elif tag in RAW_TEXT:
             end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, at)
             at = end.start() if end else at if attributes.endswith("/") else len(html)
         elif tag not in VOID and not (tag in ("svg", "math") and attributes.endswith("/")):
             if breaks_flow:
-                close("p")
-            while (innermost := elements[stack[-1]].tag) in IMPLIED_ENDS.get(tag, ()):
-                close(innermost)
+                tree.close("p")
+                # A link without an end tag would turn the rest of the page into link text.
+                if not link_has_end:
+                    tree.close("a")
+            for _ in IMPLIED_ENDS.get(tag, ()):
+                if (innermost := elements[stack[-1]].tag) in IMPLIED_ENDS[tag]:
+                    tree.close(innermost)
+            if tag == "a":
+                link_has_end = bool((following := _NEXT_LINK_TAG.search(html, at)) and following[1])
             container = len(elements) if tag in CONTAINERS else elements[stack[-1]].container
             element = Element(tag, stack[-1], container, furniture=tag in FURNITURE_TAGS)
-            stack.append(len(elements))
-            elements.append(_with_attributes(element, attributes) if attributes else element)
-            n_open[tag] += 1
+            if attributes:
+                is_wording = inside["pre"] or inside["code"] or (tag == "a" and inside["p"] and text.strip())
+                _read_attributes(element, attributes, bool(is_wording))
+            tree.open(element)
     return elements, runs
 
 
-def _with_attributes(element: Element, written: str) -> Element:
+def _read_attributes(element: Element, written: str, is_wording: bool) -> None:
+    """Name the element. No name makes furniture of `is_wording`: highlighted code, or a link within a sentence."""
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(written)}
     element.classes, element.identifier = tuple(sorted(given.get("class", "").split())), given.get("id", "")
     for name in filter(None, (*element.classes, element.identifier, given.get("role"), given.get("itemprop"))):
         words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)}
         if words.isdisjoint(DESCRIBING_WORDS):
             element.words |= words
-    hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
-    # The id of a heading is usually its own wording.
-    named = not element.words.isdisjoint(FURNITURE_WORDS) and (element.classes or not re.match(r"h\d", element.tag))
-    element.furniture |= bool(hidden or named or given.get("role") in FURNITURE_ROLES)
-    return element
+    if element.tag in HEADINGS:
+        # On a heading, "header" says only what it is, and an id is usually its own wording.
+        element.words -= {"header"}
+        is_wording |= not element.classes
+    is_styled_away = bool(_HIDING_STYLE.search(given.get("style", "")))
+    element.hidden = "hidden" in given or given.get("aria-hidden") == "true" or is_styled_away
+    named = not is_wording and not element.words.isdisjoint(FURNITURE_WORDS)
+    element.furniture |= element.hidden or named or given.get("role") in FURNITURE_ROLES

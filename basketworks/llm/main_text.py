@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.llm.columns import carried, per_document, whole_text, with_carried
-from basketworks.llm.html_blocks import Element, Run, read_page
+from basketworks.llm.html_blocks import HEADINGS, Element, Run, read_page
 from basketworks.operators.skew import lookup_join
 from basketworks.workspace import save_table
 
@@ -26,6 +26,9 @@ CONTENT_WORD_BONUS = 1.5
 TAG_BONUS = {"article": 3.2, "main": 2.1}
 # Text that stands directly beside the page's title counts this many times.
 TITLE_BONUS = 2
+# Words that mark a lesser heading as the title, and a paragraph in the article's header as its opening.
+TITLE_WORDS = frozenset({"headline", "title"})
+LEAD_WORDS = frozenset({"dek", "intro", "lead", "lede", "standfirst"})
 # Containers that are normally part of the text around them.
 INSETS = frozenset({"dl", "figure", "ol", "table", "ul"})
 INSET_BONUS = 0.4
@@ -104,6 +107,15 @@ def _step(element: Element) -> str:
     return ".".join([element.tag, *sorted({_SERIAL_NUMBER.sub("", name) for name in names})])
 
 
+def _is_named_paragraph(element: Element) -> bool:
+    """Such a paragraph cannot win a vote, but it can be a fixed notice of the template."""
+    return element.tag == "p" and bool(element.classes)
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in element.words
+
+
 def _bonus(element: Element) -> float:
     if element.tag in INSETS:
         return INSET_BONUS
@@ -118,40 +130,81 @@ class _Page:
         self.paths = [_BODY]
         for number, element in enumerate(self.elements[1:], 1):
             above = self.paths[element.parent]
-            is_container = element.container == number
-            self.paths.append(xxhash.xxh64_intdigest(_step(element).encode(), above) >> 1 if is_container else above)
+            has_path = element.container == number or _is_named_paragraph(element)
+            self.paths.append(xxhash.xxh64_intdigest(_step(element).encode(), above) >> 1 if has_path else above)
         self.dropped = self._furniture(runs, fixed)
         self.runs = [run for run in runs if not self.dropped[run.element]]
         headings = [n for n, element in enumerate(self.elements) if element.tag == "h1" and not self.dropped[n]]
         self.titles = {self._above(number): number for number in headings if self._above(number)}
         self.scores = self._scores()
 
+    def _totals(self, values: list[int]) -> list[int]:
+        """Each element's value plus those of all elements inside it."""
+        totals = list(values)
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.elements[number].parent] += totals[number]
+        return totals
+
+    def _wrappers(self, prose: list[int], n_titles: list[int]) -> set[int]:
+        """What looks like furniture but holds the article: a form around the page, or a box named after its sidebar.
+
+        It has a title and most of the page's `prose`. If it has the only title, or is a form with the only headings,
+        it need only outweigh the text outside all furniture, so that long comments do not count against it.
+        """
+        elements = self.elements
+        suspects = [n for n, it in enumerate(elements) if it.furniture and (n_titles[n] or it.tag == "form")]
+        if not suspects:
+            return set()
+        in_furniture = self._within({number for number, element in enumerate(elements) if element.furniture})
+        is_heading = [element.tag in HEADINGS for element in elements]
+        in_heading = self._within({number for number, flag in enumerate(is_heading) if flag})
+        free = [number for number, inside in enumerate(in_furniture) if not inside]
+        free_prose, has_free_heading = sum(prose[n] for n in free), any(is_heading[n] for n in free)
+        all_prose, n_headings = self._totals(prose), self._totals(is_heading)
+        running_prose = self._totals([0 if inside else size for size, inside in zip(prose, in_heading)])
+        n_declared = self._totals([_bonus(element) > 1 for element in elements])
+
+        def wraps(number: int) -> bool:
+            if n_titles[number] and 2 * all_prose[number] > all_prose[0]:
+                return True
+            has_only_title = n_titles[number] == n_titles[0] and n_headings[number] and not has_free_heading
+            is_plausible = has_only_title and n_declared[number] and not elements[number].hidden
+            return bool(is_plausible) and running_prose[number] > free_prose
+
+        return {number for number in suspects if not _is_header(elements[number]) and wraps(number)}
+
     def _furniture(self, runs: list[Run], fixed: frozenset[int]) -> list[bool]:
-        """For each element, whether it is or lies in furniture, a menu of links or a fixed part of the template."""
+        """For each element, whether it is or lies in furniture, a menu, a comment or a fixed part of the template."""
         elements = self.elements
-        prose, linked = [0] * len(elements), [0] * len(elements)
-        n_links = [int(element.tag == "a") for element in elements]
-        has_title = [element.tag in ("h1", "main") for element in elements]
+        own_prose, own_linked = [0] * len(elements), [0] * len(elements)
         for run in runs:
-            (linked if run.in_link else prose)[run.element] += len(run.text.strip())
-        for number in range(len(elements) - 1, 0, -1):
-            for totals in (prose, linked, n_links, has_title):
-                totals[elements[number].parent] += totals[number]
-
-        dropped, is_lead = [False], [False]
+            (own_linked if run.in_link else own_prose)[run.element] += len(run.text.strip())
+        prose, linked = self._totals(own_prose), self._totals(own_linked)
+        n_links = self._totals([element.tag == "a" for element in elements])
+        n_titles = self._totals([element.tag in ("h1", "main") for element in elements])
+        wrappers = self._wrappers(own_prose, n_titles)
+        # Beside or inside the article that has the title, other articles are comments and teasers.
+        titled = {n for n, element in enumerate(elements) if element.tag == "article" and n_titles[n]}
+        untitled = {n for n, element in enumerate(elements) if element.tag == "article"} - titled
+
+        dropped, is_lead, follows_article = [False], [False], False
         for number, element in enumerate(elements[1:], 1):
             parent = element.parent
-            is_header = element.tag == "header" or "header" in element.words
-            # Some sites put the whole page in a form, or in a wrapper named after its sidebar.
-            wraps_page = has_title[number] and 2 * prose[number] > prose[0] and not is_header
-            is_box = element.container == number and not has_title[number] and element.tag != "article"
+            is_box = element.container == number and not n_titles[number] and element.tag != "article"
             is_menu = n_links[number] > 1 and linked[number] > MENU_LINK_SHARE * (linked[number] + prose[number])
             is_fixed = self.paths[number] in fixed and element.tag not in INSETS
-            own = (element.furniture and not wraps_page) or (is_box and (is_menu or is_fixed))
-            # An article's own header is furniture except for the headings in it.
-            leads = is_header and not dropped[parent] and _bonus(elements[parent]) > 1
+            own = (
+                (element.furniture and number not in wrappers)
+                or (is_box and is_menu)
+                or (is_fixed and (is_box or _is_named_paragraph(element)))
+                or (follows_article and number in untitled)
+            )
+            # An article's own header is furniture except for its headings and its opening paragraph.
+            leads = _is_header(element) and not dropped[parent] and _bonus(elements[parent]) > 1
             is_lead.append(leads or (is_lead[parent] and not own))
-            dropped.append(own or (dropped[parent] and not (is_lead[parent] and re.fullmatch(r"h\d", element.tag))))
+            is_spared = is_lead[parent] and (element.tag in HEADINGS or not LEAD_WORDS.isdisjoint(element.words))
+            dropped.append(own or (dropped[parent] and not is_spared))
+            follows_article |= number in titled and not dropped[number]
         return dropped
 
     def _scores(self) -> dict[int, float]:
@@ -192,9 +245,9 @@ class _Page:
         for run in self.runs:
             if text := run.text.strip():
                 hashes[run.element] += xxhash.xxh3_64_intdigest(text.encode())
-        for number in range(len(hashes) - 1, 0, -1):
-            hashes[self.elements[number].parent] += hashes[number]
-        for number in filter(hashes.__getitem__, self.scores):
+        hashes = self._totals(hashes)
+        paragraphs = [number for number, element in enumerate(self.elements) if _is_named_paragraph(element)]
+        for number in filter(hashes.__getitem__, [*self.scores, *paragraphs]):
             by_path[self.paths[number]] += hashes[number]
         return [(path, total % 2**63) for path, total in by_path.items()]
 
@@ -219,6 +272,20 @@ class _Page:
             inside.append(number in chosen or number > 0 and inside[element.parent])
         return inside
 
+    def _title_before(self, elected: int) -> set[int]:
+        """The nearest title before a container that opens without a heading, if a box below the body holds both."""
+        inside, outermost = self._within({elected}), elected
+        while self._above(outermost):
+            outermost = self._above(outermost)
+        headings = [n for n, element in enumerate(self.elements) if element.tag in HEADINGS and not self.dropped[n]]
+        titles = [n for n in headings if self.elements[n].tag == "h1" and n > outermost]
+        if not titles and (parent := self._above(elected)):
+            titles = [n for n in headings if self._above(n) == parent and self.elements[n].words & TITLE_WORDS]
+        opening = next((run.element for run in self.runs if inside[run.element] and run.text.strip()), None)
+        if opening is None or self._within(set(headings))[opening] or any(inside[number] for number in titles):
+            return set()
+        return set([number for number in titles if number < elected][-1:])
+
     def main_text(self, winners: Sequence[int]) -> str:
         """The blocks of the elected container, of further boxes of its class, and of a title that stands beside it."""
         elected = self._elected(winners)
@@ -226,6 +293,8 @@ class _Page:
         chosen.update(number for number in self.scores if (self.paths[number], self.elements[number].classes) == look)
         if elected not in self.titles and self._above(elected) in self.titles:
             chosen.add(self.titles[self._above(elected)])
+        elif elected not in self.titles:
+            chosen |= self._title_before(elected)
         inside = self._within(chosen)
         blocks = groupby((run for run in self.runs if inside[run.element]), key=lambda run: run.block)
         texts = (" ".join("".join(run.text for run in runs).split()) for _, runs in blocks)

@@ -1,6 +1,7 @@
 """All pages and addresses here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -33,6 +34,32 @@ SINGLE_PAGES = {
     <form><label>Mail</label></form><section class=comments><article><p>{BODY * 3}</article></section></article>
     <aside>{BODY}</aside></main>""": f"Title\n\nPart\n\n{BODY} see.\n\none\n\ntwo",
 }
+MORE, LONG = prose(2, 40), prose(3, 150)
+COMMENTS, IMPRINT = f"<div id=comments><p>{LONG}</div>", "<div>Imprint text</div>"
+# Markup that could be misread, with the blocks of its article.
+MISLEADING_PAGES = {
+    f"<article><p>{BODY}<pre>x = 1 <span class=hljs-comment># why</span></pre></article>": [BODY, "x = 1 # why"],
+    f"<article><p>{BODY} <a class=related-link href=x>see</a> now<p><a class=share>Share</a>": [f"{BODY} see now"],
+    f"<article><h1 class=post-header>T</h1><p>{BODY}<h2 class=section-header>S</h2>{MORE}": ["T", BODY, "S", MORE],
+    f"<div class=content-sidebar-wrap><main><h1>T</h1><p>{BODY}</main></div>{COMMENTS}": ["T", BODY],
+    f"<article class='post comments-open'><h1>T</h1><p>{BODY}</article>{COMMENTS}": ["T", BODY],
+    f"<form><nav>{MENU}</nav><div class=content><h2>T</h2><p>{BODY}</div></form>": ["T", BODY],
+    f"<form><h2>Sign in</h2><p>{BODY}</form><div class=banner><h1>Site</h1><p>Motto</div>{COMMENTS}": [],
+    f"<a href=/><img src=x><div class=content><h1>T</h1><p>{BODY}</div>{IMPRINT}": ["T", BODY],
+    f"<div class=q><a id=top /><h2>T</h2><p>{BODY}</div>{IMPRINT}": ["T", BODY],
+    f"<b><div class=ad>Buy</b> now</div><p>{BODY}": [BODY],
+    f"<span class=ad><div>Buy</span></div><p>{BODY}": [BODY],
+    f"<font><div class=content><p>{BODY}</font><p>{MORE}</div>{IMPRINT}": [BODY, MORE],
+    f"<div class=content><p>{BODY}<table><tr><td>x</div></table><p>{MORE}</div>{IMPRINT}": [BODY, "x", MORE],
+    f"<article><header><h1>T</h1><p>By me<p class=lead>{BODY}</header><p>{MORE}</article>": ["T", BODY, MORE],
+    f"<article><div class=a><h1>T</h1></div><div class=b><div class=text>{BODY}</div></div></article>": ["T", BODY],
+    f"<div class=post><h2 class=entry-title>T</h2><div class=post-body><p>{BODY}</div></div>": ["T", BODY],
+    f"<div class=a><h1>Site</h1></div><div class=b><div class=text><h2>T</h2>{BODY}</div></div>": ["T", BODY],
+    f"<div><div class=a><h1>Site</h1></div><div class=text><h2>T</h2>{BODY}</div></div>": ["T", BODY],
+    f"<main><article><h1>T</h1>{BODY}</article><section><article>{LONG}</article></section></main>": ["T", BODY],
+    f"<article><h1>T</h1><p>{BODY}<section><article>{MORE}</article></section></article>": ["T", BODY],
+}
+SINGLE_PAGES |= {page: "\n\n".join(blocks) for page, blocks in MISLEADING_PAGES.items()}
 
 
 def test_single_pages_with_and_without_a_host(spark):
@@ -62,6 +89,24 @@ def test_the_host_overrules_a_page_whose_comments_outweigh_its_article(spark, ti
     assert sorted((row.page_id, row.text) for row in found) == sorted([*expected, expected[0]])
 
 
+def test_a_paragraph_that_never_changes_belongs_to_the_template(spark):
+    page = "<article><p class=x1>{}<p class=x2>Support our work<p>{}</article>"
+    rows = [(n, f"http://a.example.org/{n}", page.format(prose(n, 30), prose(-n, 9))) for n in range(4)]
+    found = by_id(extract_main_text(documents(spark, rows, COLUMNS)))
+    assert [found[n].text for n in range(4)] == [f"{prose(n, 30)}\n\n{prose(-n, 9)}" for n in range(4)]
+
+
+def test_tag_soup_gives_only_its_own_words_in_their_order(spark):
+    rng = random.Random(0)
+    tags = "a b p div td tr table li ul h1 h2 form article header span pre main".split()
+    forms = ["<{}>", "</{}>", "<{} class=ad>", "<{} class=text>", "<{} class=title>"]
+    soups = ["".join(f"{rng.choice(forms).format(rng.choice(tags))} {n} " for n in range(40)) for _ in range(2000)]
+    rows = [(n, f"http://{n % 50}.example.org/", soup) for n, soup in enumerate(soups)]
+    for row in extract_main_text(documents(spark, rows, COLUMNS)).collect():
+        numbers = list(map(int, row.text.split()))
+        assert numbers == sorted(set(numbers))
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(documents(spark, [], COLUMNS)).collect() == []
 
