@@ -31,6 +31,10 @@ def seats_taken(docs: DataFrame) -> int:
     return len({(row.sequence_id, row.offset) for row in packed.collect()})
 
 
+def rows_cut(docs: DataFrame) -> int:
+    return suffix_dedup.remove_repeated_passages(docs).where("n_removed_words = 50").count()
+
+
 # What is run on one row that is repeated N_ROWS times, and the figure that it must give.
 CASES = {
     "language": (fit_one_language, 1),
@@ -38,7 +42,7 @@ CASES = {
     "quality": (lambda docs: host_quality.judge_by_host(docs).where("kept").count(), N_ROWS),
     "groups": (lambda docs: simhash.near_duplicate_groups(docs).where("component_id = 7").count(), N_ROWS),
     "survivors": (lambda docs: len(simhash.drop_near_duplicates(docs).collect()), 1),
-    "passages": (lambda docs: suffix_dedup.remove_repeated_passages(docs).where("n_removed_words = 50").count(), N_ROWS),
+    "passages": (rows_cut, N_ROWS),
 }
 
 
