@@ -138,7 +138,8 @@ def momentum_backtest_job(
     data = MarketData(spark, data_dir)
     feed = prices.select_prices(data.prices, start, end)
     series = equal_weight.theme_series(extract_members(data, output_dir, themes), prices.clean_closes(feed))
-    rotation = momentum.Rotation(momentum.SeriesHistory(series), momentum.Strategy(lookback, top_n))
-    publish(rotation.signal(), f"{output_dir}/monthly_signal")
+    history, strategy = momentum.SeriesHistory(series), momentum.Strategy(lookback, top_n)
+    signal = publish(momentum.Rotation(history, strategy).signal(), f"{output_dir}/monthly_signal")
+    rotation = momentum.RecordedRotation(history, strategy, signal)
     publish(rotation.allocation(), f"{output_dir}/daily_holdings")
     return publish(rotation.against_benchmark(prices.benchmark_closes(feed, benchmark)), f"{output_dir}/backtest")

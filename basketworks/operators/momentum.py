@@ -22,7 +22,7 @@ from basketworks.functions.returns import (
 )
 from basketworks.operators.membership import theme_sizes
 from basketworks.operators.prices import daily_returns
-from basketworks.operators.ranking import first_rows, top_ranked, with_average_rank
+from basketworks.operators.ranking import first_rows, selection_flag, top_ranked, with_average_rank
 from basketworks.operators.trading_calendar import day_table, distinct_days, for_each_day
 from basketworks.workspace import materialize, save_table
 
@@ -78,12 +78,15 @@ class SeriesHistory:
         """The themes that have any row."""
         return self.series.select("theme").distinct()
 
+    def month_no(self, month_end: str) -> Column:
+        """The `month_no` of a column that holds month ends."""
+        return F.array_position(self._month_end_array, F.col(month_end)).cast("int").alias("month_no")
+
     @property
     def month_end_levels(self) -> DataFrame:
         """Each theme's `cum_ret` on the month ends when it has a row. Nothing is carried forward."""
-        month_no = F.array_position(self._month_end_array, F.col("trade_date")).cast("int").alias("month_no")
         levels = self.series.where(is_among("trade_date", self.month_ends))
-        return levels.select(F.col("trade_date").alias("month_end"), "theme", "cum_ret", month_no)
+        return levels.select(F.col("trade_date").alias("month_end"), "theme", "cum_ret", self.month_no("trade_date"))
 
     def month_grid(self) -> DataFrame:
         """`month_end_levels` for every theme at every month end, with null where it has no row."""
@@ -139,9 +142,15 @@ class Backtest:
     """One or more strategies run side by side over the same series."""
 
     def __init__(self, history: SeriesHistory, strategies: Sequence[Strategy] = STRATEGY_GRID):
+        if any(min(strategy) < 1 for strategy in strategies):
+            raise ValueError("a strategy must look back at least one month and hold at least one theme")
         self.history = history
         self.strategies = strategies
-        self.held = held_themes(history, strategies)
+
+    @cached_property
+    def held(self) -> DataFrame:
+        """The strategies' `held_themes`."""
+        return held_themes(self.history, self.strategies)
 
     def portfolios(self) -> DataFrame:
         """One row per strategy and month with the array of held `themes`, which is empty in the first month."""
@@ -211,19 +220,19 @@ class Rotation(Backtest):
     def __init__(self, history: SeriesHistory, strategy: Strategy = DEFAULT_STRATEGY):
         super().__init__(history, [strategy])
         self.strategy = strategy
+        self.themes = history.themes
 
     def signal(self) -> DataFrame:
         """Every theme at every month end with its `score`, `avg_rank` and whether it is `held` in that month."""
         score = momentum_score(self.strategy.lookback)
         scores = self.history.month_grid().select("month_no", "month_end", "theme", score.alias("score"))
-        held = self.held.select("month_no", "theme", F.lit(1).alias("held"))
-        grid = scores.join(F.broadcast(held), ["month_no", "theme"], "left")
-        ranked = with_average_rank(grid, ["month_no"], comparable("score"), spread_by="theme")
-        return ranked.select("month_end", "theme", "score", "avg_rank", or_zero("held").alias("held"))
+        ranked = with_average_rank(scores, ["month_no"], comparable("score"), spread_by="theme")
+        held = selection_flag(F.lag("avg_rank").over(by_date("theme", day="month_end")), self.strategy.top_n)
+        return ranked.select("month_end", "theme", "score", "avg_rank", held.alias("held"))
 
     def allocation(self) -> DataFrame:
         """Every theme on every date with `held`, the top of its band in a stacked chart, and its contribution."""
-        return for_each_day(self.history.themes, self._ledger.select("trade_date", "themes", "earned")).select(
+        return for_each_day(self.themes, self._ledger.select("trade_date", "themes", "earned")).select(
             "trade_date",
             "theme",
             F.array_contains("themes", F.col("theme")).cast("int").alias("held"),
@@ -293,6 +302,15 @@ class Rotation(Backtest):
         return positions.join(F.broadcast(self.history.months), "month_no").drop("month_no")
 
 
+class RecordedRotation(Rotation):
+    """A rotation that reads its themes and holdings from its stored `signal`, so that nothing is scored again."""
+
+    def __init__(self, history: SeriesHistory, strategy: Strategy, signal: DataFrame):
+        super().__init__(history, strategy)
+        self.held = signal.where("held = 1").select(_each_strategy([strategy]), history.month_no("month_end"), "theme")
+        self.themes = signal.where(is_among("month_end", history.month_ends[:1])).select("theme")
+
+
 def score_quintiles(history: SeriesHistory, lookback: int = DEFAULT_STRATEGY.lookback) -> DataFrame:
     """Next month's mean theme return by fifth of this month's score. Quintile 1 is best, and ties stay together."""
     cases = history.month_end_levels.select(

@@ -12,7 +12,8 @@ from basketworks.workspace import materialize
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """Each group's first `n` rows with their `position`.
 
-    Spark applies the limit before the shuffle too, so a large group sends only `n` rows from each task.
+    Spark applies the limit before the shuffle too, so a large group sends only `n` rows from each task. That holds
+    for `n` up to `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1,000 by default.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= n)
