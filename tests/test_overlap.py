@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, islice, pairwise
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,23 +94,44 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
-@pytest.mark.usefixtures("tiny_slices")
-def test_suggestions_are_the_best_of_all_candidates(spark):
-    baskets = random_baskets()
+def best_by_whole_charts(spark, baskets, n=10) -> list[tuple]:
     hashes = [F.xxhash64(F.lit(seed), "code") for seed in range(suggestions.N_HASHES)]
     hashes_of = dict(as_members(spark, baskets).select("code", F.array(*hashes, F.lit(0))).collect())
-    groups = {codes: list(map(min, zip(*map(hashes_of.get, codes)))) for codes in baskets.values()}
+    groups = {codes: list(map(min, zip(*map(hashes_of.get, codes)))) for codes in map(frozenset, baskets.values())}
     expected = []
     for theme, own in baskets.items():
         scores = Counter()
-        for group in groups[own]:
+        for group in groups[frozenset(own)]:
             lists = [codes for codes in groups if group in groups[codes]]
-            chart = Counter(sorted(code for codes in lists for code in codes)).most_common(len(own) + 10)
-            scores.update({code: n / (len(lists) + 1) for code, n in chart})
-        best = sorted((-round(score, 10), code) for code, score in scores.items() if code not in own)[:10]
-        assert len(best) == min(10, len(hashes_of) - len(own))
-        expected += [(theme, position, code) for position, (_, code) in enumerate(best, 1)]
-    assert_rows(suggestions.suggest_members(as_members(spark, baskets)).drop("score"), expected)
+            chart = Counter(code for codes in lists for code in codes)
+            scores.update({code: n_holders / (len(lists) + 1) for code, n_holders in chart.items()})
+        best = sorted((-round(score, 10), code) for code, score in scores.items() if code not in own)[:n]
+        assert len(best) == min(n, len(hashes_of) - len(own))
+        expected += [(theme, position, code, -score) for position, (score, code) in enumerate(best, 1)]
+    return expected
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_suggestions_are_the_best_of_all_candidates(spark):
+    baskets = random_baskets()
+    assert_rows(suggestions.suggest_members(as_members(spark, baskets)), best_by_whole_charts(spark, baskets))
+
+
+def test_a_stock_that_is_last_in_every_chart_can_have_the_best_sum(spark):
+    own = {f"m{i}" for i in range(6)}
+    baskets = {f"{code}-{i}": {code, f"a-{code}-{i}"} for code in own for i in range(40)}
+    baskets |= {"theme": own, "near copy": own | {"x"}}
+    suggested = suggestions.suggest_members(as_members(spark, baskets))
+    assert_rows(suggested.where("theme = 'theme' AND position = 1").select("code"), [("x",)])
+    assert_rows(suggested, best_by_whole_charts(spark, baskets))
+
+
+def test_a_long_tie_is_settled_by_code_without_reading_on(spark):
+    baskets = {f"t{i}": {f"a{i}", f"b{i}"} for i in range(100)}
+    with mock.patch.object(suggestions, "nominations", wraps=suggestions.nominations) as nominations:
+        suggested = suggestions.suggest_members(as_members(spark, baskets))
+    assert nominations.call_count == 1
+    assert_rows(suggested, best_by_whole_charts(spark, baskets))
 
 
 def test_the_middle_member_is_hidden_from_five_members_on(spark):
