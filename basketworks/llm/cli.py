@@ -19,6 +19,11 @@ COMMANDS = (
     queries.packed_documents,
     queries.training_sequences,
     queries.chat_texts,
+    queries.repaired_conversations,
+    queries.infilling_texts,
+    queries.infilling_round_trip,
+    queries.mixed_documents,
+    queries.words_taken,
     queries.nearest_embeddings,
 )
 # The type and meaning of each parameter that some of the commands have.
@@ -26,6 +31,7 @@ OPTIONS = {
     "tokenizer_dir": (str, "folder of vocabulary files; TOKENIZER_DIR if left out"),
     "limit": (int, "token budget of a document (default: %(default)s)"),
     "query_every": (int, "search for the vectors whose id is a multiple of this (default: %(default)s)"),
+    "seed": (int, "seed of the draws; use another for each epoch (default: %(default)s)"),
     "k": (int, "neighbors per query (default: %(default)s)"),
 }
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType
 
 DOCUMENT_KEY = ("doc_order", "text_hash")
 LARGEST_ID = 2**63 - 1
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def whole_text(name: str = "text") -> Column:

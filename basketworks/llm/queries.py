@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from basketworks.llm import (
     bpe,
     chat,
+    conversation_repair,
     host_quality,
+    infilling,
     language,
     main_text,
+    mixing,
     packing,
     simhash,
     suffix_dedup,
@@ -16,10 +19,12 @@ from basketworks.llm import (
     top_k,
 )
 from basketworks.llm.vocabulary import read_vocabulary, tokenizer_file
+from basketworks.workspace import save_table
 
 ENGLISH_VOCABULARY = "byte_bpe_50k.json"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,6 +105,44 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with alternating roles and without blank or duplicate turns, and the edits that made it so."""
+    return conversation_repair.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def _infilled(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    framed = infilling.compress_frames(read_corpus_table(spark, data_dir, "documents"))
+    return infilling.fill_in_middle(framed, infilling.Infilling(seed))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Every document as training text, about half of them with their middle moved to the end."""
+    return _infilled(spark, data_dir, seed).withColumn("text", infilling.output_text(F.col("output"))).drop("output")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Every document's cuts and form, with the SHA-256 of its training text and of the text restored from that."""
+    examples = _infilled(spark, data_dir, seed)
+    digested = examples.withColumn("digests", infilling.output_digests(F.col("output"), F.col("form")))
+    return digested.select(*examples.drop("output").columns, "digests.*")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A corpus of the same number of words in which the sources weigh 1, 2, 3, 1, ..., one row per copy."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), mixture=mixing.Mixture(seed=seed))
+
+
+def words_taken(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """How many words `mixed_documents` takes of every document, repeats counted, beside its source's target."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sized = save_table(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    weights, mixture = mixing.cycled_weights(sized, SOURCE_WEIGHTS), mixing.Mixture(seed=seed)
+    copies = mixing.mix_sources(sized, weights, F.col("size"), mixture, keep=["doc_id"], with_unused=True)
+    taken = F.count("copy") * F.col("size")
+    return copies.groupBy("doc_id", "size", "source_size", "target").agg(taken.alias("taken"))
+
+
 def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     vocabulary = read_vocabulary(tokenizer_file(ENGLISH_VOCABULARY, tokenizer_dir))
     return packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT)

@@ -32,3 +32,41 @@ scores AS (
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+INFILLING_ROUND_TRIP = r"""
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole,
+               regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+               len(units) AS n, sha256('42:' || doc_id) AS digest,
+               [CAST('0x' || substr(digest, 8 * i + 1, 8) AS BIGINT) FOR i IN range(4)] AS h
+        FROM documents),
+    cut AS (
+        SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+               coalesce(array_to_string(units[1:a], ''), '') AS prefix,
+               coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+               coalesce(array_to_string(units[b + 1:n], ''), '') AS suffix,
+               CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                    WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn)
+    SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+           if(form = 'plain', NULL, length(middle)) AS middle_chars,
+           sha256(CASE form WHEN 'plain' THEN whole
+                            WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                            ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,
+           sha256(whole) AS restored_sha256
+    FROM cut"""
+
+# `words_taken` without its draws. Sources fill up in the order of size over weight, so one sorted pass finds the level.
+SOURCE_TARGETS = r"""
+    WITH sized AS (
+        SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents),
+    sources AS (
+        SELECT source, CAST(sum(size) AS BIGINT) AS source_size,
+               (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+        FROM sized GROUP BY source),
+    levels AS (
+        SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER filling - source_size))
+               / (sum(weight) OVER () - sum(weight) OVER filling + weight) AS level
+        FROM sources WINDOW filling AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING))
+    SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+    FROM sized d JOIN sources s ON d.source IS NOT DISTINCT FROM s.source"""

@@ -20,7 +20,10 @@ ODD_TEXTS = [
     "trailing   ",
 ]
 # Names that the operators use for their own working columns or results.
-CLASHING = ("carried", "host", "node", "root", "head", "position", "ids", "score", "kept", "length", "block", "a.b")
+CLASHING = tuple(
+    """carried host node root head position ids score kept length block a.b document origin draw slice copy
+       key rank section turns frames form size rate target""".split()
+)
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 NO_BROADCAST = {"spark.basketworks.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
