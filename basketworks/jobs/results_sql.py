@@ -1,10 +1,12 @@
 """What the jobs return for their default dates, in DuckDB SQL, as an independent check."""
 
-from basketworks.plans.documents_sql import PAGE_MEMBERS
+from basketworks.plans.documents_sql import PAGE_CELLS, PAGE_MEMBERS
 from basketworks.plans.inputs_sql import (
     CAP_SERIES,
     CLOSES,
+    FETCH_DATE,
     HAND_KEPT_SERIES,
+    LISTED,
     LISTS,
     PANEL,
     SERIES,
@@ -148,3 +150,87 @@ SHEETS = f"""
         FROM (SELECT DISTINCT kind, sheet, panel, id, label FROM placed) GROUP BY ALL)
     SELECT kind, sheet AS theme, panel, trade_date, series, labels, {SHEET_CELLS}
     FROM placed JOIN headers USING (kind, sheet, panel) GROUP BY ALL"""
+
+# The next statements read `sheet_cells`, the rows of the XLSX files, which SQL cannot open by itself.
+EVENING_RETURNS = f"""{CLOSES},
+    evening_members AS (
+        SELECT DISTINCT theme, m.code, market_cap
+        FROM themes JOIN sheet_cells ON path = 'landing/' || theme || '.xlsx'
+        JOIN market_snapshots m ON m.code = split(col_c, 'A')[2] AND trade_date = '2021-11-24' AND market_cap > 0
+        WHERE origin = 'workbook' AND row_no >= 8),
+    evening AS (
+        SELECT DATE '2021-11-24' AS last_update, theme,
+               sum(market_cap * coalesce(today.close / base.close - 1, 0)) / sum(market_cap) AS rtn
+        FROM evening_members m
+        LEFT JOIN closes today ON today.code = m.code AND today.trade_date = '2021-11-24'
+        LEFT JOIN closes base ON base.code = m.code
+            AND base.trade_date = (SELECT max(trade_date) FROM trading_days WHERE trade_date < '2021-11-24')
+        WHERE DATE '2021-11-24' IN (FROM trading_days)
+          AND NOT EXISTS (FROM stored_returns s WHERE s.last_update >= '2021-11-24')
+        GROUP BY theme HAVING count(base.close) = count(*) AND count(today.close) > 0)"""
+
+STORED_THEME_MONTHS = f"""
+    WITH {EVENING_RETURNS},
+    stages AS (
+        SELECT 1 AS stage, * FROM stored_returns UNION ALL SELECT 2, * FROM stored_returns
+        UNION ALL SELECT 2, * FROM evening)
+    SELECT stage, theme, CAST(date_trunc('month', last_update) AS DATE) AS month_start, count(*) AS n_days,
+           max(last_update) AS latest_update, count(*) - count(*) FILTER (isfinite(rtn)) AS n_missing,
+           product(1 + rtn) FILTER (isfinite(rtn)) - 1 AS month_rtn,
+           max(max(last_update)) OVER (PARTITION BY stage) AS high_water
+    FROM stages GROUP BY stage, theme, month_start"""
+
+CONTESTED_RETURNS = f"""
+    WITH offers AS (
+        SELECT *, 'inherited' AS writer, 1 AS turn FROM stored_returns
+        UNION ALL (WITH {EVENING_RETURNS} SELECT *, 'evening', 2 FROM evening)
+        UNION ALL SELECT last_update, theme, rtn, 'backfill', 3 FROM ({BACKFILLED_RETURNS}) WHERE is_new)
+    SELECT last_update, theme, first(rtn ORDER BY turn) AS rtn, first(writer ORDER BY turn) AS writer,
+           count(*) > 1 AS contested
+    FROM offers GROUP BY ALL"""
+
+LOAD_OUTCOMES = f"""
+    WITH {PAGE_CELLS},
+    judged AS (
+        SELECT 'prices' AS source, trade_date AS day,
+               CASE WHEN NOT usable THEN 'unusable'
+                    WHEN row_number() OVER (PARTITION BY code, trade_date, usable) > 1 THEN 'superseded' END AS fault
+        FROM (SELECT *, coalesce(isfinite(close) AND close > 0, false) AS usable FROM prices)
+        UNION ALL
+        SELECT 'market_snapshots', trade_date,
+               CASE WHEN coalesce(market_cap, 0) <= 0 THEN 'unusable'
+                    WHEN row_number() OVER (PARTITION BY code, trade_date) > 1 THEN 'superseded' END
+        FROM market_snapshots
+        UNION ALL
+        SELECT 'theme_pages', {FETCH_DATE},
+               CASE WHEN status IS DISTINCT FROM 200 THEN 'bad_status' WHEN n_cells IS NULL THEN 'no_table'
+                    WHEN n_cells <= 4 THEN 'no_members' END
+        FROM theme_pages LEFT JOIN (SELECT fetch_id, count(*) AS n_cells FROM page_cells GROUP BY ALL) USING (fetch_id)
+        UNION ALL
+        SELECT 'workbook_downloads', {FETCH_DATE}, coalesce(any_value(error), if(max(row_no) < 8, 'no_members', NULL))
+        FROM workbook_downloads JOIN sheet_cells USING (download_id) GROUP BY download_id, fetched_at)
+    SELECT source, day, coalesce(fault, 'accepted') AS outcome, count(*) AS n_rows,
+           CAST(sum(count(*)) OVER (PARTITION BY source, day) AS BIGINT) AS n_read
+    FROM judged GROUP BY source, day, outcome"""
+
+
+def _months_from(run_no: int, received: str) -> str:
+    """The theme months computed in full from the price rows that meet a condition on their `delay`."""
+    feed = f"(SELECT *, {FETCH_DATE} - trade_date AS delay FROM prices WHERE {received})"
+    return f"""(
+        WITH {closes_of(feed)}, {LISTED}, {PANEL}, {SERIES}
+        SELECT {run_no} AS run_no, theme, CAST(date_trunc('month', trade_date) AS DATE) AS month_start,
+               count(*) AS n_days, product(1 + ret) - 1 AS month_ret, last(cum_ret ORDER BY trade_date) AS cum_ret
+        FROM series GROUP BY ALL)"""
+
+
+CORRECTED_MONTHS = f"""
+    WITH runs AS (
+        {_months_from(1, "delay <= 0")} UNION ALL {_months_from(2, "delay <= 10")} UNION ALL {_months_from(3, "true")}),
+    compared AS (
+        SELECT *, n_days = lag(n_days) OVER run AND abs(month_ret - lag(month_ret) OVER run) <= 1e-9 AS is_same
+        FROM runs WINDOW run AS (PARTITION BY theme, month_start ORDER BY run_no))
+    SELECT theme, month_start, arg_max(n_days, run_no) AS n_days, arg_max(month_ret, run_no) AS month_ret,
+           arg_max(cum_ret, run_no) AS cum_ret, max(month_ret) FILTER (run_no = 1) AS first_month_ret,
+           max(run_no) FILTER (is_same IS NOT TRUE) AS changed_in
+    FROM compared GROUP BY theme, month_start"""

@@ -1,12 +1,15 @@
 """Folders on any file system that Spark can reach, and results published into them as numbered versions."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION = "version"
 COMPLETE = "_COMPLETE"
+COMPACTED = "_COMPACTED"
 
 
 class Folder:
@@ -17,6 +20,17 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, which is the same however the folder was named."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
+    @property
+    def uri(self) -> str:
+        """`qualified_path` with its special characters escaped."""
+        parts = self._files.makeQualified(self._to_path(self.path)).toUri()
+        return f"{parts.getScheme()}://{parts.getRawAuthority() or ''}{quote(parts.getPath())}"
+
     def create(self) -> None:
         self._files.mkdirs(self._to_path(self.path))
 
@@ -25,7 +39,43 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
-        self._files.createNewFile(self._to_path(self.path, name))
+        self._bring_about(name, self._files.createNewFile)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder in one step. It is no error if another process has just done the same."""
+
+        def rename(destination) -> None:
+            self._files.mkdirs(destination.getParent())
+            self._files.rename(self._to_path(self.path, source), destination)
+
+        self._bring_about(target, rename)
+
+    def _bring_about(self, name: str, action: Callable) -> None:
+        """File systems report a lost race in different ways, so only the outcome is trusted."""
+        failure = None
+        try:
+            action(self._to_path(self.path, name))
+        except Py4JJavaError as error:
+            failure = error
+        if not self.has(name):
+            raise OSError(f"cannot create {self.path}/{name}") from failure
+
+    def discard(self, name: str) -> None:
+        """Remove a scratch folder that this run has made for itself."""
+        self._files.delete(self._to_path(self.path, name), True)
+
+    def n_entries(self, name: str) -> int:
+        """How many files and folders a subfolder holds; 0 if it does not exist."""
+        return len(self._files.listStatus(self._to_path(self.path, name))) if self.has(name) else 0
+
+    def data_files(self, name: str) -> list[str]:
+        """The files that Spark would read below a subfolder, by their paths from there."""
+        found = []
+        for entry in self._files.listStatus(self._to_path(self.path, name)):
+            if (child := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            found += [child] if entry.isFile() else [f"{child}/{file}" for file in self.data_files(f"{name}/{child}")]
+        return found
 
     def write_lines(self, name: str, lines: Sequence[str]) -> None:
         with closing(self._files.create(self._to_path(self.path, name), False)) as stream:
@@ -53,6 +103,15 @@ class VersionedFolder(Folder):
         """The complete versions, newest first."""
         return (number for number in reversed(self._numbers()) if self.is_marked(number))
 
+    def live_versions(self) -> list[int]:
+        """The complete versions back to the latest compaction, newest first."""
+        numbers = []
+        for number in self.versions():
+            numbers.append(number)
+            if self.is_marked(number, COMPACTED):
+                break
+        return numbers
+
     def next_version(self) -> int:
         """A number that no write has used, finished or not."""
         return max(self._numbers(), default=0) + 1
@@ -67,15 +126,19 @@ class VersionedFolder(Folder):
         return self.has(f"{VERSION}={number}/{marker}")
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), check: Callable[[Folder], None] | None = None
+) -> DataFrame:
     """Make `rows` the current content of the table at `path` and return them as stored.
 
-    Readers keep seeing the previous version until this one is whole.
+    Readers keep seeing the previous version until this one is whole, and `check` has been given its folder.
     """
     spark = rows.sparkSession
     folder = VersionedFolder(spark, path)
     number = folder.next_version()
     rows.write.partitionBy(*partition_by).parquet(folder.version_path(number))
+    if check:
+        check(Folder(spark, folder.version_path(number)))
     folder.mark_version(number)
     return spark.read.schema(rows.schema).parquet(folder.version_path(number)).select(*rows.columns)
 

@@ -1,8 +1,7 @@
 """Keyed Parquet tables that grow run by run. A write costs as much as its own rows, not as much as the table."""
 
-import secrets
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from posixpath import basename
 
@@ -12,12 +11,16 @@ from pyspark.sql.types import StructType
 
 from basketworks.functions.dates import in_range, month_start
 from basketworks.operators.skew import filter_join
-from basketworks.sinks.folders import VERSION, Folder, VersionedFolder
+from basketworks.sinks.catalog import CatalogEntry
+from basketworks.sinks.claims import Attempt
+from basketworks.sinks.folders import COMPACTED, VERSION, Folder, VersionedFolder
 from basketworks.sources.schemas import DATE, INT, columns, require_schema
 from basketworks.sources.tables import no_rows
 
 MONTH = "month"
-COMPACTED = "_COMPACTED"
+DAILY, NAMES = "_DAILY", "_names"
+# An append gives up after other writers have come first this many times in a row.
+MAX_CONFLICTS = 20
 # An upsert table is compacted when a read would have to merge more versions than this.
 MAX_LIVE_VERSIONS = 50
 
@@ -26,6 +29,10 @@ class RepeatedKey(ValueError):
     """Rows that should each have a key of their own lack one or share one."""
 
 
+class WriteConflict(RuntimeError):
+    """Other writers kept adding to the same partitions. Nothing was stored, and the append can be run again."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, schema and key. Its files lie in one folder per month of `day`, or per date if `daily`."""
@@ -40,6 +47,11 @@ class TableSpec:
     def partition(self) -> str | None:
         return MONTH if self.day and not self.daily else self.day
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The schema with the partition column, if that is not one of the table's own."""
+        return StructType(self.schema.fields + (columns(**{MONTH: DATE}).fields if self.partition == MONTH else []))
+
 
 def require_unique(rows: DataFrame, key: tuple[str, ...], day: str | None = None) -> Row:
     """Stop if a key is null or repeated. The same pass yields `n_rows` and the `first` and `last` value of `day`."""
@@ -66,10 +78,9 @@ class _Table:
 
     def _scan(self, paths: list[str], start: date | None, end: date | None, **extra) -> DataFrame:
         spec = self.spec
-        by_month = spec.partition == MONTH
-        schema = StructType(spec.schema.fields + columns(**extra, **({MONTH: DATE} if by_month else {})).fields)
+        schema = StructType(spec.stored_schema.fields + columns(**extra).fields)
         rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-        if by_month:
+        if spec.partition == MONTH:
             rows = rows.where(in_range(MONTH, start and start.replace(day=1), end))
         if spec.day:
             rows = rows.where(in_range(spec.day, start, end))
@@ -89,7 +100,45 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A plain Parquet table, created if missing, that stores each key once and never changes a stored row."""
+    """A plain Parquet table, created if missing, that stores each key once and never changes a stored row.
+
+    Any number of writers may append at the same time; see `claims`. The word `writer` is recorded with this one's rows.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, spec: TableSpec, writer: str = "load"):
+        super().__init__(spark, output_dir, spec)
+        if not writer.isalnum():
+            raise ValueError(f"the name of a writer has only letters and digits, unlike {writer!r}")
+        self.writer = writer
+        if self.folder.has(DAILY):
+            self.spec = replace(spec, daily=True)
+
+    def name_as(self, name: str) -> None:
+        """Let SQL users query the table as `name`. Asking again changes nothing.
+
+        The folder remembers the name, so from now on every append, by whichever job, keeps it current in its session's
+        catalog. A table that is still empty gets one folder per date, which filters on the date then prune; name it
+        before its first writer starts. One with monthly folders keeps them, and shows their column `month`.
+        """
+        spec = self.spec
+        is_daily = spec.daily or (bool(spec.day) and not self.folder.partition_values(MONTH))
+        entry = self._entry(name, replace(spec, daily=is_daily))
+        entry.create()
+        if is_daily:
+            self.folder.mark(DAILY)
+            self.spec = replace(spec, daily=True)
+        self.folder.mark(f"{NAMES}/table={name}")
+        entry.refresh()
+
+    def _entry(self, name: str, spec: TableSpec) -> CatalogEntry:
+        return CatalogEntry(self.spark, name, self.folder, spec.stored_schema, spec.partition)
+
+    def refresh_names(self) -> None:
+        """Bring every name of the table up to date in this session's catalog, entering it there if need be."""
+        for name in Folder(self.spark, f"{self.folder.path}/{NAMES}").partition_values("table"):
+            entry = self._entry(name, self.spec)
+            entry.create()
+            entry.refresh()
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored rows. A date range reads only the folders it touches."""
@@ -97,6 +146,11 @@ class AppendTable(_Table):
             return no_rows(self.spark, self.spec.schema)
         return self._scan([self.folder.path], start, end)
 
+    def read_with_writer(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """`read` with the `writer` that stored each row."""
+        writer = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(1))
+        return self._scan([self.folder.path], start, end).withColumn("writer", writer)
+
     def high_water_mark(self) -> date | None:
         """The latest stored date, None while the table is empty. Only the last folder with rows is read."""
         for folder_date in sorted(self.folder.partition_values(self.spec.partition), reverse=True):
@@ -111,15 +165,40 @@ class AppendTable(_Table):
         A first pass checks their keys and finds their dates, so materialize them if they are costly. Rows that come
         from grouping by the key on a single date need no such pass; give that date as `grouped_on`.
         """
-        first = last = grouped_on
-        if grouped_on is None:
-            _, n_rows, first, last = require_unique(rows, self.spec.key, self.spec.day)
-            if n_rows == 0:
-                return
-        missing = rows.join(self.read(first, last), list(self.spec.key), "left_anti")
-        # With the default attempt number, this write would also commit the task files that a killed one left behind.
-        writer = self._writer(missing).option("mapreduce.job.application.attempt.id", secrets.randbits(30))
-        writer.mode("append").parquet(self.folder.path)
+        if pending := self.prepare(rows, grouped_on):
+            pending.commit()
+
+    def prepare(self, rows: DataFrame, grouped_on: date | None = None) -> "PendingAppend | None":
+        """The costly half of `append_missing`, which no reader or writer notices. None if there are no rows."""
+        if grouped_on is not None:
+            return PendingAppend(self, rows, grouped_on, grouped_on)
+        _, n_rows, first, last = require_unique(rows, self.spec.key, self.spec.day)
+        return PendingAppend(self, rows, first, last) if n_rows else None
+
+    def stage(self, rows: DataFrame, first: date | None, last: date | None) -> Attempt:
+        """Write the rows whose key is missing at this moment to a staging folder."""
+        attempt = Attempt(self.folder, self.writer)
+        self._writer(rows.join(self.read(first, last), list(self.spec.key), "left_anti")).parquet(attempt.path)
+        return attempt
+
+
+class PendingAppend:
+    """Rows dated from `first` to `last` that are staged for an `AppendTable`."""
+
+    def __init__(self, table: AppendTable, rows: DataFrame, first: date | None, last: date | None):
+        self.table, self.rows, self.first, self.last = table, rows, first, last
+        self._attempt = table.stage(rows, first, last)
+
+    def commit(self) -> int:
+        """Store the rows whose key is still missing. Returns how often other writers had outdated the staged ones."""
+        n_conflicts = 0
+        while not self._attempt.commit():
+            n_conflicts += 1
+            if n_conflicts >= MAX_CONFLICTS:
+                raise WriteConflict(f"{self.table.folder.path}: other writers came first {n_conflicts} times")
+            self._attempt = self.table.stage(self.rows, self.first, self.last)
+        self.table.refresh_names()
+        return n_conflicts
 
 
 class UpsertTable(_Table):
@@ -147,30 +226,21 @@ class UpsertTable(_Table):
         values = [name for name in self.spec.schema.names if name not in key]
         return rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
 
-    def _live_versions(self) -> list[int]:
-        """The versions back to the latest compaction, newest first."""
-        numbers = []
-        for number in self.folder.versions():
-            numbers.append(number)
-            if self.folder.is_marked(number, COMPACTED):
-                break
-        return numbers
-
     def _live_paths(self) -> list[str]:
         """The live versions, and the older partitions that the latest compaction left where they were."""
-        names = [f"{VERSION}={number}" for number in self._live_versions()]
+        names = [f"{VERSION}={number}" for number in self.folder.live_versions()]
         if names and self.folder.has(f"{names[-1]}/{COMPACTED}"):
             names += self.folder.read_lines(f"{names[-1]}/{COMPACTED}")
         return [f"{self.folder.path}/{name}" for name in names]
 
     def is_empty(self) -> bool:
         """Whether no write has finished yet."""
-        return not self._live_versions()
+        return not self.folder.live_versions()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, all or nothing."""
         self.folder.mark_version(self._write_version(rows))
-        if len(self._live_versions()) > MAX_LIVE_VERSIONS:
+        if len(self.folder.live_versions()) > MAX_LIVE_VERSIONS:
             self.compact()
 
     def compact(self) -> None:

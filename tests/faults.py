@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import DataFrame
@@ -33,3 +34,18 @@ def stop_midway(table_name: str) -> Iterator[None]:
         patch.setattr(AppendTable, "append_missing", stopping_append)
         patch.setattr(UpsertTable, "upsert", stopping_upsert)
         yield
+
+
+@contextmanager
+def stop_at(owner: type, method: str, after: int = 0) -> Iterator[None]:
+    """Let `after` calls of a method through, and stop at the next."""
+    original, calls = getattr(owner, method), count()
+
+    def stopping(*arguments):
+        if next(calls) >= after:
+            raise Stopped
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, stopping)
+        yield
