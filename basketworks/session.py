@@ -13,6 +13,13 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and streams repeat the same plan fragments far more often than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Stream state grows with the market, so it is kept on disk, and a batch saves only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, a stream over a folder of workbooks that catches up after a stop only repeats the stopped batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

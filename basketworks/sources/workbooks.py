@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from basketworks.functions.codes import LANDING_FOLDER
-from basketworks.sources.schemas import INT, STRING, WORKBOOKS, columns
+from basketworks.sources.landed_files import follow_files, read_files
+from basketworks.sources.schemas import INT, STRING, columns
 
 SHEET_NAME = "Constituents"
 SHEET_WIDTH = 4
@@ -22,12 +23,17 @@ SHEET = columns(rows=ArrayType(SHEET_ROW), error=STRING)
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in `folder` as (path, content), with paths of the form `landing/<file name>`.
+    """The files in `folder`, empty ones too, as (path, content) with paths of the form `landing/<file name>`."""
+    return _as_workbooks(read_files(spark, folder))
 
-    The `binaryFile` source gives an empty file no row, and each is a failed download; `binaryFiles` keeps them.
-    """
-    files = spark.createDataFrame(spark.sparkContext.binaryFiles(folder), WORKBOOKS)
-    return files.withColumn("path", F.concat(F.lit(LANDING_FOLDER), F.substring_index("path", "/", -1)))
+
+def follow_workbook_folder(spark: SparkSession, folder: str, listings_dir: str) -> DataFrame:
+    """`read_workbook_folder` as a stream of the files that are new or overwritten; see `follow_files`."""
+    return _as_workbooks(follow_files(spark, folder, listings_dir))
+
+
+def _as_workbooks(files: DataFrame) -> DataFrame:
+    return files.select(F.concat(F.lit(LANDING_FOLDER), "name").alias("path"), "content")
 
 
 def constituent_sheet(content: Column | str) -> Column:

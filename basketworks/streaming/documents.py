@@ -11,7 +11,7 @@ from basketworks.sinks.tables import AppendTable, TableSpec, UpsertTable
 from basketworks.sources import schemas
 from basketworks.sources.schemas import DATE, INT, LONG, STRING, STRINGS, TIMESTAMP, columns
 from basketworks.sources.tables import MarketData
-from basketworks.sources.workbooks import SHEET, read_workbook_folder
+from basketworks.sources.workbooks import SHEET, follow_workbook_folder
 from basketworks.streaming.base import TableStream
 from basketworks.workspace import materialize
 
@@ -148,19 +148,16 @@ class WorkbookIngestStream(TableStream):
 class WorkbookFolderStream(WorkbookIngestStream):
     """A `WorkbookIngestStream` over a folder of XLSX files, which may be overwritten.
 
-    Spark's file source sees a path only once. So a clock drives the batches, and each parses the files that changed.
+    A batch holds all files whose size or time has changed, regardless of `max_files`. While none has, no batch runs.
     """
 
-    name = "workbook_folder"
-    input_schema = columns(timestamp=TIMESTAMP)
-    landing_dir: str
+    name = "workbook_files"
 
     def deliveries(self, landing_dir: str, max_files: int | None = None) -> DataFrame:
-        self.landing_dir = landing_dir
-        return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return follow_workbook_folder(self.spark, landing_dir, f"{self.output_dir}/_checkpoints/{self.name}_listings")
 
     def apply(self, batch: DataFrame) -> None:
-        self._ingest(read_workbook_folder(self.spark, self.landing_dir))
+        self._ingest(batch)
 
 
 class CurrentHoldingsStream(TableStream):
