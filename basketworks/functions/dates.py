@@ -44,11 +44,11 @@ def is_among(day: str, days: Collection[date]) -> Column:
     return in_range(day, min(days), max(days)) & F.expr(f"{day} IN ({listed})")
 
 
-def in_range(day: str, start: date | None, end: date | None) -> Column:
+def in_range(day: Column | str, start: date | None, end: date | None) -> Column:
     """Whether a date column lies from `start` through `end`. A missing bound is open."""
-    inside = F.lit(True)
+    value, inside = F.col(day) if isinstance(day, str) else day, F.lit(True)
     if start is not None:
-        inside &= F.col(day) >= start
+        inside &= value >= start
     if end is not None:
-        inside &= F.col(day) <= end
+        inside &= value <= end
     return inside

@@ -1,4 +1,4 @@
-"""A keyed table of closes that absorbs new, late and corrected deliveries of the price feed."""
+"""Tables of closes that absorb new, late and corrected deliveries of the price feed."""
 
 from datetime import datetime
 
@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.jobs.defaults import FIRST_PRICE_LOAD
+from basketworks.operators import equal_weight
+from basketworks.operators.membership import listed_members
 from basketworks.operators.prices import clean_closes, unusable_prices
 from basketworks.operators.trading_calendar import date_span
+from basketworks.sinks.price_histories import PriceHistoryTable
 from basketworks.sinks.tables import AppendTable, TableSpec, UpsertTable
-from basketworks.sources.schemas import DATE, DOUBLE, STRING, TIMESTAMP, columns
-from basketworks.sources.tables import MarketData
+from basketworks.sources.schemas import DATE, DOUBLE, PRICES, STRING, TIMESTAMP, columns
+from basketworks.sources.tables import MarketData, read_table
 from basketworks.workspace import materialize, new_folder
 
 CLOSES = TableSpec(
@@ -62,3 +65,27 @@ def price_upsert_job(
     action = F.when(old_close.isNull(), "inserted").when(old_close != F.col("close"), "updated").otherwise("unchanged")
     compared = after.join(before.select(*CLOSES.key, F.col("close").alias("old_close")), list(CLOSES.key), "left")
     return compared.select(*CLOSES.schema.names, action.alias("action"), old_close)
+
+
+def extend_price_histories(spark: SparkSession, history_dir: str, delivery: str, n_buckets: int | None = None) -> None:
+    """Add one delivery of the feed to the stored price histories, which studies read with `--history-dir`."""
+    PriceHistoryTable(spark, history_dir, n_buckets).extend(read_table(spark, delivery, PRICES))
+
+
+def price_history_job(
+    spark: SparkSession,
+    data_dir: str,
+    history_dir: str | None = None,
+    since: datetime = FIRST_PRICE_LOAD,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Add the rows fetched from `since` on to the stored price histories, first loaded from the earlier ones if empty.
+
+    Returns the hand-kept themes' equal-weighted series, computed from the stored histories alone.
+    """
+    data, is_recent = MarketData(spark, data_dir), F.col("fetched_at") >= since
+    table = PriceHistoryTable(spark, history_dir or new_folder(spark, "histories"), n_buckets)
+    if table.is_empty():
+        table.extend(data.prices.where(~is_recent))
+    table.extend(data.prices.where(is_recent))
+    return equal_weight.theme_series(materialize(listed_members(data.members, data.listing)), table.histories())

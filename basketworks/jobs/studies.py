@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from basketworks.jobs.defaults import BACKTEST_END, STUDY_END, STUDY_START
 from basketworks.operators import constituents, documents, equal_weight, layouts, membership, momentum, picks, prices
+from basketworks.operators.histories import reusable
 from basketworks.operators.skew import filter_join
 from basketworks.sinks.folders import publish
+from basketworks.sources.study_prices import StudyPrices
 from basketworks.sources.tables import MarketData
 from basketworks.workspace import materialize, new_folder
 
@@ -25,13 +27,15 @@ def extract_members(data: MarketData, output_dir: str, themes: Sequence[str] | N
 
 
 def _member_prices(
-    data: MarketData, members: DataFrame, start: date, end: date, themes: Sequence[str] | None
-) -> DataFrame:
-    """The feed within the study's dates. For chosen themes, other stocks are dropped before they are cleaned."""
+    data: MarketData, members: DataFrame, start: date, end: date, themes: Sequence[str] | None, history_dir: str | None
+) -> StudyPrices:
+    """The prices within the study's dates. For chosen themes, other stocks leave the feed before it is cleaned."""
+    if history_dir:
+        return StudyPrices.stored(data.spark, history_dir, start, end)
     feed = prices.select_prices(data.prices, start, end)
-    if themes is None:
-        return feed
-    return filter_join(feed, members.select("code").distinct(), ["code"], "trade_date", "left_semi")
+    if themes is not None:
+        feed = filter_join(feed, members.select("code").distinct(), ["code"], "trade_date", "left_semi")
+    return StudyPrices.of_feed(feed)
 
 
 def theme_series_job(
@@ -41,12 +45,13 @@ def theme_series_job(
     start: date = STUDY_START,
     end: date = STUDY_END,
     themes: Sequence[str] | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Publish `theme_series`: the page themes' daily and cumulative equal-weighted returns."""
     output_dir = output_dir or new_folder(spark, "series")
     data = MarketData(spark, data_dir)
     members = extract_members(data, output_dir, themes)
-    closes = prices.clean_closes(_member_prices(data, members, start, end, themes))
+    closes = _member_prices(data, members, start, end, themes, history_dir).packable
     return publish(equal_weight.theme_series(members, closes), f"{output_dir}/theme_series")
 
 
@@ -57,12 +62,13 @@ def panel_export_job(
     start: date = STUDY_START,
     end: date = STUDY_END,
     themes: Sequence[str] | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Publish `sheets`, split by kind: the themes' daily returns, and each theme's members' cumulative returns."""
     output_dir = output_dir or new_folder(spark, "sheets")
     data = MarketData(spark, data_dir)
     members = extract_members(data, output_dir, themes)
-    closes = materialize(prices.clean_closes(_member_prices(data, members, start, end, themes)))
+    closes = reusable(_member_prices(data, members, start, end, themes, history_dir).packable)
     of_members = layouts.member_panels(membership.with_listing(members, data.listing, "name"), closes)
     of_themes = layouts.theme_panels(equal_weight.theme_series(members, closes), "ret").withColumns(
         {"theme": F.lit(""), "series": F.col("theme_names"), "labels": F.col("theme_names")}
@@ -79,6 +85,7 @@ def constituent_performance_job(
     start: date = STUDY_START,
     end: date = STUDY_END,
     themes: Sequence[str] | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Publish `constituents`, the members with their listing rows, and `constituent_returns`, their paths."""
     output_dir = output_dir or new_folder(spark, "constituents")
@@ -86,7 +93,8 @@ def constituent_performance_job(
     members = extract_members(data, output_dir, themes)
     described = membership.with_listing(members, data.listing, *data.listing.drop("code").columns)
     labelled = publish(described, f"{output_dir}/constituents").select("theme", "code", "name", "market", "sector")
-    panel = constituents.aligned_panel(labelled, prices.clean_closes(_member_prices(data, members, start, end, themes)))
+    closes = _member_prices(data, members, start, end, themes, history_dir).packable
+    panel = constituents.aligned_panel(labelled, closes)
     paths = panel.select("theme", "code", "trade_date", "name", "market", "sector", "cum_ret")
     return publish(paths, f"{output_dir}/constituent_returns")
 
@@ -99,12 +107,14 @@ def monthly_top_picks_job(
     end: date = STUDY_END,
     n_picks: int = picks.N_PICKS,
     themes: Sequence[str] | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Publish `top_picks`: each page theme's best members of every month, with names and rounded returns."""
     output_dir = output_dir or new_folder(spark, "picks")
     data = MarketData(spark, data_dir)
     members = extract_members(data, output_dir, themes)
-    monthly = picks.monthly_returns(members, prices.month_closes(_member_prices(data, members, start, end, themes)))
+    feed = _member_prices(data, members, start, end, themes, history_dir).feed
+    monthly = picks.monthly_returns(members, prices.month_closes(feed))
     return publish(picks.named_picks(monthly, data.listing, n_picks), f"{output_dir}/top_picks")
 
 
@@ -116,9 +126,10 @@ def rank_month_matrix(
     end: date = STUDY_END,
     n_picks: int = picks.N_PICKS,
     themes: Sequence[str] | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Publish `top_picks` and lay them out as position by month matrices of names and returns."""
-    top_picks = monthly_top_picks_job(spark, data_dir, output_dir, start, end, n_picks, themes)
+    top_picks = monthly_top_picks_job(spark, data_dir, output_dir, start, end, n_picks, themes, history_dir)
     return layouts.pick_matrix(top_picks, layouts.months_after(start, end))
 
 
@@ -132,12 +143,14 @@ def momentum_backtest_job(
     top_n: int = momentum.DEFAULT_STRATEGY.top_n,
     benchmark: str = prices.BENCHMARK_CODE,
     themes: Sequence[str] | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Backtest the rotation over the page themes; publish `monthly_signal`, `daily_holdings` and `backtest`."""
     output_dir = output_dir or new_folder(spark, "backtest")
     data = MarketData(spark, data_dir)
-    feed = prices.select_prices(data.prices, start, end)
-    series = equal_weight.theme_series(extract_members(data, output_dir, themes), prices.clean_closes(feed))
+    members = extract_members(data, output_dir, themes)
+    feed, _, closes = _member_prices(data, members, start, end, None, history_dir)
+    series = equal_weight.theme_series(members, closes)
     history, strategy = momentum.SeriesHistory(series), momentum.Strategy(lookback, top_n)
     signal = publish(momentum.Rotation(history, strategy).signal(), f"{output_dir}/monthly_signal")
     rotation = momentum.RecordedRotation(history, strategy, signal)

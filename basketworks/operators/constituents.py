@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import before, by_date, or_zero, simple_return
-from basketworks.operators.histories import member_histories, pack
+from basketworks.operators.histories import member_histories, pack, reusable
 from basketworks.operators.prices import daily_returns, return_histories
 from basketworks.operators.ranking import with_position
 from basketworks.operators.skew import salted_join, spread
@@ -40,7 +40,7 @@ def aligned_panel(members: DataFrame, closes: DataFrame, gather_by: Sequence[str
     each member receives its theme's dates and its own history, and looks up every date in constant time. The rows
     arise in all tasks, those of members that are equal in `gather_by` in the same one.
     """
-    timelines = materialize(pack_timelines(closes, "code", "close"))
+    timelines = reusable(pack_timelines(closes, "code", "close"))
     dated = salted_join(members, materialize(_theme_dates(members, timelines)), ["theme"], spread_by="code")
     packed = salted_join(dated, timelines, ["code"], spread_by="theme", how="left", expands=not gather_by)
     if gather_by:

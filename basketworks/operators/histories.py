@@ -7,19 +7,32 @@ are unpacked only in the task that aggregates or writes them.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from basketworks.operators.skew import salted_join, sliced_join, spread
+from basketworks.operators.skew import is_bucketed, salted_join, sliced_join, spread
+from basketworks.workspace import materialize
 
 
 def pack(rows: DataFrame, *values: str, key: str = "code") -> DataFrame:
-    """One history per `key`: `trade_date` and `values` as arrays in date order. A key has at most one row per date."""
+    """One history per `key`: `trade_date` and `values` as arrays in date order.
+
+    A key has at most one row per date. Rows that are histories already stay as they are.
+    """
     fields = ["trade_date", *values]
+    rows = rows.select(key, *fields)
+    if isinstance(rows.schema["trade_date"].dataType, ArrayType):
+        return rows
     # Collecting lists before the shuffle would cost a sort and save nothing.
-    gathered = rows.select(key, *fields).repartition(key).groupBy(key)
+    gathered = (rows if is_bucketed(rows, key) else rows.repartition(key)).groupBy(key)
     ordered = gathered.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("days"))
     return ordered.select(key, *[f"days.{name}" for name in fields])
 
 
+def reusable(stocks: DataFrame) -> DataFrame:
+    """`materialize` rows by code, unless they come from stored buckets: those are cheap to read again and stay put."""
+    return stocks if is_bucketed(stocks, "code") else materialize(stocks)
+
+
 def _unpack(joined: DataFrame, histories: DataFrame) -> DataFrame:
     arrays = [name for name in histories.columns if name != "code"]
     kept = [name for name in joined.columns if name not in arrays]

@@ -30,6 +30,17 @@ def split_members(members: DataFrame, listing: DataFrame) -> tuple[DataFrame, Da
     return pairs.where("is_listed").select("theme", "code"), unlisted
 
 
+def holders(members: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The distinct themes that hold any of the codes in `stocks`."""
+    held = filter_join(members, stocks.select("code").distinct(), ["code"], "theme", "left_semi")
+    return held.select("theme").distinct()
+
+
+def affected_members(members: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All members of the themes that hold an arriving stock."""
+    return materialize(filter_join(members, holders(members, arrived), ["theme"], "code", "left_semi"))
+
+
 def theme_sizes(members: DataFrame) -> DataFrame:
     """Each theme's `n_members`, given distinct members."""
     return members.groupBy("theme").agg(F.count("*").alias("n_members"))

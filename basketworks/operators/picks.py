@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.dates import month_start
 from basketworks.functions.returns import by_date, cumulative, or_zero, round_for_display, simple_return
-from basketworks.operators.histories import member_rows, pack
+from basketworks.operators.histories import member_rows, pack, reusable
 from basketworks.operators.membership import with_listing
 from basketworks.operators.ranking import contenders, first_rows, selection_flag, top_ranked, with_average_rank
 from basketworks.operators.skew import salted_join
@@ -23,7 +23,7 @@ def month_end_closes(members: DataFrame, month_closes: DataFrame) -> DataFrame:
     A theme's month ends on the last date when any member has a close. Nothing is carried forward: a member without
     a close on exactly that date has none for the month.
     """
-    histories = materialize(pack(month_closes, "close"))
+    histories = reusable(pack(month_closes, "close"))
     ends = member_rows(members, histories.drop("close")).groupBy("theme", month_start("trade_date"))
     ends = ends.agg(F.max("trade_date").alias("trade_date"))
     calendars = materialize(pack(ends, key="theme").withColumnRenamed("trade_date", "month_ends"))

@@ -5,12 +5,16 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from basketworks.functions.dates import in_range, month_start
 from basketworks.functions.returns import by_date, is_usable, or_zero, simple_return, so_far
 from basketworks.operators.histories import pack
+from basketworks.sources.schemas import DATE, DOUBLE, TIMESTAMP, columns
 
 BENCHMARK_CODE = "000000"
+# Sorted, such an array has the deliveries of each date together, and the winning one last.
+DELIVERED_DAYS = ArrayType(columns(trade_date=DATE, fetched_at=TIMESTAMP, close=DOUBLE))
 
 
 def select_prices(
@@ -48,6 +52,16 @@ def clean_closes(prices: DataFrame) -> DataFrame:
     return winners.select("code", "trade_date", "winner.close", "winner.fetched_at")
 
 
+def delivered_days() -> Column:
+    """Aggregate: one stock's clean closes as sorted `DELIVERED_DAYS`."""
+    return F.sort_array(F.collect_list(F.struct(*DELIVERED_DAYS.elementType.names)))
+
+
+def winning_days(days: str) -> Column:
+    """`clean_closes` within a column of sorted `DELIVERED_DAYS`: the last entry of each date."""
+    return F.filter(days, lambda day, number: ~day["trade_date"].eqNullSafe(F.get(days, number + 1)["trade_date"]))
+
+
 def audited_closes(prices: DataFrame) -> DataFrame:
     """`clean_closes` with the number of rows behind each close, and how many of them were unusable."""
     usable = is_usable(F.col("close"))

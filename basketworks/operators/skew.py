@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketworks.workspace import shuffle_partitions
+from basketworks.workspace import materialize, shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.basketworks.sliceRows"
 DEFAULT_SLICE_ROWS = 2_000
@@ -20,6 +20,7 @@ HOT_SHARE = 1 / 20_000
 NARROW_SLICES = 16
 BROADCAST_BYTES_SETTING = "spark.basketworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
+_BUCKETED = "basketworks.bucketed"
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -49,6 +50,25 @@ def _with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(hot, list(keys), "left").fillna({"_parts": 1})
 
 
+def mark_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Note on the `key` column that these rows are read in buckets by it, so that joins leave them where they are."""
+    return rows.withMetadata(key, {_BUCKETED: True})
+
+
+def is_bucketed(rows: DataFrame, *keys: str) -> bool:
+    """Whether `keys` is one column that has come from `mark_bucketed` rows unchanged."""
+    return len(keys) == 1 and _BUCKETED in rows.schema[keys[0]].metadata
+
+
+def _bucket_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """`many` goes to the buckets of `one`. Only the partners of hot keys leave theirs, to be copied to every slice."""
+    hot = F.broadcast(materialize(_hot_keys(many, keys)))
+    if hot.isEmpty():
+        return many.join(one.hint("merge"), list(keys), how)
+    cold = many.join(hot, list(keys), "left_anti").join(one.hint("merge"), list(keys), how)
+    return cold.unionByName(_join_in_parts(many.join(hot, list(keys)), one.join(hot, list(keys)), keys, spread_by, how))
+
+
 def salted_join(
     many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", expands: bool = False
 ) -> DataFrame:
@@ -57,6 +77,8 @@ def salted_join(
     The rows of a hot key are scattered by the hash of `spread_by`, and its partners are copied to every slice. Rows
     without a key match nothing and are scattered freely. Say `expands` if the result is about to be unpacked.
     """
+    if is_bucketed(one, *keys):
+        return _bucket_join(many, one, keys, spread_by, how)
     hot = _hot_keys(many, keys)
     return _join_in_parts(_with_parts(many, hot, keys), _with_parts(one, hot, keys), keys, spread_by, how, expands)
 
@@ -70,6 +92,8 @@ def sliced_join(pairs: DataFrame, one: DataFrame, key: str, group: str) -> DataF
     def with_parts(rows: DataFrame, name: str) -> DataFrame:
         return _with_parts(rows.withColumn("_tagged", tagged(name)), hot, ["_tagged"]).drop("_tagged")
 
+    if is_bucketed(one, key):
+        return _bucket_join(with_slices(pairs, [group], key), one, [key], group, "inner")
     hot = _hot_keys(pairs.select(F.explode(F.array(tagged(key), tagged(group))).alias("_tagged")), ["_tagged"])
     sliced = _in_slices(with_parts(pairs, group), key)
     return _join_in_parts(with_parts(sliced, key), with_parts(one, key), [key], group)

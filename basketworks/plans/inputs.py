@@ -8,18 +8,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from basketworks.operators import cap_weight, equal_weight, holdings, membership, momentum, picks, prices
+from basketworks.sources.study_prices import StudyPrices
 from basketworks.sources.tables import MarketData
 from basketworks.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Scope:
-    """What a study of the hand-kept themes covers: by default all dates and themes, against the benchmark fund."""
+    """What a study of the hand-kept themes covers: by default all dates and themes, against the benchmark fund.
+
+    With `history_dir`, the prices come from the histories stored there instead of the raw feed.
+    """
 
     start: date | None = None
     end: date | None = None
     themes: Sequence[str] | None = None
     benchmark: str = prices.BENCHMARK_CODE
+    history_dir: str | None = None
 
 
 EVERYTHING = Scope()
@@ -32,14 +37,22 @@ class Inputs(MarketData):
     scope: Scope = EVERYTHING
 
     @cached_property
+    def study_prices(self) -> StudyPrices:
+        """The prices within the scope's dates."""
+        scope = self.scope
+        if scope.history_dir:
+            return StudyPrices.stored(self.spark, scope.history_dir, scope.start, scope.end)
+        return StudyPrices.of_feed(prices.select_prices(self.prices, scope.start, scope.end))
+
+    @property
     def feed(self) -> DataFrame:
         """The price feed within the scope's dates."""
-        return prices.select_prices(self.prices, self.scope.start, self.scope.end)
+        return self.study_prices.feed
 
-    @cached_property
+    @property
     def closes(self) -> DataFrame:
         """One clean close per stock and date."""
-        return prices.clean_closes(self.feed)
+        return self.study_prices.closes
 
     @cached_property
     def benchmark_closes(self) -> DataFrame:
@@ -55,7 +68,7 @@ class Inputs(MarketData):
     @cached_property
     def series(self) -> DataFrame:
         """The equal-weighted series of the hand-kept themes over all dates."""
-        return equal_weight.theme_series(self.listed_members, self.closes)
+        return equal_weight.theme_series(self.listed_members, self.study_prices.packable)
 
     @cached_property
     def series_history(self) -> momentum.SeriesHistory:

@@ -13,11 +13,11 @@ from basketworks.functions.dates import is_among, month_start
 from basketworks.functions.returns import by_date, simple_return
 from basketworks.operators import equal_weight, picks
 from basketworks.operators.histories import pack
-from basketworks.operators.membership import listed_members
+from basketworks.operators.membership import affected_members, holders, listed_members
 from basketworks.operators.prices import clean_closes, daily_returns, month_closes, winning_delivery
 from basketworks.operators.ranking import first_rows
-from basketworks.operators.skew import filter_join
 from basketworks.operators.trading_calendar import date_span, distinct_days
+from basketworks.sinks.price_histories import PriceHistoryTable
 from basketworks.sinks.tables import TableSpec, UpsertTable
 from basketworks.sources.schemas import DATE, DOUBLE, INT, LONG, PRICES, STRING, TIMESTAMP, columns
 from basketworks.sources.tables import MarketData
@@ -55,14 +55,21 @@ MONTHLY_LEADERS = TableSpec(
 )
 
 
-def _affected_members(members: DataFrame, arrived: DataFrame) -> DataFrame:
-    """All members of the themes that hold an arriving stock."""
-    return materialize(filter_join(members, _holders(members, arrived), ["theme"], "code", "left_semi"))
+class PriceHistoryStream(TableStream):
+    """Extends `price_histories` by every batch, so that studies can start from closes that are clean and packed."""
 
+    name = "price_histories"
+    input_schema = PRICES
+
+    def __init__(self, data: MarketData, output_dir: str):
+        super().__init__(data, output_dir)
+        self.table = PriceHistoryTable(self.spark, f"{output_dir}/{self.name}")
 
-def _holders(members: DataFrame, stocks: DataFrame) -> DataFrame:
-    held = filter_join(members, stocks.select("code").distinct(), ["code"], "theme", "left_semi")
-    return held.select("theme").distinct()
+    def apply(self, batch: DataFrame) -> None:
+        self.table.extend(batch)
+
+    def result(self) -> DataFrame:
+        return self.table.closes()
 
 
 class LatestCloseStream(TableStream):
@@ -121,7 +128,7 @@ class ThemeReturnStream(TableStream):
         self.stock_days.upsert(touched)
         self.last_closes.upsert(touched.where("is_last"))
 
-        members, days = _affected_members(self.members, arrived), distinct_days(touched)
+        members, days = affected_members(self.members, arrived), distinct_days(touched)
         stored = self.stock_days.read(days[0], days[-1], only=members.select("code").distinct())
         flags = touched.select(*STOCK_RETURNS.key, "touched")
         flagged = stored.where(is_among("trade_date", days)).join(flags, list(STOCK_RETURNS.key), "left")
@@ -178,7 +185,7 @@ class MonthlyLeaderStream(TableStream):
         self.closes.upsert(month_closes(stored.unionByName(arrived)))
 
         # A close can change its own month and, as the base, the one after; never an earlier one.
-        members = _affected_members(self.members, arrived)
+        members = affected_members(self.members, arrived)
         monthly = picks.monthly_returns(members, self.closes_needed(members, first_month))
         boards = picks.leader_boards(monthly.where(F.col("month_end") >= first_month), self.n_picks)
         self.leaders.upsert(boards.withColumn("month_start", month_start("month_end")))
@@ -186,7 +193,7 @@ class MonthlyLeaderStream(TableStream):
     def closes_needed(self, members: DataFrame, first_month: date) -> DataFrame:
         """The members' closes from the month before `first_month` on, or all if some theme has none in that month."""
         codes, base_month = members.select("code").distinct(), (first_month - timedelta(days=1)).replace(day=1)
-        based = _holders(members, self.closes.read(base_month, base_month, only=codes))
+        based = holders(members, self.closes.read(base_month, base_month, only=codes))
         all_based = members.select("theme").subtract(based).isEmpty()
         return self.closes.read(base_month if all_based else None, only=codes)
 
