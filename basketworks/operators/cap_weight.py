@@ -100,13 +100,13 @@ def stock_moves(snapshots: DataFrame, closes: DataFrame, open_days: Sequence[dat
         return F.when(F.lag("day_no").over(stock) == F.col("day_no") - 1, F.lag(value).over(stock))
 
     days = days.withColumns({"base_close": on_base_day("close"), "base_cap": on_base_day("market_cap")})
-    return days.where(F.col("market_cap").isNotNull()).select(
-        *STOCK_DAY,
-        "market_cap",
-        "base_cap",
-        F.col("close").isNotNull().alias("has_close"),
-        simple_return(F.coalesce("close", "base_close"), F.col("base_close")).alias("ret"),
-    )
+    return days.where(F.col("market_cap").isNotNull()).select(*STOCK_DAY, "market_cap", "base_cap", *move_columns())
+
+
+def move_columns() -> list[Column]:
+    """`has_close` and `ret` from a stock's `close` and `base_close`."""
+    ret = simple_return(F.coalesce("close", "base_close"), F.col("base_close"))
+    return [F.col("close").isNotNull().alias("has_close"), ret.alias("ret")]
 
 
 def _weighted_return(cap: str) -> Column:
@@ -118,19 +118,20 @@ def day_status() -> Column:
     return F.when(F.bool_or(F.col("ret").isNull()), "no_base").when(F.bool_or("has_close"), "ok").otherwise("no_close")
 
 
-def _judged_return() -> list[Column]:
+def judged_return() -> list[Column]:
+    """Aggregates: a theme day's `n_members`, its `status` and, where that is ok, its `rtn`."""
     rtn = F.when(day_status() == "ok", _weighted_return("market_cap"))
     return [F.count("*").alias("n_members"), day_status().alias("status"), rtn.alias("rtn")]
 
 
 def theme_returns(spells: DataFrame, moves: DataFrame) -> DataFrame:
     """Per theme and date, `n_members`, a `status` and, where that is ok, the cap-weighted one-day return `rtn`."""
-    return member_days(spells, pack(moves, *MOVE_VALUES)).groupBy(*THEME_DAY).agg(*_judged_return())
+    return member_days(spells, pack(moves, *MOVE_VALUES)).groupBy(*THEME_DAY).agg(*judged_return())
 
 
 def one_day_returns(members: DataFrame, moves: DataFrame) -> DataFrame:
     """`theme_returns` for distinct (theme, code) pairs and the moves of a single date, which need no histories."""
-    return narrow_join(members, moves, ["code"], spread_by="theme").groupBy("theme").agg(*_judged_return())
+    return narrow_join(members, moves, ["code"], spread_by="theme").groupBy("theme").agg(*judged_return())
 
 
 def theme_series(spells: DataFrame, moves: DataFrame) -> DataFrame:

@@ -81,6 +81,12 @@ def day_number(day: str, days: Sequence[date]) -> Column:
     return F.get(F.expr(f"array({by_age})"), F.datediff(day, F.lit(days[0])))
 
 
+def previous_day(day: str, days: Sequence[date]) -> Column:
+    """The date before this one among the sorted `days`; null for the first, and for any other date."""
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in days)
+    return F.get(F.expr(f"CAST(array({listed}) AS array<date>)"), day_number(day, days) - 1)
+
+
 def day_table(spark: SparkSession, days: Sequence[date]) -> DataFrame:
     """A calendar table with the given sorted dates as `trade_date`."""
     return spark.createDataFrame(pa.table({"trade_date": pa.array(days, pa.date32())}))
