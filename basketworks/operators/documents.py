@@ -51,17 +51,30 @@ def successful_fetches(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == HTTP_OK)
 
 
+def fetched_cells() -> Column:
+    """The first column of the first table in a fetch's `html`. A failed fetch has no cells."""
+    return first_column_cells(F.when(F.col("status") == HTTP_OK, F.col("html")))
+
+
+def page_fault(cells: str) -> Column:
+    """Why a fetch with these `fetched_cells` yields no members; null if it does."""
+    return (
+        F.when(~F.col("status").eqNullSafe(HTTP_OK), "bad_status")
+        .when(F.size(cells) == 0, "no_table")
+        .when(F.size(cells) <= PAGE_PREAMBLE_ROWS, "no_members")
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace `html` by `cells`, the first column of the page's first table. A failed fetch has none."""
-    html = F.when(F.col("status") == HTTP_OK, F.col("html"))
-    return pages.withColumn("cells", first_column_cells(html)).drop("html")
+    """Replace `html` by its `fetched_cells`, as `cells`."""
+    return pages.withColumn("cells", fetched_cells()).drop("html")
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
-    """One row per table row of every successful fetch: fetch_id, row_no (from 0), theme and cell."""
+def page_rows(pages: DataFrame, *details: str) -> DataFrame:
+    """One row per table row of every successful fetch: fetch_id, row_no (from 0), theme, any `details` and cell."""
     parsed = parse_pages(successful_fetches(pages))
-    rows = parsed.select("fetch_id", "theme", F.posexplode("cells").alias("row_no", "cell"))
-    return rows.select("fetch_id", "row_no", "theme", "cell")
+    rows = parsed.select("fetch_id", "theme", *details, F.posexplode("cells").alias("row_no", "cell"))
+    return rows.select("fetch_id", "row_no", "theme", *details, "cell")
 
 
 def member_codes(cells: Column) -> Column:
@@ -79,12 +92,7 @@ def current_pages(themes: DataFrame, pages: DataFrame) -> DataFrame:
     both = pages.where(F.col("theme").isNotNull()).unionByName(wanted, allowMissingColumns=True)
     latest = both.groupBy("theme").agg(fetch.alias("fetch"), F.bool_or("wanted").alias("wanted"))
     parsed = parse_pages(latest.where("wanted").select("theme", "fetch.*"))
-    reason = (
-        F.when(F.col("fetch_id").isNull(), "missing")
-        .when(~F.col("status").eqNullSafe(HTTP_OK), "bad_status")
-        .when(F.size("cells") == 0, "no_table")
-        .when(F.size("cells") <= PAGE_PREAMBLE_ROWS, "no_members")
-    )
+    reason = F.when(F.col("fetch_id").isNull(), "missing").otherwise(page_fault("cells"))
     return parsed.select("theme", "status", member_codes(F.col("cells")).alias("codes"), reason.alias("reason"))
 
 
@@ -133,12 +141,20 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     return rows.fillna({"row_no": 0})
 
 
+def data_rows(rows: str) -> Column:
+    """A sheet's rows below the preamble."""
+    return F.filter(rows, lambda row: row["row_no"] >= FIRST_SHEET_DATA_ROW)
+
+
+def sheet_fault(error: str, members: Column) -> Column:
+    """Why a file with this error and these `data_rows` yields no members; null if it does."""
+    return F.coalesce(error, F.when(F.size(members) == 0, "no_members"))
+
+
 def member_sheets(workbooks: DataFrame, *spread_by: str) -> DataFrame:
-    """Replace `content` by the sheet's `rows` below the preamble, and the `reason` if there are none."""
-    data_rows = F.filter("rows", lambda row: row["row_no"] >= FIRST_SHEET_DATA_ROW)
-    reason = F.coalesce("error", F.when(F.size("rows") == 0, "no_members"))
-    sheets = parse_workbooks(workbooks, *spread_by)
-    return sheets.withColumn("rows", data_rows).withColumn("reason", reason).drop("error")
+    """Replace `content` by the sheet's `data_rows`, as `rows`, and the `reason` if there are none."""
+    sheets = parse_workbooks(workbooks, *spread_by).withColumn("rows", data_rows("rows"))
+    return sheets.withColumn("reason", sheet_fault("error", F.col("rows"))).drop("error")
 
 
 def current_workbooks(themes: DataFrame, workbooks: DataFrame) -> DataFrame:

@@ -48,6 +48,9 @@ MARKET_SNAPSHOTS = columns(
 MEMBERS = columns(theme=STRING, code=STRING)
 HOLDINGS = columns(last_update=DATE, theme=STRING, code=STRING, name=STRING, sector=STRING, industry_group=STRING)
 THEME_PAGES = columns(fetch_id=LONG, theme=STRING, fetched_at=TIMESTAMP, status=INT, html=STRING)
+PAGE_DOWNLOADS = columns(
+    fetch_id=LONG, theme=STRING, fetched_at=TIMESTAMP, status=INT, content_type=STRING, content=BINARY
+)
 WORKBOOKS = columns(path=STRING, content=BINARY)
 STORED_RETURNS = columns(last_update=DATE, theme=STRING, rtn=DOUBLE)
 CORPORATE_ACTIONS = columns(
