@@ -1,12 +1,13 @@
 """Landing raw inputs: each job checks one source, sets aside what it cannot use and stores the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.operators import cap_weight, documents, membership, prices
+from basketworks.sinks.audit import Audit, publish_audited
 from basketworks.sinks.folders import publish
 from basketworks.sinks.tables import AppendTable, TableSpec, require_unique
 from basketworks.sources.listing import read_listing_export
@@ -75,10 +76,19 @@ def member_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
 ) -> DataFrame:
-    """Publish `ingest_rejects`: the catalog themes whose page or workbook yields no members, with the reason."""
+    """Publish `ingest_rejects`: the catalog themes whose page or workbook yields no members, with the reason.
+
+    The write also counts the themes of each origin as read, accepted and rejected; see `control_totals`.
+    """
     output_dir = output_dir or new_folder(spark, "rejects")
     data = MarketData(spark, data_dir, workbook_dir)
-    pages = documents.current_pages(data.themes, data.theme_pages).withColumn("origin", F.lit("page"))
-    workbooks = documents.current_workbooks(data.themes, data.workbooks).withColumn("origin", F.lit("workbook"))
-    rejects = documents.failures(pages).unionByName(documents.failures(workbooks), allowMissingColumns=True)
-    return publish(rejects.select("origin", "theme", "reason", "status"), f"{output_dir}/ingest_rejects")
+    audits = [Audit(origin, documents.catalog_themes(data.themes, origin)) for origin in ("page", "workbook")]
+
+    def rejects(audit: Audit, current: Callable[[DataFrame, DataFrame], DataFrame], landed: DataFrame) -> DataFrame:
+        origin = F.lit(audit.source)
+        themes = audit.judged(current(audit.rows.withColumn("origin", origin), landed), F.col("reason").isNull())
+        return documents.failures(themes).withColumn("origin", origin)
+
+    pages = rejects(audits[0], documents.current_pages, data.theme_pages)
+    both = pages.unionByName(rejects(audits[1], documents.current_workbooks, data.workbooks), allowMissingColumns=True)
+    return publish_audited(both.select("origin", "theme", "reason", "status"), f"{output_dir}/ingest_rejects", audits)
