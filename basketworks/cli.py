@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from basketworks.jobs import (
     adjustments,
     archive,
+    audited_load,
     closes,
+    corrections,
     daily_returns,
     landing,
+    page_decoding,
     series,
+    shared_store,
     studies,
     watchlists,
     workbook_loads,
@@ -50,8 +54,9 @@ from basketworks.streaming.documents import (
     WorkbookIngestStream,
 )
 from basketworks.streaming.feed_monitor import FeedLatenessStream
-from basketworks.streaming.prices import LatestCloseStream, MonthlyLeaderStream, ThemeReturnStream
+from basketworks.streaming.prices import LatestCloseStream, MonthlyLeaderStream, PriceHistoryStream, ThemeReturnStream
 from basketworks.streaming.reports import DailyReturnStream
+from basketworks.streaming.two_feeds import TwoFeedReturnStream
 
 # JDBC connection properties, and the environment variables that supply them.
 DATABASE_VARIABLES = {"user": "BASKETWORKS_DB_USER", "password": "BASKETWORKS_DB_PASSWORD"}
@@ -61,6 +66,13 @@ OPTION_HELP = {
     "output_dir": "folder in which the command keeps its tables",
     "landing_dir": "folder in which deliveries arrive",
     "workbook_dir": "folder of XLSX files to read instead of the workbooks table",
+    "history_dir": "folder of the stored price histories",
+    "n_buckets": "buckets of new price histories; without it, one per shuffle partition",
+    "delivery": "Parquet file or folder with one delivery of price rows",
+    "delay_limits": "the longest delay in days that each run but the last takes in",
+    "downloads": "Parquet table of fetched pages with their bytes and content types",
+    "table": "name of the table in the session's catalog",
+    "location": "folder of the table",
     "export_dir": "folder with the listing as CSV files",
     "database": "JDBC address; without one, a trial run against a database in memory",
     "start": "first date, as yyyy-MM-dd",
@@ -104,7 +116,17 @@ JOBS = (
     daily_returns.daily_update_job,
     daily_returns.bulk_return_load_job,
     daily_returns.return_backfill_job,
+    shared_store.return_catalog_job,
+    shared_store.concurrent_load_job,
     closes.price_upsert_job,
+    closes.price_history_job,
+    closes.extend_price_histories,
+    corrections.series_correction_job,
+    corrections.correct_series,
+    corrections.corrected_series,
+    audited_load.load_audit_job,
+    audited_load.control_totals,
+    page_decoding.page_charset_job,
     archive.theme_holdings,
     archive.holdings_archive_job,
     archive.membership_spells,
@@ -119,6 +141,8 @@ JOBS = (
 )
 STREAMS = {
     "daily_return_stream": DailyReturnStream,
+    "two_feed_return_stream": TwoFeedReturnStream,
+    "price_history_stream": PriceHistoryStream,
     "latest_close_stream": LatestCloseStream,
     "theme_return_stream": ThemeReturnStream,
     "monthly_leaders_stream": MonthlyLeaderStream,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Download addresses in Java's format syntax: the first argument is the theme id, the second the theme name.
 PAGE_URL = "https://themes.example/detail?code=%1$s"
-WORKBOOK_URL = "https://indices.example/%1$s/index%%20%2$s/price/uncapped"
+WORKBOOK_URL = "https://indices.example/%1$s/provider%%20%2$s/price/uncapped"
 
 LANDING_FOLDER = "landing/"
 WORKBOOK_SUFFIX = ".xlsx"

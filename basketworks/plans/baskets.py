@@ -12,7 +12,7 @@ def equal_weighted_series(spark: SparkSession, data_dir: str, scope: Scope = EVE
     return Inputs(spark, data_dir, scope=scope).series
 
 
-def equal_weighted_index(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def scoped_series(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The chosen themes' daily and cumulative returns, starting from 0 on each one's first date in the range."""
     return Inputs(spark, data_dir, scope=scope).series
 

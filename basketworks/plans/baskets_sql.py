@@ -10,7 +10,7 @@ PAIRED_WITH_BENCHMARK = f"""{HAND_KEPT_SERIES}, {STOCK_RETURNS},
 
 EQUAL_WEIGHTED_SERIES = f"WITH {HAND_KEPT_SERIES} SELECT * FROM series"
 
-EQUAL_WEIGHTED_INDEX = EQUAL_WEIGHTED_SERIES
+SCOPED_SERIES = EQUAL_WEIGHTED_SERIES
 
 CONSTITUENT_PERFORMANCE = f"""
     WITH {CLOSES}, {LISTED}, {PANEL}

@@ -3,7 +3,7 @@
 LOCATORS = """
     locators AS (
         SELECT *, if(origin = 'page', 'https://themes.example/detail?code=' || theme_id,
-                     'https://indices.example/' || theme_id || '/index%20' || theme || '/price/uncapped') AS url,
+                     'https://indices.example/' || theme_id || '/provider%20' || theme || '/price/uncapped') AS url,
                if(origin = 'page', NULL, string_split(string_split(url, '/')[-3], '%20')[2] || '.xlsx') AS file_name
         FROM themes WHERE origin IN ('page', 'workbook'))"""
 

@@ -131,7 +131,7 @@ def weighted_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.where(F.col("status") == "ok").select("theme", "trade_date", "rtn")
 
 
-def cap_weighted_index(spark: SparkSession, data_dir: str, run_date: date = WORKBOOK_DATE) -> DataFrame:
+def workbook_returns(spark: SparkSession, data_dir: str, run_date: date = WORKBOOK_DATE) -> DataFrame:
     """What a load would compute from the landed workbooks for one date, rejected themes included."""
     themes = daily_returns.returns_from_workbooks(Inputs(spark, data_dir), run_date)
     return themes.where(F.col("n_members").isNotNull()).drop("n_members")

@@ -11,7 +11,7 @@ import pytest
 
 from basketworks import cli
 from basketworks.jobs import results_sql
-from basketworks.plans import similarity_sql
+from basketworks.plans import baskets_sql, similarity_sql
 from basketworks.workspace import shared_folder
 from tests.compare import assert_same_table, run_sql
 from tests.conftest import TINY_SLICES
@@ -34,6 +34,8 @@ JOB_SQL = {
     "panel_export_job": results_sql.SHEETS,
     "total_return_job": results_sql.TOTAL_RETURNS,
     "split_adjustment_job": results_sql.ADJUSTED_CLOSES,
+    "price_history_job": baskets_sql.EQUAL_WEIGHTED_SERIES,
+    "series_correction_job": results_sql.CORRECTED_MONTHS,
 }
 REPORT_SQL = {
     name: statement
