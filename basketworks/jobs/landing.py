@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.operators import cap_weight, documents, membership, prices
+from basketworks.operators import cap_weight, documents, member_repair, membership, prices
 from basketworks.sinks.audit import Audit, publish_audited
 from basketworks.sinks.folders import publish
 from basketworks.sinks.tables import AppendTable, TableSpec, require_unique
@@ -92,3 +92,23 @@ def ingest_rejects(
     pages = rejects(audits[0], documents.current_pages, data.theme_pages)
     both = pages.unionByName(rejects(audits[1], documents.current_workbooks, data.workbooks), allowMissingColumns=True)
     return publish_audited(both.select("origin", "theme", "reason", "status"), f"{output_dir}/ingest_rejects", audits)
+
+
+def member_repair_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+) -> DataFrame:
+    """Match the page and workbook rows whose code is not listed to the security master, and return their verdicts.
+
+    Publishes `repaired_members`, each theme's listed and `recovered` stocks, and `member_quarantine`, the rows that
+    stay ambiguous or unmatched, with their cells.
+    """
+    output_dir = output_dir or new_folder(spark, "repairs")
+    data = MarketData(spark, data_dir, workbook_dir)
+    pages = documents.latest_pages(data.themes, data.theme_pages)
+    cells = member_repair.member_cells(pages, documents.current_workbooks(data.themes, data.workbooks))
+    listed, lost = member_repair.split_cells(cells, data.listing)
+    judged = materialize(member_repair.match_cells(lost, listed, data.listing))
+    recovered = judged.where("is_new").select(*member_repair.MEMBER, F.col("is_new").alias("recovered")).distinct()
+    publish(listed.withColumn("recovered", F.lit(False)).unionByName(recovered), f"{output_dir}/repaired_members")
+    publish(judged.where("code IS NULL").drop("code", "is_new"), f"{output_dir}/member_quarantine")
+    return judged.select("origin", "theme", "row_no", "read_code", "verdict", "code", "is_new")

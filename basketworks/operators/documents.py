@@ -82,8 +82,8 @@ def member_codes(cells: Column) -> Column:
     return F.transform(F.slice(cells, PAGE_PREAMBLE_ROWS + 1, F.size(cells)), codes.digits_only)
 
 
-def current_pages(themes: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every page theme with the `status` and member `codes` of its latest fetch, or the `reason` it has none.
+def latest_pages(themes: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every page theme with the `status` and `cells` of its latest fetch, and the `reason` if that has no members.
 
     Earlier fetches are dropped before the shuffle wherever they meet a later one, and are never parsed.
     """
@@ -93,7 +93,12 @@ def current_pages(themes: DataFrame, pages: DataFrame) -> DataFrame:
     latest = both.groupBy("theme").agg(fetch.alias("fetch"), F.bool_or("wanted").alias("wanted"))
     parsed = parse_pages(latest.where("wanted").select("theme", "fetch.*"))
     reason = F.when(F.col("fetch_id").isNull(), "missing").otherwise(page_fault("cells"))
-    return parsed.select("theme", "status", member_codes(F.col("cells")).alias("codes"), reason.alias("reason"))
+    return parsed.select("theme", "status", "cells", reason.alias("reason"))
+
+
+def current_pages(themes: DataFrame, pages: DataFrame) -> DataFrame:
+    """`latest_pages` with the member `codes` in place of the cells."""
+    return latest_pages(themes, pages).select("theme", "status", member_codes(F.col("cells")).alias("codes"), "reason")
 
 
 def page_members(current: DataFrame) -> DataFrame:
