@@ -19,7 +19,7 @@ def pack_timelines(rows: DataFrame, key: str, value: str) -> DataFrame:
     return pack(rows, value, key=key).select(key, timeline.alias("timeline"))
 
 
-def slot_on(day: str) -> Column:
+def slot_on(day: Column | str) -> Column:
     """The number of the timeline's latest entry on or before `day`; null before the first."""
     age = F.datediff(day, date_at(0))
     return F.get("timeline.slots", F.least(age, F.size("timeline.slots") - 1))

@@ -81,10 +81,21 @@ def day_number(day: str, days: Sequence[date]) -> Column:
     return F.get(F.expr(f"array({by_age})"), F.datediff(day, F.lit(days[0])))
 
 
+def day_array(days: Sequence[date]) -> Column:
+    """The dates as one constant array."""
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in days)
+    return F.expr(f"CAST(array({listed}) AS array<date>)")
+
+
 def previous_day(day: str, days: Sequence[date]) -> Column:
     """The date before this one among the sorted `days`; null for the first, and for any other date."""
-    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in days)
-    return F.get(F.expr(f"CAST(array({listed}) AS array<date>)"), day_number(day, days) - 1)
+    return F.get(day_array(days), day_number(day, days) - 1)
+
+
+def days_between(first: str, stop: str, days: Sequence[date]) -> Column:
+    """The sorted `days` from one of them up to, but not including, another; to their end if `stop` is null."""
+    start = day_number(first, days)
+    return F.slice(day_array(days), start + 1, F.coalesce(day_number(stop, days), F.lit(len(days))) - start)
 
 
 def day_table(spark: SparkSession, days: Sequence[date]) -> DataFrame:

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_table(rows: DataFrame) -> DataFrame:
+def save_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """`materialize` through a Parquet table, for large results and for the state of a loop.
 
     A table is compressed, and its readers skip the columns they do not need. It also starts again from its real size,
@@ -49,7 +50,8 @@ def save_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path, compression="zstd")
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
