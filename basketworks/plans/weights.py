@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketworks.operators import cap_weight, exposure, holdings
+from basketworks.operators import cap_weight, event_study, exposure, holdings
 from basketworks.operators.trading_calendar import month_ends
 from basketworks.plans.inputs import Inputs
 
@@ -66,6 +66,13 @@ def holdings_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.turnover(Inputs(spark, data_dir).holdings)
 
 
+def inclusion_event_study(spark: SparkSession, data_dir: str, n_days: int = event_study.WINDOW_DAYS) -> DataFrame:
+    """How stocks move against the benchmark in the days around joining or leaving a theme's holdings."""
+    data = Inputs(spark, data_dir)
+    events = event_study.membership_events(data.holdings, data.open_days)
+    return event_study.excess_around(events, data.closes, data.benchmark_closes, data.open_days, n_days)
+
+
 def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far applying a theme's latest members to all history distorts its equal-weighted return."""
     data = Inputs(spark, data_dir)

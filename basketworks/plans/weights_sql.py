@@ -121,3 +121,30 @@ SECTOR_ATTRIBUTION = f"""
            coalesce(sum(held_weight * (held_ret - sector_ret)), 0) AS selection
     FROM cap_series JOIN market USING (trade_date) LEFT JOIN held USING (theme, trade_date, sector)
     WHERE status = 'ok' GROUP BY ALL"""
+
+INCLUSION_EVENT_STUDY = f"""
+    WITH {CLOSES}, {LISTS},
+    steps AS (
+        SELECT *, lag(last_update) OVER (PARTITION BY theme ORDER BY last_update) AS prev_update
+        FROM reviews QUALIFY prev_update IS NOT NULL),
+    later AS (SELECT theme, last_update, code FROM steps JOIN lists USING (theme, last_update)),
+    earlier AS (
+        SELECT s.theme, s.last_update, code
+        FROM steps s JOIN lists l ON l.theme = s.theme AND l.last_update = prev_update),
+    changes AS (
+        SELECT *, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
+        UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)),
+    days AS (
+        SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no,
+               lag(trade_date) OVER (ORDER BY trade_date) AS base_day
+        FROM trading_days),
+    happenings AS (SELECT DISTINCT change, code, day_no FROM changes ASOF JOIN days ON trade_date >= last_update),
+    ratios AS (
+        SELECT c.code, day_no, c.close / b.close AS ratio
+        FROM days JOIN closes c USING (trade_date) JOIN closes b ON b.code = c.code AND b.trade_date = base_day),
+    offsets AS (
+        SELECT change, CAST(r.day_no - h.day_no AS INT) AS day_offset, count(*) AS n_events,
+               avg(r.ratio - m.ratio) AS mean_excess, stddev_samp(r.ratio - m.ratio) / sqrt(count(*)) AS std_error
+        FROM happenings h JOIN ratios r ON r.code = h.code AND abs(r.day_no - h.day_no) <= 10
+        JOIN ratios m ON m.code = '000000' AND m.day_no = r.day_no GROUP BY ALL)
+    SELECT *, sum(mean_excess) OVER (PARTITION BY change ORDER BY day_offset) AS cum_excess FROM offsets"""
