@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketworks.models import clusters, forecasts, market_factor, regimes, risk_parity
+from basketworks.models import clusters, forecasts, market_factor, regimes, replication, risk_parity
 from basketworks.models.vectors import stock_vectors
 from basketworks.operators.momentum import Rotation
+from basketworks.operators.prices import return_histories
 from basketworks.plans.inputs import Inputs
 
 
@@ -53,3 +54,9 @@ def regime_filtered_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether standing aside pays: the rotation with and without its held themes' likely crash days."""
     rotation = Rotation(Inputs(spark, data_dir).series_history)
     return rotation.standing_aside(regimes.label_regimes(rotation.held_series()).where("stand_aside"))
+
+
+def sparse_replication(spark: SparkSession, data_dir: str, n_stocks: int = replication.N_STOCKS) -> DataFrame:
+    """For every hand-kept theme, a few members with weights that follow its daily return closely."""
+    data = Inputs(spark, data_dir)
+    return replication.replicating_baskets(data.listed_members, return_histories(data.closes), n_stocks)
