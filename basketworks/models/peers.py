@@ -1,8 +1,10 @@
 """For every theme, the themes whose returns are most correlated with its own.
 
 Themes are grouped into about sqrt(n) cells of similar series. Each searches its own cell first, which tells how far
-away its last peer can be. It then searches the cells whose border lies within a share of that distance, so a theme in a
-tight cluster stops at once and a lonely one goes on. Reported correlations are always exact.
+away its last peer can be. No cell whose border is farther than that can hold a peer, so searching all others is exact.
+
+In a clustered market a small share of that distance is enough, and in a diffuse one it is not. So a sample of themes is
+searched exactly, and the rest go as far as the sample needed for the wanted recall. Correlations are always exact.
 """
 
 import math
@@ -21,26 +23,34 @@ from basketworks.operators.skew import slice_rows
 from basketworks.workspace import materialize
 
 N_PEERS = 5
-# A share of 1 would make the search exact. Over hundreds of days, the way to a peer is nearly parallel to any border.
-BORDER_SHARE = 0.125
+RECALL = 0.97
+# How many themes are searched exactly to set the reach of the others.
+CALIBRATION_THEMES = 200
 # A cell holds on average at least this many themes for each peer that is wanted.
 THEMES_PER_PEER = 8
 KMEANS_ITERATIONS = 5
+# Peers whose correlations round to the same value are at most this much farther away.
+TIE_DISTANCE = math.sqrt(2 * 10**-COMPARED_DECIMALS)
 MATCH = "theme string, peer string, correlation double"
 
 
-def correlated_peers(vectors: DataFrame, n_peers: int = N_PEERS, border_share: float = BORDER_SHARE) -> DataFrame:
-    """`n_peers` rows per theme, fewer only if fewer themes exist: theme, position, peer and correlation."""
+def correlated_peers(vectors: DataFrame, n_peers: int = N_PEERS, recall: float = RECALL) -> DataFrame:
+    """`n_peers` rows per theme, fewer only if fewer themes exist: theme, position, peer and correlation.
+
+    About the share `recall` of them are true peers. With 1, all are.
+    """
+    if not 0 < recall <= 1:
+        raise ValueError("the recall must lie above 0 and not above 1")
     if vectors.isEmpty():
         return vectors.selectExpr("theme", "0 AS position", "theme AS peer", "0D AS correlation")
-    return PeerSearch(vectors, n_peers, border_share).peers()
+    return PeerSearch(vectors, n_peers, recall).peers()
 
 
 class PeerSearch:
     """The cells of a non-empty table of vectors, and the two steps of the search."""
 
-    def __init__(self, vectors: DataFrame, n_peers: int = N_PEERS, border_share: float = BORDER_SHARE):
-        self.spark, self.n_peers, self.border_share = vectors.sparkSession, n_peers, border_share
+    def __init__(self, vectors: DataFrame, n_peers: int = N_PEERS, recall: float = RECALL):
+        self.spark, self.n_peers, self.recall = vectors.sparkSession, n_peers, recall
         vectors = vectors.select("theme", "vector")
         # Ties go to the least name, so of any number of identical series only the first few can be anyone's peer.
         candidates = materialize(first_rows(vectors, ["vector"], ["theme"], n_peers + 1).drop("position"))
@@ -54,28 +64,41 @@ class PeerSearch:
     @cached_property
     def visits(self) -> DataFrame:
         """Each theme's vector with every further `cell` that it has to search."""
+        return self._visits(self.themes, 1.0 if self.recall == 1 else self._calibrated_reach()).drop("reach")
+
+    def _calibrated_reach(self) -> float:
+        """The share of a theme's radius within which the cells of the wanted share of true peers begin."""
+        sample = materialize(self.candidates.orderBy(F.xxhash64(F.lit("sample"), "theme")).limit(CALIBRATION_THEMES))
+        visits, at_home = self._visits(sample, 1.0), self.at_home.join(sample, "theme", "left_semi").drop("position")
+        exact = _best(at_home.unionByName(_search_cells(visits, self.candidates, self.n_peers)), self.n_peers)
+        located = exact.join(self.candidates.select(F.col("theme").alias("peer"), "cell"), "peer")
+        needed = located.join(visits.drop("vector"), ["theme", "cell"], "left").fillna({"reach": 0.0})
+        return needed.agg(F.percentile("reach", self.recall)).first()[0] or 0.0
+
+    def _visits(self, themes: DataFrame, reach: float) -> DataFrame:
+        """The other cells whose border lies within `reach` times a theme's radius, each with its own `reach`."""
         last = F.when(F.count("*") == self.n_peers, F.sqrt(2 - 2 * F.min("correlation")))
-        radii = self.at_home.groupBy("theme").agg((self.border_share * last).alias("radius"))
-        themes = self.themes.join(radii, "theme", "left").fillna({"radius": math.inf})
-        reaching = materialize(themes.withColumn("cells", self._cells_in_reach()))
-        return reaching.select("theme", "vector", F.explode("cells").alias("cell"))
+        radii = self.at_home.groupBy("theme").agg(last.alias("radius"))
+        measured = themes.join(radii, "theme", "left").fillna({"radius": math.inf})
+        reaching = materialize(measured.withColumn("cells", self._cells_within(reach)))
+        return reaching.select("theme", "vector", F.inline(F.arrays_zip("cells.cell", "cells.reach")))
 
-    def _cells_in_reach(self) -> Column:
+    def _cells_within(self, reach: float) -> Column:
         shared = self.spark.sparkContext.broadcast(self.centers)
 
-        @F.arrow_udf("array<int>")
-        def in_reach(vectors: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
+        @F.arrow_udf("cell array<int>, reach array<double>")
+        def within(vectors: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
             centers, found = shared.value, []
             squares = (centers * centers).sum(axis=1)
             for vector, cell, radius in zip(as_matrix(vectors), cells.to_numpy(), radii.to_numpy(), strict=True):
                 farness = squares / 2 - centers @ vector
                 apart = np.sqrt(np.maximum(squares + squares[cell] - 2 * centers @ centers[cell], 1e-18))
-                near = (farness - farness[cell]) / apart <= radius
-                near[cell] = False
-                found.append(np.flatnonzero(near).astype(np.int32))
-            return pa.array(found, pa.list_(pa.int32()))
+                reaches = (farness - farness[cell]) / apart / (radius + TIE_DISTANCE)
+                reaches[cell] = math.inf
+                found.append((np.flatnonzero(reaches <= reach).astype(np.int32), reaches[reaches <= reach]))
+            return pa.array(found, pa.struct({"cell": pa.list_(pa.int32()), "reach": pa.list_(pa.float64())}))
 
-        return in_reach("vector", "cell", "radius")
+        return within("vector", "cell", "radius")
 
     def peers(self) -> DataFrame:
         """The best matches of both steps."""
@@ -83,7 +106,7 @@ class PeerSearch:
         return _best(matches, self.n_peers).select("theme", "position", "peer", "correlation")
 
     def compared_share(self) -> float:
-        """The share of all pairs of themes whose correlation is computed."""
+        """The share of all pairs of themes whose correlation is computed, apart from the fixed sample."""
         searches = self.themes.unionByName(self.visits).groupBy("cell").agg(F.count("*").alias("n_searches"))
         n_pairs = searches.join(self.candidates.groupBy("cell").count(), "cell").agg(F.expr("sum(n_searches * count)"))
         return n_pairs.first()[0] / self.themes.count() ** 2

@@ -26,11 +26,13 @@ def similar_themes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.matching_themes(data.listed_members, provider_members)
 
 
-def correlated_peers_approx(spark: SparkSession, data_dir: str, n_peers: int = peers.N_PEERS) -> DataFrame:
-    """For every theme, the others whose daily returns move most like its own; a few true peers may be missed."""
+def correlated_peers_approx(
+    spark: SparkSession, data_dir: str, n_peers: int = peers.N_PEERS, recall: float = peers.RECALL
+) -> DataFrame:
+    """For every theme, the others whose daily returns move most like its own; with a `recall` of 1, exactly."""
     data = Inputs(spark, data_dir)
     vectors = return_vectors(pack(data.series, "ret", key="theme"), "theme", data.open_days)
-    return peers.correlated_peers(vectors, n_peers)
+    return peers.correlated_peers(vectors, n_peers, recall)
 
 
 def member_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

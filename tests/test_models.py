@@ -111,6 +111,33 @@ def test_peers_have_exact_correlations_and_are_mostly_the_true_ones(spark, data_
     assert np.mean(found["correlation"] >= found["theme"].map(fifth_best) - 1e-9) >= 0.9
 
 
+def made_up_market(kind: str, n_themes: int = 3000, n_days: int = 272) -> np.ndarray:
+    rng = np.random.default_rng(8)
+    common = {
+        "clustered": rng.normal(size=(n_themes // 20, n_days)).repeat(20, axis=0),
+        "ten factors": rng.normal(size=(n_themes, 10)) @ rng.normal(size=(10, n_days)),
+        "unclustered": 0,
+    }
+    return common[kind] + 0.5 * rng.normal(size=(n_themes, n_days))
+
+
+def recall_of(found: pd.DataFrame, series: np.ndarray) -> float:
+    fifth_best = np.sort(np.corrcoef(series), axis=1)[:, -6]
+    assert len(found) == 5 * len(series)
+    return np.mean(found["correlation"] >= fifth_best[found["theme"].astype(int)] - 1e-9)
+
+
+@pytest.mark.parametrize("kind", ["clustered", "ten factors", "unclustered"])
+def test_the_recall_holds_whatever_the_structure_of_the_market(spark, kind):
+    series = made_up_market(kind)
+    assert recall_of(peers.correlated_peers(vector_table(spark, "theme", series)).toPandas(), series) >= 0.93
+
+
+def test_a_recall_of_one_finds_every_peer(spark):
+    series = made_up_market("ten factors", 600)
+    assert recall_of(peers.correlated_peers(vector_table(spark, "theme", series), recall=1).toPandas(), series) == 1
+
+
 def test_copies_choose_the_first_names_among_themselves(spark):
     series = np.random.default_rng(2).normal(size=(60, 30))
     series[20:] = series[20]
