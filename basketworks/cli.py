@@ -21,6 +21,7 @@ from basketworks.jobs import (
     closes,
     corrections,
     daily_returns,
+    funds,
     landing,
     page_decoding,
     series,
@@ -95,6 +96,10 @@ OPTION_HELP = {
     "n_picks": "length of each top list",
     "keep_within": "worst position at which a pick stays",
     "n_peers": "peers per theme",
+    "recall": "share of the true peers to find; 1 searches exactly",
+    "n_stocks": "most stocks in a basket",
+    "n_days": "trading days before and after each event",
+    "starting_cash": "what each fund starts with",
     "ceiling": "greatest weight of one member",
     "page_url": "address template of theme pages",
     "workbook_url": "address template of workbooks",
@@ -138,6 +143,8 @@ JOBS = (
     landing.load_listing,
     landing.member_validation,
     landing.ingest_rejects,
+    landing.member_repair_job,
+    funds.tracking_fund_job,
 )
 STREAMS = {
     "daily_return_stream": DailyReturnStream,

@@ -140,7 +140,8 @@ def publish(
     if check:
         check(Folder(spark, folder.version_path(number)))
     folder.mark_version(number)
-    return spark.read.schema(rows.schema).parquet(folder.version_path(number)).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(folder.version_path(number))
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def published_path(spark: SparkSession, path: str) -> str | None:
