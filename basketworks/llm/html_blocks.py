@@ -16,16 +16,11 @@ RAW_TEXT = frozenset("iframe noembed noframes script style textarea title".split
 # Start tags that end an open element whose end tag may be left out.
 IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"),
                 "tr": ("td", "th", "tr"), "a": ("a",)}
-# Elements, ARIA roles and words in a class or id that mark page furniture.
+# Elements and ARIA roles that mark page furniture.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav noscript object select svg "
                            "template video".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                             "search".split())
-FURNITURE_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-                            "breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot "
-                            "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-                            "pagination popup promo related replies reply share sharing side sidebar signup social "
-                            "sponsor sponsored subscribe toolbar topbar widget".split())
 # A class with one of these words describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -51,7 +46,8 @@ class Element:
     container: int  # itself or the nearest ancestor that is a container
     classes: tuple[str, ...] = ()
     identifier: str = ""
-    words: frozenset[str] = frozenset()  # of its classes, id, role and itemprop
+    names: tuple[frozenset[str], ...] = ()  # the words in each of its classes, and in its id, role and itemprop
+    words: frozenset[str] = frozenset()  # those of all its names
     furniture: bool = False
     hidden: bool = False
 
@@ -135,25 +131,39 @@ def read_page(html: str) -> tuple[list[Element], list[Run]]:
             container = len(elements) if tag in CONTAINERS else elements[stack[-1]].container
             element = Element(tag, stack[-1], container, furniture=tag in FURNITURE_TAGS)
             if attributes:
-                is_wording = inside["pre"] or inside["code"] or (tag == "a" and inside["p"] and text.strip())
-                _read_attributes(element, attributes, bool(is_wording))
+                _read_attributes(element, attributes, is_code=bool(inside["pre"] or inside["code"]))
             tree.open(element)
     return elements, runs
 
 
-def _read_attributes(element: Element, written: str, is_wording: bool) -> None:
-    """Name the element. No name makes furniture of `is_wording`: highlighted code, or a link within a sentence."""
+def _read_attributes(element: Element, written: str, is_code: bool) -> None:
+    """Name the element. Names within highlighted code, and the id of a heading, describe wording and do not count."""
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(written)}
     element.classes, element.identifier = tuple(sorted(given.get("class", "").split())), given.get("id", "")
-    for name in filter(None, (*element.classes, element.identifier, given.get("role"), given.get("itemprop"))):
-        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)}
+    is_heading = element.tag in HEADINGS
+    names = (*element.classes, "" if is_heading else element.identifier, given.get("role"), given.get("itemprop"))
+    for name in filter(None, () if is_code else names):
+        words = frozenset(word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name))
         if words.isdisjoint(DESCRIBING_WORDS):
-            element.words |= words
-    if element.tag in HEADINGS:
-        # On a heading, "header" says only what it is, and an id is usually its own wording.
-        element.words -= {"header"}
-        is_wording |= not element.classes
+            # On a heading, "header" says only what it is.
+            element.names += (words - {"header"} if is_heading else words,)
+    element.words = frozenset().union(*element.names)
     is_styled_away = bool(_HIDING_STYLE.search(given.get("style", "")))
     element.hidden = "hidden" in given or given.get("aria-hidden") == "true" or is_styled_away
-    named = not is_wording and not element.words.isdisjoint(FURNITURE_WORDS)
-    element.furniture |= element.hidden or named or given.get("role") in FURNITURE_ROLES
+    element.furniture |= element.hidden or given.get("role") in FURNITURE_ROLES
+
+
+def totals(elements: list[Element], values: list[int]) -> list[int]:
+    """Each element's value plus those of all elements inside it."""
+    sums = list(values)
+    for number in range(len(sums) - 1, 0, -1):
+        sums[elements[number].parent] += sums[number]
+    return sums
+
+
+def within(elements: list[Element], chosen: set[int]) -> list[bool]:
+    """For each element, whether it is or lies in one of the `chosen`."""
+    inside = []
+    for number, element in enumerate(elements):
+        inside.append(number in chosen or number > 0 and inside[element.parent])
+    return inside

@@ -2,13 +2,13 @@
 
 Pages of one host share a template. Each page scores its containers and votes for the best, named by its generalised
 path of tags and classes. Spark counts the votes per host, and every page is then read again along the winning paths.
-So a short article is still found when the comments below it are longer, and a box whose text is the same on every page
-is known to belong to the template.
+So a short article is still found when the comments below it are longer, and a box whose text stays the same from one
+story to another is known to belong to the template.
 """
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
 import xxhash
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.llm.columns import carried, per_document, whole_text, with_carried
-from basketworks.llm.html_blocks import HEADINGS, Element, Run, read_page
+from basketworks.llm.furniture import COMMENT_WORDS, CONTENT_WORDS, Evidence, is_suspect
+from basketworks.llm.html_blocks import HEADINGS, Element, Run, read_page, totals, within
 from basketworks.operators.skew import lookup_join
 from basketworks.workspace import save_table
 
-# Words in a class, id or role that suggest the article, and what they and the semantic elements multiply a score by.
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# What the words in a name and the semantic elements multiply a score by.
+SUSPECT_SHARE = 0.1
 CONTENT_WORD_BONUS = 1.5
 TAG_BONUS = {"article": 3.2, "main": 2.1}
 # Text that stands directly beside the page's title counts this many times.
@@ -36,11 +37,13 @@ INSET_BONUS = 0.4
 PARENT_SHARE = 0.5
 # A box of several links is a menu if they hold this share of its text.
 MENU_LINK_SHARE = 0.7
-# Text belongs to the template only if it is the same on so many pages.
+# Text belongs to the template only if it is the same on so many pages, and those tell different stories.
 MIN_TEMPLATE_PAGES = 3
+# Pages tell one story if they have the same main headings, or differ only in blocks shorter than this.
+PARAGRAPH_CHARS = 80
 
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+$|\d{4,}")
-_BALLOT = "choices array<long>, texts array<struct<path: long, text_hash: long>>"
+_BALLOT = "choices array<long>, texts array<struct<path: long, text_hash: long>>, headings long, paragraphs long"
 _BODY = 0
 
 
@@ -83,22 +86,37 @@ def host_templates(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
 
 
 def _fixed_paths(ballots: DataFrame) -> DataFrame:
-    """Per host, `n_pages` and the paths that hold one same text on half or more of them, although the pages differ."""
-    by_path = ballots.select("host", F.inline("texts")).groupBy("host", "path")
-    seen = save_table(by_path.agg(F.count("*").alias("n_seen"), F.expr("min(text_hash) != max(text_hash) AS varies")))
-    hosts = seen.where(F.col("path") == _BODY).selectExpr("host", "n_seen AS n_pages", "varies AS pages_vary")
-    is_fixed = F.expr("pages_vary AND NOT varies AND 2 * n_seen >= n_pages") & (F.col("n_seen") >= MIN_TEMPLATE_PAGES)
+    """Per host, `n_pages` and the paths that hold one same text on half or more of them, across different stories."""
+
+    def varies(value: str) -> Column:
+        return F.min(value) != F.max(value)
+
+    by_path = ballots.select("host", "headings", "paragraphs", F.inline("texts")).groupBy("host", "path")
+    outlasts_story = varies("headings") & varies("paragraphs") & ~varies("text_hash")
+    seen = save_table(by_path.agg(F.count("*").alias("n_seen"), outlasts_story.alias("outlasts_story")))
+    hosts = seen.where(F.col("path") == _BODY).selectExpr("host", "n_seen AS n_pages")
+    is_fixed = F.expr("outlasts_story AND 2 * n_seen >= n_pages") & (F.col("n_seen") >= MIN_TEMPLATE_PAGES)
     by_host = lookup_join(seen, hosts, ["host"], spread_by="path").groupBy("host", "n_pages")
     return by_host.agg(F.collect_list(F.when(is_fixed, F.col("path"))).alias("fixed"))
 
 
 def _ballot(html: str) -> tuple[list[int], list[tuple[int, int]]]:
     page = _Page(html)
-    return page.choices(), page.text_hashes()
+    return page.choices(), page.text_hashes(), *page.story()
 
 
 def _extract(html: str, winners: list[int] | None, fixed: list[int] | None) -> str:
-    return _Page(html, frozenset(fixed or ())).main_text(winners or ())
+    page = _Page(html, frozenset(fixed or ()))
+    runs = page.main_runs(winners or ())
+    if fixed and runs and all(page.in_heading[run.element] for run in runs):
+        # All that stands under the title is the article, however many pages share it.
+        runs = _Page(html).main_runs(())
+    return "\n\n".join(_blocks(runs))
+
+
+def _blocks(runs: Iterable[Run]) -> list[str]:
+    texts = (" ".join("".join(run.text for run in block).split()) for _, block in groupby(runs, lambda run: run.block))
+    return list(filter(None, texts))
 
 
 def _step(element: Element) -> str:
@@ -132,87 +150,94 @@ class _Page:
             above = self.paths[element.parent]
             has_path = element.container == number or _is_named_paragraph(element)
             self.paths.append(xxhash.xxh64_intdigest(_step(element).encode(), above) >> 1 if has_path else above)
-        self.dropped = self._furniture(runs, fixed)
+        self.in_heading = within(self.elements, {n for n, it in enumerate(self.elements) if it.tag in HEADINGS})
+        self.dropped, self.doubted = self._furniture(runs, fixed)
         self.runs = [run for run in runs if not self.dropped[run.element]]
         headings = [n for n, element in enumerate(self.elements) if element.tag == "h1" and not self.dropped[n]]
         self.titles = {self._above(number): number for number in headings if self._above(number)}
         self.scores = self._scores()
 
-    def _totals(self, values: list[int]) -> list[int]:
-        """Each element's value plus those of all elements inside it."""
-        totals = list(values)
-        for number in range(len(totals) - 1, 0, -1):
-            totals[self.elements[number].parent] += totals[number]
-        return totals
-
     def _wrappers(self, prose: list[int], n_titles: list[int]) -> set[int]:
         """What looks like furniture but holds the article: a form around the page, or a box named after its sidebar.
 
-        It has a title and most of the page's `prose`. If it has the only title, or is a form with the only headings,
-        it need only outweigh the text outside all furniture, so that long comments do not count against it.
+        It has a title and most of the page's `prose`. If it has the only title, or is a form or holds an article and
+        has the only headings, it need only outweigh the text outside all furniture, so long comments do not count.
         """
         elements = self.elements
-        suspects = [n for n, it in enumerate(elements) if it.furniture and (n_titles[n] or it.tag == "form")]
+        n_articles = totals(elements, [element.tag == "article" for element in elements])
+        named = {n for n, it in enumerate(elements) if is_suspect(it) and it.words.isdisjoint(COMMENT_WORDS)}
+        named = set(filter(n_articles.__getitem__, named))
+        forms = {number for number, element in enumerate(elements) if element.tag == "form"}
+        suspects = [n for n, it in enumerate(elements) if it.furniture and (n_titles[n] or n in named or n in forms)]
         if not suspects:
             return set()
-        in_furniture = self._within({number for number, element in enumerate(elements) if element.furniture})
+        in_furniture = within(self.elements, {number for number, element in enumerate(elements) if element.furniture})
         is_heading = [element.tag in HEADINGS for element in elements]
-        in_heading = self._within({number for number, flag in enumerate(is_heading) if flag})
         free = [number for number, inside in enumerate(in_furniture) if not inside]
         free_prose, has_free_heading = sum(prose[n] for n in free), any(is_heading[n] for n in free)
-        all_prose, n_headings = self._totals(prose), self._totals(is_heading)
-        running_prose = self._totals([0 if inside else size for size, inside in zip(prose, in_heading)])
-        n_declared = self._totals([_bonus(element) > 1 for element in elements])
+        all_prose, n_headings = totals(self.elements, prose), totals(self.elements, is_heading)
+        running_prose = totals(self.elements, [0 if inside else size for size, inside in zip(prose, self.in_heading)])
+        n_declared = totals(self.elements, [_bonus(element) > 1 for element in elements])
 
         def wraps(number: int) -> bool:
             if n_titles[number] and 2 * all_prose[number] > all_prose[0]:
                 return True
-            has_only_title = n_titles[number] == n_titles[0] and n_headings[number] and not has_free_heading
+            has_all_titles = n_titles[number] == n_titles[0] or number in named
+            has_only_title = has_all_titles and n_headings[number] and not has_free_heading
             is_plausible = has_only_title and n_declared[number] and not elements[number].hidden
             return bool(is_plausible) and running_prose[number] > free_prose
 
         return {number for number in suspects if not _is_header(elements[number]) and wraps(number)}
 
-    def _furniture(self, runs: list[Run], fixed: frozenset[int]) -> list[bool]:
-        """For each element, whether it is or lies in furniture, a menu, a comment or a fixed part of the template."""
+    def _furniture(self, runs: list[Run], fixed: frozenset[int]) -> tuple[list[bool], list[bool]]:
+        """For each element, whether it lies in furniture, a menu, a comment or the template, and whether it may."""
         elements = self.elements
         own_prose, own_linked = [0] * len(elements), [0] * len(elements)
         for run in runs:
             (own_linked if run.in_link else own_prose)[run.element] += len(run.text.strip())
-        prose, linked = self._totals(own_prose), self._totals(own_linked)
-        n_links = self._totals([element.tag == "a" for element in elements])
-        n_titles = self._totals([element.tag in ("h1", "main") for element in elements])
+        prose, linked = totals(self.elements, own_prose), totals(self.elements, own_linked)
+        n_links = totals(self.elements, [element.tag == "a" for element in elements])
+        n_titles = totals(self.elements, [element.tag in ("h1", "main") for element in elements])
+        is_data = [it.tag in ("td", "th") and prose[n] > 0 and not linked[n] for n, it in enumerate(elements)]
+        n_data_cells = totals(elements, is_data)
+        evidence = Evidence(elements, runs, prose, linked)
+        for number in list(evidence.furniture()):
+            elements[number].furniture = True
         wrappers = self._wrappers(own_prose, n_titles)
         # Beside or inside the article that has the title, other articles are comments and teasers.
         titled = {n for n, element in enumerate(elements) if element.tag == "article" and n_titles[n]}
         untitled = {n for n, element in enumerate(elements) if element.tag == "article"} - titled
+        in_article = within(elements, titled | untitled)
 
         dropped, is_lead, follows_article = [False], [False], False
         for number, element in enumerate(elements[1:], 1):
             parent = element.parent
             is_box = element.container == number and not n_titles[number] and element.tag != "article"
             is_menu = n_links[number] > 1 and linked[number] > MENU_LINK_SHARE * (linked[number] + prose[number])
+            is_tabular = element.tag == "td" or n_data_cells[number]
             is_fixed = self.paths[number] in fixed and element.tag not in INSETS
             own = (
                 (element.furniture and number not in wrappers)
-                or (is_box and is_menu)
+                or (is_box and is_menu and not is_tabular)
                 or (is_fixed and (is_box or _is_named_paragraph(element)))
                 or (follows_article and number in untitled)
             )
-            # An article's own header is furniture except for its headings and its opening paragraph.
-            leads = _is_header(element) and not dropped[parent] and _bonus(elements[parent]) > 1
+            # The header of an article or section is furniture except for its headings and its opening paragraph.
+            is_own_header = in_article[parent] or elements[parent].tag == "section" or _bonus(elements[parent]) > 1
+            leads = _is_header(element) and not dropped[parent] and is_own_header
             is_lead.append(leads or (is_lead[parent] and not own))
             is_spared = is_lead[parent] and (element.tag in HEADINGS or not LEAD_WORDS.isdisjoint(element.words))
             dropped.append(own or (dropped[parent] and not is_spared))
             follows_article |= number in titled and not dropped[number]
-        return dropped
+        return dropped, evidence.doubted(n_titles, wrappers)
 
     def _scores(self) -> dict[int, float]:
         """By container, in page order: its text outside links and a share of that in its boxes, times its bonus."""
         points = {n: 0.0 for n, element in enumerate(self.elements) if element.container == n and not self.dropped[n]}
         for run in self.runs:
             if (container := self.elements[run.element].container) in points and not run.in_link:
-                points[container] += len(run.text.strip()) * (TITLE_BONUS if container in self.titles else 1)
+                weight = SUSPECT_SHARE if self.doubted[run.element] else TITLE_BONUS if container in self.titles else 1
+                points[container] += len(run.text.strip()) * weight
         for number in reversed(points):
             element = self.elements[number]
             if number and (above := self._above(number)) in points:
@@ -245,12 +270,19 @@ class _Page:
         for run in self.runs:
             if text := run.text.strip():
                 hashes[run.element] += xxhash.xxh3_64_intdigest(text.encode())
-        hashes = self._totals(hashes)
+        hashes = totals(self.elements, hashes)
         paragraphs = [number for number, element in enumerate(self.elements) if _is_named_paragraph(element)]
         for number in filter(hashes.__getitem__, [*self.scores, *paragraphs]):
             by_path[self.paths[number]] += hashes[number]
         return [(path, total % 2**63) for path, total in by_path.items()]
 
+    def story(self) -> tuple[int, int]:
+        """A hash of the main headings and one of the paragraphs, which also stand in for missing headings."""
+        in_title = within(self.elements, {n for n, it in enumerate(self.elements) if it.tag in ("h1", "h2")})
+        paragraphs = [block for block in _blocks(self.runs) if len(block) >= PARAGRAPH_CHARS]
+        headings = _blocks(run for run in self.runs if in_title[run.element]) or paragraphs
+        return tuple(xxhash.xxh3_64_intdigest("\n".join(blocks).encode()) >> 1 for blocks in (headings, paragraphs))
+
     def _elected(self, winners: Sequence[int]) -> int:
         """The container on the first of the `winners` that this page has, or else the page's own best.
 
@@ -260,21 +292,15 @@ class _Page:
         own = self._best(list(self.scores))
         elected, *others = [on_path[path] for path in winners if path in on_path] or [own]
         for other in others:
-            if self.scores[other] > self.scores[elected] and self._within({elected})[other]:
+            if self.scores[other] > self.scores[elected] and within(self.elements, {elected})[other]:
                 elected = other
         # A page that declares its article follows another template than the plain boxes that its host voted for.
         is_declared = self.elements[own].tag in TAG_BONUS and _bonus(self.elements[elected]) == 1
         return own if is_declared and elected not in self.titles else elected
 
-    def _within(self, chosen: set[int]) -> list[bool]:
-        inside = []
-        for number, element in enumerate(self.elements):
-            inside.append(number in chosen or number > 0 and inside[element.parent])
-        return inside
-
     def _title_before(self, elected: int) -> set[int]:
         """The nearest title before a container that opens without a heading, if a box below the body holds both."""
-        inside, outermost = self._within({elected}), elected
+        inside, outermost = within(self.elements, {elected}), elected
         while self._above(outermost):
             outermost = self._above(outermost)
         headings = [n for n, element in enumerate(self.elements) if element.tag in HEADINGS and not self.dropped[n]]
@@ -282,12 +308,12 @@ class _Page:
         if not titles and (parent := self._above(elected)):
             titles = [n for n in headings if self._above(n) == parent and self.elements[n].words & TITLE_WORDS]
         opening = next((run.element for run in self.runs if inside[run.element] and run.text.strip()), None)
-        if opening is None or self._within(set(headings))[opening] or any(inside[number] for number in titles):
+        if opening is None or within(self.elements, set(headings))[opening] or any(inside[number] for number in titles):
             return set()
         return set([number for number in titles if number < elected][-1:])
 
-    def main_text(self, winners: Sequence[int]) -> str:
-        """The blocks of the elected container, of further boxes of its class, and of a title that stands beside it."""
+    def main_runs(self, winners: Sequence[int]) -> list[Run]:
+        """The text of the elected container, of further boxes of its class, and of a title that stands beside it."""
         elected = self._elected(winners)
         look, chosen = (self.paths[elected], self.elements[elected].classes or None), {elected}
         chosen.update(number for number in self.scores if (self.paths[number], self.elements[number].classes) == look)
@@ -295,7 +321,5 @@ class _Page:
             chosen.add(self.titles[self._above(elected)])
         elif elected not in self.titles:
             chosen |= self._title_before(elected)
-        inside = self._within(chosen)
-        blocks = groupby((run for run in self.runs if inside[run.element]), key=lambda run: run.block)
-        texts = (" ".join("".join(run.text for run in runs).split()) for _, runs in blocks)
-        return "\n\n".join(filter(None, texts))
+        inside = within(self.elements, chosen)
+        return [run for run in self.runs if inside[run.element]]

@@ -3,10 +3,11 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from basketworks.llm import queries
+from basketworks.llm import main_text, queries
 from basketworks.llm.main_text import extract_main_text
 from tests.llm.samples import NO_BROADCAST, by_id, documents, prose, settings
 
@@ -59,6 +60,31 @@ MISLEADING_PAGES = {
     f"<main><article><h1>T</h1>{BODY}</article><section><article>{LONG}</article></section></main>": ["T", BODY],
     f"<article><h1>T</h1><p>{BODY}<section><article>{MORE}</article></section></article>": ["T", BODY],
 }
+# Ordinary markup in the middle of an article, and the blocks that it has to leave there.
+INSERTS = {
+    **{f"<section id={name}>{LONG}</section>": [LONG] for name in ("side-effects", "social-history", "related-work")},
+    **{f"<p class={name}>Kept": ["Kept"] for name in ("market-share", "lunch-menu", "header-files", "public-comments")},
+    "<section id=cookies><h2>Cookies</h2><p>We bake them.</section>": ["Cookies", "We bake them."],
+    "<p>It rose to <span class=share-price>12</span> <i class=alert>today</i>.": ["It rose to 12 today."],
+    "<table><tr class=header><th>Year<td class=comment>Note<tr><td>2021</table>": ["Year", "Note", "2021"],
+    "<section><header><h2>Part two</h2></header><p>Text</section>": ["Part two", "Text"],
+    "<table><tr><td>By<td><a href=1>one firm</a>, <a href=2>another</a></table>": ["By", "one firm, another"],
+    "<div class='xy-related'><h3>More</h3><a href=1>Another story</a></div>": [],
+    "<div class=acme-newsletter><p>Join our list<form><input></form></div>": [],
+    f"<div class=ad-container><p>{LONG}</div><p class=cookie-notice>Accept": [],
+    f"<table><tr><td>{MENU}<td>{MENU}</table>": [],
+}
+MISLEADING_PAGES |= {
+    f"<article><h1>T</h1><p>{BODY}</p>{insert}<p>{MORE}</article>{IMPRINT}": ["T", BODY, *blocks, MORE]
+    for insert, blocks in INSERTS.items()
+} | {
+    f"<main><h1>T</h1><div class=builder-widget-container><p>{BODY}</div></main>{IMPRINT}": ["T", BODY],
+    f"<main><h1>T</h1><div class=widget><div class=widget-container><p>{BODY}</div></div></main>": ["T", BODY],
+    f"<header><h1>Site</h1></header><div class=content-sidebar-wrap><article><h2>T</h2>{BODY}</article>": ["T", BODY],
+    f"<article><h1>T</h1><p>{BODY}<section id=comments><h2>Comments</h2><p>{LONG}</section></article>": ["T", BODY],
+    f"<article><h1>T</h1><p>{BODY}<div class=xy-comments><p>{LONG}</div></article>": ["T", BODY],
+    f"<div class=q><p>{BODY}</div><div class=xy-sidebar><p>{LONG}</div>": [BODY],
+}
 SINGLE_PAGES |= {page: "\n\n".join(blocks) for page, blocks in MISLEADING_PAGES.items()}
 
 
@@ -96,6 +122,49 @@ def test_a_paragraph_that_never_changes_belongs_to_the_template(spark):
     assert [found[n].text for n in range(4)] == [f"{prose(n, 30)}\n\n{prose(-n, 9)}" for n in range(4)]
 
 
+def test_one_story_under_any_number_of_addresses_stays_the_article(spark):
+    layouts = {
+        f"<div class=a><p>{BODY}</div><div class=b>Page {{n}} seen today</div>": BODY,
+        f"<article><h1>T</h1><div class=entry-content>{BODY}</div></article><div>{MORE} {{n}}</div>": f"T\n\n{BODY}",
+        f"<article><h1>T{{n}}</h1><div class=text>{BODY}</div></article><div>{MORE} {{n}}</div>": f"T{{n}}\n\n{BODY}",
+    }
+    cases = [
+        (f"http://{host}-{n_copies}.example.org/{n}", page.format(n=n), text.format(n=n))
+        for host, (page, text) in enumerate(layouts.items())
+        for n_copies in (2, 3, 50)
+        for n in range(n_copies)
+    ]
+    found = extract_main_text(documents(spark, [(0, *case[:2]) for case in cases], COLUMNS))
+    assert {row.url: row.text for row in found.collect()} == {url: text for url, _, text in cases}
+
+
+def plain_vote(pages: list[str]) -> tuple[list[int], list[int]]:
+    """One host's fixed paths and winners, for pages that all tell different stories."""
+    ballots, texts = list(map(main_text._ballot, pages)), defaultdict(list)
+    for path, text in (entry for ballot in ballots for entry in ballot[1]):
+        texts[path].append(text)
+    fixed = {path for path, seen in texts.items() if len(set(seen)) == 1 and len(seen) >= max(3, len(pages) / 2)}
+    votes = Counter(next(path for path in ballot[0] if path not in fixed) for ballot in ballots)
+    winners = sorted((-count, path) for path, count in votes.items() if count >= max(2, len(pages) / 10))
+    return sorted(fixed), [path for _, path in winners]
+
+
+def test_the_vote_equals_a_plain_count_on_hosts_with_several_and_tied_templates(spark):
+    shares = {"tied": (4, 4, 4), "uneven": (25, 6, 2), "small": (2, 1, 0)}
+    hosts = {
+        host: [
+            f"<div class=t{'abc'[template]}><p>{prose(n, 30)}</div><div class=about>{LONG}</div>"
+            for template, n_pages in enumerate(counts)
+            for n in range(100 * template, 100 * template + n_pages)
+        ]
+        for host, counts in shares.items()
+    }
+    rows = spark.createDataFrame([(host, page) for host in hosts for page in hosts[host]], "host string, html string")
+    found = {row.host: (sorted(row.fixed), row.winners) for row in main_text.host_templates(rows).collect()}
+    assert found == {host: plain_vote(pages) for host, pages in hosts.items()}
+    assert [len(found[host][1]) for host in shares] == [3, 2, 1]
+
+
 def test_tag_soup_gives_only_its_own_words_in_their_order(spark):
     rng = random.Random(0)
     tags = "a b p div td tr table li ul h1 h2 form article header span pre main".split()
