@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.llm.columns import carried, per_document, whole_text, with_carried
-from basketworks.operators.ranking import first_rows
-from basketworks.workspace import save_table, shuffle_partitions
+from basketworks.operators.ranking import with_position
+from basketworks.workspace import save_table
 
 UNDETERMINED = "und"
-# The weights are gathered and broadcast as one dense matrix of features by languages.
-MAX_WEIGHTS = 1 << 24
+# While fitting, two numbers per language and feature that occurs are gathered and broadcast: 256 MB at this bound.
+MAX_WEIGHTS = 1 << 25
 MAX_LANGUAGES = 512
 CALIBRATION_EVERY = 5
 TEMPERATURES = np.geomspace(0.05, 20, 121)
@@ -53,25 +53,34 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. `weights` has a row per feature and a column per language."""
+    """A fitted model. `weights` has a column per language, and `rows` names each feature's row in it.
+
+    Row 0 is all zeros and stands for every feature without a weight.
+    """
 
     training: Training
     languages: list[str]
     idf: np.ndarray
+    rows: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """A text's sparse vector: logarithmic term frequency times IDF, scaled to length 1."""
+        """A text's sparse vector, by rows of `weights`: logarithmic term frequency times IDF, scaled to length 1."""
         features, counts = self.training.ngrams(text)
         values = (1 + np.log(counts.astype(np.float32))) * self.idf.take(features)
-        return features, values / np.sqrt(values @ values)
+        return self.rows.take(features), values / np.sqrt(values @ values)
 
     def logits(self, text: str) -> np.ndarray:
         """The uncalibrated score of each language."""
         features, values = self.features(text)
         return (values @ self.weights.take(features, axis=0)).astype(np.float64)
 
+    def with_weights(self, weights: np.ndarray) -> "LanguageModel":
+        """The model with only those rows of `weights` that are not all zero."""
+        is_used = weights.any(axis=1)
+        return replace(self, rows=_numbered(is_used)[self.rows], weights=np.vstack([weights[:1], weights[is_used]]))
+
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language, the first by name among equals, and its probability."""
         if not self.languages or not any(map(str.isalpha, text)):
@@ -83,7 +92,8 @@ class LanguageModel:
 def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For each row of `docs` (text): `lang_pred` and its probability, `score`. Nothing but the text is an input.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model has seen no labels.
+    A text that is null or has no letter is `und` with score 0, as is every text if the model has seen no labels. Of
+    equally likely languages the first by name is taken, and repeated rows each get their row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     prediction = per_document(lambda text: shared.value.predict(text), "lang_pred string, score double", whole_text())
@@ -94,8 +104,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to rows (text, lang). Rows without a label or a letter are ignored; copies of a text are fitted once.
 
-    The model does not depend on the order or partitioning of the rows. With many languages, n-grams are hashed into as
-    many features as `MAX_WEIGHTS` leaves room for. More than `MAX_LANGUAGES` distinct labels are an error.
+    The model does not depend on the order or partitioning of the rows. More than `MAX_LANGUAGES` distinct labels are
+    an error, and so are more than `MAX_WEIGHTS` pairs of a language and a feature that occurs.
     """
     rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string")).where("lang IS NOT NULL")
     rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
@@ -103,29 +113,32 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     sizes = dict(drawn.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} distinct labels")
-    affordable_bits = (MAX_WEIGHTS // max(len(sizes), 1)).bit_length() - 1
-    training = replace(training, feature_bits=min(training.feature_bits, affordable_bits))
 
-    weights = np.zeros((1 << training.feature_bits, len(sizes)), np.float32)
-    model = LanguageModel(training, sorted(sizes), _inverse_document_frequency(rows, training), weights)
+    n_texts, frequencies = _document_frequencies(rows, training)
+    n_features = np.count_nonzero(frequencies)
+    if n_features * len(sizes) > MAX_WEIGHTS:
+        raise ValueError(f"{len(sizes)} languages by {n_features} features are too many weights; lower feature_bits")
+    idf = (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
+    weights = np.zeros((1 + n_features, len(sizes)), np.float32)
+    model = LanguageModel(training, sorted(sizes), idf, _numbered(frequencies > 0), weights)
     if not sizes:
         return model
     sample = save_table(rows.join(F.broadcast(drawn), ["lang", "draw"]).distinct())
     for_calibration = F.col("place") % CALIBRATION_EVERY == 0
     n_shards = math.ceil(sum(sizes.values()) / training.texts_per_shard)
-    model = replace(model, weights=_fit_weights(sample.where(~for_calibration), model, n_shards))
+    model = model.with_weights(_fit_weights(sample.where(~for_calibration), model, n_shards))
     return replace(model, temperature=_fit_temperature(sample.where(for_calibration), model))
 
 
 def _lowest_draws(rows: DataFrame, n: int) -> DataFrame:
-    """Each language's `n` lowest distinct draws with their `place`.
+    """Each language's `n` lowest distinct draws with their `place`, ranked over all tasks however large it is."""
+    ranked = with_position(rows.select("lang", "draw").distinct(), ["lang"], ["draw"])
+    return ranked.where(F.col("position") <= n).select("lang", "draw", F.col("position").alias("place"))
 
-    One language may be most of the corpus, so its draws are first cut to `n` in each of many lanes.
-    """
-    lane = F.pmod("draw", F.lit(shuffle_partitions(rows.sparkSession)))
-    draws = rows.select("lang", "draw").distinct().withColumn("lane", lane)
-    finalists = first_rows(draws, ["lang", "lane"], ["draw"], n).select("lang", "draw")
-    return first_rows(finalists, ["lang"], ["draw"], n).withColumnRenamed("position", "place")
+
+def _numbered(is_chosen: np.ndarray) -> np.ndarray:
+    """The chosen entries counted from 1, and 0 for the others."""
+    return (np.cumsum(is_chosen) * is_chosen).astype(np.int32)
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -146,7 +159,8 @@ def _sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return totals
 
 
-def _inverse_document_frequency(rows: DataFrame, training: Training) -> np.ndarray:
+def _document_frequencies(rows: DataFrame, training: Training) -> tuple[float, np.ndarray]:
+    """The number of texts, and how many of them have each feature."""
     size = (1 << training.feature_bits) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +173,7 @@ def _inverse_document_frequency(rows: DataFrame, training: Training) -> np.ndarr
         yield _cells(n_texts)
 
     n_texts = _sum_cells(rows.select("text").mapInArrow(count, "cell long, value double"), (size,))
-    return (1 + np.log((1 + n_texts[-1]) / (1 + n_texts[:-1]))).astype(np.float32)
+    return n_texts[-1], n_texts[:-1]
 
 
 def _leader(pull: np.ndarray, squares: np.ndarray, training: Training) -> np.ndarray:

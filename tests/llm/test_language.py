@@ -1,8 +1,11 @@
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
 from basketworks.llm import queries
-from basketworks.llm.language import MAX_WEIGHTS, Training, fit_language_model, identify_language
+from basketworks.llm.language import MAX_WEIGHTS, TEMPERATURES, Training, fit_language_model, identify_language
 from tests.llm.samples import by_id, documents, prose
 
 COLUMNS = "doc_id long, text string, lang string"
@@ -50,13 +53,62 @@ def test_the_l1_penalty_makes_weights_exactly_zero(labelled):
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(dense.weights) / 2
 
 
-def test_a_hundred_languages_share_the_bounded_weight_matrix(spark):
+def test_the_fit_equals_a_plain_version_written_from_the_paper(spark):
+    training = Training(feature_bits=10, epochs=2)
+    rows = [(n, prose(n, 3, f"{syllables} x y z"), lang) for lang, syllables in SYLLABLES.items() for n in range(10)]
+    table = documents(spark, rows, COLUMNS)
+    drawn = sorted(table.selectExpr("lang", "xxhash64(text)", "text").collect())
+    placed = sorted((number % 10 + 1, lang, text) for number, (lang, _, text) in enumerate(drawn))
+    counts = {text: dict(zip(*training.ngrams(text))) for _, text, _ in rows}
+    n_having = Counter(feature for text in counts for feature in counts[text])
+    pull, squares = defaultdict(float), defaultdict(float)
+
+    def vector(text: str) -> dict:
+        idf = {feature: 1 + math.log((1 + len(rows)) / (1 + n_having[feature])) for feature in counts[text]}
+        raw = {feature: (1 + math.log(count)) * idf[feature] for feature, count in counts[text].items()}
+        return {feature: value / math.hypot(*raw.values()) for feature, value in raw.items()}
+
+    def weight(key: tuple) -> float:
+        rate = (training.rate_smoothing + math.sqrt(squares[key])) / training.learning_rate + training.l2
+        return 0.0 if abs(pull[key]) <= training.l1 else -(pull[key] - math.copysign(training.l1, pull[key])) / rate
+
+    def chances(text: str, temperature: float = 1.0) -> dict:
+        logits = {lang: sum(x * weight((feature, lang)) for feature, x in vector(text).items()) for lang in SYLLABLES}
+        odds = {lang: math.exp((logit - max(logits.values())) / temperature) for lang, logit in logits.items()}
+        return {lang: value / sum(odds.values()) for lang, value in odds.items()}
+
+    for _, truth, text in [row for row in placed if row[0] % 5] * training.epochs:
+        for lang, chance in chances(text).items():
+            for feature, x in vector(text).items():
+                key, gradient = (feature, lang), (chance - (lang == truth)) * x
+                step = (math.sqrt(squares[key] + gradient**2) - math.sqrt(squares[key])) / training.learning_rate
+                pull[key] += gradient - step * weight(key)
+                squares[key] += gradient**2
+
+    def softened_likelihood(temperature: float) -> float:
+        unseen = [(truth, chances(text, temperature)) for place, truth, text in placed if place % 5 == 0]
+        return sum((1 + len(unseen) * (lang == truth)) * math.log(of[lang]) for truth, of in unseen for lang in of)
+
+    model = fit_language_model(table, training)
+    expected = [[weight((feature, lang)) for lang in SYLLABLES] for feature in range(1 << training.feature_bits)]
+    np.testing.assert_allclose(model.weights[model.rows], expected, atol=1e-4)
+    assert model.temperature == max(TEMPERATURES, key=softened_likelihood)
+
+
+def test_a_tie_goes_to_the_first_name_and_repeated_rows_stay(spark, model):
+    undecided = model.with_weights(np.zeros_like(model.weights))
+    found = identify_language(documents(spark, [(1, "words")] * 2), undecided).collect()
+    assert list(map(tuple, found)) == [(1, "aa", pytest.approx(1 / 3))] * 2
+
+
+def test_a_hundred_languages_keep_all_feature_bits_in_a_sparse_model(spark):
     # Made-up languages, each with six characters of its own.
     alphabets = {f"l{n}": " ".join(chr(0x4E00 + 6 * n + step) for step in range(6)) for n in range(100)}
     rows = [(n, prose(n, 20, letters), lang) for lang, letters in alphabets.items() for n in range(5)]
     model = fit_language_model(documents(spark, rows, COLUMNS), Training(epochs=1))
     unseen = documents(spark, [(0, prose(9, 20, letters), lang) for lang, letters in alphabets.items()], COLUMNS)
-    assert model.weights.size <= MAX_WEIGHTS
+    assert model.weights.size <= MAX_WEIGHTS and model.weights[1:].any(axis=1).all()
+    assert len(model.rows) == 1 << Training().feature_bits
     assert identify_language(unseen, model, keep=["lang"]).where("lang = lang_pred").count() == 100
 
 
