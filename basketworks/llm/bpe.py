@@ -7,16 +7,16 @@
 4. **Reassemble** the documents by position.
 
 As rows of their own, the words and positions would be several times the size of the corpus. They travel as one
-compressed list per block and shard instead. A task holds one block, or the distinct words of one shard; there are as
-many shards as shuffle partitions.
+compressed list per block and shard instead. A task holds one block, or the distinct words of one shard; the shards
+grow in number with the corpus.
 """
 
-import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ from basketworks.llm.vocabulary import Vocabulary
 from basketworks.workspace import save_bucketed, shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
+SHARD_BYTES = 64 << 20
 _IDS_PER_JOIN = 1 << 19
-_STEM_BYTES, _N_BANDS = 7, 64
 # No UTF-8 text holds this byte.
 _BETWEEN_WORDS = b"\xff"
 _BLOCKS = "doc_ids array<long>, text_bounds binary, slots binary, requests array<struct<shard: int, words: binary>>"
@@ -42,9 +42,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
     Null and empty texts have no ids. Rows are told apart by position, so null and repeated ids need no care.
     """
-    spark = docs.sparkSession
-    shared, n_shards = spark.sparkContext.broadcast(vocabulary), shuffle_partitions(spark)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    shared, n_shards = docs.sparkSession.sparkContext.broadcast(vocabulary), _n_shards(texts)
     exploded = texts.mapInArrow(lambda batches: _explode(batches, shared.value, n_shards, block_bytes), _BLOCKS)
     blocks = save_bucketed(exploded.withColumn("block", F.monotonically_increasing_id()), "block", n_shards)
 
@@ -83,11 +82,10 @@ def _unpacked(packed: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.decompress, packed)), "<i4")
 
 
-def _shards(words: np.ndarray, n_shards: int) -> np.ndarray:
-    """Words with one stem compress well together, so their own hash deals them over just one band of the shards."""
-    stems = (word[: max(_STEM_BYTES, len(word) - _STEM_BYTES)] for word in words)
-    by_stem, by_word = (np.fromiter(map(zlib.crc32, keys), np.int64, len(words)) for keys in (stems, words))
-    return (by_stem + by_word % -(-n_shards // _N_BANDS)) % n_shards
+def _n_shards(texts: DataFrame) -> int:
+    """Enough that a shard's words fit a task even if no word of the corpus is repeated."""
+    [(n_bytes,)] = texts.agg(F.sum(F.octet_length("text"))).collect()
+    return max(shuffle_partitions(texts.sparkSession), -(-(n_bytes or 0) // SHARD_BYTES))
 
 
 def _explode(
@@ -97,7 +95,7 @@ def _explode(
     for block in text_blocks(batches, size):
         pretokens = vocabulary.splitter.split(block["text"])
         words = pretokens.words.to_numpy(zero_copy_only=False)
-        shards = _shards(words, n_shards)
+        shards = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % n_shards
         order = np.argsort(shards, kind="stable")
         asked, firsts = np.unique(shards[order], return_index=True)
         lists = (zstandard.compress(_BETWEEN_WORDS.join(part)) for part in np.split(words[order], firsts[1:]))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -122,3 +123,11 @@ def test_the_sample(spark, sample_dir, library_ids, library_count):
         assert tuple(trips[doc_id]) == (doc_id, len(ids), *digests)
         assert counts[doc_id][:4] == (doc_id, len(text.encode()), n_tokens, n_tokens > 512)
         assert library_count(text[: counts[doc_id].chars_within_limit]) <= 512
+
+
+def test_distinct_words_with_one_stem_are_dealt_evenly_over_the_shards():
+    stamps = pa.record_batch({"doc_id": [1], "text": [" ".join(f"2021112{n:07}" for n in range(20_000))]})
+    vocabulary = read_vocabulary(tokenizer_file(queries.ENGLISH_VOCABULARY))
+    [block] = bpe._explode([stamps], vocabulary, 64, bpe.BLOCK_BYTES)
+    sizes = [len(zstandard.decompress(request["words"])) for request in block["requests"][0].as_py()]
+    assert len(sizes) == 64 and max(sizes) < 1.5 * min(sizes)
