@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketworks.llm.columns import per_document, whole_text
-from basketworks.operators.skew import lookup_join
-from basketworks.workspace import save_table
+from basketworks.llm.columns import per_document
+from basketworks.llm.sections import SECTION_TURNS, gather_sections
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
-TURNS_PER_SECTION = 1024
 PART_CHARS = 1 << 22
 
 _CONTROL = r"#(?=## )|<(?=/turn>)"
@@ -75,29 +73,19 @@ def render_turn(role: str, text: str) -> str:
 
 
 def format_conversations(
-    turns: DataFrame, loss_role: str = "assistant", section_turns: int = TURNS_PER_SECTION, part_chars: int = PART_CHARS
+    turns: DataFrame, loss_role: str = "assistant", section_turns: int = SECTION_TURNS, part_chars: int = PART_CHARS
 ) -> DataFrame:
     """Format rows (conv_id, turn, role, text) as (conv_id, section, part, is_whole, formatted, loss_spans).
 
     `loss_spans` are the code point ranges of `formatted` that hold the texts of `loss_role`. A conversation is normally
-    one row, marked `is_whole`. A very long one is spread over tasks in sections of `section_turns` turn numbers, and
+    one row, marked `is_whole`. A very long one is spread over tasks in sections of at most `section_turns` turns, and
     cut between turns after `part_chars` characters; its rows follow each other in the order of (section, part).
 
-    Null roles and texts are empty. Null turns come last, equal turns sort by role and text, and repeated rows are all
-    kept. Rows with a null `conv_id` form one conversation.
+    Null roles and texts are empty. Null turns come last, equal turns sort as in `gather_sections`, and repeated rows
+    are all kept. Rows with a null `conv_id` form one conversation.
     """
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / section_turns).cast("long").alias("section"),
-        "turn",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
-    split = rows.where("section IS DISTINCT FROM 0").selectExpr("conv_id", "true AS is_split").distinct()
-    marked = lookup_join(rows, save_table(split), ["conv_id"], spread_by="turn", how="left")
-    order = ("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-    in_order = marked.repartition("conv_id", "section").sortWithinPartitions(*order).drop("turn")
-    return _map_rows(in_order, lambda source: _render(source, loss_role, part_chars), _PARTS)
+    sections = gather_sections(turns, null_turns_first=False, section_turns=section_turns).together()
+    return _map_rows(sections, lambda source: _render(source, loss_role, part_chars), _PARTS)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -135,18 +123,18 @@ def _map_rows(rows: DataFrame, function: Callable, returns: str) -> DataFrame:
 
 
 def _render(rows: Iterator[dict], loss_role: str, part_chars: int) -> Iterator[tuple]:
-    for (conv_id, section, is_split), turns in groupby(rows, key=itemgetter("conv_id", "section", "is_split")):
+    for conv_id, section, is_only, turns in map(itemgetter("conv_id", "section", "is_whole", "turns"), rows):
         for part, source in enumerate(_parts(turns, part_chars)):
             formatted = "".join(render_turn(role, text) for role, text in source)
             recovered = parse(formatted) or []
             if [turn[:2] for turn in recovered] != source:
                 raise AssertionError("turns that parse back alone must parse back together")
-            is_whole = conv_id is not None and not is_split and part == 0 and len(formatted) < part_chars
+            is_whole = is_only and len(source) == len(turns)
             loss_spans = [turn.span for turn in recovered if turn.role == loss_role]
             yield conv_id, section, part, is_whole, formatted, loss_spans
 
 
-def _parts(rows: Iterator[dict], part_chars: int) -> Iterator[list[tuple[str, str]]]:
+def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[list[tuple[str, str]]]:
     turns, size = [], 0
     for row in rows:
         if size >= part_chars:

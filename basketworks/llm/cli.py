@@ -19,6 +19,7 @@ COMMANDS = (
     queries.packed_documents,
     queries.training_sequences,
     queries.chat_texts,
+    queries.chat_round_trip,
     queries.repaired_conversations,
     queries.infilling_texts,
     queries.infilling_round_trip,

@@ -33,8 +33,8 @@ def repair_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS) -
     and `cost` is their price; of equally cheap audits the first in ASCII order is taken. `roles`, `faults` and
     `turn_numbers` describe the turns as they were. A role counts by its first character.
 
-    Null roles and texts are empty. Null turns come first, and equal turns sort by role and text. A repeated row is a
-    duplicate. Rows with a null `conv_id` form one conversation. The result does not depend on `section_turns`.
+    Null roles and texts are empty. Null turns come first, and equal turns sort as in `gather_sections`. A repeated row
+    is a duplicate. Rows with a null `conv_id` form one conversation. The result does not depend on `section_turns`.
     """
     whole, split = gather_sections(turns, null_turns_first=True, section_turns=section_turns)
     aligner = Aligner()

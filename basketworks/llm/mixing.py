@@ -82,8 +82,8 @@ def mix_sources(
     # As a struct, the key also joins where the source is null.
     key = F.struct(_source()).alias("key")
     rates = source_rates(docs, weights, size, mixture).select(key, "source_size", "target", "rate")
-    bits = F.xxhash64(F.lit(mixture.seed), "doc_id", _source(), _size(size))
-    rows = docs.select(carried(keep), key, _size(size), (F.shiftrightunsigned(bits, 11) / 2**53).alias("draw"), origin())
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", _source(), _size(size)), 11) / 2**53
+    rows = docs.select(carried(keep), key, _size(size), draw.alias("draw"), origin())
     rated = lookup_join(rows, rates, ["key"], spread_by="origin")
 
     sure = F.floor("rate")

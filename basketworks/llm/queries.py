@@ -105,6 +105,11 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def chat_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation formatted and parsed again, as counts and the SHA-256 of its turns and of its loss text."""
+    return chat.read_back(chat_texts(spark, data_dir))
+
+
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with alternating roles and without blank or duplicate turns, and the edits that made it so."""
     return conversation_repair.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
@@ -158,7 +163,11 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of `packing_manifest` with their token ids."""
+    return packing.assemble_sequences(packing.pack(_pieces(docs, tokenizer_dir)))
+
+
 def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 1,024 token ids, each with the pieces it is made of."""
-    pieces = _pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return packing.assemble_sequences(packing.pack(pieces))
+    return packed_sequences(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)

@@ -5,7 +5,7 @@ import hashlib
 from hypothesis import given
 from hypothesis import strategies as st
 
-from basketworks.llm import chat
+from basketworks.llm import chat, queries
 from tests.llm.samples import ODD_TEXTS, TINY_BATCHES, by_id, documents, settings
 
 COLUMNS = "conv_id long, turn long, role string, text string"
@@ -52,12 +52,20 @@ def test_odd_rows_and_a_conversation_in_many_parts(spark):
     with settings(spark, TINY_BATCHES):
         formatted = chat.format_conversations(documents(spark, rows[::-1], COLUMNS), section_turns=10, part_chars=100)
         assert formatted.where("conv_id = 1 AND section = 1 AND part = 1").count() == 1
-        assert [row.conv_id for row in formatted.where("is_whole").collect()] == [2]
+        assert {row.conv_id for row in formatted.where("is_whole").collect()} == {2, 3, None}
         found = by_id(chat.read_back(formatted))
     assert found[1][1:5] == digests(long)
     assert found[2][1:5] == found[3][1:5] == digests(short)
     assert found[None][1:5] == digests([row[1:] for row in odd])
 
 
+def test_the_sample_reads_back_as_its_source(spark, sample_dir):
+    conversations = {}
+    for row in queries.read_corpus_table(spark, sample_dir, "conversations").orderBy("turn").collect():
+        conversations.setdefault(row.conv_id, []).append((row.role, row.text))
+    found = {row.conv_id: row[1:5] for row in queries.chat_round_trip(spark, sample_dir).collect()}
+    assert found == {conv_id: digests(turns) for conv_id, turns in conversations.items()}
+
+
 def test_an_empty_table(spark):
     assert chat.read_back(chat.format_conversations(documents(spark, [], COLUMNS))).collect() == []

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.llm import host_quality, language, packing, simhash, suffix_dedup
+from basketworks.llm import chat, conversation_repair, host_quality, language, mixing, packing, simhash, suffix_dedup
 from basketworks.operators.skew import SLICE_ROWS_SETTING
 from basketworks.session import build_session
 from basketworks.workspace import save_table
@@ -22,7 +22,8 @@ N_ROWS = 2000
 
 def fit_one_language(docs: DataFrame) -> int:
     texts = docs.select(F.concat(F.lit("text "), F.monotonically_increasing_id().cast("string")).alias("text"), "lang")
-    training = language.Training(feature_bits=5, texts_per_language=20, epochs=1)
+    # All texts are within the default bound on the sample. Shards are scaled down with the table.
+    training = language.Training(feature_bits=5, texts_per_shard=N_ROWS // 10, epochs=1)
     return len(language.fit_language_model(save_table(texts), training).languages)
 
 
@@ -35,6 +36,23 @@ def rows_cut(docs: DataFrame) -> int:
     return suffix_dedup.remove_repeated_passages(docs).where("n_removed_words = 50").count()
 
 
+def one_turn_number(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("doc_id AS conv_id", "0 AS turn", "'user' AS role", "text")
+
+
+def turns_formatted(docs: DataFrame) -> int:
+    return chat.read_back(chat.format_conversations(one_turn_number(docs), section_turns=50)).first().n_turns
+
+
+def duplicate_turns(docs: DataFrame) -> int:
+    repaired = conversation_repair.repair_conversations(one_turn_number(docs), section_turns=50)
+    return conversation_repair.repair_report(repaired).first().duplicate
+
+
+def copies_mixed(docs: DataFrame) -> int:
+    return len(mixing.mix_sources(docs, mixing.cycled_weights(docs, [1])).collect())
+
+
 # What is run on one row that is repeated N_ROWS times, and the figure that it must give.
 CASES = {
     "language": (fit_one_language, 1),
@@ -43,6 +61,9 @@ CASES = {
     "groups": (lambda docs: simhash.near_duplicate_groups(docs).where("component_id = 7").count(), N_ROWS),
     "survivors": (lambda docs: len(simhash.drop_near_duplicates(docs).collect()), 1),
     "passages": (rows_cut, N_ROWS),
+    "chat": (turns_formatted, N_ROWS),
+    "repair": (duplicate_turns, N_ROWS - 1),
+    "mixing": (copies_mixed, N_ROWS),
 }
 
 
@@ -50,8 +71,6 @@ def run_cases(folder: Path) -> None:
     """Run every case in a session of its own process, since an event log can only be asked for at the start."""
     settings = {
         SLICE_ROWS_SETTING: "20",
-        # By default Spark stops limiting a window before its shuffle at 1,000 rows, which real samples exceed.
-        "spark.sql.optimizer.windowGroupLimitThreshold": "10",
         "spark.sql.files.maxPartitionBytes": "1m",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(folder),
