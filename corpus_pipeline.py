@@ -2,13 +2,20 @@
 
 Each of the `STAGES` takes (spark, docs, sf_dir) and works on everything the one before it kept. All but the last return
 the columns they were given. Null texts go in the first stage; nulls elsewhere, repeated rows, further columns of any
-name and an empty table are all accepted.
+name and an empty table are all accepted. Every stage works on whole texts, however long.
+
+    python corpus_pipeline.py --data-dir data --output-dir out
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.llm import host_quality, language, queries, simhash, suffix_dedup
+from basketworks.session import build_session
+from basketworks.sinks.folders import publish, published_path, read_published
 from basketworks.workspace import save_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -17,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or no language that is more likely than not.
 
-    Without any label to learn from, only the first of these rules can apply.
+    A score of exactly one half keeps a document. Without any label to learn from, only the first rule can apply.
     """
     model = language.fit_language_model(docs.where(~queries.is_held_out()))
     if not model.languages:
@@ -49,7 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1,024."""
+    """Place every document's tokens in sequences of 1,024. Equally long pieces are seated by their hashes."""
     return queries.packing_manifest(docs)
 
 
@@ -68,3 +75,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def deliver(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Publish the cleaned `documents` and their packed `sequences`, with token ids, and return the latter.
+
+    The earlier stages are published under `stages`. What is published already is not computed again, so a run that was
+    stopped resumes after its last finished stage. For other documents, give another output folder.
+    """
+
+    def once(name: str, stage: Callable, docs: DataFrame) -> DataFrame:
+        path = f"{output_dir}/{name}"
+        if published_path(spark, path) is None:
+            publish(stage(spark, docs, data_dir), path)
+        return read_published(spark, path)
+
+    *filters, (_, last_cleaning), _ = STAGES
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    for name, stage in filters:
+        docs = once(f"stages/{name}", stage, docs)
+    return once("sequences", _sequences_with_ids, once("documents", last_cleaning, docs))
+
+
+def _sequences_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return queries.packed_sequences(docs)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=deliver.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output-dir", required=True, help="folder for the results of all stages")
+    options = parser.parse_args(argv)
+    deliver(build_session(), options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -51,3 +51,23 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
 
 def test_an_empty_table(spark):
     assert judge_by_host(documents(spark, [], COLUMNS)).collect() == []
+
+
+def test_rates_and_verdicts_equal_a_plain_beta_binomial_model(spark):
+    rng = np.random.default_rng(4)
+    sizes = rng.integers(1, 60, 40)
+    failures = rng.binomial(sizes, rng.beta(0.6, 1.0, 40))
+    rows = [(0, prose(n, 9 if n < failures[host] else 60), str(host)) for host in range(40) for n in range(sizes[host])]
+
+    mean, noise = np.mean(failures / sizes), np.mean(1 / sizes)
+    between_hosts = (np.var(failures / sizes, ddof=1) - mean * (1 - mean) * noise) / (1 - noise)
+    strength = max(mean * (1 - mean) / between_hosts - 1, 2)
+    alpha, beta = failures + mean * strength, sizes - failures + (1 - mean) * strength
+    rates = alpha / (alpha + beta)
+    rejected = rates - 2 * np.sqrt(alpha * beta / (alpha + beta) ** 2 / (alpha + beta + 1)) > max(0.5, mean)
+
+    found = judge_by_host(documents(spark, rows, COLUMNS), keep=["source"]).collect()
+    assert 0 < rejected.sum() < 20 and len(found) == len(rows)
+    for row in found:
+        assert row.host_rate == pytest.approx(rates[int(row.source)])
+        assert row.kept == (row.n_words == 60 and not rejected[int(row.source)])

@@ -1,5 +1,13 @@
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from basketworks.llm import language, queries
+from basketworks.llm.vocabulary import tokenizer_file
+from basketworks.sinks.folders import read_published
 from basketworks.workspace import save_table
+from tests.faults import Stopped, stop_at
 from tests.llm.samples import documents, prose
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -41,6 +49,32 @@ def test_each_stage_removes_what_it_is_for_and_leaves_clean_documents_alone(spar
     assert all(final[n] == (texts[n], len(texts[n])) for n in [*clean, 25])
 
 
+def test_a_stopped_delivery_resumes_and_its_sequences_spell_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    passage, very_long = prose(50, 60), prose(51, 60_000)
+    cleaned = {n: prose(n, 90) for n in range(6)} | {6: f"{very_long} {passage}"}
+    rows = [(n, text, "en", "good", len(text)) for n, text in (cleaned | {7: f"{passage} {prose(7, 70)}"}).items()]
+    documents(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    with stop_at(queries, "packed_sequences"), pytest.raises(Stopped):
+        corpus_pipeline.deliver(spark, str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with stop_at(language, "fit_language_model"):
+        corpus_pipeline.main(["--data-dir", str(tmp_path), "--output-dir", f"{tmp_path}/out"])
+
+    texts = dict(read_published(spark, f"{tmp_path}/out/documents").select("doc_id", "text").collect())
+    assert texts == cleaned | {7: prose(7, 70)}
+    tokenizer, pieces = Tokenizer.from_file(str(tokenizer_file(queries.ENGLISH_VOCABULARY))), {n: [] for n in texts}
+    for row in read_published(spark, f"{tmp_path}/out/sequences").collect():
+        for offset, length, doc_id in row.pieces:
+            pieces[doc_id].append(np.frombuffer(row.ids, "<u4")[offset : offset + length].tolist())
+    for doc_id, text in texts.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_OF_DOCUMENT]
+        while pieces[doc_id]:
+            piece = max((piece for piece in pieces[doc_id] if ids[: len(piece)] == piece), key=len)
+            pieces[doc_id].remove(piece)
+            ids = ids[len(piece) :]
+        assert ids == []
+
+
 def test_an_empty_table(spark):
     assert stage_results(spark, documents(spark, [], COLUMNS)) == [[]] * len(corpus_pipeline.STAGES)
 
