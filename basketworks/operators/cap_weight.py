@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from basketworks.functions.dates import is_among, month_start
 from basketworks.functions.returns import by_date, cumulative, or_zero, simple_return
 from basketworks.operators.histories import member_rows, pack
-from basketworks.operators.holdings import in_force
 from basketworks.operators.skew import narrow_join, with_slices
 from basketworks.operators.timelines import pack_timelines, value_on
 from basketworks.operators.trading_calendar import day_number, on_days
@@ -52,7 +51,7 @@ def usable_reports(snapshots: DataFrame, days: DataFrame) -> DataFrame:
 
 def member_days(spells: DataFrame, histories: DataFrame) -> DataFrame:
     """One row per theme, date and member in force whose history has that date."""
-    return member_rows(spells, histories).where(in_force()).drop("valid_from", "valid_to")
+    return member_rows(spells, histories, as_spells=True)
 
 
 def total(amount: str) -> Column:
@@ -71,7 +70,7 @@ def weighted_members(spells: DataFrame, histories: DataFrame, theme_cap: Column,
     basket_days = member_days(sliced, histories.select(*STOCK_DAY, *summed)).groupBy(basket, "trade_date")
     caps = pack_timelines(basket_days.agg(theme_cap.alias("cap")), "basket", "cap")
     timelines = caps.selectExpr("basket.theme", "explode(sequence(0, basket.n_slices - 1)) AS slice", "timeline")
-    days = member_rows(sliced, histories, materialize(timelines)).where(in_force())
+    days = member_rows(sliced, histories, materialize(timelines), as_spells=True)
     weighted = days.select("theme", *histories.columns, (F.col("market_cap") / value_on("trade_date")).alias("weight"))
     return weighted.where(F.col("weight").isNotNull())
 

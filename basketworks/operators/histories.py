@@ -39,25 +39,40 @@ def _unpack(joined: DataFrame, histories: DataFrame) -> DataFrame:
     return joined.select(*kept, F.inline(F.arrays_zip(*arrays)))
 
 
-def member_histories(members: DataFrame, histories: DataFrame) -> DataFrame:
+def _within_spells(joined: DataFrame, histories: DataFrame) -> DataFrame:
+    """Cut each history to the dates from its member's `valid_from` up to, but not including, `valid_to`."""
+    n_before = F.size(F.filter("trade_date", lambda day: day < F.col("valid_from")))
+    n_after = F.size(F.filter("trade_date", lambda day: day >= F.col("valid_to")))
+    counted = joined.withColumns({"_before": n_before, "_after": F.when(F.isnull("valid_to"), 0).otherwise(n_after)})
+    start, length = F.col("_before") + 1, F.size("trade_date") - F.col("_before") - F.col("_after")
+    cut = {name: F.slice(name, start, length) for name in histories.columns if name != "code"}
+    return counted.withColumns(cut).drop("_before", "_after", "valid_from", "valid_to")
+
+
+def member_histories(members: DataFrame, histories: DataFrame, as_spells: bool = False) -> DataFrame:
     """Give each member its stock's history, if there is one, and gather the members by (theme, slice).
 
     Members come in code order, so sums do not depend on the order of arrival and equal baskets get equal results.
+    With `as_spells`, only the part of a history during which its member is in force makes that journey.
     """
     if "slice" in members.columns:
         joined = salted_join(members, histories, ["code"], spread_by="theme")
     else:
         joined = sliced_join(members, histories, key="code", group="theme")
+    if as_spells:
+        joined = _within_spells(joined, histories)
     return spread(joined, "theme", "slice").sortWithinPartitions("theme", "slice", "code")
 
 
-def member_rows(members: DataFrame, histories: DataFrame, per_slice: DataFrame | None = None) -> DataFrame:
+def member_rows(
+    members: DataFrame, histories: DataFrame, per_slice: DataFrame | None = None, as_spells: bool = False
+) -> DataFrame:
     """One row per member and date of its history, laid out for aggregating by theme.
 
     A theme's rows arise in one task, or in one per slice, so an aggregate by theme and date is all but finished
     before its shuffle. `per_slice` has one row per (theme, slice), which is attached there and travels only once.
     """
-    gathered = member_histories(members, histories)
+    gathered = member_histories(members, histories, as_spells)
     return _unpack(gathered if per_slice is None else gathered.join(per_slice, ["theme", "slice"], "left"), histories)
 
 

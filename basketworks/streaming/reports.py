@@ -15,8 +15,9 @@ from basketworks.workspace import materialize
 class DailyReturnStream(TableStream):
     """Appends the cap-weighted returns of each arriving date to `daily_returns`, and logs the rejected themes.
 
-    Weights need a whole day, so a batch must hold whole dates and come after their prices. Dates may come out of
-    order or twice. The holdings are read once; restart the stream after a review.
+    Weights need a whole day, so a batch must hold whole dates and come after their prices; where that cannot be
+    promised, use `TwoFeedReturnStream`. Dates may come out of order or twice. The holdings are read once; restart the
+    stream after a review.
     """
 
     name = "daily_returns"
