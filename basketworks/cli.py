@@ -121,6 +121,7 @@ JOBS = (
     daily_returns.daily_update_job,
     daily_returns.bulk_return_load_job,
     daily_returns.return_backfill_job,
+    shared_store.name_return_store,
     shared_store.return_catalog_job,
     shared_store.concurrent_load_job,
     closes.price_upsert_job,

@@ -48,6 +48,11 @@ def theme_months(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(THEME_MONTHS, args={"table": table})
 
 
+def name_return_store(spark: SparkSession, output_dir: str, table: str) -> None:
+    """Enter an output folder's `daily_returns` in the session's catalog as `table`, without loading anything."""
+    AppendTable(spark, output_dir, RETURN_STORE).name_as(table)
+
+
 def return_catalog_job(
     spark: SparkSession,
     data_dir: str,

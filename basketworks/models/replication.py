@@ -43,13 +43,13 @@ def replicating_baskets(
     equal weights on the closest members, and is never lower. A member's return is 0 on the dates its history lacks.
     """
     if not 1 <= n_stocks <= MAX_STOCKS or elimination < 2:
-        raise ValueError(f"a basket has from 1 to {MAX_STOCKS} stocks, and a round must at least halve the field")
+        raise ValueError(f"a basket has from 1 to {MAX_STOCKS} stocks, and a group must eliminate at least half")
     histories = save_table(histories)
     sizes = theme_sizes(members).withColumn("n_groups", F.ceil(F.col("n_members") / (2 * n_stocks * elimination)))
     themes = save_table(pack(equal_weight.theme_returns(members, histories), "ret", key="theme").join(sizes, "theme"))
     entrants, winners = members, None
     while True:
-        played = save_table(_play_round(themes, entrants, histories, n_stocks))
+        played = save_table(_play_heats(themes, entrants, histories, n_stocks))
         final = played.where("n_groups = 1").drop("n_groups", "closest")
         winners = final if winners is None else winners.unionByName(final)
         themes = themes.where("n_groups > 1").withColumn("n_groups", F.ceil(F.col("n_groups") / elimination))
@@ -58,7 +58,7 @@ def replicating_baskets(
         entrants = played.where("n_groups > 1").selectExpr("theme", "explode(array_union(codes, closest)) AS code")
 
 
-def _play_round(themes: DataFrame, entrants: DataFrame, histories: DataFrame, n_stocks: int) -> DataFrame:
+def _play_heats(themes: DataFrame, entrants: DataFrame, histories: DataFrame, n_stocks: int) -> DataFrame:
     sized = salted_join(entrants, themes.select("theme", "n_groups"), ["theme"], spread_by="code")
     drawn = sized.select("theme", "code", F.pmod(F.xxhash64("code"), "n_groups").alias("group"))
     described = salted_join(save_table(drawn), histories, ["code"], spread_by="theme", how="left")

@@ -21,7 +21,7 @@ from basketworks.sources.schemas import DATE, INT, STRING, columns
 from basketworks.workspace import shuffle_partitions
 
 HISTORIES = columns(code=STRING, first_date=DATE, last_date=DATE, days=DELIVERED_DAYS, **{VERSION: INT})
-BUCKETS = "_BUCKETS"
+BUCKETS, STARTED = "_BUCKETS", "_STARTED"
 # The versions are merged into one when a study would have to open more files than this in each bucket.
 MAX_LIVE_VERSIONS = 20
 
@@ -29,7 +29,8 @@ MAX_LIVE_VERSIONS = 20
 class PriceHistoryTable:
     """The table at `path`, created if missing with `n_buckets`, by default one per shuffle partition.
 
-    The buckets are a study's tasks and cannot change later, so size them for the market that is expected.
+    The buckets are a study's tasks and cannot change later, so size them for the market that is expected. The table
+    has one writer at a time, and any number of readers.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
@@ -92,6 +93,8 @@ class PriceHistoryTable:
 
     def _write_version(self, histories: DataFrame) -> int:
         number = self.folder.next_version()
+        # Spark also commits the task files that a killed write left behind. They must not carry a later write's number.
+        self.folder.mark_version(number, STARTED)
         first, last = (F.element_at("days.trade_date", end) for end in (1, -1))
         histories.sparkSession.sql(
             f"INSERT INTO {self.entry.name} PARTITION ({VERSION} = {number}) SELECT * FROM {{rows}}",

@@ -41,10 +41,10 @@ def stop_at(owner: type, method: str, after: int = 0) -> Iterator[None]:
     """Let `after` calls of a method through, and stop at the next."""
     original, calls = getattr(owner, method), count()
 
-    def stopping(*arguments):
+    def stopping(*arguments, **options):
         if next(calls) >= after:
             raise Stopped
-        return original(*arguments)
+        return original(*arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, stopping)

@@ -95,3 +95,5 @@ def test_the_job_equals_its_sql_and_other_loads_keep_its_name_current(spark, sam
 
     filled = daily_returns.return_backfill_job(spark, sample_dir, str(tmp_path), start=day("2021-12-01"))
     assert_same_table(by_name(spark, name), filled.drop("is_new"))
+    shared_store.name_return_store(spark, str(tmp_path), f"{name}_too")
+    assert_same_table(by_name(spark, f"{name}_too"), filled.drop("is_new"))

@@ -81,7 +81,7 @@ def test_one_more_near_copy_barely_moves_the_scores(spark):
 
 
 @pytest.mark.parametrize("n_themes", [100, 800])
-def test_themes_that_share_two_popular_stocks_cost_linear_work(spark, n_themes):
+def test_the_first_pass_is_linear_for_themes_that_share_two_popular_stocks(spark, n_themes):
     baskets = {f"t{i}": {"x", "y", f"a{i}", f"b{i}", f"c{i}"} for i in range(n_themes)}
     n_rows = suggestions.nominations(overlap.MemberSets(as_members(spark, baskets)), 10).count()
     assert n_rows <= n_themes * (suggestions.N_HASHES + 1) * (5 + 10)

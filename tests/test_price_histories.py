@@ -1,9 +1,10 @@
 """The stored price histories give the studies the same prices as the raw feed, without moving them."""
 
+import shutil
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.jobs import results_sql, studies
@@ -103,6 +104,17 @@ def test_a_stopped_delivery_does_not_count_and_compaction_changes_no_close(spark
     assert_rows(table.closes().select("code", "close"), [("a", 5.0), ("b", 2.0)])
 
 
+def test_the_task_files_of_a_killed_write_never_count(spark, tmp_path):
+    table, today = PriceHistoryTable(spark, f"{tmp_path}/table", n_buckets=1), day("2021-11-24")
+    PriceHistoryTable(spark, f"{tmp_path}/killed", n_buckets=1).extend(frame(spark, PRICES, [price("a", today, 9.0)]))
+    with stop_at(SparkSession, "sql"), pytest.raises(Stopped):
+        table.extend(frame(spark, PRICES, [price("a", today, 9.0)]))
+    left_behind = tmp_path / "table/_temporary/0/task_202101010000_0001_m_000000/version=1"
+    shutil.copytree(tmp_path / "killed/version=1", left_behind, ignore=shutil.ignore_patterns("_*", ".*"))
+    table.extend(frame(spark, PRICES, [price("a", today, 5.0)]))
+    assert_rows(table.closes().select("code", "close"), [("a", 5.0)])
+
+
 def test_a_wrong_path_or_number_of_buckets_is_refused(spark, history_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         PriceHistoryTable.existing(spark, str(tmp_path / "typo"))

@@ -59,7 +59,7 @@ def test_the_baskets_beat_the_baseline_and_come_near_the_best_of_all(spark, larg
     assert 0 < best and sum(row.tracking_error for row in small) < 1.02 * best
 
 
-def test_a_tournament_of_three_rounds_over_an_awkward_market(spark, tmp_path, tiny_slices):
+def test_a_tournament_of_three_levels_over_an_awkward_market(spark, tmp_path, tiny_slices):
     tables, unpriced = awkward_tables(), [f"unpriced {n}" for n in range(30)]
     tables["members"] += [("wide", code) for code in unpriced]
     tables["listing"] += map(listed, unpriced)

@@ -18,12 +18,14 @@ from tests.faults import stop_midway
 def deliver(spark, tmp_path):
     """Land rows of either feed, and let a new stream catch up from the checkpoint."""
 
-    def catch_up(data_dir: str, **feeds: list[tuple]) -> TwoFeedReturnStream:
+    def catch_up(data_dir: str, n_beyond_calendar: int | None = None, **feeds: list[tuple]) -> TwoFeedReturnStream:
         for name, rows in feeds.items():
             (tmp_path / "landing" / name).mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(rows, FEEDS[name]), tmp_path / "landing" / name / f"{uuid.uuid4()}.parquet")
         stream = TwoFeedReturnStream(MarketData(spark, data_dir), str(tmp_path / "output"))
-        stream.start(stream.deliveries(str(tmp_path / "landing"))).awaitTermination()
+        query = stream.start(stream.deliveries(str(tmp_path / "landing")))
+        query.awaitTermination()
+        assert n_beyond_calendar in (None, query.lastProgress.observedMetrics["feeds"].n_beyond_calendar)
         return stream
 
     return catch_up
@@ -36,7 +38,8 @@ def test_a_day_waits_for_either_feed_and_a_correction_restates_two_days(spark, d
     grown = write_market(tmp_path / "grown", holdings=holdings, trading_days=[(friday,), (monday,), (tuesday,)])
 
     reports = [report("a", monday, 300), report("b", monday, 100)]
-    stream = deliver(early, market_snapshots=reports, prices=[price("b", friday, 10.0), price("a", monday, 110.0)])
+    closes = [price("b", friday, 10.0), price("a", monday, 110.0), price("a", day("2030-01-01"), 1.0)]
+    stream = deliver(early, n_beyond_calendar=1, market_snapshots=reports, prices=closes)
     assert_rows(stream.result(), [("T", monday, 2, 1, 1, "no_base", None), ("U", monday, 1, 0, 1, "no_close", None)])
 
     ahead = [price("a", tuesday, 132.0), price("b", tuesday, 12.0)]
