@@ -21,6 +21,8 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
 )
 # Page builders wrap everything in widgets, so that word never decides.
 SUSPECT_WORDS = FURNITURE_WORDS | {"widget"}
+# Suspect words that articles often use in their everyday sense.
+EVERYDAY_WORDS = frozenset("alert comment comments foot header menu notice related share side social widget".split())
 # Words that only say what kind of box something is, or where and whose.
 LAYOUT_WORDS = frozenset(
     """area bar block bottom box btn button buttons col container form icon icons inline inner item items left link
@@ -30,6 +32,8 @@ LAYOUT_WORDS = frozenset(
 TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 # A suspect is furniture if links hold this share of its text.
 SUSPECT_LINK_SHARE = 0.3
+# So is a `div` with fewer characters than this, if it has several links or its suspect word is no everyday one.
+LABEL_CHARS = 200
 
 _NOT_INLINE = TABLE_PARTS | CONTAINERS | PARAGRAPHS
 _PLAIN_WORDS = FURNITURE_WORDS | LAYOUT_WORDS | CONTENT_WORDS | {""}
@@ -64,6 +68,9 @@ class Evidence:
         n_linked, n_all = self.linked[number], self.linked[number] + self.prose[number]
         if n_linked > SUSPECT_LINK_SHARE * n_all or self._n_forms[number]:
             return True
+        if element.tag == "div" and n_all < LABEL_CHARS:
+            if not element.words.isdisjoint(SUSPECT_WORDS - EVERYDAY_WORDS) or self._n_links[number] > 1:
+                return True
         if any(name <= _PLAIN_WORDS and name & FURNITURE_WORDS for name in element.names):
             return not (self._is_named_after_heading(number) and self._text_goes_on(number))
         is_comment = not element.words.isdisjoint(COMMENT_WORDS)
@@ -85,6 +92,10 @@ class Evidence:
     def _n_forms(self) -> list[int]:
         return totals(self.elements, [element.tag == "form" for element in self.elements])
 
+    @cached_property
+    def _n_links(self) -> list[int]:
+        return totals(self.elements, [element.tag == "a" for element in self.elements])
+
     @cached_property
     def _openings(self) -> dict[int, Run]:
         """The first run in each element that has text."""

@@ -70,6 +70,9 @@ INSERTS = {
     "<section><header><h2>Part two</h2></header><p>Text</section>": ["Part two", "Text"],
     "<table><tr><td>By<td><a href=1>one firm</a>, <a href=2>another</a></table>": ["By", "one firm, another"],
     "<div class='xy-related'><h3>More</h3><a href=1>Another story</a></div>": [],
+    **{f"<div class={name}>Buy now</div>": [] for name in ("advert-300x250", "xy-ad-123", "newsletter-cta")},
+    "<div class=xy-share><h3>Please share this:</h3><a href=1>A</a> <a href=2>B</a></div>": [],
+    f"<div class=share-price>12</div><div class=cookie-recipe>{LONG}</div>": ["12", LONG],
     "<div class=acme-newsletter><p>Join our list<form><input></form></div>": [],
     f"<div class=ad-container><p>{LONG}</div><p class=cookie-notice>Accept": [],
     f"<table><tr><td>{MENU}<td>{MENU}</table>": [],
