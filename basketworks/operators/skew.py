@@ -132,7 +132,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
 
 
 def narrow_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """`salted_join` without the counting pass, for a `one` so narrow that every row of it is simply copied."""
+    """`salted_join` for a `one` so narrow that a small session can simply copy every row of it to each slice.
+
+    That saves the counting pass. With more shuffle partitions than `NARROW_SLICES`, so few slices would leave tasks
+    idle; then the keys are counted, a hot one is sliced by its size, and the partners of the others are not copied.
+    """
+    if shuffle_partitions(many.sparkSession) > NARROW_SLICES:
+        return salted_join(many, one, keys, spread_by, how)
     scattered = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(NARROW_SLICES)))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(NARROW_SLICES - 1))))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from basketworks.operators import histories, ranking, skew, timelines
 from basketworks.operators.equal_weight import theme_series
 from tests.builders import day, frame
 from tests.compare import assert_rows, assert_same_table
+from tests.conftest import TINY_SLICES
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -103,3 +104,31 @@ def test_a_shuffled_join_spreads_a_hot_or_missing_key(spark, key):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert tasks.total() == 400
     assert max(tasks.values()) < 100
+
+
+@pytest.fixture
+def large_session(spark):
+    """A session with the shuffle partitions of a small cluster, in which nothing is broadcast unasked."""
+    session = spark.newSession()
+    cluster = {"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in (TINY_SLICES | cluster).items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("session_name", ["spark", "large_session"])
+def test_a_narrow_join_equals_a_plain_one(request, session_name, how):
+    session = request.getfixturevalue(session_name)
+    many = frame(session, "id int, grp string", list(enumerate([*"aaaaaaab", *"cccccd", None, None])))
+    one = frame(session, "grp string, label int", [("a", 1), ("a", 2), ("b", 3), ("unused", 4), (None, 5)])
+    assert_same_table(skew.narrow_join(many, one, ["grp"], "id", how), many.join(one, "grp", how))
+
+
+def test_a_narrow_join_spreads_a_hot_key_over_all_tasks_of_a_large_session(large_session):
+    many = large_session.range(6_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS grp")
+    joined = skew.narrow_join(many, large_session.range(-1, 6_000).toDF("grp"), ["grp"], "id")
+    tasks = Counter(task for key, task in joined.select("grp", F.spark_partition_id()).collect() if key == -1)
+    assert tasks.total() == 2_000
+    assert len(tasks) > 3 * skew.NARROW_SLICES
+    assert max(tasks.values()) < 2_000 / skew.NARROW_SLICES
