@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketworks.models.vectors import as_arrays, as_matrix, vector_sum
 from basketworks.operators.skew import lookup_join, salted_join, slice_rows, with_slices
-from basketworks.workspace import materialize, save_table
+from basketworks.workspace import LoopState, materialize
 
 # One task solves a whole theme of up to this many slices: 20,000 members, or about 45 MB, by default.
 SLICES_PER_TASK = 10
@@ -108,6 +108,7 @@ def _solve_wide_themes(members: DataFrame) -> DataFrame:
         return lookup_join(members, state.select("theme", "search.trial"), ["theme"], spread_by="code")
 
     totals = members.groupBy("theme").agg(vector_sum("vector").alias("total"), F.count("*").alias("n_members"))
+    loop = LoopState(members.sparkSession)
     state = materialize(totals.select("theme", start("total", "n_members").alias("search")))
     for _ in range(MAX_STEPS):
         unfinished = state.where("NOT search.done")
@@ -115,7 +116,7 @@ def _solve_wide_themes(members: DataFrame) -> DataFrame:
             break
         partial = with_trial(unfinished).mapInArrow(_partial_sums, "theme string, sums array<double>")
         sums = partial.groupBy("theme").agg(vector_sum("sums").alias("sums")).join(unfinished, "theme")
-        state = save_table(state.where("search.done").union(sums.select("theme", advance("search", "sums"))))
+        state = loop.save(state.where("search.done").union(sums.select("theme", advance("search", "sums"))))
     else:
         raise ArithmeticError("the weights of a wide theme did not converge")
 

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.operators.skew import salted_join
-from basketworks.workspace import materialize, save_table
+from basketworks.workspace import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Given edges as two columns, map each `node` to `root`, the least node of its component. Roots have no row."""
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
-    links = save_table(links.distinct())
+    state = LoopState(edges.sparkSession)
+    links = state.save(links.distinct())
     while not _only_stars(links):
-        links = save_table(_small_star(materialize(_large_star(links))))
+        links = state.save(_small_star(state.save(_large_star(links))))
     return links
 
 

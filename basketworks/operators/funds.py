@@ -15,7 +15,7 @@ from basketworks.functions.returns import by_date, or_zero
 from basketworks.operators.skew import salted_join, spread, with_slices
 from basketworks.operators.timelines import pack_timelines, slot_on, value_at
 from basketworks.operators.trading_calendar import days_between, distinct_days
-from basketworks.workspace import save_table
+from basketworks.workspace import LoopState, save_table
 
 STARTING_CASH = 1e9
 # Share counts are rounded to this many decimals before they are cut off, so that float noise costs no share.
@@ -48,6 +48,7 @@ class TrackingFunds:
         """Each fund's `nav` on every trading date. A step reads one month's legs, and moves one row per slice."""
         days, nav = distinct_days(trades), F.element_at("navs", -1)
         funds = trades.select("theme", "n_slices").distinct().withColumn("navs", F.array(F.lit(float(starting_cash))))
+        state = LoopState(trades.sparkSession)
         for step, day in enumerate(days[:-1], 1):
             slices = funds.withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
             held = slices.join(self.legs.where(F.col("trade_date") == day).drop("n_slices"), ["theme", "slice"], "left")
@@ -55,7 +56,7 @@ class TrackingFunds:
             grown = held.groupBy("theme", "n_slices", "navs").agg(gain.alias("gain"))
             funds = grown.select("theme", "n_slices", F.array_append("navs", nav + F.col("gain")).alias("navs"))
             if step % MONTHS_PER_PLAN == 0:
-                funds = save_table(funds)
+                funds = state.save(funds)
         dated = F.arrays_zip(F.lit(days).cast("array<date>"), "navs")
         return funds.select("theme", F.inline(dated).alias("trade_date", "nav"))
 

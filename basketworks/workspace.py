@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketworks.sinks.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,11 +50,29 @@ def save_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     A table is compressed, and its readers skip the columns they do not need. It also starts again from its real size,
     whereas a checkpoint keeps its plan's estimate, which every join in a loop multiplies until planning stalls.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    return _save_at(rows, new_folder(rows.sparkSession, "table"), partition_by)
+
+
+def _save_at(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     arranged.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class LoopState:
+    """`save_table` for a loop whose passes each need only the one before. It never holds more than two copies."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, new_folder(spark, "loop"))
+        self._n_saved = 0
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Save `rows` and, once they are whole, remove the table that the previous call returned."""
+        saved = _save_at(rows, f"{self._folder.path}/{self._n_saved}")
+        if self._n_saved:
+            self._folder.discard(str(self._n_saved - 1))
+        self._n_saved += 1
+        return saved
 
 
 def save_bucketed(rows: DataFrame, key: str | list[str], n_buckets: int) -> DataFrame:
