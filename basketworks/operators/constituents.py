@@ -25,11 +25,18 @@ QUANTILE_RANK_ERROR = 0.001
 
 
 def _theme_dates(members: DataFrame, timelines: DataFrame) -> DataFrame:
-    """Each theme's `dates`: the array of dates on which any member has a close."""
-    histories = member_histories(members.select("theme", "code"), timelines.select("code", "timeline.dates"))
-    slices = histories.groupBy("theme", "slice").agg(F.flatten(F.collect_list("dates")).alias("dates"))
-    days = slices.select("theme", F.explode(F.array_distinct("dates")).alias("trade_date"))
-    return days.groupBy("theme").agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
+    """Each theme's `dates`: the array of dates on which any member has a close.
+
+    A stock's dates travel as a bitmap, in words of 64 calendar days, and each task merges its themes' words at once.
+    """
+    days = timelines.select("code", F.explode("timeline.dates").alias("day")).withColumn("day", F.unix_date("day"))
+    marks = days.selectExpr("code", "shiftright(day, 6) AS word", "shiftleft(1L, day & 63) AS bits")
+    merged = F.bit_or("bits").alias("bits")
+    held = salted_join(members.select("theme", "code"), marks.groupBy("code", "word").agg(merged), ["code"], "theme")
+    marked = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("bits", bit) == 1)
+    dates = F.transform(marked, lambda bit: F.date_from_unix_date(F.col("word") * 64 + bit))
+    words = held.groupBy("theme", "word").agg(merged).select("theme", dates.alias("dates"))
+    return words.groupBy("theme").agg(F.sort_array(F.flatten(F.collect_list("dates"))).alias("dates"))
 
 
 def aligned_panel(members: DataFrame, closes: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
