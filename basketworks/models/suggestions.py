@@ -2,20 +2,19 @@
 
 This is collaborative filtering by MinHash clustering (Das et al., "Google News Personalization", 2007). Under each of
 several hash functions, a list joins the group of its least member; two lists then meet with a probability equal to
-their overlap. A group is summed up once, as a chart of its stocks, so lists are never paired.
+their overlap. Two functions together make a closer group, in which near copies meet without the crowd around their
+popular stocks. A group is summed up once, as a chart of its stocks, so lists are never paired.
 
-The best sums over a list's charts are found exactly by the threshold algorithm (Fagin et al., "Optimal Aggregation
-Algorithms for Middleware", 2001): the charts are read from the top until no unread stock can be among the best. A list
-with several long, flat charts and no clear favorites may have to read them to the end.
+A stock is scored by the one group that speaks most for it. Whatever stands above it in that group's chart is ranked
+above it too, so a list's n best of all candidates lie within the first n non-members of its charts. Reading just those
+is exact, and takes work in proportion to the input however long and flat the charts are.
 """
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.functions.returns import comparable
 from basketworks.operators.overlap import MemberSets
 from basketworks.operators.ranking import first_rows, with_position
 from basketworks.operators.skew import salted_join, slice_rows, spread
@@ -24,12 +23,10 @@ from basketworks.workspace import materialize, save_table
 N_SUGGESTIONS = 10
 MIN_MEMBERS_TO_HIDE = 5
 N_HASHES = 24
-# Each pass reads this many times further beyond a set's size. That trades passes against rows and changes no result.
-DEEPENING = 16
 
 
 class Groups(NamedTuple):
-    """`seats` puts each set in its groups. `charts` ranks each group's `n_stocks` stocks by `share`, then by code."""
+    """`seats` has each set's `fit` in its groups. `charts` ranks a group's stocks by `n_holders`, then by code."""
 
     seats: DataFrame
     charts: DataFrame
@@ -46,79 +43,62 @@ def hide_middle_members(members: DataFrame) -> DataFrame:
 def suggest_members(members: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
     """Each theme's `n` best candidates among the members of other themes: theme, position, code and score.
 
-    A stock's score is the sum of its shares in all of the theme's `hash_groups`. Copies of a list count as one list.
+    A stock's score is the highest product of fit and share in the theme's `hash_groups`, between 0 and 1. Ties go
+    to the lower code. Copies of a list count as one list.
     """
     sets = MemberSets(members)
-    groups, reach, settled = hash_groups(sets), n, []
-    while True:
-        nominated = save_table(nominations(sets, reach, groups))
-        best = save_table(first_rows(_full_scores(sets, nominated, groups), ["set_id"], [F.desc("score"), "code"], n))
-        unsettled = save_table(_unsettled(nominated, best, n))
-        if n < 1 or unsettled.isEmpty():
-            break
-        settled.append(best.join(unsettled, "set_id", "left_anti"))
-        groups = Groups(save_table(groups.seats.join(unsettled, "set_id", "left_semi")), groups.charts)
-        reach *= DEEPENING
-    best = reduce(DataFrame.unionByName, settled, best)
+    scores = nominations(sets, n).groupBy("set_id", "code").agg(F.max("score").alias("score"))
+    candidates = scores.join(sets.elements, ["set_id", "code"], "left_anti")
+    best = first_rows(candidates, ["set_id"], [F.desc("score"), "code"], n)
     return salted_join(sets.themes, best, ["set_id"], spread_by="theme").select("theme", "position", "code", "score")
 
 
 def hash_groups(sets: MemberSets) -> Groups:
-    """Each set's group under every hash function, and the group of all, which gives every stock a score.
+    """The groups that each set shares with another, and their charts of `n_stocks` places.
 
-    `share` is the part of the group's lists that hold the stock, counting one more list that holds nothing.
+    A stock's share is the part of the group's lists that hold it, counting one more list that holds nothing. `fit` is
+    shared over combined members, both summed over the set's pairings with the group's other lists. One more member in
+    both sums keeps it above 0, so that a list which resembles no other is offered the most popular stocks.
     """
-    least = [F.min(F.xxhash64(F.lit(seed), "code")) for seed in range(N_HASHES)]
-    signatures = sets.elements.groupBy("set_id", "size").agg(F.array(*least, F.lit(0)).alias("groups"))
-    seats = materialize(signatures.select("set_id", "size", F.explode("groups").alias("group_id")))
-    held = salted_join(sets.elements.drop("size"), seats, ["set_id"], spread_by="code", expands=True)
-    counts = materialize(held.groupBy("group_id", "code").agg(F.count("*").alias("n_holders")))
-    sizes = seats.groupBy("group_id").agg(F.count("*").alias("n_lists"))
+    seats = save_table(_seats(sets))
+    places = seats.select("set_id", "group_id")
+    held = salted_join(sets.elements.drop("size"), places, ["set_id"], spread_by="code", expands=True)
+    counts = save_table(held.groupBy("group_id", "code").agg(F.count("*").alias("n_holders")))
     ranked = with_position(counts, ["group_id"], [F.desc("n_holders"), "code"])
-    charts = salted_join(ranked, sizes, ["group_id"], spread_by="code")
-    share = (F.col("n_holders") / (F.col("n_lists") + 1)).alias("share")
-    lengths = counts.groupBy("group_id").agg(F.count("*").alias("n_stocks"))
-    seats = materialize(salted_join(seats, lengths, ["group_id"], spread_by="set_id"))
-    return Groups(seats, save_table(charts.select("group_id", "position", "code", share)))
+    charts = save_table(ranked.withColumnRenamed("group_size", "n_stocks"))
+
+    own = salted_join(held, charts, ["group_id", "code"], spread_by="set_id")
+    overlaps = own.groupBy("set_id", "group_id", "n_stocks").agg(F.sum(F.col("n_holders") - 1).alias("n_shared"))
+    n_combined = F.col("n_entries") + (F.col("n_lists") - 2) * F.col("size") - F.col("n_shared")
+    fit = (F.col("n_shared") + 1) / (n_combined + 1)
+    fitted = seats.join(overlaps, ["set_id", "group_id"]).withColumn("fit", fit)
+    return Groups(save_table(fitted.drop("n_entries", "n_shared")), charts.drop("n_stocks"))
 
 
-def nominations(sets: MemberSets, n: int, groups: Groups | None = None) -> DataFrame:
-    """The top of each of a set's charts, `n` more places than it has members. `groups` may seat only some of the sets.
+def _seats(sets: MemberSets) -> DataFrame:
+    """Each set's group under every hash function and pair of them, and the group of all, which scores every stock.
 
-    `is_edge` marks the last place read of a chart that goes on.
+    A group's `n_lists` have `n_entries` members between them. One with a single list has nothing to offer that list.
     """
-    seats, charts = groups or hash_groups(sets)
+    least = [F.min(F.xxhash64(F.lit(seed), "code")) for seed in range(N_HASHES)]
+    pairs = [F.xxhash64(*both) for both in zip(least[::2], least[1::2], strict=True)]
+    signatures = sets.elements.groupBy("set_id", "size").agg(F.array(*least, *pairs, F.lit(0)).alias("groups"))
+    seats = materialize(signatures).select("set_id", "size", F.explode("groups").alias("group_id"))
+    totals = seats.groupBy("group_id").agg(F.count("*").alias("n_lists"), F.sum("size").alias("n_entries"))
+    return salted_join(seats, totals.where("n_lists > 1"), ["group_id"], spread_by="set_id")
+
+
+def nominations(sets: MemberSets, n: int) -> DataFrame:
+    """The top of each of a set's charts, `n` more places than it has members, with that group's `score`."""
+    seats, charts = hash_groups(sets)
     step = slice_rows(seats.sparkSession)
     depths = seats.withColumn("depth", F.least(F.col("size") + n, "n_stocks"))
     blocks = depths.withColumn("first", F.expr(f"explode(sequence(1L, depth, {step}L))"))
     position = F.expr(f"explode(sequence(first, least(first + {step - 1}, depth)))")
     places = spread(blocks, "set_id", "group_id", "first").withColumn("position", position)
     nominated = salted_join(places, charts, ["group_id", "position"], spread_by="set_id")
-    is_edge = F.expr("position = depth AND depth < n_stocks")
-    return nominated.select("set_id", "group_id", "position", "code", "share", is_edge.alias("is_edge"))
-
-
-def _full_scores(sets: MemberSets, nominated: DataFrame, groups: Groups) -> DataFrame:
-    """Each nominated non-member's `score`: the shares that were read, and those looked up below the charts' edges."""
-    sums = nominated.groupBy("set_id", "code").agg(F.sum("share").alias("share"))
-    read = save_table(sums.join(sets.elements, ["set_id", "code"], "left_anti"))
-    edges = nominated.where("is_edge").select("set_id", "group_id", F.col("position").alias("edge"))
-    wanted = salted_join(read.drop("share"), edges, ["set_id"], spread_by="code", expands=True)
-    below = salted_join(wanted, groups.charts, ["group_id", "code"], spread_by="set_id").where("position > edge")
-    shares = read.unionByName(below.select(*read.columns))
-    return shares.groupBy("set_id", "code").agg(comparable(F.sum("share")).alias("score"))
-
-
-def _unsettled(nominated: DataFrame, best: DataFrame, n: int) -> DataFrame:
-    """The `set_id` of each set for which a stock that was not nominated could still be among the `n` best.
-
-    Such a stock scores at most the sum of the shares at the edges. To reach that sum it must tie with every edge, and
-    then its code comes after all of theirs.
-    """
-    edges = nominated.where("is_edge").groupBy("set_id")
-    limits = edges.agg(comparable(F.sum("share")).alias("ceiling"), F.max("code").alias("edge_code"))
-    judged = limits.join(best.where(F.col("position") == n), "set_id", "left")
-    return judged.where("score IS NULL OR score < ceiling OR (score = ceiling AND code > edge_code)").select("set_id")
+    share = F.col("n_holders") / (F.col("n_lists") + 1)
+    return nominated.select("set_id", "code", (F.col("fit") * share).alias("score"))
 
 
 def held_out_suggestions(members: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:

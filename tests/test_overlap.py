@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketworks.models import suggestions
 from basketworks.operators import overlap
 from basketworks.operators.components import connected_components
+from basketworks.operators.skew import salted_join
 from basketworks.plans.similarity import member_suggestions
 from basketworks.sources import schemas
 from tests.builders import frame
@@ -80,11 +81,26 @@ def test_one_more_near_copy_barely_moves_the_scores(spark):
     assert outsider_scores(101) == pytest.approx(with_100, rel=0.01)
 
 
-@pytest.mark.parametrize("n_themes", [100, 800])
-def test_the_first_pass_is_linear_for_themes_that_share_two_popular_stocks(spark, n_themes):
-    baskets = {f"t{i}": {"x", "y", f"a{i}", f"b{i}", f"c{i}"} for i in range(n_themes)}
-    n_rows = suggestions.nominations(overlap.MemberSets(as_members(spark, baskets)), 10).count()
-    assert n_rows <= n_themes * (suggestions.N_HASHES + 1) * (5 + 10)
+def around_two_popular_stocks(n_themes: int) -> dict[str, set[str]]:
+    """Every chart is long and flat, and nearly every theme sits in its own combination of them."""
+    return {f"t{i}": {"x", "y", f"a{i}", f"b{i}", f"c{i}"} for i in range(n_themes)}
+
+
+def test_all_the_work_is_linear_for_themes_that_share_two_popular_stocks(spark):
+    def rows_joined(n_themes: int) -> int:
+        sizes = []
+
+        def counted_join(*arguments, **options):
+            joined = salted_join(*arguments, **options)
+            sizes.append(joined.count())
+            return joined
+
+        with mock.patch.object(suggestions, "salted_join", counted_join):
+            suggestions.suggest_members(as_members(spark, around_two_popular_stocks(n_themes)))
+        assert max(sizes) <= n_themes * (suggestions.N_HASHES + 1) * (5 + 10)
+        return sum(sizes)
+
+    assert rows_joined(800) < 4.2 * rows_joined(200)
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -96,16 +112,18 @@ def test_a_long_chain_is_one_component(spark):
 
 def best_by_whole_charts(spark, baskets, n=10) -> list[tuple]:
     hashes = [F.xxhash64(F.lit(seed), "code") for seed in range(suggestions.N_HASHES)]
-    hashes_of = dict(as_members(spark, baskets).select("code", F.array(*hashes, F.lit(0))).collect())
-    groups = {codes: list(map(min, zip(*map(hashes_of.get, codes)))) for codes in map(frozenset, baskets.values())}
+    hashes_of = dict(as_members(spark, baskets).select("code", F.array(*hashes)).collect())
+    least = {codes: list(map(min, zip(*map(hashes_of.get, codes)))) for codes in map(frozenset, baskets.values())}
+    groups = {codes: {"all", *lows, *zip(lows[::2], lows[1::2])} for codes, lows in least.items()}
     expected = []
     for theme, own in baskets.items():
         scores = Counter()
         for group in groups[frozenset(own)]:
-            lists = [codes for codes in groups if group in groups[codes]]
-            chart = Counter(code for codes in lists for code in codes)
-            scores.update({code: n_holders / (len(lists) + 1) for code, n_holders in chart.items()})
-        best = sorted((-round(score, 10), code) for code, score in scores.items() if code not in own)[:n]
+            others = [codes for codes in groups if group in groups[codes] and codes != own]
+            fit = (sum(len(codes & own) for codes in others) + 1) / (sum(len(codes | own) for codes in others) + 1)
+            chart = Counter(code for codes in others for code in codes)
+            scores |= {code: fit * (n_holders / (len(others) + 2)) for code, n_holders in chart.items()}
+        best = sorted((-score, code) for code, score in scores.items() if code not in own)[:n]
         assert len(best) == min(n, len(hashes_of) - len(own))
         expected += [(theme, position, code, -score) for position, (score, code) in enumerate(best, 1)]
     return expected
@@ -117,7 +135,7 @@ def test_suggestions_are_the_best_of_all_candidates(spark):
     assert_rows(suggestions.suggest_members(as_members(spark, baskets)), best_by_whole_charts(spark, baskets))
 
 
-def test_a_stock_that_is_last_in_every_chart_can_have_the_best_sum(spark):
+def test_one_near_copy_outweighs_a_crowd_of_unrelated_lists(spark):
     own = {f"m{i}" for i in range(6)}
     baskets = {f"{code}-{i}": {code, f"a-{code}-{i}"} for code in own for i in range(40)}
     baskets |= {"theme": own, "near copy": own | {"x"}}
@@ -126,12 +144,23 @@ def test_a_stock_that_is_last_in_every_chart_can_have_the_best_sum(spark):
     assert_rows(suggested, best_by_whole_charts(spark, baskets))
 
 
-def test_a_long_tie_is_settled_by_code_without_reading_on(spark):
-    baskets = {f"t{i}": {f"a{i}", f"b{i}"} for i in range(100)}
-    with mock.patch.object(suggestions, "nominations", wraps=suggestions.nominations) as nominations:
-        suggested = suggestions.suggest_members(as_members(spark, baskets))
-    assert nominations.call_count == 1
-    assert_rows(suggested, best_by_whole_charts(spark, baskets))
+@pytest.mark.parametrize(
+    "baskets",
+    [{f"t{i}": {f"a{i}", f"b{i}"} for i in range(100)}, around_two_popular_stocks(200)],
+    ids=["nothing shared", "two popular stocks"],
+)
+def test_long_ties_are_settled_as_if_the_whole_charts_were_read(spark, baskets):
+    assert_rows(suggestions.suggest_members(as_members(spark, baskets)), best_by_whole_charts(spark, baskets))
+
+
+def test_copies_of_one_list_have_no_candidates(spark):
+    assert suggestions.suggest_members(as_members(spark, {"list": "abc", "copy": "abc"})).isEmpty()
+
+
+def test_two_lists_offer_each_other_what_they_lack(spark):
+    fit, share = (2 + 1) / (4 + 1), 1 / (2 + 1)
+    suggested = suggestions.suggest_members(as_members(spark, {"one": "abc", "other": "abd"}))
+    assert_rows(suggested, [("one", 1, "d", fit * share), ("other", 1, "c", fit * share)])
 
 
 def test_the_middle_member_is_hidden_from_five_members_on(spark):
