@@ -1,4 +1,4 @@
 """Output tables. A write can be stopped at any point and run again, and no write deletes earlier data.
 
-Each table expects one writer at a time.
+An `AppendTable` takes any number of writers, and every other table one at a time.
 """
