@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.dates import is_among, month_start
 from basketworks.functions.returns import by_date, cumulative, or_zero, simple_return
-from basketworks.operators.histories import member_rows, pack
-from basketworks.operators.skew import narrow_join, with_slices
-from basketworks.operators.timelines import pack_timelines, value_on
+from basketworks.operators.histories import member_rows, pack, pack_repeated, scattered_member_rows
+from basketworks.operators.skew import narrow_join, salted_join
+from basketworks.operators.timelines import pack_strips, strip_between, strip_value
 from basketworks.operators.trading_calendar import day_number, on_days
 from basketworks.workspace import materialize
 
@@ -46,7 +46,11 @@ def conformed_reports(snapshots: DataFrame) -> DataFrame:
 
 def usable_reports(snapshots: DataFrame, days: DataFrame) -> DataFrame:
     """The distinct reports on `days` that have a positive market cap."""
-    return distinct_reports(on_days(snapshots.where(F.col("market_cap") > 0), days))
+    return distinct_reports(_with_cap(snapshots, days))
+
+
+def _with_cap(snapshots: DataFrame, days: DataFrame) -> DataFrame:
+    return on_days(snapshots.where(F.col("market_cap") > 0), days)
 
 
 def member_days(spells: DataFrame, histories: DataFrame) -> DataFrame:
@@ -62,22 +66,21 @@ def total(amount: str) -> Column:
 def weighted_members(spells: DataFrame, histories: DataFrame, theme_cap: Column, *summed: str) -> DataFrame:
     """`member_days` with each member's `weight`, on the theme days for which the aggregate `theme_cap` is not null.
 
-    The totals need only the `summed` values of the histories. They go back to the tasks that hold the theme as one
-    timeline each, so the large result is not joined, sorted or shuffled.
+    Only the `summed` values of the histories are gathered by theme. Each spell then takes its part of the theme's
+    totals to its stock, so the other values move once per stock, and the large result is not joined or shuffled.
     """
-    sliced = materialize(with_slices(spells, ["theme"], spread_by="code"))
-    basket = F.struct("theme", "n_slices").alias("basket")
-    basket_days = member_days(sliced, histories.select(*STOCK_DAY, *summed)).groupBy(basket, "trade_date")
-    caps = pack_timelines(basket_days.agg(theme_cap.alias("cap")), "basket", "cap")
-    timelines = caps.selectExpr("basket.theme", "explode(sequence(0, basket.n_slices - 1)) AS slice", "timeline")
-    days = member_rows(sliced, histories, materialize(timelines), as_spells=True)
-    weighted = days.select("theme", *histories.columns, (F.col("market_cap") / value_on("trade_date")).alias("weight"))
-    return weighted.where(F.col("weight").isNotNull())
+    theme_days = member_days(spells, histories.select(*STOCK_DAY, *summed)).groupBy(*THEME_DAY)
+    caps = materialize(pack_strips(theme_days.agg(theme_cap.alias("cap")), "theme", "cap"))
+    members = salted_join(spells, caps, ["theme"], spread_by="code")
+    members = members.withColumn("strip", strip_between("valid_from", "valid_to"))
+    days = scattered_member_rows(members, histories, as_spells=True)
+    weight = F.col("market_cap") / strip_value("trade_date")
+    return days.select("theme", *histories.columns, weight.alias("weight")).where(F.col("weight").isNotNull())
 
 
 def weights(spells: DataFrame, snapshots: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Every member's closing report and its share of the theme's market cap on every trading day."""
-    reports = materialize(pack(usable_reports(snapshots, trading_days), *REPORT_VALUES))
+    reports = materialize(pack_repeated(_with_cap(snapshots, trading_days), *REPORT_VALUES))
     weighted = weighted_members(spells, reports, total("market_cap"), "market_cap")
     return weighted.select(*THEME_DAY, "code", *REPORT_VALUES, "weight")
 

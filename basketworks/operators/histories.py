@@ -28,6 +28,17 @@ def pack(rows: DataFrame, *values: str, key: str = "code") -> DataFrame:
     return ordered.select(key, *[f"days.{name}" for name in fields])
 
 
+def pack_repeated(rows: DataFrame, *values: str) -> DataFrame:
+    """`pack` for rows that may repeat a stock and date, in one shuffle. If repeats differ, the greatest counts.
+
+    Copies are dropped before that shuffle, so a stock that is repeated without end still sends only its dates.
+    """
+    fields = ["trade_date", *values]
+    ordered = rows.groupBy("code").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("days"))
+    last_of_each = F.filter("days", lambda day, at: ~day["trade_date"].eqNullSafe(F.get("days", at + 1)["trade_date"]))
+    return ordered.withColumn("days", last_of_each).select("code", *[f"days.{name}" for name in fields])
+
+
 def reusable(stocks: DataFrame) -> DataFrame:
     """`materialize` rows by code, unless they come from stored buckets: those are cheap to read again and stay put."""
     return stocks if is_bucketed(stocks, "code") else materialize(stocks)
@@ -64,18 +75,16 @@ def member_histories(members: DataFrame, histories: DataFrame, as_spells: bool =
     return spread(joined, "theme", "slice").sortWithinPartitions("theme", "slice", "code")
 
 
-def member_rows(
-    members: DataFrame, histories: DataFrame, per_slice: DataFrame | None = None, as_spells: bool = False
-) -> DataFrame:
+def member_rows(members: DataFrame, histories: DataFrame, as_spells: bool = False) -> DataFrame:
     """One row per member and date of its history, laid out for aggregating by theme.
 
     A theme's rows arise in one task, or in one per slice, so an aggregate by theme and date is all but finished
-    before its shuffle. `per_slice` has one row per (theme, slice), which is attached there and travels only once.
+    before its shuffle.
     """
-    gathered = member_histories(members, histories, as_spells)
-    return _unpack(gathered if per_slice is None else gathered.join(per_slice, ["theme", "slice"], "left"), histories)
+    return _unpack(member_histories(members, histories, as_spells), histories)
 
 
-def scattered_member_rows(members: DataFrame, histories: DataFrame) -> DataFrame:
+def scattered_member_rows(members: DataFrame, histories: DataFrame, as_spells: bool = False) -> DataFrame:
     """`member_rows` without gathering the themes, for results that stay per member."""
-    return _unpack(salted_join(members, histories, ["code"], spread_by="theme", expands=True), histories)
+    joined = salted_join(members, histories, ["code"], spread_by="theme", expands=True)
+    return _unpack(_within_spells(joined, histories) if as_spells else joined, histories)

@@ -1,4 +1,4 @@
-"""A dated series packed into one value, for as-of lookups that need no join or sort of the rows that ask."""
+"""A dated series packed into one value, for lookups that need no join or sort of the rows that ask."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,17 @@ def pack_timelines(rows: DataFrame, key: str, value: str) -> DataFrame:
     day since the first.
     """
     dates = F.col("trade_date")
-    spans = F.zip_with(F.slice(dates, 2, F.size(dates)), dates, F.datediff)
-    slots = F.flatten(F.transform(spans, lambda n_days, slot: F.array_repeat(slot, F.coalesce(n_days, F.lit(1)))))
+    slots = F.flatten(F.transform(_spans(dates), lambda n_days, slot: F.array_repeat(slot, n_days)))
     timeline = F.struct(dates.alias("dates"), F.col(value).alias("values"), slots.alias("slots"))
     return pack(rows, value, key=key).select(key, timeline.alias("timeline"))
 
 
+def _spans(dates: Column) -> Column:
+    """The number of days from each date to the next, and 1 for the last."""
+    following = F.slice(dates, 2, F.size(dates))
+    return F.zip_with(following, dates, lambda later, day: F.coalesce(F.datediff(later, day), F.lit(1)))
+
+
 def slot_on(day: Column | str) -> Column:
     """The number of the timeline's latest entry on or before `day`; null before the first."""
     age = F.datediff(day, date_at(0))
@@ -35,7 +40,31 @@ def value_at(slot: Column | int) -> Column:
     return F.get("timeline.values", slot)
 
 
-def value_on(day: str) -> Column:
-    """The value dated exactly `day`, else null."""
-    slot = slot_on(day)
-    return F.when(date_at(slot) == F.col(day), value_at(slot))
+def pack_strips(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """One `strip` per key: a lighter timeline for exact dates only, which can be cut without searching it.
+
+    A strip has an entry in `values` for every calendar day from its `start`, null where `rows` have none.
+    """
+
+    def padded(entry: Column, n_days: Column) -> Column:
+        return F.concat(F.array(entry), F.array_repeat(F.lit(None), n_days - 1))
+
+    dates = F.col("trade_date")
+    values = F.flatten(F.zip_with(value, _spans(dates), padded))
+    return pack(rows, value, key=key).select(key, _strip(F.get(dates, 0), values).alias("strip"))
+
+
+def _strip(start: Column, values: Column) -> Column:
+    return F.struct(start.alias("start"), values.alias("values"))
+
+
+def strip_between(first: str, until: str) -> Column:
+    """The strip from the date `first` up to, but not including, `until`. Either may be null for an open end."""
+    start = F.greatest("strip.start", first)
+    n_days = F.greatest(F.coalesce(F.datediff(until, start), F.size("strip.values")), F.lit(0))
+    return _strip(start, F.slice("strip.values", F.datediff(start, "strip.start") + 1, n_days))
+
+
+def strip_value(day: str) -> Column:
+    """The strip's value dated exactly `day`, else null."""
+    return F.get("strip.values", F.datediff(day, "strip.start"))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -75,14 +76,37 @@ def test_top_ranked_equals_a_filter_on_the_full_ranking(spark, k):
 
 def test_timeline_lookups_before_between_and_after_its_dates(spark):
     entries = [("a", day("2021-01-05"), 2), ("a", day("2021-01-02"), 1)]
-    packed = timelines.pack_timelines(frame(spark, "key string, trade_date date, value int", entries), "key", "value")
+    rows = frame(spark, "key string, trade_date date, value int", entries)
+    packed = timelines.pack_timelines(rows, "key", "value").join(timelines.pack_strips(rows, "key", "value"), "key")
     asked = frame(spark, "key string, asked date", [("a", day(f"2021-01-0{n}")) for n in (1, 2, 4, 5, 9)])
     found = asked.join(packed, "key").select(
-        F.day("asked"), timelines.value_at(timelines.slot_on("asked")), timelines.value_on("asked")
+        F.day("asked"), timelines.value_at(timelines.slot_on("asked")), timelines.strip_value("asked")
     )
     assert_rows(found, [(1, None, None), (2, 1, 1), (4, 1, None), (5, 2, 2), (9, 2, None)])
 
 
+def test_a_cut_strip_holds_exactly_the_values_of_its_range(spark):
+    values, numbers = {3: 30, 4: None, 6: 60, 7: 70}, range(1, 10)
+    dates = {None: None} | {number: day(f"2021-01-0{number}") for number in numbers}
+    rows = frame(spark, "key string, trade_date date, value int", [("a", dates[n], values[n]) for n in values])
+    cases = list(product(dates, dates, numbers))
+    asked = frame(spark, "key string, first date, until date, asked date", [("a", *map(dates.get, c)) for c in cases])
+    strips = asked.join(timelines.pack_strips(rows, "key", "value"), "key")
+    cut = strips.withColumn("strip", timelines.strip_between("first", "until"))
+    expected = [
+        (dates[first], dates[until], dates[n], values.get(n) if (first or 0) <= n < (until or 99) else None)
+        for first, until, n in cases
+    ]
+    assert_rows(cut.select("first", "until", "asked", timelines.strip_value("asked").alias("value")), expected)
+
+
+def test_repeated_rows_are_packed_once_per_date(spark):
+    monday, tuesday = day("2021-01-04"), day("2021-01-05")
+    rows = [("a", tuesday, None)] * 50 + [("a", monday, 1), ("a", monday, 2), ("a", monday, 1), ("b", monday, 3)]
+    packed = histories.pack_repeated(frame(spark, "code string, trade_date date, x int", rows).repartition(4), "x")
+    assert sorted(map(tuple, packed.collect())) == [("a", [monday, tuesday], [2, None]), ("b", [monday], [3])]
+
+
 def test_equal_baskets_get_identical_series_however_wild_the_prices(spark):
     rng = random.Random(8)
     pairs = [(str(theme), code) for theme in range(30) for code in "abc"]
