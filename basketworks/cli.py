@@ -127,6 +127,7 @@ JOBS = (
     closes.price_upsert_job,
     closes.price_history_job,
     closes.extend_price_histories,
+    closes.rebucket_price_histories,
     corrections.series_correction_job,
     corrections.correct_series,
     corrections.corrected_series,

@@ -72,6 +72,14 @@ def extend_price_histories(spark: SparkSession, history_dir: str, delivery: str,
     PriceHistoryTable(spark, history_dir, n_buckets).extend(read_table(spark, delivery, PRICES))
 
 
+def rebucket_price_histories(spark: SparkSession, history_dir: str, output_dir: str, n_buckets: int) -> None:
+    """Copy the stored price histories into another number of buckets, for a market that has outgrown its own.
+
+    The old table stays in use meanwhile. Run this once more to catch up before pointing deliveries at the new one.
+    """
+    PriceHistoryTable.existing(spark, history_dir).copy_to(output_dir, n_buckets)
+
+
 def price_history_job(
     spark: SparkSession,
     data_dir: str,

@@ -29,8 +29,8 @@ MAX_LIVE_VERSIONS = 20
 class PriceHistoryTable:
     """The table at `path`, created if missing with `n_buckets`, by default one per shuffle partition.
 
-    The buckets are a study's tasks and cannot change later, so size them for the market that is expected. The table
-    has one writer at a time, and any number of readers.
+    The buckets are a study's tasks; when the market outgrows them, `copy_to` a table with more. The table has one
+    writer at a time, and any number of readers.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
@@ -59,7 +59,10 @@ class PriceHistoryTable:
     def extend(self, delivery: DataFrame) -> None:
         """Add raw feed rows, all or nothing. They may be new, late, corrections or repeats."""
         closes = clean_closes(delivery).repartition(self.n_buckets, "code")
-        self.folder.mark_version(self._write_version(closes.groupBy("code").agg(delivered_days().alias("days"))))
+        self._add(closes.groupBy("code").agg(delivered_days().alias("days")))
+
+    def _add(self, histories: DataFrame) -> None:
+        self.folder.mark_version(self._write_version(histories))
         if len(self.folder.live_versions()) > MAX_LIVE_VERSIONS:
             self.compact()
 
@@ -69,6 +72,15 @@ class PriceHistoryTable:
         self.folder.mark_version(number, COMPACTED)
         self.folder.mark_version(number)
 
+    def copy_to(self, path: str, n_buckets: int) -> Self:
+        """Add all stored closes to the table at `path`, in one shuffle of the histories and without the raw feed.
+
+        The copy counts as one delivery. So this table can stay in use, and copying again catches the other one up.
+        """
+        other = type(self)(self.entry.spark, path, n_buckets)
+        other._add(self._merged().repartition(n_buckets, "code"))
+        return other
+
     def histories(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """One row per stock with a close in the range: `trade_date`, `close` and `fetched_at` as arrays by date."""
         rows = self._merged(start, end)

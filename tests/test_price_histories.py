@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.jobs import results_sql, studies
+from basketworks.jobs import closes, results_sql, studies
 from basketworks.operators import prices
 from basketworks.plans import baskets, baskets_sql, rotation, rotation_sql
 from basketworks.plans.inputs import Scope
@@ -115,6 +115,25 @@ def test_the_task_files_of_a_killed_write_never_count(spark, tmp_path):
     assert_rows(table.closes().select("code", "close"), [("a", 5.0)])
 
 
+def test_a_copy_with_more_buckets_serves_studies_alike(spark, awkward_dir, feedless_dir, history_dir, tmp_path):
+    closes.rebucket_price_histories(spark, history_dir, str(tmp_path), n_buckets=7)
+    assert 3 < len(list(tmp_path.glob("version=1/*.parquet"))) <= 7
+    series = baskets.equal_weighted_series(spark, feedless_dir, Scope(history_dir=str(tmp_path)))
+    sides = list(price_sides(series))
+    assert sides and not any("Exchange" in name for side in sides for name in side)
+    assert_same_table(series, run_sql(baskets_sql.EQUAL_WEIGHTED_SERIES, awkward_dir))
+
+
+def test_copying_again_catches_up_and_undoes_no_correction(spark, tmp_path):
+    old, today = PriceHistoryTable(spark, f"{tmp_path}/old", n_buckets=1), day("2021-11-24")
+    old.extend(frame(spark, PRICES, [price("a", today, 5.0, hours=7)]))
+    new = old.copy_to(f"{tmp_path}/new", n_buckets=2)
+    old.extend(frame(spark, PRICES, [price("b", today, 1.0)]))
+    new.extend(frame(spark, PRICES, [price("a", today, 4.0, hours=9)]))
+    assert_rows(old.copy_to(f"{tmp_path}/new", n_buckets=2).closes().select("code", "close"), [("a", 4.0), ("b", 1.0)])
+    assert_rows(old.closes().select("code", "close"), [("a", 5.0), ("b", 1.0)])
+
+
 def test_a_wrong_path_or_number_of_buckets_is_refused(spark, history_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         PriceHistoryTable.existing(spark, str(tmp_path / "typo"))
