@@ -21,9 +21,13 @@ COMMANDS = (
     queries.chat_texts,
     queries.chat_round_trip,
     queries.repaired_conversations,
+    queries.repaired_turns,
+    queries.repaired_chat_texts,
+    queries.framed_documents,
     queries.infilling_texts,
     queries.infilling_round_trip,
     queries.mixed_documents,
+    queries.mixed_sources,
     queries.words_taken,
     queries.nearest_embeddings,
 )
@@ -33,6 +37,8 @@ OPTIONS = {
     "limit": (int, "token budget of a document (default: %(default)s)"),
     "query_every": (int, "search for the vectors whose id is a multiple of this (default: %(default)s)"),
     "seed": (int, "seed of the draws; use another for each epoch (default: %(default)s)"),
+    "frames_dir": (str, "where framed_documents was published; the documents themselves are then not read"),
+    "recipe": (str, "JSON file with the weights by source, and optionally a budget, a repeat limit and a vocabulary"),
     "k": (int, "neighbors per query (default: %(default)s)"),
 }
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from basketworks.llm.alignment import DOOMED, Aligner, Alignment, chain
 from basketworks.llm.columns import WHITE_SPACE, per_document
 from basketworks.llm.sections import SECTION_TURNS, gather_sections
+from basketworks.operators.ranking import with_position
 from basketworks.workspace import save_table
 
 FAULTS = {"blank": "b", "duplicate": "d", "truncated": "t"}
@@ -42,6 +43,19 @@ def repair_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS) -
     return repaired if split is None else repaired.unionByName(_rebuilt(_plan_split(split, aligner)))
 
 
+def repaired_rows(repaired: DataFrame) -> DataFrame:
+    """Turn `repair_conversations` back into rows (conv_id, turn, role, text), numbered from 0 without gaps.
+
+    A conversation of which nothing is left has no row. The turns of a split one are numbered over many tasks.
+    """
+    conversation, each_turn = F.struct("conv_id").alias("conversation"), F.posexplode("repaired").alias("turn", "said")
+    said = save_table(repaired.select(conversation, "section", "is_whole", each_turn))
+    placed = with_position(said.where("NOT is_whole"), ["conversation"], ["section", "turn"])
+    renumbered = placed.withColumn("turn", F.col("position") - 1).select(*said.columns)
+    numbered = said.where("is_whole").unionByName(renumbered)
+    return numbered.select("conversation.conv_id", F.col("turn").cast("long"), "said.role", "said.text")
+
+
 def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Sum up `repair_conversations` in one row per conversation, and per `conv_id` of `expected` that had no turn.
 

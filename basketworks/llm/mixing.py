@@ -93,6 +93,22 @@ def mix_sources(
     return with_carried(emitted, "copy", "size", "source_size", "target", "rate")
 
 
+def mix_report(copies: DataFrame) -> DataFrame:
+    """Sum up `mix_sources`, run `with_unused` and keeping `source`, in one row per source.
+
+    `taken` is the size that the draws gave, and `miss` its distance from the target as a share of that; null for a
+    target of 0. `n_unused` of the `n_documents` are left out, and no document has more than `most_copies`.
+    """
+    is_taken = F.col("copy").isNotNull()
+    sources = copies.groupBy("source", "source_size", "target", "rate").agg(
+        F.count_if(F.coalesce("copy", F.lit(1)) == 1).alias("n_documents"),
+        F.count_if(~is_taken).alias("n_unused"),
+        F.coalesce(F.max("copy"), F.lit(0)).alias("most_copies"),
+        F.sum(F.when(is_taken, F.col("size")).otherwise(0)).alias("taken"),
+    )
+    return sources.withColumn("miss", F.try_divide("taken", "target") - 1)
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 

@@ -18,7 +18,9 @@ from basketworks.llm import (
     token_counts,
     top_k,
 )
+from basketworks.llm.recipes import Recipe, read_recipe
 from basketworks.llm.vocabulary import read_vocabulary, tokenizer_file
+from basketworks.sinks.folders import read_published
 from basketworks.workspace import save_table
 
 ENGLISH_VOCABULARY = "byte_bpe_50k.json"
@@ -115,27 +117,65 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversation_repair.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
-def _infilled(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    framed = infilling.compress_frames(read_corpus_table(spark, data_dir, "documents"))
-    return infilling.fill_in_middle(framed, infilling.Infilling(seed))
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `repaired_conversations` in the form of their input table: one row per turn, numbered anew."""
+    return conversation_repair.repaired_rows(repaired_conversations(spark, data_dir))
 
 
-def infilling_texts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def repaired_chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`chat_texts` of the repaired conversations."""
+    return chat.format_conversations(repaired_turns(spark, data_dir))
+
+
+def framed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as seekable compressed frames. Publish them once, and cut each epoch's examples from there."""
+    return infilling.compress_frames(read_corpus_table(spark, data_dir, "documents"))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str, seed: int = 42, frames_dir: str | None = None) -> DataFrame:
     """Every document as training text, about half of them with their middle moved to the end."""
-    return _infilled(spark, data_dir, seed).withColumn("text", infilling.output_text(F.col("output"))).drop("output")
+    framed = read_published(spark, frames_dir) if frames_dir else framed_documents(spark, data_dir)
+    examples = infilling.fill_in_middle(framed, infilling.Infilling(seed))
+    return examples.withColumn("text", infilling.output_text(F.col("output"))).drop("output")
 
 
 def infilling_round_trip(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every document's cuts and form, with the SHA-256 of its training text and of the text restored from that."""
-    examples = _infilled(spark, data_dir, seed)
+    examples = infilling.fill_in_middle(framed_documents(spark, data_dir), infilling.Infilling(seed))
     digested = examples.withColumn("digests", infilling.output_digests(F.col("output"), F.col("form")))
     return digested.select(*examples.drop("output").columns, "digests.*")
 
 
-def mixed_documents(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """A corpus of the same number of words in which the sources weigh 1, 2, 3, 1, ..., one row per copy."""
+def _mixed(
+    docs: DataFrame, seed: int, recipe_file: str | None, tokenizer_dir: str | None, keep: list[str]
+) -> DataFrame:
+    """The copies of the `keep` columns that a recipe asks for, and a row without `copy` for each unused document."""
+    spark = docs.sparkSession
+    recipe = read_recipe(spark, recipe_file) if recipe_file else Recipe()
+    if recipe.vocabulary:
+        vocabulary = read_vocabulary(tokenizer_file(recipe.vocabulary, tokenizer_dir))
+        counted = token_counts.prefix_token_counts(docs, vocabulary, keep)
+        sized = save_table(counted.select(*keep, token_counts.token_count(F.col("prefix_tokens")).alias("size")))
+    else:
+        sized = docs.select(*keep, mixing.word_count().alias("size"))
+    weights = recipe.weight_table(sized) if recipe.weights else mixing.cycled_weights(sized, SOURCE_WEIGHTS)
+    return mixing.mix_sources(sized, weights, F.col("size"), recipe.mixture(seed), keep, with_unused=True)
+
+
+def mixed_documents(
+    spark: SparkSession, data_dir: str, seed: int = 42, recipe: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The corpus that a recipe describes, one row per copy. Without one: as many words, weighing 1, 2, 3, 1, ..."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _mixed(docs, seed, recipe, tokenizer_dir, ["doc_id", "source", "text"]).where("copy IS NOT NULL")
+
+
+def mixed_sources(
+    spark: SparkSession, data_dir: str, seed: int = 42, recipe: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """What `mixed_documents` would take of every source, beside its target, without writing any text."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), mixture=mixing.Mixture(seed=seed))
+    return mixing.mix_report(_mixed(docs, seed, recipe, tokenizer_dir, ["doc_id", "source"]))
 
 
 def words_taken(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

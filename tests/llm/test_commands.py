@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from basketworks.llm import cli, queries
 from basketworks.llm.vocabulary import tokenizer_file
 from basketworks.sinks.folders import read_published
-from tests.llm.samples import documents, prose
+from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
 def run(spark, folder, *command: str) -> list:
@@ -44,3 +44,21 @@ def test_conversations_are_published_as_text(spark, tmp_path):
     documents(spark, turns, columns).write.parquet(f"{tmp_path}/conversations.parquet")
     [row] = run(spark, tmp_path, "chat_texts")
     assert row.formatted == "### user: Hi</turn>\n### assistant: Hello</turn>\n"
+
+
+def test_conversations_are_repaired_before_they_are_formatted(spark, tmp_path):
+    turns = [(1, 0, "user", "Hi."), (1, 1, "user", "Hi."), (1, 5, "user", "Hello.")]
+    columns = "conv_id long, turn int, role string, text string"
+    documents(spark, turns, columns).write.parquet(f"{tmp_path}/conversations.parquet")
+    [row] = run(spark, tmp_path, "repaired_chat_texts")
+    assert row.formatted == "### user: Hi.</turn>\n### assistant: Hello.</turn>\n"
+
+
+def test_each_epoch_is_cut_from_the_stored_frames_alone(spark, tmp_path):
+    texts = [*ODD_TEXTS, *(prose(seed, 5_000) for seed in range(10))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    run(spark, tmp_path, "framed_documents")
+    from_frames = "infilling_texts", "--frames-dir", f"{tmp_path}/result", "--seed"
+    first, second = (sorted(run(spark, tmp_path / "no_documents", *from_frames, seed)) for seed in "12")
+    assert first == sorted(queries.infilling_texts(spark, str(tmp_path), seed=1).collect())
+    assert [row.text for row in first] != [row.text for row in second]

@@ -10,7 +10,7 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 
 from basketworks.llm.alignment import Aligner, align
-from basketworks.llm.conversation_repair import repair_conversations, repair_report
+from basketworks.llm.conversation_repair import repair_conversations, repair_report, repaired_rows
 from basketworks.llm.sections import gather_sections
 from tests.llm import plain_repair
 from tests.llm.samples import NO_BROADCAST, ODD_TEXTS, TINY_BATCHES, by_id, documents, settings
@@ -81,6 +81,17 @@ def test_odd_conversations_equal_the_plain_version_however_they_are_cut(spark, s
     }
 
 
+def test_repaired_rows_are_numbered_without_gaps_across_sections(spark):
+    conversations = {1: random_rows(1, 5), 2: random_rows(2, 200), None: random_rows(3, 30), 4: [(0, "user", " ")]}
+    rows = [(conv_id, *row) for conv_id, turns in conversations.items() for row in turns]
+    found = repaired_rows(repair_conversations(documents(spark, rows, COLUMNS), section_turns=7)).sort("turn").collect()
+    for conv_id, turns in conversations.items():
+        said = [row for row in found if row.conv_id == conv_id]
+        lines = "\n".join(f"{row.role}:{row.text}" for row in said)
+        assert [row.turn for row in said] == list(range(len(said)))
+        assert hashlib.sha256(lines.encode()).hexdigest() == plain_repair.report(turns)[-1]
+
+
 def test_sections_are_bounded_in_turns_and_in_bytes(spark):
     rows = [(1, 0, "user", "x" * 40)] * 5 + [(2, None, "user", "x")] * 9 + [(3, 0, "user", "x" * 500)]
     sections = gather_sections(documents(spark, rows, COLUMNS), True, section_turns=4, section_bytes=100).together()
@@ -90,4 +101,5 @@ def test_sections_are_bounded_in_turns_and_in_bytes(spark):
 
 
 def test_an_empty_table(spark):
-    assert repair_report(repair_conversations(documents(spark, [], COLUMNS))).collect() == []
+    repaired = repair_conversations(documents(spark, [], COLUMNS))
+    assert repair_report(repaired).collect() == repaired_rows(repaired).collect() == []
