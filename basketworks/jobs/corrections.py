@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketworks.functions.dates import in_range, is_among, utc_date
+from basketworks.functions.dates import in_range, is_among, month_start, utc_date
 from basketworks.operators import month_blocks
 from basketworks.operators.equal_weight import RESTATEMENT_TOLERANCE
 from basketworks.operators.membership import listed_members
 from basketworks.operators.month_blocks import STOCK_MONTH, THEME_MONTH
-from basketworks.operators.prices import DELIVERED_DAYS, clean_closes
+from basketworks.operators.prices import DELIVERED_DAYS, clean_closes, usable_prices
 from basketworks.operators.trading_calendar import date_span, distinct_days
-from basketworks.sinks.folders import VersionedFolder, publish, published_path, read_published
+from basketworks.sinks.folders import VERSION, VersionedFolder, publish, published_path, read_published
 from basketworks.sinks.tables import TableSpec, UpsertTable
 from basketworks.sources.schemas import DATE, DOUBLE, INT, LONG, PRICES, STRING, columns
 from basketworks.sources.tables import MarketData, read_table
@@ -22,15 +22,10 @@ from basketworks.workspace import new_folder, save_table
 
 STOCK_MONTHS = TableSpec(
     "stock_months",
-    columns(
-        code=STRING,
-        month_start=DATE,
-        days=DELIVERED_DAYS,
-        last_close=DOUBLE,
-        returns=ArrayType(columns(trade_date=DATE, ret=DOUBLE)),
-    ),
+    columns(code=STRING, month_start=DATE, days=DELIVERED_DAYS, last_close=DOUBLE),
     key=tuple(STOCK_MONTH),
     day="month_start",
+    gathered=False,
 )
 THEME_MONTHS = TableSpec(
     "theme_months",
@@ -45,9 +40,12 @@ THEME_MONTHS = TableSpec(
     ),
     key=tuple(THEME_MONTH),
     day="month_start",
+    gathered=False,
 )
 # Prices count as on time, as late, or beyond that as very late, by these delays in days.
 DELAY_LIMITS = (0, 10)
+# The version of blocks that are not written yet, above that of any stored one.
+UNWRITTEN = 2**31 - 1
 
 
 class CorrectableSeries:
@@ -69,10 +67,11 @@ class CorrectableSeries:
         and a delivery that is repeated finds none.
         """
         run_no = run_no or next(self.runs.versions(), 0) + 1
-        members, arrived = self._members(data), save_table(month_blocks.stock_blocks(clean_closes(delivery)))
-        first, _ = date_span(arrived, "month_start")
+        members, first_month = self._members(data), month_start(F.min("trade_date")).alias("month_start")
+        delivered = save_table(usable_prices(delivery).groupBy("code").agg(first_month))
+        first, _ = date_span(delivered, "month_start")
         if first is not None:
-            codes = arrived.select("code").distinct()
+            arrived, codes = month_blocks.stock_blocks(clean_closes(delivery)), delivered.select("code")
             earlier = self.stocks.read(end=first - timedelta(days=1), only=codes)
             changed = save_table(month_blocks.merge_stock_blocks(arrived, self.stocks.read(first, only=codes), earlier))
             self._restate(members, changed, run_no)
@@ -86,18 +85,24 @@ class CorrectableSeries:
             return publish(listed_members(data.members, data.listing), path)
         return read_published(self.spark, path)
 
+    def _stock_versions(self, changed: DataFrame, months: Sequence[date]) -> DataFrame:
+        """The stored and the `changed` blocks up to the last of the sorted `months`, with `days` only in those."""
+        earlier = self.stocks.read_versions(end=months[0] - timedelta(days=1)).drop("days")
+        stored = self.stocks.read_versions(months[0], months[-1]).unionByName(earlier, allowMissingColumns=True)
+        unwritten = changed.where(in_range("month_start", None, months[-1])).withColumn(VERSION, F.lit(UNWRITTEN))
+        blocks = stored.unionByName(unwritten.select(*stored.columns))
+        return blocks.withColumn("days", F.when(is_among("month_start", months), F.col("days")))
+
     def _restate(self, members: DataFrame, changed: DataFrame, run_no: int) -> None:
-        moved = changed.where("moved").select(*STOCK_MONTH, "returns")
+        moved = changed.where("moved").select(*STOCK_MONTH)
         if not (months := distinct_days(moved, "month_start")):
             return
-
-        def stored(table: UpsertTable) -> DataFrame:
-            return table.read(months[0], months[-1]).where(is_among("month_start", months))
-
-        stocks = stored(self.stocks).select(*moved.columns).join(moved, STOCK_MONTH, "left_anti").unionByName(moved)
-        old = F.struct("n_days", "month_ret", "first_month_ret", "changed_in").alias("old")
-        blocks = month_blocks.theme_blocks(members, moved, stocks)
-        compared = blocks.join(stored(self.themes).select(*THEME_MONTH, old), THEME_MONTH, "left")
+        blocks = month_blocks.theme_blocks(members, moved, self._stock_versions(changed, months))
+        # The new blocks lie gathered by theme, and a join on the theme alone leaves them there.
+        summary = F.struct("month_start", F.struct("n_days", "month_ret", "first_month_ret", "changed_in"))
+        stored = self.themes.read(months[0], months[-1]).where(is_among("month_start", months))
+        old = stored.groupBy("theme").agg(F.map_from_entries(F.collect_list(summary)).alias("old"))
+        compared = blocks.join(old, "theme", "left").withColumn("old", F.try_element_at("old", "month_start"))
         is_same = F.expr(f"n_days = old.n_days AND abs(month_ret - old.month_ret) <= {RESTATEMENT_TOLERANCE}")
         history = {
             "first_month_ret": F.col("month_ret" if run_no == 1 else "old.first_month_ret"),

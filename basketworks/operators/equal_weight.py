@@ -17,19 +17,20 @@ from basketworks.operators.prices import daily_returns, return_histories, usable
 RESTATEMENT_TOLERANCE = 1e-9
 
 
-def theme_days(members: DataFrame, histories: DataFrame, *totals: Column) -> DataFrame:
+def theme_days(members: DataFrame, histories: DataFrame, *totals: Column, as_spells: bool = False) -> DataFrame:
     """Aggregate the members' rows by theme and date, and add the theme's `n_members`."""
-    days = member_rows(members, histories).groupBy("theme", "trade_date").agg(*totals)
-    return days.join(theme_sizes(members), "theme")
+    days = member_rows(members, histories, as_spells).groupBy("theme", "trade_date").agg(*totals)
+    return days.join(theme_sizes(members.select("theme", "code").distinct() if as_spells else members), "theme")
 
 
-def theme_returns(members: DataFrame, histories: DataFrame, *flags: str) -> DataFrame:
+def theme_returns(members: DataFrame, histories: DataFrame, *flags: str, as_spells: bool = False) -> DataFrame:
     """Each theme's mean member return on the dates when any member has a close, with `n_members` and `n_priced`.
 
     `histories` hold `ret` and any boolean `flags`; a flag is true for a theme day if it is for any member.
+    With `as_spells`, all members of a theme have the same spells, and only their dates are computed.
     """
     totals = [F.count("*").alias("n_priced"), F.sum("ret").alias("ret"), *[F.bool_or(f).alias(f) for f in flags]]
-    days = theme_days(members, histories, *totals)
+    days = theme_days(members, histories, *totals, as_spells=as_spells)
     mean = F.col("ret") / F.col("n_members")
     return days.select("theme", "trade_date", "n_members", "n_priced", mean.alias("ret"), *flags)
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from basketworks.functions.dates import month_start
 from basketworks.functions.returns import before, by_date, cumulative, or_zero, simple_return
 from basketworks.operators import equal_weight
-from basketworks.operators.prices import delivered_days, winning_days
-from basketworks.operators.skew import salted_join
+from basketworks.operators.prices import delivered_days, return_histories, winning_days
+from basketworks.operators.skew import mark_bucketed, salted_join
 from basketworks.workspace import materialize
 
 STOCK_MONTH = ["code", "month_start"]
@@ -21,50 +21,89 @@ THEME_MONTH = ["theme", "month_start"]
 
 def stock_blocks(closes: DataFrame) -> DataFrame:
     """Clean closes as one row per stock and month, with its `days` in order."""
-    return closes.groupBy("code", month_start("trade_date").alias("month_start")).agg(delivered_days().alias("days"))
+    months = closes.repartition("code").groupBy("code", month_start("trade_date").alias("month_start"))
+    return months.agg(delivered_days().alias("days"))
+
+
+def _dated_returns(days: str, base: str) -> Column:
+    """The returns of a block's `days`, the first of them over the close `base`."""
+
+    def dated_return(day: Column, number: Column) -> Column:
+        previous = F.coalesce(F.get(days, number - 1)["close"], base)
+        ret = or_zero(simple_return(day["close"], previous))
+        return F.struct(day["trade_date"].alias("trade_date"), ret.alias("ret"))
+
+    return F.transform(days, dated_return)
 
 
 def merge_stock_blocks(arrived: DataFrame, stored: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The blocks that the `arrived` ones create or change, with `last_close` and the daily `returns`.
+    """The blocks that the `arrived` ones create or change, with `last_close` and whether their returns `moved`.
 
     `stored` holds the same stocks' blocks from the first arriving month on, and `earlier` those before it. A month's
     first return rests on the last close before it, however old, so a block can change although nothing arrived for it.
     `moved` is false where the same closes were merely fetched again.
     """
-    known = stored.select(*STOCK_MONTH, F.col("days").alias("old_days"), F.col("returns").alias("old_returns"))
+    known = stored.select(*STOCK_MONTH, F.col("days").alias("old_days"), F.col("last_close").alias("old_close"))
+    bases = earlier.select(*STOCK_MONTH, F.col("last_close").alias("old_close"))
+    parts = arrived.unionByName(known, allowMissingColumns=True).unionByName(bases, allowMissingColumns=True)
+    # One shuffle serves both the merge and the window.
+    present = [F.first(name, ignorenulls=True).alias(name) for name in ("days", "old_days", "old_close")]
+    paired = parts.repartition("code").groupBy(*STOCK_MONTH).agg(*present)
     both = F.sort_array(F.flatten(F.array_compact(F.array("days", "old_days"))))
-    merged = arrived.join(known, STOCK_MONTH, "full").withColumn("days", both).withColumn("days", winning_days("days"))
-    months = merged.withColumn("last_close", F.element_at("days.close", -1))
-    chained = months.unionByName(earlier.select(*STOCK_MONTH, "last_close"), allowMissingColumns=True)
-    based = chained.withColumn("base", F.lag("last_close").over(by_date("code", day="month_start")))
+    has_days = F.coalesce("days", "old_days").isNotNull()
+    merged = paired.withColumn("days", F.when(has_days, both)).withColumn("days", winning_days("days"))
+    months = merged.withColumn("last_close", F.coalesce(F.element_at("days.close", -1), "old_close"))
+    earlier_months = before(by_date("code", day="month_start"))
+    based = months.withColumns(
+        {
+            "base": F.last("last_close", ignorenulls=True).over(earlier_months),
+            "old_base": F.last("old_close", ignorenulls=True).over(earlier_months),
+        }
+    )
+    moved = ~_dated_returns("days", "base").eqNullSafe(_dated_returns("old_days", "old_base"))
+    changed = based.withColumn("moved", moved).where("days IS DISTINCT FROM old_days OR moved")
+    return changed.select(*STOCK_MONTH, "days", "last_close", "moved")
+
+
+def _due_spells(members: DataFrame, moved: DataFrame) -> DataFrame:
+    """Each theme's runs of consecutive months in which a member has `moved`, from `valid_from` up to `valid_to`."""
+    months = moved.groupBy("code").agg(F.collect_list("month_start").alias("months"))
+    holders = salted_join(members, months, ["code"], spread_by="theme")
+    touched = holders.select("theme", F.explode("months").alias("month_start"))
+    due = touched.groupBy("theme").agg(F.sort_array(F.collect_set("month_start")).alias("starts"))
+    ends = F.transform("starts", lambda start: F.add_months(start, 1))
+    bounds = F.array_except("starts", ends).alias("valid_from"), F.array_except(ends, "starts").alias("valid_to")
+    return due.select("theme", F.inline(F.arrays_zip(*bounds)))
 
-    def dated_return(day: Column, number: Column) -> Column:
-        previous = F.coalesce(F.get("days", number - 1)["close"], "base")
-        ret = or_zero(simple_return(day["close"], previous))
-        return F.struct(day["trade_date"].alias("trade_date"), ret.alias("ret"))
 
-    blocks = based.withColumn("returns", F.transform("days", dated_return))
-    blocks = blocks.withColumn("moved", F.expr("returns IS DISTINCT FROM old_returns"))
-    changed = blocks.where("moved OR days IS DISTINCT FROM old_days")
-    return changed.select(*STOCK_MONTH, "days", "last_close", "returns", "moved")
+def _block_histories(stocks: DataFrame) -> DataFrame:
+    """The latest `version` of each stock's blocks, end to end, as one history of closes that joins leave in place.
+
+    A block without `days` only lends its last close, as the base of the next return.
+    """
+    dates = F.coalesce("days.trade_date", F.array("month_start")).alias("trade_date")
+    closes = F.coalesce("days.close", F.array("last_close")).alias("close")
+    versions = stocks.select(*STOCK_MONTH, "version", F.struct(dates, closes).alias("block")).repartition("code")
+    current = versions.groupBy(*STOCK_MONTH).agg(F.max_by("block", "version").alias("block"))
+    ordered = current.groupBy("code").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+    histories = ordered.select("code", *[F.flatten(f"blocks.{name}").alias(name) for name in ("trade_date", "close")])
+    return mark_bucketed(histories, "code")
 
 
 def theme_blocks(members: DataFrame, moved: DataFrame, stocks: DataFrame) -> DataFrame:
     """The equal-weighted block of every theme and month in which a member has `moved`, and of no other.
 
-    `stocks` are the current blocks. A theme's `days` hold `trade_date`, `ret` and `month_to_date`.
+    `stocks` are the blocks up to the last such month, each with a `version`; those of other months need no `days`.
+    A theme's `days` hold `trade_date`, `ret` and `month_to_date`.
     """
-    months = moved.groupBy("code").agg(F.collect_list("month_start").alias("months"))
-    holders = salted_join(members, months, ["code"], spread_by="theme")
-    due = holders.select("theme", F.explode("months").alias("month_start")).distinct()
-    # With the month made part of both keys, each theme month is a small theme of its own.
-    theme, code = F.struct(*THEME_MONTH).alias("theme"), F.struct(*STOCK_MONTH).alias("code")
-    pairs = materialize(salted_join(members, due, ["theme"], spread_by="code").select(theme, code))
-    days = equal_weight.theme_returns(pairs, stocks.select(code, "returns.trade_date", "returns.ret"))
-    compounded = days.withColumn("month_to_date", cumulative(F.col("ret"), by_date("theme")))
+    spells = materialize(salted_join(members, _due_spells(members, moved), ["theme"], spread_by="code"))
+    # A member's returns travel once for a run of months, and not in one row for each of them.
+    days = equal_weight.theme_returns(spells, return_histories(_block_histories(stocks)), as_spells=True)
+    dated = days.withColumn("month_start", month_start("trade_date"))
+    compounded = dated.withColumn("month_to_date", cumulative(F.col("ret"), by_date(*THEME_MONTH)))
     in_order = F.sort_array(F.collect_list(F.struct("trade_date", "ret", "month_to_date")))
-    blocks = compounded.groupBy("theme").agg(in_order.alias("days"), F.count("*").alias("n_days"))
-    return blocks.select("theme.*", "days", "n_days", F.element_at("days.month_to_date", -1).alias("month_ret"))
+    blocks = compounded.groupBy(*THEME_MONTH).agg(in_order.alias("days"), F.count("*").alias("n_days"))
+    return blocks.withColumn("month_ret", F.element_at("days.month_to_date", -1))
 
 
 def _growth_before() -> Column:

@@ -35,13 +35,18 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, schema and key. Its files lie in one folder per month of `day`, or per date if `daily`."""
+    """A table's name, schema and key. Its files lie in one folder per month of `day`, or per date if `daily`.
+
+    A write first gathers each folder's rows into few files. Without `gathered`, every task writes its rows where they
+    are: that saves a shuffle of bulky rows, and makes up to one file per task and folder.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     day: str | None = None
     daily: bool = False
+    gathered: bool = True
 
     @property
     def partition(self) -> str | None:
@@ -95,8 +100,8 @@ class _Table:
         if spec.partition == MONTH:
             rows = rows.withColumn(MONTH, month_start(spec.day))
         # Rebalancing merges small partitions into few files and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", spec.partition).sortWithinPartitions(spec.partition, spec.day)
-        return balanced.write.partitionBy(spec.partition)
+        balanced = rows.hint("rebalance", spec.partition) if spec.gathered else rows
+        return balanced.sortWithinPartitions(spec.partition, spec.day).write.partitionBy(spec.partition)
 
 
 class AppendTable(_Table):
@@ -211,6 +216,12 @@ class UpsertTable(_Table):
         """
         return self._merge(self._live_paths(), start, end, only)
 
+    def read_versions(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The rows of all live writes, each with its `version`, for a reader that merges them in its own shuffle."""
+        if paths := self._live_paths():
+            return self._scan(paths, start, end, **{VERSION: INT})
+        return no_rows(self.spark, self.spec.schema).withColumn(VERSION, F.lit(0))
+
     def _merge(
         self, paths: list[str], start: date | None, end: date | None, only: DataFrame | None = None
     ) -> DataFrame:
@@ -263,7 +274,7 @@ class UpsertTable(_Table):
 
     def _write_version(self, rows: DataFrame) -> int:
         number = self.folder.next_version()
-        self._writer(rows).parquet(self.folder.version_path(number))
+        self._writer(rows).parquet(self.folder.version_path(number), compression="zstd")
         return number
 
 

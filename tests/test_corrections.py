@@ -4,6 +4,7 @@ import pytest
 
 from basketworks.jobs import corrections
 from basketworks.jobs.corrections import CorrectableSeries
+from basketworks.operators import histories
 from basketworks.plans import baskets_sql
 from basketworks.sources.schemas import PRICES
 from basketworks.sources.tables import MarketData
@@ -62,3 +63,22 @@ def test_a_repeated_job_keeps_its_tables_and_their_days_equal_the_batch_series(s
     first = corrections.series_correction_job(spark, awkward_dir, str(tmp_path), delay_limits=[0]).toArrow()
     assert_same_table(corrections.series_correction_job(spark, awkward_dir, str(tmp_path), delay_limits=[0]), first)
     assert_same_table(corrections.corrected_series(spark, str(tmp_path)), run_sql(DAYS, awkward_dir))
+
+
+def test_a_member_travels_once_per_run_of_touched_months_and_only_with_their_days(spark, tmp_path, monkeypatch):
+    data, series = MarketData(spark, write_market(tmp_path / "data", **MARKET)), CorrectableSeries(spark, str(tmp_path))
+    member_histories, journeys = histories.member_histories, []
+
+    def recorded(*arguments):
+        joined = member_histories(*arguments)
+        journeys.append(sorted(len(row.trade_date) for row in joined.collect()))
+        return joined
+
+    monkeypatch.setattr(histories, "member_histories", recorded)
+    fixes = [price("a", day("2021-01-29"), 60.0, hours=2000), price("a", day("2021-03-15"), 80.0, hours=2000)]
+    for delivery in (FEED, fixes[:1], fixes[1:]):
+        series.apply(data, frame(spark, PRICES, delivery))
+
+    # U's only stock has no close in February, so its first delivery makes two runs.
+    assert journeys == [[2, 3, 5, 6, 6], [1, 1, 1, 3, 3, 3], [2, 2, 2]]
+    assert_same_table(series.daily(), run_sql(DAYS, write_market(tmp_path / "whole", prices=FEED + fixes, **MARKET)))
