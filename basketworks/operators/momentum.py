@@ -242,7 +242,9 @@ class Rotation(Backtest):
 
     def against_benchmark(self, benchmark_closes: DataFrame) -> DataFrame:
         """The strategy's and the benchmark's series side by side, each null on dates that only the other has."""
-        benchmark = daily_returns(benchmark_closes.coalesce(1)).selectExpr("trade_date", "cum_ret AS benchmark_cum_ret")
+        # Coalescing would pull the cleaning of every shuffle partition into one task. This sends it one row a date.
+        closes = benchmark_closes.repartition(1)
+        benchmark = daily_returns(closes).selectExpr("trade_date", "cum_ret AS benchmark_cum_ret")
         strategy = self.daily_returns().select("trade_date", "n_held", "ret", "cum_ret")
         return strategy.join(benchmark, "trade_date", "full")
 

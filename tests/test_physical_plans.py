@@ -69,3 +69,14 @@ def test_the_series_is_summed_where_its_members_are_unpacked(spark, sample_dir,
     plan = plan_of(baskets.equal_weighted_series(spark, sample_dir))
     assert re.search(r"partial_sum\(ret.*\n.*Generate inline", plan)
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|SinglePartition", plan)
+
+
+def coalesced_steps(plan: str) -> list[str]:
+    """The steps that each `Coalesce` pulls into its task: those down to the first scan below it."""
+    return re.findall(r"Coalesce 1.*?Scan", plan, re.DOTALL)
+
+
+def test_the_benchmark_is_cleaned_before_it_reaches_a_single_task(spark, awkward_dir, plan_of):
+    plan = plan_of(rotation.strategy_vs_benchmark(spark, awkward_dir))
+    assert "Aggregate" in plan
+    assert not any("Aggregate" in steps for steps in coalesced_steps(plan))
