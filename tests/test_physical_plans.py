@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from basketworks.jobs import studies
 from basketworks.operators import picks, prices
 from basketworks.operators.documents import current_pages, current_workbooks
 from basketworks.plans import baskets, documents, rotation, weights
@@ -80,3 +81,17 @@ def test_the_benchmark_is_cleaned_before_it_reaches_a_single_task(spark, awkward
     plan = plan_of(rotation.strategy_vs_benchmark(spark, awkward_dir))
     assert "Aggregate" in plan
     assert not any("Aggregate" in steps for steps in coalesced_steps(plan))
+
+
+def test_the_backtest_job_cleans_no_prices_in_its_single_task(spark, awkward_dir, plan_of, tmp_path, monkeypatch):
+    publish, plans = studies.publish, {}
+
+    def explained(rows, path):
+        plans[path] = plan_of(rows)
+        return publish(rows, path)
+
+    monkeypatch.setattr(studies, "publish", explained)
+    studies.momentum_backtest_job(spark, awkward_dir, str(tmp_path))
+    plan = plans[f"{tmp_path}/backtest"]
+    assert "Aggregate" in plan
+    assert not any("Aggregate" in steps for steps in coalesced_steps(plan))
