@@ -5,15 +5,20 @@ away its last peer can be. No cell whose border is farther than that can hold a
 
 In a clustered market a small share of that distance is enough, and in a diffuse one it is not. So a sample of themes is
 searched exactly, and the rest go as far as the sample needed for the wanted recall. Correlations are always exact.
+
+The more cells there are, the more of them a theme visits. So the cells are laid end to end and cut into a few shards,
+and a theme's vector travels once to each shard that it visits, with the list of its cells.
 """
 
 import math
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import COMPARED_DECIMALS, comparable
@@ -29,6 +34,10 @@ CALIBRATION_THEMES = 200
 # A cell holds on average at least this many themes for each peer that is wanted.
 THEMES_PER_PEER = 8
 KMEANS_ITERATIONS = 5
+# A task compares about this many slices of themes with as many of candidates: by default 70 MB each for a year of days.
+TILE_SLICES = 16
+MIN_SHARDS = 4
+PAIRS_AT_ONCE = 2**22
 # Peers whose correlations round to the same value are at most this much farther away.
 TIE_DISTANCE = math.sqrt(2 * 10**-COMPARED_DECIMALS)
 MATCH = "theme string, peer string, correlation double"
@@ -59,29 +68,33 @@ class PeerSearch:
         self.centers = even_centers(candidates, "theme", n_cells, KMEANS_ITERATIONS)
         cell = nearest_centers(self.spark, self.centers)[0]
         self.themes, self.candidates = (materialize(rows.withColumn("cell", cell)) for rows in (vectors, candidates))
-        self.at_home = materialize(_best(_search_cells(self.themes, self.candidates, n_peers), n_peers))
+        sizes = dict(self.candidates.groupBy("cell").count().collect())
+        self._cell_starts = [0, *accumulate(sizes.get(number, 0) for number in range(len(self.centers)))]
+        at_home = self._search_cells(self.themes.withColumn("cells", F.array("cell")))
+        self.at_home = materialize(_best(at_home, n_peers))
 
     @cached_property
     def visits(self) -> DataFrame:
-        """Each theme's vector with every further `cell` that it has to search."""
-        return self._visits(self.themes, 1.0 if self.recall == 1 else self._calibrated_reach()).drop("reach")
+        """Each theme's vector with the further `cells` that it has to search."""
+        return self._visits(self.themes, 1.0 if self.recall == 1 else self._calibrated_reach()).drop("reaches")
 
     def _calibrated_reach(self) -> float:
         """The share of a theme's radius within which the cells of the wanted share of true peers begin."""
         sample = materialize(self.candidates.orderBy(F.xxhash64(F.lit("sample"), "theme")).limit(CALIBRATION_THEMES))
         visits, at_home = self._visits(sample, 1.0), self.at_home.join(sample, "theme", "left_semi").drop("position")
-        exact = _best(at_home.unionByName(_search_cells(visits, self.candidates, self.n_peers)), self.n_peers)
+        exact = _best(at_home.unionByName(self._search_cells(visits)), self.n_peers)
         located = exact.join(self.candidates.select(F.col("theme").alias("peer"), "cell"), "peer")
-        needed = located.join(visits.drop("vector"), ["theme", "cell"], "left").fillna({"reach": 0.0})
+        reaches = visits.select("theme", F.inline(F.arrays_zip("cells", "reaches")).alias("cell", "reach"))
+        needed = located.join(reaches, ["theme", "cell"], "left").fillna({"reach": 0.0})
         return needed.agg(F.percentile("reach", self.recall)).first()[0] or 0.0
 
     def _visits(self, themes: DataFrame, reach: float) -> DataFrame:
-        """The other cells whose border lies within `reach` times a theme's radius, each with its own `reach`."""
+        """The other `cells` whose border lies within `reach` times a theme's radius, with their own `reaches`."""
         last = F.when(F.count("*") == self.n_peers, F.sqrt(2 - 2 * F.min("correlation")))
         radii = self.at_home.groupBy("theme").agg(last.alias("radius"))
         measured = themes.join(radii, "theme", "left").fillna({"radius": math.inf})
         reaching = materialize(measured.withColumn("cells", self._cells_within(reach)))
-        return reaching.select("theme", "vector", F.inline(F.arrays_zip("cells.cell", "cells.reach")))
+        return reaching.select("theme", "vector", "cells.*").toDF("theme", "vector", "cells", "reaches")
 
     def _cells_within(self, reach: float) -> Column:
         shared = self.spark.sparkContext.broadcast(self.centers)
@@ -100,14 +113,41 @@ class PeerSearch:
 
         return within("vector", "cell", "radius")
 
+    def _search_cells(self, probes: DataFrame) -> DataFrame:
+        """Match probes with the candidates of their `cells`, in tiles of one shard and one lane of its visitors."""
+        n_peers, tile_rows = self.n_peers, TILE_SLICES * slice_rows(self.spark)
+        shard_rows = min(tile_rows, math.ceil(self._cell_starts[-1] / MIN_SHARDS))
+        starts = F.expr(f"array({', '.join(map(str, self._cell_starts))})")
+
+        def shard_at(place: Column) -> Column:
+            return F.floor(place / shard_rows)
+
+        def shards_of(cell: Column) -> Column:
+            return F.sequence(shard_at(starts[cell]), shard_at(starts[cell + 1] - 1))
+
+        first, stop = starts[F.col("cell")], starts[F.col("cell") + 1]
+        residents = self.candidates.withColumn("shard", shard_at(first + F.pmod(F.hash("theme"), stop - first)))
+        visitors = probes.withColumn("shard", F.explode(F.array_distinct(F.flatten(F.transform("cells", shards_of)))))
+        lanes = F.broadcast(visitors.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).alias("n_lanes")))
+
+        def tiled(rows: DataFrame, lane: Column, cells: str) -> GroupedData:
+            placed = rows.join(lanes, "shard").withColumn("lane", lane)
+            names = ["shard", "lane", "theme", "vector", cells]
+            return placed.select(*[F.col(name).alias(name) for name in names]).groupBy("shard", "lane")
+
+        own_lane, every_lane = F.pmod(F.hash("theme"), "n_lanes"), F.expr("explode(sequence(0, n_lanes - 1))")
+        tiles = tiled(visitors, own_lane, "cells").cogroup(tiled(residents, every_lane, "cell"))
+        return tiles.applyInArrow(lambda left, right: _best_matches(left, right, n_peers), MATCH)
+
     def peers(self) -> DataFrame:
         """The best matches of both steps."""
-        matches = self.at_home.drop("position").unionByName(_search_cells(self.visits, self.candidates, self.n_peers))
+        matches = self.at_home.drop("position").unionByName(self._search_cells(self.visits))
         return _best(matches, self.n_peers).select("theme", "position", "peer", "correlation")
 
     def compared_share(self) -> float:
         """The share of all pairs of themes whose correlation is computed, apart from the fixed sample."""
-        searches = self.themes.unionByName(self.visits).groupBy("cell").agg(F.count("*").alias("n_searches"))
+        searched = self.themes.select("cell").union(self.visits.select(F.explode("cells")))
+        searches = searched.groupBy("cell").agg(F.count("*").alias("n_searches"))
         n_pairs = searches.join(self.candidates.groupBy("cell").count(), "cell").agg(F.expr("sum(n_searches * count)"))
         return n_pairs.first()[0] / self.themes.count() ** 2
 
@@ -116,38 +156,43 @@ def _best(matches: DataFrame, n_peers: int) -> DataFrame:
     return first_rows(matches, ["theme"], [comparable("correlation").desc(), "peer"], n_peers)
 
 
-def _best_matches(probes: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Table:
-    """Each probe's best `n_peers` candidates other than itself."""
-    if len(probes) == 0 or len(candidates) == 0:
-        probes, candidates, correlations = probes[:0], candidates[:0], np.zeros((0, 1))
-    else:
-        candidates = candidates.sort_by("theme")
-        correlations = np.clip(as_matrix(probes["vector"]) @ as_matrix(candidates["vector"]).T, -1, 1)
-    open_scores, rows = correlations.round(COMPARED_DECIMALS), np.arange(len(probes))
-    itself = pc.index_in(probes["theme"], candidates["theme"].combine_chunks()).fill_null(-1).to_numpy()
-    open_scores[rows[itself >= 0], itself[itself >= 0]] = -np.inf
-    found = []
-    for _ in range(n_peers):
+def _meetings(probes: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of each cell's probes and of its candidates, in portions of about `PAIRS_AT_ONCE` pairs."""
+    visited, homes = probes["cells"].combine_chunks(), candidates["cell"].to_numpy()
+    cells, visitors = visited.flatten().to_numpy(), visited.value_parent_indices().to_numpy()
+    for cell in np.intersect1d(cells, homes):
+        rows, columns = visitors[cells == cell], np.flatnonzero(homes == cell)
+        step = max(1, PAIRS_AT_ONCE // len(columns))
+        for start in range(0, len(rows), step):
+            yield rows[start : start + step], columns
+
+
+def _highest(correlations: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's `n` highest. Ties go to the first place; -inf stands for no value."""
+    open_scores, rows = correlations.round(COMPARED_DECIMALS), np.arange(len(correlations))
+    places, values = [], []
+    for _ in range(n):
         best = open_scores.argmax(axis=1)
-        found.append(np.stack([rows, best])[:, np.isfinite(open_scores[rows, best])])
+        places.append(best)
+        values.append(np.where(np.isfinite(open_scores[rows, best]), correlations[rows, best], -np.inf))
         open_scores[rows, best] = -np.inf
-    probe, peer = np.concatenate(found, axis=1)
-    values = [probes["theme"].take(probe), candidates["theme"].take(peer), correlations[probe, peer]]
-    return pa.table(values, names=["theme", "peer", "correlation"])
-
-
-def _search_cells(probes: DataFrame, candidates: DataFrame, n_peers: int) -> DataFrame:
-    """Match probes with the candidates of their cell. A crowded cell is cut into tiles of bounded size both ways."""
-    parts = F.ceil(F.count("*") / slice_rows(probes.sparkSession)).cast("int")
-    n_lanes = probes.groupBy("cell").agg(parts.alias("n_lane"))
-    n_blocks = candidates.groupBy("cell").agg(parts.alias("n_block"))
-    tiling = F.broadcast(n_lanes.join(n_blocks, "cell"))
-
-    def tiled(rows: DataFrame, split: str, copied: str) -> DataFrame:
-        placed = rows.join(tiling, "cell").withColumn(split, F.pmod(F.hash("theme"), f"n_{split}"))
-        placed = placed.withColumn(copied, F.expr(f"explode(sequence(0, n_{copied} - 1))"))
-        return placed.select(*[F.col(name).alias(name) for name in ("cell", "lane", "block", "theme", "vector")])
-
-    tile = ["cell", "lane", "block"]
-    tiles = tiled(probes, "lane", "block").groupBy(*tile).cogroup(tiled(candidates, "block", "lane").groupBy(*tile))
-    return tiles.applyInArrow(lambda left, right: _best_matches(left, right, n_peers), MATCH)
+    return np.stack(places, axis=1), np.stack(values, axis=1)
+
+
+def _best_matches(probes: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Table:
+    """Each probe's best `n_peers` among the candidates of its cells, other than itself."""
+    best_peers, best = np.zeros((len(probes), n_peers), int), np.full((len(probes), n_peers), -np.inf)
+    if len(probes) and len(candidates):
+        candidates = candidates.sort_by("theme")
+        left, right = as_matrix(probes["vector"]), as_matrix(candidates["vector"])
+        itself = pc.index_in(probes["theme"], candidates["theme"].combine_chunks()).fill_null(-1).to_numpy()
+        for rows, columns in _meetings(probes, candidates):
+            correlations = np.clip(left[rows] @ right[columns].T, -1, 1)
+            correlations[itself[rows, None] == columns] = -np.inf
+            places, values = _highest(correlations, n_peers)
+            peers, values = np.hstack([best_peers[rows], columns[places]]), np.hstack([best[rows], values])
+            order = np.lexsort((peers, -values.round(COMPARED_DECIMALS)))[:, :n_peers]
+            best_peers[rows], best[rows] = (np.take_along_axis(each, order, axis=1) for each in (peers, values))
+    found = np.isfinite(best)
+    matches = [probes["theme"].take(found.nonzero()[0]), candidates["theme"].take(best_peers[found]), best[found]]
+    return pa.table(matches, names=["theme", "peer", "correlation"])

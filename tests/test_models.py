@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from basketworks.models import clusters, peers, regimes, risk_parity
 from basketworks.plans import baskets, learning, similarity, weights
@@ -138,6 +139,28 @@ def test_a_recall_of_one_finds_every_peer(spark):
     assert recall_of(peers.correlated_peers(vector_table(spark, "theme", series), recall=1).toPandas(), series) == 1
 
 
+def test_a_vector_is_shuffled_a_few_times_however_many_cells_it_visits(spark, monkeypatch):
+    series = made_up_market("unclustered", 900, n_days=40)
+    search = peers.PeerSearch(vector_table(spark, "theme", series), recall=1)
+    cogroup, n_shuffled = GroupedData.cogroup, []
+
+    def counted(probes: GroupedData, candidates: GroupedData):
+        n_shuffled.extend(row["count"] for side in (probes, candidates) for row in side.count().collect())
+        return cogroup(probes, candidates)
+
+    monkeypatch.setattr(GroupedData, "cogroup", counted)
+    assert recall_of(search.peers().toPandas(), series) == 1
+    assert len(search.centers) > 20
+    assert len(series) < sum(n_shuffled) <= 6 * len(series)
+
+
+def test_small_tiles_lose_no_peer(spark, tiny_slices):
+    series = made_up_market("ten factors", 400, n_days=40)
+    found = peers.correlated_peers(vector_table(spark, "theme", series), recall=1).toPandas()
+    assert not found.duplicated(["theme", "peer"]).any()
+    assert recall_of(found, series) == 1
+
+
 def test_copies_choose_the_first_names_among_themselves(spark):
     series = np.random.default_rng(2).normal(size=(60, 30))
     series[20:] = series[20]
