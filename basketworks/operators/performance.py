@@ -1,22 +1,24 @@
 """Return and risk figures of theme series. Every window covers one theme's dates, so all themes cost the same."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.returns import (
     TRADING_DAYS_PER_YEAR,
     annualized,
-    before,
     by_date,
     comparable,
     drawdown,
-    or_zero,
     period_return,
     simple_return,
     so_far,
 )
+from basketworks.operators.histories import pack
 from basketworks.operators.prices import observed_returns
 from basketworks.operators.ranking import with_average_rank
 from basketworks.workspace import materialize
@@ -25,13 +27,21 @@ TRAILING_MONTHS = (1, 3, 6, 12)
 RISK_WINDOW_DAYS = 60
 # A sum of squared deviations below this share of the sum of squares is rounding error: the series is constant.
 ROUNDING_SHARE = 1e-13
+# What is summed over a window: the theme's return r, the market's m, their difference e, and products of two of them.
+RISK_TERMS = ("r", "m", "e", "rr", "mm", "ee", "rm")
+THEMES_PER_BATCH = 128
+
+
+def _beside_benchmark(series: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
+    """Add `benchmark_ret`, which is null on the benchmark's first date and on those it lacks."""
+    benchmark = observed_returns(benchmark_closes).select("trade_date", F.col("ret").alias("benchmark_ret"))
+    return series.join(F.broadcast(benchmark), "trade_date", "left")
 
 
 def _with_benchmark(series: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
     """Add `benchmark_ret`, and blank both returns on a theme's first row, where 0 is only a convention."""
-    benchmark = observed_returns(benchmark_closes).select("trade_date", F.col("ret").alias("benchmark_ret"))
     observed = F.row_number().over(by_date("theme")) > 1
-    paired = series.join(F.broadcast(benchmark), "trade_date", "left")
+    paired = _beside_benchmark(series, benchmark_closes)
     return paired.withColumns({name: F.when(observed, F.col(name)) for name in ("ret", "benchmark_ret")})
 
 
@@ -52,11 +62,8 @@ def scorecard(series: DataFrame, benchmark_closes: DataFrame) -> DataFrame:
 
 def rolling_risk(series: DataFrame, benchmark_closes: DataFrame, n_days: int = RISK_WINDOW_DAYS) -> DataFrame:
     """Volatility, tracking error and beta over the latest `n_days` dates on which theme and benchmark both moved."""
-    pairs = _with_benchmark(series, benchmark_closes).where(F.col("benchmark_ret").isNotNull())
-    ret, market = F.col("ret"), F.col("benchmark_ret")
-    terms = {"r": ret, "m": market, "e": ret - market}
-    products = {pair: terms[pair[0]] * terms[pair[1]] for pair in ("rr", "mm", "ee", "rm")}
-    sums = _sliding_sums(pairs, terms | products, n_days)
+    histories = pack(_beside_benchmark(series, benchmark_closes), "ret", "benchmark_ret", key="theme")
+    sums = _sliding_sums(histories, n_days)
 
     def covariance(pair: str) -> Column:
         return (F.col(pair) - F.col(pair[0]) * F.col(pair[1]) / n_days) / (n_days - 1)
@@ -74,26 +81,34 @@ def rolling_risk(series: DataFrame, benchmark_closes: DataFrame, n_days: int = R
     )
 
 
-def _sliding_sums(days: DataFrame, terms: dict[str, Column], n: int) -> DataFrame:
-    """Each term summed over a theme's latest `n` rows, on the dates that have that many.
+def _sliding_sums(histories: DataFrame, n: int) -> DataFrame:
+    """The `RISK_TERMS` summed over a theme's latest `n` pairs of returns, on the dates that have that many.
 
-    A sliding frame would add up all `n` rows again for every date. Here the rows are cut into blocks of `n`, and a
-    window is the tail of one block plus the head of the next, so nothing outside it can disturb its precision.
+    A theme's first date makes no pair. The windows slide along its history, so the wide rows of sums are never sorted
+    or held. Each window is added up on its own, so nothing outside it can disturb its precision.
     """
-    theme, block = by_date("theme"), Window.partitionBy("theme", "block")
-    heads, tails = so_far(block.orderBy("trade_date")), before(block.orderBy(F.desc("trade_date")))
-    numbered = days.withColumn("row_no", F.row_number().over(theme)).withColumn("block", F.ceil(F.col("row_no") / n))
-    parts = numbered.select(
-        "theme",
-        "trade_date",
-        "row_no",
-        *[F.sum(term).over(heads).alias(f"head_{name}") for name, term in terms.items()],
-        F.struct(*[F.sum(term).over(tails).alias(name) for name, term in terms.items()]).alias("tail"),
-    )
-    windows = parts.withColumn("tail", F.lag("tail", n).over(theme)).where(F.col("row_no") >= n)
-    return windows.select(
-        "theme", "trade_date", *[(F.col(f"head_{name}") + or_zero(f"tail.{name}")).alias(name) for name in terms]
-    )
+
+    def windows(days: pa.Array, rets: pa.Array, markets: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        paired = 1 + np.flatnonzero(markets[1:].is_valid())
+        if len(paired) < n:
+            return days[:0], np.zeros((len(RISK_TERMS), 0))
+        r, m = (values.fill_null(0.0).to_numpy()[paired] for values in (rets, markets))
+        e = np.where(np.asarray(rets.is_valid())[paired], r - m, 0.0)
+        terms = np.stack([r, m, e, r * r, m * m, e * e, r * m])
+        return days.take(paired[n - 1 :]), sliding_window_view(terms, n, axis=1).sum(axis=2)
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), THEMES_PER_BATCH):
+                themes, *arrays = batch.slice(start, THEMES_PER_BATCH).columns
+                found = [windows(*(cell.values for cell in row)) for row in zip(*arrays, strict=True)]
+                days, sums = zip(*found, strict=True)
+                owners = themes.take(np.repeat(np.arange(len(themes)), list(map(len, days))))
+                values = [owners, pa.concat_arrays(days), *np.hstack(sums)]
+                yield pa.record_batch(values, names=["theme", "trade_date", *RISK_TERMS])
+
+    result = histories.select("theme", F.get("trade_date", 0).alias("trade_date"))
+    return histories.mapInArrow(slide, result.withColumns(dict.fromkeys(RISK_TERMS, F.lit(0.0))).schema)
 
 
 def drawdowns(series: DataFrame) -> DataFrame:
