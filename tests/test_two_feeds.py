@@ -1,15 +1,17 @@
 """The two-feed stream ends where the batch computation does, whichever feed leads and wherever it stops."""
 
 import uuid
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketworks.operators import histories
 from basketworks.sources.tables import MarketData
 from basketworks.streaming.two_feeds import FEEDS, TwoFeedReturnStream
 from basketworks.streaming.two_feeds_sql import CAP_WEIGHTED_DAYS
-from tests.builders import arrow_table, awkward_tables, day, price, report, write_market
+from tests.builders import arrow_table, awkward_tables, day, frame, price, report, write_market
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.faults import stop_midway
 
@@ -60,3 +62,24 @@ def test_an_awkward_market_in_any_order_with_repeats_and_a_stop(awkward_dir, del
         deliver(awkward_dir, market_snapshots=[row for row in reports if row[1].day % 4 != 1], prices=prices[::2])
     stream = deliver(awkward_dir, prices=prices[1::2])
     assert_same_table(stream.result(), run_sql(CAP_WEIGHTED_DAYS, awkward_dir))
+
+
+def test_the_state_holds_a_stocks_days_in_few_entries(spark, deliver, tmp_path):
+    days = [day("2021-01-04") + timedelta(days=number) for number in (*range(60), 200)]
+    holdings = [(days[0], "T", "a", None, None, None)]
+    market = write_market(tmp_path / "market", holdings=holdings, trading_days=[(each,) for each in days])
+    deliver(market, prices=[price("a", each, 2.0**number) for number, each in enumerate(days)])
+    stream = deliver(market, market_snapshots=[report("a", each, 2**53 + 1) for each in days])
+
+    expected = [(days[0], "no_base", None), *[(each, "ok", 1.0) for each in days[1:]]]
+    assert_rows(stream.result().select("trade_date", "status", "rtn"), expected)
+    assert_rows(stream.moves.read().select("market_cap").distinct(), [(2**53 + 1,)])
+    assert spark.read.format("statestore").load(f"{stream.output_dir}/_checkpoints/{stream.name}").count() <= 4
+
+
+def test_the_latest_versions_are_packed_also_where_a_stock_spans_batches(spark):
+    days = [day("2021-01-04") + timedelta(days=number) for number in range(300)]
+    rows = [(code, each, version or None, version) for code in "ab" for each in days for version in range(40)]
+    versions = frame(spark, "code string, trade_date date, value int, version int", [*rows, ("c", days[0], None, 0)])
+    expected = [("a", days, [39] * 300), ("b", days, [39] * 300), ("c", days[:1], [None])]
+    assert_rows(histories.pack_versions(versions, "value", version="version"), expected)
