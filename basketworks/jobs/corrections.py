@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketworks.functions.dates import in_range, is_among, month_start, utc_date
+from basketworks.functions.dates import in_range, is_among, utc_date
 from basketworks.operators import month_blocks
 from basketworks.operators.equal_weight import RESTATEMENT_TOLERANCE
 from basketworks.operators.membership import listed_members
 from basketworks.operators.month_blocks import STOCK_MONTH, THEME_MONTH
-from basketworks.operators.prices import DELIVERED_DAYS, clean_closes, usable_prices
+from basketworks.operators.prices import DELIVERED_DAYS, clean_closes
 from basketworks.operators.trading_calendar import date_span, distinct_days
 from basketworks.sinks.folders import VERSION, VersionedFolder, publish, published_path, read_published
 from basketworks.sinks.tables import TableSpec, UpsertTable
 from basketworks.sources.schemas import DATE, DOUBLE, INT, LONG, PRICES, STRING, columns
-from basketworks.sources.tables import MarketData, read_table
+from basketworks.sources.tables import MarketData, no_rows, read_table
 from basketworks.workspace import new_folder, save_table
 
 STOCK_MONTHS = TableSpec(
@@ -67,18 +67,29 @@ class CorrectableSeries:
         and a delivery that is repeated finds none.
         """
         run_no = run_no or next(self.runs.versions(), 0) + 1
-        members, first_month = self._members(data), month_start(F.min("trade_date")).alias("month_start")
-        delivered = save_table(usable_prices(delivery).groupBy("code").agg(first_month))
-        first, _ = date_span(delivered, "month_start")
-        if first is not None:
-            arrived, codes = month_blocks.stock_blocks(clean_closes(delivery)), delivered.select("code")
-            earlier = self.stocks.read(end=first - timedelta(days=1), only=codes)
-            changed = save_table(month_blocks.merge_stock_blocks(arrived, self.stocks.read(first, only=codes), earlier))
+        members, changed = self._members(data), self._changed_blocks(delivery)
+        if not changed.where(F.col("month_start").isNotNull()).isEmpty():
             self._restate(members, changed, run_no)
-            if not changed.isEmpty():
-                self.stocks.upsert(changed)
+            self.stocks.upsert(changed)
         self.runs.mark_version(run_no)
 
+    def _changed_blocks(self, delivery: DataFrame) -> DataFrame:
+        """The stock blocks that a delivery creates or changes, saved. The delivery is read once.
+
+        Its own blocks tell which stored ones to look up, so they are saved first, unless nothing is stored yet.
+        """
+        arrived = month_blocks.stock_blocks(clean_closes(delivery))
+        stored = earlier = no_rows(self.spark, STOCK_MONTHS.schema)
+        if not self.stocks.is_empty():
+            arrived = save_table(arrived)
+            delivered = save_table(arrived.groupBy("code").agg(F.min("month_start").alias("month_start")))
+            first, _ = date_span(delivered, "month_start")
+            if first is not None:
+                codes = delivered.select("code")
+                stored = self.stocks.read(first, only=codes)
+                earlier = self.stocks.read(end=first - timedelta(days=1), only=codes)
+        return save_table(month_blocks.merge_stock_blocks(arrived, stored, earlier))
+
     def _members(self, data: MarketData) -> DataFrame:
         path = f"{self.output_dir}/series_members"
         if published_path(self.spark, path) is None:

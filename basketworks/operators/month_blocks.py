@@ -52,7 +52,7 @@ def merge_stock_blocks(arrived: DataFrame, stored: DataFrame, earlier: DataFrame
     both = F.sort_array(F.flatten(F.array_compact(F.array("days", "old_days"))))
     has_days = F.coalesce("days", "old_days").isNotNull()
     merged = paired.withColumn("days", F.when(has_days, both)).withColumn("days", winning_days("days"))
-    months = merged.withColumn("last_close", F.coalesce(F.element_at("days.close", -1), "old_close"))
+    months = merged.withColumn("last_close", F.coalesce(F.try_element_at("days.close", F.lit(-1)), "old_close"))
     earlier_months = before(by_date("code", day="month_start"))
     based = months.withColumns(
         {

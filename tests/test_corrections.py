@@ -1,6 +1,7 @@
 """Corrections of old prices rewrite only the months they touch, and leave every cumulative return right."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketworks.jobs import corrections
 from basketworks.jobs.corrections import CorrectableSeries
@@ -82,3 +83,33 @@ def test_a_member_travels_once_per_run_of_touched_months_and_only_with_their_day
     # U's only stock has no close in February, so its first delivery makes two runs.
     assert journeys == [[2, 3, 5, 6, 6], [1, 1, 1, 3, 3, 3], [2, 2, 2]]
     assert_same_table(series.daily(), run_sql(DAYS, write_market(tmp_path / "whole", prices=FEED + fixes, **MARKET)))
+
+
+def test_a_delivery_is_read_once(spark, tmp_path):
+    data, series = MarketData(spark, write_market(tmp_path / "data", **MARKET)), CorrectableSeries(spark, str(tmp_path))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    for delivery in (FEED, [price("a", day("2021-01-29"), 60.0, hours=2000)]):
+        n_read.value = 0
+        series.apply(data, frame(spark, PRICES, delivery).mapInArrow(counted, PRICES))
+        assert n_read.value == len(delivery)
+
+
+def test_empty_unusable_undated_and_repeated_rows_change_no_series(spark, tmp_path):
+    data, series = MarketData(spark, write_market(tmp_path / "data", **MARKET)), CorrectableSeries(spark, str(tmp_path))
+    feed = frame(spark, PRICES, FEED)
+    undated = feed.withColumn("trade_date", F.lit(None).cast("date"))
+    idle = [feed.limit(0), feed.withColumn("close", -F.col("close")), undated]
+    twice_and_uncoded = feed.union(feed).union(feed.withColumn("code", F.lit(None).cast("string")))
+    for delivery in (*idle, twice_and_uncoded, *idle):
+        series.apply(data, delivery)
+
+    assert next(series.runs.versions()) == 7
+    assert list(series.stocks.folder.versions()) == list(series.themes.folder.versions()) == [1]
+    assert_rows(series.monthly().select("first_month_ret", "changed_in").distinct(), [(None, 4)])
+    assert_same_table(series.daily(), run_sql(DAYS, write_market(tmp_path / "whole", prices=FEED, **MARKET)))
