watchlist_backtest_job: stop shuffling days that a step does not need

Symptom: The job wrote 645 MB of shuffle for 0.06 GB of input.
Evidence: The closes were unpacked after the cut to each date range and shuffled again for the series and for the benchmarks (33 MB each), and the whole daily series was shuffled twice to pick its month ends (31 MB each).
Fix: Closes are packed once, without delivery times, and cut to the ranges where they lie; benchmark histories and a theme's last days of the month are picked by a filter before any join. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1692 -> 1362 s, shuffle 8.48 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 5992 -> 4836 s, shuffle 50.92 -> 37.33 GB, spill 3.07 -> 1.33 GB, read 2.26 -> 2.26 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1059 -> 1059 MB; with hot keys, at 1 GB of input CPU 1582 -> 1434 s, shuffle 7.71 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -84,6 +84,11 @@ def _unpack(joined: DataFrame, histories: DataFrame) -> DataFrame:
     return joined.select(*kept, F.inline(F.arrays_zip(*arrays)))
 
 
+def unpack(histories: DataFrame) -> DataFrame:
+    """The reverse of `pack`: one row per code and date."""
+    return _unpack(histories, histories)
+
+
 def _within_spells(joined: DataFrame, histories: DataFrame) -> DataFrame:
     """Cut each history to the dates from its member's `valid_from` up to, but not including, `valid_to`."""
     n_before = F.size(F.filter("trade_date", lambda day: day < F.col("valid_from")))
@@ -94,6 +99,11 @@ def _within_spells(joined: DataFrame, histories: DataFrame) -> DataFrame:
     return counted.withColumns(cut).drop("_before", "_after", "valid_from", "valid_to")
 
 
+def spell_histories(spells: DataFrame, histories: DataFrame) -> DataFrame:
+    """Give each spell the part of its stock's history during which it is in force. That part may be empty."""
+    return _within_spells(salted_join(spells, histories, ["code"], spread_by="theme", expands=True), histories)
+
+
 def member_histories(members: DataFrame, histories: DataFrame, as_spells: bool = False) -> DataFrame:
     """Give each member its stock's history, if there is one, and gather the members by (theme, slice).
 

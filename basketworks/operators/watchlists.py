@@ -12,17 +12,29 @@ from pyspark.sql import functions as F
 from basketworks.functions.dates import month_start
 from basketworks.functions.returns import by_date, comparable, cumulative, or_zero, round_for_display
 from basketworks.operators import equal_weight, picks
-from basketworks.operators.histories import pack, scattered_member_rows
+from basketworks.operators.histories import pack, scattered_member_rows, spell_histories, unpack
 from basketworks.operators.membership import with_listing
 from basketworks.operators.prices import daily_returns, month_closes
 from basketworks.operators.ranking import with_average_rank
-from basketworks.operators.skew import salted_join, tiled_join
+from basketworks.operators.skew import mark_bucketed, salted_join, spread, tiled_join
 from basketworks.workspace import materialize
 
 LIST_DAY = ["list_no", "trade_date"]
 THEME_MONTH = ["list_no", "theme", "month_no"]
 
 
+def _range_histories(wanted: DataFrame, closes: DataFrame) -> DataFrame:
+    """The `wanted` rows that have closes, each with the history of the stock and date range in its `code`.
+
+    The closes move once. The ranges come to them, and cut their histories without unpacking them.
+    """
+    dated = closes.where(F.col("trade_date").isNotNull())
+    histories = pack(mark_bucketed(spread(dated, "code"), "code"), "close")
+    spell = {"code": F.col("theme.code"), "valid_from": F.col("theme.start"), "valid_to": F.date_add("theme.end", 1)}
+    cut = spell_histories(wanted.withColumnRenamed("code", "theme").withColumns(spell), histories)
+    return materialize(cut.drop("code").withColumnRenamed("theme", "code")).where(F.size("trade_date") > 0)
+
+
 class WatchlistBacktest:
     """`requests` has one row per list and theme, as in `schemas.WATCHLISTS`; `members` are distinct and listed."""
 
@@ -33,17 +45,24 @@ class WatchlistBacktest:
         self._members = materialize(chosen.select(F.struct("list_no", "theme").alias("theme"), stock))
         self._benchmarks = self.lists.selectExpr("list_no AS theme", "struct(benchmark AS code, start, end) AS code")
 
-        wanted = self._members.select("code").union(self._benchmarks.select("code")).distinct()
-        histories = pack(closes, "close", "fetched_at")
-        days = scattered_member_rows(wanted.select(F.col("code").alias("theme"), "code.code"), histories)
-        in_range = days.where(F.col("trade_date").between(F.col("theme.start"), F.col("theme.end")))
-        self._closes = materialize(in_range.drop("code").withColumnRenamed("theme", "code"))
+        uses = self._members.selectExpr("code", "false AS is_fund").union(self._benchmarks.selectExpr("code", "true"))
+        wanted = materialize(uses.groupBy("code").agg(F.bool_or("is_fund").alias("is_fund")))
+        histories = _range_histories(wanted, closes)
+        self._histories = histories.drop("is_fund")
+        self._fund_histories = histories.where("is_fund").drop("is_fund")
 
     @cached_property
+    def _series(self) -> DataFrame:
+        """`series` with `ends_month`: whether the row is its theme's last of a calendar month."""
+        series = equal_weight.theme_series(self._members, self._histories)
+        next_day = F.lead("trade_date").over(by_date("theme"))
+        flagged = series.withColumn("ends_month", next_day.isNull() | (next_day > F.last_day("trade_date")))
+        return materialize(flagged.select("theme.*", *flagged.drop("theme").columns))
+
+    @property
     def series(self) -> DataFrame:
         """Each list's themes with their equal-weighted returns over the list's range."""
-        series = equal_weight.theme_series(self._members, self._closes)
-        return materialize(series.select("theme.*", *series.drop("theme").columns))
+        return self._series.drop("ends_month")
 
     @cached_property
     def _days(self) -> DataFrame:
@@ -59,7 +78,10 @@ class WatchlistBacktest:
     @cached_property
     def signal(self) -> DataFrame:
         """Each theme's `score` and `avg_rank` in its list per month end, and if it is `selected` for the next."""
-        levels = salted_join(self.series, self._days.where("trade_date = month_end"), LIST_DAY, spread_by="theme")
+        # Only a theme's own last day of a month can be its list's month end, so no other day enters the join.
+        last_days = self._series.where("ends_month").select(*LIST_DAY, "theme", "cum_ret")
+        month_ends = self._days.where("trade_date = month_end").drop("start", "end", "benchmark")
+        levels = materialize(salted_join(last_days, month_ends, LIST_DAY, spread_by="theme"))
         bases = levels.selectExpr("list_no", "theme", "month_no + lookback AS month_no", "cum_ret AS base")
         score = F.col("cum_ret") - or_zero("base")
         compared = levels.join(bases, THEME_MONTH, "left")
@@ -69,7 +91,9 @@ class WatchlistBacktest:
 
     def top_picks(self, listing: DataFrame, n_picks: int = picks.N_PICKS) -> DataFrame:
         """Each chosen theme's best members of every month in its list's range."""
-        best = picks.top_picks(picks.monthly_returns(self._members, month_closes(self._closes)), n_picks)
+        # The closes are clean, so no time of delivery is needed to choose among them.
+        closes = unpack(self._histories).withColumn("fetched_at", F.lit(None).cast("timestamp"))
+        best = picks.top_picks(picks.monthly_returns(self._members, month_closes(closes)), n_picks)
         ret = round_for_display(F.col("ret")).alias("ret")
         plain = best.select("theme.*", "month_end", "position", "code.code", ret)
         return with_listing(materialize(plain), listing, "name")
@@ -84,7 +108,7 @@ class WatchlistBacktest:
         strategy = earned.agg(or_zero(F.sum(F.col("ret") / F.col("top_n"))).alias("ret"))
         strategy = strategy.withColumn("cum_ret", cumulative(F.col("ret"), by_date("list_no")))
 
-        funds = daily_returns(self._closes.join(self._benchmarks.select("code").distinct(), "code"))
+        funds = daily_returns(unpack(self._fund_histories))
         benchmarks = scattered_member_rows(self._benchmarks, pack(funds, "cum_ret"))
         benchmarks = benchmarks.selectExpr("theme AS list_no", "trade_date", "cum_ret AS benchmark_cum_ret")
         both = strategy.join(benchmarks, LIST_DAY, "full").withColumn("month", month_start("trade_date"))
