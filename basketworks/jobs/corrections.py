@@ -68,8 +68,9 @@ class CorrectableSeries:
         """
         run_no = run_no or next(self.runs.versions(), 0) + 1
         members, changed = self._members(data), self._changed_blocks(delivery)
-        if not changed.where(F.col("month_start").isNotNull()).isEmpty():
-            self._restate(members, changed, run_no)
+        if months := distinct_days(changed.where("moved"), "month_start"):
+            self._restate(members, changed, months, run_no)
+        if months or not changed.isEmpty():
             self.stocks.upsert(changed)
         self.runs.mark_version(run_no)
 
@@ -88,7 +89,8 @@ class CorrectableSeries:
                 codes = delivered.select("code")
                 stored = self.stocks.read(first, only=codes)
                 earlier = self.stocks.read(end=first - timedelta(days=1), only=codes)
-        return save_table(month_blocks.merge_stock_blocks(arrived, stored, earlier))
+        dated = arrived.where(F.col("month_start").isNotNull())
+        return save_table(month_blocks.merge_stock_blocks(dated, stored, earlier))
 
     def _members(self, data: MarketData) -> DataFrame:
         path = f"{self.output_dir}/series_members"
@@ -104,10 +106,8 @@ class CorrectableSeries:
         blocks = stored.unionByName(unwritten.select(*stored.columns))
         return blocks.withColumn("days", F.when(is_among("month_start", months), F.col("days")))
 
-    def _restate(self, members: DataFrame, changed: DataFrame, run_no: int) -> None:
+    def _restate(self, members: DataFrame, changed: DataFrame, months: Sequence[date], run_no: int) -> None:
         moved = changed.where("moved").select(*STOCK_MONTH)
-        if not (months := distinct_days(moved, "month_start")):
-            return
         blocks = month_blocks.theme_blocks(members, moved, self._stock_versions(changed, months))
         # The new blocks lie gathered by theme, and a join on the theme alone leaves them there.
         summary = F.struct("month_start", F.struct("n_days", "month_ret", "first_month_ret", "changed_in"))

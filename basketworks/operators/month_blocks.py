@@ -49,9 +49,9 @@ def merge_stock_blocks(arrived: DataFrame, stored: DataFrame, earlier: DataFrame
     # One shuffle serves both the merge and the window.
     present = [F.first(name, ignorenulls=True).alias(name) for name in ("days", "old_days", "old_close")]
     paired = parts.repartition("code").groupBy(*STOCK_MONTH).agg(*present)
-    both = F.sort_array(F.flatten(F.array_compact(F.array("days", "old_days"))))
-    has_days = F.coalesce("days", "old_days").isNotNull()
-    merged = paired.withColumn("days", F.when(has_days, both)).withColumn("days", winning_days("days"))
+    # Each side is sorted and clean already, so only a block that has both is sorted and cleaned again.
+    combined = paired.withColumn("both", F.sort_array(F.concat("days", "old_days")))
+    merged = combined.withColumn("days", F.coalesce(winning_days("both"), "days", "old_days"))
     months = merged.withColumn("last_close", F.coalesce(F.try_element_at("days.close", F.lit(-1)), "old_close"))
     earlier_months = before(by_date("code", day="month_start"))
     based = months.withColumns(
@@ -60,7 +60,11 @@ def merge_stock_blocks(arrived: DataFrame, stored: DataFrame, earlier: DataFrame
             "old_base": F.last("old_close", ignorenulls=True).over(earlier_months),
         }
     )
-    moved = ~_dated_returns("days", "base").eqNullSafe(_dated_returns("old_days", "old_base"))
+    moved = (
+        F.when(F.expr("days <=> old_days AND base <=> old_base"), False)
+        .when(F.col("old_days").isNull(), F.col("days").isNotNull())
+        .otherwise(~_dated_returns("days", "base").eqNullSafe(_dated_returns("old_days", "old_base")))
+    )
     changed = based.withColumn("moved", moved).where("days IS DISTINCT FROM old_days OR moved")
     return changed.select(*STOCK_MONTH, "days", "last_close", "moved")
 

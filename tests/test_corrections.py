@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketworks.jobs import corrections
 from basketworks.jobs.corrections import CorrectableSeries
-from basketworks.operators import histories
+from basketworks.operators import histories, month_blocks
 from basketworks.plans import baskets_sql
 from basketworks.sources.schemas import PRICES
 from basketworks.sources.tables import MarketData
@@ -113,3 +113,29 @@ def test_empty_unusable_undated_and_repeated_rows_change_no_series(spark, tmp_pa
     assert list(series.stocks.folder.versions()) == list(series.themes.folder.versions()) == [1]
     assert_rows(series.monthly().select("first_month_ret", "changed_in").distinct(), [(None, 4)])
     assert_same_table(series.daily(), run_sql(DAYS, write_market(tmp_path / "whole", prices=FEED, **MARKET)))
+
+
+def test_no_returns_are_computed_for_new_and_untouched_blocks(spark, monkeypatch):
+    blocks = month_blocks.stock_blocks(frame(spark, PRICES, FEED))
+    stored = blocks.where("month(month_start) < 4").withColumn("last_close", F.element_at("days.close", -1))
+    monkeypatch.setattr(month_blocks, "simple_return", lambda close, base: F.raise_error("computed").cast("double"))
+
+    changed = month_blocks.merge_stock_blocks(blocks.where("month(month_start) >= 3"), stored, stored.limit(0))
+    assert_rows(changed.selectExpr("code", "month(month_start)", "moved"), [(code, 4, True) for code in "abc"])
+
+
+def test_changed_blocks_get_an_extra_scan_only_if_no_return_moved(spark, tmp_path, monkeypatch):
+    data, series = MarketData(spark, write_market(tmp_path / "data", **MARKET)), CorrectableSeries(spark, str(tmp_path))
+    feed, probed = frame(spark, PRICES, FEED), []
+    is_empty = type(feed).isEmpty
+
+    def recorded(rows):
+        probed.extend(rows.columns)
+        return is_empty(rows)
+
+    monkeypatch.setattr(type(feed), "isEmpty", recorded)
+    series.apply(data, feed)
+    assert "moved" not in probed
+
+    series.apply(data, frame(spark, PRICES, [price("a", day("2021-01-15"), 110.0, hours=2000)]))
+    assert (list(series.stocks.folder.versions()), list(series.themes.folder.versions())) == ([2, 1], [1])
